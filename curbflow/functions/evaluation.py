@@ -1,0 +1,18 @@
+"""Control over when Spark evaluates an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(expensive: Column) -> Column:
+    """The same value, computed a single time per row however it is filtered afterwards.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, which
+    would parse a message once per condition. It does not push filters through a generator.
+    """
+    return F.explode(F.array(expensive))
+
+
+def require(condition: Column, message: Column) -> Column:
+    """A filter that keeps every row, and fails the job with `message` where the condition is not true."""
+    return F.assert_true(condition, message).isNull()
