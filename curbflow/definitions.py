@@ -16,12 +16,13 @@ _SHARED = Path(__file__).parent / "sources" / "sql"
 def plain_sql(job: Callable) -> str | None:
     """The self-contained statement for a job, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return _with_shared(path.read_text()) if path.exists() else None
+    return with_shared_queries(path.read_text()) if path.exists() else None
 
 
-def _with_shared(statement: str) -> str:
+def with_shared_queries(statement: str) -> str:
+    """The statement, preceded by the named queries that it uses."""
     used = [path for path in sorted(_SHARED.glob("*.sql")) if re.search(rf"\b{path.stem}\b", statement)]
     if not used:
         return statement
-    named = ",\n".join(f"{path.stem} AS (\n{_with_shared(path.read_text())})" for path in used)
+    named = ",\n".join(f"{path.stem} AS (\n{with_shared_queries(path.read_text())})" for path in used)
     return f"WITH {named}\nSELECT * FROM (\n{statement})"

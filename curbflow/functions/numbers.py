@@ -10,6 +10,9 @@ _DECIMAL = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Nine significant digits identify any FLOAT.
 _MOST_FRACTION_DIGITS = 8
 
+# `format_string` rounds a tie up. This factor gives the lower neighbour, which wins if it is even.
+_JUST_BELOW = 1 - 2**-52
+
 # The decimals that read back as a power of two reach twice as far above it as below. This factor
 # leads to the middle of that range, where a short one may lie that rounding alone would miss.
 _RANGE_MIDDLE = 1 + 2**-26
@@ -57,12 +60,13 @@ def float_text(number: str) -> Column:
     From 0.001 up to 10000000 a cast gives just that. Beyond, Java before version 19 prints spare
     digits, so ever longer forms are tried until one reads back as the same number.
     """
-    forms = ", ".join(
-        f"format_string('%.{digits}E', double({number}) * {factor}D)"
-        for digits in range(1, _MOST_FRACTION_DIGITS + 1)
-        for factor in (1.0, _RANGE_MIDDLE)
+    below, nearest, above = (
+        f"format_string(concat('%.', digits, 'E'), double({number}) * {factor}D)"
+        for factor in (_JUST_BELOW, 1.0, _RANGE_MIDDLE)
     )
-    shortest = f"filter(array({forms}), form -> float(form) = {number})[0]"
+    options = f"array(if({below} RLIKE '[02468]E', {below}, NULL), {nearest}, {above})"
+    forms = f"flatten(transform(sequence(1, {_MOST_FRACTION_DIGITS}), digits -> {options}))"
+    shortest = f"filter({forms}, form -> float(form) = {number})[0]"
     return F.expr(
         f"CASE WHEN abs({number}) > 0 AND abs({number}) < 1E-3"
         f" OR abs({number}) >= 1E7 AND abs({number}) < double('Infinity')"

@@ -40,7 +40,7 @@ def place_taxi_stands(spark: SparkSession, data_dir: str, stands: int = 20) -> D
 
 def _first_guess(points: DataFrame, stands: int) -> list[Point]:
     cells = cut_lineage(_weighted_means(points, "cell"))
-    if stands < 2 or cells.isEmpty():
+    if not 2 <= stands <= cells.count():
         return []
     features = feature_vector([f"lon * {METRES_PER_LON}", f"lat * {METRES_PER_LAT}"])
     k_means = KMeans(k=stands, weightCol="pickups", seed=0, tol=SETTLED_METRES / 5, maxIter=40)

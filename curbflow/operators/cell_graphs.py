@@ -38,7 +38,9 @@ def walker_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e
             F.expr(f"1 - {damping}D * coalesce(try_divide(sum(loops), sum(outflow)), 0) AS leaving"),
         )
     )
-    size = max(cells.count(), 1)
+    size = cells.count()
+    if not size:
+        return cells.withColumnRenamed("leaving", "share")
     rides = edges.where("source != target").join(F.broadcast(cells), F.expr("source = cell"))
     jumps = f"""
         stack(3, cell, {_JUMP}, if(outflow = 0, 1, {1 - damping}D / leaving),

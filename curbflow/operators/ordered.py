@@ -49,8 +49,8 @@ def sum_before(value: str) -> Measure:
     return Measure(
         value,
         summarise=lambda column, _: F.sum(column),
-        window=lambda column, window: F.sum(column).over(_before(window)),
-        combine=lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside),
+        window=lambda column, window: F.zeroifnull(F.sum(column).over(_before(window))),
+        combine=lambda inside, outside: inside + F.zeroifnull(outside),
     )
 
 

@@ -84,7 +84,7 @@ STAMPED = _record(medallion=StringType(), TimeStamp=TimestampType())
 ENRICHED = _record(medallion=StringType(), TimeStamp=TimestampType(), Area=IntegerType())
 
 # An enriched record that also says which message it came from and which run wrote it.
-TRACED = StructType([*ENRICHED, *_record(msg_offset=LongType(), run_no=IntegerType())])
+TRACED = StructType([*_record(msg_offset=LongType(), run_no=IntegerType()), *ENRICHED])
 
 RIDE_COLUMNS = column_names(RIDE)
 COMPACT_COLUMNS = column_names(COMPACT_RIDE)
