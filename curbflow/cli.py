@@ -30,6 +30,7 @@ _JOB_OPTIONS = {
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the arrival dates to backfill"},
     "loads": {"type": date.fromisoformat, "nargs": "+", "help": "the arrival dates to load"},
     "trained_until": {"type": datetime.fromisoformat, "help": "models learn from rides before this UTC time"},
+    "allowed_delay": {"help": "how long a window waits for late rides, such as '5 minutes'"},
     "strict": {"action": "store_const", "const": True, "help": "fail on bad input instead of quarantining it"},
 }
 
@@ -107,7 +108,7 @@ def _serve(spark: SparkSession, given: argparse.Namespace) -> None:
             given.folder,
             echo_sinks=[open_topic(spark, given.echo_topic).create() if given.echo_topic else Console()],
             enriched_topic=open_topic(spark, given.enriched_topic),
-            enriched_copies=[Console()] if given.print_enriched else [],
+            enriched_sinks=[Console()] if given.print_enriched else [],
         ).start(tick)
     else:
         messages = open_topic(spark, given.enriched_topic).create().stream()

@@ -1 +1 @@
-"""Column expressions. Arguments are column names or SQL expressions; none needs a Python UDF."""
+"""Column expressions. Like Spark's own, they take columns or their names, and none needs a Python UDF."""

@@ -1,13 +1,14 @@
 """The city's bounding box and the grid of cells laid over it.
 
-Cells are numbered row by row from the north-west corner. Coordinates are FLOAT and all arithmetic
-is in double precision. Each formula is written once, as SQL text, and serves both the DataFrame
-API and the SQL functions in `curbflow.catalog`.
+Cells are numbered row by row from the north-west corner. Coordinates are FLOAT, and all arithmetic
+on them is in double precision.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName, as_column, quotient
+
 # The box around the city and the size of one cell, in degrees; the size of the grid, in cells.
 WEST, EAST = -74.05, -73.7
 SOUTH, NORTH = 40.5, 41.0
@@ -27,82 +28,77 @@ BOX_ZONES = ZONE_COLUMNS * (ROWS // ZONE_SIDE + 1)
 METRES_PER_LON, METRES_PER_LAT = 84300, 111000
 
 
-def in_box_sql(lon: str, lat: str) -> str:
-    return f"({lon} >= {WEST}D AND {lon} <= {EAST}D AND {lat} >= {SOUTH}D AND {lat} <= {NORTH}D)"
-
-
-def cell_id_sql(lon: str, lat: str) -> str:
-    column = f"floor(({-WEST}D - abs({lon})) / {CELL_WIDTH}D)"
-    row = f"floor(({NORTH}D - ({lat})) / {CELL_HEIGHT}D)"
-    return f"try_cast(try_add({column}, try_multiply({row}, {COLUMNS})) AS INT)"
-
-
-def centre_lon_sql(cell: str) -> str:
-    return f"float(-({-WEST}D - {CELL_WIDTH}D * (({cell}) % {COLUMNS}) - {CELL_WIDTH / 2}D))"
-
-
-def centre_lat_sql(cell: str) -> str:
-    return f"float({NORTH}D - {CELL_HEIGHT}D * (({cell}) div {COLUMNS}) - {CELL_HEIGHT / 2}D)"
-
-
-def in_box(lon: str, lat: str) -> Column:
+def in_box(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     """Whether a point lies in the city, edges included. As a filter it reaches the Parquet scan.
 
     NaN is outside. A null coordinate gives null, unless the other one is already outside.
     """
-    return F.expr(in_box_sql(lon, lat))
+    return as_column(lon).between(WEST, EAST) & as_column(lat).between(SOUTH, NORTH)
 
 
-def cell_id(lon: str, lat: str) -> Column:
+def cell_id(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     """The cell of any point, also one far outside the grid; null if it does not fit an INT."""
-    return F.expr(cell_id_sql(lon, lat))
+    column = F.floor((-WEST - F.abs(lon)) / CELL_WIDTH)
+    row = F.floor((NORTH - as_column(lat)) / CELL_HEIGHT)
+    return F.try_add(column, F.try_multiply(row, F.lit(COLUMNS))).try_cast("int")
 
 
-def city_cell(lon: str, lat: str) -> Column:
+def city_cell(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     """The cell of a point in the box, and null for any other point."""
-    return F.expr(f"CASE WHEN {in_box_sql(lon, lat)} THEN {cell_id_sql(lon, lat)} END")
+    return F.when(in_box(lon, lat), cell_id(lon, lat))
 
 
-def cell_centre(cell: str) -> dict[str, Column]:
-    """The columns `centre_lon` and `centre_lat` of a cell, ready for `withColumns`."""
-    return {"centre_lon": F.expr(centre_lon_sql(cell)), "centre_lat": F.expr(centre_lat_sql(cell))}
+def grid_column(cell: ColumnOrName) -> Column:
+    return as_column(cell) % COLUMNS
+
 
+def grid_row(cell: ColumnOrName) -> Column:
+    return quotient(cell, COLUMNS)
 
-def square_id(cell: str, side: int) -> Column:
-    """The square of `side` by `side` cells that holds a cell, numbered like the cells."""
-    per_row = -(-COLUMNS // side)
-    return F.expr(f"int(({cell}) % {COLUMNS} div {side} + {per_row} * (({cell}) div {COLUMNS * side}))")
+
+def cell_centre(cell: ColumnOrName) -> dict[str, Column]:
+    """The columns `centre_lon` and `centre_lat` of a cell, ready for `withColumns`."""
+    return {
+        "centre_lon": (WEST + CELL_WIDTH * grid_column(cell) + CELL_WIDTH / 2).cast("float"),
+        "centre_lat": (NORTH - CELL_HEIGHT * grid_row(cell) - CELL_HEIGHT / 2).cast("float"),
+    }
 
 
-def zone_id(cell: str) -> Column:
-    """The zone, a square of 25 by 25 cells, that holds a cell."""
-    return square_id(cell, ZONE_SIDE)
+def zone_id(cell: ColumnOrName) -> Column:
+    """The zone that holds a cell. Zones are squares of 25 by 25 cells, numbered like the cells."""
+    zone_column, zone_row = quotient(grid_column(cell), ZONE_SIDE), quotient(grid_row(cell), ZONE_SIDE)
+    return (zone_column + ZONE_COLUMNS * zone_row).cast("int")
 
 
-def cells_around(cell: str, cells: int = GRID_CELLS) -> Column:
+def cells_around(cell: ColumnOrName, cells: int = GRID_CELLS) -> Column:
     """An array of the cell and those that touch it, among the first `cells`. Edges do not wrap."""
-    options = ", ".join(
-        f"CASE WHEN ({cell}) % {COLUMNS} + {east} BETWEEN 0 AND {COLUMNS - 1}"
-        f" AND ({cell}) + {south * COLUMNS} BETWEEN 0 AND {cells - 1}"
-        f" THEN ({cell}) + {south * COLUMNS + east} END"
-        for south in (-1, 0, 1)
-        for east in (-1, 0, 1)
-    )
-    return F.expr(f"array_compact(array({options}))")
+    steps = F.lit([south * COLUMNS + east for south in (-1, 0, 1) for east in (-1, 0, 1)])
+
+    def touches(other: Column) -> Column:
+        return other.between(0, cells - 1) & (F.abs(grid_column(other) - grid_column(cell)) <= 1)
+
+    return F.filter(F.transform(steps, lambda step: as_column(cell) + step), touches)
+
+
+def cells_around_count(cell: ColumnOrName) -> Column:
+    """The size of `cells_around` on the grid: nine, or fewer at an edge."""
+    wide = F.when(grid_column(cell).isin(0, COLUMNS - 1), 2).otherwise(3)
+    high = F.when(grid_row(cell).isin(0, ROWS - 1), 2).otherwise(3)
+    return wide * high
 
 
-def metres_between(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
+def metres_between(lon_a: ColumnOrName, lat_a: ColumnOrName, lon_b: ColumnOrName, lat_b: ColumnOrName) -> Column:
     """The straight distance between two points, taking the city as flat."""
-    east = f"((double({lon_a}) - double({lon_b})) * {METRES_PER_LON})"
-    north = f"((double({lat_a}) - double({lat_b})) * {METRES_PER_LAT})"
-    return F.expr(f"sqrt({east} * {east} + {north} * {north})")
+    east = (as_column(lon_a).cast("double") - as_column(lon_b)) * METRES_PER_LON
+    north = (as_column(lat_a).cast("double") - as_column(lat_b)) * METRES_PER_LAT
+    return F.sqrt(east * east + north * north)
 
 
-def metres_east(lon: str) -> Column:
+def metres_east(lon: ColumnOrName) -> Column:
     """How far a longitude lies from the western edge of the box."""
-    return F.expr(f"(double({lon}) - ({WEST}D)) * {METRES_PER_LON}")
+    return (as_column(lon) - WEST) * METRES_PER_LON
 
 
-def metres_north(lat: str) -> Column:
+def metres_north(lat: ColumnOrName) -> Column:
     """How far a latitude lies from the southern edge of the box."""
-    return F.expr(f"(double({lat}) - {SOUTH}D) * {METRES_PER_LAT}")
+    return (as_column(lat) - SOUTH) * METRES_PER_LAT

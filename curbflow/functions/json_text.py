@@ -6,50 +6,75 @@ do not tell `"4.5"` from `4.5` when asked for text. These expressions close thos
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from curbflow.functions.columns import ColumnOrName, as_column
 
 STRING_TAG = "s"
 
-_END_KEY = "end_of_message_7f3a9c"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+# A message is parsed as the first of two array elements. The parser reaches the second, which has
+# this key, only if nothing follows the message's own end.
+_END_KEY = "end_of_message_7f3a9c"
+_END_FIELD = StructField(_END_KEY, BooleanType())
+_END_ELEMENT = f',{{"{_END_KEY}":true}}]'
+
+
+def parse_object(text: ColumnOrName, schema: StructType) -> Column:
+    """Parse a message for `object_fields` and `is_flawless`, which then need no parsing of their own."""
+    wrapped = F.concat(F.lit(f'{{"{_END_KEY}":['), text, F.lit(_END_ELEMENT + "}"))
+    wrapper = StructType().add(_END_KEY, ArrayType(StructType([*schema, _END_FIELD]))).add("fault", StringType())
+    return F.from_json(wrapped, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
+
+
+def object_fields(parsed: ColumnOrName) -> Column:
+    """The fields that `parse_object` could read, as a struct."""
+    return F.get(as_column(parsed)[_END_KEY], 0)
+
 
-def is_object(text: str) -> Column:
-    """Whether the text is one JSON object and nothing more. Never null.
+def is_flawless(parsed: ColumnOrName) -> Column:
+    """Whether `parse_object` met exactly one JSON object, with every field of the declared kind. Never null."""
+    parsed = as_column(parsed)
+    return parsed["fault"].isNull() & object_fields(parsed).isNotNull() & _ends_after_first(parsed[_END_KEY])
 
-    The text is parsed as the first of two array elements, so the parser has to get past its end.
-    """
-    wrapped = F.expr(f"""concat('[', {text}, ',{{"{_END_KEY}":true}}]')""")
-    ends = F.from_json(wrapped, f"array<struct<{_END_KEY}: boolean>>", STRICT)[_END_KEY]
-    opens = F.expr(rf"({text} IS NOT NULL AND {text} RLIKE r'^[ \t\r\n]*+\{{')")
-    return opens & ends.eqNullSafe(F.expr("array(NULL, true)"))
 
+def is_object(text: ColumnOrName) -> Column:
+    """Whether the text is one JSON object and nothing more. Never null."""
+    text = as_column(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(_END_ELEMENT))
+    elements = F.from_json(wrapped, ArrayType(StructType([_END_FIELD])), _STRICT)
+    return text.isNotNull() & text.rlike(r"^[ \t\r\n]*+\{") & _ends_after_first(elements)
 
-def has_key(text: str, key: str) -> Column:
+
+def _ends_after_first(elements: Column) -> Column:
+    return elements[_END_KEY].eqNullSafe(F.lit([None, True]))
+
+
+def has_key(text: ColumnOrName, key: str) -> Column:
     """Whether a JSON object has the top-level key, even if it holds null."""
-    return F.array_contains(F.expr(f"json_object_keys({text})"), key)
+    return F.array_contains(F.json_object_keys(text), key)
 
 
-def tag_strings(text: str) -> Column:
+def tag_strings(text: ColumnOrName) -> Column:
     """Put `STRING_TAG` at the start of every JSON string, keys included, so that it stays recognisable."""
-    return F.regexp_replace(F.expr(text), _STRING_TOKEN, f'"{STRING_TAG}$1')
-
-
-def member_kinds(text: str) -> Column:
-    """The top-level members of a JSON object, in order, as an array of (`name`, `kind`)."""
-
-    def describe(member: Column) -> Column:
-        opening = F.left(member["value"], F.lit(1))
-        kind = (
-            F.when(opening.isNull(), "null")
-            .when(opening == STRING_TAG, "string")
-            .when(opening == "{", "object")
-            .when(opening == "[", "array")
-            .when(opening.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(member["key"], F.lit(2)).alias("name"), kind.alias("kind"))
-
-    members = F.map_entries(F.from_json(tag_strings(text), "map<string, string>", STRICT))
-    return F.transform(members, describe)
+    return F.regexp_replace(text, _STRING_TOKEN, f'"{STRING_TAG}$1')
+
+
+def members(text: ColumnOrName) -> Column:
+    """The top-level members of a JSON object, in order and repeats included: an array of (`key`, `value` as text)."""
+    return F.map_entries(F.from_json(text, "map<string, string>", _STRICT))
+
+
+def kind_of(tagged_value: ColumnOrName) -> Column:
+    """The JSON kind of a member's value in a text that went through `tag_strings`."""
+    opening = F.substring(tagged_value, 1, 1)
+    return (
+        F.when(opening.isNull(), "null")
+        .when(opening == STRING_TAG, "string")
+        .when(opening == "{", "object")
+        .when(opening == "[", "array")
+        .when(opening.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

@@ -1,16 +1,20 @@
 """Strict reading and exact writing of numbers."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-_INTEGER = "[+-]?[0-9]++"
-_DECIMAL = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+from curbflow.functions.columns import ColumnOrName, as_column
+
+_INTEGER = r"[+-]?\d++"
+_DECIMAL = _INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # Nine significant digits identify any FLOAT.
 _MOST_FRACTION_DIGITS = 8
 
-# `format_string` rounds a tie up. This factor gives the lower neighbour, which wins if it is even.
+# `printf` rounds a tie up. This factor gives the lower neighbour, which wins if it is even.
 _JUST_BELOW = 1 - 2**-52
 
 # The decimals that read back as a power of two reach twice as far above it as below. This factor
@@ -18,14 +22,14 @@ _JUST_BELOW = 1 - 2**-52
 _RANGE_MIDDLE = 1 + 2**-26
 
 
-def is_finite(number: str) -> Column:
+def is_finite(number: ColumnOrName) -> Column:
     """Whether a number is neither null, NaN nor infinite. Never null."""
-    return F.expr(f"coalesce(abs({number}) < double('Infinity'), false)")
+    return (F.abs(number) < math.inf).eqNullSafe(True)
 
 
-def finite(number: str) -> Column:
+def finite(number: ColumnOrName) -> Column:
     """A number in double precision if it is finite, else null, which aggregates skip."""
-    return F.expr(f"CASE WHEN abs({number}) < double('Infinity') THEN double({number}) END")
+    return F.when(F.abs(number) < math.inf, as_column(number).cast("double"))
 
 
 def number_pattern(data_type: DataType) -> str:
@@ -33,42 +37,32 @@ def number_pattern(data_type: DataType) -> str:
     return _INTEGER if isinstance(data_type, IntegralType) else _DECIMAL
 
 
-def _fitted_sql(text: str, data_type: DataType) -> str:
-    number = f"try_cast({text} AS {data_type.simpleString()})"
-    if isinstance(data_type, IntegralType):
-        return number
-    return f"get(array_remove(array_remove(array({number}), float('Infinity')), float('-Infinity')), 0)"
-
-
-def fit_number(text: str, data_type: DataType) -> Column:
-    """Text known to match `number_pattern` as a number, or null if it is too large for the type."""
-    return F.expr(_fitted_sql(text, data_type))
-
-
-def parse_number(text: str, data_type: DataType) -> Column:
+def parse_number(text: ColumnOrName, data_type: DataType) -> Column:
     """Read a decimal number with optional padding; anything else, or one too large, gives null.
 
     Spark's own cast is more lenient: it also takes `NaN`, `4.5f` and hexadecimal numbers.
     """
-    padded = rf"^[\x00-\x20]*+({number_pattern(data_type)})[\x00-\x20]*+\z"
-    return fit_number(f"regexp_extract({text}, r'{padded}', 1)", data_type)
+    text = as_column(text)
+    number = text.try_cast(data_type)
+    is_decimal = text.rlike(rf"^[\x00-\x20]*+{number_pattern(data_type)}[\x00-\x20]*+\z")
+    return F.when(is_decimal if isinstance(data_type, IntegralType) else is_decimal & is_finite(number), number)
 
 
-def float_text(number: str) -> Column:
+def float_text(number: ColumnOrName) -> Column:
     """A FLOAT with the fewest digits that identify it, such as `27.0`, `1.5E7` or `NaN`.
 
     From 0.001 up to 10000000 a cast gives just that. Beyond, Java before version 19 prints spare
     digits, so ever longer forms are tried until one reads back as the same number.
     """
-    below, nearest, above = (
-        f"format_string(concat('%.', digits, 'E'), double({number}) * {factor}D)"
-        for factor in (_JUST_BELOW, 1.0, _RANGE_MIDDLE)
-    )
-    options = f"array(if({below} RLIKE '[02468]E', {below}, NULL), {nearest}, {above})"
-    forms = f"flatten(transform(sequence(1, {_MOST_FRACTION_DIGITS}), digits -> {options}))"
-    shortest = f"filter({forms}, form -> float(form) = {number})[0]"
-    return F.expr(
-        f"CASE WHEN abs({number}) > 0 AND abs({number}) < 1E-3"
-        f" OR abs({number}) >= 1E7 AND abs({number}) < double('Infinity')"
-        rf" THEN regexp_replace({shortest}, r'E\+?(-?)0?', 'E$1') ELSE string({number}) END"
-    )
+    number = as_column(number)
+
+    def forms_with(digits: Column) -> Column:
+        pattern = F.format_string("%%.%dE", digits)
+        below, nearest, above = (F.printf(pattern, number * factor) for factor in (_JUST_BELOW, 1.0, _RANGE_MIDDLE))
+        return F.array(F.when(below.rlike("[02468]E"), below), nearest, above)
+
+    forms = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_MOST_FRACTION_DIGITS)), forms_with))
+    shortest = F.filter(forms, lambda form: form.cast("float") == number)[0]
+    plain = number.cast("string")
+    has_exponent = ((F.abs(number) < 1e-3) | (F.abs(number) >= 1e7)) & plain.contains("E")
+    return F.when(has_exponent, F.regexp_replace(shortest, r"E\+?(-?)0?", "E$1")).otherwise(plain)

@@ -3,27 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName, as_column
 
-def has_content(text: str) -> Column:
+ID_DIGITS = 32
+
+
+def has_content(text: ColumnOrName) -> Column:
     """Whether the text has a character above U+0020. Never null.
 
     Unlike a test on `trim`, this also counts tabs, line breaks and control characters as blank.
     """
-    return F.expr(rf"({text} IS NOT NULL AND {text} RLIKE r'[^\x00-\x20]')")
+    text = as_column(text)
+    return text.isNotNull() & text.rlike(r"[^\x00-\x20]")
 
 
-def is_well_formed_id(text: str) -> Column:
+def is_well_formed_id(text: ColumnOrName) -> Column:
     """Whether a medallion or licence is exactly 32 upper-case hex digits. Never null."""
-    return F.expr(rf"({text} IS NOT NULL AND {text} RLIKE r'^[0-9A-F]{{32}}\z')")
+    text = as_column(text)
+    return F.octet_length(text).eqNullSafe(ID_DIGITS) & F.hex(F.unhex(text)).eqNullSafe(text)
 
 
-def payment_kind(text: str) -> Column:
+def payment_kind(text: ColumnOrName) -> Column:
     """`CSH` or `CRD`, whatever their ASCII case and surrounding spaces; otherwise `OTHER`.
 
     `upper` would not do, as it also turns some letters outside ASCII into ASCII ones.
     """
-    return F.expr(
-        rf"CASE WHEN {text} IN ('CSH', 'CRD') THEN {text}"
-        rf" WHEN {text} RLIKE r'(?i)^ *CSH *\z' THEN 'CSH'"
-        rf" WHEN {text} RLIKE r'(?i)^ *CRD *\z' THEN 'CRD' ELSE 'OTHER' END"
+    text = as_column(text)
+    return (
+        F.when(text.isin("CSH", "CRD"), text)
+        .when(text.rlike(r"(?i)^ *CSH *\z"), "CSH")
+        .when(text.rlike(r"(?i)^ *CRD *\z"), "CRD")
+        .otherwise("OTHER")
     )

@@ -5,48 +5,44 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName, as_column, quotient
+
 MINUTE, HOUR, DAY, WEEK = 60, 3600, 86400, 604800
+TRAFFIC_HOURS = 48
 
 # Meters write `2024-02-19 08:15:02`; enriched records carry `2024-02-19T08:15:02.48Z`.
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DATE, _CLOCK = r"(?!0000)\d\d\d\d-\d\d-\d\d", r"\d\d:\d\d:\d\d"
 _METER_TIME = rf"^{_DATE} {_CLOCK}\z"
-_STAMP = rf"^{_DATE}T{_CLOCK}(\.[0-9]{{1,3}})?Z\z"
+_STAMP = rf"^{_DATE}T{_CLOCK}(\.\d{{1,3}})?Z\z"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _FIRST_MONDAY = 4 * DAY
 
 
-def _valid_sql(text: str) -> str:
-    return f"(try_cast({text} AS TIMESTAMP_NTZ) IS NOT NULL AND {text} RLIKE r'{_METER_TIME}')"
-
-
-def _seconds_sql(text: str) -> str:
-    return f"bigint(try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ'1970-01-01')"
-
-
-def is_valid_time(text: str) -> Column:
-    """Whether the text is a real time written exactly `yyyy-MM-dd HH:mm:ss`. Never null."""
-    return F.expr(_valid_sql(text))
+def epoch_seconds(text: ColumnOrName) -> Column:
+    """A meter's time as epoch seconds; null unless it is a real time written exactly `yyyy-MM-dd HH:mm:ss`.
 
+    A cast checks the calendar much faster than `to_timestamp` does, but also takes other layouts.
+    """
+    text = as_column(text)
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    return F.when(text.rlike(_METER_TIME), since_epoch.cast("bigint"))
 
-def epoch_seconds(text: str, checked: bool = False) -> Column:
-    """A meter time as epoch seconds, or null if it is not valid.
 
-    Pass `checked` for rows already filtered by `is_valid_time`, to match the layout only once.
-    """
-    seconds = _seconds_sql(text)
-    return F.expr(seconds if checked else f"CASE WHEN {_valid_sql(text)} THEN {seconds} END")
+def epoch_millis(text: ColumnOrName) -> Column:
+    """A meter's time as epoch milliseconds, or null if it is not valid."""
+    return epoch_seconds(text) * 1000
 
 
-def epoch_millis(text: str, checked: bool = False) -> Column:
-    """A meter time as epoch milliseconds, or null if it is not valid."""
-    return epoch_seconds(text, checked) * 1000
+def is_valid_time(text: ColumnOrName) -> Column:
+    """Whether `epoch_seconds` can read the text. Never null."""
+    return epoch_seconds(text).isNotNull()
 
 
-def parse_stamp(text: str) -> Column:
+def parse_stamp(text: ColumnOrName) -> Column:
     """The processing time of an enriched record, or null if it is not a real, well-formed time."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_STAMP}' THEN try_cast({text} AS TIMESTAMP) END")
+    text = as_column(text)
+    return F.when(text.rlike(_STAMP), text.try_cast("timestamp"))
 
 
 def millis_of(moment: datetime) -> int:
@@ -56,23 +52,22 @@ def millis_of(moment: datetime) -> int:
 
 def processing_time(moment: datetime | None = None) -> Column:
     """The given moment, or else the time of the running query or micro-batch, cut to milliseconds."""
-    millis = "unix_millis(current_timestamp())" if moment is None else f"{millis_of(moment)}L"
-    return F.expr(f"timestamp_millis({millis})")
+    return F.timestamp_millis(F.unix_millis(F.current_timestamp()) if moment is None else F.lit(millis_of(moment)))
 
 
-def floor_to(amount: str, step: int) -> Column:
-    """The greatest multiple of `step` that is not above a whole number, also before 1970."""
-    return F.expr(f"({amount}) - pmod({amount}, {step})")
+def utc_date(seconds: ColumnOrName) -> Column:
+    return F.date_from_unix_date(F.floor(as_column(seconds) / DAY).cast("int"))
 
 
-def utc_date(seconds: str) -> Column:
-    return F.expr(f"date_from_unix_date(int(floor(({seconds}) / {DAY})))")
+def hour_of_day(seconds: ColumnOrName) -> Column:
+    return quotient(F.pmod(seconds, F.lit(DAY)), HOUR).cast("int")
 
 
-def hour_of_day(seconds: str) -> Column:
-    return F.expr(f"int(pmod({seconds}, {DAY}) div {HOUR})")
+def hour_of_week(seconds: ColumnOrName) -> Column:
+    """From 0, the first hour of Monday, to 167."""
+    return quotient(F.pmod(as_column(seconds) - _FIRST_MONDAY, F.lit(WEEK)), HOUR).cast("int")
 
 
-def hour_of_week(seconds: str) -> Column:
-    """From 0, the first hour of Monday, to 167."""
-    return F.expr(f"int(pmod(({seconds}) - {_FIRST_MONDAY}, {WEEK}) div {HOUR})")
+def traffic_hour(seconds: ColumnOrName) -> Column:
+    """The hour of the day, from 0 to 23 on weekdays and from 24 to 47 at weekends."""
+    return hour_of_day(seconds) + F.when(hour_of_week(seconds) >= 5 * 24, 24).otherwise(0)

@@ -15,12 +15,15 @@ from curbflow.plans import (
     dispatch,
     estimates,
     feeds,
+    lateness,
     networks,
     quality,
+    repairs,
     rides,
     routes,
     sharing,
     taxis,
+    unified,
 )
 from curbflow.streaming import (
     activity,
@@ -33,6 +36,7 @@ from curbflow.streaming import (
     payments,
     rest_breaks,
     sliding,
+    watermarked,
 )
 
 Job = Callable[..., DataFrame]
@@ -51,6 +55,7 @@ GROUPS: dict[str, list[Job]] = {
         rides.format_ride_text,
         rides.sql_over_rides,
         aggregates.sql_over_ride_stream,
+        enrichment.publish_sql_stream,
     ],
     "CSV files": CSV_JOBS,
     "Intake": [
@@ -68,17 +73,21 @@ GROUPS: dict[str, list[Job]] = {
         first_copies.dedup_rides_stream,
         daily_loads.merge_ride_corrections,
         daily_loads.refresh_daily_taxi_totals,
-        feeds.unify_ride_feeds,
+        unified.unify_ride_feeds,
         taxis.taxi_driver_history,
-        taxis.repair_missing_pickups,
     ],
     "Data quality": [
         quality.validate_rides,
+        quality.find_faulty_meters,
         quality.message_schema_drift,
         quality.profile_string_records,
-        quality.out_of_order_rides,
-        quality.ingest_lag_by_hour,
+        lateness.out_of_order_rides,
+        lateness.ingest_lag_by_hour,
+        lateness.allowed_delay_tradeoff,
         feeds.reconcile_csv_with_topic,
+        repairs.repair_missing_pickups,
+        repairs.repair_meter_slips,
+        repairs.salvage_drifted_rides,
     ],
     "Live reports and alerts": [
         aggregates.count_by_medallion_stream,
@@ -86,6 +95,7 @@ GROUPS: dict[str, list[Job]] = {
         aggregates.avg_total_per_area_hour,
         aggregates.tumbling_message_counts,
         in_order.closed_dropoff_windows,
+        watermarked.watermarked_dropoff_windows,
         aggregates.taxi_last_position_stream,
         sliding.popular_areas_stream,
         sliding.frequent_routes_stream,

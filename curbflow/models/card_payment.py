@@ -8,57 +8,51 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quotient
 from curbflow.functions.geo import city_cell, zone_id
 from curbflow.functions.text import payment_kind
-from curbflow.functions.times import hour_of_week
-from curbflow.models.training import TRAINED_UNTIL, picked_up_before, report, store_and_load
-from curbflow.operators.rides import timed
+from curbflow.functions.times import traffic_hour
+from curbflow.models.training import TRAINED_UNTIL, report, split_at, store_and_load
+from curbflow.operators.rides import PICKUP_POINT, timed
 from curbflow.scratch import job_folder
 from curbflow.sources.tables import read_rides
 
 # All that the model knows of a ride. Each takes few values, whatever the ride's fields hold.
-_PROFILE = ["zone", "day_part", "size", "size_known"]
-
-# Stands in for an unusable fare.
-_FARE_FROM_DISTANCE = "3 + 2.5 * trip_distance"
+_CATEGORIES = ["zone", "day_part"]
+_PROFILE = [*_CATEGORIES, "size", "size_known"]
 
+_TYPICAL_FARE = 12
 _SCORE_LEVELS = 10000
 
 
 def labelled_rides(rides: DataFrame) -> DataFrame:
-    """The rides known to be paid by card or in cash, with `is_card` and their profile."""
-    fare = f"""
-        CASE WHEN fare_amount BETWEEN 1 AND 500 THEN fare_amount
-             WHEN trip_distance > 0 AND trip_distance <= 100 THEN {_FARE_FROM_DISTANCE} END
+    """The rides known to be paid by card or in cash, with `is_card` and their profile.
+
+    `size` is the logarithm of the fare, in steps of a fifth. An unusable fare is guessed from the distance.
     """
+    amount, miles = F.col("fare_amount"), F.col("trip_distance")
+    fare = F.when(amount.between(1, 500), amount).when((miles > 0) & (miles <= 100), 3 + 2.5 * miles)
     return (
         timed(rides, "pickup")
-        .withColumns(
-            {
-                "payment": payment_kind("payment_type"),
-                "cell": city_cell("pickuplon", "pickuplat"),
-                "week_hour": hour_of_week("pickup_s"),
-                "fare": F.expr(fare),
-            }
-        )
+        .withColumns({"payment": payment_kind("payment_type"), "cell": city_cell(*PICKUP_POINT), "fare": fare})
         .where("payment != 'OTHER'")
         .select(
             "msg_offset",
             "pickup_s",
-            F.expr("payment = 'CRD' AS is_card"),
+            (F.col("payment") == "CRD").alias("is_card"),
             zone_id("cell").alias("zone"),
-            F.expr("int(week_hour % 24 div 6) + if(week_hour >= 5 * 24, 4, 0) AS day_part"),
-            F.expr("coalesce(rint(5 * ln(fare / 12)) / 5, 0) AS size"),
-            F.expr("double(fare IS NOT NULL) AS size_known"),
+            quotient(traffic_hour("pickup_s"), 6).alias("day_part"),
+            F.zeroifnull(F.rint(5 * F.log(F.col("fare") / _TYPICAL_FARE)) / 5).alias("size"),
+            F.col("fare").isNotNull().cast("double").alias("size_known"),
         )
     )
 
 
 def with_features(rides: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=4096, inputCols=_PROFILE, categoricalCols=_PROFILE[:2], outputCol="features")
+    hasher = FeatureHasher(numFeatures=4096, inputCols=_PROFILE, categoricalCols=_CATEGORIES, outputCol="features")
     return hasher.transform(rides)
 
 
@@ -67,23 +61,33 @@ def train(rides: DataFrame) -> LogisticRegressionModel:
 
     One imagined ride of each kind is added, which keeps the fit defined when a kind is missing.
     """
-    prior = rides.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS is_card", "0D AS size", "0D AS size_known")
+    prior = rides.sparkSession.tvf.explode(F.lit([False, True])).toDF("is_card")
     counts = rides.unionByName(prior, allowMissingColumns=True).groupBy("is_card", *_PROFILE).count()
     regression = LogisticRegression(weightCol="count", regParam=3e-4, standardization=False, maxIter=25, tol=1e-4)
-    return regression.fit(with_features(counts).withColumn("label", F.expr("double(is_card)")))
+    return regression.fit(with_features(counts).withColumn("label", F.col("is_card").cast("double")))
+
+
+def score(rides: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Labelled rides, in a table or a stream, with their `card_probability`."""
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(with_features(rides)).select("msg_offset", "is_card", probability.alias("card_probability"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """One row: the area under the ROC curve, to four digits of the score, and the mean score and card share."""
-    levels = scored.groupBy(F.expr(f"int(card_probability * {_SCORE_LEVELS}) AS level")).agg(
-        F.expr("double(count_if(is_card)) AS cards"),
-        F.expr("double(count_if(NOT is_card)) AS cash"),
-        F.expr("sum(card_probability) AS expected"),
+    """One row: the area under the ROC curve, the mean score and the card share.
+
+    Scores are taken to four digits, which leaves the window at most 10001 rows.
+    """
+    cards, cash = F.col("cards"), F.col("cash")
+    levels = scored.groupBy(F.floor(F.col("card_probability") * _SCORE_LEVELS).alias("level")).agg(
+        F.count_if("is_card").cast("double").alias("cards"),
+        F.count_if(~F.col("is_card")).cast("double").alias("cash"),
+        F.sum("card_probability").alias("expected"),
     )
-    return levels.withColumn("cash_beaten", F.expr("sum(cash) OVER (ORDER BY level) - cash / 2")).selectExpr(
-        "try_divide(sum(cards * cash_beaten), sum(cards) * sum(cash)) AS auc",
-        "sum(expected) / sum(cards + cash) AS mean_probability",
-        "sum(cards) / sum(cards + cash) AS card_share",
+    return levels.withColumn("cash_beaten", F.sum(cash).over(Window.orderBy("level")) - cash / 2).agg(
+        F.try_divide(F.sum(cards * F.col("cash_beaten")), F.sum(cards) * F.sum(cash)).alias("auc"),
+        (F.sum("expected") / F.sum(cards + cash)).alias("mean_probability"),
+        (F.sum(cards) / F.sum(cards + cash)).alias("card_share"),
     )
 
 
@@ -92,10 +96,7 @@ def predict_card_payment(
 ) -> DataFrame:
     """Learn from earlier rides how likely a card payment is, and score the later ones."""
     folder = job_folder(spark, folder)
-    rides = labelled_rides(read_rides(spark, data_dir))
-    model = store_and_load(train(rides.where(picked_up_before(trained_until))), folder)
-    scored = model.transform(with_features(rides.where(~picked_up_before(trained_until)))).select(
-        "msg_offset", "is_card", vector_to_array(F.col("probability"))[1].alias("card_probability")
-    )
+    training, later = split_at(labelled_rides(read_rides(spark, data_dir)), trained_until)
+    scored = score(later, store_and_load(train(training), folder))
     report(ranking_quality(scored), folder)
     return scored

@@ -1,13 +1,19 @@
-"""Forecasting next week's pick-ups per zone and hour."""
+"""Forecasting next week's pick-ups per zone and hour.
+
+A single zone and hour has too few rides to go by. The forecast is the zone's level times the city's
+weekly rhythm, bent towards the zone's own daily rhythm as far as its rides bear that out. After the
+first count, all work is on at most 170 zones by 168 hours.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import floor_to
 from curbflow.functions.geo import zone_id
-from curbflow.functions.times import HOUR, WEEK, floor_to, hour_of_week, millis_of
-from curbflow.models.training import TRAINED_UNTIL, report
+from curbflow.functions.times import HOUR, WEEK, millis_of, traffic_hour
+from curbflow.models.training import TRAINED_UNTIL, report, total_within
 from curbflow.operators.rides import placed, timed
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import publish_table
@@ -17,79 +23,76 @@ from curbflow.sources.tables import read_rides
 # for one hour of the week in the whole city, and for one hour of the day in one zone.
 CITY_PRIOR, ZONE_PRIOR = 20, 100
 
+BASELINES = ("last_week", "zone_mean")
 
-def forecast_area_demand(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    trained_until: datetime = TRAINED_UNTIL,
-    history_weeks: int = 2,
-) -> DataFrame:
-    """Forecast hourly pick-ups per zone for the week from `trained_until`, beside the true counts.
 
-    A single zone and hour has too few rides to go by. The forecast is the zone's level times the city's
-    weekly rhythm, bent towards the zone's own daily rhythm as far as its rides bear that out. The
-    report compares it with repeating last week and with each zone's mean.
-    """
-    folder = job_folder(spark, folder)
-    first_s = millis_of(trained_until) // 1000
-    pickups = timed(placed(read_rides(spark, data_dir), "pickup"), "pickup").where(f"pickup_s < {first_s + WEEK}")
-    # Each ride is counted at the same hour of the forecast week, under its number of weeks before it.
+def week_forecast(rides: DataFrame, week_start: datetime, history_weeks: int = 2) -> DataFrame:
+    """Per known zone and hour of the week: the true `pickups`, the `forecast` from earlier rides, and the baselines."""
+    grid = _week_grid(rides, millis_of(week_start) // 1000, history_weeks)
+    return _with_expected(grid).select(
+        "zone_id",
+        F.timestamp_seconds("hour_s").alias("hour_start"),
+        "pickups",
+        (F.col("expected") / history_weeks).alias("forecast"),
+        "last_week",
+        (F.col("zone_past") / (history_weeks * WEEK // HOUR)).alias("zone_mean"),
+    )
+
+
+def _week_grid(rides: DataFrame, first_s: int, history_weeks: int) -> DataFrame:
+    """Every hour of the week for each zone seen before it, with its pick-ups then and at that hour in `past` weeks."""
+    since_start = F.col("pickup_s") - first_s
+    weeks_ago = F.col("weeks_ago")
     counts = (
-        pickups.select(
+        timed(placed(rides, "pickup"), "pickup")
+        .where(since_start < WEEK)
+        .groupBy(
             zone_id("pickup_cell").alias("zone_id"),
-            (floor_to(f"pmod(pickup_s - {first_s}, {WEEK})", HOUR) + first_s).alias("hour_s"),
-            F.expr(f"-floor((pickup_s - {first_s}) / {WEEK}) AS weeks_ago"),
+            floor_to(F.pmod(since_start, F.lit(WEEK)), HOUR).alias("into_week_s"),
+            (-F.floor(since_start / WEEK)).alias("weeks_ago"),
         )
-        .groupBy("zone_id", "hour_s", "weeks_ago")
         .count()
     )
-    every_hour = f"explode(sequence({first_s}L, {first_s + WEEK - 1}L, {HOUR}L))"
-    known_zones = counts.where("weeks_ago > 0").select("zone_id").distinct()
-    grid = (
-        counts.union(known_zones.selectExpr("zone_id", every_hour, "NULL", "0"))
-        .groupBy("zone_id", "hour_s")
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1), F.lit(HOUR)))
+    blanks = counts.where(weeks_ago > 0).select("zone_id").distinct().withColumn("into_week_s", every_hour)
+    periods = {"pickups": weeks_ago == 0, "last_week": weeks_ago == 1, "past": weeks_ago.between(1, history_weeks)}
+    return (
+        counts.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("zone_id", (F.col("into_week_s") + first_s).alias("hour_s"))
         .agg(
-            F.expr("any(weeks_ago IS NULL) AS is_known"),
-            F.expr("sum(if(weeks_ago = 0, count, 0)) AS pickups"),
-            F.expr("sum(if(weeks_ago = 1, count, 0)) AS last_week"),
-            F.expr(f"sum(if(weeks_ago BETWEEN 1 AND {history_weeks}, count, 0)) AS past"),
+            F.bool_or(weeks_ago.isNull()).alias("is_known"),
+            *(F.sum(F.when(within, F.col("count")).otherwise(0)).alias(name) for name, within in periods.items()),
         )
         .where("is_known")
     )
-    forecast = _with_expected(grid).selectExpr(
-        "zone_id",
-        "timestamp_seconds(hour_s) AS hour_start",
-        "pickups",
-        f"expected / {history_weeks} AS forecast",
-        "last_week",
-        f"zone_past / {history_weeks * WEEK // HOUR} AS zone_mean",
-    )
-    stored = publish_table(forecast, f"{folder}/forecast")
-    guesses = ("forecast", "last_week", "zone_mean")
-    report(stored.selectExpr(*(f"avg(pow(pickups - {guess}, 2)) AS {guess}_mse" for guess in guesses)), folder)
-    return stored.drop("last_week", "zone_mean")
 
 
 def _with_expected(grid: DataFrame) -> DataFrame:
     """Add `expected`, the smoothed form of `past`. Hours are alike within weekdays and within weekends."""
+    like_hours = ["zone_id", "traffic_hour"]
+    usual = F.col("city_usual")
+    general = F.try_divide(F.col("zone_past") * F.col("rhythm"), total_within("rhythm", "zone_id"))
+    bend = (total_within("past", *like_hours) + ZONE_PRIOR) / (total_within("general", *like_hours) + ZONE_PRIOR)
+    return (
+        grid.withColumn("traffic_hour", traffic_hour("hour_s"))
+        .withColumn("city_past", total_within("past", "hour_s"))
+        .withColumn("zone_past", total_within("past", "zone_id"))
+        .withColumn("city_usual", F.avg("city_past").over(Window.partitionBy(*like_hours)))
+        .withColumn("rhythm", usual * (F.col("city_past") + CITY_PRIOR) / (usual + CITY_PRIOR))
+        .withColumn("general", F.zeroifnull(general))
+        .withColumn("expected", F.col("general") * bend)
+    )
 
-    def total(value: str, *columns: str) -> str:
-        return f"sum({value}) OVER (PARTITION BY {', '.join(columns)})"
 
-    steps = {
-        "day_hour": "week_hour % 24 + if(week_hour >= 5 * 24, 24, 0)",
-        "city_past": total("past", "week_hour"),
-        "zone_past": total("past", "zone_id"),
-        "city_usual": "avg(city_past) OVER (PARTITION BY zone_id, day_hour)",
-        "rhythm": f"city_usual * (city_past + {CITY_PRIOR}) / (city_usual + {CITY_PRIOR})",
-        "general": f"coalesce(try_divide(zone_past * rhythm, {total('rhythm', 'zone_id')}), 0)",
-        "expected": (
-            f"general * ({total('past', 'zone_id', 'day_hour')} + {ZONE_PRIOR})"
-            f" / ({total('general', 'zone_id', 'day_hour')} + {ZONE_PRIOR})"
-        ),
-    }
-    grid = grid.withColumn("week_hour", hour_of_week("hour_s"))
-    for name, formula in steps.items():
-        grid = grid.withColumn(name, F.expr(formula))
-    return grid
+def forecast_area_demand(
+    spark: SparkSession, data_dir: str, folder: str | None = None, trained_until: datetime = TRAINED_UNTIL
+) -> DataFrame:
+    """Forecast hourly pick-ups per zone for the week from `trained_until`, beside the true counts.
+
+    The report compares the stored `forecast` with repeating last week and with each zone's mean.
+    """
+    folder = job_folder(spark, folder)
+    stored = publish_table(week_forecast(read_rides(spark, data_dir), trained_until), f"{folder}/forecast")
+    errors = [F.avg((F.col("pickups") - F.col(name)) ** 2).alias(f"{name}_mse") for name in ("forecast", *BASELINES)]
+    report(stored.agg(*errors), folder)
+    return stored.drop(*BASELINES)

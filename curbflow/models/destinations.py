@@ -1,20 +1,25 @@
-"""Guessing where a ride will go, from where and when it starts."""
+"""Guessing where a ride will go, from where and when it starts.
+
+The model is a table of smoothed counts. An origin at a part of the day leans on that origin's whole
+day, which in turn leans on the whole city, so even an unseen start has guesses.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quotient
 from curbflow.functions.geo import BOX_ZONES, zone_id
-from curbflow.functions.times import DAY
-from curbflow.models.training import TRAINED_UNTIL, picked_up_before
+from curbflow.functions.times import hour_of_day
+from curbflow.models.training import TRAINED_UNTIL, split_at, total_within
 from curbflow.operators.rides import placed, timed
 from curbflow.operators.top import top_rows
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides
 
-GUESSES = 3
+GUESSES = ["guess_1", "guess_2", "guess_3"]
 DAY_PARTS = 4
 
 # How many rides of evidence it takes to count as much as the more general estimate: that of the
@@ -25,49 +30,49 @@ _START = ["origin", "day_part"]
 
 
 def zoned_rides(rides: DataFrame) -> DataFrame:
+    """The rides within the city, with their `origin` zone, `day_part` and destination `zone`."""
     return timed(placed(rides), "pickup").select(
         "msg_offset",
         "pickup_s",
         zone_id("pickup_cell").alias("origin"),
-        F.expr(f"int(pmod(pickup_s, {DAY}) div {DAY // DAY_PARTS}) AS day_part"),
+        quotient(hour_of_day("pickup_s"), 24 // DAY_PARTS).cast("int").alias("day_part"),
         zone_id("dropoff_cell").alias("zone"),
     )
 
 
 def train(rides: DataFrame) -> DataFrame:
     """The likeliest zones for every origin and part of the day, seen in training or not: 680 rows."""
-    every_case = rides.sparkSession.range(BOX_ZONES * DAY_PARTS * BOX_ZONES).selectExpr(
-        f"int(id div {DAY_PARTS * BOX_ZONES})", f"int(id div {BOX_ZONES} % {DAY_PARTS})", f"int(id % {BOX_ZONES})", "0"
+    every_case = rides.sparkSession.range(BOX_ZONES * DAY_PARTS * BOX_ZONES).select(
+        quotient("id", DAY_PARTS * BOX_ZONES).cast("int").alias("origin"),
+        (quotient("id", BOX_ZONES) % DAY_PARTS).cast("int").alias("day_part"),
+        (F.col("id") % BOX_ZONES).cast("int").alias("zone"),
     )
-
-    def seen(*columns: str) -> str:
-        return f"sum(rides) OVER (PARTITION BY {', '.join(columns)})"
-
-    # Only the order within one start matters, so the last estimate needs no denominator.
+    origin_rides = total_within("rides", "origin", "zone") + ORIGIN_PRIOR * F.col("city_share")
     cases = (
-        rides.selectExpr(*_START, "zone", "1 AS rides")
-        .union(every_case)
+        rides.unionByName(every_case, allowMissingColumns=True)
         .groupBy(*_START, "zone")
-        .agg(F.expr("sum(rides) AS rides"))
-        .withColumn("to_zone", F.expr(seen("zone")))
-        .withColumn("from_origin", F.expr(seen("origin")))
-        .withColumn("city_share", F.expr("to_zone / (1 + sum(to_zone) OVER (PARTITION BY origin, day_part))"))
-        .withColumn(
-            "origin_share",
-            F.expr(f"({seen('origin', 'zone')} + {ORIGIN_PRIOR} * city_share) / (from_origin + {ORIGIN_PRIOR})"),
-        )
+        .agg(F.count("pickup_s").alias("rides"))
+        .withColumn("to_zone", total_within("rides", "zone"))
+        .withColumn("from_origin", total_within("rides", "origin"))
+        .withColumn("city_share", F.col("to_zone") / (1 + total_within("to_zone", *_START)))
+        .withColumn("origin_share", origin_rides / (F.col("from_origin") + ORIGIN_PRIOR))
     )
-    likeliest = top_rows(cases, _START, [F.expr(f"rides + {DAY_PART_PRIOR} * origin_share").desc(), "zone"], GUESSES)
+    # Only the order within one start matters, so the last estimate needs no denominator.
+    likelihood = F.col("rides") + DAY_PART_PRIOR * F.col("origin_share")
+    likeliest = top_rows(cases, _START, [likelihood.desc(), "zone"], len(GUESSES))
     return likeliest.groupBy(*_START).agg(
-        *(F.expr(f"max(zone) FILTER (WHERE place = {place}) AS guess_{place}") for place in range(1, GUESSES + 1))
+        *(F.max(F.when(F.col("place") == place, F.col("zone"))).alias(name) for place, name in enumerate(GUESSES, 1))
     )
 
 
+def guess(rides: DataFrame, model: DataFrame) -> DataFrame:
+    """Zoned rides, in a table or a stream, with their guesses. The model's fixed size allows the broadcast."""
+    return rides.join(F.broadcast(model), _START).select("msg_offset", F.col("zone").alias("actual_zone"), *GUESSES)
+
+
 def predict_dropoff_area(
     spark: SparkSession, data_dir: str, folder: str | None = None, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
     """Learn the three likeliest destination zones from earlier rides, and guess them for the later ones."""
-    rides = zoned_rides(read_rides(spark, data_dir))
-    model = publish_table(train(rides.where(picked_up_before(trained_until))), f"{job_folder(spark, folder)}/model")
-    guessed = rides.where(~picked_up_before(trained_until)).join(F.broadcast(model), _START)
-    return guessed.selectExpr("msg_offset", "zone AS actual_zone", *model.columns[len(_START) :])
+    training, later = split_at(zoned_rides(read_rides(spark, data_dir)), trained_until)
+    return guess(later, publish_table(train(training), f"{job_folder(spark, folder)}/model"))

@@ -3,12 +3,12 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.geo import METRES_PER_LAT, METRES_PER_LON, metres_between
-from curbflow.models.training import feature_vector
-from curbflow.operators.rides import placed
+from curbflow.operators.rides import PICKUP_POINT, placed
 from curbflow.scratch import cut_lineage, materialize
 from curbflow.sources.tables import read_rides
 
@@ -18,16 +18,14 @@ Point = tuple[float, float]
 SETTLED_METRES = 50
 
 
-def place_taxi_stands(spark: SparkSession, data_dir: str, stands: int = 20) -> DataFrame:
-    """Place stands by k-means so that pick-ups lie close to one, and count the pick-ups of each.
+def stand_positions(rides: DataFrame, stands: int) -> DataFrame:
+    """Stands placed by k-means, numbered from west to east, with the exact count of the pick-ups nearest to each.
 
     The many iterations run on one weighted point per grid cell. Only the last few, which settle the
     stands and make the counts exact, go over the distinct pick-up points.
     """
-    pickups = placed(read_rides(spark, data_dir), "pickup")
-    points = materialize(
-        pickups.groupBy("pickup_cell", "pickuplon", "pickuplat").count().toDF("cell", "lon", "lat", "pickups")
-    )
+    counts = placed(rides, "pickup").groupBy("pickup_cell", *PICKUP_POINT).count()
+    points = materialize(counts.toDF("cell", "lon", "lat", "pickups"))
     places = _first_guess(points, stands)
     while True:
         places = _filled_up(points, places, stands)
@@ -42,7 +40,7 @@ def _first_guess(points: DataFrame, stands: int) -> list[Point]:
     cells = cut_lineage(_weighted_means(points, "cell"))
     if not 2 <= stands <= cells.count():
         return []
-    features = feature_vector([f"lon * {METRES_PER_LON}", f"lat * {METRES_PER_LAT}"])
+    features = array_to_vector(F.array(F.col("lon") * METRES_PER_LON, F.col("lat") * METRES_PER_LAT))
     k_means = KMeans(k=stands, weightCol="pickups", seed=0, tol=SETTLED_METRES / 5, maxIter=40)
     centres = k_means.fit(cells.withColumn("features", features)).clusterCenters()
     return [(float(east) / METRES_PER_LON, float(north) / METRES_PER_LAT) for east, north in centres]
@@ -53,30 +51,34 @@ def _filled_up(points: DataFrame, places: list[Point], stands: int) -> list[Poin
     places = sorted(set(places))
     if missing := stands - len(places):
         unserved = _with_nearest(points, places).where("NOT metres <=> 0")
-        worst = unserved.orderBy(F.expr("metres * metres * pickups").desc(), "lon", "lat").limit(missing)
+        worst = unserved.orderBy(F.desc(F.col("metres") ** 2 * F.col("pickups")), "lon", "lat").limit(missing)
         places += [(row.lon, row.lat) for row in worst.collect()]
     return sorted(places)
 
 
 def _with_nearest(points: DataFrame, places: list[Point]) -> DataFrame:
     """Add the number, position and distance in `metres` of the nearest place; the first one in a tie."""
-    distances = [metres_between("lon", "lat", f"{lon!r}D", f"{lat!r}D") for lon, lat in places]
     lons, lats = (F.lit([place[axis] for place in places]).cast("array<double>") for axis in (0, 1))
+    stand_no = F.col("stand_no")
     return (
-        points.withColumn("distances", F.array(*distances).cast("array<double>"))
+        points.withColumn("distances", F.zip_with(lons, lats, lambda lon, lat: metres_between("lon", "lat", lon, lat)))
         .withColumn("metres", F.array_min("distances"))
-        .withColumn("stand_no", F.expr("int(array_position(distances, metres))"))
-        .withColumns({"stand_lon": F.element_at(lons, F.col("stand_no")), "stand_lat": F.element_at(lats, F.col("stand_no"))})
+        .withColumn("stand_no", F.array_position("distances", F.col("metres")).cast("int"))
+        .withColumns({"stand_lon": F.element_at(lons, stand_no), "stand_lat": F.element_at(lats, stand_no)})
     )
 
 
 def _weighted_means(points: DataFrame, *keys: str) -> DataFrame:
-    return points.groupBy(*keys).agg(
-        F.expr("sum(double(lon) * pickups) / sum(pickups) AS lon"),
-        F.expr("sum(double(lat) * pickups) / sum(pickups) AS lat"),
-        F.expr("sum(pickups) AS pickups"),
-    )
+    def mean(axis: str) -> Column:
+        return (F.sum(F.col(axis).cast("double") * F.col("pickups")) / F.sum("pickups")).alias(axis)
+
+    return points.groupBy(*keys).agg(mean("lon"), mean("lat"), F.sum("pickups").alias("pickups"))
 
 
 def _metres(a: Point, b: Point) -> float:
     return math.hypot((a[0] - b[0]) * METRES_PER_LON, (a[1] - b[1]) * METRES_PER_LAT)
+
+
+def place_taxi_stands(spark: SparkSession, data_dir: str, stands: int = 20) -> DataFrame:
+    """Place taxi stands so that pick-ups lie close to one."""
+    return stand_positions(read_rides(spark, data_dir), stands)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.times import MINUTE
 from curbflow.sources.tables import read_rides
 
 # Distance and time count as collinear if less than this part of their variation is independent.
@@ -11,36 +12,38 @@ _COLLINEAR = 1e-12
 
 def metered_rides(rides: DataFrame) -> DataFrame:
     """The rides whose distance, duration and fare are plausible, as `miles`, `minutes` and `fare`."""
-    return rides.where(
-        "trip_distance > 0 AND trip_distance <= 100 AND trip_time_in_secs BETWEEN 60 AND 10800"
-        " AND fare_amount > 0 AND fare_amount <= 500"
-    ).selectExpr("double(trip_distance) AS miles", "trip_time_in_secs / 60 AS minutes", "double(fare_amount) AS fare")
+    return (
+        rides.where("trip_distance > 0 AND trip_distance <= 100")
+        .where("trip_time_in_secs BETWEEN 60 AND 10800")
+        .where("fare_amount > 0 AND fare_amount <= 500")
+        .select(
+            F.col("trip_distance").cast("double").alias("miles"),
+            (F.col("trip_time_in_secs") / MINUTE).alias("minutes"),
+            F.col("fare_amount").cast("double").alias("fare"),
+        )
+    )
 
 
-def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover base fare, price per mile and price per minute by least squares; null if they are not unique.
+def least_squares_tariff(metered: DataFrame) -> DataFrame:
+    """One row with `base_fare`, `per_mile`, `per_minute` and `rmse`, which are null if no one tariff fits best.
 
     One pass gathers the means and covariances, from which the solution follows in closed form.
     """
-    moments = metered_rides(read_rides(spark, data_dir)).selectExpr(
-        "count(*) AS rides",
-        *(f"avg({name}) AS mean_{name}" for name in ("miles", "minutes", "fare")),
-        *(f"var_pop({name}) AS var_{name}" for name in ("miles", "minutes", "fare")),
-        "covar_pop(miles, minutes) AS miles_minutes",
-        "covar_pop(miles, fare) AS miles_fare",
-        "covar_pop(minutes, fare) AS minutes_fare",
-    )
-    determinant = "var_miles * var_minutes - miles_minutes * miles_minutes"
-    is_unique = f"{determinant} > {_COLLINEAR}D * var_miles * var_minutes"
-    return (
-        moments.withColumn("determinant", F.expr(f"CASE WHEN {is_unique} THEN {determinant} END"))
-        .withColumn("per_mile", F.expr("(miles_fare * var_minutes - minutes_fare * miles_minutes) / determinant"))
-        .withColumn("per_minute", F.expr("(minutes_fare * var_miles - miles_fare * miles_minutes) / determinant"))
-        .selectExpr(
-            "rides",
-            "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",
-            "per_mile",
-            "per_minute",
-            "sqrt(abs(var_fare - per_mile * miles_fare - per_minute * minutes_fare)) AS rmse",
-        )
+    var_miles, var_minutes, shared = F.var_pop("miles"), F.var_pop("minutes"), F.covar_pop("miles", "minutes")
+    with_miles, with_minutes = F.covar_pop("miles", "fare"), F.covar_pop("minutes", "fare")
+    determinant = var_miles * var_minutes - shared * shared
+    determinant = F.when(determinant > _COLLINEAR * var_miles * var_minutes, determinant)
+    per_mile = (with_miles * var_minutes - with_minutes * shared) / determinant
+    per_minute = (with_minutes * var_miles - with_miles * shared) / determinant
+    return metered.agg(
+        F.count("*").alias("rides"),
+        (F.avg("fare") - per_mile * F.avg("miles") - per_minute * F.avg("minutes")).alias("base_fare"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
+        F.sqrt(F.abs(F.var_pop("fare") - per_mile * with_miles - per_minute * with_minutes)).alias("rmse"),
     )
+
+
+def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the base fare, the price per mile and the price per minute from the rides."""
+    return least_squares_tariff(metered_rides(read_rides(spark, data_dir)))

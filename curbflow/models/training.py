@@ -1,14 +1,12 @@
-"""What the predictive jobs share: the split in time, feature vectors, stored models and reports."""
+"""What the predictive jobs share: the split in time, stored models and reports."""
 
 import logging
 import uuid
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import millis_of
@@ -21,13 +19,15 @@ AnyModel = TypeVar("AnyModel", bound=Model)
 log = logging.getLogger(__name__)
 
 
-def picked_up_before(moment: datetime) -> Column:
-    """True for the rides to learn from. The later ones are held out, so a model is judged on its future."""
-    return F.expr(f"pickup_s < {millis_of(moment) // 1000}")
+def split_at(rides: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rides picked up before a moment, to learn from, and the later ones, on which a model is judged."""
+    is_earlier = F.col("pickup_s") < millis_of(moment) // 1000
+    return rides.where(is_earlier), rides.where(~is_earlier)
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
+def total_within(value: str, *columns: str) -> Column:
+    """A sum over the rows that agree in some columns. Only for tables whose size the grid bounds."""
+    return F.sum(value).over(Window.partitionBy(*columns))
 
 
 def store_and_load(model: AnyModel, folder: str) -> AnyModel:
@@ -37,8 +37,6 @@ def store_and_load(model: AnyModel, folder: str) -> AnyModel:
     return type(model).load(path)
 
 
-def report(figures: DataFrame, folder: str) -> dict[str, float]:
+def report(figures: DataFrame, folder: str) -> None:
     """Store a single row of quality figures as the table `<folder>/report`, and log it."""
-    values = publish_table(figures, f"{folder}/report").first().asDict()
-    log.info("quality on held-out rides: %s", values)
-    return values
+    log.info("quality on held-out rides: %s", publish_table(figures, f"{folder}/report").first().asDict())

@@ -1,17 +1,22 @@
-"""Predicting how long a ride will take, from what is known when it starts."""
+"""Predicting how long a ride will take, from what is known when it starts.
+
+The logarithm of the duration is taken as linear in powers of the distance and the position, and in
+the traffic of the hour.
+"""
 
 import math
 from datetime import datetime
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.geo import metres_between, metres_east, metres_north
-from curbflow.functions.times import hour_of_week
-from curbflow.models.training import TRAINED_UNTIL, feature_vector, picked_up_before, report, store_and_load
-from curbflow.operators.rides import placed, timed
-from curbflow.scratch import job_folder
+from curbflow.functions.times import TRAFFIC_HOURS, traffic_hour
+from curbflow.models.training import TRAINED_UNTIL, report, split_at, store_and_load
+from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT, placed, timed
+from curbflow.scratch import cached, job_folder
 from curbflow.sources.tables import read_rides, stream_table
 from curbflow.streaming.job import StreamJob
 
@@ -19,47 +24,42 @@ SHORTEST_SECS, LONGEST_SECS = 60, 10800
 
 PREDICTIONS = "msg_offset bigint, actual_secs bigint, predicted_secs double"
 
-# The logarithm of the duration is taken as linear in these: distance, place and the traffic of the hour.
-_FEATURES = [
-    "log_km",
-    "log_km * log_km",
-    "log_km * log_km * log_km",
-    "east",
-    "north",
-    "east * east",
-    "north * north",
-    "east * north",
-    *(f"traffic_hour = {hour}" for hour in range(1, 48)),
-]
+# Rides of one traffic hour are trained on as one weighted example if their traits are this close.
+_TRAIT_STEPS = {"log_km": 0.1, "east_10km": 0.2, "north_10km": 0.2}
 
 
 def usable_rides(rides: DataFrame) -> DataFrame:
-    """Rides within the city whose `actual_secs` are believable."""
-    rides = timed(placed(rides)).withColumn("actual_secs", F.expr("dropoff_s - pickup_s"))
-    return rides.where(f"actual_secs BETWEEN {SHORTEST_SECS} AND {LONGEST_SECS}")
+    """Rides within the city whose `actual_secs` are believable, with the traits that the model may know."""
+    traits = {
+        "log_km": F.log1p(metres_between(*PICKUP_POINT, *DROPOFF_POINT) / 1000),
+        "east_10km": (metres_east("pickuplon") + metres_east("dropofflon")) / 20000,
+        "north_10km": (metres_north("pickuplat") + metres_north("dropofflat")) / 20000,
+        "hour": traffic_hour("pickup_s"),
+    }
+    return (
+        timed(placed(rides))
+        .withColumns({"actual_secs": F.col("dropoff_s") - F.col("pickup_s"), **traits})
+        .where(F.col("actual_secs").between(SHORTEST_SECS, LONGEST_SECS))
+    )
 
 
 def with_features(rides: DataFrame) -> DataFrame:
-    """Add `features`, from the pick-up time and the two points alone."""
-    metres = metres_between("pickuplon", "pickuplat", "dropofflon", "dropofflat")
-    return (
-        rides.withColumns(
-            {
-                "log_km": F.log1p(metres / 1000),
-                "east": metres_east("(double(pickuplon) + dropofflon) / 2") / 10000,
-                "north": metres_north("(double(pickuplat) + dropofflat) / 2") / 10000,
-                "week_hour": hour_of_week("pickup_s"),
-            }
-        )
-        .withColumn("traffic_hour", F.expr("week_hour % 24 + if(week_hour >= 5 * 24, 24, 0)"))
-        .withColumn("features", feature_vector(_FEATURES))
-    )
+    length, east, north = map(F.col, _TRAIT_STEPS)
+    powers = F.array(length, length**2, length**3, east, north, east**2, north**2, east * north)
+    hour = F.array_insert(F.array_repeat(F.lit(0.0), TRAFFIC_HOURS - 1), F.col("hour") + 1, 1.0)
+    return rides.withColumn("features", array_to_vector(F.concat(powers, hour)))
 
 
 def train(rides: DataFrame) -> LinearRegressionModel:
-    """Fit a ridge regression through its normal equations, which takes one pass over the rides."""
-    examples = with_features(rides).select("features", F.log("actual_secs").alias("label"))
-    return LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+    """Fit a ridge regression. One aggregation first reduces the rides to examples, whose number the city bounds."""
+    steps = [F.floor(F.col(name) / step).alias(f"{name}_step") for name, step in _TRAIT_STEPS.items()]
+    examples = rides.groupBy("hour", *steps).agg(
+        F.count("*").alias("rides"),
+        F.avg(F.log("actual_secs")).alias("label"),
+        *(F.avg(name).alias(name) for name in _TRAIT_STEPS),
+    )
+    with cached(examples):
+        return LinearRegression(solver="normal", regParam=1e-3, weightCol="rides").fit(with_features(examples))
 
 
 class TripTimeScorer(StreamJob):
@@ -71,9 +71,10 @@ class TripTimeScorer(StreamJob):
         self.predictions = self.table("predictions", PREDICTIONS)
 
     def transform(self, rides: DataFrame) -> DataFrame:
-        scored = self.model.transform(with_features(usable_rides(rides).where(~picked_up_before(self.trained_until))))
-        believable = f"least(greatest(prediction, {math.log(SHORTEST_SECS)}D), {math.log(LONGEST_SECS)}D)"
-        return scored.selectExpr("msg_offset", "actual_secs", f"exp({believable}) AS predicted_secs")
+        _, later = split_at(usable_rides(rides), self.trained_until)
+        believable = F.least(F.greatest("prediction", F.lit(math.log(SHORTEST_SECS))), F.lit(math.log(LONGEST_SECS)))
+        scored = self.model.transform(with_features(later))
+        return scored.select("msg_offset", "actual_secs", F.exp(believable).alias("predicted_secs"))
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.predictions.append(batch, label)
@@ -90,15 +91,14 @@ def predict_trip_time(
     The report sets the model's mean absolute error against that of always guessing the median.
     """
     folder = job_folder(spark, folder)
-    training = usable_rides(read_rides(spark, data_dir)).where(picked_up_before(trained_until))
+    training, _ = split_at(usable_rides(read_rides(spark, data_dir)), trained_until)
     # This aggregate holds one count per distinct duration, and there are at most 10800.
     median_secs = training.agg(F.median("actual_secs")).first()[0]
     if median_secs is None:
         return spark.createDataFrame([], PREDICTIONS)
-    model = store_and_load(train(training), folder)
-    predictions = TripTimeScorer(spark, model, trained_until, folder).drain(stream_table(spark, data_dir, "taxi_rides"))
-    errors = predictions.selectExpr(
-        "avg(abs(actual_secs - predicted_secs)) AS model_mae", f"avg(abs(actual_secs - {median_secs}D)) AS median_mae"
-    )
-    report(errors, folder)
+    scorer = TripTimeScorer(spark, store_and_load(train(training), folder), trained_until, folder)
+    predictions = scorer.drain(stream_table(spark, data_dir, "taxi_rides"))
+    guesses = {"model_mae": F.col("predicted_secs"), "median_mae": median_secs}
+    errors = [F.avg(F.abs(F.col("actual_secs") - guess)).alias(name) for name, guess in guesses.items()]
+    report(predictions.agg(*errors), folder)
     return predictions

@@ -6,27 +6,24 @@ length at about the same time of day. Both come from quantiles, so the odd rides
 do not teach the model that oddities are normal.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quotient
 from curbflow.functions.geo import in_box, metres_between
 from curbflow.functions.numbers import finite
-from curbflow.functions.times import DAY, HOUR, epoch_seconds
+from curbflow.functions.times import epoch_seconds, hour_of_day
+from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides
 
 METRES_PER_MILE = 1609.344
 
-# Differences of asinh act like log ratios, but are also defined for zero and negative amounts.
-SIGNALS = {
-    "detour": "asinh(10 * miles) - asinh(10 * straight_miles)",
-    "speed": "asinh(10 * miles) - asinh(clock_secs / 60)",
-    "meter_clock": "asinh(trip_time_in_secs / 300) - asinh(clock_secs / 300)",
-    "fare": "asinh(fare) - asinh(3 + 2.5D * miles)",
-    "tip": "asinh(tip / greatest(abs(fare), 5))",
-    "total": "asinh(paid / 5) - asinh((fare + tip + extras) / 5)",
-}
+SIGNALS = ["detour", "speed", "meter_clock", "fare", "tip", "total"]
 
 # A ride is unusual from this many standard deviations.
 UNUSUAL_SCORE = 6.0
@@ -37,75 +34,90 @@ LEAST_PEERS, LEAST_SPREAD = 50, 0.05
 # In a normal distribution, the 10th and 90th percentiles are this many standard deviations apart.
 _DECILE_RANGE = 2.563
 
-_ALL_RIDES = -2
+# Signals are counted in steps of this size. Being logarithms of FLOATs, they lie within 200 of zero.
+_STEP = 0.005
 
+# Peer groups: 12 classes of length by 8 parts of the day, rides that lack either, and all rides.
+_LENGTH_CLASSES, _DAY_PARTS, _UNPLACED, _ALL_RIDES = 12, 8, -1, -2
 
-def with_signals(rides: DataFrame) -> DataFrame:
-    """Each ride's `msg_offset`, its signals (null if they cannot be worked out) and its group of `peers`.
 
-    There are 12 classes of length, 8 parts of the day, and one group for rides that lack either.
-    """
-    points = "pickuplon", "pickuplat", "dropofflon", "dropofflat"
-    measures = {
-        "straight_miles": F.when(in_box(*points[:2]) & in_box(*points[2:]), metres_between(*points) / METRES_PER_MILE),
-        "pickup_s": epoch_seconds("pickuptime"),
-        "dropoff_s": epoch_seconds("dropofftime"),
-        "miles": finite("trip_distance"),
-        "fare": finite("fare_amount"),
-        "tip": finite("tip_amount"),
-        "extras": finite("double(surcharge) + mta_tax + tolls_amount"),
-        "paid": finite("total"),
-    }
-    peers = f"coalesce(least(int(3 * log1p(straight_miles)), 11) * 8 + int(pmod(pickup_s, {DAY}) div {3 * HOUR}), -1)"
-    return (
-        rides.withColumns(measures)
-        .withColumn("clock_secs", F.expr("dropoff_s - pickup_s"))
-        .selectExpr(
-            "msg_offset",
-            f"if(straight_miles IS NULL, -1, {peers}) AS peers",
-            *(f"{formula} AS {name}_signal" for name, formula in SIGNALS.items()),
-        )
+def with_signals(rides: DataFrame) -> DataFrame:
+    """Each ride's `msg_offset`, its group of `peers`, and its signals, null where they cannot be worked out."""
+    in_city = in_box(*PICKUP_POINT) & in_box(*DROPOFF_POINT)
+    rides = rides.withColumns(
+        {
+            "straight_miles": F.when(in_city, metres_between(*PICKUP_POINT, *DROPOFF_POINT) / METRES_PER_MILE),
+            "pickup_s": epoch_seconds("pickuptime"),
+            "dropoff_s": epoch_seconds("dropofftime"),
+        }
     )
+    straight_miles, clock_secs = F.col("straight_miles"), F.col("dropoff_s") - F.col("pickup_s")
+    miles, fare, tip, total = map(finite, ("trip_distance", "fare_amount", "tip_amount", "total"))
+    extras = reduce(add, map(finite, ("surcharge", "mta_tax", "tolls_amount")))
+    signals = {
+        "detour": _log_ratio(10 * miles, 10 * straight_miles),
+        "speed": _log_ratio(10 * miles, clock_secs / 60),
+        "meter_clock": _log_ratio(F.col("trip_time_in_secs") / 300, clock_secs / 300),
+        "fare": _log_ratio(fare, 3 + 2.5 * miles),
+        "tip": _soft_log(tip / F.greatest(F.abs(fare), F.lit(5))),
+        "total": _log_ratio(total / 5, (fare + tip + extras) / 5),
+    }
+    length_class = F.least(F.floor(3 * F.log1p(straight_miles)), F.lit(_LENGTH_CLASSES - 1))
+    peers = length_class * _DAY_PARTS + quotient(hour_of_day("pickup_s"), 24 // _DAY_PARTS)
+    peers = F.coalesce(F.when(straight_miles.isNotNull(), peers), F.lit(_UNPLACED))
+    return rides.select("msg_offset", peers.alias("peers"), *(signals[name].alias(name) for name in SIGNALS))
+
+
+def _soft_log(amount: Column) -> Column:
+    """Like a logarithm, but for any sign. Spark's `asinh` alone is infinite for large negative amounts."""
+    return F.signum(amount) * F.asinh(F.abs(amount))
+
+
+def _log_ratio(amount: Column, other: Column) -> Column:
+    return _soft_log(amount) - _soft_log(other)
 
 
 def train(signals: DataFrame) -> DataFrame:
-    """One row per peer group, at most 97, with the `usual` value and the `spread` of every signal."""
-    deciles = [F.expr(f"percentile_approx({name}_signal, array(0.1D, 0.5D, 0.9D), 1000) AS {name}") for name in SIGNALS]
-    groups = signals.withColumn("peers", F.expr(f"explode(array(peers, {_ALL_RIDES}))")).groupBy("peers")
-    trusted = {
-        name: F.expr(
-            f"coalesce(if(rides >= {LEAST_PEERS}, {name}, NULL), min(if(peers = {_ALL_RIDES}, {name}, NULL)) OVER ())"
-        )
-        for name in SIGNALS
-    }
+    """One row per peer group, at most 97, with the `usual` value and the `spread` of every signal.
+
+    The quantiles come from histograms, whose size does not depend on the number of rides.
+    """
+    histograms = (
+        signals.select("peers", F.posexplode(F.array(*SIGNALS)).alias("signal", "value"))
+        .groupBy("peers", "signal", F.rint(F.col("value") / _STEP).cast("int").alias("level"))
+        .count()
+        .where("level IS NOT NULL")
+        .withColumn("peers", F.explode(F.array("peers", F.lit(_ALL_RIDES))))
+    )
+    histogram = Window.partitionBy("signal", "peers")
+    share_reached = F.sum("count").over(histogram.orderBy("level")) / F.sum("count").over(histogram)
+    low, usual, high = (F.min(F.when(F.col("reached") >= share, F.col("level") * _STEP)) for share in (0.1, 0.5, 0.9))
+    spread = F.greatest((high - low) / _DECILE_RANGE, F.lit(LEAST_SPREAD))
+    of_all_rides = F.max(F.when(F.col("peers") == _ALL_RIDES, F.col("own"))).over(Window.partitionBy("signal"))
     return (
-        groups.agg(F.expr("count(*) AS rides"), *deciles)
-        .withColumns(trusted)
-        .where(f"peers != {_ALL_RIDES}")
-        .selectExpr(
-            "peers",
-            *(f"{name}[1] AS {name}_usual" for name in SIGNALS),
-            *(f"greatest(({name}[2] - {name}[0]) / {_DECILE_RANGE}D, {LEAST_SPREAD}D) AS {name}_spread" for name in SIGNALS),
-        )
+        histograms.withColumn("reached", share_reached)
+        .groupBy("signal", "peers")
+        .agg(F.sum("count").alias("rides"), F.struct(usual.alias("usual"), spread.alias("spread")).alias("own"))
+        .withColumn("norm", F.when(F.col("rides") >= LEAST_PEERS, F.col("own")).otherwise(of_all_rides))
+        .where(F.col("peers") != _ALL_RIDES)
+        .groupBy("peers")
+        .agg(*(F.max(F.when(F.col("signal") == i, F.col("norm"))).alias(f"{s}_norm") for i, s in enumerate(SIGNALS)))
     )
 
 
 def score(signals: DataFrame, model: DataFrame) -> DataFrame:
     """Score a table or stream of signals: their joint distance from the usual, and the one that is farthest."""
-    deviations = [f"({name}_signal - {name}_usual) / {name}_spread AS {name}_z" for name in SIGNALS]
-    squares = " + ".join(f"coalesce({name}_z * {name}_z, 0)" for name in SIGNALS)
-    farthest = f"greatest({', '.join(f'abs({name}_z)' for name in SIGNALS)})"
-    reasons = " ".join(f"WHEN abs({name}_z) THEN '{name}'" for name in SIGNALS)
+    deviations = {
+        f"{name}_z": (F.col(name) - F.col(f"{name}_norm.usual")) / F.col(f"{name}_norm.spread") for name in SIGNALS
+    }
+    distance = F.sqrt(reduce(add, (F.zeroifnull(z) ** 2 for z in deviations)))
+    farthest = F.greatest(*map(F.abs, deviations))
+    reason = F.coalesce(*(F.when(F.abs(z) == farthest, name) for name, z in zip(SIGNALS, deviations)))
     return (
         signals.join(F.broadcast(model), "peers", "left")
-        .selectExpr("msg_offset", *deviations)
-        .selectExpr(
-            "msg_offset",
-            f"sqrt({squares}) AS score",
-            f"sqrt({squares}) >= {UNUSUAL_SCORE}D AS is_unusual",
-            f"CASE {farthest} {reasons} END AS main_reason",
-            *(f"{name}_z" for name in SIGNALS),
-        )
+        .withColumns(deviations)
+        .withColumns({"score": distance, "is_unusual": distance >= UNUSUAL_SCORE, "main_reason": reason})
+        .select("msg_offset", "score", "is_unusual", "main_reason", *deviations)
     )
 
 

@@ -1,64 +1,77 @@
-"""Iterative algorithms on graphs whose nodes are grid cells.
+"""Rankings and shortest paths on graphs whose nodes are grid cells.
 
 Such a graph may have billions of edges but never more than `BOX_CELLS` (100,250) nodes. The edges are
-therefore stored once and stay where they are, and each step broadcasts the one value per cell to them.
+therefore shuffled once and stay where they are, and each step broadcasts the one value per cell to them.
 Edges have the columns `source`, `target` and `weight`, and one row per pair of cells.
 """
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.geo import BOX_CELLS, zone_id
-from curbflow.scratch import cut_lineage, materialize
+from curbflow.functions.columns import quotient
+from curbflow.functions.geo import BOX_CELLS
+from curbflow.scratch import cached, cut_lineage, materialize
 
 STEPS_PER_CHECKPOINT = 6
 
 # A jumping walker passes through this extra node, and lingers there so that the walk cannot oscillate.
-_JUMP, _JUMP_LINGER = -1, 0.25
+_JUMP_NODE, _JUMP_LINGER = -1, 0.25
 
 
 def walker_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank: each `cell` with its `outflow`, `inflow` and `share`, to a relative tolerance.
 
-    Edges from a cell to itself only prolong a stay, and would slow the iteration down. They are left
-    out of it and accounted for at the end.
+    Edges from a cell to itself only prolong a stay, and would slow the iteration down. It therefore
+    counts visits, and the length of a stay is accounted for at the end.
     """
     edges = materialize(edges)
-    cells = cut_lineage(
-        edges.selectExpr(
-            "stack(2, source, weight, 0L, if(source = target, weight, 0L), target, 0L, weight, 0L)"
-            " AS (cell, outflow, inflow, loops)"
-        )
-        .groupBy("cell")
-        .agg(
-            F.expr("sum(outflow) AS outflow"),
-            F.expr("sum(inflow) AS inflow"),
-            F.expr(f"1 - {damping}D * coalesce(try_divide(sum(loops), sum(outflow)), 0) AS leaving"),
-        )
-    )
+    cells = cut_lineage(_cell_flows(edges, damping))
     size = cells.count()
     if not size:
         return cells.withColumnRenamed("leaving", "share")
-    rides = edges.where("source != target").join(F.broadcast(cells), F.expr("source = cell"))
-    jumps = f"""
-        stack(3, cell, {_JUMP}, if(outflow = 0, 1, {1 - damping}D / leaving),
-                 {_JUMP}, cell, {(1 - _JUMP_LINGER) / size}D,
-                 cell, cell, 0D)
-    """
-    jump_node = edges.sparkSession.range(1).selectExpr(f"{_JUMP} AS cell")
-    moves = (
-        rides.selectExpr("source", "target", f"{damping}D * weight / outflow / leaving AS weight")
-        .union(cells.selectExpr(jumps))
-        .union(jump_node.selectExpr("cell", "cell", f"{_JUMP_LINGER}D"))
+
+    jump_node = edges.sparkSession.range(1).select(F.lit(_JUMP_NODE).alias("cell"), F.lit(float(size)).alias("value"))
+    first_guess = jump_node.union(cells.select("cell", F.col("inflow") + 1.0))
+    change = F.abs(F.col("value") - F.col("before"))
+    visits = _iterate(
+        _moves(edges, cells, size, damping),
+        first_guess,
+        gather=F.sum(F.col("weight") * F.col("value")),
+        settled=change <= tolerance * (1 - damping) * F.col("value"),
+    )
+    stays = cells.join(visits, "cell").withColumn("time", F.col("value") / F.col("leaving"))
+    share = F.col("time") / stays.agg(F.sum("time")).scalar()
+    return stays.select("cell", "outflow", "inflow", share.alias("share"))
+
+
+def _cell_flows(edges: DataFrame, damping: float) -> DataFrame:
+    """Each `cell` with its `outflow`, its `inflow`, and the chance of `leaving` it in one step."""
+    ends = edges.selectExpr("*", "stack(2, source, true, target, false) AS (cell, is_outward)")
+    flows = ends.groupBy("cell").agg(
+        F.expr("sum(if(is_outward, weight, 0)) AS outflow"),
+        F.expr("sum(if(is_outward, 0, weight)) AS inflow"),
+        F.expr("sum(if(is_outward AND source = target, weight, 0)) AS loops"),
     )
-    start = cells.selectExpr("cell", "inflow + 1D AS value").union(jump_node.selectExpr("cell", f"{size}D"))
-    settled = f"abs(value - before) <= {tolerance * (1 - damping)}D * value"
-    stays = cells.join(_iterate(moves, start, "sum(weight * value)", settled), "cell").withColumn(
-        "time", F.expr("value / leaving")
+    return flows.withColumn("leaving", 1 - damping * F.zeroifnull(F.try_divide("loops", "outflow"))).drop("loops")
+
+
+def _moves(edges: DataFrame, cells: DataFrame, size: int, damping: float) -> DataFrame:
+    """Edges weighted by the chance that a walker who leaves their source takes them."""
+    cell, jump, leaving = F.col("cell"), F.lit(_JUMP_NODE), F.col("leaving")
+    rides = edges.where("source != target").join(F.broadcast(cells), F.col("source") == cell)
+    riding = damping * F.col("weight") / F.col("outflow") / leaving
+    jumping = F.when(F.col("outflow") == 0, 1.0).otherwise((1 - damping) / leaving)
+    landing = F.lit((1 - _JUMP_LINGER) / size)
+    per_cell = F.array(_edge(cell, jump, jumping), _edge(jump, cell, landing), _edge(cell, cell, F.lit(0.0)))
+    return (
+        rides.select("source", "target", riding.alias("weight"))
+        .union(cells.select(F.inline(per_cell)))
+        .union(edges.sparkSession.range(1).select(jump, jump, F.lit(_JUMP_LINGER)))
     )
-    return stays.select("cell", "outflow", "inflow", (F.col("time") / stays.agg(F.sum("time")).scalar()).alias("share"))
+
+
+def _edge(source: Column, target: Column, weight: Column) -> Column:
+    return F.struct(source.alias("source"), target.alias("target"), weight.alias("weight"))
 
 
 def shortest_paths(edges: DataFrame, origin: DataFrame) -> DataFrame:
@@ -67,97 +80,33 @@ def shortest_paths(edges: DataFrame, origin: DataFrame) -> DataFrame:
     Weights are positive whole numbers. A best path has fewer legs than there are cells, so cost and
     legs fit one number that orders paths by both.
     """
-    steps = edges.selectExpr(
-        f"stack(3, source, target, weight * {BOX_CELLS} + 1, source, source, 0L, target, target, 0L)"
-        " AS (source, target, weight)"
-    ).distinct()
-    best = _iterate(steps, origin.selectExpr("cell", "0L AS value"), "min(weight + value)", "value <=> before")
-    return best.selectExpr("cell", f"value div {BOX_CELLS} AS cost", f"int(value % {BOX_CELLS}) AS legs")
+    legs = edges.select("source", "target", (F.col("weight") * BOX_CELLS + 1).alias("weight"))
+    cells = edges.select(F.explode(F.array("source", "target")).alias("cell")).distinct()
+    best = _iterate(
+        legs.union(cells.select("cell", "cell", F.lit(0))),
+        origin.select("cell", F.lit(0).cast("bigint").alias("value")),
+        gather=F.min(F.col("weight") + F.col("value")),
+        settled=F.col("value").eqNullSafe(F.col("before")),
+    )
+    return best.select(
+        "cell", quotient("value", BOX_CELLS).alias("cost"), (F.col("value") % BOX_CELLS).cast("int").alias("legs")
+    )
 
 
-def _iterate(edges: DataFrame, values: DataFrame, gather: str, settled: str) -> DataFrame:
+def _iterate(edges: DataFrame, values: DataFrame, gather: Column, settled: Column) -> DataFrame:
     """Send each cell's `value` along its edges and `gather` what arrives, until all are `settled`.
 
-    Every cell needs an edge to itself, over which it learns its value `before` the step.
+    Every cell needs an edge to itself, over which it learns its value `before` the step. No cell has
+    more edges than there are cells, so they can be partitioned by target and a step needs no shuffle.
     """
-    edges = materialize(edges.hint("rebalance", "target"))
-    gathered = F.expr(f"{gather} AS value"), F.expr("max(value) FILTER (WHERE source = target) AS before")
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            sent = edges.join(F.broadcast(values.selectExpr("cell AS source", "value")), "source")
-            values = sent.groupBy(F.expr("target AS cell")).agg(*gathered)
-        values = cut_lineage(values)
-        if values.where(f"NOT ({settled})").isEmpty():
-            return values.drop("before")
-
-
-def communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
-    """Each `cell` with its `degree` and a `community`, chosen for high modularity. Direction is ignored.
-
-    Starting from the grid's zones, single cells and then whole communities move to where they fit
-    best, as in the Louvain method, until a cycle of moves gains less than `least_gain`.
-    """
-    links = materialize(
-        edges.selectExpr(
-            "stack(4, source, target, weight, target, source, weight, source, source, 0L, target, target, 0L)"
-            " AS (cell, other, weight)"
-        )
-        .repartition("cell")
-        .groupBy("cell", "other")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-    degrees = links.groupBy("cell").agg(F.expr("sum(weight) AS degree"))
-    best = _with_volumes(degrees.withColumn("community", zone_id("cell")))
-    all_ends = best.agg(F.sum("degree")).first()[0]
-    if not all_ends:
-        return best.drop("volume")
-
-    best_modularity = _modularity(links, best, all_ends)
-    turns = itertools.count()
-    while True:
-        division = best
-        for unit in ("cell", "cell", "community"):
-            division = _move(links, division, unit, all_ends, next(turns))
-        gain = _modularity(links, division, all_ends) - best_modularity
-        if gain > 0:
-            best, best_modularity = division, best_modularity + gain
-        if gain < least_gain:
-            return best.drop("volume")
-
-
-def _with_volumes(division: DataFrame) -> DataFrame:
-    return cut_lineage(division.withColumn("volume", F.expr("sum(degree) OVER (PARTITION BY community)")))
-
-
-def _labelled(links: DataFrame, division: DataFrame) -> DataFrame:
-    others = division.toDF("other", *(f"other_{name}" for name in division.columns[1:]))
-    return links.join(F.broadcast(division), "cell").join(F.broadcast(others), "other")
-
-
-def _modularity(links: DataFrame, division: DataFrame, all_ends: int) -> float:
-    excess = f"sum(weight * (int(community = other_community) - volume / {all_ends})) / {all_ends}"
-    return round(_labelled(links, division).selectExpr(excess).first()[0], 9)
-
-
-def _move(links: DataFrame, division: DataFrame, unit: str, all_ends: int, turn: int) -> DataFrame:
-    """Let half the units, picked by hash, join their best community. Were all to move, they would only swap."""
-    size, other_unit = ("degree", "other") if unit == "cell" else ("volume", "other_community")
-    gain = f"pull - size * ((other_volume - if(is_home, size, 0)) / {all_ends})"
-    choices = (
-        _labelled(links, division)
-        .where(f"xxhash64({unit}, {turn}) > 0")
-        .selectExpr(
-            f"{unit} AS unit",
-            f"{size} AS size",
-            "other_community",
-            "other_volume",
-            "community = other_community AS is_home",
-            f"if({unit} = {other_unit}, 0, weight) AS weight",
-        )
-        .groupBy("unit", "size", "other_community", "other_volume", "is_home")
-        .agg(F.expr("sum(weight) AS pull"))
-        .groupBy("unit")
-        .agg(F.expr(f"max_by(other_community, struct({gain}, is_home, other_community)) AS choice"))
-    )
-    moved = division.join(F.broadcast(choices), F.expr(f"{unit} = unit"), "left")
-    return _with_volumes(moved.selectExpr("cell", "degree", "coalesce(choice, community) AS community"))
+    gathered = gather.alias("value"), F.expr("max(value) FILTER (WHERE source = target) AS before")
+    with cached(edges.repartition("target")) as by_target:
+        # Spark plans with the partitioning of cached rows only once they are computed.
+        by_target.count()
+        while True:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                sent = by_target.join(F.broadcast(values.selectExpr("cell AS source", "value")), "source")
+                values = sent.groupBy("target").agg(*gathered).withColumnRenamed("target", "cell")
+            values = cut_lineage(values)
+            if values.where(~settled).isEmpty():
+                return values.drop("before")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.scratch import materialize
@@ -26,20 +26,9 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     fresh hash in each pass, so long chains also shrink geometrically. The edges of a hub stay in
     whichever blocks they are: it sends one row per block, not one per edge.
     """
-    node_type = edges.schema["a"].dataType.simpleString()
     levels = []
     for level in itertools.count():
-        ranked = edges.selectExpr("a", "b", f"xxhash64(a, {level}) AS rank_a", f"xxhash64(b, {level}) AS rank_b")
-        roots = ranked.mapInArrow(
-            lambda batches: map(_roots_in_block, _blocks(batches, edges_per_block)),
-            f"node {node_type}, root {node_type}",
-        )
-        by_rank = Window.partitionBy("node").orderBy(F.expr(f"xxhash64(root, {level})"), "root")
-        roots = materialize(
-            roots.withColumns({"parent": F.first("root").over(by_rank), "_seen": F.lag("root").over(by_rank)})
-            .where("NOT root <=> _seen")
-            .drop("_seen")
-        )
+        roots = materialize(_roots(edges, level, edges_per_block))
         levels.append(roots.where("root = parent").select("node", "parent"))
         edges = roots.where("root != parent").selectExpr("root AS a", "parent AS b")
         if edges.isEmpty():
@@ -49,10 +38,28 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     labels = levels.pop().toDF("node", "component")
     for parents in reversed(levels):
         labels = parents.join(labels.toDF("parent", "component"), "parent", "left")
-        labels = labels.selectExpr("node", "coalesce(component, parent) AS component")
+        labels = labels.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 
 
+def _roots(edges: DataFrame, level: int, edges_per_block: int) -> DataFrame:
+    """Each `node` with every `root` that some block gave it, and the lowest-ranked of them as `parent`."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(level))
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    roots = edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b")).mapInArrow(
+        lambda batches: map(_roots_in_block, _blocks(batches, edges_per_block)), f"node {node_type}, root {node_type}"
+    )
+    by_rank = Window.partitionBy("node").orderBy(rank("root"), "root")
+    return (
+        roots.withColumns({"parent": F.first("root").over(by_rank), "_root_before": F.lag("root").over(by_rank)})
+        .where("NOT root <=> _root_before")
+        .drop("_root_before")
+    )
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     held = []
     for batch in batches:

@@ -1,19 +1,23 @@
-"""Semi and anti joins in which null is a key like any other."""
+"""Joins in which null is a key like any other."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    theirs = keys.toDF(*(f"_their_{name}" for name in keys.columns))
-    return rows.join(theirs, F.expr(" AND ".join(f"{name} <=> _their_{name}" for name in keys.columns)), how)
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like `left.join(right, keys, how)` for inner and left joins, except that null equals null."""
+    theirs = {name: f"_their_{name}" for name in keys}
+    same = [F.col(name).eqNullSafe(F.col(their_name)) for name, their_name in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns."""
-    return _match(rows, keys, "left_semi")
+    return join_null_safe(rows, keys, keys.columns, "left_semi")
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of `keys` in all of its columns."""
-    return _match(rows, keys, "left_anti")
+    return join_null_safe(rows, keys, keys.columns, "left_anti")

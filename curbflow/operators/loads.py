@@ -1,13 +1,12 @@
-"""Keeping a table current from daily loads."""
+"""Keeping a table current from daily loads. A load is all that arrived on one UTC date."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import utc_date
-from curbflow.scratch import scratch_path
 from curbflow.sinks.tables import Table
 
 _LABEL = "load-"
@@ -15,33 +14,34 @@ _LABEL = "load-"
 
 def arrival_date() -> Column:
     """The load that a delivery belongs to."""
-    return utc_date("unix_seconds(arrived_at)")
+    return utc_date(F.unix_seconds("arrived_at"))
+
+
+def arrived_on(dates: Sequence[date]) -> Column:
+    """A filter for the deliveries of some loads. Its range of times lets a scan skip other files."""
+    if not dates:
+        return F.lit(False)
+    first, last = F.lit(f"{min(dates)}T00:00:00Z"), F.lit(f"{max(dates)}T23:59:59.999999Z")
+    return F.col("arrived_at").between(first.cast("timestamp"), last.cast("timestamp")) & arrival_date().isin(*dates)
 
 
 def applied_loads(table: Table) -> list[date]:
     """The loads merged into a table so far, in the order in which they were applied."""
-    return [date.fromisoformat(label.removeprefix(_LABEL)) for label in table.commits() if label.startswith(_LABEL)]
+    return [date.fromisoformat(label.removeprefix(_LABEL)) for label in table.labels() if label.startswith(_LABEL)]
 
 
 def pending_deliveries(deliveries: DataFrame, table: Table, loads: Sequence[date] | None = None) -> DataFrame:
     """Add `load_date`, and keep the loads, among all or those given, that the table does not have yet."""
-    deliveries = deliveries.withColumn("load_date", arrival_date())
     if loads is not None:
-        deliveries = deliveries.where(F.col("load_date").isin(list(loads)))
-    return deliveries.where(~F.col("load_date").isin(applied_loads(table)))
+        deliveries = deliveries.where(arrived_on(loads))
+    return deliveries.withColumn("load_date", arrival_date()).where(~F.col("load_date").isin(applied_loads(table)))
 
 
-def merge_loads(table: Table, changes: DataFrame, combine: Callable[[DataFrame, list[str]], DataFrame]) -> None:
-    """Merge `changes` into a table divided by day, one `load_date` at a time.
+def apply_loads(table: Table, changes: DataFrame) -> None:
+    """Merge `changes` into a table that has a `merge` function, one `load_date` after another.
 
-    `changes` has the table's columns. `combine(rows, extra_keys)` reduces such rows to one per key.
-    One pass reduces and stages all loads, so the source is read once however many there are. Each
-    load then rewrites only the days it touches, in one commit that also records it as applied.
+    Each load takes effect in a commit of its own, which also records it as applied. The days that the
+    loads touched are rewritten afterwards, so catching up on many loads rewrites each day only once.
     """
-    spark = table.spark
-    staged = Table(spark, scratch_path(spark, "loads"), f"{table.schema.toDDL()}, load_date date", "load_date")
-    staged.append(combine(changes, ["load_date"]), "all")
-    calendar = staged.read().groupBy("load_date").agg(F.collect_set(table.by_day))
-    for load, days in sorted(calendar.collect()):
-        rows = staged.read([load]).drop("load_date").unionByName(table.read(days))
-        table.replace(combine(rows, []), f"{_LABEL}{load}")
+    table.append_each(changes, "load_date", _LABEL)
+    table.compact()

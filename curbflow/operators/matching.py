@@ -6,15 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.geo import metres_between, metres_east, metres_north
-from curbflow.functions.times import floor_to
-from curbflow.operators.nearest import nearest_offers
+from curbflow.operators.nearest import TILE, filed_offers, filed_seekers, nearest_offers, usable_pairs
 from curbflow.scratch import materialize
 
 LANE_WIDTH = 64
 
-_BUCKET = ["slot", "tile_x", "tile_y"]
-
 
 def maximal_matching(edges: DataFrame) -> DataFrame:
     """Choose among the pairs (`seeker`, `offer`) so that no member is used twice and no pair can be added.
@@ -25,9 +21,9 @@ def maximal_matching(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     chosen = [edges.limit(0)]
     while not edges.isEmpty():
-        luck = f"xxhash64(seeker, offer, {len(chosen)})"
-        proposals = edges.groupBy("seeker").agg(F.expr(f"min_by(offer, {luck}) AS offer"))
-        accepted = materialize(proposals.groupBy("offer").agg(F.expr(f"min_by(seeker, {luck}) AS seeker")))
+        luck = F.xxhash64("seeker", "offer", F.lit(len(chosen)))
+        proposals = edges.groupBy("seeker").agg(F.min_by("offer", luck).alias("offer"))
+        accepted = materialize(proposals.groupBy("offer").agg(F.min_by("seeker", luck).alias("seeker")))
         edges = materialize(edges.join(accepted, "seeker", "left_anti").join(accepted, "offer", "left_anti"))
         chosen.append(accepted)
     return reduce(DataFrame.unionByName, chosen)
@@ -43,52 +39,43 @@ def match_nearby(
     dismissed the seekers that no free offer can serve. The last attempt needs no lanes, so no
     possible pair is overlooked.
     """
-    matched, nearest = [], []
+    matched, nearest = [], None
     for attempt in itertools.count():
-        pairs, complete = _pairs_in_lanes(seekers, offers, radius, slot_secs, lane_width, attempt)
-        matched.append(maximal_matching(reduce(DataFrame.unionByName, [pairs, *nearest])))
-        if complete:
-            break
+        pairs, are_all = _pairs_in_lanes(*_in_tiles(seekers, offers, radius, slot_secs), lane_width, attempt)
+        pairs = usable_pairs(pairs, radius).select("seeker", "offer")
+        matched.append(maximal_matching(pairs if nearest is None else pairs.union(nearest)))
+        if are_all:
+            return reduce(DataFrame.unionByName, matched)
         offers = materialize(offers.join(matched[-1], "offer", "left_anti"))
         seekers = seekers.join(matched[-1], "seeker", "left_anti")
-        nearest = [materialize(nearest_offers(seekers, offers, radius, slot_secs).select("seeker", "offer"))]
-        seekers = materialize(seekers.join(nearest[0], "seeker", "left_semi"))
-    return reduce(DataFrame.unionByName, matched)
+        nearest = materialize(nearest_offers(seekers, offers, radius, slot_secs).select("seeker", "offer"))
+        seekers = materialize(seekers.join(nearest, "seeker", "left_semi"))
 
 
-def _pairs_in_lanes(
-    seekers: DataFrame, offers: DataFrame, radius: float, slot_secs: int, lane_width: int, attempt: int
-) -> tuple[DataFrame, bool]:
-    """Possible pairs, and whether they are all there are."""
+def _in_tiles(seekers: DataFrame, offers: DataFrame, radius: float, slot_secs: int) -> tuple[DataFrame, DataFrame]:
+    """Each offer in its tile, and each seeker in the four nearest tiles, which cover its reach."""
     side = 2 * radius + 1
-    seekers = seekers.withColumn("slot", floor_to("at_s", slot_secs))
-    slots = F.sequence(floor_to("from_s", slot_secs), F.col("until_s"), F.lit(slot_secs).cast("bigint"))
-    offers = offers.withColumn("slot", F.explode(slots))
-    for tile, metres, axis in (("tile_x", metres_east, "lon"), ("tile_y", metres_north, "lat")):
-        nearer = F.floor(metres(f"seeker_{axis}") / side - 0.5)
-        seekers = seekers.withColumn(tile, F.explode(F.array(nearer, nearer + 1)))
-        offers = offers.withColumn(tile, F.floor(metres(axis) / side))
+    seekers, offers = filed_seekers(seekers, slot_secs), filed_offers(offers, slot_secs)
+    for axis in "xy":
+        lower = F.floor(F.col(f"seeker_{axis}") / side - 0.5)
+        seekers = seekers.withColumn(f"tile_{axis}", F.explode(F.array(lower, lower + 1)))
+        offers = offers.withColumn(f"tile_{axis}", F.floor(F.col(axis) / side))
+    return seekers, offers
+
+
+def _pairs_in_lanes(seekers: DataFrame, offers: DataFrame, lane_width: int, attempt: int) -> tuple[DataFrame, bool]:
+    """Pairs that share a tile, and whether they are all there are."""
 
     def crowds(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*_BUCKET).agg(F.expr(f"count(*) AS {name}")).where(f"{name} > {lane_width}")
-
-    crowded = materialize(
-        crowds(seekers, "seekers")
-        .join(crowds(offers, "offers"), _BUCKET)
-        .selectExpr(*_BUCKET, f"ceil(least(seekers, offers) / {lane_width}) AS lanes")
-    )
-    complete = crowded.isEmpty()
-    if complete:
-        pairs = seekers.join(offers, _BUCKET)
-    else:
-        seekers, offers = (
-            rows.join(crowded, _BUCKET, "left")
-            .withColumn("lane", F.expr(f"pmod(xxhash64({member}, '{member}', {attempt}), coalesce(lanes, 1))"))
-            .drop("lanes")
-            for rows, member in ((seekers, "seeker"), (offers, "offer"))
-        )
-        pairs = seekers.join(offers, [*_BUCKET, "lane"])
-    possible = pairs.where("at_s BETWEEN from_s AND until_s AND owner != seeker_owner").where(
-        metres_between("seeker_lon", "seeker_lat", "lon", "lat") <= radius
-    )
-    return possible.select("seeker", "offer"), complete
+        return rows.groupBy(*TILE).agg(F.count("*").alias(name)).where(F.col(name) > lane_width)
+
+    lanes = F.ceil(F.least("seekers", "offers") / lane_width).alias("lanes")
+    crowded = materialize(crowds(seekers, "seekers").join(crowds(offers, "offers"), TILE).select(*TILE, lanes))
+    if crowded.isEmpty():
+        return seekers.join(offers, TILE), True
+
+    def dealt(rows: DataFrame, member: str) -> DataFrame:
+        lane = F.pmod(F.xxhash64(member, F.lit(member), F.lit(attempt)), F.coalesce("lanes", F.lit(1)))
+        return rows.join(crowded, TILE, "left").withColumn("lane", lane).drop("lanes")
+
+    return dealt(seekers, "seeker").join(dealt(offers, "offer"), [*TILE, "lane"]), False

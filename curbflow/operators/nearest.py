@@ -4,27 +4,32 @@ Offers are filed by time slot and square tile. A seeker is compared only with th
 tiles. A crowded tile is looked at through its summary instead: one available offer from it shortens
 the seeker's reach, and the search goes on in those of its sixteen sub-tiles that are still within
 reach. The work per seeker therefore stays small however dense the offers get.
+
+Seekers have `seeker`, `seeker_owner`, `at_s`, `seeker_lon` and `seeker_lat`. Offers have `offer`,
+`owner`, `from_s`, `until_s` (inclusive), `lon` and `lat`.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import floor_to, slots_covering
 from curbflow.functions.geo import metres_between, metres_east, metres_north
-from curbflow.functions.times import floor_to
 from curbflow.operators.top import top_rows
 from curbflow.scratch import materialize
 
 SPARSE_TILE_OFFERS = 256
 
+TILE = ["slot", "tile_x", "tile_y"]
+
 # Tile sides in metres. The last is finer than FLOAT coordinates, so such a tile holds a single point.
-_SIDES = (1024, 256, 64, 16, 4, 1, 0.25)
+_SIDES = (1024.0, 256.0, 64.0, 16.0, 4.0, 1.0, 0.25)
 
 # Keeps rounding from ruling out a tile that is exactly at the seeker's reach.
 _SLACK = 1e-6
 
-_TILE = ["slot", "tile_x", "tile_y"]
+_BOUNDS = ["min_x", "max_x", "min_y", "max_y"]
 
 
 def nearest_offers(
@@ -32,76 +37,72 @@ def nearest_offers(
 ) -> DataFrame:
     """For each seeker, the nearest offer of another owner that is open at its time and within `radius`.
 
-    Seekers have `seeker`, `seeker_owner`, `at_s`, `seeker_lon` and `seeker_lat`. Offers have `offer`,
-    `owner`, `from_s`, `until_s` (inclusive), `lon` and `lat`, and are open for about `slot_secs`.
-    Returns `seeker`, `metres`, `offer` and `from_s` for those that have one; ties go to the lowest offer.
+    Offers are open for about `slot_secs`. Returns `seeker`, `metres`, `offer` and `from_s` for the
+    seekers that have one; ties go to the lowest offer.
     """
-    slots = F.sequence(floor_to("from_s", slot_secs), F.col("until_s"), F.lit(slot_secs).cast("bigint"))
-    offers = materialize(offers.where("from_s <= until_s")).withColumns(
-        {"x": metres_east("lon"), "y": metres_north("lat"), "slot": F.explode(slots)}
-    )
-    search = seekers.withColumns(
-        {
-            "seeker_x": metres_east("seeker_lon"),
-            "seeker_y": metres_north("seeker_lat"),
-            "slot": floor_to("at_s", slot_secs),
-            "reach": F.lit(radius + _SLACK),
-            **dict.fromkeys(["min_x", "max_x", "min_y", "max_y"], F.expr("double(NULL)")),
-        }
+    search = filed_seekers(seekers, slot_secs).withColumns(
+        {"reach": F.lit(radius + _SLACK), **dict.fromkeys(_BOUNDS, F.lit(None).cast("double"))}
     )
+    offers = filed_offers(materialize(offers.where("from_s <= until_s")), slot_secs)
 
     comparisons = []
     for side in _SIDES:
         search = _visit_tiles(search, side)
-        offers = offers.withColumns({f"tile_{axis}": F.expr(f"floor({axis} / {side}D)") for axis in "xy"})
-        crowded = materialize(offers.groupBy(*_TILE).count().where(f"count > {sparse}").drop("count"))
+        offers = offers.withColumns({f"tile_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
+        crowded = materialize(offers.groupBy(*TILE).count().where(F.col("count") > sparse).drop("count"))
         if crowded.isEmpty():
-            comparisons.append(search.join(offers, _TILE))
+            comparisons.append(search.join(offers, TILE))
             break
-        comparisons.append(search.join(offers.join(crowded, _TILE, "left_anti"), _TILE))
-        offers = offers.join(crowded, _TILE, "left_semi")
+        comparisons.append(search.join(offers.join(crowded, TILE, "left_anti"), TILE))
+        offers = offers.join(crowded, TILE, "left_semi")
         if side == _SIDES[0]:
             offers = _lowest_of_two_owners(offers, ["slot", "lon", "lat", "from_s", "until_s"])
         offers = materialize(offers)
-        search = materialize(_tighten(search.join(_summarise(offers, slot_secs), _TILE)))
+        # Stored first: adaptive execution splits a busy tile's seekers only in a join of plain shuffles.
+        search = materialize(_tighten(search.join(materialize(_summarise(offers, slot_secs)), TILE)))
     else:
-        # What is left are single points with many offers: settle them second by second.
-        seconds = F.expr(f"explode(sequence(greatest(from_s, slot), least(until_s, slot + {slot_secs - 1})))")
-        by_second = _lowest_of_two_owners(offers.withColumn("at_s", seconds), ["lon", "lat", "at_s"])
-        comparisons.append(search.join(by_second, [*_TILE, "at_s"]))
-
-    metres = metres_between("seeker_lon", "seeker_lat", "lon", "lat").alias("metres")
-    candidates = [
-        pairs.where("at_s BETWEEN from_s AND until_s AND owner != seeker_owner").select(
-            "seeker", metres, "offer", "from_s"
-        )
-        for pairs in comparisons
-    ]
+        comparisons.append(search.join(materialize(_by_second(offers, slot_secs)), [*TILE, "at_s"]))
+
+    candidates = [usable_pairs(pairs, radius).select("seeker", "metres", "offer", "from_s") for pairs in comparisons]
+    nearest = F.min(F.struct("metres", "offer", "from_s")).alias("nearest")
+    return reduce(DataFrame.union, candidates).groupBy("seeker").agg(nearest).select("seeker", "nearest.*")
+
+
+def filed_seekers(seekers: DataFrame, slot_secs: int) -> DataFrame:
+    """Add each seeker's time `slot` and its position in metres."""
+    position = {"seeker_x": metres_east("seeker_lon"), "seeker_y": metres_north("seeker_lat")}
+    return seekers.withColumns({**position, "slot": floor_to("at_s", slot_secs)})
+
+
+def filed_offers(offers: DataFrame, slot_secs: int) -> DataFrame:
+    """One row per offer and time `slot` in which it is open, with its position in metres."""
+    position = {"x": metres_east("lon"), "y": metres_north("lat")}
+    return offers.withColumns({**position, "slot": F.explode(slots_covering("from_s", "until_s", slot_secs))})
+
+
+def usable_pairs(pairs: DataFrame, radius: float) -> DataFrame:
+    """Keep the pairs whose offer is another owner's, open and in reach; add their distance in `metres`."""
     return (
-        reduce(DataFrame.union, candidates)
-        .where(f"metres <= {radius}")
-        .groupBy("seeker")
-        .agg(F.expr("min(struct(metres, offer, from_s)) AS nearest"))
-        .select("seeker", "nearest.*")
+        pairs.where("at_s BETWEEN from_s AND until_s")
+        .withColumn("metres", metres_between("seeker_lon", "seeker_lat", "lon", "lat"))
+        .where((F.col("metres") <= radius) & (F.col("owner") != F.col("seeker_owner")))
     )
 
 
 def _visit_tiles(search: DataFrame, side: float) -> DataFrame:
     """One row per tile that is within the seeker's reach and the bounds of the offers last seen."""
     for axis in "xy":
-        first = f"floor(greatest(min_{axis}, seeker_{axis} - reach) / {side}D)"
-        last = f"floor(least(max_{axis}, seeker_{axis} + reach) / {side}D)"
-        search = search.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    edges = [(f"tile_{axis} * {side}D", f"(tile_{axis} + 1) * {side}D") for axis in "xy"]
-    return search.where(_within_reach(*edges)).drop("min_x", "max_x", "min_y", "max_y")
+        position, reach, tile = F.col(f"seeker_{axis}"), F.col("reach"), F.col(f"tile_{axis}")
+        first = F.floor(F.greatest(f"min_{axis}", position - reach) / side)
+        last = F.floor(F.least(f"max_{axis}", position + reach) / side)
+        search = search.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+        search = search.withColumns({f"min_{axis}": tile * side, f"max_{axis}": (tile + 1) * side})
+    return search.where(_bounds_in_reach()).drop(*_BOUNDS)
 
 
-def _within_reach(x_range: tuple[str, str], y_range: tuple[str, str]) -> str:
-    east, north = (
-        f"greatest({low} - seeker_{axis}, seeker_{axis} - {high}, 0)"
-        for axis, (low, high) in zip("xy", (x_range, y_range))
-    )
-    return f"{east} * {east} + {north} * {north} <= reach * reach"
+def _bounds_in_reach() -> Column:
+    east, north = (F.expr(f"greatest(min_{axis} - seeker_{axis}, seeker_{axis} - max_{axis}, 0)") for axis in "xy")
+    return east * east + north * north <= F.col("reach") * F.col("reach")
 
 
 def _lowest_of_two_owners(offers: DataFrame, alike: list[str]) -> DataFrame:
@@ -110,34 +111,41 @@ def _lowest_of_two_owners(offers: DataFrame, alike: list[str]) -> DataFrame:
     return top_rows(per_owner, alike, ["offer"], 2).drop("place")
 
 
+def _by_second(offers: DataFrame, slot_secs: int) -> DataFrame:
+    """For single points with many offers: the two that can be chosen at each second, `at_s`."""
+    seconds = F.sequence(F.greatest("from_s", "slot"), F.least("until_s", F.col("slot") + slot_secs - 1))
+    return _lowest_of_two_owners(offers.withColumn("at_s", F.explode(seconds)), ["lon", "lat", "at_s"])
+
+
 def _summarise(offers: DataFrame, slot_secs: int) -> DataFrame:
     """Per tile: where its offers lie, when they are open, and the two that cover most of the slot."""
-    offer = "struct(from_s, until_s, lon, lat, owner)"
-    at_start, at_end = "from_s <= slot", f"until_s >= slot + {slot_secs - 1}"
-    aggregates = [
-        *(f"{bound}({axis}) AS {bound}_{axis}" for axis in "xy" for bound in ("min", "max")),
-        f"max_by({offer}, struct(until_s, offer)) FILTER (WHERE {at_start}) AS early",
-        f"min_by({offer}, struct(from_s, offer)) FILTER (WHERE {at_end}) AS late",
-        f"min(from_s) FILTER (WHERE NOT ({at_start} OR {at_end})) AS brief_from_s",
-        f"max(until_s) FILTER (WHERE NOT ({at_start} OR {at_end})) AS brief_until_s",
-        "CASE WHEN min(owner) = max(owner) THEN min(owner) END AS sole_owner",
-    ]
-    return offers.groupBy(*_TILE).agg(*map(F.expr, aggregates))
+    offer = F.struct("from_s", "until_s", "lon", "lat", "owner")
+    open_at_start = F.col("from_s") <= F.col("slot")
+    open_at_end = F.col("until_s") >= F.col("slot") + slot_secs - 1
+    is_brief = ~open_at_start & ~open_at_end
+    return offers.groupBy(*TILE).agg(
+        *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
+        *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
+        F.max_by(offer, F.when(open_at_start, F.struct("until_s", "offer"))).alias("early"),
+        F.min_by(offer, F.when(open_at_end, F.struct("from_s", "offer"))).alias("late"),
+        F.min(F.when(is_brief, F.col("from_s"))).alias("brief_from_s"),
+        F.max(F.when(is_brief, F.col("until_s"))).alias("brief_until_s"),
+        F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("sole_owner"),
+    )
 
 
 def _tighten(visits: DataFrame) -> DataFrame:
     """Shorten each seeker's reach to an offer it is sure to have, and leave the tiles that cannot match it."""
-    sure = [
-        F.when(
-            F.expr(f"at_s BETWEEN {offer}.from_s AND {offer}.until_s AND {offer}.owner != seeker_owner"),
-            metres_between("seeker_lon", "seeker_lat", f"{offer}.lon", f"{offer}.lat") + _SLACK,
-        )
-        for offer in ("early", "late")
-    ]
+
+    def metres_if_usable(offer: str) -> Column:
+        usable = F.expr(f"at_s BETWEEN {offer}.from_s AND {offer}.until_s AND {offer}.owner != seeker_owner")
+        return F.when(usable, metres_between("seeker_lon", "seeker_lat", f"{offer}.lon", f"{offer}.lat") + _SLACK)
+
+    reach = F.least("reach", metres_if_usable("early"), metres_if_usable("late"))
     return (
         visits.where("at_s <= early.until_s OR at_s >= late.from_s OR at_s BETWEEN brief_from_s AND brief_until_s")
         .where("NOT sole_owner <=> seeker_owner")
-        .withColumn("reach", F.min(F.least("reach", *sure)).over(Window.partitionBy("seeker")))
-        .where(_within_reach(("min_x", "max_x"), ("min_y", "max_y")))
+        .withColumn("reach", F.min(reach).over(Window.partitionBy("seeker")))
+        .where(_bounds_in_reach())
         .drop("early", "late", "brief_from_s", "brief_until_s", "sole_owner")
     )

@@ -4,7 +4,7 @@ A plain window sends a whole group to one task, which is hopeless for the factor
 or for "all rides in stream order". `OrderedGroups` cuts each large group into consecutive stretches
 of about equal size, runs the window within every stretch, and corrects it with a summary of the
 stretches before and after. The cuts come from a sample, but only the balance of the work depends on
-them: the results are exact wherever they fall.
+them: every row is processed, and the results are exact wherever the cuts fall.
 """
 
 import json
@@ -12,9 +12,12 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName
+from curbflow.operators.joins import join_null_safe
+
 STRETCHES_PER_TASK = 4
 SAMPLES_PER_STRETCH = 25
 
@@ -30,9 +33,9 @@ class Measure:
     rows of a stretch and again over the summaries of a group. `combine` joins these two results.
     """
 
-    value: str
-    summarise: Callable[[Column, Column], Column]
-    window: Callable[[Column, WindowSpec], Column]
+    value: ColumnOrName
+    summarise: Callable[[ColumnOrName, Column], Column]
+    window: Callable[[ColumnOrName, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -44,7 +47,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def sum_before(value: str) -> Measure:
+def sum_before(value: ColumnOrName) -> Measure:
     """The sum over the group's earlier rows; 0 for its first."""
     return Measure(
         value,
@@ -54,7 +57,12 @@ def sum_before(value: str) -> Measure:
     )
 
 
-def max_before(value: str) -> Measure:
+def rows_before() -> Measure:
+    """The number of the group's earlier rows."""
+    return sum_before(F.lit(1))
+
+
+def max_before(value: ColumnOrName) -> Measure:
     """The greatest value among the group's earlier rows."""
     return Measure(
         value,
@@ -64,7 +72,7 @@ def max_before(value: str) -> Measure:
     )
 
 
-def group_sum(value: str) -> Measure:
+def group_sum(value: ColumnOrName) -> Measure:
     """The sum over all rows of the group."""
     return Measure(
         value,
@@ -74,12 +82,12 @@ def group_sum(value: str) -> Measure:
     )
 
 
-def previous(value: str) -> Measure:
+def previous(value: ColumnOrName) -> Measure:
     """The value in the row just before. Wrap a nullable value in a struct."""
     return Measure(value, F.max_by, lambda column, window: F.lag(column).over(window), F.coalesce)
 
 
-def following(value: str) -> Measure:
+def following(value: ColumnOrName) -> Measure:
     """The value in the row just after. Wrap a nullable value in a struct."""
     return Measure(value, F.min_by, lambda column, window: F.lead(column).over(window), F.coalesce)
 
@@ -88,68 +96,63 @@ class OrderedGroups:
     """The groups of `rows` by `keys`, each sorted by `order`.
 
     The order columns are non-null numbers. Rows that tie in all of them are never parted, so end
-    the order with a unique column. Making this object runs two small jobs over `rows`, and `annotate`
-    reads them twice more: materialize rows that are costly to compute.
+    the order with a unique column. Making this object counts and samples `rows`, and `annotate`
+    reads those of large groups twice: materialize rows that are costly to compute.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.rows, self.keys, self.order = rows, list(keys), list(order)
-        self._group_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
-        positions = rows.selectExpr(f"{self._group_hash} AS _group", *order)
-        self._position_type = positions.schema.simpleString()
+        group = F.xxhash64(*keys) if keys else F.lit(0)
+        positions = rows.select(group.alias("_group"), *order)
         self.cuts = _choose_cuts(positions)
+        self._is_cut = group.isin(sorted({cut["_group"] for cut in self.cuts}))
+        self._position = F.struct(group.alias("_group"), *order)
+        # One JSON literal, which Spark folds into an array, is far quicker to build than one per value.
+        cuts_json = json.dumps([cut.asDict() for cut in self.cuts])
+        self._cut_array = F.from_json(F.lit(cuts_json), f"array<{positions.schema.simpleString()}>")
 
     def annotate(self, rows: DataFrame | None = None, **measures: Measure) -> DataFrame:
         """Add one column per measure to the rows, or to others with the same keys and order."""
         rows = self.rows if rows is None else rows
+        stretch = [*self.keys, "_stretch"]
+        within = Window.partitionBy(*stretch).orderBy(*self.order)
         split = self._with_stretch(rows)
-        within = Window.partitionBy(*self.keys, "_stretch").orderBy(*self.order)
-        annotated = split.withColumns(
-            {name: measure.window(F.expr(measure.value), within) for name, measure in measures.items()}
-        )
+        annotated = split.withColumns({name: m.window(m.value, within) for name, m in measures.items()})
         if self.cuts:
-            same_stretch = " AND ".join(f"{name} <=> _outer{name}" for name in [*self.keys, "_stretch"])
-            annotated = annotated.join(F.broadcast(self._surroundings(split, measures)), F.expr(same_stretch), "left")
-            annotated = annotated.withColumns(
-                {name: measure.combine(F.expr(name), F.expr(f"_outer{name}")) for name, measure in measures.items()}
+            surroundings = F.broadcast(self._surroundings(split, measures))
+            annotated = join_null_safe(annotated, surroundings, stretch, "left").withColumns(
+                {name: m.combine(F.col(name), F.col(f"_outside_{name}")) for name, m in measures.items()}
             )
         return annotated.select(*rows.columns, *measures)
 
     def _with_stretch(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row by binary search, one projection per step."""
-        fields = ["_group", *self.order]
-        cuts_json = json.dumps([dict(zip(fields, cut)) for cut in self.cuts])
-        position = f"struct({self._group_hash} AS _group, {', '.join(self.order)})"
-        cuts = F.from_json(F.lit(cuts_json), f"array<{self._position_type}>")
-        rows = rows.withColumn("_stretch", F.lit(0))
+        """Count the cuts at or before each row of a large group by binary search, one projection per step."""
+        rows = rows.withColumns({"_position": F.when(self._is_cut, self._position), "_stretch": F.lit(0)})
+        stretch, position = F.col("_stretch"), F.col("_position")
         for bit in reversed(range(len(self.cuts).bit_length())):
-            passed = F.get(cuts, F.expr(f"_stretch + {2**bit - 1}")) <= F.expr(position)
-            rows = rows.withColumn("_stretch", F.when(passed, 2**bit).otherwise(0) + F.expr("_stretch"))
-        return rows
+            passed = position >= F.get(self._cut_array, stretch + (2**bit - 1))
+            rows = rows.withColumn("_stretch", F.when(passed, stretch + 2**bit).otherwise(stretch))
+        return rows.drop("_position")
 
     def _surroundings(self, split: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What the rest of its group adds to each stretch. There are at most two rows per cut."""
-        cut_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self.cuts}))
-        position = F.struct(*self.order)
         across = Window.partitionBy(*self.keys).orderBy("_stretch")
         return (
-            split.where(f"{self._group_hash} IN ({cut_groups})")
+            split.where(self._is_cut)
             .groupBy(*self.keys, "_stretch")
-            .agg(*(m.summarise(F.expr(m.value), position).alias(name) for name, m in measures.items()))
-            .select(
-                *(F.expr(f"{name} AS _outer{name}") for name in [*self.keys, "_stretch"]),
-                *(m.window(F.expr(name), across).alias(f"_outer{name}") for name, m in measures.items()),
-            )
+            .agg(*(m.summarise(m.value, F.struct(*self.order)).alias(name) for name, m in measures.items()))
+            .withColumns({f"_outside_{name}": m.window(name, across) for name, m in measures.items()})
+            .drop(*measures)
         )
 
 
-def _choose_cuts(positions: DataFrame) -> list[tuple]:
-    """Positions that split every group larger than a fraction of one task's share."""
+def _choose_cuts(positions: DataFrame) -> list[Row]:
+    """Positions, in order, that split every group larger than a fraction of one task's share."""
     tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(STRETCHES_PER_TASK * tasks, MOST_CUTS) * SAMPLES_PER_STRETCH
     fraction = min(1.0, wanted / max(positions.count(), 1))
     groups = defaultdict(list)
     for position in positions.sample(fraction=fraction, seed=0).collect():
-        groups[position[0]].append(tuple(position))
+        groups[position["_group"]].append(position)
     step = SAMPLES_PER_STRETCH
     return sorted({cut for members in groups.values() for cut in sorted(members)[step::step]})

@@ -5,19 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import ColumnOrName
 from curbflow.operators.ordered import OrderedGroups, group_sum, sum_before
 from curbflow.scratch import materialize
 
 
-def rank_histogram(histogram: DataFrame, keys: Sequence[str], value: str, weight: str = "count") -> DataFrame:
-    """Prepare counts per group and distinct non-null value for `percentile`.
+def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null values with their `count`, prepared for `percentile`."""
+    return rank_histogram(materialize(rows.groupBy(*keys, value).count()), keys, value, "count")
+
+
+def rank_histogram(histogram: DataFrame, keys: Sequence[str], value: str, weight: ColumnOrName) -> DataFrame:
+    """Prepare stored, weighted values for `percentile`.
 
     Adds `weight_below`, the weight of the group's smaller values, and `group_weight`.
     """
-    groups = OrderedGroups(materialize(histogram), keys, [value])
+    groups = OrderedGroups(histogram, keys, [value])
     return groups.annotate(weight_below=sum_before(weight), group_weight=group_sum(weight))
 
 
 def percentile(value: str, percent: int) -> Column:
-    """Aggregate a ranked histogram to the value at position ceil(n * percent / 100), counted from 1."""
-    return F.expr(f"max({value}) FILTER (WHERE weight_below * 100 < group_weight * {percent})")
+    """Aggregate ranked values to the one at position ceil(n * percent / 100), counted from 1."""
+    return F.max(F.when(F.col("weight_below") * 100 < F.col("group_weight") * percent, F.col(value)))

@@ -1,4 +1,4 @@
-"""The projections and filters that most jobs start from. All work on tables and streams alike."""
+"""The projections and filters that most jobs start from. All but `first_copies` also work on streams."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,18 +6,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import once
 from curbflow.functions.geo import cell_id, in_box
-from curbflow.functions.times import epoch_seconds, is_valid_time, processing_time
+from curbflow.functions.times import epoch_seconds, processing_time
 from curbflow.schemas import COMPACT_COLUMNS
 
 ENDS = ("pickup", "dropoff")
+PICKUP_POINT = ("pickuplon", "pickuplat")
+DROPOFF_POINT = ("dropofflon", "dropofflat")
+
+# Keys in terms of the columns that `placed` and `timed` add. Rides have no id of their own.
+ROUTE = ["pickup_cell", "dropoff_cell"]
+SAME_RIDE = ["medallion", "licenseid", "pickup_s", "dropoff_s"]
 
 
 def timed(rides: DataFrame, *ends: str) -> DataFrame:
     """Keep rides with a valid time at the given ends (default: both); add it as `<end>_s`, epoch seconds."""
     for end in ends or ENDS:
-        time = f"{end}time"
-        rides = rides.where(is_valid_time(time)).withColumn(f"{end}_s", epoch_seconds(time, checked=True))
+        rides = rides.withColumn(f"{end}_s", once(epoch_seconds(f"{end}time"))).where(f"{end}_s IS NOT NULL")
     return rides
 
 
@@ -37,24 +43,26 @@ def ride_ends(rides: DataFrame, *keep: str) -> DataFrame:
 
 def city_events(rides: DataFrame) -> DataFrame:
     """Each pick-up and drop-off that has a valid time and is in the city: `ride_end`, `at_s`, `cell`."""
-    ends = ride_ends(rides).where(in_box("lon", "lat")).where(is_valid_time("time"))
-    return ends.select(
-        "ride_end", epoch_seconds("time", checked=True).alias("at_s"), cell_id("lon", "lat").alias("cell")
+    return (
+        ride_ends(rides)
+        .where(in_box("lon", "lat"))
+        .select("ride_end", once(epoch_seconds("time")).alias("at_s"), cell_id("lon", "lat").alias("cell"))
+        .where("at_s IS NOT NULL")
     )
 
 
 def compact_rides(rides: DataFrame, *keep: str) -> DataFrame:
     """Rides with two valid times in the nine-field form, where times are epoch milliseconds."""
-    millis = {f"{end}time": F.expr(f"{end}_s * 1000") for end in ENDS}
+    millis = {f"{end}time": F.col(f"{end}_s") * 1000 for end in ENDS}
     return timed(rides).withColumns(millis).select(*keep, *COMPACT_COLUMNS)
 
 
 def enrichment_columns(moment: datetime | None = None) -> list[Column]:
     """The fields of a ride's enriched record, in order: taxi, processing time and drop-off cell."""
-    return [F.col("medallion"), processing_time(moment), cell_id("dropofflon", "dropofflat")]
+    return [F.col("medallion"), processing_time(moment), cell_id(*DROPOFF_POINT)]
 
 
 def first_copies(rides: DataFrame, same: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Of the rows equal in `same`, the one with the lowest `msg_offset`, with its `keep` columns."""
-    kept = [F.expr(f"min_by({name}, msg_offset) AS {name}") for name in keep]
-    return rides.groupBy(*same).agg(F.expr("min(msg_offset) AS msg_offset"), *kept)
+    kept = [F.min_by(name, "msg_offset").alias(name) for name in keep]
+    return rides.groupBy(*same).agg(F.min("msg_offset").alias("msg_offset"), *kept)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import floor_to
+from curbflow.functions.columns import floor_to
 
 
 def merge_spells(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +20,7 @@ def merge_spells(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence
     totals = [F.min("start").alias("start"), F.max("end").alias("end"), *(F.sum(name).alias(name) for name in sums)]
     in_order = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.expr(f"CASE WHEN _reached IS NULL OR start - _reached >= {gap} THEN start END")
+    opening = F.when(F.col("_reached").isNull() | (F.col("start") - F.col("_reached") >= gap), F.col("start"))
     return (
         spans.groupBy(*keys, floor_to("start", gap).alias("_slot"))
         .agg(*totals)

@@ -1 +1,5 @@
-"""Batch jobs and reports over stored rides."""
+"""Batch jobs and reports.
+
+Each module has transformations from DataFrames to DataFrames, and after them the jobs, which apply
+those to the tables in a folder and store what has to be kept.
+"""

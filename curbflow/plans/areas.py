@@ -4,11 +4,14 @@ Each report first counts rides per cell, or per cell and hour. What follows work
 whose number the grid and the calendar bound however many rides there are.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.geo import GRID_CELLS, cell_centre, cell_id, cells_around, in_box
-from curbflow.functions.times import DAY, HOUR, floor_to, hour_of_day
+from curbflow.functions.columns import floor_to
+from curbflow.functions.geo import GRID_CELLS, cell_centre, cell_id, cells_around, cells_around_count, in_box
+from curbflow.functions.times import DAY, HOUR, hour_of_day
 from curbflow.operators.rides import city_events, placed, ride_ends, timed
 from curbflow.operators.top import top_rows
 from curbflow.scratch import cut_lineage
@@ -17,88 +20,106 @@ from curbflow.sources.tables import read_rides
 # Chance alone exceeds this z-score in one slot out of two hundred.
 HOT_SPOT_Z = 2.58
 
-_END_COUNTS = ("count_if(ride_end = 'pickup') AS pickups", "count_if(ride_end = 'dropoff') AS dropoffs")
+_SLOTS = GRID_CELLS * 24
 
 
-def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map pick-ups and drop-offs on every cell of the grid, with the drop-offs of its 3 by 3 surroundings."""
-    counts = (
-        ride_ends(read_rides(spark, data_dir))
-        .where(in_box("lon", "lat"))
-        .groupBy(cell_id("lon", "lat").alias("source"))
-        .agg(*map(F.expr, _END_COUNTS))
-        .where(f"source < {GRID_CELLS}")
-    )
-    spread = counts.withColumn("cell", F.explode(cells_around("source")))
-    whole_grid = spark.range(GRID_CELLS).selectExpr("int(id) AS cell")
+def heat_map(rides: DataFrame) -> DataFrame:
+    """Every cell of the grid with its pick-ups, its drop-offs, and the drop-offs of its 3 by 3 surroundings."""
+    ends = ride_ends(rides).where(in_box("lon", "lat"))
+    counts = _count_ends(ends.groupBy(cell_id("lon", "lat").alias("source"))).where(F.col("source") < GRID_CELLS)
+    whole_grid = rides.sparkSession.range(GRID_CELLS).select(F.col("id").cast("int").alias("cell"))
+    is_own = F.col("source") == F.col("cell")
     return (
-        spread.unionByName(whole_grid, allowMissingColumns=True)
+        counts.withColumn("cell", F.explode(cells_around("source")))
+        .unionByName(whole_grid, allowMissingColumns=True)
         .groupBy("cell")
         .agg(
-            F.expr("sum(if(source = cell, pickups, 0)) AS pickups"),
-            F.expr("sum(if(source = cell, dropoffs, 0)) AS dropoffs"),
-            F.expr("sum(coalesce(dropoffs, 0)) AS dropoffs_nearby"),
+            F.sum(F.when(is_own, F.col("pickups")).otherwise(0)).alias("pickups"),
+            F.sum(F.when(is_own, F.col("dropoffs")).otherwise(0)).alias("dropoffs"),
+            F.zeroifnull(F.sum("dropoffs")).alias("dropoffs_nearby"),
         )
         .withColumns(cell_centre("cell"))
         .select("cell", "centre_lon", "centre_lat", "pickups", "dropoffs", "dropoffs_nearby")
     )
 
 
-def top_areas_per_hour(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Rank the busiest drop-off cells of every hour, with their share and their count an hour before."""
-    rides = timed(placed(read_rides(spark, data_dir), "dropoff"), "dropoff")
+def busiest_areas(rides: DataFrame, places: int = 10) -> DataFrame:
+    """The cells with most drop-offs in each hour, with their share of it and their count an hour before."""
     hour_before = Window.partitionBy("cell").orderBy("hour_s").rangeBetween(-HOUR, -HOUR)
     counts = (
-        rides.groupBy(floor_to("dropoff_s", HOUR).alias("hour_s"), F.expr("dropoff_cell AS cell"))
-        .agg(F.expr("count(*) AS rides"))
+        timed(placed(rides, "dropoff"), "dropoff")
+        .groupBy(floor_to("dropoff_s", HOUR).alias("hour_s"), F.col("dropoff_cell").alias("cell"))
+        .agg(F.count("*").alias("rides"))
         .withColumn("previous_rides", F.zeroifnull(F.sum("rides").over(hour_before)))
-        .withColumn("share", F.expr("rides / sum(rides) OVER (PARTITION BY hour_s)"))
+        .withColumn("share", F.col("rides") / F.sum("rides").over(Window.partitionBy("hour_s")))
     )
-    return top_rows(counts, ["hour_s"], [F.desc("rides"), "cell"], places).selectExpr(
-        "timestamp_seconds(hour_s) AS hour_start", "place", "cell", "rides", "share", "previous_rides"
+    return top_rows(counts, ["hour_s"], [F.desc("rides"), "cell"], places).select(
+        F.timestamp_seconds("hour_s").alias("hour_start"), "place", "cell", "rides", "share", "previous_rides"
     )
 
 
-def area_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where taxis pile up or run short: drop-offs less pick-ups per cell and hour, and since midnight."""
+def net_flow(rides: DataFrame) -> DataFrame:
+    """Drop-offs less pick-ups per cell and hour, as `net`, and added up since midnight, as `day_balance`."""
     day_so_far = Window.partitionBy("cell", floor_to("hour_s", DAY)).orderBy("hour_s")
     return (
-        city_events(read_rides(spark, data_dir))
-        .groupBy("cell", floor_to("at_s", HOUR).alias("hour_s"))
-        .agg(*map(F.expr, _END_COUNTS))
-        .withColumn("net", F.expr("dropoffs - pickups"))
+        _count_ends(city_events(rides).groupBy("cell", floor_to("at_s", HOUR).alias("hour_s")))
+        .withColumn("net", F.col("dropoffs") - F.col("pickups"))
         .withColumn("day_balance", F.sum("net").over(day_so_far))
-        .selectExpr("cell", "timestamp_seconds(hour_s) AS hour_start", "pickups", "dropoffs", "net", "day_balance")
+        .select("cell", F.timestamp_seconds("hour_s").alias("hour_start"), "pickups", "dropoffs", "net", "day_balance")
     )
 
 
-def space_time_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cells and hours of day whose surroundings get more drop-offs than chance explains.
+def _count_ends(ends: GroupedData) -> DataFrame:
+    is_pickup = F.col("ride_end") == "pickup"
+    return ends.agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))
 
-    The score is the Getis-Ord Gi* statistic over the adjoining cells and hours.
+
+def hot_spots(rides: DataFrame, least_z: float = HOT_SPOT_Z) -> DataFrame:
+    """The slots, each a cell at an hour of day, with a high Getis-Ord Gi* statistic of their drop-offs.
+
+    A slot's neighbourhood is the adjoining cells and hours. Only slots near a drop-off can score above
+    zero, so the empty ones enter through the mean and the deviation alone.
     """
-    slots = GRID_CELLS * 24
     counts = cut_lineage(
-        timed(placed(read_rides(spark, data_dir), "dropoff"), "dropoff")
-        .where(f"dropoff_cell < {GRID_CELLS}")
+        timed(placed(rides, "dropoff"), "dropoff")
+        .where(F.col("dropoff_cell") < GRID_CELLS)
         .groupBy("dropoff_cell", hour_of_day("dropoff_s").alias("hour"))
         .count()
     )
-    total, squares = counts.selectExpr("sum(count)", "sum(CAST(count AS DECIMAL(18)) * count)").first()
-    mean = (total or 0) / slots
-    deviation = (int(squares or 0) * slots - (total or 0) ** 2) ** 0.5 / slots
+    count, hour, width = F.col("count"), F.col("hour"), F.col("width")
+    sums = counts.agg(F.sum(count), F.sum(count.cast("decimal(18)") * count)).first()
+    total, squares = (int(value or 0) for value in sums)
+    mean, deviation = total / _SLOTS, math.sqrt(squares * _SLOTS - total**2) / _SLOTS
 
-    spread = f"{deviation}D * sqrt(({slots}D * width - width * width) / {slots - 1})"
+    is_own = (F.col("cell") == F.col("dropoff_cell")) & (F.col("hour_of_day") == hour)
+    spread = deviation * F.sqrt((_SLOTS * width - width * width) / (_SLOTS - 1))
     return (
         counts.withColumn("cell", F.explode(cells_around("dropoff_cell")))
-        .withColumn("hour_of_day", F.expr("explode(array((hour + 23) % 24, hour, (hour + 1) % 24))"))
+        .withColumn("hour_of_day", F.explode(F.array((hour + 23) % 24, hour, (hour + 1) % 24)))
         .groupBy("cell", "hour_of_day")
-        .agg(
-            F.expr("sum(if(cell = dropoff_cell AND hour_of_day = hour, count, 0)) AS dropoffs"),
-            F.expr("sum(count) AS nearby"),
-        )
-        .withColumn("width", F.size(cells_around("cell")) * 3)
-        .withColumn("z_score", F.expr(f"try_divide(nearby - {mean}D * width, {spread})"))
-        .where(f"z_score > {HOT_SPOT_Z}D")
+        .agg(F.sum(F.when(is_own, count).otherwise(0)).alias("dropoffs"), F.sum(count).alias("nearby"))
+        .withColumn("width", 3 * cells_around_count("cell"))
+        .withColumn("z_score", F.try_divide(F.col("nearby") - mean * width, spread))
+        .where(F.col("z_score") > least_z)
         .drop("width")
     )
+
+
+def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map pick-ups and drop-offs on the whole grid."""
+    return heat_map(read_rides(spark, data_dir))
+
+
+def top_areas_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten busiest drop-off cells of every hour."""
+    return busiest_areas(read_rides(spark, data_dir))
+
+
+def area_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where taxis pile up or run short in the course of each day."""
+    return net_flow(read_rides(spark, data_dir))
+
+
+def space_time_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cells and hours of day whose surroundings get more drop-offs than chance explains."""
+    return hot_spots(read_rides(spark, data_dir))

@@ -1,7 +1,8 @@
 """Tables kept current from daily loads.
 
 Given the same `folder`, each job carries on where it stopped: loads already applied are skipped, and
-the order in which the others come makes no difference.
+the order in which the others come makes no difference. A load is applied only once, so name the
+complete ones in `loads` if the input also holds a day that is still arriving.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.numbers import finite
-from curbflow.functions.times import epoch_seconds, is_valid_time, utc_date
-from curbflow.operators.loads import merge_loads, pending_deliveries
+from curbflow.functions.times import is_valid_time, utc_date
+from curbflow.operators.loads import apply_loads, pending_deliveries
 from curbflow.operators.rides import timed
 from curbflow.schemas import RIDE, RIDE_COLUMNS, column_ddl
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import Table
 from curbflow.sources.tables import TABLES, read_rides
 
+CURRENT_RIDES = f"msg_offset bigint, {column_ddl(RIDE)}, deliveries bigint, pickup_date date"
+DAILY_TOTALS = "medallion string, dropoff_date date, rides bigint, sum_total double, loads int, last_load date"
+
+
+def latest_deliveries(versions: DataFrame) -> DataFrame:
+    """One row per ride: the version with the highest offset, and the `deliveries` of all its versions."""
+    key = ["licenseid", "medallion", "pickuptime", "pickup_date"]
+    latest = F.max(F.struct("msg_offset", *(name for name in RIDE_COLUMNS if name not in key)))
+    merged = versions.groupBy(*key).agg(latest.alias("latest"), F.sum("deliveries").alias("deliveries"))
+    return merged.select(*key, "latest.*", "deliveries")
+
+
+def totals_per_load(deliveries: DataFrame) -> DataFrame:
+    """What each load adds to the totals of a taxi and drop-off date."""
+    return (
+        timed(deliveries, "dropoff")
+        .groupBy("load_date", "medallion", utc_date("dropoff_s").alias("dropoff_date"))
+        .agg(F.count("*").alias("rides"), F.sum(finite("total")).alias("sum_total"))
+        .withColumns({"loads": F.lit(1), "last_load": F.col("load_date")})
+    )
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Add up totals that come from different loads."""
+    return totals.groupBy("medallion", "dropoff_date").agg(
+        F.sum("rides").alias("rides"),
+        F.sum("sum_total").alias("sum_total"),
+        F.sum("loads").cast("int").alias("loads"),
+        F.max("last_load").alias("last_load"),
+    )
+
 
 def merge_ride_corrections(
     spark: SparkSession, data_dir: str, folder: str | None = None, loads: Sequence[date] | None = None
@@ -29,57 +61,23 @@ def merge_ride_corrections(
     All versions of a ride share a pick-up date, so a load only has to look at the dates it brings.
     """
     folder = job_folder(spark, folder)
-    schema = f"msg_offset bigint, {column_ddl(RIDE)}, deliveries bigint, pickup_date date"
-    table = Table(spark, f"{folder}/current_rides", schema, by_day="pickup_date")
+    table = Table(spark, f"{folder}/current_rides", CURRENT_RIDES, by_day="pickup_date", merge=latest_deliveries)
     quarantine = Table(spark, f"{folder}/quarantine", f"{TABLES['taxi_rides']}, load_date date", by_day="load_date")
 
     deliveries = pending_deliveries(read_rides(spark, data_dir), table, loads)
-    has_key = F.expr("medallion IS NOT NULL AND licenseid IS NOT NULL") & is_valid_time("pickuptime")
-    quarantine.replace(deliveries.where(~has_key))
+    has_ids = F.col("medallion").isNotNull() & F.col("licenseid").isNotNull()
+    quarantine.replace(deliveries.where(~(has_ids & is_valid_time("pickuptime"))))
 
-    changes = (
-        deliveries.where(has_key)
-        .withColumn("pickup_s", epoch_seconds("pickuptime", checked=True))
-        .withColumns({"pickup_date": utc_date("pickup_s"), "deliveries": F.lit(1)})
-    )
-    merge_loads(table, changes, _latest_deliveries)
+    keyed = timed(deliveries.where(has_ids), "pickup")
+    apply_loads(table, keyed.withColumns({"pickup_date": utc_date("pickup_s"), "deliveries": F.lit(1)}))
     return table.read().drop("pickup_date")
 
 
-def _latest_deliveries(rows: DataFrame, extra_keys: list[str]) -> DataFrame:
-    keys = ["pickup_date", "medallion", "licenseid", "pickuptime", *extra_keys]
-    details = ", ".join(name for name in RIDE_COLUMNS if name not in keys)
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"max(struct(msg_offset, {details})) AS latest"), F.expr("sum(deliveries) AS deliveries"))
-        .selectExpr(*keys, "latest.*", "deliveries")
-    )
-
-
 def refresh_daily_taxi_totals(
     spark: SparkSession, data_dir: str, folder: str | None = None, loads: Sequence[date] | None = None
 ) -> DataFrame:
     """Keep the table `daily_totals` of rides and takings per taxi and day; late rides restate their day."""
-    schema = "medallion string, dropoff_date date, rides bigint, sum_total double, loads int, last_load date"
-    table = Table(spark, f"{job_folder(spark, folder)}/daily_totals", schema, by_day="dropoff_date")
-    changes = timed(pending_deliveries(read_rides(spark, data_dir), table, loads), "dropoff").withColumns(
-        {
-            "dropoff_date": utc_date("dropoff_s"),
-            "rides": F.lit(1),
-            "sum_total": finite("total"),
-            "loads": F.lit(1),
-            "last_load": F.col("load_date"),
-        }
-    )
-    merge_loads(table, changes, _add_totals)
+    path = f"{job_folder(spark, folder)}/daily_totals"
+    table = Table(spark, path, DAILY_TOTALS, by_day="dropoff_date", merge=add_totals)
+    apply_loads(table, totals_per_load(pending_deliveries(read_rides(spark, data_dir), table, loads)))
     return table.read()
-
-
-def _add_totals(rows: DataFrame, extra_keys: list[str]) -> DataFrame:
-    loads = "1" if "load_date" in extra_keys else "int(sum(loads))"
-    return rows.groupBy("medallion", "dropoff_date", *extra_keys).agg(
-        F.expr("sum(rides) AS rides"),
-        F.expr("sum(sum_total) AS sum_total"),
-        F.expr(f"{loads} AS loads"),
-        F.expr("max(last_load) AS last_load"),
-    )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import floor_to
 from curbflow.functions.geo import cell_centre, in_box
 from curbflow.functions.numbers import finite
 from curbflow.functions.text import payment_kind
-from curbflow.functions.times import HOUR, floor_to, is_valid_time, utc_date
+from curbflow.functions.times import HOUR, is_valid_time, utc_date
+from curbflow.operators.rides import DROPOFF_POINT
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.json_messages import decode_enriched
@@ -15,66 +17,75 @@ from curbflow.sources.tables import read_rides, read_table
 DASHBOARD_ROWS = 5000
 
 
-def enriched_hourly_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Roll the enriched topic up by hour and area into the table `hourly_areas`, counting redeliveries once."""
-    rollup = (
-        decode_enriched(read_table(spark, data_dir, "enriched_messages"))
+def hourly_areas(enriched_messages: DataFrame) -> DataFrame:
+    """The `records` and `taxis` per hour and area, with the area's centre. A redelivered offset counts once."""
+    hour_start = F.timestamp_seconds(floor_to(F.unix_seconds("stamped_at"), HOUR))
+    return (
+        decode_enriched(enriched_messages)
         .where("area IS NOT NULL AND stamped_at IS NOT NULL")
-        .select("msg_offset", floor_to("unix_seconds(stamped_at)", HOUR).alias("hour_s"), "area", "medallion")
+        .select("msg_offset", hour_start.alias("hour_start"), "area", "medallion")
         .distinct()
-        .groupBy("hour_s", "area")
-        .agg(F.expr("count(*) AS records"), F.expr("count(DISTINCT medallion) AS taxis"))
-        .select(F.timestamp_seconds("hour_s").alias("hour_start"), "*", utc_date("hour_s").alias("day"))
+        .groupBy("hour_start", "area")
+        .agg(F.count("*").alias("records"), F.count_distinct("medallion").alias("taxis"))
         .withColumns(cell_centre("area"))
-        .drop("hour_s")
     )
-    return publish_table(rollup, f"{job_folder(spark, folder)}/hourly_areas", by_day="day").drop("day")
 
 
-def revenue_dashboard_cube(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store rides, taxis, revenue and tips for every combination of date, payment and region, or `ALL`.
+def revenue_cube(rides: DataFrame) -> DataFrame:
+    """Rides, taxis, revenue and tips for every combination of date, payment and region, or `ALL` of each.
 
     Rides are first added up per taxi, so that the cube multiplies those sums and not the rides.
     """
     dimensions = {
-        "ride_date": F.when(is_valid_time("dropofftime"), F.expr("left(dropofftime, 10)")).otherwise("UNKNOWN"),
+        "ride_date": F.when(is_valid_time("dropofftime"), F.substring("dropofftime", 1, 10)).otherwise("UNKNOWN"),
         "payment": payment_kind("payment_type"),
-        "dropoff_region": F.when(in_box("dropofflon", "dropofflat"), "CITY").otherwise("OUTSIDE"),
+        "dropoff_region": F.when(in_box(*DROPOFF_POINT), "CITY").otherwise("OUTSIDE"),
     }
-    cube = (
-        read_rides(spark, data_dir)
-        .withColumns(dimensions)
+    return (
+        rides.withColumns(dimensions)
         .groupBy(*dimensions, "medallion")
         .agg(
-            F.expr("count(*) AS rides"),
+            F.count("*").alias("rides"),
             F.sum(finite("total")).alias("sum_total"),
             F.sum(finite("tip_amount")).alias("sum_tips"),
         )
         .cube(*dimensions)
         .agg(
-            F.expr("sum(rides) AS rides"),
-            F.expr("count(DISTINCT medallion) AS taxis"),
-            F.expr("sum(sum_total) AS sum_total"),
-            F.expr("sum(sum_tips) AS sum_tips"),
+            F.sum("rides").alias("rides"),
+            F.count_distinct("medallion").alias("taxis"),
+            F.sum("sum_total").alias("sum_total"),
+            F.sum("sum_tips").alias("sum_tips"),
         )
         .fillna("ALL", list(dimensions))
     )
-    return publish_table(cube, f"{job_folder(spark, folder)}/revenue_cube")
 
 
-def dashboard_ride_sample(spark: SparkSession, data_dir: str, size: int = DASHBOARD_ROWS) -> DataFrame:
-    """Draw a uniform sample that fits the dashboard; each row stands for `weight` rides.
+def repeatable_sample(rides: DataFrame, size: int) -> DataFrame:
+    """A uniform sample of `size` rows, or all if there are fewer; each stands for `weight` rows.
 
-    The rides with the lowest hash of their offset are drawn, so neither row order nor file layout
+    The rows with the lowest hash of their offset are drawn, so neither row order nor file layout
     matters. A threshold that about twice as many pass keeps tasks from each sending a full sample.
     """
-    rides = read_rides(spark, data_dir)
     population = max(rides.count(), 1)
     threshold = min(2**64 * (2 * size + 200) // population - 2**63, 2**63 - 1)
-    return (
-        rides.select("msg_offset", "medallion", "dropofftime", "dropofflon", "dropofflat", "total")
-        .where(f"xxhash64(msg_offset) <= {threshold}L")
-        .orderBy(F.xxhash64("msg_offset"), "msg_offset")
-        .limit(size)
-        .withColumn("weight", F.lit(population / min(size, population)))
-    )
+    lot = F.xxhash64("msg_offset")
+    drawn = rides.where(lot <= threshold).orderBy(lot, "msg_offset").limit(size)
+    return drawn.withColumn("weight", F.lit(population / min(size, population)))
+
+
+def enriched_hourly_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Roll the enriched topic up by hour and area into the table `hourly_areas`, divided by day."""
+    rollup = hourly_areas(read_table(spark, data_dir, "enriched_messages"))
+    dated = rollup.withColumn("day", utc_date(F.unix_seconds("hour_start")))
+    return publish_table(dated, f"{job_folder(spark, folder)}/hourly_areas", by_day="day").drop("day")
+
+
+def revenue_dashboard_cube(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the table `revenue_cube`, with revenue and tips by date, payment type and region."""
+    return publish_table(revenue_cube(read_rides(spark, data_dir)), f"{job_folder(spark, folder)}/revenue_cube")
+
+
+def dashboard_ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable uniform sample of as many rides as a dashboard can show."""
+    rides = read_rides(spark, data_dir).select("msg_offset", "medallion", "dropofftime", *DROPOFF_POINT, "total")
+    return repeatable_sample(rides, DASHBOARD_ROWS)

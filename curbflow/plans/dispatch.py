@@ -8,8 +8,7 @@ from curbflow.operators.components import connected_components
 from curbflow.operators.matching import match_nearby
 from curbflow.operators.nearest import nearest_offers
 from curbflow.operators.ordered import OrderedGroups, max_before
-from curbflow.operators.rides import first_copies, placed, timed
-from curbflow.plans.taxis import SAME_RIDE
+from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT, SAME_RIDE, first_copies, placed, timed
 from curbflow.scratch import materialize
 from curbflow.sources.tables import read_rides
 
@@ -20,17 +19,18 @@ VACANT_SECS, VACANT_METRES = 600, 500
 LEAST_TURN_SECS, MOST_TURN_SECS, TURN_METRES = 60, 900, 400
 
 
-def nearest_vacant_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pick-up in the city, find the nearest other taxi that had just become free, if any."""
-    rides = timed(read_rides(spark, data_dir)).where("medallion IS NOT NULL")
-    pickups = placed(rides, "pickup").selectExpr(
+def nearest_vacancies(rides: DataFrame) -> DataFrame:
+    """Each pick-up in the city, with the nearest drop-off of another taxi that was still free, or nulls."""
+    used = timed(rides).where("medallion IS NOT NULL")
+    used = materialize(used.select("msg_offset", "medallion", "pickup_s", "dropoff_s", *PICKUP_POINT, *DROPOFF_POINT))
+    pickups = used.where(in_box(*PICKUP_POINT)).selectExpr(
         "msg_offset AS seeker",
         "medallion AS seeker_owner",
         "pickup_s AS at_s",
         "pickuplon AS seeker_lon",
         "pickuplat AS seeker_lat",
     )
-    nearest = nearest_offers(pickups, _vacancies(rides), VACANT_METRES, VACANT_SECS)
+    nearest = nearest_offers(pickups, _vacancies(used), VACANT_METRES, VACANT_SECS)
     return pickups.join(nearest, "seeker", "left").selectExpr(
         "seeker AS msg_offset", "offer AS vacant_offset", "metres", "at_s - from_s AS free_secs"
     )
@@ -42,42 +42,38 @@ def _vacancies(rides: DataFrame) -> DataFrame:
     Timelines are read backwards, and drop-offs first within a second, so that the last pick-up seen
     is the first one strictly after the drop-off.
     """
+    is_pickup = F.col("is_pickup") == 1
     events = rides.selectExpr(
         "medallion",
         "msg_offset",
         "stack(2, -dropoff_s, 0, dropofflon, dropofflat, -pickup_s, 1, NULL, NULL) AS (back_s, is_pickup, lon, lat)",
-    ).where(F.expr("is_pickup = 1") | in_box("lon", "lat"))
+    ).where(is_pickup | in_box("lon", "lat"))
+    freed_s, hired_s = -F.col("back_s"), -F.col("next_back_s")
     return (
         OrderedGroups(events, ["medallion"], ["back_s", "is_pickup", "msg_offset"])
-        .annotate(next_back_s=max_before("CASE WHEN is_pickup = 1 THEN back_s END"))
-        .where("is_pickup = 0")
-        .selectExpr(
-            "msg_offset AS offer",
-            "medallion AS owner",
-            "-back_s AS from_s",
-            f"least({VACANT_SECS} - back_s, -next_back_s - 1) AS until_s",
-            "lon",
-            "lat",
-        )
+        .annotate(next_back_s=max_before(F.when(is_pickup, F.col("back_s"))))
+        .where(~is_pickup)
+        .withColumns({"from_s": freed_s, "until_s": F.least(freed_s + VACANT_SECS, hired_s - 1)})
+        .selectExpr("msg_offset AS offer", "medallion AS owner", "from_s", "until_s", "lon", "lat")
     )
 
 
-def chain_rides_into_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link rides that one vehicle could serve in turn; the number of chains is a fleet that would do.
+def ride_chains(rides: DataFrame) -> DataFrame:
+    """Each distinct ride with the `next_offset` that its vehicle could serve, and the first ride of its chain.
 
     The links are a maximal matching of drop-offs with later pick-ups, so no two chains can be joined.
     """
-    used = timed(placed(read_rides(spark, data_dir))).where("dropoff_s > pickup_s")
-    points = ["pickuplon", "pickuplat", "dropofflon", "dropofflat"]
-    rides = materialize(first_copies(used, SAME_RIDE, keep=points).drop("medallion", "licenseid"))
-    dropoffs = rides.selectExpr(
+    used = timed(placed(rides)).where("dropoff_s > pickup_s")
+    used = first_copies(used, SAME_RIDE, keep=[*PICKUP_POINT, *DROPOFF_POINT])
+    used = materialize(used.drop("medallion", "licenseid"))
+    dropoffs = used.selectExpr(
         "msg_offset AS seeker",
         "msg_offset AS seeker_owner",
         "dropoff_s AS at_s",
         "dropofflon AS seeker_lon",
         "dropofflat AS seeker_lat",
     )
-    pickups = rides.selectExpr(
+    pickups = used.selectExpr(
         "msg_offset AS offer",
         "msg_offset AS owner",
         f"pickup_s - {MOST_TURN_SECS} AS from_s",
@@ -86,12 +82,23 @@ def chain_rides_into_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
         "pickuplat AS lat",
     )
     links = match_nearby(dropoffs, pickups, TURN_METRES, MOST_TURN_SECS - LEAST_TURN_SECS)
+    # Linked rides have close offsets, so ranges of offsets keep most of each chain in one task.
     chains = connected_components(links.selectExpr("seeker AS a", "offer AS b").repartitionByRange("a"))
 
     # Rides of a chain start over a minute apart, so the calendar bounds the size of this window.
     along_chain = Window.partitionBy(F.coalesce("component", "msg_offset")).orderBy("pickup_s")
     return (
-        rides.join(links.selectExpr("seeker AS msg_offset", "offer AS next_offset"), "msg_offset", "left")
+        used.join(links.selectExpr("seeker AS msg_offset", "offer AS next_offset"), "msg_offset", "left")
         .join(chains.withColumnRenamed("node", "msg_offset"), "msg_offset", "left")
         .select("msg_offset", "next_offset", F.first("msg_offset").over(along_chain).alias("chain_id"))
     )
+
+
+def nearest_vacant_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pick-up in the city, find the nearest other taxi that had just become free, if any."""
+    return nearest_vacancies(read_rides(spark, data_dir))
+
+
+def chain_rides_into_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link rides that one vehicle could serve in turn; the number of chains is a fleet that would do."""
+    return ride_chains(read_rides(spark, data_dir))

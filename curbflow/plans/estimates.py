@@ -1,16 +1,19 @@
 """Approximate answers from sketches, whose size does not grow with the number of rides."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quotient
 from curbflow.functions.geo import BOX_CELLS
 from curbflow.functions.numbers import is_finite
 from curbflow.functions.times import utc_date
+from curbflow.operators.loads import apply_loads, pending_deliveries
 from curbflow.operators.rides import placed, timed
 from curbflow.scratch import job_folder
-from curbflow.sinks.tables import KeyedTable
+from curbflow.sinks.tables import Table
 from curbflow.sources.tables import read_rides
 
 # 2**13 entries give a standard error of about 1.1% in both kinds of distinct-count sketch.
@@ -26,55 +29,52 @@ TRACKED_ROUTES, HEAVY_SHARE = 10000, 0.00075
 _MERGE_GROUPS = 256
 
 
-def approx_taxis_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different taxis and drivers serve each drop-off cell.
+def fleet_per_area(rides: DataFrame) -> DataFrame:
+    """Per drop-off cell: its `rides`, and estimates of the different `taxis` and `drivers` among them.
 
     A theta sketch keeps the lowest hashes of its ids, so neither repeats nor row order affect it.
     """
 
-    def distinct(name: str):
+    def distinct(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(name), SKETCH_BITS))
 
     return (
-        placed(read_rides(spark, data_dir), "dropoff")
-        .groupBy(F.expr("dropoff_cell AS cell"))
-        .agg(F.expr("count(*) AS rides"), distinct("medallion").alias("taxis"), distinct("licenseid").alias("drivers"))
+        placed(rides, "dropoff")
+        .groupBy(F.col("dropoff_cell").alias("cell"))
+        .agg(F.count("*").alias("rides"), distinct("medallion").alias("taxis"), distinct("licenseid").alias("drivers"))
     )
 
 
-def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of the total paid in each pick-up cell."""
-    quantiles = f"percentile_approx(total, array(0.5D, 0.9D, 0.99D), {QUANTILE_ACCURACY}) AS totals"
+def total_quantiles(rides: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per pick-up cell: its `rides` with a finite total, and estimated percentiles of those totals."""
+    totals = F.percentile_approx("total", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        placed(read_rides(spark, data_dir), "pickup")
+        placed(rides, "pickup")
         .where(is_finite("total"))
-        .groupBy(F.expr("pickup_cell AS cell"))
-        .agg(F.expr("count(*) AS rides"), F.expr(quantiles))
-        .selectExpr("cell", "rides", "totals[0] AS p50_total", "totals[1] AS p90_total", "totals[2] AS p99_total")
+        .groupBy(F.col("pickup_cell").alias("cell"))
+        .agg(F.count("*").alias("rides"), *(totals[i].alias(f"p{percent}_total") for i, percent in enumerate(percents)))
     )
 
 
-def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry at least a thousandth of all rides, in one pass and in fixed memory.
+def heavy_routes(rides: DataFrame) -> DataFrame:
+    """The routes that carry at least a thousandth of `all_rides`, from one pass and in fixed memory.
 
     The tasks' frequent-items sketches are merged in two steps, so that no task receives them all.
     """
-    most_heavy = int(2 / HEAVY_SHARE)
+    route = F.col("route")
     return (
-        placed(read_rides(spark, data_dir))
-        .selectExpr(
-            f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
-            f"pickup_cell * {BOX_CELLS}L + dropoff_cell AS route",
-        )
+        placed(rides)
+        .withColumn("route", F.col("pickup_cell").cast("bigint") * BOX_CELLS + F.col("dropoff_cell"))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES}) AS sketch"), F.expr("count(*) AS rides"))
+        .agg(F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES}) AS sketch"), F.count("*").alias("rides"))
         .groupBy(F.lit("all").alias("scope"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES}) AS sketch"), F.expr("sum(rides) AS all_rides"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_heavy})) AS (route, rides)", "all_rides")
-        .where(f"rides >= {HEAVY_SHARE}D * all_rides")
-        .selectExpr(
-            f"int(route div {BOX_CELLS}) AS pickup_cell",
-            f"int(route % {BOX_CELLS}) AS dropoff_cell",
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES}) AS sketch"), F.sum("rides").alias("all_rides"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / HEAVY_SHARE)})) AS (route, rides)", "all_rides")
+        .where(F.col("rides") >= HEAVY_SHARE * F.col("all_rides"))
+        .select(
+            quotient(route, BOX_CELLS).cast("int").alias("pickup_cell"),
+            (route % BOX_CELLS).cast("int").alias("dropoff_cell"),
             "rides",
             "all_rides",
         )
@@ -82,55 +82,72 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class DailyDrivers:
-    """One stored HyperLogLog sketch of the active drivers per date. Questions need no rides."""
+    """One stored HyperLogLog sketch of the active drivers per drop-off date. Questions need no rides."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         schema = "dropoff_date date, rides bigint, sketch binary"
-        self.summaries = KeyedTable(spark, f"{job_folder(spark, folder)}/daily_drivers", schema, ["dropoff_date"])
+        self.summaries = Table(spark, f"{job_folder(spark, folder)}/daily_drivers", schema, merge=self._merge)
+
+    @staticmethod
+    def _merge(summaries: DataFrame) -> DataFrame:
+        by_date = summaries.groupBy("dropoff_date")
+        return by_date.agg(F.sum("rides").alias("rides"), F.hll_union_agg("sketch").alias("sketch"))
 
-    def add(self, rides: DataFrame, label: str) -> None:
-        """Fold further rides into the summaries of their dates. A label given before changes nothing."""
+    def add(self, rides: DataFrame, loads: Sequence[date] | None = None) -> None:
+        """Fold in the daily loads, among all or those given, that have not been added yet."""
         fresh = (
-            timed(rides.where("licenseid IS NOT NULL"), "dropoff")
-            .groupBy(utc_date("dropoff_s").alias("dropoff_date"))
-            .agg(F.expr("count(*) AS rides"), F.hll_sketch_agg(_hashed("licenseid"), SKETCH_BITS).alias("sketch"))
-            .withColumn("is_fresh", F.lit(True))
+            timed(pending_deliveries(rides, self.summaries, loads), "dropoff")
+            .where("licenseid IS NOT NULL")
+            .groupBy("load_date", utc_date("dropoff_s").alias("dropoff_date"))
+            .agg(F.count("*").alias("rides"), F.hll_sketch_agg(_hashed("licenseid"), SKETCH_BITS).alias("sketch"))
         )
-        merged = (
-            fresh.unionByName(self.summaries.read(), allowMissingColumns=True)
-            .groupBy("dropoff_date")
-            .agg(*map(F.expr, ("sum(rides) AS rides", "hll_union_agg(sketch) AS sketch", "any(is_fresh) AS changed")))
-        )
-        self.summaries.upsert(merged.where("changed"), label)
+        apply_loads(self.summaries, fresh)
 
     def between(self, first: date, last: date) -> int:
         """The estimated number of drivers active from the first date to the last, inclusive."""
         days = self.summaries.read().where(F.col("dropoff_date").between(first, last))
-        return days.selectExpr("hll_sketch_estimate(hll_union_agg(sketch, true))").first()[0]
+        return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", allowDifferentLgConfigK=True))).first()[0]
 
-    def rolling(self, span: timedelta = timedelta(days=7)) -> DataFrame:
-        """Per date with rides: its rides, its drivers, and the drivers of the span that ends with it."""
-        reach = f"explode(sequence(0, {span.days - 1})) AS days_ago"
+    def rolling(self, days: int = 7) -> DataFrame:
+        """Per date with rides: its rides, its drivers, and the drivers of so many days up to it."""
+        is_own = F.col("days_ago") == 0
         return (
             self.summaries.read()
-            .selectExpr("*", reach)
-            .groupBy(F.expr("date_add(dropoff_date, days_ago) AS dropoff_date"))
+            .withColumn("days_ago", F.explode(F.lit(list(range(days)))))
+            .groupBy(F.date_add("dropoff_date", "days_ago").alias("dropoff_date"))
             .agg(
-                F.expr("max(rides) FILTER (WHERE days_ago = 0) AS rides"),
-                F.expr("max(hll_sketch_estimate(sketch)) FILTER (WHERE days_ago = 0) AS drivers"),
-                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch)) AS drivers_{span.days}d"),
+                F.max(F.when(is_own, F.col("rides"))).alias("rides"),
+                F.max(F.when(is_own, F.hll_sketch_estimate("sketch"))).alias("drivers"),
+                F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"drivers_{days}d"),
             )
             .where("rides IS NOT NULL")
         )
 
 
-def approx_rolling_drivers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def _hashed(name: str) -> Column:
+    """Sketches skip empty text, so they are fed a hash of the id. Null stays null."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+
+def approx_taxis_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many different taxis and drivers serve each drop-off cell."""
+    return fleet_per_area(read_rides(spark, data_dir))
+
+
+def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median, 90th and 99th percentile of the total paid in each pick-up cell."""
+    return total_quantiles(read_rides(spark, data_dir))
+
+
+def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the routes that carry a large share of all rides, with approximate counts."""
+    return heavy_routes(read_rides(spark, data_dir))
+
+
+def approx_rolling_drivers(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: Sequence[date] | None = None
+) -> DataFrame:
     """Estimate the drivers active on each date and in the seven days up to it, from stored daily sketches."""
     drivers = DailyDrivers(spark, folder)
-    drivers.add(read_rides(spark, data_dir), "history")
+    drivers.add(read_rides(spark, data_dir), loads)
     return drivers.rolling()
-
-
-def _hashed(name: str):
-    """Sketches skip empty text, so they are fed a hash of the id. Null stays null."""
-    return F.expr(f"CASE WHEN {name} IS NOT NULL THEN xxhash64({name}) END")

@@ -1,22 +1,49 @@
-"""Loading the CSV, Avro and all-text feeds, comparing feeds, and joining them into one table."""
-
-from functools import reduce
+"""Loading the CSV, Avro and all-text feeds, and checking the CSV files against the raw topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import epoch_millis
-from curbflow.schemas import COMPACT_COLUMNS, COMPACT_RIDE, RIDE, RIDE_COLUMNS, subset
+from curbflow.schemas import RIDE, RIDE_COLUMNS, subset
 from curbflow.scratch import job_folder, materialize
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.avro_messages import decode_avro
-from curbflow.sources.csv_lines import good_lines, parse_compact_lines, parse_lines, read_lines, timed_rides
-from curbflow.sources.json_messages import decode_json, json_objects
+from curbflow.sources.csv_lines import accepted_rides, parse_compact_lines, parse_lines, read_lines
+from curbflow.sources.json_messages import json_objects
+from curbflow.sources.quarantine import keep_unreadable_payloads, unreadable_messages
 from curbflow.sources.tables import read_table
 from curbflow.sources.text_records import type_text_records
 
-# Most trusted first.
-FEEDS = ("json", "csv", "strings", "compact")
+
+def feed_differences(csv_lines: DataFrame, raw_messages: DataFrame) -> DataFrame:
+    """The rides on which a log of CSV lines and the raw topic disagree.
+
+    A ride is `lost` without a message, `unexpected` without a line, or else may differ in `count` or
+    in its largest `total`. Both sides go through one aggregation, so nothing has to be joined.
+    """
+    key = ["medallion", "licenseid", "pickuptime"]
+    lines = parse_lines(csv_lines.distinct()).where("verdict = 'ok'")
+    messages = json_objects(raw_messages, subset(RIDE, "medallion", "licenseId", "pickUpTime", "total"))
+    in_csv, total = F.col("in_csv"), F.col("total")
+    difference = (
+        F.when(F.col("messages") == 0, "lost")
+        .when(F.col("csv_lines") == 0, "unexpected")
+        .when(F.col("csv_lines") != F.col("messages"), "count")
+        .when(~F.equal_null("csv_total", "topic_total"), "total")
+    )
+    return (
+        lines.select(*key, total, F.lit(True).alias("in_csv"))
+        .unionByName(messages.select(*key, total, F.lit(False).alias("in_csv")))
+        .where("medallion != '' AND licenseid != '' AND pickuptime != ''")
+        .groupBy(*key)
+        .agg(
+            F.count_if(in_csv).alias("csv_lines"),
+            F.count_if(~in_csv).alias("messages"),
+            F.max(F.when(in_csv, total)).alias("csv_total"),
+            F.max(F.when(~in_csv, total)).alias("topic_total"),
+        )
+        .select(*key, difference.alias("difference"), "csv_lines", "messages")
+        .where("difference IS NOT NULL")
+    )
 
 
 def load_csv_rides(
@@ -28,21 +55,19 @@ def load_csv_rides(
     """
     judged = parse_compact_lines(read_lines(spark, csv_folder, line_end=line_end))
     if strict:
-        return timed_rides(judged, strict=True)
-    judged = materialize(judged.withColumn("line_text", F.expr("CASE WHEN verdict != 'ok' THEN line_text END")))
+        return accepted_rides(judged, strict=True)
+    judged = materialize(judged)
     refused = judged.where("verdict != 'ok'").select("file_name", "line_text", "verdict")
     publish_table(refused, f"{job_folder(spark, folder)}/quarantine")
-    return timed_rides(judged)
+    return accepted_rides(judged)
 
 
 def decode_avro_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Decode the Avro topic into typed rides; a broken message gives a row of nulls and is quarantined."""
-    decoded = decode_avro(read_table(spark, data_dir, "avro_messages"))
-    decoded = materialize(decoded.withColumn("payload", F.expr("CASE WHEN NOT readable THEN payload END")))
-    broken = decoded.where("NOT readable").select("msg_offset", "arrived_at", "payload")
-    publish_table(broken, f"{job_folder(spark, folder)}/quarantine")
-    rides = decoded.selectExpr("msg_offset", "readable AS decoded", *RIDE_COLUMNS)
-    return rides.withColumn("trip_time_in_secs", F.expr("bigint(trip_time_in_secs)"))
+    decoded = materialize(keep_unreadable_payloads(decode_avro(read_table(spark, data_dir, "avro_messages"))))
+    publish_table(unreadable_messages(decoded), f"{job_folder(spark, folder)}/quarantine")
+    rides = decoded.select("msg_offset", F.col("readable").alias("decoded"), *RIDE_COLUMNS)
+    return rides.withColumn("trip_time_in_secs", F.col("trip_time_in_secs").cast("bigint"))
 
 
 def type_string_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,90 +76,5 @@ def type_string_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_csv_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rides on which the CSV files and the raw topic disagree.
-
-    A ride is `lost` without a message, `unexpected` without a line, or else may differ in `count` or
-    in its largest `total`. Both sides go through one aggregation, so nothing has to be joined.
-    """
-    key = ["medallion", "licenseid", "pickuptime"]
-    lines = good_lines(read_table(spark, data_dir, "ride_csv_lines"))
-    fields = subset(RIDE, "medallion", "licenseId", "pickUpTime", "total")
-    messages = json_objects(read_table(spark, data_dir, "raw_messages"), fields)
-    difference = """
-        CASE WHEN messages = 0 THEN 'lost'
-             WHEN csv_lines = 0 THEN 'unexpected'
-             WHEN csv_lines != messages THEN 'count'
-             WHEN NOT csv_total <=> topic_total THEN 'total' END AS difference
-    """
-    return (
-        lines.selectExpr(*key, "total", "true AS in_csv")
-        .union(messages.selectExpr(*key, "total", "false AS in_csv"))
-        .where("medallion != '' AND licenseid != '' AND pickuptime != ''")
-        .groupBy(*key)
-        .agg(
-            F.expr("count_if(in_csv) AS csv_lines"),
-            F.expr("count_if(NOT in_csv) AS messages"),
-            F.expr("max(total) FILTER (WHERE in_csv) AS csv_total"),
-            F.expr("max(total) FILTER (WHERE NOT in_csv) AS topic_total"),
-        )
-        .selectExpr(*key, difference, "csv_lines", "messages")
-        .where("difference IS NOT NULL")
-    )
-
-
-def unify_ride_feeds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Combine the JSON, CSV, all-text and compact feeds into the table `rides`, with each ride once.
-
-    A ride is its taxi, driver and pick-up instant. The table keeps its latest record from the most
-    trusted feed that has it. Records that are unreadable or lack part of the key go to `quarantine`.
-    """
-    folder = job_folder(spark, folder)
-    fields = subset(RIDE, *COMPACT_RIDE.names)
-    lines = parse_lines(read_table(spark, data_dir, "ride_csv_lines").distinct())
-    texts = type_text_records(read_table(spark, data_dir, "string_records"))
-    feeds = {
-        "json": _as_records(decode_json(read_table(spark, data_dir, "raw_messages"), fields)),
-        "csv": _as_records(lines, "verdict = 'ok'", "line_no", "concat_ws(': ', file_name, line_text)"),
-        "strings": _as_records(texts, "true", "0L", f"to_json(struct({', '.join(COMPACT_COLUMNS)}))"),
-        "compact": _as_records(decode_json(read_table(spark, data_dir, "compact_messages"), COMPACT_RIDE)),
-    }
-    ranked = [feeds[feed].selectExpr("*", f"'{feed}' AS feed", f"{rank} AS rank") for rank, feed in enumerate(FEEDS)]
-    records = materialize(reduce(DataFrame.unionByName, ranked))
-
-    rejected = records.where("fault IS NOT NULL").select("feed", "position", "fault", "record")
-    publish_table(rejected, f"{folder}/quarantine")
-
-    key, details = COMPACT_COLUMNS[:3], COMPACT_COLUMNS[3:]
-    rides = (
-        records.where("fault IS NULL")
-        .groupBy(*key)
-        .agg(
-            F.expr(f"max(struct(-rank, position, feed, {', '.join(details)})) AS best"),
-            F.expr("bit_count(bit_or(shiftleft(1, rank))) AS feeds"),
-            F.expr("count(*) AS records"),
-        )
-        .select(*key, *(f"best.{name}" for name in details), "best.feed", "feeds", "records")
-    )
-    stored = publish_table(rides, f"{folder}/rides")
-    return stored.selectExpr("medallion", "licenseid", "pickuptime AS pickup_ms", "feed", "feeds", "records")
-
-
-def _as_records(
-    feed: DataFrame,
-    readable: str = "readable",
-    position: str = "msg_offset",
-    record: str = "make_valid_utf8(string(payload))",
-) -> DataFrame:
-    """A feed's rows as compact rides with their `position`, and for unusable ones a `fault` and `record`."""
-    has_text_times = dict(feed.dtypes)["pickuptime"] == "string"
-    feed = feed.selectExpr(*COMPACT_COLUMNS, f"{readable} AS readable", f"{position} AS position", f"{record} AS record")
-    if has_text_times:
-        feed = feed.withColumns({name: epoch_millis(name) for name in ("pickuptime", "dropofftime")})
-    fault = """
-        CASE WHEN NOT readable THEN 'unreadable'
-             WHEN (medallion != '' AND licenseid != '') IS NOT TRUE THEN 'no_id'
-             WHEN pickuptime IS NULL THEN 'bad_time' END
-    """
-    return feed.withColumn("fault", F.expr(fault)).selectExpr(
-        *COMPACT_COLUMNS, "position", "fault", "CASE WHEN fault IS NOT NULL THEN record END AS record"
-    )
+    """List the rides that were lost, added, repeated or changed between the CSV files and the raw topic."""
+    return feed_differences(read_table(spark, data_dir, "ride_csv_lines"), read_table(spark, data_dir, "raw_messages"))

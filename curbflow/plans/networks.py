@@ -1,93 +1,111 @@
 """Rides as networks: of cells linked by routes, of adjoining busy cells, and of taxis and their drivers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.geo import BOX_CELLS, cells_around
-from curbflow.operators.cell_graphs import communities, shortest_paths, walker_shares
+from curbflow.operators.cell_graphs import shortest_paths, walker_shares
+from curbflow.operators.communities import communities
 from curbflow.operators.components import connected_components
-from curbflow.operators.quantiles import percentile, rank_histogram
-from curbflow.operators.rides import placed, timed
-from curbflow.plans.routes import ROUTE
+from curbflow.operators.quantiles import percentile, rank_values
+from curbflow.operators.rides import ROUTE, placed, timed
 from curbflow.scratch import cut_lineage, materialize
 from curbflow.sources.tables import read_rides
 
 
-def area_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank cells by the share of time that a traveller who keeps following rides would spend in them."""
-    shares = walker_shares(_route_counts(placed(read_rides(spark, data_dir))))
-    return shares.toDF("cell", "departures", "arrivals", "score")
+def flow_ranks(rides: DataFrame) -> DataFrame:
+    """Each cell's `departures`, `arrivals` and `score`: its PageRank in the graph of rides."""
+    return walker_shares(_route_counts(placed(rides))).toDF("cell", "departures", "arrivals", "score")
 
 
-def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the cells into districts within which rides tend to stay, each named after its lowest cell."""
-    rides = placed(read_rides(spark, data_dir)).where("pickup_cell != dropoff_cell")
-    return communities(_route_counts(rides)).selectExpr(
-        "cell", "degree AS ride_ends", "min(cell) OVER (PARTITION BY community) AS district_id"
-    )
+def districts(rides: DataFrame) -> DataFrame:
+    """Each cell's `ride_ends` and its community in the graph of rides, named after its lowest cell."""
+    cells = communities(_route_counts(placed(rides).where("pickup_cell != dropoff_cell")))
+    district_id = F.min("cell").over(Window.partitionBy("community"))
+    return cells.select("cell", F.col("degree").alias("ride_ends"), district_id.alias("district_id"))
 
 
-def travel_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the shortest time from the busiest pick-up cell to every cell, over routes at their median duration."""
-    histogram = (
-        timed(placed(read_rides(spark, data_dir)))
-        .where("pickup_cell != dropoff_cell AND dropoff_s > pickup_s")
-        .groupBy(*ROUTE, F.expr("dropoff_s - pickup_s AS secs"))
-        .count()
+def _route_counts(rides: DataFrame) -> DataFrame:
+    return rides.groupBy(*ROUTE).count().toDF("source", "target", "weight")
+
+
+def hub_travel_times(rides: DataFrame) -> DataFrame:
+    """The shortest time from the cell with most pick-ups to every cell, over routes at their median duration."""
+    trips = (
+        timed(placed(rides))
+        .withColumn("secs", F.col("dropoff_s") - F.col("pickup_s"))
+        .where("pickup_cell != dropoff_cell AND secs > 0")
     )
     legs = materialize(
-        rank_histogram(histogram, ROUTE, "secs")
-        .groupBy(*ROUTE)
-        .agg(percentile("secs", 50), F.sum("count"))
-        .toDF("source", "target", "weight", "rides")
+        rank_values(trips, ROUTE, "secs")
+        .groupBy(F.col("pickup_cell").alias("source"), F.col("dropoff_cell").alias("target"))
+        .agg(percentile("secs", 50).alias("weight"), F.sum("count").alias("rides"))
     )
-    pickups = legs.groupBy(F.expr("source AS cell")).agg(F.expr("sum(rides) AS rides"))
+    pickups = legs.groupBy(F.col("source").alias("cell")).agg(F.sum("rides").alias("rides"))
     hub = cut_lineage(pickups.orderBy(F.desc("rides"), "cell").limit(1).select("cell"))
-    return shortest_paths(legs, hub).select("cell", hub.scalar().alias("hub"), F.expr("cost AS travel_secs"), "legs")
+    paths = shortest_paths(legs, hub)
+    return paths.select("cell", hub.scalar().alias("hub"), F.col("cost").alias("travel_secs"), "legs")
 
 
-def hot_spot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge adjoining cells with at least the mean number of drop-offs into regions of any shape."""
-    counts = placed(read_rides(spark, data_dir), "dropoff").groupBy("dropoff_cell").count()
-    counts = cut_lineage(counts.toDF("cell", "dropoffs"))
-    least = counts.selectExpr("(sum(dropoffs) + count(*) - 1) div greatest(count(*), 1)").scalar()
-    busy = counts.where(F.col("dropoffs") >= least)
+def busy_regions(rides: DataFrame) -> DataFrame:
+    """The cells with at least the mean number of drop-offs, each with the region of such cells that it adjoins."""
+    counts = cut_lineage(placed(rides, "dropoff").groupBy("dropoff_cell").count().toDF("cell", "dropoffs"))
+    mean_rounded_up = counts.selectExpr("(sum(dropoffs) + count(*) - 1) div greatest(count(*), 1)").scalar()
+    busy = counts.where(F.col("dropoffs") >= mean_rounded_up)
     # Every cell is around itself, so a lone one becomes a region too.
-    around = busy.select(F.expr("cell AS a"), F.explode(cells_around("cell", BOX_CELLS)).alias("b"))
+    around = busy.select(F.col("cell").alias("a"), F.explode(cells_around("cell", BOX_CELLS)).alias("b"))
     adjoining = around.where("a <= b").join(busy.selectExpr("cell AS b"), "b", "left_semi")
-    regions = connected_components(adjoining).withColumnRenamed("node", "cell")
-    return busy.join(regions, "cell").selectExpr(
+    region = Window.partitionBy("component")
+    return busy.join(connected_components(adjoining).withColumnRenamed("node", "cell"), "cell").select(
         "cell",
         "dropoffs",
-        "min(cell) OVER (PARTITION BY component) AS region_id",
-        "count(*) OVER (PARTITION BY component) AS region_cells",
-        "sum(dropoffs) OVER (PARTITION BY component) AS region_dropoffs",
+        F.min("cell").over(region).alias("region_id"),
+        F.count("*").over(region).alias("region_cells"),
+        F.sum("dropoffs").over(region).alias("region_dropoffs"),
     )
 
 
-def driver_taxi_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover fleets: the groups of taxis and drivers that are linked, however indirectly, by who drove what."""
-    links = (
-        read_rides(spark, data_dir)
-        .where("medallion != '' AND licenseid != ''")
-        .selectExpr("concat('t', medallion) AS a", "concat('d', licenseid) AS b")
-        .distinct()
-    )
+def pools(rides: DataFrame) -> DataFrame:
+    """Each taxi and driver with the pool of all those that it is linked to, however indirectly, by who drove what."""
+    taxi, driver = F.concat(F.lit("t"), "medallion"), F.concat(F.lit("d"), "licenseid")
+    links = rides.where("medallion != '' AND licenseid != ''").select(taxi.alias("a"), driver.alias("b")).distinct()
     members = materialize(
-        connected_components(links).selectExpr(
-            "component", "if(startswith(node, 't'), 'taxi', 'driver') AS kind", "substr(node, 2) AS member_id"
+        connected_components(links).select(
+            "component",
+            F.when(F.col("node").startswith("t"), "taxi").otherwise("driver").alias("kind"),
+            F.substr("node", F.lit(2)).alias("member_id"),
         )
     )
     # One pool may hold most members, so pools are joined back, where skew can be split, and not windowed.
-    pools = materialize(
-        members.groupBy("component").agg(
-            F.expr("min(member_id) FILTER (WHERE kind = 'taxi') AS pool_id"),
-            F.expr("count_if(kind = 'taxi') AS pool_taxis"),
-            F.expr("count_if(kind = 'driver') AS pool_drivers"),
-        )
+    is_taxi = F.col("kind") == "taxi"
+    sizes = members.groupBy("component").agg(
+        F.min(F.when(is_taxi, F.col("member_id"))).alias("pool_id"),
+        F.count_if(is_taxi).alias("pool_taxis"),
+        F.count_if(~is_taxi).alias("pool_drivers"),
     )
-    return members.join(pools, "component").drop("component")
+    return members.join(materialize(sizes), "component").drop("component")
 
 
-def _route_counts(rides: DataFrame) -> DataFrame:
-    return rides.groupBy(*ROUTE).count().toDF("source", "target", "weight")
+def area_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank cells by the share of time that a traveller who keeps following rides would spend in them."""
+    return flow_ranks(read_rides(spark, data_dir))
+
+
+def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the cells into districts within which rides tend to stay."""
+    return districts(read_rides(spark, data_dir))
+
+
+def travel_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the shortest travel time from the busiest pick-up cell to every cell that rides lead to."""
+    return hub_travel_times(read_rides(spark, data_dir))
+
+
+def hot_spot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge adjoining busy drop-off cells into regions of any shape."""
+    return busy_regions(read_rides(spark, data_dir))
+
+
+def driver_taxi_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover fleets: the groups of taxis and drivers that are linked by who drove what."""
+    return pools(read_rides(spark, data_dir))

@@ -1,136 +1,144 @@
-"""How good the incoming data is: faults, drifting schemas, column profiles, order and lag."""
+"""How good the incoming data is: faulty rides and meters, drifting schemas and column profiles."""
+
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.evaluation import once
+from curbflow.functions.columns import names_that_apply, once
 from curbflow.functions.geo import in_box
-from curbflow.functions.json_text import is_object, member_kinds
+from curbflow.functions.json_text import is_object, kind_of, members, tag_strings
 from curbflow.functions.numbers import finite, is_finite
 from curbflow.functions.text import has_content, is_well_formed_id
-from curbflow.functions.times import HOUR, floor_to, is_valid_time
-from curbflow.operators.ordered import OrderedGroups, max_before
-from curbflow.operators.quantiles import percentile, rank_histogram
-from curbflow.operators.rides import timed
-from curbflow.schemas import RIDE, RIDE_COLUMNS, is_text
-from curbflow.scratch import job_folder
+from curbflow.functions.times import is_valid_time
+from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT
+from curbflow.schemas import RIDE, is_text
+from curbflow.scratch import job_folder, materialize
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides, read_table
 
 TOTAL_PARTS = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount")
 TOTAL_TOLERANCE = 0.01
 
+# A meter is suspect if its fault rate is above the fleet's by this many standard deviations.
+SUSPECT_Z = 3.0
+
 
-def ride_faults() -> Column:
-    """The names of the checks that a ride fails, as an array."""
+def ride_faults() -> dict[str, Column]:
+    """The conditions under which a ride has each fault. Null means that it does not."""
     valid_times = is_valid_time("pickuptime") & is_valid_time("dropofftime")
-    in_city = in_box("pickuplon", "pickuplat") & in_box("dropofflon", "dropofflat")
-    parts = " + ".join(f"double({part})" for part in TOTAL_PARTS)
-    failed = {
+    in_city = in_box(*PICKUP_POINT) & in_box(*DROPOFF_POINT)
+    parts = reduce(add, (F.col(part).cast("double") for part in TOTAL_PARTS))
+    return {
         "bad_id": ~(is_well_formed_id("medallion") & is_well_formed_id("licenseid")),
         "bad_time": ~valid_times,
         # Valid times sort as text just as they do in time.
-        "backwards": F.expr("dropofftime < pickuptime") & valid_times,
+        "backwards": (F.col("dropofftime") < F.col("pickuptime")) & valid_times,
         "outside_box": ~in_city.eqNullSafe(True),
-        "bad_total": ~is_finite("total") | F.expr("total < 0"),
-        "total_mismatch": finite(f"abs(double(total) - ({parts}))") > TOTAL_TOLERANCE,
+        "bad_total": ~is_finite("total") | (F.col("total") < 0),
+        "total_mismatch": F.abs(finite(F.col("total") - parts)) > TOTAL_TOLERANCE,
     }
-    names = F.array(*(F.when(condition, name) for name, condition in failed.items()))
-    return F.array_except(names, F.expr("array(string(NULL))"))
 
 
-def validate_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Split the rides into the tables `clean` and `quarantine`, and list every fault found."""
-    folder = job_folder(spark, folder)
-    rides = read_rides(spark, data_dir)
-    judged = rides.withColumn("faults", once(ride_faults()))
-    clean = publish_table(judged.where("size(faults) = 0").drop("faults"), f"{folder}/clean")
-    quarantined = publish_table(judged.where("size(faults) > 0"), f"{folder}/quarantine")
-    stored, given = clean.select().union(quarantined.select()).count(), rides.count()
-    if stored != given:
-        raise RuntimeError(f"{given} rides were checked but {stored} were stored")
-    return quarantined.selectExpr("msg_offset", "explode(faults) AS fault")
+def _has_any(faults: dict[str, Column]) -> Column:
+    return reduce(or_, faults.values()).eqNullSafe(True)
 
 
-def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which top-level keys and kinds of value the raw topic carries, against the declared schema."""
-    declared_kinds = ", ".join(f"'{field.name}', '{'string' if is_text(field) else 'number'}'" for field in RIDE)
-    last_of_each_key = """
-        CASE WHEN size(array_distinct(members.name)) = size(members) THEN members
-             ELSE filter(members, (member, i) ->
-                      NOT array_contains(slice(members.name, i + 2, size(members)), member.name)) END
-    """
-    verdict = """
-        CASE WHEN declared IS NULL THEN 'unknown_key'
-             WHEN json_kind IN ('null', declared) THEN 'ok' ELSE 'wrong_kind' END
-    """
+def split_by_faults(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean rides, and the others with the array of their `faults`."""
+    faults = ride_faults()
+    is_faulty = _has_any(faults)
+    return rides.where(~is_faulty), rides.where(is_faulty).withColumn("faults", names_that_apply(faults))
+
+
+def meter_fault_rates(rides: DataFrame) -> DataFrame:
+    """Per taxi: its share of faulty rides, and by how many standard deviations that exceeds the fleet's."""
+    taxis = materialize(
+        rides.where("medallion IS NOT NULL")
+        .groupBy("medallion")
+        .agg(F.count("*").alias("rides"), F.count_if(_has_any(ride_faults())).alias("faulty_rides"))
+    )
+    rate, fleet_rate = F.col("fault_rate"), F.col("fleet_rate")
     return (
-        read_table(spark, data_dir, "raw_messages")
-        .where(is_object("payload"))
-        .select("arrived_at", once(member_kinds("payload")).alias("members"))
-        .selectExpr("arrived_at", f"inline({last_of_each_key}) AS (field_name, json_kind)")
-        .groupBy("field_name", "json_kind")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("min(arrived_at) AS first_seen"),
-            F.expr("max(arrived_at) AS last_seen"),
-        )
-        .withColumn("declared", F.expr(f"try_element_at(map({declared_kinds}), field_name)"))
-        .withColumn("verdict", F.expr(verdict))
-        .drop("declared")
+        taxis.withColumn("fault_rate", F.col("faulty_rides") / F.col("rides"))
+        .withColumn("fleet_rate", taxis.agg(F.sum("faulty_rides") / F.sum("rides")).scalar())
+        .withColumn("z_score", F.try_divide(rate - fleet_rate, F.sqrt(fleet_rate * (1 - fleet_rate) / F.col("rides"))))
+        .withColumn("is_suspect", (F.col("z_score") > SUSPECT_Z).eqNullSafe(True))
     )
 
 
-def profile_string_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column of the all-text records: nulls, blanks, distinct values, length, commonest value."""
-    records = read_table(spark, data_dir, "string_records")
-    counts = records.unpivot([], RIDE_COLUMNS, "column_name", "value").groupBy("column_name", "value").count()
-    every_column = spark.range(1).select(F.explode(F.lit(RIDE_COLUMNS)), F.expr("string(NULL)"), F.expr("0L"))
+def schema_drift(messages: DataFrame) -> DataFrame:
+    """Each top-level key and JSON kind that messages carry, with a `verdict` against the declared ride schema."""
+    declared_kinds = [(field.name, "string" if is_text(field) else "number") for field in RIDE]
+    declared = F.try_element_at(F.map_from_arrays(*(F.lit(list(part)) for part in zip(*declared_kinds))), "field_name")
+    verdict = (
+        F.when(declared.isNull(), "unknown_key")
+        .when(F.col("json_kind").isin(F.lit("null"), declared), "ok")
+        .otherwise("wrong_kind")
+    )
     return (
-        counts.union(every_column)
-        .withColumn("blank", F.expr("value IS NOT NULL") & ~has_content("value"))
-        .groupBy("column_name")
+        messages.where(is_object("payload"))
+        .withColumn("members", once(members(tag_strings("payload"))))
+        .select("arrived_at", F.inline(_last_of_each_key(F.col("members"))))
+        .groupBy("key", kind_of("value").alias("json_kind"))
         .agg(
-            F.expr("sum(if(value IS NULL, count, 0)) AS null_values"),
-            F.expr("sum(if(blank, count, 0)) AS blank_values"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("max(length(value)) AS max_length"),
-            F.expr("min_by(value, struct(-count, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
-            F.expr("max(if(value IS NULL, 0, count)) AS top_count"),
+            F.count("*").alias("messages"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
         )
+        .withColumn("field_name", F.substr("key", F.lit(2)))
+        .select("field_name", "json_kind", "messages", "first_seen", "last_seen", verdict.alias("verdict"))
     )
 
 
-def out_of_order_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rides that ended before one delivered earlier, and how far they are behind."""
-    rides = timed(read_rides(spark, data_dir), "dropoff").select("msg_offset", "dropoff_s")
-    return (
-        OrderedGroups(rides, [], ["msg_offset"])
-        .annotate(high_water_s=max_before("dropoff_s"))
-        .where("dropoff_s < high_water_s")
-        .selectExpr(
-            "msg_offset",
-            "timestamp_seconds(dropoff_s) AS dropoff_at",
-            "timestamp_seconds(high_water_s) AS high_water",
-            "high_water_s - dropoff_s AS seconds_behind",
-        )
-    )
+def _last_of_each_key(entries: Column) -> Column:
+    keys = entries["key"]
+    last_ones = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 
 
-def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact percentiles, per hour of arrival, of the time from drop-off to arrival in the topic."""
-    lags = timed(read_rides(spark, data_dir), "dropoff").select(
-        floor_to("unix_seconds(arrived_at)", HOUR).alias("hour_s"),
-        F.expr("unix_millis(arrived_at) - 1000 * dropoff_s AS lag_ms"),
-    )
+def column_profiles(records: DataFrame) -> DataFrame:
+    """One row per column of a table of text: its nulls, blanks, distinct values, length and commonest value."""
+    counts = records.unpivot([], records.columns, "column_name", "value").groupBy("column_name", "value").count()
+    every_column = records.sparkSession.tvf.explode(F.lit(records.columns)).toDF("column_name")
+    value, count = F.col("value"), F.col("count")
     return (
-        rank_histogram(lags.groupBy("hour_s", "lag_ms").count(), ["hour_s"], "lag_ms")
-        .groupBy(F.timestamp_seconds("hour_s").alias("hour_start"))
+        counts.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
         .agg(
-            F.expr("sum(count) AS rides"),
-            percentile("lag_ms", 50).alias("p50_lag_ms"),
-            percentile("lag_ms", 99).alias("p99_lag_ms"),
-            F.expr("max(lag_ms) AS max_lag_ms"),
-            F.expr("sum(if(lag_ms > 60000, count, 0)) AS over_minute"),
+            F.sum(F.when(value.isNull(), count)).alias("null_values"),
+            F.sum(F.when(value.isNotNull() & ~has_content(value), count)).alias("blank_values"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+            F.min_by(value, F.when(value.isNotNull(), F.struct(-count, value))).alias("top_value"),
+            F.max(F.when(value.isNotNull(), count)).alias("top_count"),
         )
+        .fillna(0, ["null_values", "blank_values", "top_count"])
     )
+
+
+def validate_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Split the rides into the tables `clean` and `quarantine`, and list every fault found."""
+    folder = job_folder(spark, folder)
+    rides = read_rides(spark, data_dir)
+    clean, faulty = split_by_faults(rides)
+    clean, faulty = publish_table(clean, f"{folder}/clean"), publish_table(faulty, f"{folder}/quarantine")
+    if (stored := clean.count() + faulty.count()) != (given := rides.count()):
+        raise RuntimeError(f"{given} rides were checked but {stored} were stored")
+    return faulty.select("msg_offset", F.explode("faults").alias("fault"))
+
+
+def find_faulty_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each taxi's share of faulty rides with the fleet's, to show which meters to inspect."""
+    return meter_fault_rates(read_rides(spark, data_dir))
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which keys and kinds of value the raw topic really carries, against the declared schema."""
+    return schema_drift(read_table(spark, data_dir, "raw_messages"))
+
+
+def profile_string_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each column of the all-text records before they are typed."""
+    return column_profiles(read_table(spark, data_dir, "string_records"))

@@ -1,18 +1,18 @@
-"""Row-by-row jobs on the ride table: locating, formatting, extracting, enriching and SQL access."""
+"""Row-by-row work on the ride table: locating, formatting, extracting, enriching and SQL access."""
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from curbflow.catalog import run_sql
 from curbflow.functions.geo import cell_centre, cell_id, in_box
 from curbflow.functions.numbers import float_text
-from curbflow.operators.loads import arrival_date
+from curbflow.operators.loads import arrival_date, arrived_on
 from curbflow.operators.rides import compact_rides, enrichment_columns, placed, ride_ends
-from curbflow.schemas import COMPACT_RIDE, ENRICHED
+from curbflow.schemas import COMPACT_COLUMNS, COMPACT_RIDE, ENRICHED
 from curbflow.scratch import job_folder
 from curbflow.sinks.records import bind
 from curbflow.sinks.tables import Table, publish_table
@@ -31,27 +31,36 @@ RIDES_PER_AREA = """
 BACKFILL_TIME = datetime(2024, 3, 12, 6, 0, 0, 123789, tzinfo=UTC)
 
 
-def locate_ride_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for both ends of every ride whether it is in the city, and give its cell and that cell's centre."""
-    ends = ride_ends(read_rides(spark, data_dir), "msg_offset")
-    located = ends.select(
+def located_ends(rides: DataFrame) -> DataFrame:
+    """Both ends of every ride: whether it is `in_box`, its `cell`, and the centre of that cell."""
+    located = ride_ends(rides, "msg_offset").select(
         "msg_offset", "ride_end", in_box("lon", "lat").alias("in_box"), cell_id("lon", "lat").alias("cell")
     )
     return located.withColumns(cell_centre("cell"))
 
 
-def format_ride_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each ride with valid times as `[medallion,licenseId,...,total]`, the form used in logs."""
+def ride_text() -> Column:
+    """A compact ride as `[medallion,licenseId,...,total]`, with nulls written out."""
     values = [
-        float_text(field.name.lower()) if field.dataType == FloatType() else F.expr(f"string({field.name.lower()})")
-        for field in COMPACT_RIDE
+        float_text(name) if field.dataType == FloatType() else F.col(name).cast("string")
+        for name, field in zip(COMPACT_COLUMNS, COMPACT_RIDE)
     ]
-    text = F.concat(F.lit("["), F.array_join(F.array(*values), ",", "null"), F.lit("]"))
-    return compact_rides(read_rides(spark, data_dir), "msg_offset").select("msg_offset", text.alias("ride_text"))
+    return F.concat(F.lit("["), F.array_join(F.array(*values), ",", "null"), F.lit("]"))
+
+
+def locate_ride_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for both ends of every ride whether it is in the city, and give its cell and that cell's centre."""
+    return located_ends(read_rides(spark, data_dir))
+
+
+def format_ride_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each ride with valid times in the bracketed text form used in logs."""
+    rides = compact_rides(read_rides(spark, data_dir), "msg_offset")
+    return rides.select("msg_offset", ride_text().alias("ride_text"))
 
 
 def extract_city_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the rides that start and end in the city, at valid times, as a table of compact rides."""
+    """Store the rides that start and end in the city, at valid times, as the table `city_rides` of compact rides."""
     rides = compact_rides(placed(read_rides(spark, data_dir)), "msg_offset")
     return publish_table(rides, f"{job_folder(spark, folder)}/city_rides")
 
@@ -73,10 +82,11 @@ def enrich_rides_backfill(
     Records are filed by arrival date. With `dates`, only those are rebuilt and the rest are kept.
     """
     schema = f"msg_offset bigint, arrival_date date, {ENRICHED.toDDL()}"
-    table = Table(spark, f"{job_folder(spark, folder)}/enriched", schema, "arrival_date", file_format="json")
-    rides = read_rides(spark, data_dir).withColumn("arrival_date", arrival_date())
+    table = Table(spark, f"{job_folder(spark, folder)}/enriched", schema, by_day="arrival_date", file_format="json")
+    rides = read_rides(spark, data_dir)
     if dates is not None:
-        rides = rides.where(F.col("arrival_date").isin(list(dates)))
-    records = rides.select("msg_offset", "arrival_date", *bind(rides, enrichment_columns(moment), ENRICHED))
+        rides = rides.where(arrived_on(dates))
+    fields = bind(rides, enrichment_columns(moment), ENRICHED)
+    records = rides.select("msg_offset", arrival_date().alias("arrival_date"), *fields)
     table.replace(records, days=table.days() if dates is None else dates)
     return table.read().toDF("msg_offset", "arrival_date", "medallion", "stamped_at", "area")

@@ -1,86 +1,90 @@
-"""What rides between two cells take and cost, and how fast traffic moves."""
+"""What rides between two cells take and cost, and how fast traffic moves. All medians are exact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quotient
 from curbflow.functions.numbers import finite, is_finite
-from curbflow.functions.times import hour_of_week
-from curbflow.operators.quantiles import percentile, rank_histogram
-from curbflow.operators.rides import placed, timed
+from curbflow.functions.times import HOUR, hour_of_week
+from curbflow.operators.quantiles import percentile, rank_histogram, rank_values
+from curbflow.operators.rides import ROUTE, placed, timed
 from curbflow.scratch import materialize
 from curbflow.sources.tables import read_rides
 
-ROUTE = ["pickup_cell", "dropoff_cell"]
 
-
-def route_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the origin-destination table: rides, share of the origin, median duration and mean total."""
+def origin_destination_table(rides: DataFrame) -> DataFrame:
+    """Per route: its rides, their share of those from its origin, their median duration and their mean total."""
     # Rides without a usable duration are filed under 0 seconds and carry no weight in the median.
-    histogram = (
-        placed(read_rides(spark, data_dir))
+    histogram = materialize(
+        placed(rides)
         .withColumn("total", finite("total"))
-        .groupBy(*ROUTE, F.expr("greatest(trip_time_in_secs, 0) AS secs"))
-        .agg(F.expr("count(*) AS rides"), F.expr("sum(total) AS sum_total"), F.expr("count(total) AS totals"))
+        .groupBy(*ROUTE, F.greatest("trip_time_in_secs", F.lit(0)).alias("secs"))
+        .agg(F.count("*").alias("rides"), F.sum("total").alias("sum_total"), F.count("total").alias("totals"))
     )
     return (
-        rank_histogram(histogram, ROUTE, "secs", weight="if(secs > 0, rides, 0)")
+        rank_histogram(histogram, ROUTE, "secs", weight=F.when(F.col("secs") > 0, F.col("rides")).otherwise(0))
         .groupBy(*ROUTE)
         .agg(
-            F.expr("sum(rides) AS rides"),
+            F.sum("rides").alias("rides"),
             percentile("secs", 50).alias("median_secs"),
-            F.expr("try_divide(sum(sum_total), sum(totals)) AS avg_total"),
+            F.try_divide(F.sum("sum_total"), F.sum("totals")).alias("avg_total"),
         )
-        .withColumn("origin_share", F.expr("rides / sum(rides) OVER (PARTITION BY pickup_cell)"))
+        .withColumn("origin_share", F.col("rides") / F.sum("rides").over(Window.partitionBy("pickup_cell")))
         .select(*ROUTE, "rides", "origin_share", "median_secs", "avg_total")
     )
 
 
-def route_fare_outliers(spark: SparkSession, data_dir: str, least_rides: int = 5) -> DataFrame:
-    """Flag fares above twice the median of their route, on routes with enough rides to judge by."""
-    rides = (
-        placed(read_rides(spark, data_dir))
-        .where("fare_amount > 0")
-        .where(is_finite("fare_amount"))
+def compared_fares(rides: DataFrame, least_rides: int = 5, factor: float = 2.0) -> DataFrame:
+    """Each fare beside the median of its route, on routes with enough rides to judge by."""
+    fares = (
+        placed(rides)
+        .where((F.col("fare_amount") > 0) & is_finite("fare_amount"))
         .select("msg_offset", *ROUTE, "fare_amount")
     )
-    # Stored first: adaptive execution splits a busy route's side of the join only between plain shuffles.
+    # Stored first: adaptive execution splits a busy route's fares only in a join of plain shuffles.
     routes = materialize(
-        rank_histogram(rides.groupBy(*ROUTE, "fare_amount").count(), ROUTE, "fare_amount")
-        .where(f"group_weight >= {least_rides}")
+        rank_values(fares, ROUTE, "fare_amount")
+        .where(F.col("group_weight") >= least_rides)
         .groupBy(*ROUTE)
-        .agg(F.expr("sum(count) AS route_rides"), percentile("fare_amount", 50).alias("median_fare"))
+        .agg(F.sum("count").alias("route_rides"), percentile("fare_amount", 50).alias("median_fare"))
     )
-    return rides.join(routes, ROUTE).selectExpr(
-        "msg_offset",
-        *ROUTE,
-        "route_rides",
-        "fare_amount",
-        "median_fare",
-        "fare_amount > 2 * double(median_fare) AS is_outlier",
+    is_outlier = F.col("fare_amount") > float(factor) * F.col("median_fare")
+    return fares.join(routes, ROUTE).select(
+        "msg_offset", *ROUTE, "route_rides", "fare_amount", "median_fare", is_outlier.alias("is_outlier")
     )
 
 
-def speed_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile traffic over the week: overall, slow-end and median speed from the meters' own figures."""
-    histogram = (
-        timed(read_rides(spark, data_dir), "pickup")
+def weekly_speeds(rides: DataFrame) -> DataFrame:
+    """Per weekday and hour of pick-up: the overall, slow-end and median speed by the meters' own figures."""
+    miles, secs = F.col("trip_distance").cast("double"), F.col("trip_time_in_secs").cast("double")
+    histogram = materialize(
+        timed(rides, "pickup")
         .where("trip_time_in_secs >= 60 AND trip_distance > 0 AND trip_distance <= 100")
-        .groupBy(
-            hour_of_week("pickup_s").alias("hour"), F.expr("3600 * double(trip_distance) / trip_time_in_secs AS mph")
-        )
-        .agg(
-            F.expr("count(*) AS count"),
-            F.expr("sum(trip_distance) AS miles"),
-            F.expr("sum(double(trip_time_in_secs)) AS secs"),
-        )
+        .groupBy(hour_of_week("pickup_s").alias("hour"), (HOUR * miles / secs).alias("mph"))
+        .agg(F.count("*").alias("rides"), F.sum(miles).alias("miles"), F.sum(secs).alias("secs"))
     )
     return (
-        rank_histogram(histogram, ["hour"], "mph")
-        .groupBy(F.expr("int(hour div 24) + 1 AS week_day"), F.expr("hour % 24 AS hour_of_day"))
+        rank_histogram(histogram, ["hour"], "mph", weight="rides")
+        .groupBy((quotient("hour", 24) + 1).cast("int").alias("week_day"), (F.col("hour") % 24).alias("hour_of_day"))
         .agg(
-            F.expr("sum(count) AS rides"),
-            F.expr("3600 * sum(miles) / sum(secs) AS overall_mph"),
+            F.sum("rides").alias("rides"),
+            (HOUR * F.sum("miles") / F.sum("secs")).alias("overall_mph"),
             percentile("mph", 10).alias("p10_mph"),
             percentile("mph", 50).alias("median_mph"),
         )
     )
+
+
+def route_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the origin-destination table of the grid's cells."""
+    return origin_destination_table(read_rides(spark, data_dir))
+
+
+def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag likely overcharging: fares above twice the median of their route."""
+    return compared_fares(read_rides(spark, data_dir))
+
+
+def speed_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the speed of traffic over the week."""
+    return weekly_speeds(read_rides(spark, data_dir))

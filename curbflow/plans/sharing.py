@@ -1,17 +1,25 @@
 """Rides that could have shared a taxi.
 
-A crowd leaving a venue makes every ride a partner of almost every other, so partners are counted
-and never listed. Each route that is in use gets a timeline of the departures on the routes near it;
-there are at most 625 such routes, however many rides. The timeline has one entry per second and is
-cut into hours, and counts and closest partners are read off it with windows.
+A crowd leaving a venue makes every ride a partner of almost every other, so its pairs must never be
+listed. Copies are first reduced to one departure per route, second and driver. Then:
+
+* A route with many departures in an hour gets one timeline of the departures on the routes near it,
+  with an entry per second. Counts and closest partners are read off it with windows.
+* The few departures of any other route and hour are compared with those near them directly.
+
+At most 625 routes are near another, so either way the work per departure has a fixed bound.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.geo import COLUMNS
-from curbflow.functions.times import HOUR, floor_to
-from curbflow.operators.rides import placed, timed
+from curbflow.functions.columns import floor_to, quotient, slots_covering
+from curbflow.functions.geo import ROWS, grid_column, grid_row
+from curbflow.functions.times import HOUR
+from curbflow.operators.rides import ROUTE, placed, timed
 from curbflow.operators.top import top_rows
 from curbflow.scratch import materialize
 from curbflow.sources.tables import read_rides
@@ -19,80 +27,97 @@ from curbflow.sources.tables import read_rides
 # Partners start at most so many seconds apart, from and to cells at most so many columns and rows apart.
 SHARE_SECS, SHARE_CELLS = 600, 2
 
-_AXES = {
-    "from_x": f"pickup_cell % {COLUMNS}",
-    "from_y": f"int(pickup_cell div {COLUMNS})",
-    "to_x": f"dropoff_cell % {COLUMNS}",
-    "to_y": f"int(dropoff_cell div {COLUMNS})",
-}
-_AXIS_BITS = 9
+FEW_DEPARTURES = 8
+
 _TILE_CELLS = 8
+_TILES_PER_AXIS = (ROWS + SHARE_CELLS) // _TILE_CELLS + 1
 
-_TIMELINE = ["route", "hour_s"]
-_DEPARTURE = ["route", "pickup_s", "licenseid"]
+_TIMELINE = [*ROUTE, "hour_s"]
+_DEPARTURE = [*ROUTE, "pickup_s", "licenseid"]
 
 
-def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each ride the other drivers' rides that left from and to nearby cells at about its time.
+def sharing_partners(rides: DataFrame, few: int = FEW_DEPARTURES) -> DataFrame:
+    """Each ride's number of `partners`, and the `best_partner`, which is closest in time, `gap_secs` away.
 
-    `best_partner` is the one closest in pick-up time. Rides without a partner have no row.
+    Partners are rides of other drivers that left from and to nearby cells at about the same time.
+    Rides without a partner have no row.
     """
-    route = " + ".join(f"shiftleft(bigint({axis}), {_AXIS_BITS * i})" for i, axis in enumerate(_AXES.values()))
-    rides = (
-        timed(placed(read_rides(spark, data_dir)), "pickup")
-        .where("licenseid IS NOT NULL")
-        .selectExpr("msg_offset", f"{route} AS route", "pickup_s", "licenseid")
-    )
+    rides = timed(placed(rides), "pickup").where("licenseid IS NOT NULL").select("msg_offset", *_DEPARTURE)
     departures = materialize(
-        rides.groupBy(*_DEPARTURE).agg(F.expr("count(*) AS rides"), F.expr("min(msg_offset) AS first_offset"))
-    )
-    timelines = materialize(_timelines(departures))
-    own = _rides_around(timelines, "own_rides", "licenseid").where("is_home")
-    partners = materialize(
-        own.join(_seconds(timelines), [*_TIMELINE, "pickup_s"])
-        .where("all_rides > own_rides")
-        .withColumn("best", F.expr("coalesce(if(first.licenseid != licenseid, first.ride, second), closest_other)"))
-        .selectExpr(*_DEPARTURE, "all_rides - own_rides AS partners", "best.first_offset", "best.gap_secs")
+        rides.groupBy(*_DEPARTURE)
+        .agg(F.count("*").alias("rides"), F.min("msg_offset").alias("first_offset"))
+        .withColumn("hour_s", floor_to("pickup_s", HOUR))
     )
-    return rides.join(partners, _DEPARTURE).selectExpr(
-        "msg_offset", "partners", "first_offset AS best_partner", "gap_secs"
+    busy = materialize(departures.groupBy(*_TIMELINE).count().where(F.col("count") > few).drop("count"))
+    partners = _compare_directly(departures.join(busy, _TIMELINE, "left_anti"), departures)
+    if not busy.isEmpty():
+        partners = partners.unionByName(_read_timelines(materialize(_timelines(busy, departures))))
+    return rides.join(materialize(partners), _DEPARTURE).select(
+        "msg_offset", "partners", F.col("best.first_offset").alias("best_partner"), "best.gap_secs"
     )
 
 
-def _axis(route: str, number: int) -> str:
-    return f"(shiftright({route}, {_AXIS_BITS * number}) & {2**_AXIS_BITS - 1})"
+def _with_departures_nearby(homes: DataFrame, departures: DataFrame) -> DataFrame:
+    """Join each route and hour with the departures on nearby routes in or around that hour, as `their_...`.
 
+    They meet in a bucket: an hour and a tile of eight cells along each of the route's four axes.
+    """
 
-def _timelines(departures: DataFrame) -> DataFrame:
-    """For each route and hour in use, the departures near it, added up per second and driver."""
-    axes = range(len(_AXES))
-    homes = departures.groupBy(F.expr("route AS home"), floor_to("pickup_s", HOUR).alias("hour_s")).agg(
-        F.expr(f"min(pickup_s) - {SHARE_SECS} AS from_s"), F.expr(f"max(pickup_s) + {SHARE_SECS} AS until_s")
-    )
-    for i in axes:
-        first, last = (f"({_axis('home', i)} + {reach}) div {_TILE_CELLS}" for reach in (-SHARE_CELLS, SHARE_CELLS))
-        homes = homes.withColumn(f"tile_{i}", F.expr(f"explode(sequence({first}, {last}))"))
-    hours = F.sequence(floor_to(f"pickup_s - {SHARE_SECS}", HOUR), F.expr(f"pickup_s + {SHARE_SECS}"), F.expr(f"{HOUR}L"))
-    visitors = departures.withColumn("hour_s", F.explode(hours)).withColumns(
-        {f"tile_{i}": F.expr(f"{_axis('route', i)} div {_TILE_CELLS}") for i in axes}
+    def axes(prefix: str) -> list[Column]:
+        return [axis(prefix + cell) for cell in ROUTE for axis in (grid_column, grid_row)]
+
+    hours = slots_covering(F.col("their_pickup_s") - SHARE_SECS, F.col("their_pickup_s") + SHARE_SECS, HOUR)
+    theirs = departures.toDF(*(f"their_{name}" for name in departures.columns)).withColumn("bucket", F.explode(hours))
+    homes = homes.withColumn("bucket", F.col("hour_s"))
+    coarser = F.col("bucket") * _TILES_PER_AXIS
+    near = []
+    for own, their in zip(axes(""), axes("their_")):
+        first, last = (coarser + quotient(own + reach, _TILE_CELLS) for reach in (-SHARE_CELLS, SHARE_CELLS))
+        homes = homes.withColumn("bucket", F.explode(F.sequence(first, last)))
+        theirs = theirs.withColumn("bucket", coarser + quotient(their, _TILE_CELLS))
+        near.append(F.abs(own - their) <= SHARE_CELLS)
+    return homes.join(theirs, "bucket").where(reduce(and_, near))
+
+
+def _compare_directly(homes: DataFrame, departures: DataFrame) -> DataFrame:
+    gap = F.abs(F.col("pickup_s") - F.col("their_pickup_s"))
+    partner = _partner(F.col("their_pickup_s"), F.col("their_first_offset"))
+    return (
+        _with_departures_nearby(homes, departures)
+        .where((gap <= SHARE_SECS) & (F.col("licenseid") != F.col("their_licenseid")))
+        .groupBy("first_offset", *_DEPARTURE)
+        .agg(F.sum("their_rides").alias("partners"), F.min(partner).alias("best"))
+        .drop("first_offset")
     )
-    tile = F.expr(" + ".join(f"shiftleft(tile_{i}, {_AXIS_BITS * i})" for i in axes))
-    near = " AND ".join(f"abs({_axis('home', i)} - {_axis('route', i)}) <= {SHARE_CELLS}" for i in axes)
+
+
+def _timelines(homes: DataFrame, departures: DataFrame) -> DataFrame:
+    """For each route and hour, the departures near it, added up per second and driver."""
+    is_home = reduce(and_, (F.col(name) == F.col(f"their_{name}") for name in _TIMELINE))
     return (
-        homes.withColumn("tile", tile)
-        .join(visitors.withColumn("tile", tile), ["hour_s", "tile"])
-        .where(f"pickup_s BETWEEN from_s AND until_s AND {near}")
-        .groupBy("home", "hour_s", "pickup_s", "licenseid")
+        _with_departures_nearby(homes, departures)
+        .groupBy(*_TIMELINE, F.col("their_pickup_s").alias("pickup_s"), F.col("their_licenseid").alias("licenseid"))
         .agg(
-            F.expr("sum(rides) AS rides"),
-            F.expr("min(first_offset) AS first_offset"),
-            F.expr(f"any(route = home AND pickup_s - hour_s BETWEEN 0 AND {HOUR - 1}) AS is_home"),
+            F.sum("their_rides").alias("rides"),
+            F.min("their_first_offset").alias("first_offset"),
+            F.bool_or(is_home).alias("is_home"),
         )
-        .withColumnRenamed("home", "route")
     )
 
 
-def _rides_around(entries: DataFrame, name: str, *keys: str) -> DataFrame:
+def _read_timelines(timelines: DataFrame) -> DataFrame:
+    """A departure's partners are all rides around it less those of its own driver."""
+    own = _with_rides_around(timelines, "own_rides", "licenseid").where("is_home")
+    same_second = F.when(F.col("first_driver") != F.col("licenseid"), F.col("first_ride")).otherwise(F.col("runner_up"))
+    best = F.least(_partner(F.col("pickup_s"), same_second), "before", "after")
+    return (
+        own.join(materialize(_seconds(timelines)), [*_TIMELINE, "pickup_s"])
+        .select(*_DEPARTURE, (F.col("all_rides") - F.col("own_rides")).alias("partners"), best.alias("best"))
+        .where("partners > 0")
+    )
+
+
+def _with_rides_around(entries: DataFrame, name: str, *keys: str) -> DataFrame:
     """Add the rides within sharing time, as the difference of two running sums, which takes linear time."""
     in_order = Window.partitionBy(*_TIMELINE, *keys).orderBy("pickup_s")
 
@@ -103,36 +128,52 @@ def _rides_around(entries: DataFrame, name: str, *keys: str) -> DataFrame:
 
 
 def _seconds(timelines: DataFrame) -> DataFrame:
-    """Per second of a timeline: `all_rides` around it, its `first` ride, the first of a `second` driver,
-    and the `closest_other` ride at another second that is not by the first one's driver.
+    """One row per second of a timeline.
+
+    It has `all_rides` around that second, its `first_ride` and `first_driver`, the `runner_up` by another
+    driver, and the closest rides `before` and `after` it that are not by the first driver.
     """
-    second_key = [*_TIMELINE, "pickup_s"]
-    totals = timelines.groupBy(*second_key).agg(F.expr("sum(rides) AS rides"))
-    leaders = top_rows(timelines.drop("rides", "is_home"), second_key, ["first_offset"], 2)
-    ride = "named_struct('gap_secs', 0L, 'first_offset', first_offset)"
+    second = [*_TIMELINE, "pickup_s"]
+    totals = timelines.groupBy(*second).agg(F.sum("rides").alias("rides"))
+    leaders = top_rows(timelines.drop("rides", "is_home"), second, ["first_offset"], 2)
     seconds = (
         totals.unionByName(leaders, allowMissingColumns=True)
         .repartition(*_TIMELINE)
-        .groupBy(*second_key)
+        .groupBy(*second)
         .agg(
-            F.expr("max(rides) AS rides"),
-            F.expr(f"max(struct(licenseid, {ride} AS ride)) FILTER (WHERE place = 1) AS first"),
-            F.expr(f"max({ride}) FILTER (WHERE place = 2) AS second"),
+            F.max("rides").alias("rides"),
+            F.min("first_offset").alias("first_ride"),
+            F.min_by("licenseid", "first_offset").alias("first_driver"),
+            F.max(F.when(F.col("place") == 2, F.col("first_offset"))).alias("runner_up"),
         )
     )
-    for side, order in (("before", F.asc("pickup_s")), ("after", F.desc("pickup_s"))):
-        # A neighbouring second offers its first ride, or else its second driver's. If it has neither,
-        # it belongs to this same driver alone, and the search goes on with the second beyond it.
-        outwards = Window.partitionBy(*_TIMELINE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        neighbour = F.lag(F.struct("pickup_s", "first", "second")).over(Window.partitionBy(*_TIMELINE).orderBy(order))
-        offered = "if(beside.first.licenseid != first.licenseid, beside.first.ride, beside.second).first_offset"
-        found = F.expr(f"CASE WHEN {offered} IS NOT NULL THEN struct(beside.pickup_s, {offered} AS first_offset) END")
-        closest = f"struct(abs({side}.pickup_s - pickup_s) AS gap_secs, {side}.first_offset)"
-        seconds = (
-            seconds.withColumn("beside", neighbour)
-            .withColumn(side, F.last(found, ignorenulls=True).over(outwards))
-            .withColumn(side, F.expr(f"CASE WHEN {side} IS NOT NULL THEN {closest} END"))
-        )
-    return _rides_around(seconds, "all_rides").selectExpr(
-        *second_key, "all_rides", "first", "second", "least(before, after) AS closest_other"
+    seconds = _with_closest_other(_with_rides_around(seconds, "all_rides"), "before", F.asc("pickup_s"))
+    return _with_closest_other(seconds, "after", F.desc("pickup_s")).drop("rides")
+
+
+def _with_closest_other(seconds: DataFrame, side: str, order: Column) -> DataFrame:
+    """The neighbouring second offers its first ride, or its runner-up if that ride is by the same driver.
+
+    If it has none, it belongs to this driver alone, and so has the same answer as this second.
+    """
+    in_order = Window.partitionBy(*_TIMELINE).orderBy(order)
+    beside = {name: F.lag(name).over(in_order) for name in ("pickup_s", "first_driver", "first_ride", "runner_up")}
+    same_driver = beside["first_driver"] == F.col("first_driver")
+    offered = F.when(same_driver, beside["runner_up"]).otherwise(beside["first_ride"])
+    offer = F.when(offered.isNotNull(), F.struct(beside["pickup_s"].alias("at_s"), offered.alias("ride")))
+    return (
+        seconds.withColumn(side, offer)
+        .withColumn(side, F.last(side, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(side, _partner(F.col(f"{side}.at_s"), F.col(f"{side}.ride")))
     )
+
+
+def _partner(at_s: Column, offset: Column) -> Column:
+    """A struct that sorts better partners first; null if there is no such ride."""
+    gap = F.abs(at_s - F.col("pickup_s"))
+    return F.when(offset.isNotNull(), F.struct(gap.alias("gap_secs"), offset.alias("first_offset")))
+
+
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rides that could have shared a taxi, being close in start time, origin and destination."""
+    return sharing_partners(read_rides(spark, data_dir))

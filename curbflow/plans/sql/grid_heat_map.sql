@@ -4,7 +4,8 @@ WITH cells AS (
     LEFT JOIN (SELECT pickup_cell AS cell, count(*) AS pickups FROM located_rides GROUP BY ALL) USING (cell)
     LEFT JOIN (SELECT dropoff_cell AS cell, count(*) AS dropoffs FROM located_rides GROUP BY ALL) USING (cell)
 ), in_rows AS (
-    SELECT *, sum(dropoffs) OVER (PARTITION BY cell // 250 ORDER BY cell ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS three
+    SELECT *, sum(dropoffs) OVER (PARTITION BY cell // 250 ORDER BY cell ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
+        AS three
     FROM cells
 )
 SELECT cell,

@@ -1,6 +1,7 @@
 WITH members AS (
     SELECT arrived_at, member.key AS field_name,
-        CASE WHEN member.type = 'VARCHAR' THEN 'string' WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        CASE WHEN member.type = 'VARCHAR' THEN 'string'
+             WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
              ELSE lower(member.type) END AS json_kind,
         CASE WHEN member.key IN ('medallion', 'licenseId', 'pickUpTime', 'dropOffTime', 'payment_type') THEN 'string'
              WHEN member.key IN (

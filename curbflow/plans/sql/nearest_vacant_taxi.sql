@@ -6,8 +6,8 @@ WITH used AS (
     WHERE d.dropoff_cell IS NOT NULL
 ), nearest AS (
     SELECT p.msg_offset, f.msg_offset AS vacant_offset,
-        sqrt(pow((p.pickuplon::DOUBLE - f.dropofflon) * 84300, 2) + pow((p.pickuplat::DOUBLE - f.dropofflat) * 111000, 2))
-            AS metres,
+        sqrt(pow((p.pickuplon::DOUBLE - f.dropofflon) * 84300, 2)
+            + pow((p.pickuplat::DOUBLE - f.dropofflat) * 111000, 2)) AS metres,
         p.pickup_s - f.dropoff_s AS free_secs
     FROM used p JOIN freed f ON f.dropoff_s BETWEEN p.pickup_s - 600 AND p.pickup_s
     WHERE p.pickup_cell IS NOT NULL AND p.medallion != f.medallion AND metres <= 500

@@ -2,10 +2,13 @@ WITH slots AS (
     SELECT cell, hour_of_day, coalesce(dropoffs, 0) AS dropoffs
     FROM (SELECT (range // 24)::INT AS cell, (range % 24)::INT AS hour_of_day FROM range(2400000))
     LEFT JOIN (
-        SELECT dropoff_cell AS cell, hour(dropoff_at) AS hour_of_day, count(*) AS dropoffs FROM located_rides GROUP BY ALL
+        SELECT dropoff_cell AS cell, hour(dropoff_at) AS hour_of_day, count(*) AS dropoffs
+        FROM located_rides
+        GROUP BY ALL
     ) USING (cell, hour_of_day)
 ), around AS (
-    SELECT cell + step % 3 - 1 + 250 * (step // 3 % 3 - 1) AS near_cell, (hour_of_day + 23 + step // 9) % 24 AS near_hour,
+    SELECT cell + step % 3 - 1 + 250 * (step // 3 % 3 - 1) AS near_cell,
+        (hour_of_day + 23 + step // 9) % 24 AS near_hour,
         sum(dropoffs)::BIGINT AS nearby
     FROM (SELECT *, unnest(range(27)) AS step FROM slots WHERE dropoffs > 0)
     WHERE cell % 250 + step % 3 - 1 BETWEEN 0 AND 249

@@ -1,6 +1,6 @@
 """Each taxi's timeline: who drove it, when it was busy or idle, and when it seems to be in two places.
 
-Unregistered meters share one medallion with a large part of all rides. No job here gathers a
+Unregistered meters share one medallion with a large part of all rides. Nothing here gathers a
 medallion in one task: ordered work goes through `OrderedGroups`, and the rest is first reduced to at
 most one row per second of a day.
 """
@@ -8,168 +8,165 @@ most one row per second of a day.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.geo import cell_id, in_box, metres_between
-from curbflow.functions.numbers import is_finite
-from curbflow.functions.times import DAY, MINUTE, epoch_seconds, floor_to, utc_date
-from curbflow.operators.ordered import OrderedGroups, following, group_sum, max_before, previous, sum_before
-from curbflow.operators.rides import first_copies, timed
+from curbflow.functions.columns import floor_to, slots_covering
+from curbflow.functions.geo import in_box, metres_between
+from curbflow.functions.times import DAY, MINUTE, utc_date
+from curbflow.operators.ordered import (
+    OrderedGroups,
+    following,
+    group_sum,
+    max_before,
+    previous,
+    rows_before,
+    sum_before,
+)
+from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT, SAME_RIDE, first_copies, timed
 from curbflow.operators.spells import merge_spells
 from curbflow.scratch import job_folder, materialize
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides
 
-SAME_RIDE = ["medallion", "licenseid", "pickup_s", "dropoff_s"]
 
-# How long after a drop-off the taxi is still taken to be at that point.
-DONOR_SECS = 1800
-
-
-def taxi_driver_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store who drove each taxi, as periods that last until another driver's first pick-up."""
-    rides = (
-        timed(read_rides(spark, data_dir), "pickup")
+def driver_periods(rides: DataFrame) -> DataFrame:
+    """Who drove each taxi, as numbered periods that last until another driver's first pick-up."""
+    pickups = (
+        timed(rides, "pickup")
         .where("medallion IS NOT NULL AND licenseid IS NOT NULL")
         .select("medallion", "pickup_s", "msg_offset", "licenseid")
     )
-    timelines = OrderedGroups(rides, ["medallion"], ["pickup_s", "msg_offset"])
-    numbered = timelines.annotate(relieved=previous("licenseid"), ride_no=sum_before("1"), all_rides=group_sum("1"))
+    timelines = OrderedGroups(pickups, ["medallion"], ["pickup_s", "msg_offset"])
+    numbered = timelines.annotate(relieved=previous("licenseid"), ride_no=rows_before(), all_rides=group_sum(F.lit(1)))
     handovers = materialize(numbered.where("NOT licenseid <=> relieved").drop("relieved"))
-    periods = timelines.annotate(handovers, earlier=sum_before("1"), next=following("struct(pickup_s, ride_no)"))
-    history = periods.selectExpr(
+    periods = timelines.annotate(handovers, earlier=rows_before(), next=following(F.struct("pickup_s", "ride_no")))
+    return periods.select(
         "medallion",
-        "earlier + 1 AS period_no",
+        (F.col("earlier") + 1).alias("period_no"),
         "licenseid",
-        "timestamp_seconds(pickup_s) AS valid_from",
-        "timestamp_seconds(next.pickup_s) AS valid_to",
-        "coalesce(next.ride_no, all_rides) - ride_no AS rides",
-    )
-    return publish_table(history, f"{job_folder(spark, folder)}/driver_history")
-
-
-def repair_missing_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in unrecorded pick-up points from where the same taxi and driver last set someone down.
-
-    Donors and rides in need are merged into one timeline, so no pair of rides is ever compared. A
-    donor enters it once both its times have passed, even if its clock ran backwards.
-    """
-    recorded = is_finite("pickuplon") & is_finite("pickuplat") & F.expr("(pickuplon != 0 OR pickuplat != 0)")
-    both_roles = """
-        stack(2,
-              0, can_donate, greatest(dropoff_s, pickup_s + 1), struct(dropoff_s, msg_offset, dropofflon, dropofflat),
-              1, in_need, coalesce(pickup_s, 0), NULL) AS (role, applies, at_s, offered)
-    """
-    events = (
-        read_rides(spark, data_dir)
-        .withColumns({"pickup_s": epoch_seconds("pickuptime"), "dropoff_s": epoch_seconds("dropofftime")})
-        .withColumn("traceable", F.expr("medallion IS NOT NULL AND licenseid IS NOT NULL AND pickup_s IS NOT NULL"))
-        .withColumn("can_donate", F.expr("traceable AND dropoff_s IS NOT NULL") & in_box("dropofflon", "dropofflat"))
-        .withColumn("in_need", ~recorded)
-        .selectExpr("medallion", "licenseid", "msg_offset", "traceable", both_roles)
-        .where("applies")
-    )
-    return (
-        OrderedGroups(events, ["medallion", "licenseid"], ["at_s", "role", "msg_offset"])
-        .annotate(donor=max_before("offered"))
-        .where("role = 1")
-        .withColumn("donor", F.expr(f"CASE WHEN traceable AND at_s - donor.dropoff_s <= {DONOR_SECS} THEN donor END"))
-        .selectExpr("msg_offset", "donor.msg_offset AS donor_offset", "donor.dropofflon AS lon", "donor.dropofflat AS lat")
-        .withColumn("cell", cell_id("lon", "lat"))
+        F.timestamp_seconds("pickup_s").alias("valid_from"),
+        F.timestamp_seconds("next.pickup_s").alias("valid_to"),
+        (F.coalesce("next.ride_no", "all_rides") - F.col("ride_no")).alias("rides"),
     )
 
 
-def taxi_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long and how far each taxi runs empty from one ride to the next.
+def idle_gaps(rides: DataFrame) -> DataFrame:
+    """Each ride with its taxi's ride before, and the `idle_secs` and `empty_metres` between the two.
 
-    Resends are dropped on the way: the greatest earlier (times, negated offset) is the first copy of
+    Resends are dropped on the way: the greatest earlier (times, inverted offset) is the first copy of
     the ride before, and a row whose times equal those is itself a later copy.
     """
-    rides = (
-        timed(read_rides(spark, data_dir))
-        .where("medallion IS NOT NULL")
-        .select("medallion", "pickup_s", "dropoff_s", "msg_offset", "pickuplon", "pickuplat", "dropofflon", "dropofflat")
-    )
-    points = "prior.dropofflon", "prior.dropofflat", "pickuplon", "pickuplat"
+    order = ["pickup_s", "dropoff_s", "msg_offset"]
+    used = timed(rides).where("medallion IS NOT NULL").select("medallion", *order, *PICKUP_POINT, *DROPOFF_POINT)
+    ride = F.struct("pickup_s", "dropoff_s", F.bitwise_not("msg_offset").alias("inverted"), *DROPOFF_POINT)
+    left_at = "prior.dropofflon", "prior.dropofflat"
+    metres = F.when(in_box(*left_at) & in_box(*PICKUP_POINT), metres_between(*left_at, *PICKUP_POINT))
     return (
-        OrderedGroups(rides, ["medallion"], ["pickup_s", "dropoff_s", "msg_offset"])
-        .annotate(prior=max_before("struct(pickup_s, dropoff_s, ~msg_offset AS negated, dropofflon, dropofflat)"))
+        OrderedGroups(used, ["medallion"], order)
+        .annotate(prior=max_before(ride))
         .where("prior.pickup_s != pickup_s OR prior.dropoff_s != dropoff_s")
         .select(
             "msg_offset",
             "medallion",
-            F.expr("~prior.negated AS previous_offset"),
-            F.expr("pickup_s - prior.dropoff_s AS idle_secs"),
-            F.when(in_box(*points[:2]) & in_box(*points[2:]), metres_between(*points)).alias("empty_metres"),
+            F.bitwise_not("prior.inverted").alias("previous_offset"),
+            (F.col("pickup_s") - F.col("prior.dropoff_s")).alias("idle_secs"),
+            metres.alias("empty_metres"),
         )
     )
 
 
-def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rides during which their medallion was on other rides too, a sign of cloned ids or bad meters.
+def overlaps(rides: DataFrame) -> DataFrame:
+    """Each ride during which its medallion was on `other_rides`, with the seconds it shares with them.
 
-    A sweep along each medallion's timeline counts the rides begun, the rides ended and the seconds
+    A sweep along each medallion's timeline counts the rides begun, the rides open and the seconds
     ridden so far. A ride's overlaps follow from these figures at its two ends, without forming pairs.
     """
-    rides = timed(read_rides(spark, data_dir)).where("medallion IS NOT NULL AND dropoff_s > pickup_s")
-    events = materialize(first_copies(rides, SAME_RIDE).drop("licenseid")).selectExpr(
+    used = timed(rides).where("medallion IS NOT NULL AND dropoff_s > pickup_s")
+    events = materialize(first_copies(used, SAME_RIDE).drop("licenseid")).selectExpr(
         "medallion", "msg_offset", "stack(2, pickup_s, 1, dropoff_s, -1) AS (at_s, step)"
     )
+    at_s, step, begun, still_open = F.col("at_s"), F.col("step"), F.col("begun"), F.col("still_open")
+    swept = OrderedGroups(events, ["medallion"], ["at_s", "step", "msg_offset"]).annotate(
+        begun=sum_before((step == 1).cast("int")), still_open=sum_before(step), signed_times=sum_before(step * at_s)
+    )
+    ended = begun - still_open
+    ridden_secs = still_open * at_s - F.col("signed_times")
     return (
-        OrderedGroups(events, ["medallion"], ["at_s", "step", "msg_offset"])
-        .annotate(begun=sum_before("int(step = 1)"), open=sum_before("step"), signed_times=sum_before("step * at_s"))
-        .withColumn("ridden_secs", F.expr("open * at_s - signed_times"))
-        .groupBy("msg_offset", "medallion")
+        swept.groupBy("msg_offset", "medallion")
         .agg(
-            F.expr("sum(if(step = -1, begun, open - begun)) - 1 AS other_rides"),
-            F.expr("sum(step * (at_s - ridden_secs)) AS overlap_secs"),
+            (F.sum(F.when(step == -1, begun).otherwise(-ended)) - 1).alias("other_rides"),
+            F.sum(step * (at_s - ridden_secs)).alias("overlap_secs"),
         )
         .where("other_rides > 0")
     )
 
 
-def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rides under way at every whole minute, as a running sum of starts and ends within each day."""
-    rides = _plausible_rides(spark, data_dir).select(*SAME_RIDE).distinct()
-    minutes = rides.select(
-        floor_to(f"pickup_s + {MINUTE - 1}", MINUTE).alias("start"),
-        floor_to(f"dropoff_s + {MINUTE - 1}", MINUTE).alias("end"),
+def rides_per_minute(rides: DataFrame) -> DataFrame:
+    """The distinct rides under way at every whole minute, as a running sum of starts and ends within each day."""
+    distinct = _plausible(rides).select(*SAME_RIDE).distinct()
+    minutes = distinct.select(
+        floor_to(F.col("pickup_s") + (MINUTE - 1), MINUTE).alias("start"),
+        floor_to(F.col("dropoff_s") + (MINUTE - 1), MINUTE).alias("end"),
     )
     in_order = Window.partitionBy("day_s").orderBy("at_s")
     return (
         _cut_at_midnight(minutes.where("start < end"))
         .selectExpr("day_s", "stack(2, start, 1, end, -1) AS (at_s, step)")
         .groupBy("day_s", "at_s")
-        .agg(F.expr("sum(step) AS step"))
+        .agg(F.sum("step").alias("step"))
         .withColumns({"rides": F.sum("step").over(in_order), "until_s": F.lead("at_s").over(in_order)})
         .where("rides > 0")
-        .selectExpr(f"explode(sequence(at_s, until_s - 1, {MINUTE}L)) AS minute_s", "rides")
-        .selectExpr("timestamp_seconds(minute_s) AS minute_at", "rides")
+        .withColumn("minute_s", F.explode(slots_covering("at_s", F.col("until_s") - 1, MINUTE)))
+        .select(F.timestamp_seconds("minute_s").alias("minute_at"), "rides")
     )
 
 
-def taxi_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each day every taxi was occupied, counting overlapping rides once."""
-    rides = _plausible_rides(spark, data_dir).where("medallion IS NOT NULL")
-    pieces = _cut_at_midnight(rides.selectExpr("medallion", "pickup_s AS start", "dropoff_s AS end"))
+def daily_occupancy(rides: DataFrame) -> DataFrame:
+    """Per taxi and date: the seconds covered by at least one ride, and the unbroken stretches that they form."""
+    used = _plausible(rides).where("medallion IS NOT NULL")
+    spans = used.selectExpr("medallion", "pickup_s AS start", "dropoff_s AS end")
+    secs = F.col("end") - F.col("start")
     return (
-        merge_spells(pieces, ["medallion", "day_s"], gap=1)
+        merge_spells(_cut_at_midnight(spans), ["medallion", "day_s"], gap=1)
         .groupBy("medallion", "day_s")
         .agg(
             utc_date("day_s").alias("ride_date"),
-            F.expr("sum(end - start) AS occupied_secs"),
-            F.expr("count(*) AS stretches"),
-            F.expr("max(end - start) AS longest_secs"),
+            F.sum(secs).alias("occupied_secs"),
+            F.count("*").alias("stretches"),
+            F.max(secs).alias("longest_secs"),
         )
         .drop("day_s")
     )
 
 
-def _plausible_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed(read_rides(spark, data_dir)).where(f"dropoff_s - pickup_s BETWEEN 1 AND {DAY}")
+def _plausible(rides: DataFrame) -> DataFrame:
+    return timed(rides).where((F.col("dropoff_s") - F.col("pickup_s")).between(1, DAY))
 
 
 def _cut_at_midnight(spans: DataFrame) -> DataFrame:
     """One piece of each span from `start` to `end` per day that it touches, with that `day_s`."""
-    days = F.sequence(floor_to("start", DAY), F.expr("end - 1"), F.expr(f"{DAY}L"))
-    return spans.withColumn("day_s", F.explode(days)).withColumns(
-        {"start": F.expr("greatest(start, day_s)"), "end": F.expr(f"least(end, day_s + {DAY})")}
-    )
+    days = spans.withColumn("day_s", F.explode(slots_covering("start", F.col("end") - 1, DAY)))
+    return days.withColumns({"start": F.greatest("start", "day_s"), "end": F.least("end", F.col("day_s") + DAY)})
+
+
+def taxi_driver_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the table `driver_history` of who drove each taxi, and from when to when."""
+    return publish_table(driver_periods(read_rides(spark, data_dir)), f"{job_folder(spark, folder)}/driver_history")
+
+
+def taxi_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long and how far each taxi runs empty from one ride to the next."""
+    return idle_gaps(read_rides(spark, data_dir))
+
+
+def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rides during which their medallion was on other rides too, a sign of cloned ids or bad meters."""
+    return overlaps(read_rides(spark, data_dir))
+
+
+def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rides under way at every whole minute."""
+    return rides_per_minute(read_rides(spark, data_dir))
+
+
+def taxi_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each day every taxi was occupied, counting overlapping rides once."""
+    return daily_occupancy(read_rides(spark, data_dir))

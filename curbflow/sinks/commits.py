@@ -1,0 +1,77 @@
+"""Making a write of files atomic and safe to repeat.
+
+Spark writes into a hidden folder, which is then renamed to `commit=<number>-<kind>-<label>`. Readers
+see all of a write or none of it, and a job that replays a micro-batch or a load finds its label there.
+This needs a file system with atomic folder renames, and one writer per table at a time.
+"""
+
+import uuid
+from datetime import date
+from typing import Literal
+
+from pyspark.sql import SparkSession
+
+from curbflow.folders import Folder
+
+# A table that is not divided by day has the single day None.
+Day = date | None
+Kind = Literal["append", "replace"]
+
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def day_folder(path: str, column: str, day: Day) -> str:
+    """Where Spark puts the rows of one day when it writes to `path`, partitioned by `column`."""
+    return f"{path}/{column}={day or _NULL_DAY}"
+
+
+def day_folders(spark: SparkSession, path: str, column: str) -> dict[Day, str]:
+    """The folders of such a write, in the order of their days."""
+    values = [name.partition("=")[2] for name in Folder(spark, path).names() if name.startswith(f"{column}=")]
+    days = [None if value == _NULL_DAY else date.fromisoformat(value) for value in values]
+    return {day: day_folder(path, column, day) for day in days}
+
+
+class Commits:
+    """The finished writes of one table, as of the last `refresh`."""
+
+    def __init__(self, spark: SparkSession, path: str, by_day: str | None):
+        self.spark, self.path, self.by_day = spark, path, by_day
+        # The folders of each write by its label, oldest first.
+        self.written: dict[str, dict[Day, str]] = {}
+        # The folders that make up each day now, and the days appended to since they were last replaced.
+        self.pieces: dict[Day, list[str]] = {}
+        self.appended_days: set[Day] = set()
+        self._is_writer = False
+
+    def refresh(self) -> "Commits":
+        """Look for new writes, unless they are all this object's own."""
+        if not self._is_writer:
+            for name in Folder(self.spark, self.path).names():
+                if name.startswith("commit="):
+                    self._note(name)
+        return self
+
+    def pending_path(self) -> str:
+        """A new place to write to, which readers ignore."""
+        return f"{self.path}/_pending/{uuid.uuid4().hex}"
+
+    def commit(self, pending_path: str, kind: Kind, label: str) -> None:
+        name = f"commit={len(self.refresh().written):010d}-{kind}-{label}"
+        self._is_writer = True
+        Folder(self.spark, pending_path).rename(Folder(self.spark, f"{self.path}/{name}"))
+        self._note(name)
+
+    def _note(self, name: str) -> None:
+        _, kind, label = name.split("-", 2)
+        if label in self.written:
+            return
+        path = f"{self.path}/{name}"
+        self.written[label] = day_folders(self.spark, path, self.by_day) if self.by_day else {None: path}
+        for day, folder in self.written[label].items():
+            if kind == "replace":
+                self.pieces[day] = [folder]
+                self.appended_days.discard(day)
+            else:
+                self.pieces.setdefault(day, []).append(folder)
+                self.appended_days.add(day)

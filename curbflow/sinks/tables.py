@@ -1,45 +1,31 @@
-"""Tables on plain files whose writes are atomic and safe to repeat.
+"""The tables that jobs write: plain Parquet or JSON files, optionally divided by day.
 
-Each write goes to a hidden folder and is then renamed to `commit=<number>-<kind>-<label>`, so the
-list of folders is the table's whole history. A write whose label is already there is skipped, which
-is what lets a job replay a micro-batch or a daily load after a failure.
-
-A table has one writer at a time and needs a file system with atomic folder renames. Nothing is ever
-deleted: `superseded` lists what the table's owner may expire once no reader needs it.
+Every write has a label, and one whose label is already there is skipped. Nothing is ever deleted:
+`superseded` lists what the table's owner may expire once no reader needs it.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.folders import Folder
 from curbflow.operators.joins import having_key, lacking_key
+from curbflow.sinks.commits import Commits, Day, day_folder, day_folders
 from curbflow.sinks.records import JSON_OPTIONS
 
-Day = date | None
-
-# A table that its job reads back in every micro-batch is compacted when it has this many pieces.
+# A table that its job reads back in every micro-batch is compacted when a day has this many pieces.
 MOST_PIECES = 32
 
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One write: its folders by day. An undivided table has the single day None."""
-
-    label: str
-    replaces: bool
-    folders: dict[Day, str]
-
 
 class Table:
-    """Rows of a declared schema, optionally divided by the DATE column `by_day`."""
+    """Rows of a declared schema, optionally divided by the DATE column `by_day`.
+
+    With `merge`, appended rows are changes, and this function folds a day's rows and changes into its
+    current rows. It is applied when reading, and for good by `compact`.
+    """
 
     def __init__(
         self,
@@ -47,143 +33,111 @@ class Table:
         path: str,
         schema: str,
         by_day: str | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
         file_format: str = "parquet",
         self_compacting: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.fieldNames()
         self.by_day = by_day
+        self.merge = merge
         self.file_format = file_format
         self.self_compacting = self_compacting
         self._options = JSON_OPTIONS if file_format == "json" else {}
-        self._commits: dict[str, Commit] = {}
-        self._live: dict[Day, list[str]] = {}
-        self._is_writer = False
-
-    def commits(self) -> dict[str, Commit]:
-        """Every write so far by its label, oldest first. The writer need not look twice."""
-        if not self._is_writer:
-            for name in Folder(self.spark, self.path).names():
-                if name.startswith("commit="):
-                    self._note(name)
-        return self._commits
-
-    def days(self) -> set[Day]:
-        """The days that have been written."""
-        self.commits()
-        return set(self._live)
+        self._commits = Commits(spark, self.path, by_day)
+
+    def labels(self) -> Collection[str]:
+        """The labels of all writes so far, oldest first."""
+        return self._commits.refresh().written.keys()
+
+    def days(self, label: str | None = None) -> set[Day]:
+        """The days that have been written, in all or by one write."""
+        commits = self._commits.refresh()
+        return set(commits.written[label] if label else commits.pieces)
 
     def uncompacted_days(self) -> set[Day]:
         """The days that have been appended to since they were last written whole."""
-        appended = {folder for c in self.commits().values() if not c.replaces for folder in c.folders.values()}
-        return {day for day, folders in self._live.items() if folders[-1] in appended}
+        return set(self._commits.refresh().appended_days)
 
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced. Expire their files, but keep the folders."""
-        written = [folder for commit in self.commits().values() for folder in commit.folders.values()]
-        return sorted(set(written) - set(self._folders()))
+        written = {folder for folders in self._commits.refresh().written.values() for folder in folders.values()}
+        return sorted(written.difference(self._folders()))
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The current rows, of all days or of those given."""
-        return self._scan(self._folders(days)).drop("commit")
+        rows = self._scan(self._folders(days)).select(*self.columns)
+        return self.merge(rows).select(*self.columns) if self.merge and self.uncompacted_days() else rows
 
-    def read_commit(self, label: str) -> DataFrame:
+    def read_written(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan(list(self.commits()[label].folders.values())).drop("commit")
+        return self._scan(list(self._commits.refresh().written[label].values())).select(*self.columns)
 
-    def append(self, rows: DataFrame, label: str) -> Commit:
+    def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has been made."""
-        return self._write(rows, label, "append")
+        if label in self.labels():
+            return
+        self._commits.commit(self._stage(rows), "append", label)
+        if self.self_compacting:
+            self.compact([day for day in self.days(label) if len(self._commits.pieces[day]) >= MOST_PIECES])
 
-    def replace(self, rows: DataFrame, label: str | None = None, days: Collection[Day] = ()) -> Commit:
+    def append_each(self, rows: DataFrame, date_column: str, label_prefix: str) -> None:
+        """Append the rows of each value of an extra DATE column in turn, labelled with it, from a single pass."""
+        for day, folder in day_folders(self.spark, self._stage(rows, date_column), date_column).items():
+            if (label := f"{label_prefix}{day}") not in self.labels():
+                self._commits.commit(folder, "append", label)
+
+    def replace(self, rows: DataFrame, label: str | None = None, days: Collection[Day] = ()) -> None:
         """Replace the whole of an undivided table, or else the days in `rows` and any others named."""
-        return self._write(rows, label or uuid.uuid4().hex, "replace", days)
+        if label not in self.labels():
+            self._commit_in_place_of(days, self._stage(rows), label or uuid.uuid4().hex)
 
-    def compact(self, days: Collection[Day] | None = None) -> int:
-        """Rewrite some or all days as few large files, and return their number of rows.
+    def compact(self, days: Collection[Day] | None = None) -> None:
+        """Rewrite the given days, or else all uncompacted ones, as few large files.
 
-        The new files take effect only if they hold as many rows as the old ones.
+        Where no rows are merged, the new files take effect only if they hold as many as the old ones.
         """
-        days = self.days() if days is None else days
+        days = self.uncompacted_days() if days is None else days
+        if not days:
+            return
         rows = self.read(days)
-        before = rows.count()
-
-        def check(written: DataFrame) -> None:
-            if (after := written.count()) != before:
-                raise RuntimeError(f"compacting {self.path} turned {before} rows into {after}")
+        staged = self._stage(rows if self.by_day else rows.hint("rebalance"))
+        if not self.merge and (before := rows.count()) != (after := self._reader().load(staged).count()):
+            raise RuntimeError(f"compacting {self.path} turned {before} rows into {after}")
+        self._commit_in_place_of(days, staged, f"compact-{uuid.uuid4().hex}")
 
-        if days:
-            merged = rows if self.by_day else rows.hint("rebalance")
-            self._write(merged, f"compact-{uuid.uuid4().hex}", "replace", days, check)
-        return before
+    def _commit_in_place_of(self, days: Collection[Day], staged: str, label: str) -> None:
+        """A day that is left without rows gets an empty folder, which supersedes its old ones."""
+        if self.by_day:
+            for day in set(days).difference(day_folders(self.spark, staged, self.by_day)):
+                Folder(self.spark, day_folder(staged, self.by_day, day)).create()
+        self._commits.commit(staged, "replace", label)
 
     def _folders(self, days: Collection[Day] | None = None) -> list[str]:
-        self.commits()
-        wanted = self._live if days is None else set(days)
-        return [folder for day in wanted for folder in self._live.get(day, [])]
+        pieces = self._commits.refresh().pieces
+        return [folder for day in (pieces if days is None else set(days)) for folder in pieces.get(day, [])]
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**self._options).schema(self.schema)
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows in these folders, each with the name of its `commit`."""
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls, F.lit("").alias("commit")).limit(0)
-        return self._reader().option("basePath", self.path).load(folders).select(*self.schema.names, "commit")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        label: str,
-        kind: str,
-        days: Collection[Day] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> Commit:
-        if label in self.commits():
-            return self._commits[label]
-        self._is_writer = True
-        pending = Folder(self.spark, f"{self.path}/_pending/{uuid.uuid4().hex}")
-        rows = self._conform(rows)
+            return self.spark.range(0).limit(0).to(self.schema).withColumn("commit", F.lit(""))
+        return self._reader().option("basePath", self.path).load(folders)
+
+    def _stage(self, rows: DataFrame, *outer_columns: str) -> str:
+        """Write rows where readers do not see them yet."""
+        rows = rows.select(*self.schema.names, *outer_columns)
+        rows = rows.to(StructType([*self.schema, *(rows.schema[name] for name in outer_columns)]))
+        divisions = [*outer_columns, self.by_day] if self.by_day else list(outer_columns)
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.by_day).write.partitionBy(self.by_day) if self.by_day else rows.write
-        writer.format(self.file_format).options(**self._options).save(pending.path)
-        if self.by_day:
-            for name in {f"{self.by_day}={day or _NULL_DAY}" for day in days} - set(pending.names() if days else ()):
-                Folder(self.spark, f"{pending.path}/{name}").create()
-        if check:
-            check(self._reader().load(pending.path))
-        name = f"commit={len(self._commits):010d}-{kind}-{label}"
-        pending.rename(Folder(self.spark, f"{self.path}/{name}"))
-        commit = self._note(name)
-        if self.self_compacting:
-            if scattered := [day for day in commit.folders if len(self._live[day]) >= MOST_PIECES]:
-                self.compact(scattered)
-        return commit
-
-    def _note(self, name: str) -> Commit:
-        """Take a commit folder into the history."""
-        _, kind, label = name.split("-", 2)
-        if label not in self._commits:
-            path = f"{self.path}/{name}"
-            folders = self._day_folders(path) if self.by_day else {None: path}
-            commit = self._commits[label] = Commit(label, kind == "replace", folders)
-            for day, folder in folders.items():
-                if commit.replaces:
-                    self._live.pop(day, None)
-                self._live.setdefault(day, []).append(folder)
-        return self._commits[label]
-
-    def _day_folders(self, path: str) -> dict[Day, str]:
-        folders = {}
-        for name in Folder(self.spark, path).names():
-            column, _, day = name.partition("=")
-            if column == self.by_day:
-                folders[None if day == _NULL_DAY else date.fromisoformat(day)] = f"{path}/{name}"
-        return folders
+        writer = rows.hint("rebalance", *divisions).write.partitionBy(*divisions) if divisions else rows.write
+        staged = self._commits.pending_path()
+        writer.format(self.file_format).options(**self._options).save(staged)
+        return staged
 
 
 class KeyedTable(Table):
@@ -193,39 +147,45 @@ class KeyedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], by_day: str | None = None):
-        super().__init__(spark, path, f"{schema}, _removed boolean", by_day, self_compacting=True)
+        super().__init__(spark, path, f"{schema}, _removed boolean", by_day, self._latest, self_compacting=True)
         self.key = list(key)
-        self.columns = self.schema.names[:-1]
+        self.columns.remove("_removed")
 
     def read(self, days: Collection[Day] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that share its values of some key columns."""
-        folders = self._folders(days)
-        versions = self._scan(folders)
+        versions = self._scan(self._folders(days))
         if matching is not None:
             versions = having_key(versions, matching)
-        if any(len(pieces) > 1 for pieces in self._live.values()):
-            others = [name for name in self.schema.names if name not in self.key]
-            latest = F.max_by(F.struct(*others), "commit").alias("_latest")
-            versions = versions.groupBy(*self.key).agg(latest).select(*self.key, "_latest.*")
+        if any(len(pieces) > 1 for pieces in self._commits.pieces.values()):
+            versions = self._latest(versions)
         return versions.where("NOT _removed").select(*self.columns)
 
-    def upsert(self, rows: DataFrame, label: str) -> Commit:
+    def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert rows with new keys and replace those with known ones."""
-        return self.append(rows, label)
+        self.append(rows, label)
 
-    def exchange(self, old: DataFrame, new: DataFrame, label: str) -> Commit:
+    def exchange(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs."""
         new = new.select(*self.columns)
         changed = lacking_key(new, old).withColumn("_removed", F.lit(False))
         gone = lacking_key(old, new.select(*self.key)).withColumn("_removed", F.lit(True))
-        return self.append(changed.unionByName(gone), label)
+        self.append(changed.unionByName(gone), label)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        latest = versions.groupBy(*self.key).agg(F.max_by(values, "commit").alias("_latest"))
+        return latest.select(*self.key, "_latest.*")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return super()._conform(rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(False)))
+    def _stage(self, rows: DataFrame, *outer_columns: str) -> str:
+        marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(False))
+        return super()._stage(marked, *outer_columns)
 
 
 def publish_table(rows: DataFrame, path: str, by_day: str | None = None) -> DataFrame:
-    """Make `rows` the whole content of the table at `path`, and return them as stored."""
+    """Make `rows` the whole content of the table at `path`, and return them as stored.
+
+    The newest `commit=` folder is then the complete table, for any reader of Parquet.
+    """
     table = Table(rows.sparkSession, path, rows.schema.toNullable().toDDL(), by_day)
     table.replace(rows, days=table.days())
     return table.read()

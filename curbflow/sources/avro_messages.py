@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbflow.functions.evaluation import once
+from curbflow.functions.columns import once
 from curbflow.schemas import METER_RIDE, is_text
 
 # Executors get this module's code with the task, so they need no copy of the library.

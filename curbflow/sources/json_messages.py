@@ -5,12 +5,12 @@ case-sensitively; of a repeated key, the last. A field that is missing, or a num
 anything but a JSON number of its kind, is null and leaves the other fields alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, StructType, TimestampType
 
-from curbflow.functions.evaluation import once
-from curbflow.functions.json_text import STRICT, STRING_TAG, has_key, is_object, tag_strings
+from curbflow.functions.columns import once
+from curbflow.functions.json_text import STRING_TAG, has_key, is_flawless, object_fields, parse_object, tag_strings
 from curbflow.functions.times import parse_stamp
 from curbflow.schemas import ENRICHED
 
@@ -18,41 +18,36 @@ from curbflow.schemas import ENRICHED
 def decode_json(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add `readable` and one lower-case column per field, from a text or UTF-8 `payload`.
 
-    One parse settles a flat message whose fields all have the declared kind. Only the others are
-    read again, to tell a field of the wrong kind from broken syntax. Timestamp fields hold text
+    One parse settles a message whose fields all have the declared kind. Only the others are read
+    again, as text, to tell a field of the wrong kind from broken syntax. Timestamp fields hold text
     such as `2024-02-19T08:15:02.48Z`.
     """
     numeric = [field for field in schema if isinstance(field.dataType, NumericType)]
-    on_the_wire = StructType(
-        [field if field in numeric else StructField(field.name, StringType()) for field in schema]
-    ).add("_fault", StringType())
-    tagged = StructType([StructField(STRING_TAG + field.name, StringType()) for field in numeric or schema])
+    typed = StructType([field if field in numeric else StructField(field.name, StringType()) for field in schema])
+    tagged = StructType([StructField(STRING_TAG + field.name, StringType()) for field in numeric])
 
-    is_binary = isinstance(messages.schema["payload"].dataType, BinaryType)
-    options = {**STRICT, "columnNameOfCorruptRecord": "_fault"}
-    settled = F.expr(
-        "_typed IS NOT NULL AND _typed._fault IS NULL"
-        " AND octet_length(substring_index(_text, '}', 1)) + 1 = octet_length(_text)"
-    )
-    second_look = F.when(~settled & is_object("_text"), F.from_json(tag_strings("_text"), tagged, STRICT))
+    text = F.col("payload")
+    if isinstance(messages.schema["payload"].dataType, BinaryType):
+        text = F.try_validate_utf8(text.cast("string"))
     parsed = (
-        messages.withColumn("_text", F.expr("try_validate_utf8(string(payload))" if is_binary else "payload"))
-        .withColumn("_typed", once(F.from_json("_text", on_the_wire, options)))
-        .withColumn("_tagged", once(second_look))
-        .withColumn("readable", once(settled | F.expr("_tagged IS NOT NULL")))
+        messages.withColumn("_first", once(parse_object(text, typed)))
+        .withColumn("_settled", is_flawless("_first"))
+        .withColumn("_second", once(F.when(~F.col("_settled"), parse_object(tag_strings(text), tagged))))
+        .withColumn("readable", F.col("_settled") | is_flawless("_second"))
+        .withColumn("_typed", F.when(F.col("readable"), object_fields("_first")))
+        .withColumn("_tagged", object_fields("_second"))
     )
+    values = [_field_value(field).alias(field.name.lower()) for field in schema]
+    return parsed.select(*messages.columns, "readable", *values)
 
-    def value(field: StructField):
-        accepted = "readable"
-        if field in numeric:
-            last_value = f"try_cast(_tagged.{STRING_TAG}{field.name} AS {field.dataType.simpleString()})"
-            overflowed = f"""_tagged.{STRING_TAG}{field.name} IN ('"Infinity"', '"-Infinity"')"""
-            accepted += f" AND (_tagged IS NULL OR {last_value} IS NOT NULL OR {overflowed})"
-        typed = f"CASE WHEN {accepted} THEN _typed.{field.name} END"
-        column = parse_stamp(typed) if isinstance(field.dataType, TimestampType) else F.expr(typed)
-        return column.alias(field.name.lower())
 
-    return parsed.select(*messages.columns, "readable", *map(value, schema))
+def _field_value(field: StructField) -> Column:
+    typed = f"_typed.{field.name}"
+    if isinstance(field.dataType, NumericType):
+        # Of a repeated key Spark keeps the last value that it could convert, which may not be the last.
+        last_value = f"""try_cast(btrim(_tagged.{STRING_TAG}{field.name}, '"') AS {field.dataType.simpleString()})"""
+        return F.expr(f"CASE WHEN _settled OR {last_value} IS NOT NULL THEN {typed} END")
+    return parse_stamp(typed) if isinstance(field.dataType, TimestampType) else F.col(typed)
 
 
 def json_objects(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from curbflow.folders import Folder
 from curbflow.schemas import RIDE, TEXT_RIDE, column_ddl
@@ -24,6 +25,8 @@ TABLES = {
     "string_records": column_ddl(TEXT_RIDE),
 }
 
+BATCH_BYTES_SETTING = "spark.curbflow.maxBytesPerTrigger"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -38,20 +41,24 @@ def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_rides")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or a folder that files keep arriving in.
-
-    `batch_bytes` spreads a backlog over several micro-batches, oldest file first. Jobs that depend
-    on stream order then need files that were written in offset order, as those of a log are.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stream a Parquet file, or a folder that files keep arriving in."""
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path)
+    return file_stream(spark).schema(schema).parquet(path)
+
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], batch_bytes)
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes them however old they are; Spark's default is a week.
+
+    The setting `spark.curbflow.maxBytesPerTrigger` spreads a backlog over several micro-batches, oldest
+    file first. Jobs that depend on stream order then need files written in offset order, as a log's are.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

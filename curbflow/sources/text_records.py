@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.evaluation import once
 from curbflow.functions.numbers import parse_number
-from curbflow.schemas import RIDE, RIDE_COLUMNS, is_text
+from curbflow.schemas import RIDE, is_text
 
 
 def type_text_records(records: DataFrame) -> DataFrame:
-    """Typed rides, with null for a number that cannot be read; `failed_fields` counts those."""
+    """Type the ride columns. A number that cannot be read becomes null, and `failed_fields` counts those."""
     numeric = {field.name.lower(): field.dataType for field in RIDE if not is_text(field)}
-    numbers = F.struct(*(parse_number(name, data_type).alias(name) for name, data_type in numeric.items()))
-    failures = " + ".join(f"int({name} IS NOT NULL AND _numbers.{name} IS NULL)" for name in numeric)
-    return records.withColumn("_numbers", once(numbers)).selectExpr(
-        *(f"_numbers.{name}" if name in numeric else name for name in RIDE_COLUMNS),
-        f"{failures} AS failed_fields",
+    nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in numeric))
+    return (
+        records.withColumn("_nulls_before", nulls)
+        .withColumns({name: parse_number(name, data_type) for name, data_type in numeric.items()})
+        .withColumn("failed_fields", nulls - F.col("_nulls_before"))
+        .drop("_nulls_before")
     )

@@ -1,7 +1,8 @@
 """Spells of activity: the shifts of drivers and the silences of taxis.
 
-The spells found so far are the whole state. Each micro-batch is merged with them, which may extend
-or join some, and only the spells that changed are written.
+A `session_window` is final once a watermark has passed it, but a late ride must still be able to join
+two shifts. So the spells found so far are the whole state, at most a few rows per key and day. Each
+micro-batch is merged with them, and only the spells that changed are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,23 +30,29 @@ class DriverShifts(StreamJob):
 
     def transform(self, rides: DataFrame) -> DataFrame:
         used = timed(rides).where("licenseid IS NOT NULL AND dropoff_s >= pickup_s")
-        return used.select("licenseid", "pickup_s", "dropoff_s", F.expr("1L"), finite("total")).toDF(*self.shifts.columns)
+        return used.select(
+            "licenseid",
+            F.col("pickup_s").alias("start"),
+            F.col("dropoff_s").alias("end"),
+            F.lit(1).alias("rides"),
+            finite("total").alias("sum_total"),
+        )
 
     def write(self, batch: DataFrame, label: str) -> None:
         def merge(spans: DataFrame) -> DataFrame:
             return merge_spells(spans, ["licenseid"], SHIFT_BREAK_SECS, sums=["rides", "sum_total"])
 
-        if not self.shifts.commits():
+        if not self.shifts.labels():
             self.shifts.upsert(merge(batch), label)
             return
         with cached(merge(batch)) as fresh, cached(self.shifts.read(matching=fresh.select("licenseid"))) as known:
             self.shifts.exchange(known, merge(fresh.unionByName(known)), label)
 
     def result(self) -> DataFrame:
-        return self.shifts.read().selectExpr(
+        return self.shifts.read().select(
             "licenseid",
-            "timestamp_seconds(start) AS shift_start",
-            "timestamp_seconds(end) AS shift_end",
+            F.timestamp_seconds("start").alias("shift_start"),
+            F.timestamp_seconds("end").alias("shift_end"),
             "rides",
             "sum_total",
         )
@@ -64,7 +71,8 @@ class SilentTaxis(StreamJob):
         self.spells = self.keyed_table("spells", schema, ["medallion", "start"])
 
     def transform(self, rides: DataFrame) -> DataFrame:
-        return rides.selectExpr("medallion", "unix_micros(arrived_at) AS start", "unix_micros(arrived_at) AS end")
+        heard = F.unix_micros("arrived_at")
+        return rides.select("medallion", heard.alias("start"), heard.alias("end"))
 
     def write(self, batch: DataFrame, label: str) -> None:
         known = self.spells.read()
@@ -76,11 +84,12 @@ class SilentTaxis(StreamJob):
             self.spells.exchange(known, current, label)
 
     def result(self) -> DataFrame:
-        return self.spells.read().where("alerted AND medallion IS NOT NULL").selectExpr(
+        alerts = self.spells.read().where("alerted AND medallion IS NOT NULL")
+        return alerts.select(
             "medallion",
-            "timestamp_micros(end) AS last_seen",
-            f"timestamp_micros(end + {SILENCE_MICROS}) AS alert_at",
-            "timestamp_micros(resumed) AS resumed_at",
+            F.timestamp_micros("end").alias("last_seen"),
+            F.timestamp_micros(F.col("end") + SILENCE_MICROS).alias("alert_at"),
+            F.timestamp_micros("resumed").alias("resumed_at"),
         )
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.catalog import run_sql
+from curbflow.functions.columns import floor_to
 from curbflow.functions.geo import cell_id
 from curbflow.functions.numbers import finite
 from curbflow.functions.text import has_content
-from curbflow.functions.times import HOUR, floor_to
+from curbflow.functions.times import HOUR, utc_date
 from curbflow.operators.rides import placed, timed
 from curbflow.plans.rides import RIDES_PER_AREA
 from curbflow.schemas import RIDE, subset
+from curbflow.sinks.console import Sink
 from curbflow.sources.json_messages import json_objects
 from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import UpsertJob
@@ -26,21 +28,22 @@ class MedallionCounts(UpsertJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         rides = json_objects(messages, subset(RIDE, "medallion", "total"))
-        return rides.groupBy("medallion").agg(F.expr("count(total) AS count_total"))
+        return rides.groupBy("medallion").agg(F.count("total").alias("count_total"))
 
 
 class AreaHourTotals(UpsertJob):
     """Counts rides and averages their finite totals per drop-off cell and hour."""
 
-    schema = "area int, hour_start timestamp, rides bigint, avg_total double"
+    schema = "area int, hour_start timestamp, rides bigint, avg_total double, day date"
     key = ("area", "hour_start")
+    by_day = "day"
 
     def transform(self, rides: DataFrame) -> DataFrame:
-        hour_start = F.timestamp_seconds(floor_to("dropoff_s", HOUR))
         return (
             timed(placed(rides, "dropoff"), "dropoff")
-            .groupBy(F.expr("dropoff_cell AS area"), hour_start.alias("hour_start"))
-            .agg(F.expr("count(*) AS rides"), F.avg(finite("total")).alias("avg_total"))
+            .groupBy(F.col("dropoff_cell").alias("area"), floor_to("dropoff_s", HOUR).alias("hour_s"))
+            .agg(F.count("*").alias("rides"), F.avg(finite("total")).alias("avg_total"))
+            .withColumns({"hour_start": F.timestamp_seconds("hour_s"), "day": utc_date("hour_s")})
         )
 
 
@@ -53,7 +56,7 @@ class MessageCounts(UpsertJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
             messages.groupBy(F.window("arrived_at", "5 seconds"))
-            .agg(F.expr("count(*) AS messages"), F.count_if(has_content("payload")).alias("non_blank"))
+            .agg(F.count("*").alias("messages"), F.count_if(has_content("payload")).alias("non_blank"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "messages", "non_blank")
         )
 
@@ -65,23 +68,34 @@ class LastPositions(UpsertJob):
     key = ("medallion",)
 
     def transform(self, rides: DataFrame) -> DataFrame:
-        position = "timestamp_seconds(dropoff_s) AS seen_at, msg_offset, licenseid, dropofflon AS lon, dropofflat AS lat"
         return (
             timed(placed(rides.where("medallion IS NOT NULL"), "dropoff"), "dropoff")
+            .withColumn("seen_at", F.timestamp_seconds("dropoff_s"))
+            .withColumnsRenamed({"dropofflon": "lon", "dropofflat": "lat"})
             .groupBy("medallion")
-            .agg(F.expr(f"max(struct({position})) AS latest"))
+            .agg(F.max(F.struct("seen_at", "msg_offset", "licenseid", "lon", "lat")).alias("latest"))
             .select("medallion", "latest.*")
             .withColumn("cell", cell_id("lon", "lat"))
         )
 
 
 class LiveSql(UpsertJob):
-    """Keeps the result of a grouped SQL statement over a stream of rides, by its grouping columns `key`."""
-
-    def __init__(self, rides: DataFrame, statement: str, key: Sequence[str], folder: str | None = None):
+    """Keeps the result of a grouped SQL statement over a stream of rides, by its grouping columns `key`.
+
+    The statement decides the table's columns, so the stream is given here and not to `start`.
+    """
+
+    def __init__(
+        self,
+        rides: DataFrame,
+        statement: str,
+        key: Sequence[str],
+        folder: str | None = None,
+        sinks: Sequence[Sink] = (),
+    ):
         self.answer = run_sql(rides, statement)
         self.schema, self.key = self.answer.schema.toNullable().toDDL(), key
-        super().__init__(rides.sparkSession, folder)
+        super().__init__(rides.sparkSession, folder, sinks)
 
     def transform(self) -> DataFrame:
         return self.answer

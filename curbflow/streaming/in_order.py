@@ -1,8 +1,9 @@
 """Jobs whose output depends on the position of each single ride in the stream.
 
 Spark's own aggregations and watermarks advance once per micro-batch, so their output would depend on
-where batches happen to end. These jobs order each batch by offset, across tasks, and start it from
-the state that the batch before left in a table. Batches must follow each other in offset order.
+where batches happen to end, and `transformWithState` would send all rides of a key to one task. These
+jobs order each batch by offset, across tasks, and start it from the state that the batch before left
+in a table. Batches must follow each other in offset order.
 """
 
 import logging
@@ -11,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import floor_to
-from curbflow.operators.ordered import OrderedGroups, max_before, sum_before
+from curbflow.functions.columns import floor_to
+from curbflow.operators.ordered import OrderedGroups, max_before, rows_before, sum_before
 from curbflow.operators.rides import timed
 from curbflow.scratch import cached
 from curbflow.sinks.console import Sink
@@ -21,8 +22,8 @@ from curbflow.streaming.job import StreamJob
 
 WINDOW_SECS = 5
 
-# The state of earlier batches joins a batch as a row with this offset, ahead of all rides.
-_AHEAD = f"{-(2**63)}L AS msg_offset"
+# The state of earlier batches joins a batch as rows with this offset, ahead of all rides.
+_STATE_OFFSET = -(2**63)
 
 log = logging.getLogger(__name__)
 
@@ -40,26 +41,30 @@ class CountChangelog(StreamJob):
         self.sinks = sinks
 
     def transform(self, rides: DataFrame) -> DataFrame:
-        return rides.selectExpr("medallion", "bigint(total IS NOT NULL) AS counted", "msg_offset", "true AS is_ride")
+        return rides.select("medallion", F.col("total").isNotNull().cast("bigint").alias("counted"), "msg_offset")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if label in self.counts.commits():
+        if label in self.counts.labels():
             return
         with cached(batch):
             known = self.counts.read(matching=batch.select("medallion").distinct())
-            rows = batch.union(known.selectExpr("*", _AHEAD, "false"))
-            changes = (
-                OrderedGroups(rows, ["medallion"], ["msg_offset"])
-                .annotate(old_count=sum_before("counted"), earlier=sum_before("1"))
-                .where("is_ride AND (counted = 1 OR earlier = 0)")
-                .selectExpr("*", "stack(2, false, old_count, true, old_count + counted) AS (is_add, count_total)")
-                .where("is_add OR earlier > 0")
-                .select(*self.changes.schema.names)
-            )
-            self.changes.append(changes, label)
+            rows = batch.unionByName(known.withColumn("msg_offset", F.lit(_STATE_OFFSET)))
+            self.changes.append(self._changes(rows), label)
             for sink in self.sinks:
-                sink.append(self.changes.read_commit(label), label)
-            self.counts.upsert(rows.groupBy("medallion").agg(F.expr("sum(counted) AS counted")), label)
+                sink.append(self.changes.read_written(label), label)
+            self.counts.upsert(rows.groupBy("medallion").agg(F.sum("counted").alias("counted")), label)
+
+    @staticmethod
+    def _changes(rows: DataFrame) -> DataFrame:
+        """A taxi's first ride adds its count, even 0, and has nothing to retract."""
+        return (
+            OrderedGroups(rows, ["medallion"], ["msg_offset"])
+            .annotate(old_count=sum_before("counted"), earlier=rows_before())
+            .where(F.col("msg_offset") != _STATE_OFFSET)
+            .where("counted = 1 OR earlier = 0")
+            .selectExpr("*", "stack(2, false, old_count, true, old_count + counted) AS (is_add, count_total)")
+            .where("is_add OR earlier > 0")
+        )
 
     def result(self) -> DataFrame:
         return self.changes.read()
@@ -69,7 +74,7 @@ class ClosedWindows(StreamJob):
     """Counts rides per five seconds of drop-off time, allowing no delay.
 
     A window closes, and is emitted for good, as soon as a ride ends after it; later rides for it are
-    dropped. So only the newest window is ever open, and it is all the state there is.
+    dropped. So only the newest window is ever open, and one row is all the state there is.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -78,37 +83,39 @@ class ClosedWindows(StreamJob):
         self.open = self.table("open", "window_s bigint, rides bigint, late bigint")
 
     def transform(self, rides: DataFrame) -> DataFrame:
-        window = floor_to("dropoff_s", WINDOW_SECS).alias("window_s")
-        return timed(rides, "dropoff").select(window, F.expr("1L AS rides"), F.expr("0L AS late"), "msg_offset")
+        return timed(rides, "dropoff").select(floor_to("dropoff_s", WINDOW_SECS).alias("window_s"), "msg_offset")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if label in self.open.commits():
+        if label in self.open.labels():
             return
-        with cached(batch):
-            rows = batch.union(self.open.read().selectExpr("*", _AHEAD))
-            tallies = (
-                OrderedGroups(rows, [], ["msg_offset"])
-                .annotate(newest_s=max_before("window_s"))
-                .groupBy("window_s")
-                .agg(
-                    F.expr("sum(if(window_s < newest_s, 0, rides)) AS rides"),
-                    F.expr("sum(if(window_s < newest_s, rides, late)) AS late"),
-                )
-            )
-            with cached(tallies):
-                newest_s, late = tallies.agg(F.max("window_s"), F.zeroifnull(F.sum("late"))).first()
-                closed = tallies.where(F.col("window_s") < newest_s).where("rides > 0").selectExpr(
-                    "timestamp_seconds(window_s) AS window_start",
-                    f"timestamp_seconds(window_s + {WINDOW_SECS}) AS window_end",
-                    "rides",
-                )
-                self.closed.append(closed, label)
-                self.open.replace(tallies.where(F.col("window_s") == newest_s).withColumn("late", F.lit(late)), label)
+        window = F.col("window_s")
+        with cached(batch), cached(self._tallies(batch)) as tallies:
+            newest_s, late = tallies.agg(F.max(window), F.zeroifnull(F.sum("late"))).first()
+            bounds = {"window_start": window, "window_end": window + WINDOW_SECS}
+            closed = tallies.where((window < newest_s) & (F.col("rides") > 0))
+            self.closed.append(closed.withColumns({name: F.timestamp_seconds(s) for name, s in bounds.items()}), label)
+            self.open.replace(tallies.where(window == newest_s).withColumn("late", F.lit(late)), label)
         log.info("%d rides dropped as late so far", late)
 
+    def _tallies(self, batch: DataFrame) -> DataFrame:
+        """Per window, the open one included: its `rides` that came in time and those that came `late`."""
+        state = self.open.read().withColumn("msg_offset", F.lit(_STATE_OFFSET))
+        rows = state.unionByName(batch.withColumns({"rides": F.lit(1), "late": F.lit(0)}))
+        is_late = F.col("window_s") < F.col("newest_s")
+        return (
+            OrderedGroups(rows, [], ["msg_offset"])
+            .annotate(newest_s=max_before("window_s"))
+            .groupBy("window_s")
+            .agg(
+                F.sum(F.when(is_late, 0).otherwise(F.col("rides"))).alias("rides"),
+                F.sum(F.when(is_late, 1).otherwise(F.col("late"))).alias("late"),
+            )
+        )
+
     def late_rides(self) -> int:
         """How many rides have been dropped because their window had closed."""
-        return sum(state.late for state in self.open.read().collect())
+        state = self.open.read().first()
+        return state.late if state else 0
 
     def result(self) -> DataFrame:
         return self.closed.read()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.catalog import register_rides
-from curbflow.functions.evaluation import require
 from curbflow.functions.json_text import has_key, is_object
 from curbflow.functions.numbers import finite
 from curbflow.functions.text import has_content
@@ -16,25 +15,11 @@ from curbflow.schemas import COMPACT_RIDE, RIDE, RIDE_COLUMNS, column_ddl
 from curbflow.scratch import cached
 from curbflow.sinks.console import Sink
 from curbflow.sources.json_messages import decode_json
+from curbflow.sources.quarantine import all_readable, keep_unreadable_payloads, unreadable_messages
 from curbflow.sources.tables import BINARY_LOG, stream_table
 from curbflow.streaming.job import StreamJob
 
 
-def keep_unreadable_payloads(decoded: DataFrame) -> DataFrame:
-    """Drop the payloads that were decoded, so that a micro-batch is held only once."""
-    return decoded.withColumn("payload", F.expr("CASE WHEN NOT readable THEN payload END"))
-
-
-def all_readable(decoded: DataFrame) -> DataFrame:
-    """The same rows, but an unreadable message fails the job."""
-    return decoded.where(require(F.col("readable"), F.expr("concat('unreadable message at offset ', msg_offset)")))
-
-
-def unreadable_messages(decoded: DataFrame) -> DataFrame:
-    """What goes to a quarantine table of the layout `BINARY_LOG`: the messages, byte for byte."""
-    return decoded.where("NOT readable").selectExpr("msg_offset", "arrived_at", "binary(payload) AS payload")
-
-
 class Echo(StreamJob):
     """Passes on every message that is not null or blank, unchanged, to its table or to the sinks given."""
 
@@ -118,18 +103,21 @@ class RideArchive(JsonIntake):
         self.rides = self.table("rides", f"{self.rides.schema.toDDL()}, dropoff_date date", by_day="dropoff_date")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        decoded = super().transform(messages).withColumn("dropoff_s", epoch_seconds("dropofftime"))
-        return decoded.withColumn("dropoff_date", utc_date("dropoff_s")).drop("dropoff_s")
+        return super().transform(messages).withColumn("dropoff_date", utc_date(epoch_seconds("dropofftime")))
+
+    def merge_small_files(self) -> None:
+        """Rewrite the dates that got rides since they were last merged, checking that no row is lost or added.
 
-    def merge_small_files(self) -> int:
-        """Rewrite the dates that got rides since they were last merged. Run it while the stream is stopped."""
-        return self.rides.compact(self.rides.uncompacted_days())
+        Run it while the stream is stopped.
+        """
+        self.rides.compact()
 
     def summary(self) -> DataFrame:
-        return self.result().groupBy("dropoff_date").agg(
-            F.expr("count(*) AS rides"),
-            F.expr("min(msg_offset) AS first_offset"),
-            F.expr("max(msg_offset) AS last_offset"),
+        by_date = self.result().groupBy("dropoff_date")
+        return by_date.agg(
+            F.count("*").alias("rides"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
             F.sum(finite("total")).alias("sum_total"),
         )
 
@@ -144,9 +132,11 @@ def filter_envelopes_with_value(spark: SparkSession, data_dir: str, folder: str
     return EnvelopeFilter(spark, folder).drain(stream_table(spark, data_dir, "envelope_messages"))
 
 
-def select_all_rides_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def select_all_rides_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """Expose the raw topic as the typed table `TaxiRides` and stream out all its rows."""
-    return RideIntake(spark, folder).drain(stream_table(spark, data_dir, "raw_messages"))
+    return RideIntake(spark, folder, strict=strict).drain(stream_table(spark, data_dir, "raw_messages"))
 
 
 def decode_compact_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

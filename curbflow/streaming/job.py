@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.scratch import job_folder
+from curbflow.sinks.console import Sink
 from curbflow.sinks.tables import KeyedTable, Table
 
 TICK = "1 second"
@@ -24,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = job_folder(spark, folder)
+        self.checkpoint = f"{self.folder}/checkpoint"
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -43,14 +45,6 @@ class StreamJob(ABC):
     def keyed_table(self, name: str, schema: str, key: Sequence[str], by_day: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, by_day)
 
-    @staticmethod
-    def append_stateful(table: Table, batch: DataFrame, label: str) -> None:
-        """Store the output of a stateful query. A replay is still computed, as that is what updates the state."""
-        if label in table.commits():
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, label)
-
     def start(self, *streams: DataFrame, tick: str | None = TICK) -> StreamingQuery:
         """Run in the background: every `tick` until stopped, or with `tick=None` until the input is drained."""
 
@@ -63,7 +57,7 @@ class StreamJob(ABC):
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(write_batch)
             .trigger(**trigger)
             .start()
@@ -78,29 +72,45 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """A streaming aggregation, held in Spark's state store, whose changed rows are upserted into a table.
 
-    Spark aggregates within each task before it shuffles, so a busy key sends one row per task.
+    The changed rows also go to any `sinks`, such as the console. Spark aggregates within each task
+    before it shuffles, so a busy key sends one row per task.
     """
 
     output_mode = "update"
     schema: str
     key: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    # For a table that grows with time: the DATE column that divides it, which results leave out.
+    by_day: str | None = None
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, sinks: Sequence[Sink] = ()):
         super().__init__(spark, folder)
-        self.rows = self.keyed_table("rows", self.schema, self.key)
+        self.rows = self.keyed_table("rows", self.schema, self.key, self.by_day)
+        self.sinks = sinks
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.append_stateful(self.rows, batch, label)
+        append_stateful(self.rows, batch, label)
+        for sink in self.sinks:
+            sink.append(self.rows.read_written(label), label)
 
     def result(self) -> DataFrame:
-        return self.rows.read()
+        return self.rows.read().drop(self.by_day) if self.by_day else self.rows.read()
+
+
+def append_stateful(table: Table, batch: DataFrame, label: str) -> None:
+    """Store the output of a stateful query. A replay is still computed, as that is what updates the state."""
+    if label in table.labels():
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, label)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for several queries. If one fails, or the wait is interrupted, stop the others too."""
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import HOUR, MINUTE, epoch_millis, floor_to
+from curbflow.functions.columns import floor_to, slots_covering
+from curbflow.functions.times import HOUR, MINUTE, epoch_millis
 from curbflow.schemas import COMPACT_RIDE, RIDE, subset
 from curbflow.sources.json_messages import json_objects
 from curbflow.sources.tables import stream_table
-from curbflow.streaming.job import StreamJob
+from curbflow.streaming.job import StreamJob, append_stateful
 
 MATCH_SECS = 10 * MINUTE
 
@@ -41,9 +42,10 @@ class PaymentMatcher(StreamJob):
             .withColumn("pickuptime", epoch_millis("pickuptime"))
         )
         # With the hour in the join key, a ride that is resent for weeks does not pile up under one key.
-        hours = [floor_to(f"unix_seconds(compact_at) + {reach}", HOUR) for reach in (-MATCH_SECS, MATCH_SECS)]
-        waiting = compact.withColumn("hour_s", F.explode(F.array_distinct(F.array(*hours))))
-        offered = raw.withColumn("hour_s", floor_to("unix_seconds(raw_at)", HOUR))
+        compact_s = F.unix_seconds("compact_at")
+        hours_in_reach = slots_covering(compact_s - MATCH_SECS, compact_s + MATCH_SECS, HOUR)
+        waiting = compact.withColumn("hour_s", F.explode(hours_in_reach))
+        offered = raw.withColumn("hour_s", floor_to(F.unix_seconds("raw_at"), HOUR))
         reach = f"INTERVAL {MATCH_SECS} SECONDS"
         pairs = (
             waiting.withWatermark("compact_at", self.allowed_disorder)
@@ -54,7 +56,7 @@ class PaymentMatcher(StreamJob):
         return pairs.unionByName(compact.select("compact_offset", "medallion"), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.append_stateful(self.sightings, batch, label)
+        append_stateful(self.sightings, batch, label)
 
     def result(self) -> DataFrame:
         sightings = self.sightings.read()

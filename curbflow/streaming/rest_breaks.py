@@ -45,32 +45,33 @@ class RestAlerts(StreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         fresh = batch.groupBy("licenseid", "day").agg(
-            F.expr("sort_array(collect_set(pickup_s)) AS pickups"), F.expr("bigint(NULL) AS carried")
+            F.sort_array(F.collect_set("pickup_s")).alias("pickups"), F.lit(None).cast("bigint").alias("carried")
         )
-        if not self.days.commits():
+        if not self.days.labels():
             self.days.upsert(_with_shift_starts(fresh), label)
             return
         with cached(fresh):
             touched = [row.day for row in fresh.select("day").distinct().collect()]
             known = self.days.read(_days_in_reach(touched, self.days.days()), matching=fresh.select("licenseid"))
-            merged = fresh.unionByName(known.drop("starts")).groupBy("licenseid", "day").agg(
-                F.expr("sort_array(array_distinct(flatten(collect_list(pickups)))) AS pickups"),
-                F.expr("max(carried) AS carried"),
+            versions = fresh.unionByName(known.drop("starts")).groupBy("licenseid", "day")
+            merged = versions.agg(
+                F.sort_array(F.array_distinct(F.flatten(F.collect_list("pickups")))).alias("pickups"),
+                F.max("carried").alias("carried"),
             )
             self.days.upsert(_with_shift_starts(merged), label)
 
     def result(self) -> DataFrame:
         return (
             self.days.read()
-            .selectExpr("licenseid", "starts", "explode(pickups) AS pickup_s")
-            .selectExpr("licenseid", "pickup_s", "explode(starts) AS start_s")
-            .where(f"pickup_s - start_s > {WORK_SECS} AND pickup_s - start_s <= {CYCLE_SECS}")
-            .selectExpr(
+            .withColumn("pickup_s", F.explode("pickups"))
+            .withColumn("start_s", F.explode("starts"))
+            .select(
                 "licenseid",
-                "timestamp_seconds(pickup_s) AS pickup_at",
-                "timestamp_seconds(start_s) AS shift_start",
-                f"pickup_s - start_s - {WORK_SECS} AS secs_over",
+                F.timestamp_seconds("pickup_s").alias("pickup_at"),
+                F.timestamp_seconds("start_s").alias("shift_start"),
+                (F.col("pickup_s") - F.col("start_s") - WORK_SECS).alias("secs_over"),
             )
+            .where(F.col("secs_over").between(1, CYCLE_SECS - WORK_SECS))
         )
 
 

@@ -1,23 +1,25 @@
 """Reports over sliding windows, restated whenever a late ride changes them.
 
-Rides may come days late and must still count, so no window can ever be dropped from memory by a
-watermark. These jobs therefore keep their state on storage instead: each micro-batch is summed up per
-pane, the step by which windows slide, and filed by day. Only the windows that hold a changed pane are
-then computed again, from the summaries of the days around them.
+Rides may come days late and must still count, so no watermark may ever close a window, and Spark
+cannot rank or join the output of such a streaming aggregation. These jobs keep their state on storage
+instead: each micro-batch is summed up per pane, the step by which windows slide, and filed by day. Only
+the windows that hold a changed pane are then computed again, from the summaries of the days around them.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import floor_to
 from curbflow.functions.geo import cell_centre, city_cell
 from curbflow.functions.numbers import finite
-from curbflow.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date
+from curbflow.functions.times import DAY, HOUR, MINUTE, utc_date
 from curbflow.operators.quantiles import percentile, rank_histogram
-from curbflow.operators.rides import city_events, placed, timed
+from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT, ROUTE, city_events, placed, timed
 from curbflow.operators.top import top_rows
 from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import StreamJob
@@ -37,9 +39,9 @@ class SlidingReport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        summary_schema = f"end_s bigint, {self.summary_schema}, day date"
-        self.summaries = self.table("summaries", summary_schema, by_day="day", self_compacting=True)
-        self.windows = self.keyed_table("windows", f"end_s bigint, {self.report_schema}", ["end_s", *self.report_key])
+        summaries, windows = (f"end_s bigint, {own}, day date" for own in (self.summary_schema, self.report_schema))
+        self.summaries = self.table("summaries", summaries, by_day="day", self_compacting=True)
+        self.windows = self.keyed_table("windows", windows, ["end_s", *self.report_key], by_day="day")
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -49,31 +51,39 @@ class SlidingReport(StreamJob):
     def report(self, summaries: DataFrame) -> DataFrame:
         """Rows per window from the summaries of any number of batches. A key, once reported, must stay."""
 
-    def pane_end(self, seconds: str):
-        return floor_to(f"{seconds} + {self.pane_secs}", self.pane_secs).alias("end_s")
+    def pane_end(self, seconds: str) -> Column:
+        return (floor_to(seconds, self.pane_secs) + self.pane_secs).alias("end_s")
 
     def in_each_window(self, panes: DataFrame, earlier: int = 0) -> DataFrame:
         """Repeat each row of a pane for every window that holds it, and for so many `earlier` panes."""
-        first, last = f"end_s - {earlier * self.pane_secs}", f"end_s + {(self.panes - 1) * self.pane_secs}"
-        return panes.withColumn("end_s", F.expr(f"explode(sequence({first}, {last}, {self.pane_secs}L))"))
+        shifts = [step * self.pane_secs for step in range(-earlier, self.panes)]
+        shifted = panes.withColumn("_shift", F.explode(F.lit(shifts)))
+        return shifted.withColumn("end_s", F.col("end_s") + F.col("_shift")).drop("_shift")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        commit = self.summaries.append(self.summarise(batch).withColumn("day", utc_date("end_s - 1")), label)
-        if len(self.summaries.commits()) == 1:
-            self.windows.upsert(self.report(self.summaries.read()), label)
-            return
+        day = utc_date(F.col("end_s") - 1)
+        self.summaries.append(self.summarise(batch).withColumn("day", day), label)
+        is_first = len(self.summaries.labels()) == 1
+        windows = self.report(self.summaries.read()) if is_first else self._restated(label)
+        self.windows.upsert(windows.withColumn("day", day), label)
+
+    def _restated(self, label: str) -> DataFrame:
+        """The report on just the windows that one batch's summaries affect."""
         where = ["end_s", *self.scope]
-        changed = self.summaries.read_commit(label).select(*where).distinct()
+        changed = self.summaries.read_written(label).select(*where).distinct()
         affected = self.in_each_window(changed).distinct()
         needed = self.in_each_window(changed, earlier=self.panes - 1).distinct()
-        summaries = self.summaries.read(self._days_around(commit.folders)).join(needed, where, "left_semi")
-        self.windows.upsert(self.report(summaries).join(affected, where, "left_semi"), label)
+        nearby = self.summaries.read(self._days_around(self.summaries.days(label)))
+        return self.report(nearby.join(needed, where, "left_semi")).join(affected, where, "left_semi")
 
-    def _days_around(self, days: Sequence[date]) -> list[date]:
-        reach = -(-(self.panes - 1) * self.pane_secs // DAY)
+    def _days_around(self, days: Collection[date]) -> list[date]:
+        reach = ceil((self.panes - 1) * self.pane_secs / DAY)
         near = {day.toordinal() + shift for day in days for shift in range(-reach, reach + 1)}
         return [day for day in self.summaries.days() if day.toordinal() in near]
 
+    def result(self) -> DataFrame:
+        return self.windows.read().select(F.timestamp_seconds("end_s").alias("window_end"), "*").drop("end_s", "day")
+
 
 class PopularAreas(SlidingReport):
     """Cells with at least three pick-ups, or three drop-offs, in 15 minutes; every five minutes."""
@@ -87,15 +97,14 @@ class PopularAreas(SlidingReport):
         return city_events(rides).select(self.pane_end("at_s"), *self.scope)
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("end_s", *self.scope).agg(F.expr("count(*) AS rides"))
+        return batch.groupBy("end_s", *self.scope).agg(F.count("*").alias("rides"))
 
     def report(self, summaries: DataFrame) -> DataFrame:
-        counts = self.in_each_window(summaries).groupBy("end_s", *self.scope).agg(F.expr("sum(rides) AS rides"))
-        return counts.where(f"rides >= {self.least_rides}")
+        counts = self.in_each_window(summaries).groupBy("end_s", *self.scope).agg(F.sum("rides").alias("rides"))
+        return counts.where(F.col("rides") >= self.least_rides)
 
     def result(self) -> DataFrame:
-        windows = self.windows.read().selectExpr("timestamp_seconds(end_s) AS window_end", *self.scope, "rides")
-        return windows.withColumns(cell_centre("cell"))
+        return super().result().withColumns(cell_centre("cell"))
 
 
 class FrequentRoutes(SlidingReport):
@@ -109,21 +118,16 @@ class FrequentRoutes(SlidingReport):
 
     def transform(self, rides: DataFrame) -> DataFrame:
         return timed(placed(rides), "dropoff").select(
-            self.pane_end("dropoff_s"), "pickup_cell", "dropoff_cell", *map(F.expr, ("1L AS rides", "dropoff_s AS latest_s"))
+            self.pane_end("dropoff_s"), *ROUTE, F.lit(1).alias("rides"), F.col("dropoff_s").alias("latest_s")
         )
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("end_s", "pickup_cell", "dropoff_cell").agg(
-            F.expr("sum(rides) AS rides"), F.expr("max(latest_s) AS latest_s")
-        )
+        return batch.groupBy("end_s", *ROUTE).agg(F.sum("rides").alias("rides"), F.max("latest_s").alias("latest_s"))
 
     def report(self, summaries: DataFrame) -> DataFrame:
-        order = [F.desc("rides"), F.desc("latest_s"), "pickup_cell", "dropoff_cell"]
+        order = [F.desc("rides"), F.desc("latest_s"), *ROUTE]
         return top_rows(self.summarise(self.in_each_window(summaries)), ["end_s"], order, self.places)
 
-    def result(self) -> DataFrame:
-        return self.windows.read().selectExpr("timestamp_seconds(end_s) AS window_end", "* EXCEPT (end_s)")
-
 
 class ProfitableAreas(SlidingReport):
     """Per quarter hour and cell: the median fare plus tip of its rides, over the taxis left empty there.
@@ -133,8 +137,6 @@ class ProfitableAreas(SlidingReport):
     """
 
     pane_secs, panes = 15 * MINUTE, 2
-    # A summary row either counts the `rides` of a `cell` that earned one `profit`, or has a `medallion`
-    # with its `latest` drop-off.
     summary_schema = (
         "cell int, profit double, rides bigint,"
         " medallion string, latest struct<dropoff_s: bigint, msg_offset: bigint, cell: int>"
@@ -144,43 +146,39 @@ class ProfitableAreas(SlidingReport):
 
     def transform(self, rides: DataFrame) -> DataFrame:
         profit = F.when(F.expr("fare_amount >= 0 AND tip_amount >= 0"), finite("fare_amount") + finite("tip_amount"))
-        both_kinds = """
-            stack(2, pickup_cell, profit, NULL, NULL,
-                     NULL, NULL, medallion, struct(dropoff_s, msg_offset, dropoff_cell AS cell))
-            AS (cell, profit, medallion, latest)
-        """
-        return (
-            timed(rides, "dropoff")
-            .withColumns({f"{end}_cell": city_cell(f"{end}lon", f"{end}lat") for end in ("pickup", "dropoff")})
-            .withColumn("profit", profit)
-            .select(self.pane_end("dropoff_s"), F.expr(both_kinds))
-            .where("medallion IS NOT NULL OR (cell IS NOT NULL AND profit IS NOT NULL)")
+        return timed(rides, "dropoff").select(
+            self.pane_end("dropoff_s"),
+            city_cell(*PICKUP_POINT).alias("cell"),
+            profit.alias("profit"),
+            "medallion",
+            F.struct("dropoff_s", "msg_offset", city_cell(*DROPOFF_POINT).alias("cell")).alias("latest"),
         )
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("end_s", "cell", "profit", "medallion").agg(
-            F.expr("count(*) AS rides"), F.expr("max(latest) AS latest")
+        """A row either counts the `rides` of a `cell` that earned one `profit`, or has a taxi's `latest` drop-off."""
+        earnings, taxis = ["end_s", "cell", "profit"], ["end_s", "medallion"]
+        return (
+            batch.groupingSets([earnings, taxis], *earnings, "medallion")
+            .agg(F.count("*").alias("rides"), F.max("latest").alias("latest"))
+            .where("medallion IS NOT NULL OR (cell IS NOT NULL AND profit IS NOT NULL)")
         )
 
     def report(self, summaries: DataFrame) -> DataFrame:
         area = ["end_s", "cell"]
-        histogram = summaries.where("medallion IS NULL").groupBy(*area, "profit").agg(F.expr("sum(rides) AS count"))
-        medians = (
-            rank_histogram(histogram, area, "profit").groupBy(*area).agg(percentile("profit", 50).alias("median_profit"))
-        )
+        earnings = rank_histogram(summaries.where("medallion IS NULL"), area, "profit", "rides")
+        medians = earnings.groupBy(*area).agg(percentile("profit", 50).alias("median_profit"))
         empty_taxis = (
             self.in_each_window(summaries.where("medallion IS NOT NULL"))
             .groupBy("end_s", "medallion")
-            .agg(F.expr("max(latest).cell AS cell"))
+            .agg(F.max("latest")["cell"].alias("cell"))
             .groupBy(*area)
-            .agg(F.expr("count(*) AS empty_taxis"))
+            .agg(F.count("*").alias("empty_taxis"))
         )
         return medians.join(empty_taxis, area, "left")
 
     def result(self) -> DataFrame:
-        return self.windows.read().where("empty_taxis > 0").selectExpr(
-            "timestamp_seconds(end_s) AS window_end", "* EXCEPT (end_s)", "median_profit / empty_taxis AS profitability"
-        )
+        areas = super().result().where("empty_taxis > 0")
+        return areas.withColumn("profitability", F.col("median_profit") / F.col("empty_taxis"))
 
 
 class DemandSurges(SlidingReport):
@@ -188,25 +186,30 @@ class DemandSurges(SlidingReport):
 
     pane_secs, panes = HOUR, 25
     summary_schema = "cell int, pickups bigint"
-    report_schema = "cell int, pickups bigint, prior_pickups bigint"
+    report_schema = "cell int, pickups bigint, prior_pickups bigint, is_surge boolean"
     report_key = scope = ("cell",)
     least_pickups, factor = 3, 4
 
     def transform(self, rides: DataFrame) -> DataFrame:
         pickups = timed(placed(rides, "pickup"), "pickup")
-        return pickups.select(self.pane_end("pickup_s"), F.expr("pickup_cell AS cell"), F.expr("1L AS pickups"))
+        return pickups.select(self.pane_end("pickup_s"), F.col("pickup_cell").alias("cell"), F.lit(1).alias("pickups"))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("end_s", "cell").agg(F.expr("sum(pickups) AS pickups"))
+        return batch.groupBy("end_s", "cell").agg(F.sum("pickups").alias("pickups"))
 
     def report(self, summaries: DataFrame) -> DataFrame:
+        """Busy hours that are no surge are stored too, so that late rides can withdraw an alert."""
         day_before = Window.partitionBy("cell").orderBy("end_s").rangeBetween(-DAY, -HOUR)
-        hours = self.summarise(summaries).withColumn("prior_pickups", F.zeroifnull(F.sum("pickups").over(day_before)))
-        return hours.where(f"pickups >= {self.least_pickups}")
+        return (
+            self.summarise(summaries)
+            .withColumn("prior_pickups", F.zeroifnull(F.sum("pickups").over(day_before)))
+            .where(F.col("pickups") >= self.least_pickups)
+            .withColumn("is_surge", 24 * F.col("pickups") > self.factor * F.col("prior_pickups"))
+        )
 
     def result(self) -> DataFrame:
-        surges = self.windows.read().where(f"24 * pickups > {self.factor} * prior_pickups")
-        return surges.selectExpr("cell", f"timestamp_seconds(end_s - {HOUR}) AS hour_start", "pickups", "prior_pickups")
+        hour_start = F.timestamp_seconds(F.col("end_s") - HOUR).alias("hour_start")
+        return self.windows.read().where("is_surge").select("cell", hour_start, "pickups", "prior_pickups")
 
 
 def popular_areas_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

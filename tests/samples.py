@@ -32,7 +32,10 @@ SCHEMAS = {
 _ODD_VALUES = {
     "medallion": [None, "", "abc", " " + "A" * 32, "Ä" * 32, "B" * 32 + "\n"],
     "licenseid": [None, "", "abc", "\U0001f695", "Ａ"],
-    "pickuptime": [None, "", "2024-02-30 10:00:00", "2024-03-09T23:40:00", "2000-01-01 00:00:00", "1969-12-31 23:59:58"],
+    "pickuptime": [
+        *(None, "", "2024-02-30 10:00:00", "2024-03-09T23:40:00"),
+        *("2000-01-01 00:00:00", "1969-12-31 23:59:58"),
+    ],
     "dropofftime": [None, "2024-03-09 24:00:00", "2024-3-9 23:40:00", "2024-03-10 02:30:00", "1969-12-31 23:59:59"],
     "trip_time_in_secs": [None, 0, -5, 12, 2**40],
     "trip_distance": [None, NAN, INF, 0.0, 1e9],
@@ -47,6 +50,8 @@ _ODD_VALUES = {
 }
 
 _NO_OBJECTS = [None, "", "  ", "\t\n", "\x01 ", "\xa0", "ping", "17", "null", '"value"', '[{"value":1}]', '{"value":']
+_STAMPS = ["2024-03-10T02:30:00Z", "2024-03-09T23:59:59.999Z", "2024-03-10T02:00:00.5Z", "2024-02-30T00:00:00Z", None]
+_WRONG_KINDS = ["{}", '{"total":"4.5","dropOffLon":[],"dropOffLat":true,"medallion":7}', '{"Total":1,"x":{"total":2}}']
 
 
 def clock(moment: datetime) -> str:
@@ -68,14 +73,16 @@ def odd_rides(count: int = 1500, seed: int = 1) -> list[dict]:
     rides = []
     for number in range(count):
         offset = (number - 20) * 7_000_000 + chance.randrange(1000)
-        arrived_at = START + timedelta(hours=number // 100 * 5, microseconds=chance.choice([0, chance.randrange(10**10)]))
+        micros = chance.choice([0, chance.randrange(10**10)])
+        arrived_at = START + timedelta(hours=number // 100 * 5, microseconds=micros)
         if rides and chance.random() < 0.2:
             copy = {**chance.choice([rides[0], chance.choice(rides)]), "msg_offset": offset, "arrived_at": arrived_at}
             rides.append({**copy, "total": 33.0} if chance.random() < 0.2 else copy)
             continue
         spread = chance.choice([0.002, 0.002, 0.01])
         lons, lats = (
-            [round(middle + chance.gauss(0, spread), chance.choice([3, 6])) for _ in range(2)] for middle in (-73.98, 40.75)
+            [round(middle + chance.gauss(0, spread), chance.choice([3, 6])) for _ in range(2)]
+            for middle in (-73.98, 40.75)
         )
         pickup_s = chance.choice([number * 2, chance.randrange(60) * 60, chance.randrange(-70, 2) * 3600])
         row = ride(
@@ -167,22 +174,22 @@ def write_odd_tables(folder: Path) -> str:
     def dirtied(payloads: list) -> list:
         return [chance.choice(_NO_OBJECTS) if chance.random() < 0.1 else payload for payload in payloads]
 
-    wrong_kinds = ["{}", '{"total":"4.5","dropOffLon":[],"dropOffLat":true,"medallion":7}', '{"Total":1,"x":{"total":2}}']
     lines = [*map(ride_line, rides[100:500]), None, "", " \t", ",".join(RIDE.names), "a;b", "," * 16, "," * 17]
-    numbered = [{"file_name": f"depot_{n % 3}.csv", "line_no": n, "line_text": line} for n, line in enumerate(lines, 1)]
+    numbered = [{"file_name": f"depot_{n % 3}.csv", "line_no": n, "line_text": text} for n, text in enumerate(lines, 1)]
     texts = [{name: None if row[name] is None else str(row[name]) for name in RIDE_COLUMNS} for row in rides[300:600]]
     for row, text in zip(texts, [" 4.50 ", "$4.50", "4,50", "+4.5e0", "", "9" * 45, "4.5f", "0x1p3", "٤", "120.0"]):
         row.update(total=text, trip_time_in_secs=text)
-    stamps = ["2024-03-10T02:30:00Z", "2024-03-09T23:59:59.999Z", "2024-03-10T02:00:00.5Z", "2024-02-30T00:00:00Z", None]
     areas = [{}, *({"Area": area} for area in (7, 7, -251, 8252892, None, 4.5, "7", 2**31))]
-    enriched = [{"medallion": row["medallion"], "TimeStamp": chance.choice(stamps), **chance.choice(areas)} for row in rides]
+    enriched = [
+        {"medallion": row["medallion"], "TimeStamp": chance.choice(_STAMPS), **chance.choice(areas)} for row in rides
+    ]
     enriched_log = messages(dirtied([*map(json.dumps, enriched[:300])]))
     envelopes = ['{"value":{"a":1}}', '{"value":null}', '{"Value":1}', '{"m":{"value":1}}', '{"\\u0076alue":2}', "{}"]
-    compact = [text and text.encode() or None for text in dirtied([*map(compact_json, rides[:300]), *wrong_kinds])]
+    compact = [text and text.encode() or None for text in dirtied([*map(compact_json, rides[:300]), *_WRONG_KINDS])]
     return write_tables(
         folder,
         taxi_rides=rides,
-        raw_messages=messages(dirtied([*map(ride_json, rides[:400])]) + wrong_kinds, secs_apart=7),
+        raw_messages=messages(dirtied([*map(ride_json, rides[:400])]) + _WRONG_KINDS, secs_apart=7),
         ride_csv_lines=numbered + numbered[:40] + numbered[-7:] + numbered[:1] * 200,
         string_records=texts + texts[:20],
         compact_messages=messages([*compact, b'{"medallion":"\xff"}', b""], secs_apart=10),

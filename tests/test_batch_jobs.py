@@ -2,14 +2,16 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from curbflow.definitions import plain_sql
 from curbflow.operators.loads import applied_loads
-from curbflow.plans import daily_loads, dispatch, feeds, networks, quality, rides
+from curbflow.plans import daily_loads, dispatch, networks, quality, rides, sharing, unified
 from curbflow.sinks.tables import Table
+from curbflow.sources.tables import read_rides
 from tests import samples
 from tests.comparing import assert_same_rows, located_rides, run_plain_sql
 
@@ -35,21 +37,27 @@ def test_backfilling_one_date_leaves_the_others_alone(spark, odd_data, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "job, table", [(daily_loads.merge_ride_corrections, "current_rides"), (daily_loads.refresh_daily_taxi_totals, "daily_totals")]
+    "job, table",
+    [(daily_loads.merge_ride_corrections, "current_rides"), (daily_loads.refresh_daily_taxi_totals, "daily_totals")],
 )
 def test_loads_may_come_in_any_order_and_twice(spark, odd_data, tmp_path, job, table):
     days = sorted({row["arrived_at"].date() for row in samples.read_rows(odd_data)})
     for loads in (days[-1:], days[1:2], days[1:2], None, None):
         result = job(spark, odd_data, str(tmp_path), loads)
     assert_same_rows(result.toArrow(), run_plain_sql(plain_sql(job), odd_data))
-    assert applied_loads(Table(spark, str(tmp_path / table), "medallion string")) == [days[-1], days[1], days[0], *days[2:-1]]
+    applied = applied_loads(Table(spark, str(tmp_path / table), "medallion string"))
+    assert applied == [days[-1], days[1], days[0], *days[2:-1]]
 
 
 def test_a_load_rewrites_only_the_dates_it_touches(spark, tmp_path):
     late = samples.ride(3, arrived_at=datetime(2024, 3, 20))
     data_dir = samples.write_tables(tmp_path, taxi_rides=[samples.ride(1), samples.ride(2, 86400), late])
-    daily_loads.refresh_daily_taxi_totals(spark, data_dir, str(tmp_path))
-    assert [path.name for path in tmp_path.glob("daily_totals/*load-2024-03-20/dropoff_date=*")] == ["dropoff_date=2024-03-09"]
+    before, after = (
+        set(daily_loads.refresh_daily_taxi_totals(spark, data_dir, str(tmp_path), loads).inputFiles())
+        for loads in ([date(2024, 3, 9), date(2024, 3, 10)], [date(2024, 3, 20)])
+    )
+    assert [Path(file).parent.name for file in after - before] == ["dropoff_date=2024-03-09"]
+    assert [Path(file).parent.name for file in after & before] == ["dropoff_date=2024-03-10"]
 
 
 def test_deliveries_without_a_key_are_quarantined(spark, odd_data, tmp_path):
@@ -61,7 +69,8 @@ def test_deliveries_without_a_key_are_quarantined(spark, odd_data, tmp_path):
 def test_validation_stores_each_ride_in_one_of_two_tables(spark, odd_data, tmp_path):
     faulty = {row.msg_offset for row in quality.validate_rides(spark, odd_data, str(tmp_path)).collect()}
     clean, quarantined = (
-        [row.msg_offset for row in spark.read.parquet(str(tmp_path / name)).collect()] for name in ("clean", "quarantine")
+        [row.msg_offset for row in spark.read.parquet(str(tmp_path / name)).collect()]
+        for name in ("clean", "quarantine")
     )
     assert sorted(quarantined) == sorted(faulty)
     assert sorted(clean + quarantined) == sorted(row["msg_offset"] for row in samples.read_rows(odd_data))
@@ -79,13 +88,19 @@ def test_unified_table_takes_the_latest_record_of_the_most_trusted_feed(spark, t
         string_records=[{"medallion": "c", "licenseid": "c", "pickuptime": "never"}],
         compact_messages=samples.messages([samples.compact_json(version(5, medallion="b")).encode(), b"\xff"]),
     )
-    feeds.unify_ride_feeds(spark, data_dir, str(tmp_path))
+    unified.unify_ride_feeds(spark, data_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "rides")).select("feed", "total", "dropofftime", "records")
     assert sorted(map(tuple, stored.collect())) == [("csv", 4, 1710027600000, 2), ("json", 1, 1710027600000, 3)]
     faults = dict(spark.read.parquet(str(tmp_path / "quarantine")).select("feed", "fault").collect())
     assert faults == {"json": "no_id", "csv": "unreadable", "strings": "bad_time", "compact": "unreadable"}
 
 
+@pytest.mark.parametrize("few", [0, 10**6], ids=["timelines_only", "comparisons_only"])
+def test_both_ways_of_finding_partners_agree_with_all_pairs(spark, odd_data, few):
+    partners = sharing.sharing_partners(read_rides(spark, odd_data), few)
+    assert_same_rows(partners.toArrow(), run_plain_sql(plain_sql(sharing.shareable_rides), odd_data))
+
+
 def test_flow_rank_equals_plain_power_iteration(spark, small_data):
     used = located_rides(small_data, "pickup_cell + dropoff_cell IS NOT NULL")
     cells, ends = np.unique(np.concatenate([used.pickup_cell, used.dropoff_cell]), return_inverse=True)

@@ -1,6 +1,7 @@
 """The main job, its restarts, and the flow from CSV files to the consumer."""
 
 import json
+import os
 import time
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -18,7 +19,7 @@ from curbflow.streaming.csv_flow import CsvPublisher, publish_csv_as_json, run_c
 from curbflow.streaming.job import await_all
 from tests import samples
 from tests.comparing import assert_same_rows, run_plain_sql
-from tests.test_streaming import Feed
+from tests.feeds import Feed
 
 
 def taxis(first_offset: int, *medallions: str) -> list[dict]:
@@ -92,10 +93,36 @@ def test_service_echoes_everything_but_enriches_only_what_came_after_its_first_s
     topic.append(spark.createDataFrame([('{"medallion": "missed"}',)], "payload string"), "while-stopped")
     service = enrichment.EchoAndEnrich(topic, str(tmp_path / "service"))
     await_all(service.start(tick=None))
-    seen = sorted((row.sink, row.medallion or json.loads(row.payload)["medallion"]) for row in service.result().collect())
+    records = service.result().collect()
+    seen = sorted((row.sink, row.medallion or json.loads(row.payload)["medallion"]) for row in records)
     assert seen == [("echo", "live"), ("echo", "missed"), ("echo", "old"), ("enriched", "live"), ("enriched", "missed")]
 
 
+def test_what_is_new_to_the_service_does_not_depend_on_offsets(spark, tmp_path):
+    feed = Feed(spark, tmp_path, None, ["raw_messages"])
+    topic = FolderTopic(spark, table_path(str(tmp_path), "raw_messages"))
+    for messages in (taxis(100, "old"), taxis(0, "new")):
+        feed.deliver(messages)
+        service = enrichment.EchoAndEnrich(topic, str(tmp_path / "service"))
+        await_all(service.start(tick=None))
+    assert [row.medallion for row in service.enrichment.result().collect()] == ["new"]
+
+
+def test_a_statement_is_published_by_position_or_refused(spark, odd_data):
+    expected = """
+        SELECT medallion,
+            (floor((74.05 - abs(pickuplon::DOUBLE)) / 0.0014) + 250 * floor((41 - pickuplat::DOUBLE) / 0.00125))::INT
+                AS area
+        FROM raw_rides
+        WHERE pickuplon::DOUBLE BETWEEN -74.05 AND -73.7 AND pickuplat::DOUBLE BETWEEN 40.5 AND 41
+    """
+    records = enrichment.publish_sql_stream(spark, odd_data).toArrow()
+    assert records["stamped_at"].null_count == 0
+    assert_same_rows(records.drop_columns("stamped_at"), run_plain_sql(with_shared_queries(expected), odd_data))
+    with pytest.raises(SinkMismatch, match="column 3 is float"):
+        enrichment.publish_sql_stream(spark, odd_data, statement="SELECT medallion, now(), total FROM TaxiRides")
+
+
 @pytest.fixture
 def depot(tmp_path):
     """A folder of CSV files, and a way to add one."""
@@ -119,7 +146,16 @@ def test_a_second_run_publishes_only_new_files(spark, depot, tmp_path):
     publisher = CsvPublisher(spark, folder)
     record = json.loads(publisher.topic.read().orderBy("msg_offset").first().payload)
     assert (len(record), record["total"], record["pickUpTime"], record["pickUpLon"]) == (17, None, "?", -73.98)
-    assert [tuple(row) for row in publisher.quarantine.read().collect()] == [("monday.csv", "not a ride", "field_count")]
+    assert publisher.quarantine.read().collect() == [("monday.csv", "not a ride", "field_count")]
+
+
+def test_a_file_with_an_old_date_is_still_published(spark, depot, tmp_path):
+    csv_folder = depot("today.csv", samples.ride(0))
+    publish_csv_as_json(spark, csv_folder, str(tmp_path / "job"))
+    depot("restored.csv", samples.ride(1))
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(f"{csv_folder}/restored.csv", (a_year_ago, a_year_ago))
+    assert publish_csv_as_json(spark, csv_folder, str(tmp_path / "job")).count() == 2
 
 
 def test_csv_flow_reaches_the_consumer(spark, depot):

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbflow.plans import estimates
 from curbflow.plans.dashboards import dashboard_ride_sample
@@ -52,8 +53,8 @@ def test_distinct_taxis_and_drivers_per_area(spark, data_dir):
 def test_repeating_and_reordering_rides_changes_no_distinct_estimate(spark, varied_data, tmp_path):
     rides = read_rides(spark, varied_data)
     rides.union(rides.where("total > 1")).repartition(3, "total").write.parquet(table_path(str(tmp_path), "taxi_rides"))
-    first, second = (estimates.approx_taxis_per_area(spark, d).drop("rides").toArrow() for d in (varied_data, str(tmp_path)))
-    assert_same_rows(first, second)
+    first, second = (estimates.approx_taxis_per_area(spark, folder) for folder in (varied_data, str(tmp_path)))
+    assert_same_rows(first.drop("rides").toArrow(), second.drop("rides").toArrow())
 
 
 def test_quantiles_of_totals(spark, data_dir):
@@ -75,7 +76,8 @@ def test_heavy_routes(spark, data_dir):
     result = estimates.approx_heavy_routes(spark, data_dir).collect()
     found = {(row.pickup_cell, row.dropoff_cell): row.rides for row in result}
     assert len(found) == len(result) and {row.all_rides for row in result} == {len(used)}
-    assert set(counts[counts >= 0.001 * len(used)].index) <= set(found) <= set(counts[counts >= 0.0005 * len(used)].index)
+    required, allowed = (set(counts[counts >= share * len(used)].index) for share in (0.001, 0.0005))
+    assert required <= set(found) <= allowed
     assert all(abs(rides - counts[route]) <= 0.0005 * len(used) for route, rides in found.items())
 
 
@@ -91,8 +93,9 @@ def test_rolling_drivers(spark, data_dir):
 
 def test_stored_summaries_take_more_rides_and_answer_without_them(spark, varied_data, tmp_path):
     rides = read_rides(spark, varied_data)
-    for label, condition in (("cheap", "total < 1"), ("dear", "total >= 1"), ("dear", "total >= 1")):
-        estimates.DailyDrivers(spark, str(tmp_path)).add(rides.where(condition), label)
+    rides = rides.withColumn("arrived_at", F.expr("timestamp(if(total < 1, '2024-04-01 12:00', '2024-04-02 12:00'))"))
+    for loads in ([date(2024, 4, 2)], None, None):
+        estimates.DailyDrivers(spark, str(tmp_path)).add(rides, loads)
     drivers = estimates.DailyDrivers(spark, str(tmp_path))
     assert sum(row.rides for row in drivers.rolling().collect()) == 240000
     assert is_close(drivers.between(date(2024, 3, 1), date(2024, 3, 31)), 80001)

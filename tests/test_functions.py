@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType
 
-from curbflow.catalog import list_databases, list_tables, run_sql
-from curbflow.functions import geo, numbers, text, times
+from curbflow.catalog import list_databases, list_tables, register_functions, run_sql
+from curbflow.functions import columns, geo, numbers, text, times
+from curbflow.operators.rides import ride_ends
+from curbflow.sources.tables import read_rides
+from tests.comparing import assert_same_rows
 from tests.samples import INF, NAN
 
 
@@ -61,6 +64,7 @@ def test_every_cell_centre_maps_back_to_its_cell(spark):
 def test_neighbours_do_not_wrap_around_the_grid(spark):
     cases = {0: [0, 1, 250, 251], 499: [248, 249, 498, 499, 748, 749], 99999: [99748, 99749, 99998, 99999]}
     assert_gives(spark, geo.cells_around("cell"), "cell int", cases)
+    assert spark.range(geo.GRID_CELLS).where(F.size(geo.cells_around("id")) != geo.cells_around_count("id")).isEmpty()
 
 
 def test_zones_are_numbered_row_by_row(spark):
@@ -70,13 +74,23 @@ def test_zones_are_numbered_row_by_row(spark):
 def test_sql_users_get_the_table_and_the_geo_functions(spark):
     rides = spark.createDataFrame([(-73.9624, 40.715), (0.0, 0.0)], "dropofflon float, dropofflat float")
     cell = "toCellId(dropOffLon, dropOffLat)"
-    inside, outside = run_sql(rides, f"SELECT isInNYC(dropOffLon, dropOffLat), {cell}, toCoords({cell}) FROM TaxiRides").collect()
+    statement = f"SELECT isInNYC(dropOffLon, dropOffLat), {cell}, toCoords({cell}) FROM TaxiRides"
+    inside, outside = run_sql(rides, statement).collect()
     assert tuple(inside) == (True, 56812, (np.float32(-73.9625), np.float32(40.715626)))
     assert tuple(outside) == (False, 8252892, (np.float32(-73.8505), np.float32(-0.264375)))
     assert list_databases(spark) == ["default"]
     assert "taxirides" in map(str.lower, list_tables(spark))
 
 
+def test_sql_functions_equal_the_column_functions(spark, odd_data):
+    register_functions(spark)
+    points = ride_ends(read_rides(spark, odd_data))
+    in_sql = points.selectExpr("isInNYC(lon, lat) AS inside", "toCellId(lon, lat) AS cell")
+    in_sql = in_sql.selectExpr("*", "toCoords(cell).lon AS centre_lon", "toCoords(cell).lat AS centre_lat")
+    as_columns = points.select(geo.in_box("lon", "lat").alias("inside"), geo.cell_id("lon", "lat").alias("cell"))
+    assert_same_rows(in_sql.toArrow(), as_columns.withColumns(geo.cell_centre("cell")).toArrow())
+
+
 def test_only_real_times_in_the_exact_layout_are_valid(spark):
     invalid = [
         *("2023-02-29 00:00:00", "2024-13-01 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60"),
@@ -88,7 +102,7 @@ def test_only_real_times_in_the_exact_layout_are_valid(spark):
 
 
 def test_calendar_parts_are_utc_also_before_1970(spark):
-    parts = F.struct(times.utc_date("s"), times.hour_of_day("s"), times.hour_of_week("s"), times.floor_to("s", 5))
+    parts = F.struct(times.utc_date("s"), times.hour_of_day("s"), times.hour_of_week("s"), columns.floor_to("s", 5))
     cases = {-1: (date(1969, 12, 31), 23, 71, -5), 1709510400: (date(2024, 3, 4), 0, 0, 1709510400)}
     assert_gives(spark, parts, "s bigint", cases)
 
@@ -104,6 +118,12 @@ def test_blank_means_no_character_above_space(spark):
     assert_gives(spark, text.has_content("t"), "t string", cases)
 
 
+def test_an_id_is_exactly_32_upper_case_hex_digits(spark):
+    refused = [None, "", "A" * 31, "A" * 34, "a" * 32, "G" * 32, "A" * 31 + "\n", "Ä" * 16]
+    cases = {"09AF" * 8: True, **dict.fromkeys(refused, False)}
+    assert_gives(spark, text.is_well_formed_id("t"), "t string", cases)
+
+
 def test_payment_kind_ignores_only_ascii_case_and_spaces(spark):
     cases = {"CSH": "CSH", " crd  ": "CRD", "cſh": "OTHER", "CRD\t": "OTHER", "": "OTHER", None: "OTHER"}
     assert_gives(spark, text.payment_kind("t"), "t string", cases)

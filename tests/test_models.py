@@ -31,15 +31,22 @@ def zone(cells: pd.Series) -> pd.Series:
 
 def test_tariff_is_recovered_exactly(spark, tmp_path):
     trips = [(miles, secs) for miles in (1, 2, 5) for secs in (120, 600)]
-    table = [samples.ride(n, secs=secs, trip_distance=miles, fare_amount=2.5 + 2 * miles + secs / 240) for n, (miles, secs) in enumerate(trips)]
+    table = [
+        samples.ride(n, secs=secs, trip_distance=miles, fare_amount=2.5 + 2 * miles + secs / 240)
+        for n, (miles, secs) in enumerate(trips)
+    ]
     table.append(samples.ride(99, fare_amount=samples.NAN))
     fit = fit_fare_tariff(spark, samples.write_tables(tmp_path, taxi_rides=table)).first()
     assert tuple(fit) == pytest.approx((6, 2.5, 2, 0.25, 0), abs=1e-6)
 
 
-@pytest.mark.parametrize("trips", [[(1, 60)], [(1, 60), (2, 600)], [(1, 70), (2, 140), (7, 490)], [(0.1, 60), (0.1, 90), (0.1, 99)]])
+@pytest.mark.parametrize(
+    "trips", [[(1, 60)], [(1, 60), (2, 600)], [(1, 70), (2, 140), (7, 490)], [(0.1, 60), (0.1, 90), (0.1, 99)]]
+)
 def test_tariff_is_null_when_not_unique(spark, tmp_path, trips):
-    table = [samples.ride(n, secs=secs, trip_distance=miles, fare_amount=n + 3) for n, (miles, secs) in enumerate(trips)]
+    table = [
+        samples.ride(n, secs=secs, trip_distance=miles, fare_amount=n + 3) for n, (miles, secs) in enumerate(trips)
+    ]
     fit = fit_fare_tariff(spark, samples.write_tables(tmp_path, taxi_rides=table)).first()
     assert tuple(fit) == (len(trips), None, None, None, None)
 
@@ -47,7 +54,8 @@ def test_tariff_is_null_when_not_unique(spark, tmp_path, trips):
 @pytest.mark.parametrize("data", ["small_data", "medium_data"])
 def test_trip_time_halves_the_error_of_the_median(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
-    rides = located_rides(data_dir, "pickup_cell + dropoff_cell IS NOT NULL AND dropoff_s - pickup_s BETWEEN 60 AND 10800")
+    usable = "pickup_cell + dropoff_cell IS NOT NULL AND dropoff_s - pickup_s BETWEEN 60 AND 10800"
+    rides = located_rides(data_dir, usable)
     training, later = (part.dropoff_s - part.pickup_s for part in split(rides))
     result = by_offset(predict_trip_time(spark, data_dir, str(tmp_path)))
     assert result.actual_secs.to_dict() == later.to_dict() and result.predicted_secs.between(1, 20000).all()
@@ -81,13 +89,16 @@ def test_destination_guesses_beat_the_commonest_zones(spark, medium_data):
 def test_demand_forecast_beats_last_week_and_the_mean(spark, medium_data, tmp_path):
     rides = located_rides(medium_data, "pickup_cell IS NOT NULL AND pickup_at IS NOT NULL")
     zones, hours = zone(rides.pickup_cell), (rides.pickup_at - CUT) // pd.Timedelta(hours=1)
-    counts = pd.crosstab(zones, hours).reindex(index=sorted(set(zones[hours < 0])), columns=range(-336, 168), fill_value=0)
+    known_zones = sorted(set(zones[hours < 0]))
+    counts = pd.crosstab(zones, hours).reindex(index=known_zones, columns=range(-336, 168), fill_value=0)
     past, truth = counts.values[:, :336], counts.values[:, 336:]
     result = forecast_area_demand(spark, medium_data, str(tmp_path)).toArrow().to_pandas()
-    pickups, forecast = (result.pivot(index="zone_id", columns="hour_start", values=name) for name in ("pickups", "forecast"))
+    by_zone = result.pivot(index="zone_id", columns="hour_start")
+    pickups, forecast = by_zone["pickups"], by_zone["forecast"]
     assert [*pickups.index] == [*counts.index] and pickups.columns[0] == CUT.tz_localize("UTC")
     assert (pickups.values == truth).all() and (forecast.values >= 0).all()
-    errors = [((truth - guess) ** 2).mean() for guess in (forecast.values, past[:, 168:], past.mean(axis=1, keepdims=True))]
+    guesses = forecast.values, past[:, 168:], past.mean(axis=1, keepdims=True)
+    errors = [((truth - guess) ** 2).mean() for guess in guesses]
     assert errors[0] < 0.8 * errors[1] and errors[0] < errors[2]
     assert tuple(spark.read.parquet(str(tmp_path / "report")).drop("commit").first()) == pytest.approx(errors)
 
@@ -104,7 +115,8 @@ def test_predictions_use_neither_hidden_fields_nor_other_later_rides(spark, smal
     later = set(located_rides(small_data, "pickup_at >= '2024-03-04'").index)
     dropped = set(sorted(later)[::2])
     rides = [r for r in samples.read_rows(small_data) if r["msg_offset"] not in dropped]
-    altered = samples.write_tables(tmp_path, taxi_rides=[{**r, **hidden} if r["msg_offset"] in later else r for r in rides])
+    rides = [{**r, **hidden} if r["msg_offset"] in later else r for r in rides]
+    altered = samples.write_tables(tmp_path, taxi_rides=rides)
     before, after = by_offset(job(spark, small_data)).align(by_offset(job(spark, altered)), "inner")
     assert len(after) > 200
     np.testing.assert_allclose(after[outputs], before[outputs], rtol=1e-6)
@@ -146,6 +158,13 @@ def test_points_of_a_single_cell_still_get_their_stands(spark, tmp_path, distinc
     assert len(result) == stands and sum(row.pickups for row in result) == 60
 
 
+def test_absurd_amounts_get_high_but_finite_scores(spark, tmp_path):
+    absurd = [samples.ride(100, total=-1e30), samples.ride(101, trip_distance=3e38)]
+    table = [*map(samples.ride, range(100)), *absurd]
+    result = by_offset(score_unusual_rides(spark, samples.write_tables(tmp_path, taxi_rides=table)))
+    assert np.isfinite(result.score).all() and [*result[result.is_unusual].index] == [100, 101]
+
+
 def test_tampered_rides_stand_out_for_the_right_reason(spark, medium_data, tmp_path):
     # Each change below is made up, and keeps the ride's other figures consistent with it.
     def paying(ride: dict, **amounts: float) -> dict:

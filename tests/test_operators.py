@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbflow.operators.cell_graphs import communities, shortest_paths, walker_shares
+from curbflow.operators.cell_graphs import shortest_paths, walker_shares
+from curbflow.operators.communities import communities
 from curbflow.operators.components import connected_components
 from curbflow.operators.matching import match_nearby, maximal_matching
 from curbflow.operators.nearest import nearest_offers
 from curbflow.operators.ordered import OrderedGroups, following, group_sum, max_before, previous, sum_before
-from curbflow.operators.quantiles import percentile, rank_histogram
+from curbflow.operators.quantiles import percentile, rank_values
 from curbflow.operators.spells import merge_spells
 from tests.comparing import assert_same_rows
 
@@ -23,7 +24,8 @@ EDGES = "source int, target int, weight bigint"
 
 def skewed_rows(spark, key: str = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 500) END"):
     """Most rows of each key also share one moment."""
-    return spark.range(30000).selectExpr(f"{key} AS key", "if(id % 10 < 7, 0, hash(id) % 50) AS t", "id", "hash(id, 1) % 99 AS v")
+    moment = "if(id % 10 < 7, 0, hash(id) % 50) AS t"
+    return spark.range(30000).selectExpr(f"{key} AS key", moment, "id", "hash(id, 1) % 99 AS v")
 
 
 @pytest.mark.parametrize("keys, has_cuts", [(["key"], True), ([], True), (["key", "v"], False)])
@@ -31,7 +33,9 @@ def test_ordered_groups_equal_plain_windows(spark, keys, has_cuts):
     rows = skewed_rows(spark)
     groups = OrderedGroups(rows, keys, ["t", "id"])
     assert bool(groups.cuts) == has_cuts
-    actual = groups.annotate(a=sum_before("v"), b=max_before("hash(id)"), c=group_sum("v"), d=previous("v"), e=following("v"))
+    actual = groups.annotate(
+        a=sum_before("v"), b=max_before(F.hash("id")), c=group_sum("v"), d=previous("v"), e=following("v")
+    )
     group = f"PARTITION BY {', '.join(keys) or 'true'}"
     before = f"{group} ORDER BY t, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     expected = rows.selectExpr(
@@ -47,17 +51,18 @@ def test_ordered_groups_equal_plain_windows(spark, keys, has_cuts):
 
 def test_ordered_groups_spread_a_hot_key_over_the_tasks(spark, settings):
     settings({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    numbered = OrderedGroups(skewed_rows(spark), ["key"], ["t", "id"]).annotate(n=sum_before("1"))
+    numbered = OrderedGroups(skewed_rows(spark), ["key"], ["t", "id"]).annotate(n=sum_before(F.lit(1)))
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") >= 0).alias("rows"))
     assert max(row.rows for row in per_task.collect()) < 30000 / 10
 
 
 def test_percentiles_are_exact(spark):
     rows = skewed_rows(spark).selectExpr("key", "hash(id) % 5000 AS v")
-    ranked = rank_histogram(rows.groupBy("key", "v").count(), ["key"], "v")
+    ranked = rank_values(rows, ["key"], "v")
     values = {row.key: sorted(row.all) for row in rows.groupBy("key").agg(F.collect_list("v").alias("all")).collect()}
     percents = (1, 50, 99, 100)
-    actual = {key: found for key, *found in ranked.groupBy("key").agg(*(percentile("v", p) for p in percents)).collect()}
+    percentiles = ranked.groupBy("key").agg(*(percentile("v", p) for p in percents))
+    actual = {key: found for key, *found in percentiles.collect()}
     assert actual == {key: [own[math.ceil(len(own) * p / 100) - 1] for p in percents] for key, own in values.items()}
 
 
@@ -69,7 +74,8 @@ def test_spells_part_at_exactly_the_gap(spark):
 
 def test_components_of_a_long_path_a_hub_and_loose_pairs(spark):
     groups = [list(range(1500)), list(range(2000, 3000)), [5000, 5001], [6000]]
-    edges = [*zip(groups[0], groups[0][1:]), *((2500, leaf) for leaf in groups[1]), (5001, 5000), (5000, 5001), (6000, 6000)]
+    path, hub = zip(groups[0], groups[0][1:]), [(2500, leaf) for leaf in groups[1]]
+    edges = [*path, *hub, (5001, 5000), (5000, 5001), (6000, 6000)]
     random.Random(0).shuffle(edges)
     labelled = connected_components(spark.createDataFrame(edges, "a int, b int"), edges_per_block=40)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")).collect()
@@ -90,7 +96,9 @@ def crowded_scene(size: int) -> tuple[list[tuple], list[tuple]]:
 
     seekers = [(n, owner(), chance.randrange(-150, 350), *point()) for n in range(size)]
     starts = [chance.choice([0, chance.randrange(-100, 200)]) for _ in range(size)]
-    offers = [(n, owner(), s, s + chance.choice([0, 100, chance.randrange(100)]), *point()) for n, s in enumerate(starts)]
+    offers = [
+        (n, owner(), s, s + chance.choice([0, 100, chance.randrange(100)]), *point()) for n, s in enumerate(starts)
+    ]
     return seekers, offers
 
 
@@ -123,7 +131,8 @@ def assert_maximal_matching(chosen: list, possible: set[tuple]) -> None:
 def test_matching_is_maximal(spark):
     chance = random.Random(5)
     edges = {(chance.choice([0, chance.randrange(300)]), chance.randrange(200)) for _ in range(1500)}
-    assert_maximal_matching(maximal_matching(spark.createDataFrame(list(edges), "seeker int, offer int")).collect(), edges)
+    chosen = maximal_matching(spark.createDataFrame(list(edges), "seeker int, offer int"))
+    assert_maximal_matching(chosen.collect(), edges)
 
 
 def test_matching_in_lanes_overlooks_no_pair(spark):
@@ -161,5 +170,6 @@ def test_shortest_paths_go_any_length_and_prefer_fewer_legs(spark):
 def test_communities_ignore_where_cells_lie(spark):
     groups = [list(range(first, 60000, 3011)) for first in (0, 1, 2)]
     edges = [(a, b, 3) for group in groups for a in group for b in group if a < b] + [(0, 1, 1), (1, 2, 1)]
-    found = communities(spark.createDataFrame(edges, EDGES)).groupBy("community").agg(F.sort_array(F.collect_list("cell")))
+    cells = communities(spark.createDataFrame(edges, EDGES))
+    found = cells.groupBy("community").agg(F.sort_array(F.collect_list("cell")))
     assert sorted(row[1] for row in found.collect()) == groups

@@ -36,7 +36,7 @@ def test_row_by_row_jobs_scan_once_without_shuffle_or_python(spark, small_data,
 def test_filters_do_not_multiply_the_parsing_of_json(spark, small_data):
     rides = json_objects(read_table(spark, small_data, "raw_messages"), RIDE)
     filtered = rides.where("total > 0 AND medallion IS NOT NULL")
-    assert plan_of(filtered).count("from_json") == plan_of(rides).count("from_json") == 3
+    assert plan_of(filtered).count("from_json") == plan_of(rides).count("from_json") == 2
 
 
 @pytest.mark.parametrize("name", ["route_fare_outliers", "shareable_rides", "driver_taxi_pools"])
@@ -45,7 +45,8 @@ def test_the_join_back_to_a_hot_group_is_split(spark, odd_data, tmp_path, settin
     changes = {"msg_offset": hot.id + 10**15}
     if name == "driver_taxi_pools":
         changes["licenseid"] = hot.id.cast("string")
-    read_rides(spark, odd_data).union(hot.withColumns(changes).drop("id")).write.parquet(table_path(str(tmp_path), "taxi_rides"))
+    skewed = read_rides(spark, odd_data).union(hot.withColumns(changes).drop("id"))
+    skewed.write.parquet(table_path(str(tmp_path), "taxi_rides"))
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

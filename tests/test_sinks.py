@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.times import processing_time
 from curbflow.schemas import ENRICHED
-from curbflow.scratch import materialize
 from curbflow.sinks import tables
 from curbflow.sinks.records import SinkMismatch, json_record
 from curbflow.sinks.tables import KeyedTable, Table, publish_table
@@ -47,7 +46,9 @@ def test_replacing_touches_only_the_days_written_or_named(spark, tmp_path):
 
 def test_publishing_again_drops_days_that_are_gone(spark, tmp_path):
     publish_table(spark.createDataFrame([(1, MONDAY)], DATED), str(tmp_path), "day")
-    assert contents(publish_table(spark.createDataFrame([(2, TUESDAY)], DATED), str(tmp_path), "day")) == [(2, TUESDAY)]
+    published = publish_table(spark.createDataFrame([(2, TUESDAY)], DATED), str(tmp_path), "day")
+    newest_commit = spark.read.parquet(str(max(tmp_path.glob("commit=*"))))
+    assert contents(published) == contents(newest_commit) == [(2, TUESDAY)]
 
 
 def test_compaction_merges_files_and_keeps_rows(spark, tmp_path):
@@ -56,11 +57,36 @@ def test_compaction_merges_files_and_keeps_rows(spark, tmp_path):
         table.append(spark.createDataFrame([(1, MONDAY), (2, None)], DATED), label)
     before = contents(table.read())
     assert len(table.read().inputFiles()) == 6 and table.uncompacted_days() == {MONDAY, None}
-    assert table.compact() == 6
+    table.compact()
     assert len(table.read().inputFiles()) == 2 and not table.uncompacted_days()
     assert contents(table.read()) == before
 
 
+def test_a_compaction_that_loses_rows_does_not_take_effect(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(3), "a")
+    stage = table._stage
+    monkeypatch.setattr(table, "_stage", lambda rows: stage(rows.limit(2)))
+    with pytest.raises(RuntimeError, match="turned 3 rows into 2"):
+        table.compact()
+    assert table.read().count() == 3
+
+
+def test_changes_are_merged_when_read_and_for_good_by_compaction(spark, tmp_path):
+    def opened() -> Table:
+        highest = F.max("n").alias("n")
+        return Table(spark, str(tmp_path), DATED, "day", merge=lambda rows: rows.groupBy("day").agg(highest))
+
+    changes = [(1, MONDAY, TUESDAY), (2, MONDAY, MONDAY), (3, None, TUESDAY)]
+    for _ in range(2):
+        opened().append_each(spark.createDataFrame(changes, f"{DATED}, load date"), "load", "load-")
+    table = opened()
+    assert [table.days(label) for label in table.labels()] == [{MONDAY}, {MONDAY, None}]
+    assert contents(table.read()) == [(2, MONDAY), (3, None)]
+    table.compact()
+    assert contents(Table(spark, str(tmp_path), DATED, "day").read()) == [(2, MONDAY), (3, None)]
+
+
 def test_keyed_table_keeps_the_latest_row_per_key_through_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MOST_PIECES", 3)
     table = KeyedTable(spark, str(tmp_path), KEYED, ["key"])
@@ -70,7 +96,7 @@ def test_keyed_table_keeps_the_latest_row_per_key_through_compactions(spark, tmp
     assert contents(table.read(matching=spark.createDataFrame([(None,)], "key string"))) == [(None, 2)]
 
     table.exchange(table.read(), spark.createDataFrame([("a", None), ("c", 3), (None, 4)], KEYED), "third")
-    assert {row.key for row in table.read_commit("third").collect()} == {"b", "c", None}
+    assert {row.key for row in table.read_written("third").collect()} == {"b", "c", None}
     assert len(table.superseded()) == 3
     assert contents(KeyedTable(spark, str(tmp_path), KEYED, ["key"]).read()) == [("a", None), ("c", 3), (None, 4)]
 
@@ -83,14 +109,12 @@ def test_records_are_bound_by_position_with_nulls_written_out(spark):
 
 @pytest.mark.parametrize(
     "columns, complaint",
-    [(["'a'", "now()"], "takes 3 columns"), (["'a'", "now()", "1L"], "column 3 is bigint"), (["'a'", "1", "now()"], "column 2")],
+    [
+        (["'a'", "now()"], "takes 3 columns"),
+        (["'a'", "now()", "1L"], "column 3 is bigint"),
+        (["'a'", "1", "now()"], "column 2"),
+    ],
 )
 def test_a_sink_refuses_the_wrong_columns(spark, columns, complaint):
     with pytest.raises(SinkMismatch, match=complaint):
         json_record(spark.range(1), [F.expr(column) for column in columns], ENRICHED)
-
-
-def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(shared is None or shared.removeprefix("file:") in file for file in files)

@@ -43,7 +43,7 @@ def test_json_fields_are_judged_one_by_one(spark):
         '{"total":"x","total":3,"trip_time_in_secs":1,"trip_time_in_secs":1.5}': (None, None, 3.0),
         '{"Total":1,"meter":{"total":2,"total":3}}': (None, None, None),
         '{"medallion":{"a":[1,"}"]},"t\\u006ftal":2}': ('{"a":[1,"}"]}', None, 2.0),
-        '{"medallion":"a","_fault":"x"}': ("a", None, None),
+        '{"medallion":"a","fault":"x"}': ("a", None, None),
     }
     assert decoded(spark, list(cases)) == [(True, *values) for values in cases.values()]
 
@@ -52,7 +52,8 @@ def test_anything_but_one_json_object_is_unreadable(spark):
     payloads = [
         *(None, "", " ", "null", "17", '"x"', '[{"total":1}]', '{"total":1', '{"a":{"total":1}'),
         *('{"total":1} x', '{"total":1}{"total":2}', '{"total":1},{"total":2}', '{"total":1}}', '{"total":1}] }'),
-        *("{'total':1}", '{"total":NaN}', '{"total":01}', '{"total":1,}', '{"medallion":"a\nb"}', '{"medallion":"\\q"}'),
+        *("{'total':1}", '{"total":NaN}', '{"total":01}', '{"total":1,}'),
+        *('{"medallion":"a\nb"}', '{"medallion":"\\q"}', '""', '{},null]}', '{}],"x":[{}'),
     ]
     assert decoded(spark, payloads) == [UNREADABLE] * len(payloads)
     assert decoded(spark, [b'{"medallion":"\xff"}', '{"medallion":"é"}'.encode()], "binary") == [
@@ -123,8 +124,8 @@ def test_csv_lines_get_the_first_verdict_that_applies(spark):
         line(dropofftime="2024-02-30 00:00:00"): "bad_time",
         "," * 16: "bad_time",
     }
-    lines = spark.createDataFrame([(text,) for text in cases], "line_text string")
-    assert {row.line_text: row.verdict for row in parse_compact_lines(lines).collect()} == cases
+    lines = spark.createDataFrame([(text, text) for text in cases], "given string, line_text string")
+    assert {row.given: row.verdict for row in parse_compact_lines(lines).collect()} == cases
 
 
 @pytest.fixture
@@ -199,11 +200,22 @@ def test_folder_topic_publishes_each_batch_once_with_rising_offsets(spark, tmp_p
     assert len({row.msg_offset for row in log}) == 50
 
 
+def test_folder_topic_offsets_do_not_run_out_with_many_tasks(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    topic.append(spark.range(0, 20, 1, numPartitions=20).selectExpr("'a' AS payload"), "a")
+    assert max(row.msg_offset for row in topic.read().collect()) == 19
+
+
 def test_kafka_topic_options_and_columns(spark):
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/rawInput")
     assert isinstance(topic, KafkaTopic)
     servers = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"}
-    assert topic.reader_options("latest") == {**servers, "subscribe": "rawInput", "startingOffsets": "latest"}
+    assert topic.reader_options("latest") == {
+        **servers,
+        "subscribe": "rawInput",
+        "startingOffsets": "latest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
     assert topic.writer_options() == {**servers, "topic": "rawInput"}
     records = spark.createDataFrame(
         [(b"a", 0, 5, None), (b"b", 1, 5, None), (None, 0, 6, None)],

@@ -1,5 +1,7 @@
 """Streaming jobs give the same result however their input is cut up, stopped and replayed."""
 
+import math
+import struct
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -10,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from curbflow.definitions import plain_sql
 from curbflow.sinks import tables
 from curbflow.sinks.console import Console
-from curbflow.sources.tables import stream_table, table_path
+from curbflow.sources.tables import BATCH_BYTES_SETTING, stream_table
 from curbflow.streaming import activity, aggregates, first_copies, in_order, intake, payments, rest_breaks, sliding
+from curbflow.streaming.watermarked import WatermarkedWindows, late_updates
 from tests import samples
 from tests.comparing import assert_same_rows, run_plain_sql
+from tests.feeds import Feed
 
 RIDES = ["taxi_rides"]
 
@@ -40,40 +44,6 @@ CASES = [
 ]
 
 
-class Feed:
-    """Input that arrives in instalments, for a job that is made anew for every run."""
-
-    def __init__(self, spark, folder: Path, job_class, inputs=RIDES):
-        self.spark, self.folder, self.job_class, self.inputs = spark, folder, job_class, inputs
-        self.instalments = 0
-
-    def deliver(self, rows: list[dict], table: str = "taxi_rides") -> None:
-        self.instalments += 1
-        samples.write_rows(f"{table_path(str(self.folder), table)}/{self.instalments}.parquet", table, rows)
-
-    def job(self, job_class=None):
-        return (job_class or self.job_class)(self.spark, str(self.folder / "job"))
-
-    def run(self, job_class=None):
-        return self.job(job_class).drain(*(stream_table(self.spark, str(self.folder), name) for name in self.inputs))
-
-    def after(self, *rides: dict) -> list[dict]:
-        self.deliver(list(rides))
-        return self.run().toArrow().to_pylist()
-
-    def run_into_failure(self, monkeypatch) -> None:
-        """Lose the job just after its first write, before Spark has noted the batch as done."""
-        append = tables.Table.append
-
-        def append_and_fail(*arguments):
-            append(*arguments)
-            raise OSError("the machine is gone")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
-            patch.setattr(tables.Table, "append", append_and_fail)
-            self.run()
-
-
 @pytest.mark.parametrize("job_class, job, inputs", CASES, ids=[case[0].__name__ for case in CASES])
 def test_stops_failures_and_compaction_change_nothing(spark, odd_data, tmp_path, monkeypatch, job_class, job, inputs):
     monkeypatch.setattr(tables, "MOST_PIECES", 3)
@@ -88,14 +58,14 @@ def test_stops_failures_and_compaction_change_nothing(spark, odd_data, tmp_path,
     assert_same_rows(result.toArrow(), run_plain_sql(plain_sql(job), odd_data))
 
 
-def test_a_backlog_can_be_worked_off_in_several_batches(spark, odd_data, tmp_path):
+def test_a_backlog_can_be_worked_off_in_several_batches(spark, odd_data, tmp_path, settings):
+    settings({BATCH_BYTES_SETTING: "1"})
     feed = Feed(spark, tmp_path, aggregates.LastPositions)
     rides = samples.read_rows(odd_data)
     for part in range(3):
         feed.deliver(rides[part::3])
-    job = feed.job()
-    result = job.drain(stream_table(spark, str(tmp_path), "taxi_rides", batch_bytes=1))
-    assert len(job.rows.commits()) == 3
+    result = feed.run()
+    assert len(feed.job().rows.labels()) == 3
     assert_same_rows(result.toArrow(), run_plain_sql(plain_sql(aggregates.taxi_last_position_stream), odd_data))
 
 
@@ -107,9 +77,45 @@ def test_an_open_window_survives_a_stop_and_late_rides_are_counted(spark, tmp_pa
     assert feed.job().late_rides() == 2
 
 
+def test_a_watermark_waits_for_the_allowed_delay_and_reports_what_it_drops(spark, tmp_path):
+    feed = Feed(spark, tmp_path, lambda session, folder: WatermarkedWindows(session, folder, allowed_delay="1 minute"))
+    fast_clock = samples.ride(2, 86400, arrived_at=samples.START + timedelta(seconds=630))
+    assert feed.after(samples.ride(1), fast_clock) == []
+    assert [row["rides"] for row in feed.after(samples.ride(3, 1), samples.ride(4, 70))] == [2]
+
+    feed.deliver([samples.ride(5, 2)])
+    query = feed.job().start(*feed.streams(), tick=None)
+    query.awaitTermination()
+    assert late_updates(query) == 1
+    assert [row.rides for row in feed.job().result().collect()] == [2]
+
+
+def test_copies_are_told_by_value_and_the_first_is_kept_unchanged(spark, tmp_path):
+    (other_nan,) = struct.unpack(">f", bytes.fromhex("ffc00001"))
+    versions = [(-0.0, math.nan), (0.0, other_nan), (None, math.nan), (0.0, None)]
+    rides = [samples.ride(n, tip_amount=tip, total=total) for n, (tip, total) in enumerate(versions * 2)]
+    feed = Feed(spark, tmp_path, first_copies.RideDeduplication)
+    feed.after(*rides[:4])
+    kept = {row["msg_offset"]: str(row["tip_amount"]) for row in feed.after(*rides[5:])}
+    assert kept == {0: "-0.0", 2: "None", 3: "0.0"}
+
+
+def test_only_changed_counts_are_printed(spark, tmp_path, capsys):
+    def counts(session, folder):
+        return aggregates.MedallionCounts(session, folder, sinks=[Console()])
+
+    feed = Feed(spark, tmp_path, counts, ["raw_messages"])
+    feed.after(*samples.messages(['{"medallion":"idle","total":1}', '{"medallion":"busy","total":1}']))
+    assert "idle" in capsys.readouterr().out
+    feed.after(*samples.messages(['{"medallion":"busy","total":1}'], first_offset=2))
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|busy|2|" in printed and "idle" not in printed
+
+
 def test_a_silence_is_reported_before_the_taxi_returns(spark, tmp_path):
     def sign(offset: int, medallion: str | None, hours: int, micros: int = 0) -> dict:
-        return samples.ride(offset, medallion=medallion, arrived_at=samples.START + timedelta(hours=hours, microseconds=micros))
+        arrived_at = samples.START + timedelta(hours=hours, microseconds=micros)
+        return samples.ride(offset, medallion=medallion, arrived_at=arrived_at)
 
     feed = Feed(spark, tmp_path, activity.SilentTaxis)
     assert feed.after(sign(1, "a", 0), sign(2, None, 24)) == []
@@ -159,7 +165,8 @@ def test_archive_merges_the_files_of_several_runs(spark, odd_data, tmp_path):
         feed.deliver(samples.read_rows(odd_data, "raw_messages")[part::2], "raw_messages")
         before = feed.run().toArrow()
     archive = feed.job()
-    assert archive.merge_small_files() == len(before)
-    assert archive.merge_small_files() == 0
+    archive.merge_small_files()
+    archive.merge_small_files()
+    assert len(archive.rides.labels()) == 3
     assert set(Counter(Path(file).parent.name for file in archive.result().inputFiles()).values()) == {1}
     assert_same_rows(archive.result().toArrow(), before)
