@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from curbflow.jobs import GROUPS, JOBS
@@ -57,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
     enrich.add_argument("enriched_topic", help=_TOPIC_HELP)
     enrich.add_argument("--echo-topic", help="echo to this topic instead of the console")
     enrich.add_argument("--print-enriched", action="store_true", help="also print the enriched records")
+    enrich.add_argument("--rows-shown", type=int, default=Console.rows_shown, help="printed rows per micro-batch")
 
     consume = commands.add_parser("consume", help="store the enriched topic as typed rows")
     consume.add_argument("enriched_topic", help=_TOPIC_HELP)
@@ -75,15 +78,31 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("curbflow").setLevel(logging.INFO)
-    if given.command != "run":
-        _serve(spark or build_session(given.master), given)
-        return
+    try:
+        if given.command == "run":
+            options = _job_options(parser, given)
+            _run(spark or build_session(given.master), given, options)
+        else:
+            _serve(spark or build_session(given.master), given)
+    except PySparkException as error:
+        raise SystemExit(f"{parser.prog}: {_root_cause(error)}") from error
+
+
+def _root_cause(error: PySparkException) -> str:
+    """Spark wraps a failure in several others, each led by its `[CONDITION]`; the last is the original."""
+    causes = re.findall(r"\[[A-Z_.]{5,}\] [^\n]*?(?= SQLSTATE|$)", str(error), re.MULTILINE)
+    return causes[-1] if causes else str(error)
 
-    job = JOBS[given.job]
+
+def _job_options(parser: argparse.ArgumentParser, given: argparse.Namespace) -> dict:
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(given, name)) is not None}
-    if unknown := sorted(set(options) - set(inspect.signature(job).parameters)):
+    if unknown := sorted(set(options) - set(inspect.signature(JOBS[given.job]).parameters)):
         parser.error(f"{given.job} does not take: {', '.join(unknown)}")
-    result = job(spark or build_session(given.master), given.input, **options)
+    return options
+
+
+def _run(spark: SparkSession, given: argparse.Namespace, options: dict) -> None:
+    result = JOBS[given.job](spark, given.input, **options)
     if given.output:
         publish_table(result, given.output)
     else:
@@ -103,12 +122,13 @@ def _serve(spark: SparkSession, given: argparse.Namespace) -> None:
         publisher = CsvPublisher(spark, given.folder, open_topic(spark, given.raw_topic))
         queries = [publisher.start(read_lines(spark, given.csv_folder, streaming=True), tick=tick)]
     elif given.command == "enrich":
+        console = Console(given.rows_shown)
         queries = EchoAndEnrich(
             open_topic(spark, given.raw_topic).create(),
             given.folder,
-            echo_sinks=[open_topic(spark, given.echo_topic).create() if given.echo_topic else Console()],
+            echo_sinks=[open_topic(spark, given.echo_topic).create() if given.echo_topic else console],
             enriched_topic=open_topic(spark, given.enriched_topic),
-            enriched_sinks=[Console()] if given.print_enriched else [],
+            enriched_sinks=[console] if given.print_enriched else [],
         ).start(tick)
     else:
         messages = open_topic(spark, given.enriched_topic).create().stream()

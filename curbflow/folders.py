@@ -14,8 +14,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
-    def is_file(self) -> bool:
-        return self._system.isFile(self._location)
+    def file_size(self) -> int | None:
+        """The size in bytes if the path names a file after all, and otherwise None."""
+        return self._system.getFileStatus(self._location).getLen() if self._system.isFile(self._location) else None
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted."""

@@ -17,7 +17,8 @@ from curbflow.functions.text import payment_kind
 from curbflow.functions.times import traffic_hour
 from curbflow.models.training import TRAINED_UNTIL, report, split_at, store_and_load
 from curbflow.operators.rides import PICKUP_POINT, timed
-from curbflow.scratch import job_folder
+from curbflow.scratch import cached, job_folder
+from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides
 
 # All that the model knows of a ride. Each takes few values, whatever the ride's fields hold.
@@ -64,7 +65,8 @@ def train(rides: DataFrame) -> LogisticRegressionModel:
     prior = rides.sparkSession.tvf.explode(F.lit([False, True])).toDF("is_card")
     counts = rides.unionByName(prior, allowMissingColumns=True).groupBy("is_card", *_PROFILE).count()
     regression = LogisticRegression(weightCol="count", regParam=3e-4, standardization=False, maxIter=25, tol=1e-4)
-    return regression.fit(with_features(counts).withColumn("label", F.col("is_card").cast("double")))
+    with cached(with_features(counts).withColumn("label", F.col("is_card").cast("double"))) as examples:
+        return regression.fit(examples)
 
 
 def score(rides: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -97,6 +99,6 @@ def predict_card_payment(
     """Learn from earlier rides how likely a card payment is, and score the later ones."""
     folder = job_folder(spark, folder)
     training, later = split_at(labelled_rides(read_rides(spark, data_dir)), trained_until)
-    scored = score(later, store_and_load(train(training), folder))
+    scored = publish_table(score(later, store_and_load(train(training), folder)), f"{folder}/predictions")
     report(ranking_quality(scored), folder)
     return scored

@@ -59,9 +59,10 @@ def _filled_up(points: DataFrame, places: list[Point], stands: int) -> list[Poin
 def _with_nearest(points: DataFrame, places: list[Point]) -> DataFrame:
     """Add the number, position and distance in `metres` of the nearest place; the first one in a tie."""
     lons, lats = (F.lit([place[axis] for place in places]).cast("array<double>") for axis in (0, 1))
+    distances = [metres_between("lon", "lat", F.lit(lon), F.lit(lat)) for lon, lat in places]
     stand_no = F.col("stand_no")
     return (
-        points.withColumn("distances", F.zip_with(lons, lats, lambda lon, lat: metres_between("lon", "lat", lon, lat)))
+        points.withColumn("distances", F.array(*distances).cast("array<double>"))
         .withColumn("metres", F.array_min("distances"))
         .withColumn("stand_no", F.array_position("distances", F.col("metres")).cast("int"))
         .withColumns({"stand_lon": F.element_at(lons, stand_no), "stand_lat": F.element_at(lats, stand_no)})

@@ -49,7 +49,9 @@ def _roots(edges: DataFrame, level: int, edges_per_block: int) -> DataFrame:
         return F.xxhash64(node, F.lit(level))
 
     node_type = edges.schema["a"].dataType.simpleString()
-    roots = edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b")).mapInArrow(
+    # Sorted, so that a task which is run again after the loss of its output forms the same blocks.
+    ranked = edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b")).sortWithinPartitions("a", "b")
+    roots = ranked.mapInArrow(
         lambda batches: map(_roots_in_block, _blocks(batches, edges_per_block)), f"node {node_type}, root {node_type}"
     )
     by_rank = Window.partitionBy("node").orderBy(rank("root"), "root")

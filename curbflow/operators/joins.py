@@ -1,10 +1,17 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and joins in which one key may hold most rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.scratch import cut_lineage
+
+ROWS_PER_SALT = 10_000
+
+# Bounds the broadcast. Any further key holds less than one in so many rows, and needs no salt.
+MOST_SALTED_KEYS = 50_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)` for inner and left joins, except that null equals null."""
@@ -21,3 +28,24 @@ def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of `keys` in all of its columns."""
     return join_null_safe(rows, keys, keys.columns, "left_anti")
+
+
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
+    """An inner join of distinct rows, any number of which may share a key, with rows that are few per key.
+
+    The rows of the busiest keys are dealt over several tasks by hash, and each of those tasks gets a copy
+    of the key's few partners. Pass `sizes`, the keys with their `count`, if it is already known.
+    """
+    sizes = many.groupBy(*keys).count() if sizes is None else sizes
+    busiest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
+    hot = cut_lineage(busiest.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    if hot.isEmpty():
+        return many.join(few, list(keys))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(many, F.pmod(F.xxhash64(*many.columns), salts))
+    copied = salted(few, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")

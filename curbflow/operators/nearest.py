@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to, slots_covering
 from curbflow.functions.geo import metres_between, metres_east, metres_north
+from curbflow.operators.joins import salted_join
 from curbflow.operators.top import top_rows
 from curbflow.scratch import materialize
 
@@ -51,17 +52,16 @@ def nearest_offers(
         offers = offers.withColumns({f"tile_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
         crowded = materialize(offers.groupBy(*TILE).count().where(F.col("count") > sparse).drop("count"))
         if crowded.isEmpty():
-            comparisons.append(search.join(offers, TILE))
+            comparisons.append(salted_join(search, offers, TILE))
             break
-        comparisons.append(search.join(offers.join(crowded, TILE, "left_anti"), TILE))
+        comparisons.append(salted_join(search, offers.join(crowded, TILE, "left_anti"), TILE))
         offers = offers.join(crowded, TILE, "left_semi")
         if side == _SIDES[0]:
             offers = _lowest_of_two_owners(offers, ["slot", "lon", "lat", "from_s", "until_s"])
         offers = materialize(offers)
-        # Stored first: adaptive execution splits a busy tile's seekers only in a join of plain shuffles.
-        search = materialize(_tighten(search.join(materialize(_summarise(offers, slot_secs)), TILE)))
+        search = materialize(_tighten(salted_join(search, _summarise(offers, slot_secs), TILE)))
     else:
-        comparisons.append(search.join(materialize(_by_second(offers, slot_secs)), [*TILE, "at_s"]))
+        comparisons.append(salted_join(search, _by_second(offers, slot_secs), [*TILE, "at_s"]))
 
     candidates = [usable_pairs(pairs, radius).select("seeker", "metres", "offer", "from_s") for pairs in comparisons]
     nearest = F.min(F.struct("metres", "offer", "from_s")).alias("nearest")

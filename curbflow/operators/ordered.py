@@ -96,15 +96,23 @@ class OrderedGroups:
     """The groups of `rows` by `keys`, each sorted by `order`.
 
     The order columns are non-null numbers. Rows that tie in all of them are never parted, so end
-    the order with a unique column. Making this object counts and samples `rows`, and `annotate`
-    reads those of large groups twice: materialize rows that are costly to compute.
+    the order with a unique column.
+
+    Making this object counts and samples `rows`, which should therefore be stored or cached. Give any
+    row-by-row steps as `prepare`, and they are run on the sample alone.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.rows, self.keys, self.order = rows, list(keys), list(order)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.rows, self.keys, self.order = prepare(rows), list(keys), list(order)
         group = F.xxhash64(*keys) if keys else F.lit(0)
-        positions = rows.select(group.alias("_group"), *order)
-        self.cuts = _choose_cuts(positions)
+        positions = prepare(_sample(rows)).select(group.alias("_group"), *order)
+        self.cuts = _choose_cuts(positions.collect())
         self._is_cut = group.isin(sorted({cut["_group"] for cut in self.cuts}))
         self._position = F.struct(group.alias("_group"), *order)
         # One JSON literal, which Spark folds into an array, is far quicker to build than one per value.
@@ -146,13 +154,16 @@ class OrderedGroups:
         )
 
 
-def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Positions, in order, that split every group larger than a fraction of one task's share."""
-    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _sample(rows: DataFrame) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(STRETCHES_PER_TASK * tasks, MOST_CUTS) * SAMPLES_PER_STRETCH
-    fraction = min(1.0, wanted / max(positions.count(), 1))
+    return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
+
+
+def _choose_cuts(sampled_positions: list[Row]) -> list[Row]:
+    """Positions, in order, that split every group larger than a fraction of one task's share."""
     groups = defaultdict(list)
-    for position in positions.sample(fraction=fraction, seed=0).collect():
+    for position in sampled_positions:
         groups[position["_group"]].append(position)
     step = SAMPLES_PER_STRETCH
     return sorted({cut for members in groups.values() for cut in sorted(members)[step::step]})

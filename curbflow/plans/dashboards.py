@@ -12,7 +12,7 @@ from curbflow.operators.rides import DROPOFF_POINT
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.json_messages import decode_enriched
-from curbflow.sources.tables import read_rides, read_table
+from curbflow.sources.tables import read_for_decoding, read_rides
 
 DASHBOARD_ROWS = 5000
 
@@ -75,7 +75,7 @@ def repeatable_sample(rides: DataFrame, size: int) -> DataFrame:
 
 def enriched_hourly_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Roll the enriched topic up by hour and area into the table `hourly_areas`, divided by day."""
-    rollup = hourly_areas(read_table(spark, data_dir, "enriched_messages"))
+    rollup = hourly_areas(read_for_decoding(spark, data_dir, "enriched_messages"))
     dated = rollup.withColumn("day", utc_date(F.unix_seconds("hour_start")))
     return publish_table(dated, f"{job_folder(spark, folder)}/hourly_areas", by_day="day").drop("day")
 

@@ -16,9 +16,9 @@ CANDIDATE_DELAYS = (0, 5, 30, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, D
 
 
 def with_disorder(rides: DataFrame) -> DataFrame:
-    """Each ride's `dropoff_s`, the latest one among all earlier offsets, and the `seconds_behind` that."""
-    dropoffs = timed(rides, "dropoff").select("msg_offset", "dropoff_s")
-    marked = OrderedGroups(dropoffs, [], ["msg_offset"]).annotate(high_water_s=max_before("dropoff_s"))
+    """Add `high_water_s`, the latest drop-off among all earlier offsets, and the ride's `seconds_behind` that."""
+    stream = OrderedGroups(rides, [], ["msg_offset"], prepare=lambda rows: timed(rows, "dropoff"))
+    marked = stream.annotate(high_water_s=max_before("dropoff_s"))
     return marked.withColumn("seconds_behind", F.col("high_water_s") - F.col("dropoff_s"))
 
 

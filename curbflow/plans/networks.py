@@ -7,6 +7,7 @@ from curbflow.functions.geo import BOX_CELLS, cells_around
 from curbflow.operators.cell_graphs import shortest_paths, walker_shares
 from curbflow.operators.communities import communities
 from curbflow.operators.components import connected_components
+from curbflow.operators.joins import salted_join
 from curbflow.operators.quantiles import percentile, rank_values
 from curbflow.operators.rides import ROUTE, placed, timed
 from curbflow.scratch import cut_lineage, materialize
@@ -76,14 +77,14 @@ def pools(rides: DataFrame) -> DataFrame:
             F.substr("node", F.lit(2)).alias("member_id"),
         )
     )
-    # One pool may hold most members, so pools are joined back, where skew can be split, and not windowed.
+    # One pool may hold most members, so sizes are joined back and not computed by a window.
     is_taxi = F.col("kind") == "taxi"
     sizes = members.groupBy("component").agg(
         F.min(F.when(is_taxi, F.col("member_id"))).alias("pool_id"),
         F.count_if(is_taxi).alias("pool_taxis"),
         F.count_if(~is_taxi).alias("pool_drivers"),
     )
-    return members.join(materialize(sizes), "component").drop("component")
+    return salted_join(members, sizes, ["component"]).drop("component")
 
 
 def area_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

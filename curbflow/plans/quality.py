@@ -16,7 +16,7 @@ from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT
 from curbflow.schemas import RIDE, is_text
 from curbflow.scratch import job_folder, materialize
 from curbflow.sinks.tables import publish_table
-from curbflow.sources.tables import read_rides, read_table
+from curbflow.sources.tables import read_for_decoding, read_rides, read_table
 
 TOTAL_PARTS = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount")
 TOTAL_TOLERANCE = 0.01
@@ -78,8 +78,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         .otherwise("wrong_kind")
     )
     return (
-        messages.where(is_object("payload"))
-        .withColumn("members", once(members(tag_strings("payload"))))
+        messages.withColumn("members", once(F.when(is_object("payload"), members(tag_strings("payload")))))
         .select("arrived_at", F.inline(_last_of_each_key(F.col("members"))))
         .groupBy("key", kind_of("value").alias("json_kind"))
         .agg(
@@ -136,7 +135,7 @@ def find_faulty_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and kinds of value the raw topic really carries, against the declared schema."""
-    return schema_drift(read_table(spark, data_dir, "raw_messages"))
+    return schema_drift(read_for_decoding(spark, data_dir, "raw_messages"))
 
 
 def profile_string_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from curbflow.operators.ordered import OrderedGroups, max_before
 from curbflow.operators.rides import DROPOFF_POINT, ENDS
 from curbflow.schemas import RIDE, RIDE_COLUMNS, is_text
 from curbflow.sources.json_messages import decode_json
-from curbflow.sources.tables import read_rides, read_table
+from curbflow.sources.tables import read_for_decoding, read_rides
 
 # How long after a drop-off the taxi is still taken to be at that point.
 DONOR_SECS = 1800
@@ -28,33 +28,36 @@ _PADDING = " \t\N{NO-BREAK SPACE}"
 def donated_pickups(rides: DataFrame) -> DataFrame:
     """Each ride without a recorded pick-up point, with where its taxi and driver last set someone down, or nulls.
 
-    Donors and rides in need are merged into one timeline, so no pair of rides is ever compared. A
-    donor enters it once both its times have passed, even if its clock ran backwards.
+    Donors and rides in need are merged into one timeline, so no pair of rides is ever compared.
     """
+    is_recent = F.col("traceable") & (F.col("at_s") - F.col("donor.dropoff_s") <= DONOR_SECS)
+    return (
+        OrderedGroups(rides, ["licenseid", "medallion"], ["at_s", "in_need", "msg_offset"], prepare=_donors_and_needs)
+        .annotate(donor=max_before("offered"))
+        .where("in_need = 1")
+        .withColumn("donor", F.when(is_recent, F.col("donor")))
+        .select("msg_offset", "donor.msg_offset", "donor.dropofflon", "donor.dropofflat")
+        .toDF("msg_offset", "donor_offset", "lon", "lat")
+        .withColumn("cell", cell_id("lon", "lat"))
+    )
+
+
+def _donors_and_needs(rides: DataFrame) -> DataFrame:
+    """One event for each role that a ride plays. It is a donor once both its times have passed, in either order."""
     recorded = is_finite("pickuplon") & is_finite("pickuplat") & F.expr("pickuplon != 0 OR pickuplat != 0")
     both_roles = """
         stack(2,
               0, can_donate, greatest(dropoff_s, pickup_s + 1), struct(dropoff_s, msg_offset, dropofflon, dropofflat),
-              1, in_need, coalesce(pickup_s, 0), NULL) AS (role, applies, at_s, offered)
+              1, NOT recorded, coalesce(pickup_s, 0), NULL) AS (in_need, applies, at_s, offered)
     """
-    events = (
+    return (
         rides.withColumns({f"{end}_s": epoch_seconds(f"{end}time") for end in ENDS})
         .withColumn("traceable", F.expr("medallion IS NOT NULL AND licenseid IS NOT NULL AND pickup_s IS NOT NULL"))
         .withColumn("can_donate", F.expr("traceable AND dropoff_s IS NOT NULL") & in_box(*DROPOFF_POINT))
-        .withColumn("in_need", ~recorded)
+        .withColumn("recorded", recorded)
         .selectExpr("medallion", "licenseid", "msg_offset", "traceable", both_roles)
         .where("applies")
     )
-    is_recent = F.col("traceable") & (F.col("at_s") - F.col("donor.dropoff_s") <= DONOR_SECS)
-    return (
-        OrderedGroups(events, ["licenseid", "medallion"], ["at_s", "role", "msg_offset"])
-        .annotate(donor=max_before("offered"))
-        .where("role = 1")
-        .withColumn("donor", F.when(is_recent, F.col("donor")))
-        .select("msg_offset", "donor.msg_offset", "donor.dropofflon", "donor.dropofflat")
-        .toDF("msg_offset", "donor_offset", "lon", "lat")
-        .withColumn("cell", cell_id("lon", "lat"))
-    )
 
 
 def with_slips_repaired(rides: DataFrame) -> DataFrame:
@@ -127,4 +130,4 @@ def repair_meter_slips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_drifted_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the fields that raw messages lose to keys in the wrong case and to quoted numbers."""
-    return salvaged_rides(read_table(spark, data_dir, "raw_messages"))
+    return salvaged_rides(read_for_decoding(spark, data_dir, "raw_messages"))

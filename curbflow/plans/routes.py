@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.columns import quotient
 from curbflow.functions.numbers import finite, is_finite
 from curbflow.functions.times import HOUR, hour_of_week
+from curbflow.operators.joins import salted_join
 from curbflow.operators.quantiles import percentile, rank_histogram, rank_values
 from curbflow.operators.rides import ROUTE, placed, timed
 from curbflow.scratch import materialize
@@ -41,15 +42,14 @@ def compared_fares(rides: DataFrame, least_rides: int = 5, factor: float = 2.0)
         .where((F.col("fare_amount") > 0) & is_finite("fare_amount"))
         .select("msg_offset", *ROUTE, "fare_amount")
     )
-    # Stored first: adaptive execution splits a busy route's fares only in a join of plain shuffles.
-    routes = materialize(
+    routes = (
         rank_values(fares, ROUTE, "fare_amount")
         .where(F.col("group_weight") >= least_rides)
         .groupBy(*ROUTE)
         .agg(F.sum("count").alias("route_rides"), percentile("fare_amount", 50).alias("median_fare"))
     )
     is_outlier = F.col("fare_amount") > float(factor) * F.col("median_fare")
-    return fares.join(routes, ROUTE).select(
+    return salted_join(fares, routes, ROUTE).select(
         "msg_offset", *ROUTE, "route_rides", "fare_amount", "median_fare", is_outlier.alias("is_outlier")
     )
 

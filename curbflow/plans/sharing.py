@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.columns import floor_to, quotient, slots_covering
 from curbflow.functions.geo import ROWS, grid_column, grid_row
 from curbflow.functions.times import HOUR
+from curbflow.operators.joins import salted_join
 from curbflow.operators.rides import ROUTE, placed, timed
 from curbflow.operators.top import top_rows
 from curbflow.scratch import materialize
@@ -52,7 +53,8 @@ def sharing_partners(rides: DataFrame, few: int = FEW_DEPARTURES) -> DataFrame:
     partners = _compare_directly(departures.join(busy, _TIMELINE, "left_anti"), departures)
     if not busy.isEmpty():
         partners = partners.unionByName(_read_timelines(materialize(_timelines(busy, departures))))
-    return rides.join(materialize(partners), _DEPARTURE).select(
+    copies = departures.withColumnRenamed("rides", "count")
+    return salted_join(rides, partners, _DEPARTURE, sizes=copies).select(
         "msg_offset", "partners", F.col("best.first_offset").alias("best_partner"), "best.gap_secs"
     )
 
@@ -110,6 +112,7 @@ def _read_timelines(timelines: DataFrame) -> DataFrame:
     own = _with_rides_around(timelines, "own_rides", "licenseid").where("is_home")
     same_second = F.when(F.col("first_driver") != F.col("licenseid"), F.col("first_ride")).otherwise(F.col("runner_up"))
     best = F.least(_partner(F.col("pickup_s"), same_second), "before", "after")
+    # Stored first: adaptive execution splits a busy second only in a join of plain shuffles.
     return (
         own.join(materialize(_seconds(timelines)), [*_TIMELINE, "pickup_s"])
         .select(*_DEPARTURE, (F.col("all_rides") - F.col("own_rides")).alias("partners"), best.alias("best"))

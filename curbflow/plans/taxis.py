@@ -29,12 +29,8 @@ from curbflow.sources.tables import read_rides
 
 def driver_periods(rides: DataFrame) -> DataFrame:
     """Who drove each taxi, as numbered periods that last until another driver's first pick-up."""
-    pickups = (
-        timed(rides, "pickup")
-        .where("medallion IS NOT NULL AND licenseid IS NOT NULL")
-        .select("medallion", "pickup_s", "msg_offset", "licenseid")
-    )
-    timelines = OrderedGroups(pickups, ["medallion"], ["pickup_s", "msg_offset"])
+    named = rides.where("medallion IS NOT NULL AND licenseid IS NOT NULL")
+    timelines = OrderedGroups(named, ["medallion"], ["pickup_s", "msg_offset"], lambda rows: timed(rows, "pickup"))
     numbered = timelines.annotate(relieved=previous("licenseid"), ride_no=rows_before(), all_rides=group_sum(F.lit(1)))
     handovers = materialize(numbered.where("NOT licenseid <=> relieved").drop("relieved"))
     periods = timelines.annotate(handovers, earlier=rows_before(), next=following(F.struct("pickup_s", "ride_no")))
@@ -55,12 +51,11 @@ def idle_gaps(rides: DataFrame) -> DataFrame:
     the ride before, and a row whose times equal those is itself a later copy.
     """
     order = ["pickup_s", "dropoff_s", "msg_offset"]
-    used = timed(rides).where("medallion IS NOT NULL").select("medallion", *order, *PICKUP_POINT, *DROPOFF_POINT)
     ride = F.struct("pickup_s", "dropoff_s", F.bitwise_not("msg_offset").alias("inverted"), *DROPOFF_POINT)
     left_at = "prior.dropofflon", "prior.dropofflat"
     metres = F.when(in_box(*left_at) & in_box(*PICKUP_POINT), metres_between(*left_at, *PICKUP_POINT))
     return (
-        OrderedGroups(used, ["medallion"], order)
+        OrderedGroups(rides.where("medallion IS NOT NULL"), ["medallion"], order, prepare=timed)
         .annotate(prior=max_before(ride))
         .where("prior.pickup_s != pickup_s OR prior.dropoff_s != dropoff_s")
         .select(

@@ -15,7 +15,7 @@ from curbflow.scratch import job_folder, materialize
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.csv_lines import parse_lines
 from curbflow.sources.json_messages import decode_json
-from curbflow.sources.tables import read_table
+from curbflow.sources.tables import read_for_decoding
 from curbflow.sources.text_records import type_text_records
 
 # Each feed with the table that holds it, most trusted first.
@@ -78,7 +78,7 @@ def unify_ride_feeds(spark: SparkSession, data_dir: str, folder: str | None = No
     Records that are unreadable or lack part of the key go to `quarantine`.
     """
     folder = job_folder(spark, folder)
-    records = materialize(feed_records(*(read_table(spark, data_dir, table) for table in FEEDS.values())))
+    records = materialize(feed_records(*(read_for_decoding(spark, data_dir, table) for table in FEEDS.values())))
     rejected = records.where("fault IS NOT NULL").select("feed", "position", "fault", "text")
     publish_table(rejected, f"{folder}/quarantine")
     rides = publish_table(best_records(records), f"{folder}/rides")

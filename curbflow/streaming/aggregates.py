@@ -16,7 +16,7 @@ from curbflow.plans.rides import RIDES_PER_AREA
 from curbflow.schemas import RIDE, subset
 from curbflow.sinks.console import Sink
 from curbflow.sources.json_messages import json_objects
-from curbflow.sources.tables import stream_table
+from curbflow.sources.tables import stream_for_decoding, stream_table
 from curbflow.streaming.job import UpsertJob
 
 
@@ -103,7 +103,7 @@ class LiveSql(UpsertJob):
 
 def count_by_medallion_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a running count per taxi of the raw topic's rides that have a total."""
-    return MedallionCounts(spark, folder).drain(stream_table(spark, data_dir, "raw_messages"))
+    return MedallionCounts(spark, folder).drain(stream_for_decoding(spark, data_dir, "raw_messages"))
 
 
 def avg_total_per_area_hour(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -129,5 +129,5 @@ def sql_over_ride_stream(
     key: Sequence[str] = ("area",),
 ) -> DataFrame:
     """Keep a grouped SQL statement over the raw topic, known as `TaxiRides`, current; by default rides per area."""
-    rides = json_objects(stream_table(spark, data_dir, "raw_messages"), RIDE)
+    rides = json_objects(stream_for_decoding(spark, data_dir, "raw_messages"), RIDE)
     return LiveSql(rides, statement, key, folder).drain()

@@ -16,7 +16,7 @@ from curbflow.scratch import cached
 from curbflow.sinks.console import Sink
 from curbflow.sources.json_messages import decode_json
 from curbflow.sources.quarantine import all_readable, keep_unreadable_payloads, unreadable_messages
-from curbflow.sources.tables import BINARY_LOG, stream_table
+from curbflow.sources.tables import BINARY_LOG, stream_for_decoding, stream_table
 from curbflow.streaming.job import StreamJob
 
 
@@ -136,17 +136,17 @@ def select_all_rides_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Expose the raw topic as the typed table `TaxiRides` and stream out all its rows."""
-    return RideIntake(spark, folder, strict=strict).drain(stream_table(spark, data_dir, "raw_messages"))
+    return RideIntake(spark, folder, strict=strict).drain(stream_for_decoding(spark, data_dir, "raw_messages"))
 
 
 def decode_compact_rides(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Decode the topic of JSON bytes into compact rides."""
-    return CompactIntake(spark, folder).drain(stream_table(spark, data_dir, "compact_messages"))
+    return CompactIntake(spark, folder).drain(stream_for_decoding(spark, data_dir, "compact_messages"))
 
 
 def archive_rides_by_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the raw topic by drop-off date, merge its small files, and sum up what each date holds."""
     archive = RideArchive(spark, folder)
-    archive.drain(stream_table(spark, data_dir, "raw_messages"))
+    archive.drain(stream_for_decoding(spark, data_dir, "raw_messages"))
     archive.merge_small_files()
     return archive.summary()

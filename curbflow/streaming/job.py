@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for progress and outputs, triggers, and safe replay."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -12,6 +13,8 @@ from curbflow.sinks.tables import KeyedTable, Table
 
 TICK = "1 second"
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables it keeps.
@@ -65,7 +68,10 @@ class StreamJob(ABC):
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process all input that is there now, stop, and return the result."""
-        self.start(*streams, tick=None).awaitTermination()
+        query = self.start(*streams, tick=None)
+        query.awaitTermination()
+        if dropped := late_updates(query):
+            log.warning("%s: %d updates came after their watermark and were dropped", type(self).__name__, dropped)
         return self.result()
 
 
@@ -105,6 +111,11 @@ def append_stateful(table: Table, batch: DataFrame, label: str) -> None:
         table.append(batch, label)
 
 
+def late_updates(query: StreamingQuery) -> int:
+    """How many rows a watermark dropped in recent micro-batches. For an aggregation, each is a partial sum."""
+    return sum(step.numRowsDroppedByWatermark for progress in query.recentProgress for step in progress.stateOperators)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for several queries. If one fails, or the wait is interrupted, stop the others too."""
     running = list(queries)

@@ -7,7 +7,7 @@ from curbflow.functions.columns import floor_to, slots_covering
 from curbflow.functions.times import HOUR, MINUTE, epoch_millis
 from curbflow.schemas import COMPACT_RIDE, RIDE, subset
 from curbflow.sources.json_messages import json_objects
-from curbflow.sources.tables import stream_table
+from curbflow.sources.tables import stream_for_decoding
 from curbflow.streaming.job import StreamJob, append_stateful
 
 MATCH_SECS = 10 * MINUTE
@@ -66,5 +66,5 @@ class PaymentMatcher(StreamJob):
 
 def match_compact_to_raw_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add payment details to the compact rides, and show those whose full record does not come in time."""
-    streams = (stream_table(spark, data_dir, name) for name in ("compact_messages", "raw_messages"))
+    streams = (stream_for_decoding(spark, data_dir, name) for name in ("compact_messages", "raw_messages"))
     return PaymentMatcher(spark, folder).drain(*streams)

@@ -4,19 +4,14 @@ This is the cheap way to count, with bounded state, where it is acceptable that
 per micro-batch. `in_order.ClosedWindows` judges every single ride instead.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.numbers import finite
 from curbflow.operators.rides import timed
 from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import StreamJob, append_stateful
 
-log = logging.getLogger(__name__)
-
 
 class WatermarkedWindows(StreamJob):
     """Appends the rides and takings of each window of drop-off time, once `allowed_delay` has passed after it.
@@ -54,17 +49,9 @@ class WatermarkedWindows(StreamJob):
         return self.windows.read()
 
 
-def late_updates(query: StreamingQuery) -> int:
-    """How many rows the watermark dropped in recent micro-batches. For an aggregation, each is a partial sum."""
-    return sum(step.numRowsDroppedByWatermark for progress in query.recentProgress for step in progress.stateOperators)
-
-
 def watermarked_dropoff_windows(
     spark: SparkSession, data_dir: str, folder: str | None = None, allowed_delay: str = "0 seconds"
 ) -> DataFrame:
     """Sum up rides in five-second drop-off windows that a watermark closes after an allowed delay."""
     job = WatermarkedWindows(spark, folder, allowed_delay=allowed_delay)
-    query = job.start(stream_table(spark, data_dir, "taxi_rides"), tick=None)
-    query.awaitTermination()
-    log.info("%d updates came too late for their window", late_updates(query))
-    return job.result()
+    return job.drain(stream_table(spark, data_dir, "taxi_rides"))

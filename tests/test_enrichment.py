@@ -189,3 +189,10 @@ def test_command_line_lists_and_runs_jobs(spark, small_data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path)).first().rides == len(samples.read_rows(small_data))
     with pytest.raises(SystemExit):
         main(["run", "grid_heat_map", small_data, "--strict"], spark)
+
+
+def test_command_line_ends_with_the_cause_of_a_failure(spark, odd_data, tmp_path):
+    with pytest.raises(SystemExit, match=r"^curbflow: \[PATH_NOT_FOUND\] .*taxi_rides.parquet.$"):
+        main(["run", "grid_heat_map", str(tmp_path)], spark)
+    with pytest.raises(SystemExit, match=r"^curbflow: \S+ unreadable message at offset \d+$"):
+        main(["run", "select_all_rides_stream", odd_data, "--strict"], spark)

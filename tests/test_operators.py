@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbflow.operators import joins
 from curbflow.operators.cell_graphs import shortest_paths, walker_shares
 from curbflow.operators.communities import communities
 from curbflow.operators.components import connected_components
@@ -56,6 +57,15 @@ def test_ordered_groups_spread_a_hot_key_over_the_tasks(spark, settings):
     assert max(row.rows for row in per_task.collect()) < 30000 / 10
 
 
+@pytest.mark.parametrize("most_salted_keys", [1, 1000])
+def test_salted_join_equals_a_plain_join(spark, monkeypatch, most_salted_keys):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 15)
+    monkeypatch.setattr(joins, "MOST_SALTED_KEYS", most_salted_keys)
+    many = skewed_rows(spark)
+    few = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("unused", 5)], "key string, n int")
+    assert_same_rows(joins.salted_join(many, few, ["key"]).toArrow(), many.join(few, "key").toArrow())
+
+
 def test_percentiles_are_exact(spark):
     rows = skewed_rows(spark).selectExpr("key", "hash(id) % 5000 AS v")
     ranked = rank_values(rows, ["key"], "v")

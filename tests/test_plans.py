@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbflow.jobs import JOBS
+from curbflow.operators import joins
 from curbflow.schemas import RIDE
 from curbflow.sources.json_messages import json_objects
-from curbflow.sources.tables import read_rides, read_table, table_path
+from curbflow.sources.tables import read_for_decoding, read_rides, read_table, table_path
 
 
 def plan_of(result) -> str:
@@ -33,6 +35,13 @@ def test_row_by_row_jobs_scan_once_without_shuffle_or_python(spark, small_data,
     assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
 
 
+def test_only_a_single_small_file_is_shuffled_for_decoding(spark, small_data, tmp_path):
+    messages = read_for_decoding(spark, small_data, "raw_messages")
+    messages.write.parquet(table_path(str(tmp_path), "raw_messages"))
+    assert "Exchange" in plan_of(messages)
+    assert "Exchange" not in plan_of(read_for_decoding(spark, str(tmp_path), "raw_messages"))
+
+
 def test_filters_do_not_multiply_the_parsing_of_json(spark, small_data):
     rides = json_objects(read_table(spark, small_data, "raw_messages"), RIDE)
     filtered = rides.where("total > 0 AND medallion IS NOT NULL")
@@ -40,22 +49,17 @@ def test_filters_do_not_multiply_the_parsing_of_json(spark, small_data):
 
 
 @pytest.mark.parametrize("name", ["route_fare_outliers", "shareable_rides", "driver_taxi_pools"])
-def test_the_join_back_to_a_hot_group_is_split(spark, odd_data, tmp_path, settings, name):
+def test_the_join_back_to_a_hot_group_is_split_even_without_adaptive_execution(
+    spark, odd_data, tmp_path, settings, monkeypatch, name
+):
     hot = read_rides(spark, odd_data).limit(1).selectExpr("*", "explode(sequence(1L, 30000L)) AS id").repartition(8)
-    changes = {"msg_offset": hot.id + 10**15}
+    changes = {"msg_offset": hot.id + 10**15, "licenseid": F.when(hot.id == 1, "partner").otherwise(hot.licenseid)}
     if name == "driver_taxi_pools":
         changes["licenseid"] = hot.id.cast("string")
     skewed = read_rides(spark, odd_data).union(hot.withColumns(changes).drop("id"))
     skewed.write.parquet(table_path(str(tmp_path), "taxi_rides"))
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     result = JOBS[name](spark, str(tmp_path))
-    result.collect()
-    assert "skew=true" in plan_of(result)
+    per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) > 30000 and max(per_task) < sum(per_task) / 3

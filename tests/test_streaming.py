@@ -14,7 +14,8 @@ from curbflow.sinks import tables
 from curbflow.sinks.console import Console
 from curbflow.sources.tables import BATCH_BYTES_SETTING, stream_table
 from curbflow.streaming import activity, aggregates, first_copies, in_order, intake, payments, rest_breaks, sliding
-from curbflow.streaming.watermarked import WatermarkedWindows, late_updates
+from curbflow.streaming.job import late_updates
+from curbflow.streaming.watermarked import WatermarkedWindows
 from tests import samples
 from tests.comparing import assert_same_rows, run_plain_sql
 from tests.feeds import Feed
