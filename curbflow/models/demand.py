@@ -23,19 +23,25 @@ from curbflow.sources.tables import read_rides
 # for one hour of the week in the whole city, and for one hour of the day in one zone.
 CITY_PRIOR, ZONE_PRIOR = 20, 100
 
+# A past count is a one-off, such as a crowd or a flood of resends, beyond so many times the usual plus so many.
+SPIKE_FACTOR, SPIKE_SLACK = 2, 10
+
 BASELINES = ("last_week", "zone_mean")
 
+# An hour of the day is alike on all weekdays, and on both days of the weekend.
+_LIKE_HOURS = ["zone_id", "traffic_hour"]
+
 
 def week_forecast(rides: DataFrame, week_start: datetime, history_weeks: int = 2) -> DataFrame:
     """Per known zone and hour of the week: the true `pickups`, the `forecast` from earlier rides, and the baselines."""
     grid = _week_grid(rides, millis_of(week_start) // 1000, history_weeks)
-    return _with_expected(grid).select(
+    grid = grid.withColumn("zone_mean", total_within("past", "zone_id") / (history_weeks * WEEK // HOUR))
+    return _with_expected(_without_spikes(grid, history_weeks)).select(
         "zone_id",
         F.timestamp_seconds("hour_s").alias("hour_start"),
         "pickups",
         (F.col("expected") / history_weeks).alias("forecast"),
-        "last_week",
-        (F.col("zone_past") / (history_weeks * WEEK // HOUR)).alias("zone_mean"),
+        *BASELINES,
     )
 
 
@@ -61,23 +67,31 @@ def _week_grid(rides: DataFrame, first_s: int, history_weeks: int) -> DataFrame:
         .groupBy("zone_id", (F.col("into_week_s") + first_s).alias("hour_s"))
         .agg(
             F.bool_or(weeks_ago.isNull()).alias("is_known"),
+            F.max(F.when(periods["past"], F.col("count")).otherwise(0)).alias("peak"),
             *(F.sum(F.when(within, F.col("count")).otherwise(0)).alias(name) for name, within in periods.items()),
         )
         .where("is_known")
+        .withColumn("traffic_hour", traffic_hour("hour_s"))
     )
 
 
+def _without_spikes(grid: DataFrame, history_weeks: int) -> DataFrame:
+    """Trim the `peak` week in `past` unless the same hour of other weeks, or of other days, comes near it."""
+    other_weeks = F.col("past") - F.col("peak")
+    other_days = F.median("past").over(Window.partitionBy(*_LIKE_HOURS)) / history_weeks
+    ceiling = SPIKE_FACTOR * F.greatest(F.try_divide(other_weeks, F.lit(history_weeks - 1)), other_days) + SPIKE_SLACK
+    return grid.withColumn("past", other_weeks + F.least("peak", ceiling))
+
+
 def _with_expected(grid: DataFrame) -> DataFrame:
-    """Add `expected`, the smoothed form of `past`. Hours are alike within weekdays and within weekends."""
-    like_hours = ["zone_id", "traffic_hour"]
+    """Add `expected`, the smoothed form of `past`."""
     usual = F.col("city_usual")
     general = F.try_divide(F.col("zone_past") * F.col("rhythm"), total_within("rhythm", "zone_id"))
-    bend = (total_within("past", *like_hours) + ZONE_PRIOR) / (total_within("general", *like_hours) + ZONE_PRIOR)
+    bend = (total_within("past", *_LIKE_HOURS) + ZONE_PRIOR) / (total_within("general", *_LIKE_HOURS) + ZONE_PRIOR)
     return (
-        grid.withColumn("traffic_hour", traffic_hour("hour_s"))
-        .withColumn("city_past", total_within("past", "hour_s"))
+        grid.withColumn("city_past", total_within("past", "hour_s"))
         .withColumn("zone_past", total_within("past", "zone_id"))
-        .withColumn("city_usual", F.avg("city_past").over(Window.partitionBy(*like_hours)))
+        .withColumn("city_usual", F.avg("city_past").over(Window.partitionBy(*_LIKE_HOURS)))
         .withColumn("rhythm", usual * (F.col("city_past") + CITY_PRIOR) / (usual + CITY_PRIOR))
         .withColumn("general", F.zeroifnull(general))
         .withColumn("expected", F.col("general") * bend)

@@ -22,8 +22,10 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a local disk, the default checkpoint writer starts a process for every file it renames.
+# On one machine, the parallel garbage collector is markedly faster, and the default checkpoint writer
+# starts a process for every file that it renames.
 LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (

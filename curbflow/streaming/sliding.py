@@ -61,7 +61,8 @@ class SlidingReport(StreamJob):
         return shifted.withColumn("end_s", F.col("end_s") + F.col("_shift")).drop("_shift")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        day = utc_date(F.col("end_s") - 1)
+        # The windows of a ride on 9999-12-31, a common stand-in for "unknown", run past the last Python date.
+        day = F.least(utc_date(F.col("end_s") - 1), F.lit(date.max))
         self.summaries.append(self.summarise(batch).withColumn("day", day), label)
         is_first = len(self.summaries.labels()) == 1
         windows = self.report(self.summaries.read()) if is_first else self._restated(label)

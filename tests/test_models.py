@@ -103,6 +103,16 @@ def test_demand_forecast_beats_last_week_and_the_mean(spark, medium_data, tmp_pa
     assert tuple(spark.read.parquet(str(tmp_path / "report")).drop("commit").first()) == pytest.approx(errors)
 
 
+def test_forecast_repeats_a_weekly_crowd_but_not_a_single_one(spark, tmp_path):
+    crowds = {"2024-02-21 22:00:00": 3000, "2024-02-28 22:00:00": 3000, "2024-02-29 10:00:00": 3000}
+    everyday = [f"{hour:%Y-%m-%d %H:%M:%S}" for hour in pd.date_range(end=CUT, periods=337, freq="h")] * 5
+    times = everyday + [time for time, size in crowds.items() for _ in range(size)]
+    table = [samples.ride(n, pickuptime=time) for n, time in enumerate(times)]
+    result = forecast_area_demand(spark, samples.write_tables(tmp_path, taxi_rides=table)).toArrow().to_pandas()
+    forecast = result.set_index("hour_start").forecast
+    assert forecast["2024-03-06 22:00:00Z"] > 2000 and forecast["2024-03-07 10:00:00Z"] < 20
+
+
 @pytest.mark.parametrize(
     "job, outputs, hidden",
     [
