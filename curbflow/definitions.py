@@ -2,7 +2,8 @@
 
 Beside the code of a job with an exact result lies `sql/<job>.sql`. It says the same thing in the most
 direct way, with no regard for size or skew, and the tests hold the job to it. A statement may use the
-named queries in `sources/sql`, which are put in front of it as needed.
+named queries in `sources/sql`, which are put in front of it as needed. For a job whose rows carry the
+processing time, `sql/<job>_unstamped.sql` states all its other columns.
 """
 
 import inspect
@@ -13,9 +14,9 @@ from pathlib import Path
 _SHARED = Path(__file__).parent / "sources" / "sql"
 
 
-def plain_sql(job: Callable) -> str | None:
+def plain_sql(job: Callable, suffix: str = "") -> str | None:
     """The self-contained statement for a job, or None if SQL cannot state its result."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}{suffix}.sql"
     return with_shared_queries(path.read_text()) if path.exists() else None
 
 

@@ -35,6 +35,11 @@ def once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
+def each_once(*named: Column) -> Column:
+    """Like `once`, for several named columns in one `select`."""
+    return F.inline(F.array(F.struct(*named)))
+
+
 def require(condition: Column, message: Column) -> Column:
     """A filter that keeps every row, and fails the job with `message` where the condition is not true."""
     return F.assert_true(condition, message).isNull()

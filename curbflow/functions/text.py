@@ -7,6 +7,8 @@ from curbflow.functions.columns import ColumnOrName, as_column
 
 ID_DIGITS = 32
 
+_PADDING = " \t\N{NO-BREAK SPACE}"
+
 
 def has_content(text: ColumnOrName) -> Column:
     """Whether the text has a character above U+0020. Never null.
@@ -23,6 +25,12 @@ def is_well_formed_id(text: ColumnOrName) -> Column:
     return F.octet_length(text).eqNullSafe(ID_DIGITS) & F.hex(F.unhex(text)).eqNullSafe(text)
 
 
+def canonical_id(text: ColumnOrName) -> Column:
+    """A medallion or licence without padding and in capitals, if that makes it well-formed; else as it is."""
+    cleaned = F.translate(F.btrim(text, F.lit(_PADDING)), "abcdef", "ABCDEF")
+    return F.when(~is_well_formed_id(text) & is_well_formed_id(cleaned), cleaned).otherwise(as_column(text))
+
+
 def payment_kind(text: ColumnOrName) -> Column:
     """`CSH` or `CRD`, whatever their ASCII case and surrounding spaces; otherwise `OTHER`.
 

@@ -13,11 +13,14 @@ from curbflow.plans import (
     daily_loads,
     dashboards,
     dispatch,
+    drift,
+    earnings,
     estimates,
     feeds,
     lateness,
     networks,
     quality,
+    release,
     repairs,
     rides,
     routes,
@@ -33,9 +36,11 @@ from curbflow.streaming import (
     first_copies,
     in_order,
     intake,
+    overcharging,
     payments,
     rest_breaks,
     sliding,
+    traffic,
     watermarked,
 )
 
@@ -81,6 +86,7 @@ GROUPS: dict[str, list[Job]] = {
         quality.find_faulty_meters,
         quality.message_schema_drift,
         quality.profile_string_records,
+        drift.daily_value_drift,
         lateness.out_of_order_rides,
         lateness.ingest_lag_by_hour,
         lateness.allowed_delay_tradeoff,
@@ -104,6 +110,8 @@ GROUPS: dict[str, list[Job]] = {
         activity.driver_shifts_stream,
         activity.silent_taxi_alerts_stream,
         rest_breaks.driver_rest_alerts_stream,
+        overcharging.overcharge_alerts_stream,
+        traffic.traffic_slowdowns_stream,
     ],
     "Areas and routes": [
         areas.grid_heat_map,
@@ -123,6 +131,8 @@ GROUPS: dict[str, list[Job]] = {
         taxis.overlapping_rides,
         taxis.rides_in_progress,
         taxis.taxi_daily_utilisation,
+        earnings.wait_for_next_fare,
+        earnings.rank_driver_takings,
         networks.driver_taxi_pools,
         sharing.shareable_rides,
         dispatch.nearest_vacant_taxi,
@@ -132,6 +142,7 @@ GROUPS: dict[str, list[Job]] = {
         dashboards.enriched_hourly_rollup,
         dashboards.revenue_dashboard_cube,
         dashboards.dashboard_ride_sample,
+        release.release_trip_counts,
         estimates.approx_taxis_per_area,
         estimates.approx_total_quantiles,
         estimates.approx_heavy_routes,

@@ -17,7 +17,7 @@ from curbflow.functions.text import payment_kind
 from curbflow.functions.times import traffic_hour
 from curbflow.models.training import TRAINED_UNTIL, report, split_at, store_and_load
 from curbflow.operators.rides import PICKUP_POINT, timed
-from curbflow.scratch import cached, job_folder
+from curbflow.scratch import cut_lineage, job_folder
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides
 
@@ -65,8 +65,7 @@ def train(rides: DataFrame) -> LogisticRegressionModel:
     prior = rides.sparkSession.tvf.explode(F.lit([False, True])).toDF("is_card")
     counts = rides.unionByName(prior, allowMissingColumns=True).groupBy("is_card", *_PROFILE).count()
     regression = LogisticRegression(weightCol="count", regParam=3e-4, standardization=False, maxIter=25, tol=1e-4)
-    with cached(with_features(counts).withColumn("label", F.col("is_card").cast("double"))) as examples:
-        return regression.fit(examples)
+    return regression.fit(cut_lineage(with_features(counts).withColumn("label", F.col("is_card").cast("double"))))
 
 
 def score(rides: DataFrame, model: LogisticRegressionModel) -> DataFrame:

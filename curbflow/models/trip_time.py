@@ -16,14 +16,12 @@ from curbflow.functions.geo import metres_between, metres_east, metres_north
 from curbflow.functions.times import TRAFFIC_HOURS, traffic_hour
 from curbflow.models.training import TRAINED_UNTIL, report, split_at, store_and_load
 from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT, placed, timed
-from curbflow.scratch import cached, job_folder
+from curbflow.scratch import cut_lineage, job_folder
 from curbflow.sources.tables import read_rides, stream_table
-from curbflow.streaming.job import StreamJob
+from curbflow.streaming.job import AppendJob
 
 SHORTEST_SECS, LONGEST_SECS = 60, 10800
 
-PREDICTIONS = "msg_offset bigint, actual_secs bigint, predicted_secs double"
-
 # Rides of one traffic hour are trained on as one weighted example if their traits are this close.
 _TRAIT_STEPS = {"log_km": 0.1, "east_10km": 0.2, "north_10km": 0.2}
 
@@ -58,17 +56,18 @@ def train(rides: DataFrame) -> LinearRegressionModel:
         F.avg(F.log("actual_secs")).alias("label"),
         *(F.avg(name).alias(name) for name in _TRAIT_STEPS),
     )
-    with cached(examples):
-        return LinearRegression(solver="normal", regParam=1e-3, weightCol="rides").fit(with_features(examples))
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="rides")
+    return regression.fit(with_features(cut_lineage(examples)))
 
 
-class TripTimeScorer(StreamJob):
+class TripTimeScorer(AppendJob):
     """Predicts the duration of the streaming rides that the model was not trained on."""
 
+    schema = "msg_offset bigint, actual_secs bigint, predicted_secs double"
+
     def __init__(self, spark: SparkSession, model: LinearRegressionModel, trained_until: datetime, folder: str):
         super().__init__(spark, folder)
         self.model, self.trained_until = model, trained_until
-        self.predictions = self.table("predictions", PREDICTIONS)
 
     def transform(self, rides: DataFrame) -> DataFrame:
         _, later = split_at(usable_rides(rides), self.trained_until)
@@ -76,12 +75,6 @@ class TripTimeScorer(StreamJob):
         scored = self.model.transform(with_features(later))
         return scored.select("msg_offset", "actual_secs", F.exp(believable).alias("predicted_secs"))
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        self.predictions.append(batch, label)
-
-    def result(self) -> DataFrame:
-        return self.predictions.read()
-
 
 def predict_trip_time(
     spark: SparkSession, data_dir: str, folder: str | None = None, trained_until: datetime = TRAINED_UNTIL
@@ -95,7 +88,7 @@ def predict_trip_time(
     # This aggregate holds one count per distinct duration, and there are at most 10800.
     median_secs = training.agg(F.median("actual_secs")).first()[0]
     if median_secs is None:
-        return spark.createDataFrame([], PREDICTIONS)
+        return spark.createDataFrame([], TripTimeScorer.schema)
     scorer = TripTimeScorer(spark, store_and_load(train(training), folder), trained_until, folder)
     predictions = scorer.drain(stream_table(spark, data_dir, "taxi_rides"))
     guesses = {"model_mae": F.col("predicted_secs"), "median_mae": median_secs}

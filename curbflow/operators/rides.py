@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.columns import once
 from curbflow.functions.geo import cell_id, in_box
-from curbflow.functions.times import epoch_seconds, processing_time
+from curbflow.functions.text import canonical_id
+from curbflow.functions.times import HOUR, epoch_seconds, processing_time
 from curbflow.schemas import COMPACT_COLUMNS
 
+IDS = ("medallion", "licenseid")
 ENDS = ("pickup", "dropoff")
 PICKUP_POINT = ("pickuplon", "pickuplat")
 DROPOFF_POINT = ("dropofflon", "dropofflat")
@@ -19,6 +21,9 @@ DROPOFF_POINT = ("dropofflon", "dropofflat")
 ROUTE = ["pickup_cell", "dropoff_cell"]
 SAME_RIDE = ["medallion", "licenseid", "pickup_s", "dropoff_s"]
 
+# A driver's rides belong to different shifts if so long a break lies between them.
+SHIFT_BREAK_SECS = 4 * HOUR
+
 
 def timed(rides: DataFrame, *ends: str) -> DataFrame:
     """Keep rides with a valid time at the given ends (default: both); add it as `<end>_s`, epoch seconds."""
@@ -35,6 +40,16 @@ def placed(rides: DataFrame, *ends: str) -> DataFrame:
     return rides
 
 
+def metered(rides: DataFrame) -> DataFrame:
+    """Keep rides whose metered duration and distance are plausible enough to work out a speed."""
+    return rides.where("trip_time_in_secs >= 60 AND trip_distance > 0 AND trip_distance <= 100")
+
+
+def with_canonical_ids(rides: DataFrame) -> DataFrame:
+    """Spell ids properly, for reports in which a misspelling must not pass for another taxi or driver."""
+    return rides.withColumns({name: canonical_id(name) for name in IDS})
+
+
 def ride_ends(rides: DataFrame, *keep: str) -> DataFrame:
     """Two rows per ride, from one scan: `ride_end`, its `time` as text, `lon` and `lat`."""
     ends = ", ".join(f"'{end}', {end}time, {end}lon, {end}lat" for end in ENDS)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from curbflow.functions.columns import floor_to
 
 
-def merge_spells(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = ()) -> DataFrame:
-    """Merge each key's spans, from `start` to `end`, into spells with the same columns.
+def merge_spells(
+    spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+) -> DataFrame:
+    """Merge each key's spans, from `start` to `end`, into spells, with their `sums` and `maxima`.
 
     A span opens a new spell if it starts `gap` or more after all earlier ones have ended. Merging
     spells with further spans gives the same as merging all spans at once.
@@ -17,7 +19,11 @@ def merge_spells(spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence
     Spans that start in one slot of length `gap` always share a spell. They are added up before the
     shuffle, so the window sees at most one row per key and slot, however many spans the key has.
     """
-    totals = [F.min("start").alias("start"), F.max("end").alias("end"), *(F.sum(name).alias(name) for name in sums)]
+    totals = [
+        F.min("start").alias("start"),
+        *(F.max(name).alias(name) for name in ("end", *maxima)),
+        *(F.sum(name).alias(name) for name in sums),
+    ]
     in_order = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("_reached").isNull() | (F.col("start") - F.col("_reached") >= gap), F.col("start"))

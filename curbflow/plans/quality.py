@@ -10,7 +10,7 @@ from curbflow.functions.columns import names_that_apply, once
 from curbflow.functions.geo import in_box
 from curbflow.functions.json_text import is_object, kind_of, members, tag_strings
 from curbflow.functions.numbers import finite, is_finite
-from curbflow.functions.text import has_content, is_well_formed_id
+from curbflow.functions.text import canonical_id, has_content, is_well_formed_id
 from curbflow.functions.times import is_valid_time
 from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT
 from curbflow.schemas import RIDE, is_text
@@ -56,7 +56,7 @@ def meter_fault_rates(rides: DataFrame) -> DataFrame:
     """Per taxi: its share of faulty rides, and by how many standard deviations that exceeds the fleet's."""
     taxis = materialize(
         rides.where("medallion IS NOT NULL")
-        .groupBy("medallion")
+        .groupBy(canonical_id("medallion").alias("medallion"))
         .agg(F.count("*").alias("rides"), F.count_if(_has_any(ride_faults())).alias("faulty_rides"))
     )
     rate, fleet_rate = F.col("fault_rate"), F.col("fleet_rate")

@@ -11,10 +11,10 @@ from curbflow.functions.columns import once
 from curbflow.functions.geo import cell_id, in_box
 from curbflow.functions.json_text import members
 from curbflow.functions.numbers import is_finite, parse_number
-from curbflow.functions.text import is_well_formed_id
+from curbflow.functions.text import canonical_id
 from curbflow.functions.times import MINUTE, epoch_seconds
 from curbflow.operators.ordered import OrderedGroups, max_before
-from curbflow.operators.rides import DROPOFF_POINT, ENDS
+from curbflow.operators.rides import DROPOFF_POINT, ENDS, IDS
 from curbflow.schemas import RIDE, RIDE_COLUMNS, is_text
 from curbflow.sources.json_messages import decode_json
 from curbflow.sources.tables import read_for_decoding, read_rides
@@ -22,8 +22,6 @@ from curbflow.sources.tables import read_for_decoding, read_rides
 # How long after a drop-off the taxi is still taken to be at that point.
 DONOR_SECS = 1800
 
-_PADDING = " \t\N{NO-BREAK SPACE}"
-
 
 def donated_pickups(rides: DataFrame) -> DataFrame:
     """Each ride without a recorded pick-up point, with where its taxi and driver last set someone down, or nulls.
@@ -67,9 +65,9 @@ def with_slips_repaired(rides: DataFrame) -> DataFrame:
     signs back if that puts it in the city. A duration that matches the clocks in minutes becomes seconds.
     """
     rides = rides.withColumn("repairs", F.lit(None).cast("string"))
-    for name in ("medallion", "licenseid"):
-        cleaned = F.translate(F.btrim(name, F.lit(_PADDING)), "abcdef", "ABCDEF")
-        rides = _repair(rides, name, ~is_well_formed_id(name) & is_well_formed_id(cleaned), {name: cleaned})
+    for name in IDS:
+        proper = canonical_id(name)
+        rides = _repair(rides, name, proper != F.col(name), {name: proper})
 
     for end in ENDS:
         lon, lat = f"{end}lon", f"{end}lat"

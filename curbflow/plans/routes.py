@@ -1,6 +1,6 @@
 """What rides between two cells take and cost, and how fast traffic moves. All medians are exact."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import quotient
@@ -8,10 +8,13 @@ from curbflow.functions.numbers import finite, is_finite
 from curbflow.functions.times import HOUR, hour_of_week
 from curbflow.operators.joins import salted_join
 from curbflow.operators.quantiles import percentile, rank_histogram, rank_values
-from curbflow.operators.rides import ROUTE, placed, timed
+from curbflow.operators.rides import ROUTE, metered, placed, timed
 from curbflow.scratch import materialize
 from curbflow.sources.tables import read_rides
 
+LEAST_ROUTE_RIDES = 5
+OVERCHARGE_FACTOR = 2.0
+
 
 def origin_destination_table(rides: DataFrame) -> DataFrame:
     """Per route: its rides, their share of those from its origin, their median duration and their mean total."""
@@ -35,22 +38,30 @@ def origin_destination_table(rides: DataFrame) -> DataFrame:
     )
 
 
-def compared_fares(rides: DataFrame, least_rides: int = 5, factor: float = 2.0) -> DataFrame:
-    """Each fare beside the median of its route, on routes with enough rides to judge by."""
-    fares = (
-        placed(rides)
-        .where((F.col("fare_amount") > 0) & is_finite("fare_amount"))
-        .select("msg_offset", *ROUTE, "fare_amount")
-    )
-    routes = (
+def charged_fares(rides: DataFrame) -> DataFrame:
+    """The rides within the city that have a finite, positive fare, with their route."""
+    return placed(rides).where((F.col("fare_amount") > 0) & is_finite("fare_amount"))
+
+
+def usual_fares(fares: DataFrame) -> DataFrame:
+    """The `route_rides` and `median_fare` of each route that has enough rides to judge by."""
+    return (
         rank_values(fares, ROUTE, "fare_amount")
-        .where(F.col("group_weight") >= least_rides)
+        .where(F.col("group_weight") >= LEAST_ROUTE_RIDES)
         .groupBy(*ROUTE)
         .agg(F.sum("count").alias("route_rides"), percentile("fare_amount", 50).alias("median_fare"))
     )
-    is_outlier = F.col("fare_amount") > float(factor) * F.col("median_fare")
-    return salted_join(fares, routes, ROUTE).select(
-        "msg_offset", *ROUTE, "route_rides", "fare_amount", "median_fare", is_outlier.alias("is_outlier")
+
+
+def is_overcharged() -> Column:
+    return F.col("fare_amount") > OVERCHARGE_FACTOR * F.col("median_fare")
+
+
+def compared_fares(rides: DataFrame) -> DataFrame:
+    """Each fare beside the median of its route, where the route has one."""
+    fares = charged_fares(rides).select("msg_offset", *ROUTE, "fare_amount")
+    return salted_join(fares, usual_fares(fares), ROUTE).select(
+        "msg_offset", *ROUTE, "route_rides", "fare_amount", "median_fare", is_overcharged().alias("is_outlier")
     )
 
 
@@ -58,8 +69,7 @@ def weekly_speeds(rides: DataFrame) -> DataFrame:
     """Per weekday and hour of pick-up: the overall, slow-end and median speed by the meters' own figures."""
     miles, secs = F.col("trip_distance").cast("double"), F.col("trip_time_in_secs").cast("double")
     histogram = materialize(
-        timed(rides, "pickup")
-        .where("trip_time_in_secs >= 60 AND trip_distance > 0 AND trip_distance <= 100")
+        timed(metered(rides), "pickup")
         .groupBy(hour_of_week("pickup_s").alias("hour"), (HOUR * miles / secs).alias("mph"))
         .agg(F.count("*").alias("rides"), F.sum(miles).alias("miles"), F.sum(secs).alias("secs"))
     )

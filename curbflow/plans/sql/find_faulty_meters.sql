@@ -1,6 +1,6 @@
 WITH taxis AS (
     SELECT medallion, count(*) AS rides, count(faulty.msg_offset) AS faulty_rides
-    FROM taxi_rides LEFT JOIN (SELECT DISTINCT msg_offset FROM ride_faults) faulty USING (msg_offset)
+    FROM canonical_rides LEFT JOIN (SELECT DISTINCT msg_offset FROM ride_faults) faulty USING (msg_offset)
     WHERE medallion IS NOT NULL
     GROUP BY medallion
 ), rates AS (

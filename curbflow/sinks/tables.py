@@ -75,6 +75,12 @@ class Table:
         """The rows of one write."""
         return self._scan(list(self._commits.refresh().written[label].values())).select(*self.columns)
 
+    def stream(self) -> DataFrame:
+        """The rows of an undivided table that is only appended to. Each micro-batch takes all new writes."""
+        Folder(self.spark, self.path).create()
+        reader = self.spark.readStream.format(self.file_format).options(**self._options).schema(self.schema)
+        return reader.load(self.path, recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has been made."""
         if label in self.labels():

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, StructType, TimestampType
 
-from curbflow.functions.columns import once
+from curbflow.functions.columns import each_once, once
 from curbflow.functions.json_text import STRING_TAG, has_key, is_flawless, object_fields, parse_object, tag_strings
 from curbflow.functions.times import parse_stamp
 from curbflow.schemas import ENRICHED
@@ -38,7 +38,7 @@ def decode_json(messages: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("_tagged", object_fields("_second"))
     )
     values = [_field_value(field).alias(field.name.lower()) for field in schema]
-    return parsed.select(*messages.columns, "readable", *values)
+    return parsed.select(*messages.columns, "readable", each_once(*values))
 
 
 def _field_value(field: StructField) -> Column:

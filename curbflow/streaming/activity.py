@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.numbers import finite
-from curbflow.functions.times import DAY, HOUR
-from curbflow.operators.rides import timed
+from curbflow.functions.times import DAY
+from curbflow.operators.rides import SHIFT_BREAK_SECS, timed
 from curbflow.operators.spells import merge_spells
 from curbflow.scratch import cached
 from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import StreamJob
 
-SHIFT_BREAK_SECS = 4 * HOUR
 SILENCE_MICROS = DAY * 1_000_000
 
 

@@ -75,40 +75,48 @@ class StreamJob(ABC):
         return self.result()
 
 
-class UpsertJob(StreamJob):
-    """A streaming aggregation, held in Spark's state store, whose changed rows are upserted into a table.
+class AppendJob(StreamJob):
+    """A streaming query whose rows are appended to one table, and handed to any `sinks`, such as the console."""
 
-    The changed rows also go to any `sinks`, such as the console. Spark aggregates within each task
-    before it shuffles, so a busy key sends one row per task.
-    """
-
-    output_mode = "update"
     schema: str
-    key: Sequence[str]
-
-    # For a table that grows with time: the DATE column that divides it, which results leave out.
-    by_day: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str | None = None, sinks: Sequence[Sink] = ()):
         super().__init__(spark, folder)
-        self.rows = self.keyed_table("rows", self.schema, self.key, self.by_day)
+        self.rows = self.open_table()
         self.sinks = sinks
 
+    def open_table(self) -> Table:
+        return self.table("rows", self.schema)
+
     def write(self, batch: DataFrame, label: str) -> None:
-        append_stateful(self.rows, batch, label)
+        if label in self.rows.labels():
+            # A replay is still computed, as that is what updates the query's state.
+            batch.write.format("noop").mode("append").save()
+        self.rows.append(batch, label)
         for sink in self.sinks:
             sink.append(self.rows.read_written(label), label)
 
     def result(self) -> DataFrame:
-        return self.rows.read().drop(self.by_day) if self.by_day else self.rows.read()
+        return self.rows.read()
 
 
-def append_stateful(table: Table, batch: DataFrame, label: str) -> None:
-    """Store the output of a stateful query. A replay is still computed, as that is what updates the state."""
-    if label in table.labels():
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.append(batch, label)
+class UpsertJob(AppendJob):
+    """A streaming aggregation, held in Spark's state store, whose changed rows replace those with the same `key`.
+
+    Spark aggregates within each task before it shuffles, so a busy key sends one row per task.
+    """
+
+    output_mode = "update"
+    key: Sequence[str]
+
+    # For a table that grows with time: the DATE column that divides it, which results leave out.
+    by_day: str | None = None
+
+    def open_table(self) -> Table:
+        return self.keyed_table("rows", self.schema, self.key, self.by_day)
+
+    def result(self) -> DataFrame:
+        return self.rows.read().drop(self.by_day) if self.by_day else self.rows.read()
 
 
 def late_updates(query: StreamingQuery) -> int:

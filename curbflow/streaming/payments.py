@@ -8,14 +8,14 @@ from curbflow.functions.times import HOUR, MINUTE, epoch_millis
 from curbflow.schemas import COMPACT_RIDE, RIDE, subset
 from curbflow.sources.json_messages import json_objects
 from curbflow.sources.tables import stream_for_decoding
-from curbflow.streaming.job import StreamJob, append_stateful
+from curbflow.streaming.job import AppendJob
 
 MATCH_SECS = 10 * MINUTE
 
 _RIDE_KEY = ("medallion", "licenseId", "pickUpTime")
 
 
-class PaymentMatcher(StreamJob):
+class PaymentMatcher(AppendJob):
     """Pairs each compact message with the raw messages of its ride that arrive within ten minutes of it.
 
     This is a stream-stream join on arrival time, which a topic sets itself and keeps in order to within
@@ -26,10 +26,10 @@ class PaymentMatcher(StreamJob):
     unmatched for as long as it has no pair.
     """
 
+    schema = "compact_offset bigint, raw_offset bigint, medallion string, payment_type string, tip_amount float"
+
     def __init__(self, spark: SparkSession, folder: str | None = None, allowed_disorder: str = "1 hour"):
         super().__init__(spark, folder)
-        schema = "compact_offset bigint, raw_offset bigint, medallion string, payment_type string, tip_amount float"
-        self.sightings = self.table("sightings", schema)
         self.allowed_disorder = allowed_disorder
 
     def transform(self, compact_messages: DataFrame, raw_messages: DataFrame) -> DataFrame:
@@ -51,15 +51,12 @@ class PaymentMatcher(StreamJob):
             waiting.withWatermark("compact_at", self.allowed_disorder)
             .join(offered.withWatermark("raw_at", self.allowed_disorder), [*map(str.lower, _RIDE_KEY), "hour_s"])
             .where(f"raw_at >= compact_at - {reach} AND raw_at <= compact_at + {reach}")
-            .select(*self.sightings.schema.names)
+            .select(self.rows.columns)
         )
         return pairs.unionByName(compact.select("compact_offset", "medallion"), allowMissingColumns=True)
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        append_stateful(self.sightings, batch, label)
-
     def result(self) -> DataFrame:
-        sightings = self.sightings.read()
+        sightings = self.rows.read()
         pairs, seen = sightings.where("raw_offset IS NOT NULL"), sightings.where("raw_offset IS NULL")
         return pairs.unionByName(seen.join(pairs.select("compact_offset").distinct(), "compact_offset", "left_anti"))
 

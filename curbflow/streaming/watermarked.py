@@ -10,48 +10,43 @@ from pyspark.sql import functions as F
 from curbflow.functions.numbers import finite
 from curbflow.operators.rides import timed
 from curbflow.sources.tables import stream_table
-from curbflow.streaming.job import StreamJob, append_stateful
+from curbflow.streaming.job import AppendJob
 
 
-class WatermarkedWindows(StreamJob):
-    """Appends the rides and takings of each window of drop-off time, once `allowed_delay` has passed after it.
+def with_event_time(rides: DataFrame, allowed_delay: str) -> DataFrame:
+    """The rides with a valid drop-off time, which becomes their watermarked `event_time`.
 
     A ride cannot end after it was reported, so its event time is at most its arrival. Otherwise one
     meter with a fast clock would close the windows of all the others.
     """
+    event_time = F.least(F.timestamp_seconds("dropoff_s"), "arrived_at")
+    return timed(rides, "dropoff").withColumn("event_time", event_time).withWatermark("event_time", allowed_delay)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        length: str = "5 seconds",
-        allowed_delay: str = "0 seconds",
-    ):
+
+class WatermarkedJob(AppendJob):
+    """A job whose windows wait for late rides until the stream is `allowed_delay` past their end."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, allowed_delay: str = "0 seconds"):
         super().__init__(spark, folder)
-        self.length, self.allowed_delay = length, allowed_delay
-        schema = "window_start timestamp, window_end timestamp, rides bigint, sum_total double"
-        self.windows = self.table("windows", schema)
+        self.allowed_delay = allowed_delay
+
+
+class WatermarkedWindows(WatermarkedJob):
+    """Appends the rides and takings of each five seconds of drop-off time."""
+
+    schema = "window_start timestamp, window_end timestamp, rides bigint, sum_total double"
 
     def transform(self, rides: DataFrame) -> DataFrame:
         return (
-            timed(rides, "dropoff")
-            .withColumn("event_time", F.least(F.timestamp_seconds("dropoff_s"), "arrived_at"))
-            .withWatermark("event_time", self.allowed_delay)
-            .groupBy(F.window("event_time", self.length))
+            with_event_time(rides, self.allowed_delay)
+            .groupBy(F.window("event_time", "5 seconds"))
             .agg(F.count("*").alias("rides"), F.sum(finite("total")).alias("sum_total"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "rides", "sum_total")
         )
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        append_stateful(self.windows, batch, label)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
 
 def watermarked_dropoff_windows(
     spark: SparkSession, data_dir: str, folder: str | None = None, allowed_delay: str = "0 seconds"
 ) -> DataFrame:
     """Sum up rides in five-second drop-off windows that a watermark closes after an allowed delay."""
-    job = WatermarkedWindows(spark, folder, allowed_delay=allowed_delay)
-    return job.drain(stream_table(spark, data_dir, "taxi_rides"))
+    return WatermarkedWindows(spark, folder, allowed_delay).drain(stream_table(spark, data_dir, "taxi_rides"))

@@ -9,7 +9,8 @@ import pytest
 
 from curbflow.definitions import plain_sql
 from curbflow.operators.loads import applied_loads
-from curbflow.plans import daily_loads, dispatch, networks, quality, rides, sharing, unified
+from curbflow.plans import daily_loads, dispatch, drift, networks, quality, release, rides, sharing, unified
+from curbflow.schemas import COMPACT_COLUMNS
 from curbflow.sinks.tables import Table
 from curbflow.sources.tables import read_rides
 from tests import samples
@@ -25,6 +26,45 @@ def test_ride_text_form(spark, tmp_path):
     }
 
 
+def test_ride_text_of_odd_rides_equals_python_formatting(spark, odd_data):
+    def written(value) -> str:
+        if not isinstance(value, float):
+            return "null" if value is None else str(value)
+        if not np.isfinite(value):
+            return {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}[str(value)]
+        if value == 0 or 0.001 <= abs(value) < 1e7:
+            return np.format_float_positional(np.float32(value), trim="0")
+        return np.format_float_scientific(np.float32(value), trim="0", exp_digits=1).upper().replace("+", "")
+
+    times = located_rides(odd_data, "pickup_s + dropoff_s IS NOT NULL")
+    expected = {}
+    for ride in samples.read_rows(odd_data):
+        if (offset := ride["msg_offset"]) in times.index:
+            ride.update(pickuptime=1000 * times.pickup_s[offset], dropofftime=1000 * times.dropoff_s[offset])
+            expected[offset] = f"[{','.join(written(ride[name]) for name in COMPACT_COLUMNS)}]"
+    assert dict(rides.format_ride_text(spark, odd_data).collect()) == expected
+
+
+def test_a_switch_to_kilometres_is_flagged_on_its_day_only(spark, tmp_path):
+    miles = np.random.default_rng(0).uniform(1, 2, 900)
+    table = [
+        samples.ride(n, n // 300 * 86400, trip_distance=distance * (1.609 if n >= 600 else 1))
+        for n, distance in enumerate(miles)
+    ]
+    flagged = drift.daily_value_drift(spark, samples.write_tables(tmp_path, taxi_rides=table)).where("has_drifted")
+    assert [(row.load_date, row.field) for row in flagged.collect()] == [(date(2024, 3, 11), "trip_distance")]
+
+
+def test_resends_do_not_make_a_group_fit_to_publish(spark, tmp_path):
+    crowd = [samples.ride(n, licenseid=str(n)) for n in range(5)]
+    loner = [samples.ride(n, pickuplon=-73.8) for n in range(5, 25)]
+    counts = release.release_trip_counts(spark, samples.write_tables(tmp_path, taxi_rides=crowd + loner)).collect()
+    assert sorted((row.level, row.pickup_area, row.rides) for row in counts) == [
+        ("cell_hour", 50049, 5),
+        ("withheld", None, 20),
+    ]
+
+
 def test_backfilling_one_date_leaves_the_others_alone(spark, odd_data, tmp_path):
     day, later = date(2024, 3, 10), datetime(2025, 1, 1, tzinfo=UTC)
     first = rides.enrich_rides_backfill(spark, odd_data, str(tmp_path)).toArrow()
@@ -101,8 +141,10 @@ def test_both_ways_of_finding_partners_agree_with_all_pairs(spark, odd_data, few
     assert_same_rows(partners.toArrow(), run_plain_sql(plain_sql(sharing.shareable_rides), odd_data))
 
 
-def test_flow_rank_equals_plain_power_iteration(spark, small_data):
-    used = located_rides(small_data, "pickup_cell + dropoff_cell IS NOT NULL")
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+def test_flow_rank_equals_plain_power_iteration(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    used = located_rides(data_dir, "pickup_cell + dropoff_cell IS NOT NULL")
     cells, ends = np.unique(np.concatenate([used.pickup_cell, used.dropoff_cell]), return_inverse=True)
     source, target = ends.reshape(2, -1)
     departures, arrivals = (np.bincount(end, minlength=len(cells)) for end in (source, target))
@@ -110,25 +152,28 @@ def test_flow_rank_equals_plain_power_iteration(spark, small_data):
     for _ in range(300):
         score = 0.85 * np.bincount(target, score[source] / departures[source], len(cells))
         score += (1 - score.sum()) / len(cells)
-    ranks = networks.area_flow_rank(spark, small_data).toArrow().sort_by("cell").to_pandas()
+    ranks = networks.area_flow_rank(spark, data_dir).toArrow().sort_by("cell").to_pandas()
     assert ranks[["cell", "departures", "arrivals"]].values.T.tolist() == [[*cells], [*departures], [*arrivals]]
     np.testing.assert_allclose(ranks.score, score, rtol=1e-7)
 
 
-def test_districts_beat_plain_squares_and_do_not_depend_on_partitioning(spark, medium_data, settings):
-    used = located_rides(medium_data, "pickup_cell != dropoff_cell")
+@pytest.mark.parametrize("data, margin", [("medium_data", 0.2), ("odd_data", 0.05)])
+def test_districts_beat_plain_squares_and_do_not_depend_on_partitioning(spark, request, settings, data, margin):
+    data_dir = request.getfixturevalue(data)
+    used = located_rides(data_dir, "pickup_cell != dropoff_cell")
 
     def modularity(district_of) -> float:
         start, end = used.pickup_cell.map(district_of), used.dropoff_cell.map(district_of)
         return (start == end).mean() - sum((ends / (2 * len(used))) ** 2 for ends in Counter([*start, *end]).values())
 
-    result = networks.flow_districts(spark, medium_data).toArrow()
+    result = networks.flow_districts(spark, data_dir).toArrow()
     districts = result.to_pandas().set_index("cell", drop=False)
     assert districts.ride_ends.to_dict() == Counter([*used.pickup_cell, *used.dropoff_cell])
     assert (districts.groupby("district_id").cell.transform("min") == districts.district_id).all()
-    assert modularity(districts.district_id) > modularity(lambda cell: cell % 250 // 25 + 10 * (cell // 6250)) + 0.2
+    of_squares = modularity(lambda cell: cell % 250 // 25 + 10 * (cell // 6250))
+    assert modularity(districts.district_id) > of_squares + margin
     settings({"spark.sql.shuffle.partitions": "3"})
-    assert_same_rows(networks.flow_districts(spark, medium_data).toArrow(), result)
+    assert_same_rows(networks.flow_districts(spark, data_dir).toArrow(), result)
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])

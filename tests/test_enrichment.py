@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from curbflow.cli import main
-from curbflow.definitions import with_shared_queries
+from curbflow.definitions import plain_sql
 from curbflow.jobs import JOBS
 from curbflow.sinks.records import SinkMismatch
 from curbflow.sources.tables import stream_table, table_path
@@ -28,17 +28,17 @@ def taxis(first_offset: int, *medallions: str) -> list[dict]:
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
 @pytest.mark.parametrize(
-    "job, columns, keys",
+    "job, keys",
     [
-        (enrichment.enrich_rides_stream, "medallion, area", ("medallion", "TimeStamp", "Area")),
-        (enrichment.stamp_rides_stream, "medallion", ("medallion", "TimeStamp")),
+        (enrichment.enrich_rides_stream, ("medallion", "TimeStamp", "Area")),
+        (enrichment.stamp_rides_stream, ("medallion", "TimeStamp")),
     ],
 )
-def test_every_ride_message_gives_one_stamped_record(spark, request, tmp_path, data, job, columns, keys):
+def test_every_ride_message_gives_one_stamped_record(spark, request, tmp_path, data, job, keys):
     data_dir = request.getfixturevalue(data)
     started = datetime.now(UTC) - timedelta(milliseconds=1)
     records = job(spark, data_dir, str(tmp_path)).toArrow()
-    expected = run_plain_sql(with_shared_queries(f"SELECT {columns} FROM raw_rides"), data_dir)
+    expected = run_plain_sql(plain_sql(job, "_unstamped"), data_dir)
     assert_same_rows(records.drop_columns("stamped_at"), expected)
     for stamp in set(records["stamped_at"].to_pylist()):
         assert started <= stamp <= datetime.now(UTC) and stamp.microsecond % 1000 == 0
@@ -109,16 +109,10 @@ def test_what_is_new_to_the_service_does_not_depend_on_offsets(spark, tmp_path):
 
 
 def test_a_statement_is_published_by_position_or_refused(spark, odd_data):
-    expected = """
-        SELECT medallion,
-            (floor((74.05 - abs(pickuplon::DOUBLE)) / 0.0014) + 250 * floor((41 - pickuplat::DOUBLE) / 0.00125))::INT
-                AS area
-        FROM raw_rides
-        WHERE pickuplon::DOUBLE BETWEEN -74.05 AND -73.7 AND pickuplat::DOUBLE BETWEEN 40.5 AND 41
-    """
+    expected = run_plain_sql(plain_sql(enrichment.publish_sql_stream, "_unstamped"), odd_data)
     records = enrichment.publish_sql_stream(spark, odd_data).toArrow()
     assert records["stamped_at"].null_count == 0
-    assert_same_rows(records.drop_columns("stamped_at"), run_plain_sql(with_shared_queries(expected), odd_data))
+    assert_same_rows(records.drop_columns("stamped_at"), expected)
     with pytest.raises(SinkMismatch, match="column 3 is float"):
         enrichment.publish_sql_stream(spark, odd_data, statement="SELECT medallion, now(), total FROM TaxiRides")
 

@@ -15,6 +15,8 @@ from curbflow.sinks.console import Console
 from curbflow.sources.tables import BATCH_BYTES_SETTING, stream_table
 from curbflow.streaming import activity, aggregates, first_copies, in_order, intake, payments, rest_breaks, sliding
 from curbflow.streaming.job import late_updates
+from curbflow.streaming.overcharging import overcharge_alerts_stream
+from curbflow.streaming.traffic import traffic_slowdowns_stream
 from curbflow.streaming.watermarked import WatermarkedWindows
 from tests import samples
 from tests.comparing import assert_same_rows, run_plain_sql
@@ -91,6 +93,26 @@ def test_a_watermark_waits_for_the_allowed_delay_and_reports_what_it_drops(spark
     assert [row.rides for row in feed.job().result().collect()] == [2]
 
 
+def test_the_recent_speed_survives_a_stop(spark, tmp_path):
+    def quarter(number: int, miles: float) -> list[dict]:
+        return [samples.ride(3 * number + n, 900 * number, trip_distance=miles) for n in range(3)]
+
+    feed = Feed(spark, tmp_path, None)
+    for rides in (quarter(0, 3) + quarter(1, 4) + quarter(2, 1), quarter(9, 2) + quarter(10, 2)):
+        feed.deliver(rides)
+        result = traffic_slowdowns_stream(spark, str(tmp_path), str(tmp_path / "job"))
+    assert [row.is_slowdown for row in result.orderBy("window_end").collect()] == [False, False, True, False]
+    assert_same_rows(result.toArrow(), run_plain_sql(plain_sql(traffic_slowdowns_stream), str(tmp_path)))
+
+
+def test_only_fares_above_twice_a_trusted_median_raise_an_alert(spark, tmp_path):
+    history = [samples.ride(n, dropofflat=40.76 if n < 5 else 40.8) for n in range(9)]
+    live = [samples.ride(0, fare_amount=fare, dropofflat=lat) for fare, lat in ((16, 40.76), (17, 40.76), (99, 40.8))]
+    messages = samples.messages([*map(samples.ride_json, live)])
+    alerts = overcharge_alerts_stream(spark, samples.write_tables(tmp_path, taxi_rides=history, raw_messages=messages))
+    assert [(row.fare_amount, row.median_fare) for row in alerts.collect()] == [(17, 8)]
+
+
 def test_copies_are_told_by_value_and_the_first_is_kept_unchanged(spark, tmp_path):
     (other_nan,) = struct.unpack(">f", bytes.fromhex("ffc00001"))
     versions = [(-0.0, math.nan), (0.0, other_nan), (None, math.nan), (0.0, None)]
