@@ -67,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     for service in (publish, enrich, consume):
         service.add_argument("--folder", required=True, help="where progress and quarantined input are kept")
         service.add_argument("--drain", action="store_true", help="stop when no input is left")
+        service.add_argument("--tick", default=TICK, help="the time between micro-batches; by default %(default)s")
     return parser
 
 
@@ -117,7 +118,7 @@ def describe_jobs() -> str:
 
 
 def _serve(spark: SparkSession, given: argparse.Namespace) -> None:
-    tick = None if given.drain else TICK
+    tick = None if given.drain else given.tick
     if given.command == "publish":
         publisher = CsvPublisher(spark, given.folder, open_topic(spark, given.raw_topic))
         queries = [publisher.start(read_lines(spark, given.csv_folder, streaming=True), tick=tick)]

@@ -9,7 +9,7 @@ from curbflow.scratch import cut_lineage
 
 ROWS_PER_SALT = 10_000
 
-# Bounds the broadcast. Any further key holds less than one in so many rows, and needs no salt.
+# A key with less than one in so many rows needs no salt. This bounds the broadcast of those that do.
 MOST_SALTED_KEYS = 50_000
 
 
@@ -37,10 +37,12 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], sizes: Dat
     of the key's few partners. Pass `sizes`, the keys with their `count`, if it is already known.
     """
     sizes = many.groupBy(*keys).count() if sizes is None else sizes
-    busiest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
-    hot = cut_lineage(busiest.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
-    if hot.isEmpty():
+    large = cut_lineage(sizes.where(F.col("count") > ROWS_PER_SALT).select(*keys, "count"))
+    their_rows = large.agg(F.sum("count")).first()[0]
+    if not their_rows:
         return many.join(few, list(keys))
+    hot = large.where(F.col("count") >= their_rows / MOST_SALTED_KEYS)
+    hot = hot.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")

@@ -57,7 +57,7 @@ def test_ordered_groups_spread_a_hot_key_over_the_tasks(spark, settings):
     assert max(row.rows for row in per_task.collect()) < 30000 / 10
 
 
-@pytest.mark.parametrize("most_salted_keys", [1, 1000])
+@pytest.mark.parametrize("most_salted_keys", [4, 10000])
 def test_salted_join_equals_a_plain_join(spark, monkeypatch, most_salted_keys):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 15)
     monkeypatch.setattr(joins, "MOST_SALTED_KEYS", most_salted_keys)
