@@ -30,6 +30,10 @@ _SIDES = (1024.0, 256.0, 64.0, 16.0, 4.0, 1.0, 0.25)
 # Keeps rounding from ruling out a tile that is exactly at the seeker's reach.
 _SLACK = 1e-6
 
+# Distances are ranked in so many steps of the radius, far finer than those between FLOAT points can differ.
+_DISTANCE_STEPS = 2**46
+
+_CHOICE = ["metres", "offer", "from_s"]
 _BOUNDS = ["min_x", "max_x", "min_y", "max_y"]
 
 
@@ -46,25 +50,24 @@ def nearest_offers(
     )
     offers = filed_offers(materialize(offers.where("from_s <= until_s")), slot_secs)
 
-    comparisons = []
+    candidates = []
     for side in _SIDES:
         search = _visit_tiles(search, side)
         offers = offers.withColumns({f"tile_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
         crowded = materialize(offers.groupBy(*TILE).count().where(F.col("count") > sparse).drop("count"))
         if crowded.isEmpty():
-            comparisons.append(salted_join(search, offers, TILE))
+            candidates.append(_best_per_tile(search, offers, TILE, radius))
             break
-        comparisons.append(salted_join(search, offers.join(crowded, TILE, "left_anti"), TILE))
+        candidates.append(_best_per_tile(search, offers.join(crowded, TILE, "left_anti"), TILE, radius))
         offers = offers.join(crowded, TILE, "left_semi")
         if side == _SIDES[0]:
             offers = _lowest_of_two_owners(offers, ["slot", "lon", "lat", "from_s", "until_s"])
         offers = materialize(offers)
         search = materialize(_tighten(salted_join(search, _summarise(offers, slot_secs), TILE)))
     else:
-        comparisons.append(salted_join(search, _by_second(offers, slot_secs), [*TILE, "at_s"]))
+        candidates.append(_best_per_tile(search, _by_second(offers, slot_secs), [*TILE, "at_s"], radius))
 
-    candidates = [usable_pairs(pairs, radius).select("seeker", "metres", "offer", "from_s") for pairs in comparisons]
-    nearest = F.min(F.struct("metres", "offer", "from_s")).alias("nearest")
+    nearest = F.min(F.struct(*_CHOICE)).alias("nearest")
     return reduce(DataFrame.union, candidates).groupBy("seeker").agg(nearest).select("seeker", "nearest.*")
 
 
@@ -89,6 +92,17 @@ def usable_pairs(pairs: DataFrame, radius: float) -> DataFrame:
     )
 
 
+def _best_per_tile(search: DataFrame, offers: DataFrame, tile: list[str], radius: float) -> DataFrame:
+    """Compare seekers with the few offers of the tiles that they visit, and keep the best of each visit.
+
+    Distance and rank are packed into one number: the least struct would need a sort of all the pairs.
+    """
+    ranked = offers.withColumn("rank", F.row_number().over(Window.partitionBy(*tile).orderBy("offer")))
+    merit = F.floor(F.col("metres") / radius * _DISTANCE_STEPS) * (2**62 // _DISTANCE_STEPS) + F.col("rank")
+    pairs = usable_pairs(salted_join(search, ranked, tile), radius).withColumn("merit", merit)
+    return pairs.groupBy("seeker", *tile).agg(*(F.min_by(name, "merit").alias(name) for name in _CHOICE)).drop(*tile)
+
+
 def _visit_tiles(search: DataFrame, side: float) -> DataFrame:
     """One row per tile that is within the seeker's reach and the bounds of the offers last seen."""
     for axis in "xy":

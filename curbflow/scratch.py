@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="curbflow-")
+        folder = _new_run_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -33,12 +33,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        own = Folder(spark, f"{shared}/curbflow-{uuid.uuid4().hex}")
-        own.create_temporary()
-        _run_folders[shared] = own.path
+        _run_folders[shared] = _new_run_folder(spark, shared)
     return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _new_run_folder(spark: SparkSession, parent: str) -> str:
+    own = Folder(spark, f"{parent}/curbflow-{uuid.uuid4().hex}")
+    own.create_temporary()
+    return own.path
+
+
 def job_folder(spark: SparkSession, folder: str | None) -> str:
     """Where a job keeps its outputs: the folder given, or else one that lasts for this run only."""
     return folder.rstrip("/") if folder else scratch_path(spark, "job")

@@ -109,12 +109,16 @@ class UpsertJob(AppendJob):
     output_mode = "update"
     key: Sequence[str]
 
-    # For a table that grows with time: the DATE column that divides it, which results leave out.
+    # For a table that grows by a bounded number of keys a day: its DATE column, which results leave out.
     by_day: str | None = None
 
     def open_table(self) -> Table:
         return self.keyed_table("rows", self.schema, self.key, self.by_day)
 
+    def write(self, batch: DataFrame, label: str) -> None:
+        # Stateful queries run without adaptive execution, so the table cannot gather each day's rows itself.
+        super().write(batch.repartition(self.by_day) if self.by_day else batch, label)
+
     def result(self) -> DataFrame:
         return self.rows.read().drop(self.by_day) if self.by_day else self.rows.read()
 

@@ -1,5 +1,8 @@
 """Every job that plain SQL can state returns what that SQL returns."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from curbflow.definitions import plain_sql
@@ -24,3 +27,8 @@ def test_job_equals_its_sql(spark, request, name, data):
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job not in CSV_JOBS])
 def test_job_copes_with_empty_tables(spark, empty_data, name):
     assert len(JOBS[name](spark, empty_data).toArrow()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_the_catalogue_describes_exactly_the_jobs_there_are():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### `(\w+)`", catalogue, re.MULTILINE) == list(JOBS)

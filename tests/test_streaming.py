@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbflow.definitions import plain_sql
+from curbflow.plans.rides import RIDES_PER_AREA, sql_over_rides
+from curbflow.session import CLUSTER_SETTINGS
 from curbflow.sinks import tables
 from curbflow.sinks.console import Console
 from curbflow.sources.tables import BATCH_BYTES_SETTING, stream_table
@@ -72,6 +74,23 @@ def test_a_backlog_can_be_worked_off_in_several_batches(spark, odd_data, tmp_pat
     assert_same_rows(result.toArrow(), run_plain_sql(plain_sql(aggregates.taxi_last_position_stream), odd_data))
 
 
+def test_a_statement_gives_the_same_on_a_stream_as_on_a_table(spark, odd_data, tmp_path):
+    feed = Feed(spark, tmp_path, None)
+    for part in range(2):
+        feed.deliver(samples.read_rows(odd_data)[part::2])
+        live = aggregates.LiveSql(*feed.streams(), RIDES_PER_AREA, ["area"], str(tmp_path / "job")).drain()
+    assert_same_rows(live.toArrow(), sql_over_rides(spark, odd_data).toArrow())
+
+
+def test_state_survives_a_failure_in_the_store_that_clusters_use(spark, tmp_path, monkeypatch, settings):
+    settings(CLUSTER_SETTINGS)
+    feed = Feed(spark, tmp_path, aggregates.AreaHourTotals)
+    feed.after(samples.ride(1))
+    feed.deliver([samples.ride(2, total=20.0)])
+    feed.run_into_failure(monkeypatch)
+    assert [(row["rides"], row["avg_total"]) for row in feed.after(samples.ride(3, total=None))] == [(3, 15.0)]
+
+
 def test_an_open_window_survives_a_stop_and_late_rides_are_counted(spark, tmp_path):
     feed = Feed(spark, tmp_path, in_order.ClosedWindows)
     assert feed.after(samples.ride(0, dropofftime=None)) == []
