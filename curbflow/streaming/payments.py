@@ -1,64 +1,88 @@
-"""Adding payment details from the raw topic to the compact ride stream."""
+"""Adding payment details from the raw topic to the compact ride stream.
+
+Spark's stream-stream join would lose the pairs of a topic that falls behind its watermark, would keep
+all resends of a ride in one task, and would never report the last unmatched messages. So the messages
+of both streams wait in a table instead, and each micro-batch is joined with those that arrived around it.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to, slots_covering
-from curbflow.functions.times import HOUR, MINUTE, epoch_millis
+from curbflow.functions.times import MINUTE, epoch_millis
+from curbflow.operators.loads import arrival_date
 from curbflow.schemas import COMPACT_RIDE, RIDE, subset
 from curbflow.sources.json_messages import json_objects
-from curbflow.sources.tables import stream_for_decoding
-from curbflow.streaming.job import AppendJob
+from curbflow.sources.tables import LOG_HEADER, stream_for_decoding
+from curbflow.streaming.job import StreamJob
 
 MATCH_SECS = 10 * MINUTE
 
-_RIDE_KEY = ("medallion", "licenseId", "pickUpTime")
-
-
-class PaymentMatcher(AppendJob):
-    """Pairs each compact message with the raw messages of its ride that arrive within ten minutes of it.
+_KEY_FIELDS = ("medallion", "licenseId", "pickUpTime")
+_PAYMENT = "payment_type string, tip_amount float"
 
-    This is a stream-stream join on arrival time, which a topic sets itself and keeps in order to within
-    `allowed_disorder`. Messages leave the join's state once the other topic has moved past their reach.
 
-    An outer join would report a missing match only after later messages have moved the watermark, so
-    never for the last ones. Instead, every compact message is noted at once, and the result shows it as
-    unmatched for as long as it has no pair.
-    """
+class PaymentMatcher(StreamJob):
+    """Pairs each compact message with the raw messages of its ride that arrive within ten minutes of it."""
 
-    schema = "compact_offset bigint, raw_offset bigint, medallion string, payment_type string, tip_amount float"
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, allowed_disorder: str = "1 hour"):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.allowed_disorder = allowed_disorder
+        schema = (
+            f"{LOG_HEADER}, medallion string, licenseid string, pickuptime bigint, {_PAYMENT},"
+            " is_raw boolean, batch string, arrival_date date"
+        )
+        self.messages = self.table("messages", schema, by_day="arrival_date", self_compacting=True)
+        self.pairs = self.table("pairs", f"compact_offset bigint, raw_offset bigint, medallion string, {_PAYMENT}")
 
     def transform(self, compact_messages: DataFrame, raw_messages: DataFrame) -> DataFrame:
-        compact = json_objects(compact_messages, subset(COMPACT_RIDE, *_RIDE_KEY)).withColumnsRenamed(
-            {"msg_offset": "compact_offset", "arrived_at": "compact_at"}
-        )
-        raw = (
-            json_objects(raw_messages, subset(RIDE, *_RIDE_KEY, "payment_type", "tip_amount"))
-            .withColumnsRenamed({"msg_offset": "raw_offset", "arrived_at": "raw_at"})
-            .withColumn("pickuptime", epoch_millis("pickuptime"))
-        )
-        # With the hour in the join key, a ride that is resent for weeks does not pile up under one key.
-        compact_s = F.unix_seconds("compact_at")
-        hours_in_reach = slots_covering(compact_s - MATCH_SECS, compact_s + MATCH_SECS, HOUR)
-        waiting = compact.withColumn("hour_s", F.explode(hours_in_reach))
-        offered = raw.withColumn("hour_s", floor_to(F.unix_seconds("raw_at"), HOUR))
-        reach = f"INTERVAL {MATCH_SECS} SECONDS"
-        pairs = (
-            waiting.withWatermark("compact_at", self.allowed_disorder)
-            .join(offered.withWatermark("raw_at", self.allowed_disorder), [*map(str.lower, _RIDE_KEY), "hour_s"])
-            .where(f"raw_at >= compact_at - {reach} AND raw_at <= compact_at + {reach}")
-            .select(self.rows.columns)
-        )
-        return pairs.unionByName(compact.select("compact_offset", "medallion"), allowMissingColumns=True)
+        compact = json_objects(compact_messages, subset(COMPACT_RIDE, *_KEY_FIELDS)).withColumn("is_raw", F.lit(False))
+        raw = json_objects(raw_messages, subset(RIDE, *_KEY_FIELDS, "payment_type", "tip_amount"))
+        raw = raw.withColumns({"pickuptime": epoch_millis("pickuptime"), "is_raw": F.lit(True)})
+        return raw.unionByName(compact, allowMissingColumns=True).withColumn("arrival_date", arrival_date())
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        """A pair is written by the batch that brings the later of its two messages."""
+        self.messages.append(batch.withColumn("batch", F.lit(label)), label)
+        fresh = self.messages.read_written(label)
+        nearby = self._arrived_around(label)
+        earlier = nearby.where(F.col("batch") != label)
+        self.pairs.append(_matches(fresh, nearby).unionByName(_matches(earlier, fresh)), label)
+
+    def _arrived_around(self, label: str) -> DataFrame:
+        """The stored messages, a batch's own included, that are close enough in time to match one of it."""
+        reach, arrival = timedelta(seconds=MATCH_SECS), F.col("arrived_at")
+        span = F.unix_micros(F.min(arrival) - reach), F.unix_micros(F.max(arrival) + reach)
+        first, last = (F.timestamp_micros(F.lit(end)) for end in self.messages.read_written(label).agg(*span).first())
+        days = {day + timedelta(days=shift) for day in self.messages.days(label) for shift in (-1, 0, 1)}
+        return self.messages.read(days).where(arrival.between(first, last))
 
     def result(self) -> DataFrame:
-        sightings = self.rows.read()
-        pairs, seen = sightings.where("raw_offset IS NOT NULL"), sightings.where("raw_offset IS NULL")
-        return pairs.unionByName(seen.join(pairs.select("compact_offset").distinct(), "compact_offset", "left_anti"))
+        """Every pair, and one row with nulls for each compact message that has none so far."""
+        pairs = self.pairs.read()
+        compact = self.messages.read().where("NOT is_raw").selectExpr("msg_offset AS compact_offset", "medallion")
+        unmatched = compact.join(pairs.select("compact_offset").distinct(), "compact_offset", "left_anti")
+        return pairs.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _matches(compact_among: DataFrame, raw_among: DataFrame) -> DataFrame:
+    """With a time slot in the key, resends meet only those near them, and adaptive execution splits a burst."""
+    slot_secs = 4 * MATCH_SECS
+    arrived_s = F.unix_seconds("arrived_at")
+    key = [name.lower() for name in _KEY_FIELDS]
+    compact = compact_among.where("NOT is_raw").select(
+        *key,
+        F.explode(slots_covering(arrived_s - MATCH_SECS, arrived_s + MATCH_SECS, slot_secs)).alias("slot"),
+        F.col("msg_offset").alias("compact_offset"),
+        F.unix_micros("arrived_at").alias("compact_micros"),
+    )
+    raw = raw_among.where("is_raw").withColumn("slot", floor_to(arrived_s, slot_secs))
+    return (
+        compact.join(raw, [*key, "slot"])
+        .where(F.abs(F.unix_micros("arrived_at") - F.col("compact_micros")) <= MATCH_SECS * 1_000_000)
+        .select("compact_offset", F.col("msg_offset").alias("raw_offset"), "medallion", "payment_type", "tip_amount")
+    )
 
 
 def match_compact_to_raw_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

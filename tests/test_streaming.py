@@ -154,6 +154,19 @@ def test_only_changed_counts_are_printed(spark, tmp_path, capsys):
     assert "|busy|2|" in printed and "idle" not in printed
 
 
+def test_messages_are_paired_however_far_one_topic_lags(spark, tmp_path):
+    def message(offset: int, payload, **after) -> dict:
+        return {"msg_offset": offset, "arrived_at": samples.START + timedelta(**after), "payload": payload}
+
+    raw, compact = samples.ride_json(samples.ride(0)), samples.compact_json(samples.ride(0)).encode()
+    feed = Feed(spark, tmp_path, payments.PaymentMatcher, ["compact_messages", "raw_messages"])
+    feed.deliver([message(1, compact, minutes=25), message(2, compact, days=30)])
+    feed.deliver([message(1, raw, days=60)], "raw_messages")
+    assert [row.raw_offset for row in feed.run().collect()] == [None, None]
+    feed.deliver([message(2, raw, minutes=35), message(3, raw, minutes=35, microseconds=1)], "raw_messages")
+    assert {row.compact_offset: row.raw_offset for row in feed.run().collect()} == {1: 2, 2: None}
+
+
 def test_a_silence_is_reported_before_the_taxi_returns(spark, tmp_path):
     def sign(offset: int, medallion: str | None, hours: int, micros: int = 0) -> dict:
         arrived_at = samples.START + timedelta(hours=hours, microseconds=micros)
