@@ -61,7 +61,8 @@ def merge_ride_corrections(
     All versions of a ride share a pick-up date, so a load only has to look at the dates it brings.
     """
     folder = job_folder(spark, folder)
-    table = Table(spark, f"{folder}/current_rides", CURRENT_RIDES, by_day="pickup_date", merge=latest_deliveries)
+    path = f"{folder}/current_rides"
+    table = Table(spark, path, CURRENT_RIDES, by_day="pickup_date", merge=latest_deliveries, in_time_order=True)
     quarantine = Table(spark, f"{folder}/quarantine", f"{TABLES['taxi_rides']}, load_date date", by_day="load_date")
 
     deliveries = pending_deliveries(read_rides(spark, data_dir), table, loads)

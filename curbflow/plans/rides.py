@@ -82,7 +82,8 @@ def enrich_rides_backfill(
     Records are filed by arrival date. With `dates`, only those are rebuilt and the rest are kept.
     """
     schema = f"msg_offset bigint, arrival_date date, {ENRICHED.toDDL()}"
-    table = Table(spark, f"{job_folder(spark, folder)}/enriched", schema, by_day="arrival_date", file_format="json")
+    path = f"{job_folder(spark, folder)}/enriched"
+    table = Table(spark, path, schema, by_day="arrival_date", file_format="json", in_time_order=True)
     rides = read_rides(spark, data_dir)
     if dates is not None:
         rides = rides.where(arrived_on(dates))

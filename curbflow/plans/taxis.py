@@ -29,8 +29,7 @@ from curbflow.sources.tables import read_rides
 
 def driver_periods(rides: DataFrame) -> DataFrame:
     """Who drove each taxi, as numbered periods that last until another driver's first pick-up."""
-    named = rides.where("medallion IS NOT NULL AND licenseid IS NOT NULL")
-    timelines = OrderedGroups(named, ["medallion"], ["pickup_s", "msg_offset"], lambda rows: timed(rows, "pickup"))
+    timelines = OrderedGroups(rides, ["medallion"], ["pickup_s", "msg_offset"], prepare=_named_pickups)
     numbered = timelines.annotate(relieved=previous("licenseid"), ride_no=rows_before(), all_rides=group_sum(F.lit(1)))
     handovers = materialize(numbered.where("NOT licenseid <=> relieved").drop("relieved"))
     periods = timelines.annotate(handovers, earlier=rows_before(), next=following(F.struct("pickup_s", "ride_no")))
@@ -44,6 +43,11 @@ def driver_periods(rides: DataFrame) -> DataFrame:
     )
 
 
+def _named_pickups(rides: DataFrame) -> DataFrame:
+    named = rides.where("medallion IS NOT NULL AND licenseid IS NOT NULL")
+    return timed(named, "pickup").select("medallion", "pickup_s", "msg_offset", "licenseid")
+
+
 def idle_gaps(rides: DataFrame) -> DataFrame:
     """Each ride with its taxi's ride before, and the `idle_secs` and `empty_metres` between the two.
 

@@ -25,6 +25,9 @@ class Table:
 
     With `merge`, appended rows are changes, and this function folds a day's rows and changes into its
     current rows. It is applied when reading, and for good by `compact`.
+
+    Rows are shuffled by day before they are written, unless `in_time_order` says that each task holds
+    few days anyway, as when reading a log.
     """
 
     def __init__(
@@ -36,6 +39,7 @@ class Table:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         file_format: str = "parquet",
         self_compacting: bool = False,
+        in_time_order: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -45,6 +49,7 @@ class Table:
         self.merge = merge
         self.file_format = file_format
         self.self_compacting = self_compacting
+        self.in_time_order = in_time_order
         self._options = JSON_OPTIONS if file_format == "json" else {}
         self._commits = Commits(spark, self.path, by_day)
 
@@ -109,7 +114,7 @@ class Table:
         if not days:
             return
         rows = self.read(days)
-        staged = self._stage(rows if self.by_day else rows.hint("rebalance"))
+        staged = self._stage(rows, compacting=True)
         if not self.merge and (before := rows.count()) != (after := self._reader().load(staged).count()):
             raise RuntimeError(f"compacting {self.path} turned {before} rows into {after}")
         self._commit_in_place_of(days, staged, f"compact-{uuid.uuid4().hex}")
@@ -134,15 +139,16 @@ class Table:
             return self.spark.range(0).limit(0).to(self.schema).withColumn("commit", F.lit(""))
         return self._reader().option("basePath", self.path).load(folders)
 
-    def _stage(self, rows: DataFrame, *outer_columns: str) -> str:
+    def _stage(self, rows: DataFrame, *outer_columns: str, compacting: bool = False) -> str:
         """Write rows where readers do not see them yet."""
         rows = rows.select(*self.schema.names, *outer_columns)
         rows = rows.to(StructType([*self.schema, *(rows.schema[name] for name in outer_columns)]))
         divisions = [*outer_columns, self.by_day] if self.by_day else list(outer_columns)
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", *divisions).write.partitionBy(*divisions) if divisions else rows.write
+        if compacting or (divisions and not self.in_time_order):
+            # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *divisions)
         staged = self._commits.pending_path()
-        writer.format(self.file_format).options(**self._options).save(staged)
+        rows.write.save(staged, self.file_format, partitionBy=divisions or None, **self._options)
         return staged
 
 
@@ -182,9 +188,9 @@ class KeyedTable(Table):
         latest = versions.groupBy(*self.key).agg(F.max_by(values, "commit").alias("_latest"))
         return latest.select(*self.key, "_latest.*")
 
-    def _stage(self, rows: DataFrame, *outer_columns: str) -> str:
+    def _stage(self, rows: DataFrame, *outer_columns: str, compacting: bool = False) -> str:
         marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(False))
-        return super()._stage(marked, *outer_columns)
+        return super()._stage(marked, *outer_columns, compacting=compacting)
 
 
 def publish_table(rows: DataFrame, path: str, by_day: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def test_a_compaction_that_loses_rows_does_not_take_effect(spark, tmp_path, monk
     table = Table(spark, str(tmp_path), "id bigint")
     table.append(spark.range(3), "a")
     stage = table._stage
-    monkeypatch.setattr(table, "_stage", lambda rows: stage(rows.limit(2)))
+    monkeypatch.setattr(table, "_stage", lambda rows, **options: stage(rows.limit(2), **options))
     with pytest.raises(RuntimeError, match="turned 3 rows into 2"):
         table.compact()
     assert table.read().count() == 3
