@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbflow.functions.columns import ColumnOrName
+from curbflow.functions.columns import ColumnOrName, once
 from curbflow.operators.joins import join_null_safe
 
 STRETCHES_PER_TASK = 4
@@ -134,13 +134,21 @@ class OrderedGroups:
         return annotated.select(*rows.columns, *measures)
 
     def _with_stretch(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row of a large group by binary search, one projection per step."""
-        rows = rows.withColumns({"_position": F.when(self._is_cut, self._position), "_stretch": F.lit(0)})
-        stretch, position = F.col("_stretch"), F.col("_position")
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            passed = position >= F.get(self._cut_array, stretch + (2**bit - 1))
-            rows = rows.withColumn("_stretch", F.when(passed, stretch + 2**bit).otherwise(stretch))
-        return rows.drop("_position")
+        """Count the cuts at or before each row of a large group, by binary search.
+
+        It is a fold because Catalyst would inline one projection per step into an exponential expression.
+        """
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_behind = F.get(self._cut_array, passed + step - 1) <= F.col("_position")
+            return F.when(is_behind, passed + step).otherwise(passed)
+
+        if not self.cuts:
+            return rows.withColumn("_stretch", F.lit(0))
+        steps = F.lit([2**bit for bit in reversed(range(len(self.cuts).bit_length()))])
+        rows = rows.withColumn("_position", once(F.when(self._is_cut, self._position)))
+        stretch = F.when(F.col("_position").isNotNull(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        return rows.withColumn("_stretch", stretch).drop("_position")
 
     def _surroundings(self, split: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What the rest of its group adds to each stretch. There are at most two rows per cut."""

@@ -2,12 +2,13 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbflow.operators import joins
+from curbflow.operators import joins, ordered
 from curbflow.operators.cell_graphs import shortest_paths, walker_shares
 from curbflow.operators.communities import communities
 from curbflow.operators.components import connected_components
@@ -57,6 +58,16 @@ def test_ordered_groups_spread_a_hot_key_over_the_tasks(spark, settings):
     assert max(row.rows for row in per_task.collect()) < 30000 / 10
 
 
+def test_ordered_groups_stay_quick_with_as_many_cuts_as_a_large_cluster_needs(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "STRETCHES_PER_TASK", ordered.MOST_CUTS)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_STRETCH", 1)
+    started = time.monotonic()
+    groups = OrderedGroups(spark.range(30000), [], ["id"])
+    numbered = groups.annotate(n=sum_before(F.lit(1))).toArrow()
+    assert len(groups.cuts) > 15000 and numbered["n"] == numbered["id"]
+    assert time.monotonic() - started < 90
+
+
 @pytest.mark.parametrize("most_salted_keys", [4, 10000])
 def test_salted_join_equals_a_plain_join(spark, monkeypatch, most_salted_keys):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 15)
