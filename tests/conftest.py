@@ -11,7 +11,8 @@ from tests import samples
 def spark(tmp_path_factory) -> SparkSession:
     """A session whose time zone changes its clocks within the data's three weeks; results must not notice."""
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
