@@ -1,5 +1,7 @@
 """Small additions to Spark's column API."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def each_once(*named: Column) -> Column:
     return F.inline(F.array(F.struct(*named)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even where the body uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def require(condition: Column, message: Column) -> Column:
     """A filter that keeps every row, and fails the job with `message` where the condition is not true."""
     return F.assert_true(condition, message).isNull()

@@ -82,13 +82,17 @@ def _roots_in_block(block: pa.Table) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([block["rank_a"].to_numpy(), block["rank_b"].to_numpy()])
     by_rank = np.argsort(ranks, kind="stable")
     a, b = np.argsort(by_rank)[codes].reshape(2, -1)
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch([nodes, nodes.take(lowest_reachable(a, b, len(nodes)))], ["node", "root"])
+
 
-    root = np.arange(len(ranks))
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest one that it reaches over the edges from `a` to `b`."""
+    root = np.arange(n_nodes)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, further := root[root]):
             root = further
         a, b = root[a], root[b]
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch([nodes, nodes.take(root)], ["node", "root"])
+    return root
