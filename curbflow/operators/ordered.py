@@ -82,6 +82,16 @@ def group_sum(value: ColumnOrName) -> Measure:
     )
 
 
+def group_first(value: ColumnOrName) -> Measure:
+    """The value in the group's first row. Wrap a nullable value in a struct."""
+    return Measure(
+        value,
+        summarise=F.min_by,
+        window=lambda column, window: F.first(column).over(window),
+        combine=lambda inside, outside: F.coalesce(outside, inside),
+    )
+
+
 def previous(value: ColumnOrName) -> Measure:
     """The value in the row just before. Wrap a nullable value in a struct."""
     return Measure(value, F.max_by, lambda column, window: F.lag(column).over(window), F.coalesce)
@@ -96,7 +106,7 @@ class OrderedGroups:
     """The groups of `rows` by `keys`, each sorted by `order`.
 
     The order columns are non-null numbers. Rows that tie in all of them are never parted, so end
-    the order with a unique column.
+    the order with a unique column, or name columns of any type as `tie_break`.
 
     Making this object counts and samples `rows`, which should therefore be stored or cached. Give any
     row-by-row steps as `prepare`, and they are run on the sample alone.
@@ -108,8 +118,9 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        tie_break: Sequence[str] = (),
     ):
-        self.rows, self.keys, self.order = prepare(rows), list(keys), list(order)
+        self.rows, self.keys, self.order = prepare(rows), list(keys), [*order, *tie_break]
         group = F.xxhash64(*keys) if keys else F.lit(0)
         positions = prepare(_sample(rows)).select(group.alias("_group"), *order)
         self.cuts = _choose_cuts(positions.collect())
