@@ -7,11 +7,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm import bpe, quality, simhash, toxicity
+from curbflow.llm import (
+    bpe,
+    chat,
+    decontamination,
+    html_extraction,
+    language_id,
+    language_model,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from curbflow.llm.batches import flatten
 from curbflow.llm.corpus import in_fold, read_corpus, tokenizer_file
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +60,72 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of nine tenths of them, beside that of their word counts."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(0, 10)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return language_model.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def line_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens of every document, divided among its lines."""
+    vocabulary = token_counts.ByteRanks.load(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    return token_counts.count_tokens(read_corpus(spark, data_dir), vocabulary)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, once per item."""
+    return decontamination.find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return html_extraction.extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language, learned from three quarters of them, and whether it is too close to call."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(2, 4)
+    return language_id.identify_language(docs, language_id.fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("best_language").alias("lang_pred"),
+        "score",
+        (F.col("language") == language_id.UNDETERMINED).alias("rejected"),
+    )
+
+
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training texts with their loss masks."""
+    return chat.format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """Per conversation, SHA-256 digests of the turns and of the targets as they are read back from its windows.
+
+    They show that formatting lost and doubled nothing. A digest needs its whole conversation in one row.
+    """
+    listed = F.transform("new_turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read = F.struct("first_turn", F.array_join(listed, "").alias("turns"), F.array_join("targets", "").alias("targets"))
+    conversations = chat.read_back(windows).groupBy("conv_id")
+    turns, targets = F.array_join("read.turns", ""), F.array_join("read.targets", "")
+    return conversations.agg(
+        F.sort_array(F.collect_list(read)).alias("read"),
+        F.sum(F.size("new_turns")).alias("n_turns"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    ).select(
+        "conv_id",
+        "n_turns",
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(targets).cast("bigint").alias("loss_chars"),
+        F.sha2(targets, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _ids_digest(token_ids: str) -> Column:
     """The SHA-256 of ids as little-endian 32-bit integers."""
 
