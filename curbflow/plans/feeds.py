@@ -10,7 +10,7 @@ from curbflow.sources.avro_messages import decode_avro
 from curbflow.sources.csv_lines import accepted_rides, parse_compact_lines, parse_lines, read_lines
 from curbflow.sources.json_messages import json_objects
 from curbflow.sources.quarantine import keep_unreadable_payloads, unreadable_messages
-from curbflow.sources.tables import read_for_decoding, read_table
+from curbflow.sources.tables import read_table
 from curbflow.sources.text_records import type_text_records
 
 
@@ -78,4 +78,4 @@ def type_string_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_csv_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rides that were lost, added, repeated or changed between the CSV files and the raw topic."""
     csv_lines = read_table(spark, data_dir, "ride_csv_lines")
-    return feed_differences(csv_lines, read_for_decoding(spark, data_dir, "raw_messages"))
+    return feed_differences(csv_lines, read_table(spark, data_dir, "raw_messages"))

@@ -27,9 +27,6 @@ TABLES = {
 
 BATCH_BYTES_SETTING = "spark.curbflow.maxBytesPerTrigger"
 
-# The usual size of a Parquet row group, which is the least that one task reads.
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -56,24 +53,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for jobs whose main cost is parsing each row."""
-    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
-def stream_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `stream_table`, for jobs whose main cost is parsing each row."""
-    return _spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """One small file would be parsed by one task, so its rows are dealt to all cores. Other input is not shuffled."""
-    size = Folder(rows.sparkSession, path).file_size()
-    if size is None or size > _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files that takes them however old they are; Spark's default is a week.
 

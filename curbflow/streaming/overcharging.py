@@ -8,7 +8,7 @@ from curbflow.schemas import RIDE, subset
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.json_messages import json_objects
-from curbflow.sources.tables import read_rides, stream_for_decoding
+from curbflow.sources.tables import read_rides, stream_table
 from curbflow.streaming.job import AppendJob
 
 _USED_FIELDS = subset(RIDE, "medallion", "pickUpLon", "pickUpLat", "dropOffLon", "dropOffLat", "fare_amount")
@@ -36,4 +36,4 @@ def overcharge_alerts_stream(spark: SparkSession, data_dir: str, folder: str | N
     """Alert on messages whose fare is over twice the median of their route in the stored rides."""
     folder = job_folder(spark, folder)
     routes = publish_table(usual_fares(charged_fares(read_rides(spark, data_dir))), f"{folder}/usual_fares")
-    return OverchargeAlerts(routes, folder).drain(stream_for_decoding(spark, data_dir, "raw_messages"))
+    return OverchargeAlerts(routes, folder).drain(stream_table(spark, data_dir, "raw_messages"))

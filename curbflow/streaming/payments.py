@@ -15,7 +15,7 @@ from curbflow.functions.times import MINUTE, epoch_millis
 from curbflow.operators.loads import arrival_date
 from curbflow.schemas import COMPACT_RIDE, RIDE, subset
 from curbflow.sources.json_messages import json_objects
-from curbflow.sources.tables import LOG_HEADER, stream_for_decoding
+from curbflow.sources.tables import LOG_HEADER, stream_table
 from curbflow.streaming.job import StreamJob
 
 MATCH_SECS = 10 * MINUTE
@@ -87,5 +87,5 @@ def _matches(compact_among: DataFrame, raw_among: DataFrame) -> DataFrame:
 
 def match_compact_to_raw_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add payment details to the compact rides, and show those whose full record does not come in time."""
-    streams = (stream_for_decoding(spark, data_dir, name) for name in ("compact_messages", "raw_messages"))
+    streams = (stream_table(spark, data_dir, name) for name in ("compact_messages", "raw_messages"))
     return PaymentMatcher(spark, folder).drain(*streams)
