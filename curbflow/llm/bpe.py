@@ -92,7 +92,8 @@ class Vocabulary:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every row of `docs` (`doc_id`, `text`): `doc_id`, `token_ids` and `n_tokens`.
 
-    A null or blank text has no tokens. Null ids and repeated rows come back as they are. Other columns are ignored.
+    A null or blank text has no tokens, and none is truncated. Of equal merges the leftmost comes first. Null ids
+    and repeated rows come back as they are, and no rows give none. Other columns are ignored.
     """
     encoded = docs.select("doc_id", encode("text", vocabulary).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
@@ -127,7 +128,7 @@ class TextEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._trie, self._remembered = TrieEncoder(vocabulary), Memo(self._encode_chunks)
         self._special = {token: array("i", [at]).tobytes() for token, at in vocabulary.special_tokens.items()}
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})").split
+        self._special_token = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
         self._find_words = regex.compile(vocabulary.word_pattern).findall
         self._splitter = Tokenizer.from_str(vocabulary.splitter)
 
@@ -140,23 +141,18 @@ class TextEncoder:
         return as_lists(bounds, ids)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        is_plain, find_words = _PLAIN_LATIN.fullmatch, self._find_words
-        plain_special = [token for token in self._special if token in " ".join(chunks)]
-        words = [
-            find_words(chunk.lower()) if is_plain(chunk) and not plain_special else self._words(chunk)
-            for chunk in chunks
-        ]
+        words = list(map(self._words, chunks))
         encodings = self._trie.encode(set(chain.from_iterable(words)).difference(self._special)) | self._special
         return [b"".join(map(encodings.__getitem__, own)) for own in words]
 
     def _words(self, chunk: str) -> list[str]:
         """Special tokens and words. Beyond Latin, the library's own Unicode tables decide what a word is."""
+        if _PLAIN_LATIN.fullmatch(chunk) and not self._special_token.search(chunk):
+            return self._find_words(chunk.lower())
         words = []
-        for part in self._around_special(chunk):
+        for part in self._special_token.split(chunk):
             if part in self._special:
                 words.append(part)
-            elif _PLAIN_LATIN.fullmatch(part):
-                words += self._find_words(part.lower())
             else:
                 normal = self._splitter.normalizer.normalize_str(part)
                 words += [word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normal)]

@@ -43,9 +43,11 @@ def format_conversations(
     the assistant texts that are new. `tokens` counts a turn's text; by default it is estimated.
 
     A system turn is retained if it opens the conversation. No turn is ever cut: a window exceeds the budget
-    only if the system turn and a single other one do, and is then marked `over_budget`. Null texts and roles
-    are empty, null turn numbers come last, and null ids form one conversation. Turns with equal numbers, repeated
-    rows among them, all stay, in the order of role and text. Other columns are ignored.
+    only if the system turn and a single other one do, and is then marked `over_budget`.
+
+    Null texts and roles are empty, null turn numbers come last, and null ids form one conversation. Turns with
+    equal numbers, repeated rows among them, all stay, in the order of role and text. An empty table has no
+    windows. Other columns are ignored.
     """
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive and the history not negative")
@@ -75,8 +77,8 @@ def format_conversations(
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Add what each window's `text` says: its `new_turns` with role and text, and the `targets` under its loss mask."""
-    roles, texts = (F.regexp_extract_all("text", F.lit(_TURN), part) for part in (1, 2))
-    turns = F.zip_with(roles, texts, lambda role, text: F.struct(unescape(role).alias("role"), unescape(text).alias("text")))
+    roles, texts = (F.transform(F.regexp_extract_all("text", F.lit(_TURN), part), unescape) for part in (1, 2))
+    turns = F.arrays_zip(roles.alias("role"), texts.alias("text"))
 
     def masked(span: Column) -> Column:
         return unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
@@ -143,13 +145,14 @@ def _appearances(budget: int, history: int) -> Column:
         (F.when(~is_system & (start >= later * stride), 2 * later + 1), False),
         (F.when(~is_system & leads_lone_turn, coming), False),
     ]
-    listed = F.array(*(F.struct(window.alias("window"), F.lit(is_new).alias("is_new")) for window, is_new in appearances))
-    return F.filter(listed, lambda appearance: appearance["window"].isNotNull())
+    listed = [F.struct(window.alias("window"), F.lit(is_new).alias("is_new")) for window, is_new in appearances]
+    return F.filter(F.array(*listed), lambda appearance: appearance["window"].isNotNull())
 
 
 def _loss_spans(turns: Column) -> Column:
     def add(so_far: Column, turn: Column) -> Column:
-        start, reached = so_far["chars"] + turn["item"]["target_start"], so_far["chars"] + F.length(turn["item"]["written"])
+        start = so_far["chars"] + turn["item"]["target_start"]
+        reached = so_far["chars"] + F.length(turn["item"]["written"])
         span = F.struct(start.alias("start"), (reached - len(_CLOSE)).alias("end"))
         spans = F.when(turn["is_new"] & start.isNotNull(), F.array_append(so_far["spans"], span))
         return F.struct(reached.alias("chars"), spans.otherwise(so_far["spans"]).alias("spans"))

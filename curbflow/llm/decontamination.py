@@ -50,7 +50,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     The result has `doc_id`, `item_id`, the item's `n_words`, and the fewest `edits` that turn it into some run of
     the document's words. Null and blank texts match nothing, on either side. Null ids come back as they are.
-    A repeated document gives repeated rows, and a repeated item counts once. Other columns are ignored.
+    A repeated document gives repeated rows, while a repeated item, or one found twice, counts once. A text of any
+    length is searched whole, and an empty table on either side gives no rows. Other columns are ignored.
     """
     found = []
     for matches, is_last in _searches(benchmark, settings):

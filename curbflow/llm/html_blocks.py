@@ -32,6 +32,7 @@ _FURNITURE_NAMES = set(
     "sponsor sponsored subscribe topbar widget".split()
 )
 _MOST_LINKED_SHARE = 0.7
+_MANY_BLOCKS = 4
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -41,6 +42,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+_MODIFIER_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -125,7 +127,7 @@ class _Reader:
                 pass
 
     def finish(self) -> list[Block]:
-        """Flag the furniture. An element that holds the headline and most of the text only wraps the page."""
+        """Flag the furniture. An element around many blocks and all text, or the headline and most, is a wrapper."""
         self._end_block()
         while len(self._open) > 1:
             self._pop()
@@ -133,7 +135,8 @@ class _Reader:
         chars = [0, *accumulate(len(block.text) for block in blocks)]
         headlines = [0, *accumulate(block.flags & HEADLINE for block in blocks)]
         for first, end in self._furniture:
-            if headlines[end] == headlines[first] or 2 * (chars[end] - chars[first]) <= chars[-1]:
+            holds_article = headlines[end] > headlines[first] and 2 * (chars[end] - chars[first]) > chars[-1]
+            if not holds_article and end - first < max(len(blocks), _MANY_BLOCKS):
                 entered[first] += 1
                 entered[end] -= 1
         for block, inside in zip(blocks, accumulate(entered)):
@@ -156,8 +159,8 @@ class _Reader:
             return
         if text := " ".join("".join(self._texts).split()):
             element = self._open[-1]
-            is_menu = self._linked_chars > _MOST_LINKED_SHARE * len(text)
-            self._blocks.append(Block(text, element.slot, element.scope, self._joint, element.flags | FURNITURE * is_menu))
+            flags = element.flags | FURNITURE * (self._linked_chars > _MOST_LINKED_SHARE * len(text))
+            self._blocks.append(Block(text, element.slot, element.scope, self._joint, flags))
             self._joint = len(self._open) - 1
         self._texts, self._linked_chars = [], 0
 
@@ -165,7 +168,7 @@ class _Reader:
 def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     """The first class, whether the names say that this is furniture, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes = values.get("class", "")
+    classes = _MODIFIER_CLASS.sub("", values.get("class", ""))
     names = _NAME_WORD.findall(f"{classes} {values.get('id', '')} {values.get('role', '')}")
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return classes.strip().partition(" ")[0], not _FURNITURE_NAMES.isdisjoint(map(str.lower, names)), is_hidden

@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
     `repeated_chars` counts the visible text removed as boilerplate, and `other_chars` the rest that was removed.
     A null or empty page has an empty text. Copies of a page count as one and all come back, as do repeated rows
     and null ids. Pages without a host are taken as one host. Of two slots with equally much text, the earlier
-    on the page is the article. Other columns are ignored.
+    on the page is the article. No page is truncated, and no rows give none. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host")
     pages = pages.select("page_id", "url", host, text_of("html").alias("html"))

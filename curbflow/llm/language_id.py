@@ -71,7 +71,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_margin: float =
     `language` is the best one, or `und` where the next is less than `min_margin` behind. `score` rises from 0
     for a tie through 0.5 at that margin towards 1. A tie goes to the first name and is rejected. A text that is
     null or has no letter is `und` in both columns with score 0, as is any text if no language was learned.
-    Null ids and repeated rows come back as they are. Other columns are ignored.
+    A text of any length counts whole. Null ids and repeated rows come back as they are, and no rows give none.
+    Other columns are ignored.
     """
     best, margin = F.col("guess.best"), F.col("guess.margin")
     guess = map_texts("text", "struct<best: string, margin: double>", model.guesser)

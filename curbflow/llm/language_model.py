@@ -113,6 +113,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count and train on every `text`. A null text is empty, and repeated rows count as often as they occur.
 
+    Without rows, every token is unknown. Words with equal counts are ranked by their spelling.
     The counts are exact. The network's weights depend a little on how the rows are divided among tasks.
     """
     texts = docs.select(text_of().alias("text"))
@@ -136,8 +137,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row of `docs` (`doc_id`, `text`): `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
     `score` is the model's log10 probability of the text, `base_score` that of the smoothed counts alone, and
-    `n_known` the number of tokens seen in training. A null or blank text is the end token alone. Null ids and
-    repeated rows come back as they are. Other columns are ignored.
+    `n_known` the number of tokens seen in training. A null or blank text is the end token alone. A text of any
+    length is scored whole. Null ids and repeated rows come back as they are, and no rows give none. Other columns
+    are ignored.
     """
     normalisers = docs.sparkSession.sparkContext.broadcast(model.network.log_normalisers())
     score = partial(_score_texts, model.head, model.network, normalisers)
@@ -181,8 +183,10 @@ def _spelling_units(words: pa.StringArray, n_units: int) -> np.ndarray:
 
 def _count_tokens(settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (texts,) in (batch.columns for batch in batches):
-        words, counts = pa.chunked_array(tokenize(texts[rows])[0] for rows in text_slices(texts)).value_counts().flatten()
-        yield pa.record_batch({"word": words, "spelling": _spelling_units(words, settings.spelling_units), "count": counts})
+        tokens = pa.chunked_array(tokenize(texts[rows])[0] for rows in text_slices(texts))
+        words, counts = tokens.value_counts().flatten()
+        spelling = _spelling_units(words, settings.spelling_units)
+        yield pa.record_batch({"word": words, "spelling": spelling, "count": counts})
 
 
 def _head(counts: DataFrame, settings: Settings) -> tuple[Head, int, int]:
@@ -202,7 +206,8 @@ def _head(counts: DataFrame, settings: Settings) -> tuple[Head, int, int]:
     tokens, words = np.array([by_level[level] for level in levels], np.int64).reshape(-1, 2).T
     fitting = levels[: np.searchsorted(words.cumsum(), settings.head_words, side="right")]
 
-    head = counts.where(F.col("level").isin(fitting)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    head = counts.where(F.col("level").isin(fitting)).toArrow()
+    head = head.sort_by([("count", "descending"), ("word", "ascending")])
     own = head.slice(0, settings.predicted_words)
     own_mass = own["count"].to_numpy() + SMOOTHING
     mass = np.maximum(mass - np.bincount(own["spelling"].to_numpy(), own_mass, len(mass)), SMOOTHING)
@@ -224,8 +229,9 @@ def _train_task(
             trainer.train(examples.histories, examples.units)
             seen += len(examples.units)
     if seen:
-        shards = [np.insert(shard, 0, seen).tobytes() for shard in np.array_split(trainer.model.flat(), _AVERAGING_SHARDS)]
-        yield pa.record_batch({"shard": np.arange(len(shards), dtype=np.int32), "weighted": shards})
+        shards = np.array_split(trainer.model.flat(), _AVERAGING_SHARDS)
+        weighted = [np.insert(shard, 0, seen).tobytes() for shard in shards]
+        yield pa.record_batch({"shard": np.arange(len(shards), dtype=np.int32), "weighted": weighted})
 
 
 def _average_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ import numpy as np
 _LEARNING_RATE = 0.1
 _MATRIX_LEARNING_RATE = 0.02
 _NORMALISER_BLOCK = 1024
+_SCORING_BLOCK = 8192
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,14 @@ class LogBilinear:
 
     def log_probabilities(self, histories: np.ndarray, units: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
         """The natural log of each unit's probability after the two context units in its column of `histories`."""
-        (far, near), (first, second) = self.context @ self.positions, histories
-        predicted = far.take(first, axis=0) + near.take(second, axis=0)
-        scores = np.einsum("nd,nd->n", predicted, self.target.take(units, axis=0)) + self.bias[units]
-        return scores - log_normalisers[first, second]
+        (far, near), found = self.context @ self.positions, np.empty(len(units), np.float32)
+        for start in range(0, len(units), _SCORING_BLOCK):
+            block = slice(start, start + _SCORING_BLOCK)
+            (first, second), own = histories[:, block], units[block]
+            predicted = far.take(first, axis=0) + near.take(second, axis=0)
+            scores = np.einsum("nd,nd->n", predicted, self.target.take(own, axis=0)) + self.bias[own]
+            found[block] = scores - log_normalisers[first, second]
+        return found
 
 
 class NoiseContrastiveTrainer:

@@ -65,7 +65,8 @@ def judge_quality(docs: DataFrame, spreads: float = FENCE_SPREADS, min_group_siz
     `min_group_size` texts that pass the base rules takes the fences of its language, or else of the corpus.
 
     A null text is empty and fails. A null language or source is a group like any other. Repeated rows
-    count and come back as often as they occur. A value exactly on a fence is kept. Other columns are ignored.
+    count and come back as often as they occur. A value exactly on a fence is kept. A text of any length is
+    measured whole, and no rows give none. Other columns are ignored.
     """
     return _judged(docs, F.col("doc_id"), spreads, min_group_size).withColumnRenamed("carried", "doc_id")
 

@@ -5,7 +5,6 @@ their counts, so the result does not depend on partitioning or on the order of m
 reduced within each task, and the sketches of separate loads can be stored and merged later.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window

@@ -9,7 +9,6 @@ crowd is indexed again in the same way on the bits that it leaves open, so one p
 than `bucket_size` entries and no link is lost.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
@@ -41,7 +40,8 @@ def group_near_duplicates(
 
     The component is the smallest id reached over links of at most `max_distance` bits. Null and blank
     texts have fingerprint zero and so form one group. Repeated rows stay repeated. A null id never names
-    a component that has another; a component of null ids alone is null. Other columns are ignored.
+    a component that has another; a component of null ids alone is null. A text of any length is hashed whole,
+    an evenly split bit is 0, and an empty table has no groups. Other columns are ignored.
     """
     prints = _fingerprinted(docs, shingle_words)
     leaders = _leaders(prints, max_distance)

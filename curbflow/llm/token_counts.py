@@ -77,7 +77,8 @@ def count_tokens(
 
     Sections end with the text, and text beyond the last forms one more with a null name. A null or negative
     length is zero, and an empty section gets no token. A null text is empty and has a row with no tokens.
-    Null ids and repeated rows come back as they are. Other columns are ignored.
+    A text of any length is encoded whole. Null ids and repeated rows come back as they are, and no rows give
+    none. Other columns are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
@@ -93,7 +94,8 @@ def attribute(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: st
     first, last = (np.searchsorted(bounds, chars, side="right") - 1 for chars in (starts, ends - 1))
     crosses = first != last
     token, section = expand_ranges(first[crosses], last[crosses] + 1)
-    overlap = np.minimum(ends[crosses][token], bounds[section + 1]) - np.maximum(starts[crosses][token], bounds[section])
+    start, end = starts[crosses][token], ends[crosses][token]
+    overlap = np.minimum(end, bounds[section + 1]) - np.maximum(start, bounds[section])
     best_first = np.lexsort([-RULES[rule](overlap, section), token])
     first[crosses] = section[best_first][np.diff(token, prepend=-1) > 0]
     return first, crosses

@@ -97,7 +97,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row of `docs` (`doc_id`, `text`): `doc_id`, `score`, and `predicted`, which is 1 from 0.5 up.
 
-    Rows are scored one by one, so null ids and repeated rows come back as they are. Other columns are ignored.
+    Rows are scored one by one and whole, so null ids and repeated rows come back as they are, and no rows give
+    none. A null or empty text scores as one without toxic words. Other columns are ignored.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -65,7 +65,8 @@ def test_every_turn_is_new_once_and_windows_keep_the_budget(spark, budget, histo
 
 def test_nulls_ties_repeats_and_a_huge_turn_all_stay(spark):
     huge = "<long> " * 300_000
-    turns = [(None, "user", "last"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (0, None, None), (2, "x", huge)]
+    turns = [(None, "user", "last"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a")]
+    turns += [(0, None, None), (2, "x", huge)]
     rows = with_clashing_columns(spark.createDataFrame([(None, *turn, 0) for turn in turns], TURNS))
     windows = read_back(format_conversations(rows)).orderBy("first_turn").collect()
     expected = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("x", huge), ("user", "last")]

@@ -42,10 +42,11 @@ def site(layout: str, count: int, host: str = "example.org") -> tuple[list[tuple
     fixed = {"site": prose.text(4), "notice": prose.text(20), "menu": "<a href=/>Home</a> | <a href=/a>About us</a>"}
     adverts, quotation, pages, texts = [prose.text(12) for _ in range(3)], prose.text(30), [], []
     for number in range(count):
-        title, paragraphs = prose.text(5), [prose.text(40), quotation if number % 3 == 0 else prose.text(9), prose.text(50)]
+        title = prose.text(5)
+        paragraphs = [prose.text(40), quotation if number % 3 == 0 else prose.text(9), prose.text(50)]
         own = {"title": title, "advert": adverts[number % 3], "comment": prose.text(25)}
         page = layout.format(body="".join(f"<p>{text}" for text in paragraphs), **fixed, **own)
-        pages.append((f"https://{host}/{number}", f"<html><head><title>{title}</title></head><body>{page}</body></html>"))
+        pages.append((f"https://{host}/{number}", f"<html><head><title>{title}</title></head><body>{page}"))
         texts.append("\n".join([title, *paragraphs]))
     return pages, texts
 
@@ -115,5 +116,6 @@ def test_the_query_returns_each_sample_pages_article(spark, medium_data):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
-    expected = {page.page_id: (page.url, article(page.html)) for page in read_corpus(spark, medium_data, "pages").collect()}
+    pages = read_corpus(spark, medium_data, "pages").collect()
+    expected = {page.page_id: (page.url, article(page.html)) for page in pages}
     assert {row.page_id: (row.url, row.text) for row in queries.page_texts(spark, medium_data).collect()} == expected

@@ -45,7 +45,8 @@ def test_scores_equal_a_sum_over_tokens_when_most_words_are_not_broadcast(spark)
     prose = Prose()
     training = [*ODD_TEXTS, *(prose.text() for _ in range(60))]
     model = fit_language_model(documents(spark, training), TINY)
-    texts, ids = [*ODD_TEXTS, "unseen END", prose.text(3000), "ba ba", "ba ba"], [*range(len(ODD_TEXTS) + 2), None, None]
+    texts = [*ODD_TEXTS, "unseen END", prose.text(3000), "ba ba", "ba ba"]
+    ids = [*range(len(ODD_TEXTS) + 2), None, None]
     scored = score_documents(with_clashing_columns(documents(spark, texts, ids)), model).collect()
     assert 0 < len(model.head.words) <= 40 < model.n_distinct and len(scored) == len(texts)
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -19,7 +21,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, medium_data):
     for (_, stage), gone in zip(corpus_pipeline.STAGES, removed):
         before, docs = docs, materialize(stage(spark, docs, medium_data))
         assert docs.dtypes == before.dtypes
-        assert sorted(docs.collect(), key=str) == sorted((row for row in before.collect() if row.text not in gone), key=str)
+        assert Counter(docs.collect()) == Counter(row for row in before.collect() if row.text not in gone)
     encoded = corpus_pipeline.tokenise(spark, docs, medium_data).collect()
     assert sorted(row.decoded.replace(" ", "").replace("</w>", " ").strip() for row in encoded) == sorted(clean)
 

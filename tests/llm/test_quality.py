@@ -12,7 +12,7 @@ from tests.llm.texts import DOCUMENTS, ODD_TEXTS, Prose, documents, run_sql_file
 
 def test_measures_equal_their_sql_on_odd_texts(spark, tmp_path):
     chance = random.Random(0)
-    babble = ["".join(chance.choices(["a", "b", "#", " ", " ", "\n", "\t"], k=chance.randrange(300))) for _ in range(200)]
+    babble = ["".join(chance.choices("ab#  \n\t", k=chance.randrange(300))) for _ in range(200)]
     at_the_limits = [" ".join(map(str, [*range(25), *range(25), *range(25, unique)])) for unique in (74, 75)]
     texts = [*ODD_TEXTS, *babble, *at_the_limits, *(Prose().text(length) for length in (49, 50, 200_000))]
     pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
@@ -21,7 +21,8 @@ def test_measures_equal_their_sql_on_odd_texts(spark, tmp_path):
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, medium_data):
-    judged = queries.quality_verdicts(spark, medium_data).join(read_corpus(spark, medium_data, "labels"), "doc_id").toPandas()
+    labels = read_corpus(spark, medium_data, "labels")
+    judged = queries.quality_verdicts(spark, medium_data).join(labels, "doc_id").toPandas()
     assert not judged.kept[judged.base_failed].any()
     kept_share = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05
@@ -59,7 +60,8 @@ def test_tables_without_a_passable_text(spark):
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.concatenate([np.zeros(150), np.random.default_rng(0).lognormal(0, 2, 850)])
-    rows = spark.createDataFrame([("all", at % 7, value) for at, value in enumerate([*values.tolist(), None])], "a: string, part: int, x: double")
+    parts = [("all", at % 7, value) for at, value in enumerate([*values.tolist(), None])]
+    rows = spark.createDataFrame(parts, "a string, part int, x double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["a", "part"], "x"), ["a"])
     assert sorted(merged.collect()) == sorted(quantile_sketch.sketch(rows, ["a"], "x").collect())
     (found,) = quantile_sketch.quantiles(merged, ["a"], low=0.1, middle=0.5, top=1.0).collect()

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -25,7 +26,7 @@ def smallest_linked(nodes, pairs) -> dict:
 
 
 def close_pairs(prints: dict, distance: int) -> list:
-    return [(a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
 
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, tmp_path):
@@ -50,7 +51,8 @@ def test_crowded_buckets_lose_no_link_and_list_no_pairs(spark, distance, bucket_
     prints = set()
     for loose_bits in (range(10), range(28, 40), range(50, 64), range(0, 64, 2)):
         centre = chance.getrandbits(64)
-        prints |= {centre ^ sum(1 << bit for bit in chance.sample(loose_bits, chance.randint(0, 6))) for _ in range(150)}
+        for _ in range(150):
+            prints.add(centre ^ sum(1 << bit for bit in chance.sample(loose_bits, chance.randint(0, 6))))
     prints = {value - 2**63: value - 2**63 for value in prints}
 
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")

@@ -39,7 +39,8 @@ def test_counts_equal_a_comparison_of_every_token_with_every_section(spark, voca
             tokens[winner] += 1
             crossing[winner] += len(touched) > 1
         expected += [
-            (doc_id, at, "part", *span, tokens[at], crossing[at], tokens.total()) for at, span in enumerate(pairwise(bounds))
+            (doc_id, at, "part", *span, tokens[at], crossing[at], tokens.total())
+            for at, span in enumerate(pairwise(bounds))
         ]
     docs = spark.createDataFrame(rows, "doc_id int, text string, parts array<struct<name: string, length: int>>")
     assert sorted(count_tokens(docs, vocabulary, sections=F.col("parts"), rule=rule).collect()) == expected
@@ -56,7 +57,8 @@ def test_lines_tile_every_document_and_add_up_to_its_tokens(spark, small_data, s
 def test_fields_are_encoded_as_one_text(spark, vocabulary):
     docs = spark.createDataFrame([(1, "some", None, "thing new")], "doc_id int, title string, lead string, body string")
     counted = count_tokens(docs, vocabulary, *fields(["title", "lead", "body"], separator=""))
-    assert counted.select("name", "n_tokens", "n_crossing").collect() == [("title", 0, 0), ("lead", 0, 0), ("body", 2, 1)]
+    found = counted.select("name", "n_tokens", "n_crossing").collect()
+    assert found == [("title", 0, 0), ("lead", 0, 0), ("body", 2, 1)]
 
 
 def test_sections_that_miss_or_overshoot_the_text_lose_no_token(spark, vocabulary):

@@ -31,7 +31,8 @@ def model(spark):
 def test_unseen_texts_are_told_apart_even_when_the_abuse_is_deep_in_a_long_one(spark, model):
     prose = Prose(seed=1)
     clean = [*ODD_TEXTS, prose.text(200_000), *(prose.text() for _ in range(50))]
-    toxic = [f"{prose.text(200_000)} {abusive(prose)}", "You SLIMEWART, blockwit!", *(abusive(prose) for _ in range(50))]
+    toxic = [f"{prose.text(200_000)} {abusive(prose)}", "You SLIMEWART, blockwit!"]
+    toxic += [abusive(prose) for _ in range(50)]
     scored = sorted(toxicity.score_toxicity(documents(spark, clean + toxic), model).collect())
     assert [row.predicted for row in scored] == [0] * len(clean) + [1] * len(toxic)
     assert all(0 <= row.score <= 1 for row in scored)
