@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to
 from curbflow.functions.geo import zone_id
+from curbflow.functions.text import is_well_formed_id
 from curbflow.functions.times import DAY, HOUR
 from curbflow.operators.joins import lacking_key
 from curbflow.operators.rides import placed, timed, with_canonical_ids
@@ -26,8 +27,12 @@ _GROUP = [*_AREAS, "period_s"]
 
 
 def anonymous_trip_counts(rides: DataFrame, least_drivers: int = LEAST_DRIVERS) -> DataFrame:
-    """The `rides` per `level`, pair of areas and period. Each ride within the city counts in exactly one row."""
-    rest = with_canonical_ids(timed(placed(rides), "pickup")).selectExpr(
+    """The `rides` per `level`, pair of areas and period. Each ride within the city counts in exactly one row.
+
+    Only a well-formed licence counts as a driver: a placeholder or a cut-off one may be the same person again.
+    """
+    used = with_canonical_ids(timed(placed(rides), "pickup"))
+    rest = used.withColumn("licenseid", F.when(is_well_formed_id("licenseid"), F.col("licenseid"))).selectExpr(
         "pickup_cell AS pickup_area", "dropoff_cell AS dropoff_area", "pickup_s AS period_s", "licenseid", "1 AS rides"
     )
     ride_count = F.sum("rides").alias("rides")

@@ -1,5 +1,5 @@
 WITH used AS (
-    SELECT licenseid, pickup_cell, dropoff_cell,
+    SELECT if(regexp_full_match(licenseid, '[0-9A-F]{32}'), licenseid, NULL) AS licenseid, pickup_cell, dropoff_cell,
         pickup_cell % 250 // 25 + 10 * (pickup_cell // 6250) AS origin,
         dropoff_cell % 250 // 25 + 10 * (dropoff_cell // 6250) AS destination,
         date_trunc('hour', pickup_at) AS hour, date_trunc('day', pickup_at)::TIMESTAMP AS day
