@@ -15,34 +15,32 @@ from curbflow.sources.tables import read_rides
 # A driver who has no fare for longer is taken to have stopped looking.
 LONGEST_WAIT_SECS = HOUR
 
-# Higher totals are typing errors, and would decide the ranking.
-HIGHEST_TOTAL = 1000
+# A longer ride has a wrong clock at one end, and would swamp its driver's hours.
+LONGEST_RIDE_SECS = DAY
 
 
 def worked_rides(rides: DataFrame) -> DataFrame:
-    """Each known driver's rides of a plausible length, once, with the `total` and `cell` of their last correction."""
+    """Each known driver's rides with valid times, once, with the `total` and `cell` of their last correction."""
     return (
         with_canonical_ids(timed(rides.where("licenseid != ''")))
-        .where((F.col("dropoff_s") - F.col("pickup_s")).between(1, DAY))
         .groupBy(*SAME_RIDE)
         .agg(
             F.max("msg_offset").alias("msg_offset"),
             F.max_by(finite("total"), "msg_offset").alias("total"),
             F.max_by(city_cell(*DROPOFF_POINT), "msg_offset").alias("cell"),
         )
-        .withColumn("total", F.when(F.col("total").between(0, HIGHEST_TOTAL), F.col("total")))
         .drop("medallion")
     )
 
 
-def next_fare_prospects(rides: DataFrame) -> DataFrame:
-    """Per drop-off zone and hour of day: how many drivers were `hired` again within the hour, how soon, for how much.
+def next_fare_prospects(rides: DataFrame, longest_wait_secs: int = LONGEST_WAIT_SECS) -> DataFrame:
+    """Per drop-off zone and hour of day: all `dropoffs`, how many were `hired` again in time, how soon, for how much.
 
-    Waits are whole seconds up to an hour, so the exact median holds at most 3601 counts per group.
+    Waits are whole seconds, so the exact median holds one count per group and second up to the longest wait.
     """
     timelines = OrderedGroups(materialize(worked_rides(rides)), ["licenseid"], ["pickup_s", "msg_offset"])
     wait = F.col("next.pickup_s") - F.col("dropoff_s")
-    is_hired = wait.between(0, LONGEST_WAIT_SECS)
+    is_hired = wait.between(0, longest_wait_secs)
     return (
         timelines.annotate(next=following(F.struct("pickup_s", "total")))
         .where("cell IS NOT NULL")
@@ -57,18 +55,22 @@ def next_fare_prospects(rides: DataFrame) -> DataFrame:
     )
 
 
-def hourly_takings(rides: DataFrame) -> DataFrame:
+def hourly_takings(rides: DataFrame, longest_ride_secs: int = LONGEST_RIDE_SECS) -> DataFrame:
     """Per driver: shifts, their hours, the takings `per_hour`, and the driver's `place` and decile by those.
 
-    Takings are added in whole cents, so that places do not depend on the order of the sum. Of equal
-    drivers, the one whose latest ride was delivered first comes first.
+    Every finite total counts, in whole cents, so that places do not depend on the order of the sum. Of equal
+    drivers, the one whose latest ride was delivered first comes first. Rides that last no time, or longer than
+    `longest_ride_secs`, are counted as `rides_left_out`; a driver who has no others has no place.
     """
-    spans = worked_rides(rides).select(
+    worked = materialize(worked_rides(rides))
+    is_plausible = (F.col("dropoff_s") - F.col("pickup_s")).between(1, longest_ride_secs)
+    left_out = worked.groupBy("licenseid").agg(F.count_if(~is_plausible).alias("rides_left_out"))
+    spans = worked.where(is_plausible).select(
         "licenseid",
         "msg_offset",
         F.col("pickup_s").alias("start"),
         F.col("dropoff_s").alias("end"),
-        F.zeroifnull(F.round(100 * F.col("total")).cast("bigint")).alias("cents"),
+        F.zeroifnull(F.round(100 * F.col("total"))).alias("cents"),
     )
     drivers = materialize(
         merge_spells(spans, ["licenseid"], SHIFT_BREAK_SECS, sums=["cents"], maxima=["msg_offset"])
@@ -81,7 +83,7 @@ def hourly_takings(rides: DataFrame) -> DataFrame:
         )
     )
     ranked = OrderedGroups(drivers, [], ["negated_rate", "msg_offset"])
-    return ranked.annotate(ahead=rows_before(), drivers=group_sum(F.lit(1))).select(
+    places = ranked.annotate(ahead=rows_before(), drivers=group_sum(F.lit(1))).select(
         "licenseid",
         "shifts",
         "hours",
@@ -89,13 +91,20 @@ def hourly_takings(rides: DataFrame) -> DataFrame:
         (F.col("ahead") + 1).alias("place"),
         F.expr("int(10 * ahead div drivers) + 1").alias("decile"),
     )
+    return places.join(left_out, "licenseid", "right")
 
 
-def wait_for_next_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where and when a driver who sets someone down finds the next fare soonest."""
-    return next_fare_prospects(read_rides(spark, data_dir))
+def wait_for_next_fare(spark: SparkSession, data_dir: str, longest_wait_secs: int = LONGEST_WAIT_SECS) -> DataFrame:
+    """Show where and when a driver who sets someone down finds the next fare soonest.
+
+    A driver counts as hired again within `longest_wait_secs`, by default an hour.
+    """
+    return next_fare_prospects(read_rides(spark, data_dir), longest_wait_secs)
 
 
-def rank_driver_takings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all drivers by their takings per hour on shift."""
-    return hourly_takings(read_rides(spark, data_dir))
+def rank_driver_takings(spark: SparkSession, data_dir: str, longest_ride_secs: int = LONGEST_RIDE_SECS) -> DataFrame:
+    """Rank all drivers by their takings per hour on shift.
+
+    Rides that last no time or longer than `longest_ride_secs`, by default a day, are left out and counted.
+    """
+    return hourly_takings(read_rides(spark, data_dir), longest_ride_secs)

@@ -3,6 +3,7 @@ WITH rested AS (
         PARTITION BY licenseid ORDER BY pickup_s, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS rest_secs
     FROM worked_rides
+    WHERE is_plausible
 ), shifts AS (
     SELECT licenseid, max(dropoff_s) - min(pickup_s) AS secs, sum(coalesce(round(100 * takings), 0)) AS cents,
         max(msg_offset) AS msg_offset
@@ -17,4 +18,8 @@ WITH rested AS (
     FROM shifts
     GROUP BY licenseid
 )
-SELECT *, (10 * (place - 1) // count(*) OVER () + 1)::INT AS decile FROM drivers
+SELECT *
+FROM (SELECT *, (10 * (place - 1) // count(*) OVER () + 1)::INT AS decile FROM drivers)
+RIGHT JOIN (
+    SELECT licenseid, count(*) FILTER (NOT is_plausible) AS rides_left_out FROM worked_rides GROUP BY licenseid
+) USING (licenseid)
