@@ -1,8 +1,8 @@
 """Forecasting next week's pick-ups per zone and hour.
 
 A single zone and hour has too few rides to go by. The forecast is the zone's level times the city's
-weekly rhythm, bent towards the zone's own daily rhythm as far as its rides bear that out. After the
-first count, all work is on at most 170 zones by 168 hours.
+weekly rhythm, bent towards the zone's own daily rhythm as far as its rides bear that out. All
+earlier weeks count, with weights that fade by age. After the first count, all work is on 170 zones by hours.
 """
 
 from datetime import datetime
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to
 from curbflow.functions.geo import zone_id
-from curbflow.functions.times import HOUR, WEEK, millis_of, traffic_hour
+from curbflow.functions.times import DAY, HOUR, WEEK, millis_of, traffic_hour
 from curbflow.models.training import TRAINED_UNTIL, report, total_within
 from curbflow.operators.rides import placed, timed
-from curbflow.scratch import job_folder
+from curbflow.scratch import job_folder, materialize
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides
 
@@ -26,30 +26,38 @@ CITY_PRIOR, ZONE_PRIOR = 20, 100
 # A past count is a one-off, such as a crowd or a flood of resends, beyond so many times the usual plus so many.
 SPIKE_FACTOR, SPIKE_SLACK = 2, 10
 
+# Each week counts so much of the one after it.
+WEEKLY_FADE = 0.8
+
+# The baselines repeat the last week, or a zone's mean of so many weeks.
+MEAN_WEEKS = 2
 BASELINES = ("last_week", "zone_mean")
 
 # An hour of the day is alike on all weekdays, and on both days of the weekend.
 _LIKE_HOURS = ["zone_id", "traffic_hour"]
 
 
-def week_forecast(rides: DataFrame, week_start: datetime, history_weeks: int = 2) -> DataFrame:
+def week_forecast(rides: DataFrame, week_start: datetime) -> DataFrame:
     """Per known zone and hour of the week: the true `pickups`, the `forecast` from earlier rides, and the baselines."""
-    grid = _week_grid(rides, millis_of(week_start) // 1000, history_weeks)
-    grid = grid.withColumn("zone_mean", total_within("past", "zone_id") / (history_weeks * WEEK // HOUR))
-    return _with_expected(_without_spikes(grid, history_weeks)).select(
+    grid = _week_grid(rides, millis_of(week_start) // 1000)
+    grid = grid.withColumn("zone_mean", total_within("recent", "zone_id") / (MEAN_WEEKS * WEEK // HOUR))
+    return _with_expected(_without_spikes(grid)).select(
         "zone_id",
         F.timestamp_seconds("hour_s").alias("hour_start"),
         "pickups",
-        (F.col("expected") / history_weeks).alias("forecast"),
+        (F.col("expected") / F.col("weeks")).alias("forecast"),
         *BASELINES,
     )
 
 
-def _week_grid(rides: DataFrame, first_s: int, history_weeks: int) -> DataFrame:
-    """Every hour of the week for each zone seen before it, with its pick-ups then and at that hour in `past` weeks."""
+def _week_grid(rides: DataFrame, first_s: int) -> DataFrame:
+    """Every hour of the week for each zone seen before it, with its pick-ups then and in the `past`.
+
+    The past is a weighted sum, whose weights add up to `exposure`; its `peak` is its largest count with that weight.
+    """
     since_start = F.col("pickup_s") - first_s
-    weeks_ago = F.col("weeks_ago")
-    counts = (
+    weeks_ago, weekday = F.col("weeks_ago"), floor_to("into_week_s", DAY)
+    counts = materialize(
         timed(placed(rides, "pickup"), "pickup")
         .where(since_start < WEEK)
         .groupBy(
@@ -58,29 +66,58 @@ def _week_grid(rides: DataFrame, first_s: int, history_weeks: int) -> DataFrame:
             (-F.floor(since_start / WEEK)).alias("weeks_ago"),
         )
         .count()
+        .withColumn("weekday", weekday)
     )
+    days = _day_weights(counts.where(weeks_ago > 0))
+    exposure = days.where("is_recorded AND weight > 0").groupBy("weekday").agg(F.sum("weight").alias("exposure"))
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1), F.lit(HOUR)))
     blanks = counts.where(weeks_ago > 0).select("zone_id").distinct().withColumn("into_week_s", every_hour)
-    periods = {"pickups": weeks_ago == 0, "last_week": weeks_ago == 1, "past": weeks_ago.between(1, history_weeks)}
+    periods = {"pickups": weeks_ago == 0, "last_week": weeks_ago == 1, "recent": weeks_ago.between(1, MEAN_WEEKS)}
     return (
-        counts.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("zone_id", (F.col("into_week_s") + first_s).alias("hour_s"))
+        counts.join(days, ["weeks_ago", "weekday"], "left")
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("zone_id", (F.col("into_week_s") + first_s).alias("hour_s"), weekday.alias("weekday"))
         .agg(
             F.bool_or(weeks_ago.isNull()).alias("is_known"),
-            F.max(F.when(periods["past"], F.col("count")).otherwise(0)).alias("peak"),
+            F.zeroifnull(F.sum(F.col("count") * F.col("weight"))).alias("past"),
+            F.max(F.when(weeks_ago > 0, F.struct("count", "weight"))).alias("peak"),
             *(F.sum(F.when(within, F.col("count")).otherwise(0)).alias(name) for name, within in periods.items()),
         )
         .where("is_known")
+        .join(exposure, "weekday", "left")
         .withColumn("traffic_hour", traffic_hour("hour_s"))
     )
 
 
-def _without_spikes(grid: DataFrame, history_weeks: int) -> DataFrame:
-    """Trim the `peak` week in `past` unless the same hour of other weeks, or of other days, comes near it."""
-    other_weeks = F.col("past") - F.col("peak")
-    other_days = F.median("past").over(Window.partitionBy(*_LIKE_HOURS)) / history_weeks
-    ceiling = SPIKE_FACTOR * F.greatest(F.try_divide(other_weeks, F.lit(history_weeks - 1)), other_days) + SPIKE_SLACK
-    return grid.withColumn("past", other_weeks + F.least("peak", ceiling))
+def _day_weights(counts: DataFrame) -> DataFrame:
+    """The `weight` of each earlier day with rides, which is 1 in the latest week that has a day on record.
+
+    A day is not on record if it has rides in under a quarter as many hours as the fullest day: those are strays or
+    have wrong clocks. The windows hold one row per day.
+    """
+    all_days = Window.partitionBy(F.lit(0))
+    latest = F.min(F.when(F.col("is_recorded"), F.col("weeks_ago"))).over(all_days)
+    return (
+        counts.groupBy("weeks_ago", "weekday")
+        .agg(F.count_distinct("into_week_s").alias("hours"))
+        .withColumn("is_recorded", 4 * F.col("hours") >= F.max("hours").over(all_days))
+        .withColumn("weight", F.pow(WEEKLY_FADE, F.greatest(F.col("weeks_ago") - latest, F.lit(0))))
+    )
+
+
+def _without_spikes(grid: DataFrame) -> DataFrame:
+    """Trim the `peak` unless the same hour of other weeks, or of other days, comes near it.
+
+    Then `past` is scaled to the same number of `weeks` for all hours.
+    """
+    peak, weight = F.zeroifnull("peak.count"), F.zeroifnull("peak.weight")
+    exposure = F.coalesce("exposure", "weeks")
+    other_weeks = F.greatest(F.col("past") - peak * weight, F.lit(0))
+    other_days = F.median(F.col("past") / exposure).over(Window.partitionBy(*_LIKE_HOURS))
+    ceiling = SPIKE_FACTOR * F.greatest(F.try_divide(other_weeks, exposure - weight), other_days) + SPIKE_SLACK
+    return grid.withColumn("weeks", F.max("exposure").over(Window.partitionBy("zone_id"))).withColumn(
+        "past", (other_weeks + F.least(peak, ceiling) * weight) * F.col("weeks") / exposure
+    )
 
 
 def _with_expected(grid: DataFrame) -> DataFrame:
