@@ -30,6 +30,9 @@ SHARE_SECS, SHARE_CELLS = 600, 2
 
 FEW_DEPARTURES = 8
 
+# Comparing so many pairs costs about as much as shuffling one row.
+_PAIRS_PER_ROW = 500
+
 _TILE_CELLS = 8
 _TILES_PER_AXIS = (ROWS + SHARE_CELLS) // _TILE_CELLS + 1
 
@@ -62,7 +65,8 @@ def sharing_partners(rides: DataFrame, few: int = FEW_DEPARTURES) -> DataFrame:
 def _with_departures_nearby(homes: DataFrame, departures: DataFrame) -> DataFrame:
     """Join each route and hour with the departures on nearby routes in or around that hour, as `their_...`.
 
-    They meet in a bucket: an hour and a tile of eight cells along each of the route's four axes.
+    They meet in a bucket: an hour and a tile of eight cells along each of the route's four axes. A bucket is
+    salted by the number of pairs that it has to compare, which the sizes of its two sides do not show.
     """
 
     def axes(prefix: str) -> list[Column]:
@@ -78,7 +82,10 @@ def _with_departures_nearby(homes: DataFrame, departures: DataFrame) -> DataFram
         homes = homes.withColumn("bucket", F.explode(F.sequence(first, last)))
         theirs = theirs.withColumn("bucket", coarser + quotient(their, _TILE_CELLS))
         near.append(F.abs(own - their) <= SHARE_CELLS)
-    return homes.join(theirs, "bucket").where(reduce(and_, near))
+    sides = homes.select("bucket", F.lit(1).alias("is_home")).union(theirs.select("bucket", F.lit(0)))
+    weight = F.sum(1 - F.col("is_home")) * F.greatest(F.sum("is_home") / _PAIRS_PER_ROW, F.lit(1))
+    sizes = sides.groupBy("bucket").agg(F.ceil(weight).alias("count"))
+    return salted_join(theirs, homes, ["bucket"], sizes).where(reduce(and_, near))
 
 
 def _compare_directly(homes: DataFrame, departures: DataFrame) -> DataFrame:
