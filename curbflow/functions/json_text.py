@@ -4,6 +4,8 @@ Spark's JSON functions accept single quotes and `NaN`, ignore whatever follows t
 do not tell `"4.5"` from `4.5` when asked for text. These expressions close those gaps.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -16,8 +18,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 # A message is parsed as the first of two array elements. The parser reaches the second, which has
-# this key, only if nothing follows the message's own end.
-_END_KEY = "end_of_message_7f3a9c"
+# this key, only if nothing follows the message's own end. It is drawn per run, so no sender can forge it.
+_END_KEY = f"end_{secrets.token_hex(8)}"
 _END_FIELD = StructField(_END_KEY, BooleanType())
 _END_ELEMENT = f',{{"{_END_KEY}":true}}]'
 
