@@ -1,8 +1,8 @@
 -- For micro-batches in which no ride is late. The watermark starts at the epoch.
 WITH events AS (
-    SELECT *, least(dropoff_at, arrived_at) AS event_time
+    SELECT *, dropoff_at AS event_time
     FROM located_rides
-    WHERE dropoff_s + dropoff_cell IS NOT NULL
+    WHERE dropoff_at <= arrived_at AND dropoff_cell IS NOT NULL
         AND trip_time_in_secs >= 60 AND trip_distance > 0 AND trip_distance <= 100
 ), quarters AS (
     SELECT dropoff_cell % 250 // 25 + 10 * (dropoff_cell // 6250) AS zone_id,

@@ -16,11 +16,17 @@ from curbflow.streaming.job import AppendJob
 def with_event_time(rides: DataFrame, allowed_delay: str) -> DataFrame:
     """The rides with a valid drop-off time, which becomes their watermarked `event_time`.
 
-    A ride cannot end after it was reported, so its event time is at most its arrival. Otherwise one
-    meter with a fast clock would close the windows of all the others.
+    A ride cannot end after it was reported. One that claims to is left out and counted as `ended_after_arrival`;
+    otherwise one meter with a fast clock would close the windows of all the others.
     """
-    event_time = F.least(F.timestamp_seconds("dropoff_s"), "arrived_at")
-    return timed(rides, "dropoff").withColumn("event_time", event_time).withWatermark("event_time", allowed_delay)
+    is_impossible = F.col("event_time") > F.col("arrived_at")
+    return (
+        timed(rides, "dropoff")
+        .withColumn("event_time", F.timestamp_seconds("dropoff_s"))
+        .observe("event_times", F.count_if(is_impossible).alias("ended_after_arrival"))
+        .where(~is_impossible)
+        .withWatermark("event_time", allowed_delay)
+    )
 
 
 class WatermarkedJob(AppendJob):
