@@ -1,38 +1,47 @@
-"""The command line: list the jobs, run one, or start the enrichment service."""
+"""The command line: list the jobs, run one, or start a service on topics."""
 
 import argparse
+import hashlib
 import inspect
 import logging
 import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.jobs import GROUPS, JOBS
 from curbflow.session import build_session
 from curbflow.sinks.console import Console
+from curbflow.sinks.records import AsJson
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.csv_lines import read_lines
 from curbflow.sources.topics import open_topic
+from curbflow.streaming.avro_bridge import AvroBridge
 from curbflow.streaming.csv_flow import CsvPublisher
 from curbflow.streaming.enrichment import EchoAndEnrich
 from curbflow.streaming.first_copies import EnrichedConsumer
 from curbflow.streaming.job import TICK, await_all
+from curbflow.streaming.live_sql import COUNT_PER_TAXI, SELECT_ALL, LiveQueries
 
-_TOPIC_HELP = "kafka://host:port/name, or a folder"
+_LOG_HELP = "kafka://host:port/name, or a folder"
+_TOPIC_HELP = f"{_LOG_HELP}, or jsonl:FOLDER for plain JSON-lines files"
+
+_NAMED_STATEMENTS = {"all": SELECT_ALL, "count": COUNT_PER_TAXI}
 
 # Arguments of `run` that are handed on to the jobs which take them.
 _JOB_OPTIONS = {
     "folder": {"help": "where the job keeps its tables and progress; without it they last for this run only"},
     "statement": {"help": "SQL on the table TaxiRides"},
-    "key": {"nargs": "+", "help": "the grouping columns of a streaming statement"},
-    "moment": {"type": datetime.fromisoformat, "help": "the processing time of a backfill, in UTC"},
+    "moment": {"type": datetime.fromisoformat, "help": "the processing time of a backfill, in UTC; by default now"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the arrival dates to backfill"},
     "loads": {"type": date.fromisoformat, "nargs": "+", "help": "the arrival dates to load"},
     "trained_until": {"type": datetime.fromisoformat, "help": "models learn from rides before this UTC time"},
     "allowed_delay": {"help": "how long a window waits for late rides, such as '5 minutes'"},
+    "longest_wait_secs": {"type": int, "help": "a driver without a fare for longer has stopped looking"},
+    "longest_ride_secs": {"type": int, "help": "longer rides are left out of a driver's hours, and counted"},
     "strict": {"action": "store_const", "const": True, "help": "fail on bad input instead of quarantining it"},
 }
 
@@ -59,12 +68,24 @@ def build_parser() -> argparse.ArgumentParser:
     enrich.add_argument("enriched_topic", help=_TOPIC_HELP)
     enrich.add_argument("--echo-topic", help="echo to this topic instead of the console")
     enrich.add_argument("--print-enriched", action="store_true", help="also print the enriched records")
-    enrich.add_argument("--rows-shown", type=int, default=Console.rows_shown, help="printed rows per micro-batch")
+    enrich.add_argument("--start", choices=["latest", "earliest"], default="latest", help="by default %(default)s")
 
     consume = commands.add_parser("consume", help="store the enriched topic as typed rows")
-    consume.add_argument("enriched_topic", help=_TOPIC_HELP)
+    consume.add_argument("enriched_topic", type=_log_address, help=_LOG_HELP)
+
+    bridge = commands.add_parser("bridge", help="publish a topic of typed Avro rides to the raw topic")
+    bridge.add_argument("avro_topic", type=_log_address, help=_LOG_HELP)
+    bridge.add_argument("raw_topic", help=_TOPIC_HELP)
 
-    for service in (publish, enrich, consume):
+    query = commands.add_parser("query", help="run a statement live on the raw topic, with its retractions")
+    query.add_argument("raw_topic", help=_TOPIC_HELP)
+    query.add_argument("statement", help="'all', 'count' for the count per taxi, or SQL on the table TaxiRides")
+    query.add_argument("--sink", help=f"publish the changes here instead of printing them: {_TOPIC_HELP}")
+    query.add_argument("--start", choices=["latest", "earliest"], default="latest", help="by default %(default)s")
+
+    services = {publish: _publish, enrich: _enrich, consume: _consume, bridge: _bridge, query: _query}
+    for service, start in services.items():
+        service.set_defaults(start_service=start)
         service.add_argument("--folder", required=True, help="where progress and quarantined input are kept")
         service.add_argument("--drain", action="store_true", help="stop when no input is left")
         service.add_argument("--tick", default=TICK, help="the time between micro-batches; by default %(default)s")
@@ -84,7 +105,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             options = _job_options(parser, given)
             _run(spark or build_session(given.master), given, options)
         else:
-            _serve(spark or build_session(given.master), given)
+            tick = None if given.drain else given.tick
+            await_all(given.start_service(spark or build_session(given.master), given, tick))
     except PySparkException as error:
         raise SystemExit(f"{parser.prog}: {_root_cause(error)}") from error
 
@@ -97,9 +119,16 @@ def _root_cause(error: PySparkException) -> str:
 
 def _job_options(parser: argparse.ArgumentParser, given: argparse.Namespace) -> dict:
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(given, name)) is not None}
-    if unknown := sorted(set(options) - set(inspect.signature(JOBS[given.job]).parameters)):
+    taken = inspect.signature(JOBS[given.job]).parameters
+    if unknown := sorted(set(options) - set(taken)):
         parser.error(f"{given.job} does not take: {', '.join(unknown)}")
-    return options
+    return {"moment": datetime.now(UTC), **options} if "moment" in taken else options
+
+
+def _log_address(address: str) -> str:
+    if address.startswith("jsonl:"):
+        raise argparse.ArgumentTypeError("this command needs a log with offsets, which text files are not")
+    return address
 
 
 def _run(spark: SparkSession, given: argparse.Namespace, options: dict) -> None:
@@ -117,21 +146,35 @@ def describe_jobs() -> str:
     return "\n".join(lines)
 
 
-def _serve(spark: SparkSession, given: argparse.Namespace) -> None:
-    tick = None if given.drain else given.tick
-    if given.command == "publish":
-        publisher = CsvPublisher(spark, given.folder, open_topic(spark, given.raw_topic))
-        queries = [publisher.start(read_lines(spark, given.csv_folder, streaming=True), tick=tick)]
-    elif given.command == "enrich":
-        console = Console(given.rows_shown)
-        queries = EchoAndEnrich(
-            open_topic(spark, given.raw_topic).create(),
-            given.folder,
-            echo_sinks=[open_topic(spark, given.echo_topic).create() if given.echo_topic else console],
-            enriched_topic=open_topic(spark, given.enriched_topic),
-            enriched_sinks=[console] if given.print_enriched else [],
-        ).start(tick)
-    else:
-        messages = open_topic(spark, given.enriched_topic).create().stream()
-        queries = [EnrichedConsumer(spark, given.folder).start(messages, tick=tick)]
-    await_all(queries)
+def _publish(spark: SparkSession, given: argparse.Namespace, tick: str | None) -> list[StreamingQuery]:
+    publisher = CsvPublisher(spark, given.folder, open_topic(spark, given.raw_topic))
+    return [publisher.start(read_lines(spark, given.csv_folder, streaming=True), tick=tick)]
+
+
+def _enrich(spark: SparkSession, given: argparse.Namespace, tick: str | None) -> list[StreamingQuery]:
+    return EchoAndEnrich(
+        open_topic(spark, given.raw_topic).create(),
+        given.folder,
+        echo_sinks=[open_topic(spark, given.echo_topic).create() if given.echo_topic else Console()],
+        enriched_topic=open_topic(spark, given.enriched_topic),
+        enriched_sinks=[Console()] if given.print_enriched else [],
+    ).start(tick, given.start)
+
+
+def _consume(spark: SparkSession, given: argparse.Namespace, tick: str | None) -> list[StreamingQuery]:
+    messages = open_topic(spark, given.enriched_topic).create().stream()
+    return [EnrichedConsumer(spark, given.folder).start(messages, tick=tick)]
+
+
+def _bridge(spark: SparkSession, given: argparse.Namespace, tick: str | None) -> list[StreamingQuery]:
+    messages = open_topic(spark, given.avro_topic, "binary").create().stream()
+    return [AvroBridge(spark, given.folder, open_topic(spark, given.raw_topic)).start(messages, tick=tick)]
+
+
+def _query(spark: SparkSession, given: argparse.Namespace, tick: str | None) -> list[StreamingQuery]:
+    """Progress is kept per statement, so another one can be run with the same folder."""
+    statement = _NAMED_STATEMENTS.get(given.statement, given.statement)
+    name = hashlib.sha256(statement.encode()).hexdigest()[:12]
+    sink = AsJson(open_topic(spark, given.sink).create()) if given.sink else Console()
+    source = open_topic(spark, given.raw_topic).create()
+    return LiveQueries(source, {name: statement}, given.folder, given.start, [sink]).start(tick)

@@ -1,10 +1,12 @@
 """Folder operations on whatever file system a path names, through Spark's Hadoop client."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage, which need not exist yet."""
+    """A folder or small file on shared storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -34,6 +36,15 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._location)
 
+    def read_text(self) -> str:
+        with closing(self._system.open(self._location)) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a file, which must be new."""
+        with closing(self._system.create(self._location, False)) as file:
+            file.write(bytearray(text.encode()))
+
     def rename(self, target: "Folder") -> None:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from curbflow.models import card_payment, demand, destinations, stands, tariff, trip_time, unusual_rides
 from curbflow.plans import (
     areas,
+    avro,
     daily_loads,
     dashboards,
     dispatch,
@@ -19,6 +20,7 @@ from curbflow.plans import (
     feeds,
     lateness,
     networks,
+    partitions,
     quality,
     release,
     repairs,
@@ -26,16 +28,20 @@ from curbflow.plans import (
     routes,
     sharing,
     taxis,
+    territories,
     unified,
 )
 from curbflow.streaming import (
     activity,
     aggregates,
+    avro_bridge,
     csv_flow,
     enrichment,
     first_copies,
     in_order,
     intake,
+    live_sql,
+    offsets,
     overcharging,
     payments,
     rest_breaks,
@@ -46,8 +52,13 @@ from curbflow.streaming import (
 
 Job = Callable[..., DataFrame]
 
-# These read a folder of CSV files; all others read a folder of tables.
-CSV_JOBS: list[Job] = [feeds.load_csv_rides, csv_flow.publish_csv_as_json, csv_flow.run_csv_flow]
+# These read a folder of CSV or JSON-lines files; all others read a folder of tables.
+TEXT_FILE_JOBS: list[Job] = [
+    feeds.load_csv_rides,
+    csv_flow.publish_csv_as_json,
+    csv_flow.run_csv_flow,
+    enrichment.enrich_json_line_files,
+]
 
 GROUPS: dict[str, list[Job]] = {
     "Enrichment": [
@@ -59,10 +70,10 @@ GROUPS: dict[str, list[Job]] = {
         rides.extract_city_rides,
         rides.format_ride_text,
         rides.sql_over_rides,
-        aggregates.sql_over_ride_stream,
+        live_sql.sql_over_ride_stream,
         enrichment.publish_sql_stream,
     ],
-    "CSV files": CSV_JOBS,
+    "Text files": TEXT_FILE_JOBS,
     "Intake": [
         intake.echo_raw_stream,
         intake.select_all_rides_stream,
@@ -70,6 +81,10 @@ GROUPS: dict[str, list[Job]] = {
         intake.filter_envelopes_with_value,
         first_copies.rides_from_line_stream,
         feeds.decode_avro_rides,
+        avro.decode_text_avro_rides,
+        avro_bridge.bridge_avro_to_json_stream,
+        avro.publish_rides_as_avro,
+        partitions.merge_topic_partitions,
         feeds.type_string_records,
         payments.match_compact_to_raw_stream,
     ],
@@ -91,6 +106,7 @@ GROUPS: dict[str, list[Job]] = {
         lateness.ingest_lag_by_hour,
         lateness.allowed_delay_tradeoff,
         feeds.reconcile_csv_with_topic,
+        offsets.audit_offsets_stream,
         repairs.repair_missing_pickups,
         repairs.repair_meter_slips,
         repairs.salvage_drifted_rides,
@@ -131,6 +147,7 @@ GROUPS: dict[str, list[Job]] = {
         taxis.overlapping_rides,
         taxis.rides_in_progress,
         taxis.taxi_daily_utilisation,
+        territories.taxi_territories,
         earnings.wait_for_next_fare,
         earnings.rank_driver_takings,
         networks.driver_taxi_pools,

@@ -1,47 +1,90 @@
 """Keeping a table current from daily loads. A load is all that arrived on one UTC date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 from datetime import date
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import utc_date
 from curbflow.sinks.tables import Table
 
-_LABEL = "load-"
-
 
 def arrival_date() -> Column:
     """The load that a delivery belongs to."""
     return utc_date(F.unix_seconds("arrived_at"))
 
 
-def arrived_on(dates: Sequence[date]) -> Column:
-    """A filter for the deliveries of some loads. Its range of times lets a scan skip other files."""
-    if not dates:
-        return F.lit(False)
-    first, last = F.lit(f"{min(dates)}T00:00:00Z"), F.lit(f"{max(dates)}T23:59:59.999999Z")
-    return F.col("arrived_at").between(first.cast("timestamp"), last.cast("timestamp")) & arrival_date().isin(*dates)
+def arrived_on(dates: Collection[date]) -> Column:
+    """A filter for the deliveries of some loads, as ranges of `arrived_at` that let a scan skip other files."""
+    numbered = groupby(enumerate(sorted(set(dates))), lambda pair: pair[1].toordinal() - pair[0])
+    runs = [[day for _, day in run] for _, run in numbered]
+    ranges = (
+        f"arrived_at >= TIMESTAMP'{run[0]}T00:00:00Z' AND arrived_at <= TIMESTAMP'{run[-1]}T23:59:59.999999Z'"
+        for run in runs
+    )
+    return F.expr(" OR ".join(ranges) or "false")
 
 
-def applied_loads(table: Table) -> list[date]:
-    """The loads merged into a table so far, in the order in which they were applied."""
-    return [date.fromisoformat(label.removeprefix(_LABEL)) for label in table.labels() if label.startswith(_LABEL)]
+class LoadedTable:
+    """A table, divided by the DATE column `by_day`, that `merge` makes from what each load contributes.
 
+    Contributions are stored per load, and the table records how many rows each load had. A load that is new or
+    has grown is read whole and replaces its contribution, and only the days that it touches are merged again.
+    """
 
-def pending_deliveries(deliveries: DataFrame, table: Table, loads: Sequence[date] | None = None) -> DataFrame:
-    """Add `load_date`, and keep the loads, among all or those given, that the table does not have yet."""
-    if loads is not None:
-        deliveries = deliveries.where(arrived_on(loads))
-    return deliveries.withColumn("load_date", arrival_date()).where(~F.col("load_date").isin(applied_loads(table)))
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, by_day: str, merge: Callable[[DataFrame], DataFrame]
+    ):
+        self.table, self.merge = Table(spark, path, schema, by_day), merge
+        self.contributions = Table(spark, f"{path}_by_load", f"{schema}, load_date date", "load_date", sort_by=by_day)
 
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-def apply_loads(table: Table, changes: DataFrame) -> None:
-    """Merge `changes` into a table that has a `merge` function, one `load_date` after another.
+    def applied_loads(self) -> dict[date, int]:
+        """The number of rows in each load that has been merged, in the order in which they first were."""
+        return {date.fromisoformat(day): load["rows"] for day, load in self._record().items()}
 
-    Each load takes effect in a commit of its own, which also records it as applied. The days that the
-    loads touched are rewritten afterwards, so catching up on many loads rewrites each day only once.
-    """
-    table.append_each(changes, "load_date", _LABEL)
-    table.compact()
+    def pending_loads(self, deliveries: DataFrame, loads: Collection[date] | None = None) -> dict[date, int]:
+        """The loads, among all or those given, that are new or have grown, with their numbers of rows.
+
+        Loads before the latest applied one are not read, unless the files' own row counts show that they changed.
+        """
+        applied = self.applied_loads()
+        if loads is not None:
+            sizes = _sizes(deliveries.where(arrived_on(loads)))
+        else:
+            settled = sorted(applied)[:-1]
+            sizes = _sizes(deliveries.where(~arrived_on(settled)))
+            if settled and deliveries.count() != sum(sizes.values()) + sum(map(applied.get, settled)):
+                sizes = _sizes(deliveries)
+        return {day: rows for day, rows in sorted(sizes.items()) if rows > applied.get(day, 0)}
+
+    def apply(self, pending: dict[date, int], contributions: DataFrame) -> None:
+        """Merge the pending loads' contributions, each row with its `load_date`. A repeat after a stop is harmless."""
+        if not pending:
+            return
+        by_day = self.table.by_day
+        self.contributions.replace(contributions, days=pending)
+        days_of = dict(self.contributions.read(pending).groupBy("load_date").agg(F.collect_set(by_day)).collect())
+        touched = {str(day) for days in days_of.values() for day in days}
+        record = self._record() | {
+            str(load): {"rows": rows, "days": sorted(map(str, days_of.get(load, [])))} for load, rows in pending.items()
+        }
+        involved = [date.fromisoformat(day) for day, load in record.items() if touched.intersection(load["days"])]
+        parts = self.contributions.read(involved).where(F.col(by_day).isin([*map(date.fromisoformat, touched)]))
+        self.table.replace(self.merge(parts), loads=record)
+
+    def _record(self) -> dict[str, dict]:
+        return self.table.notes().get("loads", {})
+
+
+def of_loads(deliveries: DataFrame, loads: Collection[date]) -> DataFrame:
+    """The deliveries of some loads, with their `load_date`."""
+    return deliveries.where(arrived_on(loads)).withColumn("load_date", arrival_date())
+
+
+def _sizes(deliveries: DataFrame) -> dict[date, int]:
+    return dict(deliveries.groupBy(arrival_date()).count().collect())

@@ -1,8 +1,7 @@
 """Tables kept current from daily loads.
 
-Given the same `folder`, each job carries on where it stopped: loads already applied are skipped, and
-the order in which the others come makes no difference. A load is applied only once, so name the
-complete ones in `loads` if the input also holds a day that is still arriving.
+Given the same `folder`, each job carries on where it stopped: loads already applied are skipped unless
+they have grown since, and the order in which loads come makes no difference.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.numbers import finite
 from curbflow.functions.times import is_valid_time, utc_date
-from curbflow.operators.loads import apply_loads, pending_deliveries
+from curbflow.operators.loads import LoadedTable, of_loads
 from curbflow.operators.rides import timed
 from curbflow.schemas import RIDE, RIDE_COLUMNS, column_ddl
 from curbflow.scratch import job_folder
@@ -61,16 +60,17 @@ def merge_ride_corrections(
     All versions of a ride share a pick-up date, so a load only has to look at the dates it brings.
     """
     folder = job_folder(spark, folder)
-    path = f"{folder}/current_rides"
-    table = Table(spark, path, CURRENT_RIDES, by_day="pickup_date", merge=latest_deliveries, in_time_order=True)
+    table = LoadedTable(spark, f"{folder}/current_rides", CURRENT_RIDES, "pickup_date", latest_deliveries)
     quarantine = Table(spark, f"{folder}/quarantine", f"{TABLES['taxi_rides']}, load_date date", by_day="load_date")
 
-    deliveries = pending_deliveries(read_rides(spark, data_dir), table, loads)
+    rides = read_rides(spark, data_dir)
+    pending = table.pending_loads(rides, loads)
+    deliveries = of_loads(rides, pending)
     has_ids = F.col("medallion").isNotNull() & F.col("licenseid").isNotNull()
     quarantine.replace(deliveries.where(~(has_ids & is_valid_time("pickuptime"))))
 
     keyed = timed(deliveries.where(has_ids), "pickup")
-    apply_loads(table, keyed.withColumns({"pickup_date": utc_date("pickup_s"), "deliveries": F.lit(1)}))
+    table.apply(pending, keyed.withColumns({"pickup_date": utc_date("pickup_s"), "deliveries": F.lit(1)}))
     return table.read().drop("pickup_date")
 
 
@@ -79,6 +79,7 @@ def refresh_daily_taxi_totals(
 ) -> DataFrame:
     """Keep the table `daily_totals` of rides and takings per taxi and day; late rides restate their day."""
     path = f"{job_folder(spark, folder)}/daily_totals"
-    table = Table(spark, path, DAILY_TOTALS, by_day="dropoff_date", merge=add_totals)
-    apply_loads(table, totals_per_load(pending_deliveries(read_rides(spark, data_dir), table, loads)))
+    table, rides = LoadedTable(spark, path, DAILY_TOTALS, "dropoff_date", add_totals), read_rides(spark, data_dir)
+    pending = table.pending_loads(rides, loads)
+    table.apply(pending, totals_per_load(of_loads(rides, pending)))
     return table.read()

@@ -10,10 +10,9 @@ from curbflow.functions.columns import quotient
 from curbflow.functions.geo import BOX_CELLS
 from curbflow.functions.numbers import is_finite
 from curbflow.functions.times import utc_date
-from curbflow.operators.loads import apply_loads, pending_deliveries
+from curbflow.operators.loads import LoadedTable, of_loads
 from curbflow.operators.rides import placed, timed
 from curbflow.scratch import job_folder
-from curbflow.sinks.tables import Table
 from curbflow.sources.tables import read_rides
 
 # 2**13 entries give a standard error of about 1.1% in both kinds of distinct-count sketch.
@@ -85,8 +84,8 @@ class DailyDrivers:
     """One stored HyperLogLog sketch of the active drivers per drop-off date. Questions need no rides."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        schema = "dropoff_date date, rides bigint, sketch binary"
-        self.summaries = Table(spark, f"{job_folder(spark, folder)}/daily_drivers", schema, merge=self._merge)
+        path, schema = f"{job_folder(spark, folder)}/daily_drivers", "dropoff_date date, rides bigint, sketch binary"
+        self.summaries = LoadedTable(spark, path, schema, "dropoff_date", self._merge)
 
     @staticmethod
     def _merge(summaries: DataFrame) -> DataFrame:
@@ -94,14 +93,15 @@ class DailyDrivers:
         return by_date.agg(F.sum("rides").alias("rides"), F.hll_union_agg("sketch").alias("sketch"))
 
     def add(self, rides: DataFrame, loads: Sequence[date] | None = None) -> None:
-        """Fold in the daily loads, among all or those given, that have not been added yet."""
+        """Fold in the daily loads, among all or those given, that are new or have grown."""
+        pending = self.summaries.pending_loads(rides, loads)
         fresh = (
-            timed(pending_deliveries(rides, self.summaries, loads), "dropoff")
+            timed(of_loads(rides, pending), "dropoff")
             .where("licenseid IS NOT NULL")
             .groupBy("load_date", utc_date("dropoff_s").alias("dropoff_date"))
             .agg(F.count("*").alias("rides"), F.hll_sketch_agg(_hashed("licenseid"), SKETCH_BITS).alias("sketch"))
         )
-        apply_loads(self.summaries, fresh)
+        self.summaries.apply(pending, fresh)
 
     def between(self, first: date, last: date) -> int:
         """The estimated number of drivers active from the first date to the last, inclusive."""

@@ -1,9 +1,9 @@
 """What a streaming job expects of a sink, and the simplest one."""
 
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class Sink(Protocol):
@@ -12,12 +12,10 @@ class Sink(Protocol):
     def append(self, rows: DataFrame, label: str) -> object: ...
 
 
-@dataclass(frozen=True)
 class Console:
-    """Prints the first rows of every micro-batch, like Spark's console sink."""
-
-    rows_shown: int = 20
+    """Prints every row, with its values between bars. It fetches one partition of a micro-batch at a time."""
 
     def append(self, rows: DataFrame, label: str) -> None:
-        print(f"Batch {label}")
-        rows.show(self.rows_shown, truncate=False)
+        values = (F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("null")) for name in rows.columns)
+        for (line,) in rows.select(F.concat_ws(" | ", *values)).toLocalIterator():
+            print(f"| {line} |")

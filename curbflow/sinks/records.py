@@ -1,11 +1,14 @@
 """Rows to the JSON records that topics carry."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.sinks.console import Sink
+
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -34,3 +37,13 @@ def bind(rows: DataFrame, columns: Sequence[Column], schema: StructType) -> list
 def json_record(rows: DataFrame, columns: Sequence[Column], schema: StructType) -> Column:
     """The columns as one JSON object with the schema's keys, nulls written out."""
     return F.to_json(F.struct(*bind(rows, columns, schema)), JSON_OPTIONS)
+
+
+@dataclass(frozen=True)
+class AsJson:
+    """A sink that hands each row to a topic as one JSON object."""
+
+    topic: Sink
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        self.topic.append(rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("payload")), label)

@@ -1,203 +1,232 @@
-"""The tables that jobs write: plain Parquet or JSON files, optionally divided by day.
-
-Every write has a label, and one whose label is already there is skipped. Nothing is ever deleted:
-`superseded` lists what the table's owner may expire once no reader needs it.
-"""
+"""The tables that jobs write. Each write has a label, and a replayed micro-batch finds its own and is skipped."""
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.folders import Folder
 from curbflow.operators.joins import having_key, lacking_key
-from curbflow.sinks.commits import Commits, Day, day_folder, day_folders
+from curbflow.sinks.manifest import Manifest
 from curbflow.sinks.records import JSON_OPTIONS
 
-# A table that its job reads back in every micro-batch is compacted when a day has this many pieces.
-MOST_PIECES = 32
+# So many pieces of one tier merge into one of the next, so a row is rewritten once per such factor of appends.
+MOST_PIECES = 16
 
+_REMEMBERED_LABELS = 4
+_WHOLE_DAY = -1
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-class Table:
-    """Rows of a declared schema, optionally divided by the DATE column `by_day`.
+# A table that is not divided by day has the single day None.
+Day = date | None
 
-    With `merge`, appended rows are changes, and this function folds a day's rows and changes into its
-    current rows. It is applied when reading, and for good by `compact`.
 
-    Rows are shuffled by day before they are written, unless `in_time_order` says that each task holds
-    few days anyway, as when reading a log.
-    """
+class AppendOnlyTable:
+    """A plain folder of files that any program can read. A write appears at once, by renaming its own folder."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        by_day: str | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        file_format: str = "parquet",
-        self_compacting: bool = False,
-        in_time_order: bool = False,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
-        self.columns = self.schema.fieldNames()
-        self.by_day = by_day
-        self.merge = merge
-        self.file_format = file_format
-        self.self_compacting = self_compacting
-        self.in_time_order = in_time_order
-        self._options = JSON_OPTIONS if file_format == "json" else {}
-        self._commits = Commits(spark, self.path, by_day)
-
-    def labels(self) -> Collection[str]:
-        """The labels of all writes so far, oldest first."""
-        return self._commits.refresh().written.keys()
-
-    def days(self, label: str | None = None) -> set[Day]:
-        """The days that have been written, in all or by one write."""
-        commits = self._commits.refresh()
-        return set(commits.written[label] if label else commits.pieces)
-
-    def uncompacted_days(self) -> set[Day]:
-        """The days that have been appended to since they were last written whole."""
-        return set(self._commits.refresh().appended_days)
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+        self.spark, self.path, self.schema, self.file_format = spark, path, StructType.fromDDL(schema), file_format
 
-    def superseded(self) -> list[str]:
-        """The folders that later writes have replaced. Expire their files, but keep the folders."""
-        written = {folder for folders in self._commits.refresh().written.values() for folder in folders.values()}
-        return sorted(written.difference(self._folders()))
+    def create(self) -> "AppendOnlyTable":
+        Folder(self.spark, self.path).create()
+        return self
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current rows, of all days or of those given."""
-        rows = self._scan(self._folders(days)).select(*self.columns)
-        return self.merge(rows).select(*self.columns) if self.merge and self.uncompacted_days() else rows
+    def has_written(self, label: str) -> bool:
+        return self._folder(label).exists()
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        if not self.has_written(label):
+            pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
+            _conformed(rows, self.schema).write.save(pending, self.file_format)
+            Folder(self.spark, pending).rename(self._folder(label))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self.create().path, self.file_format, self.schema, recursiveFileLookup=True)
 
     def read_written(self, label: str) -> DataFrame:
-        """The rows of one write."""
-        return self._scan(list(self._commits.refresh().written[label].values())).select(*self.columns)
+        return self.spark.read.load(self._folder(label).path, self.file_format, self.schema)
 
     def stream(self) -> DataFrame:
-        """The rows of an undivided table that is only appended to. Each micro-batch takes all new writes."""
-        Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.format(self.file_format).options(**self._options).schema(self.schema)
-        return reader.load(self.path, recursiveFileLookup=True)
+        """Each micro-batch takes all new writes."""
+        return self.spark.readStream.load(self.create().path, self.file_format, self.schema, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows, unless a write with this label has been made."""
-        if label in self.labels():
-            return
-        self._commits.commit(self._stage(rows), "append", label)
-        if self.self_compacting:
-            self.compact([day for day in self.days(label) if len(self._commits.pieces[day]) >= MOST_PIECES])
-
-    def append_each(self, rows: DataFrame, date_column: str, label_prefix: str) -> None:
-        """Append the rows of each value of an extra DATE column in turn, labelled with it, from a single pass."""
-        for day, folder in day_folders(self.spark, self._stage(rows, date_column), date_column).items():
-            if (label := f"{label_prefix}{day}") not in self.labels():
-                self._commits.commit(folder, "append", label)
-
-    def replace(self, rows: DataFrame, label: str | None = None, days: Collection[Day] = ()) -> None:
-        """Replace the whole of an undivided table, or else the days in `rows` and any others named."""
-        if label not in self.labels():
-            self._commit_in_place_of(days, self._stage(rows), label or uuid.uuid4().hex)
+    def _folder(self, label: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/batch={label}")
 
-    def compact(self, days: Collection[Day] | None = None) -> None:
-        """Rewrite the given days, or else all uncompacted ones, as few large files.
 
-        Where no rows are merged, the new files take effect only if they hold as many as the old ones.
-        """
-        days = self.uncompacted_days() if days is None else days
-        if not days:
-            return
-        rows = self.read(days)
-        staged = self._stage(rows, compacting=True)
-        if not self.merge and (before := rows.count()) != (after := self._reader().load(staged).count()):
-            raise RuntimeError(f"compacting {self.path} turned {before} rows into {after}")
-        self._commit_in_place_of(days, staged, f"compact-{uuid.uuid4().hex}")
+class _Piece(NamedTuple):
+    folder: str
+    tier: int
+
+    @property
+    def day(self) -> Day:
+        value = self.folder.partition("/")[2].partition("=")[2]
+        return None if value in ("", _NULL_DAY) else date.fromisoformat(value)
+
+
+@dataclass(eq=False)
+class Table:
+    """Rows that a job reads back or replaces, optionally divided by the DATE column `by_day`.
+
+    A manifest names the current folders and holds the job's `notes`, which change together with the rows. Files are
+    sorted by `sort_by`, so that filters on it skip most of them. `merge` may shrink rows when their pieces merge.
+    Rows are shuffled by day before they are written, unless they are `in_time_order` anyway.
+    """
+
+    spark: SparkSession
+    path: str
+    ddl: str
+    by_day: str | None = None
+    sort_by: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    file_format: str = "parquet"
+    in_time_order: bool = False
 
-    def _commit_in_place_of(self, days: Collection[Day], staged: str, label: str) -> None:
-        """A day that is left without rows gets an empty folder, which supersedes its old ones."""
-        if self.by_day:
-            for day in set(days).difference(day_folders(self.spark, staged, self.by_day)):
-                Folder(self.spark, day_folder(staged, self.by_day, day)).create()
-        self._commits.commit(staged, "replace", label)
+    def __post_init__(self):
+        self.schema, self._manifest = StructType.fromDDL(self.ddl), Manifest(self.spark, self.path)
+        self._options = JSON_OPTIONS if self.file_format == "json" else {}
 
-    def _folders(self, days: Collection[Day] | None = None) -> list[str]:
-        pieces = self._commits.refresh().pieces
-        return [folder for day in (pieces if days is None else set(days)) for folder in pieces.get(day, [])]
+    def notes(self) -> dict:
+        return self._manifest.read().get("notes", {})
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).options(**self._options).schema(self.schema)
+    def has_written(self, label: str | None) -> bool:
+        return label in self._manifest.read().get("labels", {})
+
+    def days(self) -> set[Day]:
+        return {piece.day for piece in self._pieces()}
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of the table. Nothing is deleted, but their owner may expire them."""
+        commits = [name for name in Folder(self.spark, self.path).names() if name.startswith("commit=")]
+        written = {folder for commit in commits for folder in self._folders_of(commit)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - {piece.folder for piece in self._pieces()})]
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        return self._scan([piece.folder for piece in self._pieces() if days is None or piece.day in days])
+
+    def read_written(self, label: str) -> DataFrame:
+        """The rows of one of the latest writes."""
+        return self._scan(self._manifest.read()["labels"][label])
+
+    def append(self, rows: DataFrame, label: str, **notes) -> None:
+        if not self.has_written(label):
+            self._commit([], self._write(rows), 0, label, notes)
+        tier = 0
+        while due := self._due_for_merging(tier):
+            tier += 1
+            self._merge_pieces(due, tier)
+
+    def replace(self, rows: DataFrame, label: str | None = None, days: Collection[Day] = (), **notes) -> None:
+        """Replace the whole of an undivided table, or else the days in `rows` and any others named."""
+        if not self.has_written(label):
+            folders = self._write(rows)
+            days = {*days, *(_Piece(folder, _WHOLE_DAY).day for folder in folders)}
+            self._commit([piece for piece in self._pieces() if piece.day in days], folders, _WHOLE_DAY, label, notes)
+
+    def compact(self) -> None:
+        """Rewrite each day that has been appended to as few large files."""
+        if days := {piece.day for piece in self._pieces() if piece.tier != _WHOLE_DAY}:
+            self._merge_pieces([piece for piece in self._pieces() if piece.day in days], _WHOLE_DAY)
+
+    def _pieces(self) -> list[_Piece]:
+        return [_Piece(*piece) for piece in self._manifest.read().get("pieces", [])]
+
+    def _due_for_merging(self, tier: int) -> list[_Piece]:
+        peers = [piece for piece in self._pieces() if piece.tier == tier]
+        per_day = Counter(piece.day for piece in peers)
+        return [piece for piece in peers if per_day[piece.day] >= MOST_PIECES]
+
+    def _merge_pieces(self, pieces: list[_Piece], tier: int) -> None:
+        rows = self._scan([piece.folder for piece in pieces])
+        folders = self._write(self.merge(rows) if self.merge else rows, merging=True)
+        if not self.merge and (before := rows.count()) != (after := self._scan(folders).count()):
+            raise RuntimeError(f"compacting {self.path} turned {before} rows into {after}")
+        self._commit(pieces, folders, tier, None, {})
+
+    def _commit(self, gone: list[_Piece], folders: list[str], tier: int, label: str | None, notes: dict) -> None:
+        labels = {**self._manifest.read().get("labels", {}), **({label: folders} if label else {})}
+        self._manifest.update(
+            pieces=sorted({*self._pieces(), *(_Piece(folder, tier) for folder in folders)}.difference(gone)),
+            labels=dict(list(labels.items())[-_REMEMBERED_LABELS:]),
+            notes={**self.notes(), **notes},
+        )
+
+    def _write(self, rows: DataFrame, merging: bool = False) -> list[str]:
+        rows, days = _conformed(rows, self.schema), [self.by_day] if self.by_day else []
+        if merging and self.sort_by:
+            rows = rows.repartitionByRange(*days, self.sort_by)
+        elif merging or (days and not self.in_time_order):
+            # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *days)
+        rows = rows.sortWithinPartitions(*days, self.sort_by) if self.sort_by else rows
+        commit = f"commit={self._manifest.version:010d}-{uuid.uuid4().hex[:8]}"
+        rows.write.save(f"{self.path}/{commit}", self.file_format, partitionBy=self.by_day, **self._options)
+        return self._folders_of(commit)
+
+    def _folders_of(self, commit: str) -> list[str]:
+        if not self.by_day:
+            return [commit]
+        return [f"{commit}/{name}" for name in Folder(self.spark, f"{self.path}/{commit}").names() if "=" in name]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows in these folders, each with the name of its `commit`."""
         if not folders:
-            return self.spark.range(0).limit(0).to(self.schema).withColumn("commit", F.lit(""))
-        return self._reader().option("basePath", self.path).load(folders)
-
-    def _stage(self, rows: DataFrame, *outer_columns: str, compacting: bool = False) -> str:
-        """Write rows where readers do not see them yet."""
-        rows = rows.select(*self.schema.names, *outer_columns)
-        rows = rows.to(StructType([*self.schema, *(rows.schema[name] for name in outer_columns)]))
-        divisions = [*outer_columns, self.by_day] if self.by_day else list(outer_columns)
-        if compacting or (divisions and not self.in_time_order):
-            # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *divisions)
-        staged = self._commits.pending_path()
-        rows.write.save(staged, self.file_format, partitionBy=divisions or None, **self._options)
-        return staged
+            return self.spark.range(0).limit(0).select().to(self.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path, **self._options)
+        return _conformed(rows, self.schema)
 
 
 class KeyedTable(Table):
-    """A table with one row per key. Writes hold only the changes; reading takes each key's latest.
+    """One row per key, which must always belong to the same day. Writes hold only changes; the latest counts."""
 
-    In a table divided by day, a key must always belong to the same day.
-    """
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **options):
+        super().__init__(spark, path, f"{schema}, _removed boolean, _version bigint", merge=self._latest, **options)
+        self.key, self.columns = list(key), self.schema.names[:-2]
+
+    def read(
+        self, days: Collection[Day] | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows; with `matching`, only those that share its values of some key columns.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], by_day: str | None = None):
-        super().__init__(spark, path, f"{schema}, _removed boolean", by_day, self._latest, self_compacting=True)
-        self.key = list(key)
-        self.columns.remove("_removed")
-
-    def read(self, days: Collection[Day] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that share its values of some key columns."""
-        versions = self._scan(self._folders(days))
-        if matching is not None:
-            versions = having_key(versions, matching)
-        if any(len(pieces) > 1 for pieces in self._commits.pieces.values()):
-            versions = self._latest(versions)
+        `where` is applied in the scan, so once it is true for a key it must stay so in later versions.
+        """
+        versions = super().read(days) if where is None else super().read(days).where(where)
+        versions = versions if matching is None else having_key(versions, matching)
+        versions = self._latest(versions) if len(self._pieces()) > len(self.days()) else versions
         return versions.where("NOT _removed").select(*self.columns)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, **notes) -> None:
         """Insert rows with new keys and replace those with known ones."""
-        self.append(rows, label)
+        self._append_versions(rows.withColumn("_removed", F.lit(False)), label, notes)
 
-    def exchange(self, old: DataFrame, new: DataFrame, label: str) -> None:
+    def exchange(self, old: DataFrame, new: DataFrame, label: str, **notes) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs."""
-        new = new.select(*self.columns)
-        changed = lacking_key(new, old).withColumn("_removed", F.lit(False))
+        changed = lacking_key(new.select(*self.columns), old).withColumn("_removed", F.lit(False))
         gone = lacking_key(old, new.select(*self.key)).withColumn("_removed", F.lit(True))
-        self.append(changed.unionByName(gone), label)
+        self._append_versions(changed.unionByName(gone), label, notes)
+
+    def _append_versions(self, rows: DataFrame, label: str, notes: dict) -> None:
+        if not self.has_written(label):
+            super().append(rows.withColumn("_version", F.lit(self._manifest.version)), label, **notes)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        latest = versions.groupBy(*self.key).agg(F.max_by(values, "commit").alias("_latest"))
-        return latest.select(*self.key, "_latest.*")
-
-    def _stage(self, rows: DataFrame, *outer_columns: str, compacting: bool = False) -> str:
-        marked = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(False))
-        return super()._stage(marked, *outer_columns, compacting=compacting)
+        return versions.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row")).select(*self.key, "_row.*")
 
 
 def publish_table(rows: DataFrame, path: str, by_day: str | None = None) -> DataFrame:
-    """Make `rows` the whole content of the table at `path`, and return them as stored.
-
-    The newest `commit=` folder is then the complete table, for any reader of Parquet.
-    """
+    """Make `rows` the table at `path` and return them as stored. Its newest `commit=` folder holds them all."""
     table = Table(rows.sparkSession, path, rows.schema.toNullable().toDDL(), by_day)
     table.replace(rows, days=table.days())
     return table.read()
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Selected first, because `to` would fill a missing column with nulls."""
+    return rows.select(*(f"`{name}`" for name in schema.names)).to(schema)

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import require
+from curbflow.sources.tables import BINARY_LOG
+
+# A message from a log has an offset, and one from a folder of text files a file name.
+QUARANTINE = f"{BINARY_LOG}, file_name string"
 
 
 def keep_unreadable_payloads(decoded: DataFrame) -> DataFrame:
@@ -12,8 +16,10 @@ def keep_unreadable_payloads(decoded: DataFrame) -> DataFrame:
 
 
 def unreadable_messages(decoded: DataFrame) -> DataFrame:
-    """The rows for a quarantine table: the messages, byte for byte, in the layout `BINARY_LOG`."""
-    return decoded.where("NOT readable").select("msg_offset", "arrived_at", F.col("payload").cast("binary"))
+    """The rows for a quarantine table: the messages, byte for byte, in the layout `QUARANTINE`."""
+    file_name = F.col("file_name") if "file_name" in decoded.columns else F.lit(None).cast("string")
+    payload = F.col("payload").cast("binary")
+    return decoded.where("NOT readable").select("msg_offset", "arrived_at", payload, file_name.alias("file_name"))
 
 
 def all_readable(decoded: DataFrame) -> DataFrame:

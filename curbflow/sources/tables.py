@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from curbflow.folders import Folder
 from curbflow.schemas import RIDE, TEXT_RIDE, column_ddl
@@ -12,6 +13,8 @@ from curbflow.schemas import RIDE, TEXT_RIDE, column_ddl
 LOG_HEADER = "msg_offset bigint, arrived_at timestamp"
 TEXT_LOG = f"{LOG_HEADER}, payload string"
 BINARY_LOG = f"{LOG_HEADER}, payload binary"
+PARTITIONED_LOG = "partition_id bigint, partition_offset bigint, arrived_at timestamp, payload binary"
+MESSAGE_KEY = ["partition_id", "partition_offset"]
 LINE_LOG = "file_name string, line_no bigint, line_text string"
 
 TABLES = {
@@ -21,6 +24,7 @@ TABLES = {
     "enriched_messages": TEXT_LOG,
     "compact_messages": BINARY_LOG,
     "avro_messages": BINARY_LOG,
+    "text_avro_messages": PARTITIONED_LOG,
     "ride_csv_lines": LINE_LOG,
     "string_records": column_ddl(TEXT_RIDE),
 }
@@ -41,7 +45,7 @@ def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_rides")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream a Parquet file, or a folder that files keep arriving in."""
     if Folder(spark, path).file_size() is not None:
         # The file source takes folders and patterns only, so name the file by a pattern.
@@ -57,7 +61,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files that takes them however old they are; Spark's default is a week.
 
     The setting `spark.curbflow.maxBytesPerTrigger` spreads a backlog over several micro-batches, oldest
-    file first. Jobs that depend on stream order then need files written in offset order, as a log's are.
+    file first. Jobs that depend on stream order fail if the files were not written in offset order.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None)

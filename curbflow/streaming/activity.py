@@ -1,22 +1,34 @@
 """Spells of activity: the shifts of drivers and the silences of taxis.
 
 A `session_window` is final once a watermark has passed it, but a late ride must still be able to join
-two shifts. So the spells found so far are the whole state, at most a few rows per key and day. Each
-micro-batch is merged with them, and only the spells that changed are written.
+two shifts. So the spells found so far are the whole state, at most a few rows per key and day, filed
+by their end. Each micro-batch is merged with those near it in time, and only the spells that changed are written.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.numbers import finite
-from curbflow.functions.times import DAY
+from curbflow.functions.times import DAY, utc_date
+from curbflow.operators.ranges import Ranges
 from curbflow.operators.rides import SHIFT_BREAK_SECS, timed
 from curbflow.operators.spells import merge_spells
 from curbflow.scratch import cached
+from curbflow.sinks.tables import KeyedTable
 from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import StreamJob
 
-SILENCE_MICROS = DAY * 1_000_000
+MICROS = 1_000_000
+SILENCE_MICROS = DAY * MICROS
+
+
+def _spells_near(spells: KeyedTable, near: Ranges, per_second: int, matching: DataFrame | None = None) -> DataFrame:
+    """The stored spells that touch the ranges. Spells only grow, so one that does never ceases to."""
+    first_day = min((low for low, _ in near.bounds), default=0) // (per_second * DAY)
+    days = [day for day in spells.days() if (day - date(1970, 1, 1)).days >= first_day]
+    return spells.read(days, matching, near.overlap("start", "end"))
 
 
 class DriverShifts(StreamJob):
@@ -24,8 +36,8 @@ class DriverShifts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "licenseid string, start bigint, end bigint, rides bigint, sum_total double"
-        self.shifts = self.keyed_table("shifts", schema, ["licenseid", "start"])
+        schema = "licenseid string, start bigint, end bigint, rides bigint, sum_total double, day date"
+        self.shifts = self.keyed_table("shifts", schema, ["licenseid", "start", "day"], by_day="day", sort_by="end")
 
     def transform(self, rides: DataFrame) -> DataFrame:
         used = timed(rides).where("licenseid IS NOT NULL AND dropoff_s >= pickup_s")
@@ -39,13 +51,16 @@ class DriverShifts(StreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         def merge(spans: DataFrame) -> DataFrame:
-            return merge_spells(spans, ["licenseid"], SHIFT_BREAK_SECS, sums=["rides", "sum_total"])
+            shifts = merge_spells(spans, ["licenseid"], SHIFT_BREAK_SECS, sums=["rides", "sum_total"])
+            return shifts.withColumn("day", utc_date("end"))
 
-        if not self.shifts.labels():
-            self.shifts.upsert(merge(batch), label)
+        if not self.shifts.days():
+            self.shifts.append(merge(batch), label)
             return
-        with cached(merge(batch)) as fresh, cached(self.shifts.read(matching=fresh.select("licenseid"))) as known:
-            self.shifts.exchange(known, merge(fresh.unionByName(known)), label)
+        with cached(merge(batch)) as fresh:
+            near = Ranges.covering(fresh, "start", "end", reach=SHIFT_BREAK_SECS)
+            with cached(_spells_near(self.shifts, near, 1, matching=fresh.select("licenseid"))) as known:
+                self.shifts.exchange(known, merge(fresh.unionByName(known)), label)
 
     def result(self) -> DataFrame:
         return self.shifts.read().select(
@@ -66,24 +81,30 @@ class SilentTaxis(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "medallion string, start bigint, end bigint, resumed bigint, alerted boolean"
-        self.spells = self.keyed_table("spells", schema, ["medallion", "start"])
+        schema = "medallion string, start bigint, end bigint, alerted boolean, day date"
+        self.spells = self.keyed_table("spells", schema, ["medallion", "start", "day"], by_day="day", sort_by="end")
 
     def transform(self, rides: DataFrame) -> DataFrame:
         heard = F.unix_micros("arrived_at")
         return rides.select("medallion", heard.alias("start"), heard.alias("end"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        known = self.spells.read()
-        signs_of_life = batch.union(known.select(*batch.columns))
-        with cached(merge_spells(signs_of_life, ["medallion"], SILENCE_MICROS + 1)) as spells:
-            clock = spells.agg(F.max("end")).scalar()
-            resumed = F.lead("start").over(Window.partitionBy("medallion").orderBy("start"))
-            current = spells.withColumns({"resumed": resumed, "alerted": clock - F.col("end") > SILENCE_MICROS})
-            self.spells.exchange(known, current, label)
+        """Besides the spells that the batch may extend, those not yet a day old are read, as they may expire."""
+        with cached(merge_spells(batch, ["medallion"], SILENCE_MICROS + 1)) as fresh:
+            bounds = Ranges.covering(fresh, "start", "end", reach=SILENCE_MICROS, slot=SILENCE_MICROS).bounds
+            if not bounds:
+                return
+            if (before := self.spells.notes().get("clock")) is not None:
+                bounds.append((before - SILENCE_MICROS, before + SILENCE_MICROS))
+            clock = max(high for _, high in bounds) - SILENCE_MICROS
+            with cached(_spells_near(self.spells, Ranges(bounds), MICROS)) as known:
+                spells = merge_spells(fresh.union(known.select(*fresh.columns)), ["medallion"], SILENCE_MICROS + 1)
+                state = {"alerted": clock - F.col("end") > SILENCE_MICROS, "day": utc_date(F.col("end") / MICROS)}
+                self.spells.exchange(known, spells.withColumns(state), label, clock=clock)
 
     def result(self) -> DataFrame:
-        alerts = self.spells.read().where("alerted AND medallion IS NOT NULL")
+        resumed = F.lead("start").over(Window.partitionBy("medallion").orderBy("start"))
+        alerts = self.spells.read().where("medallion IS NOT NULL").withColumn("resumed", resumed).where("alerted")
         return alerts.select(
             "medallion",
             F.timestamp_micros("end").alias("last_seen"),

@@ -1,20 +1,15 @@
 """Live tables from streaming aggregations. No watermark is set, so a ride counts however late it is."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.catalog import run_sql
 from curbflow.functions.columns import floor_to
 from curbflow.functions.geo import cell_id
 from curbflow.functions.numbers import finite
 from curbflow.functions.text import has_content
 from curbflow.functions.times import HOUR, utc_date
 from curbflow.operators.rides import placed, timed
-from curbflow.plans.rides import RIDES_PER_AREA
 from curbflow.schemas import RIDE, subset
-from curbflow.sinks.console import Sink
 from curbflow.sources.json_messages import json_objects
 from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import UpsertJob
@@ -79,28 +74,6 @@ class LastPositions(UpsertJob):
         )
 
 
-class LiveSql(UpsertJob):
-    """Keeps the result of a grouped SQL statement over a stream of rides, by its grouping columns `key`.
-
-    The statement decides the table's columns, so the stream is given here and not to `start`.
-    """
-
-    def __init__(
-        self,
-        rides: DataFrame,
-        statement: str,
-        key: Sequence[str],
-        folder: str | None = None,
-        sinks: Sequence[Sink] = (),
-    ):
-        self.answer = run_sql(rides, statement)
-        self.schema, self.key = self.answer.schema.toNullable().toDDL(), key
-        super().__init__(rides.sparkSession, folder, sinks)
-
-    def transform(self) -> DataFrame:
-        return self.answer
-
-
 def count_by_medallion_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a running count per taxi of the raw topic's rides that have a total."""
     return MedallionCounts(spark, folder).drain(stream_table(spark, data_dir, "raw_messages"))
@@ -119,15 +92,3 @@ def tumbling_message_counts(spark: SparkSession, data_dir: str, folder: str | No
 def taxi_last_position_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep every taxi's last known position in the city; a late, older ride never replaces a newer one."""
     return LastPositions(spark, folder).drain(stream_table(spark, data_dir, "taxi_rides"))
-
-
-def sql_over_ride_stream(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    statement: str = RIDES_PER_AREA,
-    key: Sequence[str] = ("area",),
-) -> DataFrame:
-    """Keep a grouped SQL statement over the raw topic, known as `TaxiRides`, current; by default rides per area."""
-    rides = json_objects(stream_table(spark, data_dir, "raw_messages"), RIDE)
-    return LiveSql(rides, statement, key, folder).drain()

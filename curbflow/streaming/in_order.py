@@ -3,7 +3,7 @@
 Spark's own aggregations and watermarks advance once per micro-batch, so their output would depend on
 where batches happen to end, and `transformWithState` would send all rides of a key to one task. These
 jobs order each batch by offset, across tasks, and start it from the state that the batch before left
-in a table. Batches must follow each other in offset order.
+in a table. Batches must follow each other in offset order, and one that does not fails the job.
 """
 
 import logging
@@ -17,6 +17,7 @@ from curbflow.operators.ordered import OrderedGroups, max_before, rows_before, s
 from curbflow.operators.rides import timed
 from curbflow.scratch import cached
 from curbflow.sinks.console import Sink
+from curbflow.sinks.tables import Table
 from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import StreamJob
 
@@ -28,6 +29,22 @@ _STATE_OFFSET = -(2**63)
 log = logging.getLogger(__name__)
 
 
+class OutOfOrder(RuntimeError):
+    """A micro-batch holds an offset that is not above all those handled before."""
+
+
+def next_position(table: Table, batch: DataFrame) -> dict:
+    """The note to store in a job's table with a micro-batch, after checking that it follows the last one."""
+    handled = table.notes().get("highest_offset")
+    lowest, highest = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    if None not in (handled, lowest) and lowest <= handled:
+        raise OutOfOrder(
+            f"offset {lowest} came after offset {handled}; feed files in offset order,"
+            " and merge the partitions of a topic first"
+        )
+    return {} if highest is None else {"highest_offset": highest}
+
+
 class CountChangelog(StreamJob):
     """Emits each change in a taxi's count of rides with a total: the old count retracted, the new one added.
 
@@ -36,7 +53,8 @@ class CountChangelog(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None, sinks: Sequence[Sink] = ()):
         super().__init__(spark, folder)
-        self.changes = self.table("changes", "msg_offset bigint, is_add boolean, medallion string, count_total bigint")
+        schema = "msg_offset bigint, is_add boolean, medallion string, count_total bigint"
+        self.changes = self.append_only_table("changes", schema)
         self.counts = self.keyed_table("counts", "medallion string, counted bigint", ["medallion"])
         self.sinks = sinks
 
@@ -44,15 +62,16 @@ class CountChangelog(StreamJob):
         return rides.select("medallion", F.col("total").isNotNull().cast("bigint").alias("counted"), "msg_offset")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if label in self.counts.labels():
+        if self.counts.has_written(label):
             return
         with cached(batch):
+            position = next_position(self.counts, batch)
             known = self.counts.read(matching=batch.select("medallion").distinct())
             rows = batch.unionByName(known.withColumn("msg_offset", F.lit(_STATE_OFFSET)))
             self.changes.append(self._changes(rows), label)
             for sink in self.sinks:
                 sink.append(self.changes.read_written(label), label)
-            self.counts.upsert(rows.groupBy("medallion").agg(F.sum("counted").alias("counted")), label)
+            self.counts.append(rows.groupBy("medallion").agg(F.sum("counted").alias("counted")), label, **position)
 
     @staticmethod
     def _changes(rows: DataFrame) -> DataFrame:
@@ -79,22 +98,23 @@ class ClosedWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.closed = self.table("closed", "window_start timestamp, window_end timestamp, rides bigint")
+        self.closed = self.append_only_table("closed", "window_start timestamp, window_end timestamp, rides bigint")
         self.open = self.table("open", "window_s bigint, rides bigint, late bigint")
 
     def transform(self, rides: DataFrame) -> DataFrame:
         return timed(rides, "dropoff").select(floor_to("dropoff_s", WINDOW_SECS).alias("window_s"), "msg_offset")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if label in self.open.labels():
+        if self.open.has_written(label):
             return
         window = F.col("window_s")
         with cached(batch), cached(self._tallies(batch)) as tallies:
+            position = next_position(self.open, batch)
             newest_s, late = tallies.agg(F.max(window), F.zeroifnull(F.sum("late"))).first()
             bounds = {"window_start": window, "window_end": window + WINDOW_SECS}
             closed = tallies.where((window < newest_s) & (F.col("rides") > 0))
             self.closed.append(closed.withColumns({name: F.timestamp_seconds(s) for name, s in bounds.items()}), label)
-            self.open.replace(tallies.where(window == newest_s).withColumn("late", F.lit(late)), label)
+            self.open.replace(tallies.where(window == newest_s).withColumn("late", F.lit(late)), label, **position)
         log.info("%d rides dropped as late so far", late)
 
     def _tallies(self, batch: DataFrame) -> DataFrame:

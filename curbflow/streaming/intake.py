@@ -15,25 +15,26 @@ from curbflow.schemas import COMPACT_RIDE, RIDE, RIDE_COLUMNS, column_ddl
 from curbflow.scratch import cached
 from curbflow.sinks.console import Sink
 from curbflow.sources.json_messages import decode_json
-from curbflow.sources.quarantine import all_readable, keep_unreadable_payloads, unreadable_messages
-from curbflow.sources.tables import BINARY_LOG, stream_table
+from curbflow.sources.quarantine import QUARANTINE, all_readable, keep_unreadable_payloads, unreadable_messages
+from curbflow.sources.tables import stream_table
 from curbflow.streaming.job import StreamJob
 
 
 class Echo(StreamJob):
-    """Passes on every message that is not null or blank, unchanged, to its table or to the sinks given."""
+    """Passes on every message that is not null or blank, unchanged, to its table and to any `sinks`."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, sinks: Sequence[Sink] = ()):
         super().__init__(spark, folder)
-        self.messages = self.table("messages", "msg_offset bigint, payload string")
-        self.sinks = list(sinks) or [self.messages]
+        self.messages = self.append_only_table("messages", "msg_offset bigint, payload string")
+        self.sinks = sinks
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages.where(has_content("payload")).select("msg_offset", "payload")
 
     def write(self, batch: DataFrame, label: str) -> None:
+        self.messages.append(batch, label)
         for sink in self.sinks:
-            sink.append(batch, label)
+            sink.append(self.messages.read_written(label), label)
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -58,8 +59,8 @@ class JsonIntake(StreamJob):
         self, spark: SparkSession, folder: str | None = None, sinks: Sequence[Sink] = (), strict: bool = False
     ):
         super().__init__(spark, folder)
-        self.rides = self.table("rides", f"msg_offset bigint, {column_ddl(self.record)}")
-        self.quarantine = self.table("quarantine", BINARY_LOG)
+        self.rides = self.append_only_table("rides", f"msg_offset bigint, {column_ddl(self.record)}")
+        self.quarantine = self.append_only_table("quarantine", QUARANTINE)
         self.sinks, self.strict = sinks, strict
 
     def transform(self, messages: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.scratch import job_folder
+from curbflow.scratch import cached, job_folder
 from curbflow.sinks.console import Sink
-from curbflow.sinks.tables import KeyedTable, Table
+from curbflow.sinks.tables import AppendOnlyTable, KeyedTable, Table
 
 TICK = "1 second"
 
@@ -29,6 +31,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = job_folder(spark, folder)
         self.checkpoint = f"{self.folder}/checkpoint"
+        # What the latest `drain` left out, by the reason.
+        self.left_out = Counter()
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -45,8 +49,11 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, **options) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, **options)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str], by_day: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, by_day)
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **options)
+
+    def append_only_table(self, name: str, schema: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema)
 
     def start(self, *streams: DataFrame, tick: str | None = TICK) -> StreamingQuery:
         """Run in the background: every `tick` until stopped, or with `tick=None` until the input is drained."""
@@ -68,10 +75,9 @@ class StreamJob(ABC):
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process all input that is there now, stop, and return the result."""
-        query = self.start(*streams, tick=None)
-        query.awaitTermination()
-        if dropped := late_updates(query):
-            log.warning("%s: %d updates came after their watermark and were dropped", type(self).__name__, dropped)
+        self.left_out = await_counting(self.start(*streams, tick=None))
+        if self.left_out:
+            log.warning("%s left out: %s", type(self).__name__, dict(self.left_out))
         return self.result()
 
 
@@ -85,16 +91,16 @@ class AppendJob(StreamJob):
         self.rows = self.open_table()
         self.sinks = sinks
 
-    def open_table(self) -> Table:
-        return self.table("rows", self.schema)
+    def open_table(self) -> AppendOnlyTable | KeyedTable:
+        return self.append_only_table("rows", self.schema)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if label in self.rows.labels():
+        if self.rows.has_written(label):
             # A replay is still computed, as that is what updates the query's state.
             batch.write.format("noop").mode("append").save()
         self.rows.append(batch, label)
         for sink in self.sinks:
-            sink.append(self.rows.read_written(label), label)
+            sink.append(self.rows.read_written(label).drop("_removed", "_version"), label)
 
     def result(self) -> DataFrame:
         return self.rows.read()
@@ -112,20 +118,37 @@ class UpsertJob(AppendJob):
     # For a table that grows by a bounded number of keys a day: its DATE column, which results leave out.
     by_day: str | None = None
 
-    def open_table(self) -> Table:
-        return self.keyed_table("rows", self.schema, self.key, self.by_day)
+    def open_table(self) -> KeyedTable:
+        return self.keyed_table("rows", self.schema, self.key, by_day=self.by_day, in_time_order=True)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        # Stateful queries run without adaptive execution, so the table cannot gather each day's rows itself.
-        super().write(batch.repartition(self.by_day) if self.by_day else batch, label)
+        """Stateful queries run without adaptive execution, so ranges gather a small day and split a large one."""
+        if not self.by_day:
+            super().write(batch, label)
+            return
+        with cached(batch):
+            super().write(batch.repartitionByRange(self.by_day, F.xxhash64(*self.key)), label)
 
     def result(self) -> DataFrame:
         return self.rows.read().drop(self.by_day) if self.by_day else self.rows.read()
 
 
-def late_updates(query: StreamingQuery) -> int:
-    """How many rows a watermark dropped in recent micro-batches. For an aggregation, each is a partial sum."""
-    return sum(step.numRowsDroppedByWatermark for progress in query.recentProgress for step in progress.stateOperators)
+def await_counting(query: StreamingQuery) -> Counter:
+    """Wait for a query, adding up its observed counts and the `late_updates` that a watermark dropped.
+
+    Spark remembers only the latest micro-batches, so they are read as the query runs. In an aggregation, a late
+    update is a partial sum.
+    """
+    counts, last_batch, has_ended = Counter(), -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(0.5)
+        for progress in query.recentProgress:
+            if progress.batchId > last_batch:
+                last_batch = progress.batchId
+                counts["late_updates"] += sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+                for observed in progress.observedMetrics.values():
+                    counts.update(observed.asDict())
+    return +counts
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

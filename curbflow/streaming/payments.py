@@ -5,14 +5,13 @@ all resends of a ride in one task, and would never report the last unmatched mes
 of both streams wait in a table instead, and each micro-batch is joined with those that arrived around it.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to, slots_covering
 from curbflow.functions.times import MINUTE, epoch_millis
 from curbflow.operators.loads import arrival_date
+from curbflow.operators.ranges import Ranges
 from curbflow.schemas import COMPACT_RIDE, RIDE, subset
 from curbflow.sources.json_messages import json_objects
 from curbflow.sources.tables import LOG_HEADER, stream_table
@@ -31,33 +30,28 @@ class PaymentMatcher(StreamJob):
         super().__init__(spark, folder)
         schema = (
             f"{LOG_HEADER}, medallion string, licenseid string, pickuptime bigint, {_PAYMENT},"
-            " is_raw boolean, batch string, arrival_date date"
+            " is_raw boolean, batch string, arrived_s bigint, arrival_date date"
         )
-        self.messages = self.table("messages", schema, by_day="arrival_date", self_compacting=True)
-        self.pairs = self.table("pairs", f"compact_offset bigint, raw_offset bigint, medallion string, {_PAYMENT}")
+        self.messages = self.table("messages", schema, by_day="arrival_date", sort_by="arrived_s")
+        pair = f"compact_offset bigint, raw_offset bigint, medallion string, {_PAYMENT}"
+        self.pairs = self.append_only_table("pairs", pair)
 
     def transform(self, compact_messages: DataFrame, raw_messages: DataFrame) -> DataFrame:
         compact = json_objects(compact_messages, subset(COMPACT_RIDE, *_KEY_FIELDS)).withColumn("is_raw", F.lit(False))
         raw = json_objects(raw_messages, subset(RIDE, *_KEY_FIELDS, "payment_type", "tip_amount"))
         raw = raw.withColumns({"pickuptime": epoch_millis("pickuptime"), "is_raw": F.lit(True)})
-        return raw.unionByName(compact, allowMissingColumns=True).withColumn("arrival_date", arrival_date())
+        arrival = {"arrived_s": F.unix_seconds("arrived_at"), "arrival_date": arrival_date()}
+        return raw.unionByName(compact, allowMissingColumns=True).withColumns(arrival)
 
     def write(self, batch: DataFrame, label: str) -> None:
         """A pair is written by the batch that brings the later of its two messages."""
         self.messages.append(batch.withColumn("batch", F.lit(label)), label)
         fresh = self.messages.read_written(label)
-        nearby = self._arrived_around(label)
+        near = Ranges.covering(fresh, "arrived_s", reach=MATCH_SECS)
+        nearby = self.messages.read(near.days(self.messages.days())).where(near.overlap("arrived_s"))
         earlier = nearby.where(F.col("batch") != label)
         self.pairs.append(_matches(fresh, nearby).unionByName(_matches(earlier, fresh)), label)
 
-    def _arrived_around(self, label: str) -> DataFrame:
-        """The stored messages, a batch's own included, that are close enough in time to match one of it."""
-        reach, arrival = timedelta(seconds=MATCH_SECS), F.col("arrived_at")
-        span = F.unix_micros(F.min(arrival) - reach), F.unix_micros(F.max(arrival) + reach)
-        first, last = (F.timestamp_micros(F.lit(end)) for end in self.messages.read_written(label).agg(*span).first())
-        days = {day + timedelta(days=shift) for day in self.messages.days(label) for shift in (-1, 0, 1)}
-        return self.messages.read(days).where(arrival.between(first, last))
-
     def result(self) -> DataFrame:
         """Every pair, and one row with nulls for each compact message that has none so far."""
         pairs = self.pairs.read()
@@ -69,7 +63,7 @@ class PaymentMatcher(StreamJob):
 def _matches(compact_among: DataFrame, raw_among: DataFrame) -> DataFrame:
     """With a time slot in the key, resends meet only those near them, and adaptive execution splits a burst."""
     slot_secs = 4 * MATCH_SECS
-    arrived_s = F.unix_seconds("arrived_at")
+    arrived_s = F.col("arrived_s")
     key = [name.lower() for name in _KEY_FIELDS]
     compact = compact_among.where("NOT is_raw").select(
         *key,

@@ -47,8 +47,8 @@ class RestAlerts(StreamJob):
         fresh = batch.groupBy("licenseid", "day").agg(
             F.sort_array(F.collect_set("pickup_s")).alias("pickups"), F.lit(None).cast("bigint").alias("carried")
         )
-        if not self.days.labels():
-            self.days.upsert(_with_shift_starts(fresh), label)
+        if not self.days.days():
+            self.days.append(_with_shift_starts(fresh), label)
             return
         with cached(fresh):
             touched = [row.day for row in fresh.select("day").distinct().collect()]
@@ -58,7 +58,7 @@ class RestAlerts(StreamJob):
                 F.sort_array(F.array_distinct(F.flatten(F.collect_list("pickups")))).alias("pickups"),
                 F.max("carried").alias("carried"),
             )
-            self.days.upsert(_with_shift_starts(merged), label)
+            self.days.append(_with_shift_starts(merged), label)
 
     def result(self) -> DataFrame:
         return (

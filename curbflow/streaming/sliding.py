@@ -3,13 +3,12 @@
 Rides may come days late and must still count, so no watermark may ever close a window, and Spark
 cannot rank or join the output of such a streaming aggregation. These jobs keep their state on storage
 instead: each micro-batch is summed up per pane, the step by which windows slide, and filed by day. Only
-the windows that hold a changed pane are then computed again, from the summaries of the days around them.
+the windows that hold a changed pane are then computed again, from the summaries of the panes around them.
 """
 
 from abc import abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from curbflow.functions.geo import cell_centre, city_cell
 from curbflow.functions.numbers import finite
 from curbflow.functions.times import DAY, HOUR, MINUTE, utc_date
 from curbflow.operators.quantiles import percentile, rank_histogram
+from curbflow.operators.ranges import Ranges
 from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT, ROUTE, city_events, placed, timed
 from curbflow.operators.top import top_rows
 from curbflow.sources.tables import stream_table
@@ -37,10 +37,14 @@ class SlidingReport(StreamJob):
     # Summary columns that confine the effect of a ride, such as its cell in a report per cell.
     scope: Sequence[str] = ()
 
+    # The summary columns that are summed, and those of which the greatest counts. The others are its key.
+    sums: Sequence[str] = ("rides",)
+    maxima: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         summaries, windows = (f"end_s bigint, {own}, day date" for own in (self.summary_schema, self.report_schema))
-        self.summaries = self.table("summaries", summaries, by_day="day", self_compacting=True)
+        self.summaries = self.table("summaries", summaries, by_day="day", sort_by="end_s", merge=self._added_up)
         self.windows = self.keyed_table("windows", windows, ["end_s", *self.report_key], by_day="day")
 
     @abstractmethod
@@ -64,9 +68,8 @@ class SlidingReport(StreamJob):
         # The windows of a ride on 9999-12-31, a common stand-in for "unknown", run past the last Python date.
         day = F.least(utc_date(F.col("end_s") - 1), F.lit(date.max))
         self.summaries.append(self.summarise(batch).withColumn("day", day), label)
-        is_first = len(self.summaries.labels()) == 1
-        windows = self.report(self.summaries.read()) if is_first else self._restated(label)
-        self.windows.upsert(windows.withColumn("day", day), label)
+        windows = self._restated(label) if self.windows.notes() else self.report(self.summaries.read())
+        self.windows.append(windows.withColumn("day", day), label, has_begun=True)
 
     def _restated(self, label: str) -> DataFrame:
         """The report on just the windows that one batch's summaries affect."""
@@ -74,13 +77,13 @@ class SlidingReport(StreamJob):
         changed = self.summaries.read_written(label).select(*where).distinct()
         affected = self.in_each_window(changed).distinct()
         needed = self.in_each_window(changed, earlier=self.panes - 1).distinct()
-        nearby = self.summaries.read(self._days_around(self.summaries.days(label)))
+        near = Ranges.covering(changed, "end_s", reach=(self.panes - 1) * self.pane_secs + 1)
+        nearby = self.summaries.read(near.days(self.summaries.days())).where(near.overlap("end_s"))
         return self.report(nearby.join(needed, where, "left_semi")).join(affected, where, "left_semi")
 
-    def _days_around(self, days: Collection[date]) -> list[date]:
-        reach = ceil((self.panes - 1) * self.pane_secs / DAY)
-        near = {day.toordinal() + shift for day in days for shift in range(-reach, reach + 1)}
-        return [day for day in self.summaries.days() if day.toordinal() in near]
+    def _added_up(self, summaries: DataFrame) -> DataFrame:
+        totals = [*(F.sum(name).alias(name) for name in self.sums), *(F.max(name).alias(name) for name in self.maxima)]
+        return summaries.groupBy(summaries.drop(*self.sums, *self.maxima).columns).agg(*totals)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(F.timestamp_seconds("end_s").alias("window_end"), "*").drop("end_s", "day")
@@ -115,6 +118,7 @@ class FrequentRoutes(SlidingReport):
     summary_schema = "pickup_cell int, dropoff_cell int, rides bigint, latest_s bigint"
     report_schema = "place int, pickup_cell int, dropoff_cell int, rides bigint"
     report_key = ("place",)
+    maxima = ("latest_s",)
     places = 10
 
     def transform(self, rides: DataFrame) -> DataFrame:
@@ -144,6 +148,7 @@ class ProfitableAreas(SlidingReport):
     )
     report_schema = "cell int, median_profit double, empty_taxis bigint"
     report_key = ("cell",)
+    maxima = ("latest",)
 
     def transform(self, rides: DataFrame) -> DataFrame:
         profit = F.when(F.expr("fare_amount >= 0 AND tip_amount >= 0"), finite("fare_amount") + finite("tip_amount"))
@@ -189,6 +194,7 @@ class DemandSurges(SlidingReport):
     summary_schema = "cell int, pickups bigint"
     report_schema = "cell int, pickups bigint, prior_pickups bigint, is_surge boolean"
     report_key = scope = ("cell",)
+    sums = ("pickups",)
     least_pickups, factor = 3, 4
 
     def transform(self, rides: DataFrame) -> DataFrame:

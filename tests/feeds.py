@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curbflow.sinks.tables import Table
+from curbflow.sinks.tables import AppendOnlyTable, Table
 from curbflow.sources.tables import stream_table, table_path
 from tests import samples
 
@@ -37,12 +37,15 @@ class Feed:
 
     def run_into_failure(self, monkeypatch) -> None:
         """Lose the job just after its first write, before Spark has noted the batch as done."""
-        append = Table.append
 
-        def append_and_fail(*arguments):
-            append(*arguments)
-            raise OSError("the machine is gone")
+        def failing(append):
+            def append_and_fail(*arguments, **notes):
+                append(*arguments, **notes)
+                raise OSError("the machine is gone")
+
+            return append_and_fail
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
-            patch.setattr(Table, "append", append_and_fail)
+            for kind in (AppendOnlyTable, Table):
+                patch.setattr(kind, "append", failing(kind.append))
             self.run()

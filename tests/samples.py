@@ -144,6 +144,15 @@ def ride_avro(row: dict) -> bytes:
     return b"".join(encoders[f.dataType.simpleString()](value or ("" if is_text(f) else 0)) for f, value in values)
 
 
+def text_avro(**texts: str | None) -> bytes:
+    return b"".join(b"\0" if texts.get(name) is None else b"\2" + avro_text(texts[name]) for name in RIDE_COLUMNS)
+
+
+def partitioned(partition: int, offset: int, payload: bytes | None = None, secs: int = 0) -> dict:
+    arrived_at = START + timedelta(seconds=secs)
+    return {"partition_id": partition, "partition_offset": offset, "arrived_at": arrived_at, "payload": payload}
+
+
 def messages(payloads: list, first_offset: int = 0, secs_apart: int = 1) -> list[dict]:
     return [
         {"msg_offset": offset, "arrived_at": START + timedelta(seconds=offset * secs_apart), "payload": payload}
@@ -167,7 +176,7 @@ def read_rows(data_dir: str, table: str = "taxi_rides") -> list[dict]:
 
 
 def write_odd_tables(folder: Path) -> str:
-    """All eight tables, made from the same odd rides so that the feeds overlap."""
+    """All tables, made from the same odd rides so that the feeds overlap."""
     chance = random.Random(2)
     rides = odd_rides()
 
@@ -186,8 +195,17 @@ def write_odd_tables(folder: Path) -> str:
     enriched_log = messages(dirtied([*map(json.dumps, enriched[:300])]))
     envelopes = ['{"value":{"a":1}}', '{"value":null}', '{"Value":1}', '{"m":{"value":1}}', '{"\\u0076alue":2}', "{}"]
     compact = [text and text.encode() or None for text in dirtied([*map(compact_json, rides[:300]), *_WRONG_KINDS])]
+    by_partition = [
+        partitioned(partition, first + n, chance.choice([None, b"", text_avro(**texts[n])]), n + chance.randrange(9))
+        for partition, (first, count) in enumerate([(2**33, 300), (0, 40), (-3, 40), (7, 1)])
+        for n in range(count)
+        if n % 17 != 5
+    ]
+    by_partition += by_partition[::9] + by_partition[:1] * 100
+    chance.shuffle(by_partition)
     return write_tables(
         folder,
+        text_avro_messages=by_partition,
         taxi_rides=rides,
         raw_messages=messages(dirtied([*map(ride_json, rides[:400])]) + _WRONG_KINDS, secs_apart=7),
         ride_csv_lines=numbered + numbered[:40] + numbered[-7:] + numbered[:1] * 200,

@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 
 from curbflow.definitions import plain_sql
-from curbflow.operators.loads import applied_loads
-from curbflow.plans import daily_loads, dispatch, drift, networks, quality, release, rides, sharing, unified
+from curbflow.plans import daily_loads, dispatch, drift, estimates, networks, quality, release, rides, sharing, unified
 from curbflow.schemas import COMPACT_COLUMNS
 from curbflow.sinks.tables import Table
 from curbflow.sources.tables import read_rides
@@ -56,7 +55,7 @@ def test_a_switch_to_kilometres_is_flagged_on_its_day_only(spark, tmp_path):
 
 
 def test_resends_do_not_make_a_group_fit_to_publish(spark, tmp_path):
-    crowd = [samples.ride(n, licenseid=str(n)) for n in range(5)]
+    crowd = [samples.ride(n, licenseid=f"{n:032X}") for n in range(5)]
     loner = [samples.ride(n, pickuplon=-73.8) for n in range(5, 25)]
     counts = release.release_trip_counts(spark, samples.write_tables(tmp_path, taxi_rides=crowd + loner)).collect()
     assert sorted((row.level, row.pickup_area, row.rides) for row in counts) == [
@@ -85,8 +84,18 @@ def test_loads_may_come_in_any_order_and_twice(spark, odd_data, tmp_path, job, t
     for loads in (days[-1:], days[1:2], days[1:2], None, None):
         result = job(spark, odd_data, str(tmp_path), loads)
     assert_same_rows(result.toArrow(), run_plain_sql(plain_sql(job), odd_data))
-    applied = applied_loads(Table(spark, str(tmp_path / table), "medallion string"))
-    assert applied == [days[-1], days[1], days[0], *days[2:-1]]
+    applied = Table(spark, str(tmp_path / table), "medallion string").notes()["loads"]
+    assert [*map(date.fromisoformat, applied)] == [days[-1], days[1], days[0], *days[2:-1]]
+
+
+@pytest.mark.parametrize(
+    "job", [daily_loads.merge_ride_corrections, daily_loads.refresh_daily_taxi_totals, estimates.approx_rolling_drivers]
+)
+def test_loads_that_grow_are_restated(spark, odd_data, tmp_path, job):
+    deliveries = samples.read_rows(odd_data)
+    for so_far in (deliveries[:-20:2], deliveries[:-20], deliveries):
+        result = job(spark, samples.write_tables(tmp_path, taxi_rides=so_far), str(tmp_path / "job"))
+    assert_same_rows(result.toArrow(), job(spark, odd_data).toArrow())
 
 
 def test_a_load_rewrites_only_the_dates_it_touches(spark, tmp_path):

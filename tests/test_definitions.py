@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from curbflow.definitions import plain_sql
-from curbflow.jobs import CSV_JOBS, JOBS
+from curbflow.jobs import JOBS, TEXT_FILE_JOBS
 from tests.comparing import assert_same_rows, run_plain_sql
 
 DEFINED = [name for name, job in JOBS.items() if plain_sql(job)]
@@ -24,7 +24,7 @@ def test_job_equals_its_sql(spark, request, name, data):
     assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job not in CSV_JOBS])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job not in TEXT_FILE_JOBS])
 def test_job_copes_with_empty_tables(spark, empty_data, name):
     assert len(JOBS[name](spark, empty_data).toArrow()) == ROWS_WITHOUT_INPUT.get(name, 0)
 

@@ -51,8 +51,7 @@ def test_every_ride_message_gives_one_stamped_record(spark, request, tmp_path, d
 
 def test_the_wrong_columns_are_refused_before_anything_is_written(spark, small_data, tmp_path):
     class WithoutArea(enrichment.Enrichment):
-        def columns(self):
-            return super().columns()[:2]
+        statement = enrichment.Stamping.statement
 
     with pytest.raises(SinkMismatch):
         WithoutArea(spark, str(tmp_path)).drain(stream_table(spark, small_data, "raw_messages"))

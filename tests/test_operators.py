@@ -16,6 +16,7 @@ from curbflow.operators.matching import match_nearby, maximal_matching
 from curbflow.operators.nearest import nearest_offers
 from curbflow.operators.ordered import OrderedGroups, following, group_sum, max_before, previous, sum_before
 from curbflow.operators.quantiles import percentile, rank_values
+from curbflow.operators.ranges import MOST_RANGES, Ranges
 from curbflow.operators.spells import merge_spells
 from tests.comparing import assert_same_rows
 
@@ -194,3 +195,11 @@ def test_communities_ignore_where_cells_lie(spark):
     cells = communities(spark.createDataFrame(edges, EDGES))
     found = cells.groupBy("community").agg(F.sort_array(F.collect_list("cell")))
     assert sorted(row[1] for row in found.collect()) == groups
+
+
+def test_ranges_cover_every_row_and_leave_the_widest_gaps_open(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id * id * id AS at", "if(id = 0, 1e6, at)::BIGINT AS until")
+    near = Ranges.covering(rows, "at", "until", reach=5, slot=1)
+    assert len(near.bounds) == MOST_RANGES and near.bounds[0] == (-(3000**3) - 5, -(3000**3) + 5)
+    assert rows.selectExpr("explode(array(at - 5, until + 5)) AS edge").where(~near.overlap("edge")).isEmpty()
+    assert rows.where(Ranges.covering(rows.limit(0), "at").overlap("at")).isEmpty()

@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide how jobs behave on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from curbflow.jobs import JOBS
-from curbflow.operators import joins
+from curbflow.operators import joins, loads
+from curbflow.plans import daily_loads, sharing
 from curbflow.schemas import RIDE
 from curbflow.sources.json_messages import json_objects
 from curbflow.sources.tables import read_rides, read_table, table_path
@@ -56,3 +58,25 @@ def test_the_join_back_to_a_hot_group_is_split_even_without_adaptive_execution(
     result = JOBS[name](spark, str(tmp_path))
     per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) > 30000 and max(per_task) < sum(per_task) / 3
+
+
+def test_one_crowded_bucket_of_shareable_rides_is_compared_by_all_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    departures = spark.range(30_000).selectExpr(
+        "id % 8 + 250 * (id div 8 % 8) AS pickup_cell",
+        "id div 64 % 8 + 250 * (id div 512 % 8) AS dropoff_cell",
+        "1000 + id div 4096 AS pickup_s",
+        "0L AS hour_s",
+    )
+    pairs = sharing._with_departures_nearby(departures.where("pickup_s = 1000"), departures)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 7 and max(per_task) < sum(per_task) / 3
+
+
+def test_a_refresh_reads_only_the_loads_that_may_have_changed(spark, odd_data, tmp_path, monkeypatch):
+    daily_loads.refresh_daily_taxi_totals(spark, odd_data, str(tmp_path), [date(2024, 3, 10), date(2024, 3, 11)])
+    scans, sizes = [], loads._sizes
+    monkeypatch.setattr(loads, "_sizes", lambda rows: scans.append(plan_of(rows)) or sizes(rows))
+    monkeypatch.setattr(loads.LoadedTable, "apply", lambda table, pending, rows: scans.append(plan_of(rows)))
+    daily_loads.refresh_daily_taxi_totals(spark, odd_data, str(tmp_path))
+    assert [bool(re.search(r"PushedFilters: \[.*LessThan\w*\(arrived_at", plan)) for plan in scans] == [True, True]

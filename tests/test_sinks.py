@@ -5,11 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from curbflow.folders import Folder
 from curbflow.functions.times import processing_time
+from curbflow.operators.ranges import Ranges
 from curbflow.schemas import ENRICHED
 from curbflow.sinks import tables
+from curbflow.sinks.manifest import Manifest
 from curbflow.sinks.records import SinkMismatch, json_record
-from curbflow.sinks.tables import KeyedTable, Table, publish_table
+from curbflow.sinks.tables import AppendOnlyTable, KeyedTable, Table, publish_table
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 DATED, KEYED = "n int, day date", "key string, n int"
@@ -19,14 +22,16 @@ def contents(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=str)
 
 
-def test_a_repeated_write_is_skipped_even_by_a_new_writer(spark, tmp_path):
+@pytest.mark.parametrize("kind", [AppendOnlyTable, Table])
+def test_a_repeated_write_is_skipped_even_by_a_new_writer(spark, tmp_path, kind):
     for label, number in (("a", 1), ("b", 2), ("a", 3)):
-        Table(spark, str(tmp_path), "n int").append(spark.createDataFrame([(number,)], "n int"), label)
-    assert contents(Table(spark, str(tmp_path), "n int").read()) == [(1,), (2,)]
+        kind(spark, str(tmp_path), "n int").append(spark.createDataFrame([(number,)], "n int"), label)
+    assert contents(kind(spark, str(tmp_path), "n int").read()) == [(1,), (2,)]
 
 
-def test_a_failed_write_leaves_no_trace_and_can_be_made_again(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id bigint")
+@pytest.mark.parametrize("kind", [AppendOnlyTable, Table])
+def test_a_failed_write_leaves_no_trace_and_can_be_made_again(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), "id bigint")
     with pytest.raises(PySparkException):
         table.append(spark.range(100).where("assert_true(id < 99) IS NULL"), "a")
     assert table.read().isEmpty()
@@ -56,42 +61,63 @@ def test_compaction_merges_files_and_keeps_rows(spark, tmp_path):
     for label in "abc":
         table.append(spark.createDataFrame([(1, MONDAY), (2, None)], DATED), label)
     before = contents(table.read())
-    assert len(table.read().inputFiles()) == 6 and table.uncompacted_days() == {MONDAY, None}
+    assert len(table.read().inputFiles()) == 6
+    table.compact()
+    files = sorted(table.read().inputFiles())
     table.compact()
-    assert len(table.read().inputFiles()) == 2 and not table.uncompacted_days()
+    assert len(files) == 2 and sorted(table.read().inputFiles()) == files
     assert contents(table.read()) == before
 
 
 def test_a_compaction_that_loses_rows_does_not_take_effect(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path), "id bigint")
     table.append(spark.range(3), "a")
-    stage = table._stage
-    monkeypatch.setattr(table, "_stage", lambda rows, **options: stage(rows.limit(2), **options))
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, **options: write(rows.limit(2), **options))
     with pytest.raises(RuntimeError, match="turned 3 rows into 2"):
         table.compact()
     assert table.read().count() == 3
 
 
-def test_changes_are_merged_when_read_and_for_good_by_compaction(spark, tmp_path):
-    def opened() -> Table:
-        highest = F.max("n").alias("n")
-        return Table(spark, str(tmp_path), DATED, "day", merge=lambda rows: rows.groupBy("day").agg(highest))
-
-    changes = [(1, MONDAY, TUESDAY), (2, MONDAY, MONDAY), (3, None, TUESDAY)]
-    for _ in range(2):
-        opened().append_each(spark.createDataFrame(changes, f"{DATED}, load date"), "load", "load-")
-    table = opened()
-    assert [table.days(label) for label in table.labels()] == [{MONDAY}, {MONDAY, None}]
-    assert contents(table.read()) == [(2, MONDAY), (3, None)]
+def test_rows_are_merged_when_their_pieces_are(spark, tmp_path):
+    highest = F.max("n").alias("n")
+    table = Table(spark, str(tmp_path), DATED, "day", merge=lambda rows: rows.groupBy("day").agg(highest))
+    table.append(spark.createDataFrame([(2, MONDAY)], DATED), "a")
+    table.append(spark.createDataFrame([(1, MONDAY), (3, None)], DATED), "b")
     table.compact()
     assert contents(Table(spark, str(tmp_path), DATED, "day").read()) == [(2, MONDAY), (3, None)]
 
 
+def test_a_row_is_rewritten_once_per_tier_and_lookups_read_only_nearby_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_PIECES", 4)
+    table = Table(spark, str(tmp_path), "id bigint", sort_by="id")
+    for batch in range(34):
+        table.append(rows := spark.range(100 * batch, 100 * batch + 100, 1, 1), str(batch))
+    assert table.read().count() == 3400 and len(table.read().inputFiles()) == 4
+    assert spark.read.parquet(str(tmp_path)).count() == 3400 + 2 * 3200
+
+    nearby = table.read().where(Ranges.covering(rows, "id", reach=10).overlap("id"))
+    assert len(nearby.collect()) == 110
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+
+
+def test_the_newest_manifest_is_found_without_listing_and_a_second_writer_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    writer = Manifest(spark, str(tmp_path))
+    for version in range(1, 20):
+        writer.update(n=version)
+        assert Manifest(spark, str(tmp_path)).read() == {"n": version}
+    Manifest(spark, str(tmp_path)).update(n=0)
+    with pytest.raises(OSError, match="could not rename"):
+        writer.update(n=20)
+
+
 def test_keyed_table_keeps_the_latest_row_per_key_through_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MOST_PIECES", 3)
     table = KeyedTable(spark, str(tmp_path), KEYED, ["key"])
-    table.upsert(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], KEYED), "first")
-    table.upsert(spark.createDataFrame([("a", None), (None, 2)], KEYED), "second")
+    table.append(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], KEYED), "first")
+    table.append(spark.createDataFrame([("a", None), (None, 2)], KEYED), "second")
     assert contents(table.read()) == [("a", None), ("b", 1), (None, 2)]
     assert contents(table.read(matching=spark.createDataFrame([(None,)], "key string"))) == [(None, 2)]
 

@@ -1,22 +1,26 @@
 """Streaming jobs give the same result however their input is cut up, stopped and replayed."""
 
 import math
+import os
+import re
 import struct
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbflow.definitions import plain_sql
-from curbflow.plans.rides import RIDES_PER_AREA, sql_over_rides
 from curbflow.session import CLUSTER_SETTINGS
 from curbflow.sinks import tables
 from curbflow.sinks.console import Console
 from curbflow.sources.tables import BATCH_BYTES_SETTING, stream_table
 from curbflow.streaming import activity, aggregates, first_copies, in_order, intake, payments, rest_breaks, sliding
-from curbflow.streaming.job import late_updates
+from curbflow.streaming.enrichment import Enrichment
+from curbflow.streaming.job import await_counting
+from curbflow.streaming.offsets import OffsetAudit, audit_offsets_stream
 from curbflow.streaming.overcharging import overcharge_alerts_stream
 from curbflow.streaming.traffic import traffic_slowdowns_stream
 from curbflow.streaming.watermarked import WatermarkedWindows
@@ -46,6 +50,7 @@ CASES = [
     (activity.SilentTaxis, activity.silent_taxi_alerts_stream, RIDES),
     (rest_breaks.RestAlerts, rest_breaks.driver_rest_alerts_stream, RIDES),
     (payments.PaymentMatcher, payments.match_compact_to_raw_stream, ["compact_messages", "raw_messages"]),
+    (OffsetAudit, audit_offsets_stream, ["text_avro_messages"]),
 ]
 
 
@@ -70,16 +75,30 @@ def test_a_backlog_can_be_worked_off_in_several_batches(spark, odd_data, tmp_pat
     for part in range(3):
         feed.deliver(rides[part::3])
     result = feed.run()
-    assert len(feed.job().rows.labels()) == 3
+    assert len(list(tmp_path.glob("job/rows/commit=*"))) == 3
     assert_same_rows(result.toArrow(), run_plain_sql(plain_sql(aggregates.taxi_last_position_stream), odd_data))
 
 
-def test_a_statement_gives_the_same_on_a_stream_as_on_a_table(spark, odd_data, tmp_path):
-    feed = Feed(spark, tmp_path, None)
-    for part in range(2):
-        feed.deliver(samples.read_rows(odd_data)[part::2])
-        live = aggregates.LiveSql(*feed.streams(), RIDES_PER_AREA, ["area"], str(tmp_path / "job")).drain()
-    assert_same_rows(live.toArrow(), sql_over_rides(spark, odd_data).toArrow())
+@pytest.mark.parametrize("job_class", [in_order.CountChangelog, in_order.ClosedWindows, first_copies.RideDeduplication])
+def test_files_that_come_against_their_offsets_fail_a_job_that_needs_order(spark, tmp_path, settings, job_class):
+    settings({BATCH_BYTES_SETTING: "1"})
+    feed = Feed(spark, tmp_path, job_class)
+    for age, offset in enumerate((10, 1)):
+        feed.deliver([samples.ride(offset)])
+        os.utime(tmp_path / "taxi_rides.parquet" / f"{feed.instalments}.parquet", (1e9 + age, 1e9 + age))
+    with pytest.raises(StreamingQueryException, match="offset 1 came after offset 10"):
+        feed.run()
+
+
+@pytest.mark.parametrize("job_class", [intake.Echo, Enrichment, in_order.CountChangelog])
+def test_the_console_gets_every_row_of_a_large_batch_once(spark, tmp_path, capsys, job_class):
+    rides = [samples.ride(n, medallion=f"taxi-{n}") for n in range(1000)]
+    messages = samples.messages([*map(samples.ride_json, rides)])
+    table = "taxi_rides" if job_class is in_order.CountChangelog else "raw_messages"
+    data_dir = samples.write_tables(tmp_path, taxi_rides=rides, raw_messages=messages)
+    stored = job_class(spark, sinks=[Console()]).drain(stream_table(spark, data_dir, table))
+    assert sorted(map(int, re.findall(r"taxi-(\d+)", capsys.readouterr().out))) == list(range(1000))
+    assert stored.count() == 1000
 
 
 def test_state_survives_a_failure_in_the_store_that_clusters_use(spark, tmp_path, monkeypatch, settings):
@@ -102,14 +121,27 @@ def test_an_open_window_survives_a_stop_and_late_rides_are_counted(spark, tmp_pa
 def test_a_watermark_waits_for_the_allowed_delay_and_reports_what_it_drops(spark, tmp_path):
     feed = Feed(spark, tmp_path, lambda session, folder: WatermarkedWindows(session, folder, allowed_delay="1 minute"))
     fast_clock = samples.ride(2, 86400, arrived_at=samples.START + timedelta(seconds=630))
-    assert feed.after(samples.ride(1), fast_clock) == []
-    assert [row["rides"] for row in feed.after(samples.ride(3, 1), samples.ride(4, 70))] == [2]
+    feed.deliver([samples.ride(1), fast_clock])
+    job = feed.job()
+    assert job.drain(*feed.streams()).isEmpty() and job.left_out == {"ended_after_arrival": 1}
+    assert [row["rides"] for row in feed.after(samples.ride(3, 1), samples.ride(4, 170))] == [2]
 
     feed.deliver([samples.ride(5, 2)])
-    query = feed.job().start(*feed.streams(), tick=None)
-    query.awaitTermination()
-    assert late_updates(query) == 1
-    assert [row.rides for row in feed.job().result().collect()] == [2]
+    assert [row.rides for row in job.drain(*feed.streams()).collect()] == [2]
+    assert job.left_out == {"late_updates": 1}
+
+
+def test_drops_are_counted_beyond_the_batches_that_spark_remembers():
+    step = SimpleNamespace(numRowsDroppedByWatermark=2)
+    batches = [SimpleNamespace(batchId=n, stateOperators=[step], observedMetrics={}) for n in range(250)]
+    query, ends = SimpleNamespace(), iter([70, 140, 210, 250])
+
+    def wait(_) -> bool:
+        query.recentProgress = batches[: (end := next(ends))][-100:]
+        return end == len(batches)
+
+    query.awaitTermination = wait
+    assert await_counting(query) == {"late_updates": 500}
 
 
 def test_the_recent_speed_survives_a_stop(spark, tmp_path):
@@ -222,6 +254,6 @@ def test_archive_merges_the_files_of_several_runs(spark, odd_data, tmp_path):
     archive = feed.job()
     archive.merge_small_files()
     archive.merge_small_files()
-    assert len(archive.rides.labels()) == 3
+    assert len(list(tmp_path.glob("job/rides/commit=*"))) == 3
     assert set(Counter(Path(file).parent.name for file in archive.result().inputFiles()).values()) == {1}
     assert_same_rows(archive.result().toArrow(), before)
