@@ -9,7 +9,9 @@ from itertools import accumulate
 from typing import NamedTuple
 
 # What a block's markup says about it.
-IN_MAIN, IN_ARTICLE, HEADLINE, FURNITURE = 1, 2, 4, 8
+IN_MAIN, IN_ARTICLE, IN_CELL, HEADLINE, FURNITURE = 1, 2, 4, 8, 16
+DECLARED = IN_MAIN | IN_ARTICLE
+_FLAGS = {"main": IN_MAIN, "article": IN_ARTICLE, "td": IN_CELL, "h1": HEADLINE}
 
 # The elements of HTML, by what they mean for the text.
 _RAW = "script|style|title|textarea|noscript|iframe|xmp|noembed|noframes"
@@ -103,20 +105,11 @@ class _Reader:
         if name in _VOID or (not is_block and attributes.endswith("/")):
             return
         style, is_named_furniture, is_hidden = _read_attributes(attributes) if attributes else ("", False, False)
-        parent, depth = self._open[-1], len(self._open)
+        parent = self._open[-1]
         if is_block:
-            is_comment = name == "article" and parent.flags & IN_ARTICLE
-            is_furniture = name != "body" and (name in _FURNITURE or is_named_furniture or is_comment)
-            own = {"main": IN_MAIN, "article": IN_ARTICLE, "h1": HEADLINE}.get(name, 0)
-            is_scope = name in ("main", "article") or (name in _CONTAINERS and not parent.flags)
-            slot = zlib.crc32(f"{name}.{style}".encode(), parent.slot)
-            element = slot, depth if is_scope else parent.scope, parent.flags | own, parent.is_unseen or is_hidden
-            self._open.append(_Element(name, *element, len(self._blocks) if is_furniture else None))
+            self._push(self._block_element(name, style, is_named_furniture, parent.is_unseen or is_hidden))
         elif name in _UNSEEN or is_hidden or self._open_names[name]:
-            self._open.append(parent._replace(name=name, is_unseen=True, furniture_from=None))
-        else:
-            return
-        self._open_names[name] += 1
+            self._push(parent._replace(name=name, is_unseen=True, furniture_from=None))
 
     def close(self, name: str) -> None:
         self._in_link &= name != "a" and name not in _CONTAINERS
@@ -141,11 +134,30 @@ class _Reader:
                 entered[end] -= 1
         for block, inside in zip(blocks, accumulate(entered)):
             block.flags |= FURNITURE if inside else 0
-        title = next((block for block in blocks if block.flags & HEADLINE and block.flags & IN_ARTICLE), None)
+        title = next((block for block in blocks if block.flags & HEADLINE and block.flags & DECLARED), None)
         if title:
             title.flags &= ~FURNITURE
         return blocks
 
+    def _block_element(self, name: str, style: str, is_named_furniture: bool, is_unseen: bool) -> _Element:
+        """By the HTML standard, an article within an article is a comment on it."""
+        parent = self._open[-1]
+        is_comment = name == "article" and parent.flags & IN_ARTICLE
+        is_furniture = name != "body" and (name in _FURNITURE or is_named_furniture or is_comment)
+        is_scope = name in ("main", "article") or (name in _CONTAINERS and not parent.flags & DECLARED)
+        return _Element(
+            name,
+            slot=zlib.crc32(f"{name}.{style}".encode(), parent.slot),
+            scope=len(self._open) if is_scope else parent.scope,
+            flags=(parent.flags & ~IN_CELL if is_scope else parent.flags) | _FLAGS.get(name, 0),
+            is_unseen=is_unseen,
+            furniture_from=len(self._blocks) if is_furniture else None,
+        )
+
+    def _push(self, element: _Element) -> None:
+        self._open.append(element)
+        self._open_names[element.name] += 1
+
     def _pop(self) -> str:
         element = self._open.pop()
         self._open_names[element.name] -= 1

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.batches import as_lists, distinct_words, flatten, offsets, owners, text_slices
 from curbflow.llm.corpus import text_of
-from curbflow.llm.html_blocks import FURNITURE, HEADLINE, IN_ARTICLE, IN_MAIN, text_blocks
+from curbflow.llm.html_blocks import DECLARED, FURNITURE, HEADLINE, IN_ARTICLE, IN_CELL, text_blocks
 from curbflow.llm.suffix_array import pages_sharing
 from curbflow.scratch import materialize
 
+_REPEAT_WEIGHT, _HEADLINE_WEIGHT = 0.01, 6
+
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK_FIELDS = {"text": pa.string(), "slot": pa.int64(), "scope": pa.int32(), "joint": pa.int32(), "flags": pa.int8()}
 _BLOCK_COLUMNS = "text array<string>, slot array<bigint>, scope array<int>, joint array<int>, flags array<tinyint>"
@@ -96,15 +98,14 @@ class _Shard:
             pc.list_flatten(pages[name]).to_numpy() for name in ("slot", "scope", "joint", "flags")
         )
         self._slot, self._page = np.unique(slot, return_inverse=True)[1], owners(self._bounds)
-        self._flags = flags if settings.trust_markup else flags & HEADLINE
+        self._flags = flags if settings.trust_markup else flags & (HEADLINE | IN_CELL)
         _, self._words, self._word_bounds = distinct_words(self._texts)
         self._n_words = np.diff(self._word_bounds)
 
     def main_texts(self) -> pa.Table:
         is_repeat, is_boilerplate = self._repeats()
         is_left = ~is_boilerplate & (self._flags & FURNITURE == 0)
-        # Repeated words weigh a little, so that a host of copies still has an article.
-        weight = np.bincount(self._slot, self._n_words * is_left * np.where(is_repeat, 0.01, 1))[self._slot]
+        weight = self._slot_weights(is_left, is_repeat)
         is_kept = np.zeros_like(is_left)
         for first, end in zip(self._bounds[:-1].tolist(), self._bounds[1:].tolist()):
             if (left := first + np.flatnonzero(is_left[first:end])).size:
@@ -150,15 +151,32 @@ class _Shard:
         tokens[bounds[1:][ends_page] - 1] = len(tokens) + self._page[ends_page]
         return pages_sharing(tokens, version[block], self._settings.min_run)[word_places]
 
+    def _slot_weights(self, is_left: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
+        """Per block, the unique text in its slot. Repeats weigh a little, so that a host of copies has articles too.
+
+        Text weighs more the more of it shares one container, which comments seldom do, and most under a headline.
+        """
+        words = self._n_words * is_left * np.where(is_repeat, _REPEAT_WEIGHT, 1)
+        container = np.cumsum(self._joint < np.maximum(self._scope, np.roll(self._scope, 1))) + self._page
+        has_headline = np.bincount(container, is_left & (self._flags & HEADLINE > 0)) > 0
+        prominence = np.sqrt(np.bincount(container, words)) * np.where(has_headline, _HEADLINE_WEIGHT, 1)
+        return np.bincount(self._slot, words * prominence[container])[self._slot]
+
     def _article(self, left: np.ndarray, weight: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
-        """Of the blocks left on a page, those in the element around its weightiest slot, and their headline."""
-        declared = self._flags[left] & (IN_ARTICLE | IN_MAIN)
+        """Of the blocks left on a page, those in the element around its weightiest slot, and their headline.
+
+        Boxes nested in that element count only between its own blocks: before and after them they are asides.
+        """
+        declared = self._flags[left] & DECLARED
         likely = left[declared == declared.max()]
         body = likely[self._slot[likely] == self._slot[likely[weight[likely].argmax()]]]
         body = body if is_repeat[body].all() else body[~is_repeat[body]]
         depth = self._joint[body[0] + 1 : body[-1] + 1].min(initial=self._scope[body[0]])
         element = np.cumsum(self._joint[left[0] : left[-1] + 1] < depth)
         article = left[element[left - left[0]] == element[body[0] - left[0]]]
+        in_box = (self._scope[article] > self._scope[body[0]]) & (self._flags[article] & (IN_CELL | DECLARED) == 0)
+        first, last = np.flatnonzero(~in_box)[[0, -1]]
+        article = article[first : last + 1]
         headlines = left[(self._flags[left] & HEADLINE > 0) & (left <= article[-1])]
         return np.append(article, headlines[-1:])
 

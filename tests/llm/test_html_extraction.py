@@ -32,6 +32,11 @@ LAYOUTS = {
         "<div class=a1>{menu}</div><div class=a2>{notice}</div><h1>{title}</h1><div class=a3>{body}</div>"
         "<div class=a4><p>{advert}</div><div class=a5><div><p>{comment}</div></div><div class=a6>{site}</div>"
     ),
+    "flat": (
+        "<div>{menu}</div><div><p>{notice}</div><h1>{title}</h1>{body}<div>"
+        + "<div><b>A reader</b><p>{comment}</div>" * 12
+        + "</div><div><p>{advert}</div>"
+    ),
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{notice}</table>",
 }
 

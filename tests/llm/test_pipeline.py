@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from curbflow.llm.__main__ import main
 from curbflow.llm.corpus import read_corpus
 from curbflow.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, Prose, documents, with_clashing_columns
@@ -34,3 +35,9 @@ def test_a_stage_takes_an_empty_table(spark, small_data, stage):
 def test_the_whole_run_keeps_most_documents_once(spark, small_data):
     ids = [row.doc_id for row in corpus_pipeline.run(spark, small_data).collect()]
     assert len(ids) == len(set(ids)) and 0.5 < len(ids) / read_corpus(spark, small_data).count() < 0.9
+
+
+def test_the_command_line_writes_a_jobs_result(spark, small_data, tmp_path):
+    main(["chat_windows", small_data, str(tmp_path / "windows")], spark)
+    written, given = spark.read.parquet(str(tmp_path / "windows")), read_corpus(spark, small_data, "conversations")
+    assert set(written.select("conv_id").collect()) == set(given.select("conv_id").collect())
