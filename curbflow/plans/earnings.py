@@ -87,7 +87,7 @@ def hourly_takings(rides: DataFrame, longest_ride_secs: int = LONGEST_RIDE_SECS)
         "licenseid",
         "shifts",
         "hours",
-        F.abs("negated_rate").alias("per_hour"),
+        (0 - F.col("negated_rate")).alias("per_hour"),
         (F.col("ahead") + 1).alias("place"),
         F.expr("int(10 * ahead div drivers) + 1").alias("decile"),
     )
