@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept, and all but the last return rows of them unchanged.
 The folder of tables supplies what a stage needs besides: labelled documents, and the benchmark.
+
+Every stage reads texts of any length whole, takes nulls in any column, and turns an empty table into an empty one.
+The filters pass further columns through, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
