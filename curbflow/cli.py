@@ -172,7 +172,7 @@ def _bridge(spark: SparkSession, given: argparse.Namespace, tick: str | None) ->
 
 
 def _query(spark: SparkSession, given: argparse.Namespace, tick: str | None) -> list[StreamingQuery]:
-    """Progress is kept per statement, so another one can be run with the same folder."""
+    """Progress is kept per statement, so a later run may use the same folder for another."""
     statement = _NAMED_STATEMENTS.get(given.statement, given.statement)
     name = hashlib.sha256(statement.encode()).hexdigest()[:12]
     sink = AsJson(open_topic(spark, given.sink).create()) if given.sink else Console()

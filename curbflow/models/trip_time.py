@@ -16,7 +16,7 @@ from curbflow.functions.geo import metres_between, metres_east, metres_north
 from curbflow.functions.times import TRAFFIC_HOURS, traffic_hour
 from curbflow.models.training import TRAINED_UNTIL, report, split_at, store_and_load
 from curbflow.operators.rides import DROPOFF_POINT, PICKUP_POINT, placed, timed
-from curbflow.scratch import cut_lineage, job_folder
+from curbflow.scratch import cached, cut_lineage, job_folder
 from curbflow.sources.tables import read_rides, stream_table
 from curbflow.streaming.job import AppendJob
 
@@ -85,11 +85,13 @@ def predict_trip_time(
     """
     folder = job_folder(spark, folder)
     training, _ = split_at(usable_rides(read_rides(spark, data_dir)), trained_until)
-    # This aggregate holds one count per distinct duration, and there are at most 10800.
-    median_secs = training.agg(F.median("actual_secs")).first()[0]
-    if median_secs is None:
-        return spark.createDataFrame([], TripTimeScorer.schema)
-    scorer = TripTimeScorer(spark, store_and_load(train(training), folder), trained_until, folder)
+    with cached(training.select("actual_secs", "hour", *_TRAIT_STEPS)) as examples:
+        # This aggregate holds one count per distinct duration, and there are at most 10800.
+        median_secs = examples.agg(F.median("actual_secs")).first()[0]
+        if median_secs is None:
+            return spark.createDataFrame([], TripTimeScorer.schema)
+        model = train(examples)
+    scorer = TripTimeScorer(spark, store_and_load(model, folder), trained_until, folder)
     predictions = scorer.drain(stream_table(spark, data_dir, "taxi_rides"))
     guesses = {"model_mae": F.col("predicted_secs"), "median_mae": median_secs}
     errors = [F.avg(F.abs(F.col("actual_secs") - guess)).alias(name) for name, guess in guesses.items()]
