@@ -17,6 +17,7 @@ SLICE_BYTES = 2 * 2**20
 # In characters of the keys, with an allowance for each entry: some 400,000 ordinary words.
 MEMO_CAPACITY = 16 * 2**20
 _ENTRY_WEIGHT = 32
+_KEYS_AT_ONCE = 4096
 
 _NOT_IN_WORDS = r"[^\pL\pM\pN]+"
 _WORD_SIGNS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
@@ -33,6 +34,8 @@ def map_texts(text: ColumnOrName, return_type: str, prepare: Callable[[], TextFu
         for texts in batches:
             compute = compute or prepare()
             yield from (compute(texts[rows]) for rows in text_slices(texts))
+        # The worker outlives the task, and should not hold on to memory that later stages need.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that Catalyst does not copy the call into every filter on its result.
     return per_text.asNondeterministic()(text_of(text))
@@ -116,10 +119,12 @@ class Memo:
         self._known, self._weight = {}, 0
 
     def __call__(self, keys: list) -> list:
-        """The values for distinct keys, which are texts or bytes."""
+        """The values for distinct keys, which are texts or bytes. New ones are computed in blocks of neighbours."""
         if self._weight > self._capacity:
             self._known, self._weight = {}, 0
-        new = list(filterfalse(self._known.__contains__, keys))
-        self._known.update(zip(new, self._compute(new)))
+        new = sorted(filterfalse(self._known.__contains__, keys))
+        for start in range(0, len(new), _KEYS_AT_ONCE):
+            similar = new[start : start + _KEYS_AT_ONCE]
+            self._known.update(zip(similar, self._compute(similar)))
         self._weight += sum(map(len, new)) + _ENTRY_WEIGHT * len(new)
         return list(map(self._known.__getitem__, keys))

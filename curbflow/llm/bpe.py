@@ -18,24 +18,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbflow.functions.columns import ColumnOrName
-from curbflow.llm.batches import (
-    SLICE_BYTES,
-    Memo,
-    as_lists,
-    distinct_words,
-    flatten,
-    map_texts,
-    offsets,
-    slices,
-    substitute,
-)
+from curbflow.llm.batches import Memo, as_lists, distinct_words, map_texts, offsets, substitute
 
 # Byte-level vocabularies spell a printable byte as itself, and the others in order from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -105,21 +94,12 @@ def encode(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
 
 def decode(token_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
-    """The tokens as the vocabulary spells them, joined by spaces. Null and unknown ids are skipped."""
-    tokens = pa.array(vocabulary.tokens)
+    """The tokens as the vocabulary spells them, joined by spaces. Null and unknown ids are skipped.
 
-    def spelled(lists: pa.ListArray) -> pa.Array:
-        ids, bounds = flatten(lists)
-        ids = ids.fill_null(-1).to_numpy()
-        if not (known := (ids >= 0) & (ids < len(tokens))).all():
-            ids, bounds = ids[known], offsets(known)[bounds]
-        return pc.binary_join(as_lists(bounds, tokens.take(ids)), " ")
-
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spelled(lists[rows]) for rows in slices(np.diff(flatten(lists)[1]), SLICE_BYTES)])
-
-    return decoded(token_ids)
+    It is a lookup in a constant array, so a task that encodes and decodes needs only one Python worker.
+    """
+    tokens = F.from_json(F.lit(json.dumps(vocabulary.tokens)), "array<string>")
+    return F.coalesce(F.array_join(F.transform(token_ids, lambda token_id: F.get(tokens, token_id)), " "), F.lit(""))
 
 
 class TextEncoder:
