@@ -58,8 +58,10 @@ def drop_near_duplicates(
     same or a null id all stay.
     """
     leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance).where("identity = leader")
+    # With the stored type, down to which fields may be null, the window and the join share one shuffle.
+    identity = _identity().cast(leaders.schema["identity"].dataType).alias("identity")
     return (
-        docs.select(_identity(), F.struct("*").alias("row"))
+        docs.select(identity, F.struct("*").alias("row"))
         .withColumn("repeat", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
         .where("repeat = 1")
         .join(leaders, "identity", "left_semi")
