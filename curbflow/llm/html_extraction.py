@@ -9,7 +9,9 @@ articles quote stays in them.
 Repeats cannot reveal what occurs once, such as reader comments or the menu of a host's only page. So the blocks
 that the markup itself declares to be furniture are removed as well.
 
-A large host is dealt at random into shards of bounded size, each of which shows its template on its own.
+A large host is dealt at random into shards of bounded size, each of which shows its template on its own. The
+shards also exchange a hash of every long block, so a block is known as a repeat even if its only twin is in another
+shard. Runs that are only part of a block, and the shares of pages and slots, are counted within the shard.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbflow.llm.batches import as_lists, distinct_words, flatten, offsets, owners, text_slices
@@ -32,6 +35,7 @@ _REPEAT_WEIGHT, _HEADLINE_WEIGHT = 0.01, 6
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK_FIELDS = {"text": pa.string(), "slot": pa.int64(), "scope": pa.int32(), "joint": pa.int32(), "flags": pa.int8()}
 _BLOCK_COLUMNS = "text array<string>, slot array<bigint>, scope array<int>, joint array<int>, flags array<tinyint>"
+_SIGHTINGS = "block bigint, version_min bigint, version_max bigint, host string, shard bigint"
 
 
 @dataclass(frozen=True)
@@ -64,20 +68,38 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
     # Stored, so that Spark knows its size: it broadcasts a small table, and splits the busy keys of a larger join.
     large_hosts = materialize(pages.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1"))
 
-    def extract(shard: pa.Table) -> pa.Table:
-        return _Shard(shard, settings).main_texts()
+    def extract(shard: pa.Table, repeated: pa.Table) -> pa.Table:
+        return _Shard(shard, settings).main_texts(repeated["block"].to_numpy())
 
     identity = pages.select("page_id", "url").schema.toNullable().toDDL()
-    return (
+    shards = (
         pages.mapInArrow(_cut_into_blocks, f"{identity}, host string, {_BLOCK_COLUMNS}")
         .join(large_hosts, "host", "left")
         .withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))))
         .groupBy("host", "shard")
+    )
+    return (
+        shards.cogroup(_repeated_blocks(shards, settings))
         .applyInArrow(extract, f"{identity}, text string, repeated_chars bigint, other_chars bigint")
         .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated_chars", "other_chars")
     )
 
 
+def _repeated_blocks(shards: GroupedData, settings: Settings) -> GroupedData:
+    """For each shard of a divided host, every `block` of its own that two distinct pages of the host have.
+
+    This reads the shuffle of the pages again, and a block that is on every page sends one row per shard.
+    """
+
+    def list_blocks(shard: pa.Table) -> pa.Table:
+        is_divided = shard["shards"][0].is_valid
+        return _Shard(shard, settings).sightings() if is_divided else pa.table({})
+
+    sightings = shards.applyInArrow(list_blocks, _SIGHTINGS)
+    versions = sightings.groupBy("block").agg((F.min("version_min") < F.max("version_max")).alias("differ"))
+    return sightings.join(versions.where("differ"), "block", "left_semi").groupBy("host", "shard")
+
+
 def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["html"]):
@@ -88,6 +110,11 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield cut
 
 
+def _hashes(texts: pa.StringArray, seeds: np.ndarray) -> np.ndarray:
+    hashes = map(xxhash.xxh64_intdigest, texts.cast(pa.binary()).to_pylist(), seeds.tolist())
+    return np.fromiter(hashes, np.uint64).view(np.int64)
+
+
 class _Shard:
     """Some pages of one host, as arrays with one element per block."""
 
@@ -101,9 +128,24 @@ class _Shard:
         self._flags = flags if settings.trust_markup else flags & (HEADLINE | IN_CELL)
         _, self._words, self._word_bounds = distinct_words(self._texts)
         self._n_words = np.diff(self._word_bounds)
-
-    def main_texts(self) -> pa.Table:
-        is_repeat, is_boilerplate = self._repeats()
+        self._versions = self._joined(self._flags & FURNITURE == 0)
+
+        # A block that needs its two marks to be a run repeats only in the same slot.
+        self._is_long = self._n_words + 2 >= settings.min_run
+        host = xxhash.xxh32_intdigest(pages["host"][0].as_py().encode())
+        self._keys = _hashes(self._texts, host + slot * (self._n_words < settings.min_run))
+
+    def sightings(self) -> pa.Table:
+        """Each distinct long block, with the least and greatest hash of a page that has it. Copies hash alike."""
+        version = _hashes(self._versions, np.zeros(len(self._pages), np.int64))[self._page]
+        blocks = pa.table({"block": self._keys, "version": version}).filter(self._is_long)
+        seen = blocks.group_by("block", use_threads=False).aggregate([("version", "min"), ("version", "max")])
+        for name in ("host", "shard"):
+            seen = seen.append_column(name, pa.repeat(self._pages[name][0], len(seen)))
+        return seen
+
+    def main_texts(self, repeated_keys: np.ndarray) -> pa.Table:
+        is_repeat, is_boilerplate = self._repeats(np.isin(self._keys, repeated_keys))
         is_left = ~is_boilerplate & (self._flags & FURNITURE == 0)
         weight = self._slot_weights(is_left, is_repeat)
         is_kept = np.zeros_like(is_left)
@@ -118,12 +160,12 @@ class _Shard:
             result = result.append_column(name, [np.diff(offsets(chars * blocks)[self._bounds])])
         return result
 
-    def _repeats(self) -> tuple[np.ndarray, np.ndarray]:
+    def _repeats(self, has_twin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The blocks that runs on another page mostly cover, and those that are boilerplate."""
         settings, slot = self._settings, self._slot
-        versions = self._joined(self._flags & FURNITURE == 0).dictionary_encode()
+        versions = self._versions.dictionary_encode()
         version = versions.indices.to_numpy()[self._page]
-        sharing = self._pages_sharing(version)
+        sharing = np.maximum(self._pages_sharing(version), np.repeat(1 + has_twin, self._n_words))
 
         def covered_words(least_pages: float) -> np.ndarray:
             return np.diff(offsets(sharing >= least_pages)[self._word_bounds])

@@ -99,9 +99,22 @@ def test_repeats_alone_reveal_boilerplate_in_the_midst_of_an_article(spark, shar
     assert extracted(spark, pages, trust_markup=False, shard_pages=shard_pages) == texts
 
 
+def test_adverts_on_only_two_pages_each_are_found_across_the_shards_of_a_host(spark):
+    prose, pages, texts = Prose(), [], []
+    adverts = [prose.text(12) for _ in range(60)]
+    for host, shown, is_repeated in [("twice.example", adverts * 2, True), ("once.example", adverts, False)]:
+        for number, advert in enumerate(shown):
+            first, second = prose.text(40), prose.text(50)
+            pages.append((f"https://{host}/{number}", f"<div><p>{first}<h5>{advert}</h5><p>{second}</div>"))
+            texts.append("\n".join([first, second] if is_repeated else [first, advert, second]))
+    assert extracted(spark, pages, shard_pages=20) == texts
+
+
 def test_copies_and_near_copies_keep_their_article(spark):
     (page,), (text,) = site(LAYOUTS["opaque"], 1)
     assert extracted(spark, [page] * 30) == [text] * 30
+    pages, texts = site(LAYOUTS["opaque"], 20)
+    assert extracted(spark, pages * 4, shard_pages=20) == texts * 4
     body = Prose().text()
     versions = [(None, f"<article><p>{body}<p>version {number}</article>") for number in range(10)]
     assert extracted(spark, versions) == [f"{body}\nversion {number}" for number in range(10)]
