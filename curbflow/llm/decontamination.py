@@ -4,6 +4,9 @@ Words are lower-case runs of letters and digits, so case, punctuation and spacin
 window of a document is a query to the index in `cgk`, and each candidate that it returns is verified by its exact
 edit distance. The index travels to the documents, which are read once and never shuffled. A benchmark beyond
 the bound for one index is searched in blocks, one pass each.
+
+The walks over a long item and its edited copy drift too far apart to share a signature. Such an item is indexed
+in pieces, of which one has at most its share of the edits, and is still verified as a whole.
 """
 
 from collections import defaultdict
@@ -27,6 +30,8 @@ from curbflow.scratch import materialize
 
 # Items whose lengths are within this factor share a window size, that of the shortest.
 _SIZE_STEP = 1.2
+_LONGEST_WINDOW = 64
+_PIECE_WORDS = 24
 _ITEM_OVERHEAD_BYTES = 128
 
 
@@ -50,8 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     The result has `doc_id`, `item_id`, the item's `n_words`, and the fewest `edits` that turn it into some run of
     the document's words. Null and blank texts match nothing, on either side. Null ids come back as they are.
-    A repeated document gives repeated rows, while a repeated item, or one found twice, counts once. A text of any
-    length is searched whole, and an empty table on either side gives no rows. Other columns are ignored.
+    A repeated document gives repeated rows, while a repeated item, or one found twice, counts once. Documents and
+    items of any length are compared whole, and an empty table on either side gives no rows. Other columns are ignored.
     """
     found = []
     for matches, is_last in _searches(benchmark, settings):
@@ -84,13 +89,16 @@ class BenchmarkIndex:
         items = [codes[start:end] + FOREIGN_WORD + 1 for start, end in pairwise(bounds)]
         lengths = np.diff(bounds)
         edits = np.floor(lengths * settings.max_edit_share + 1e-9).astype(np.int64)
+        n_pieces = np.where(lengths > _LONGEST_WINDOW, -(-lengths // _PIECE_WORDS), 1)
+        sizes, piece_edits = lengths // n_pieces, edits // n_pieces
         by_size, left = [], lengths >= max(settings.min_words, 3)
         while left.any():
-            size = lengths[left].min()
-            members = np.flatnonzero(left & (lengths <= size * _SIZE_STEP)).astype(np.int32)
-            windows = np.array([items[member][:size] for member in members])
-            by_size.append(WindowIndex.build(members, windows, edits[members], settings.target_recall))
-            left[members] = False
+            size = sizes[left].min()
+            alike = np.flatnonzero(left & (sizes <= size * _SIZE_STEP)).astype(np.int32)
+            pieces = (piece for item in alike for piece in np.array_split(items[item], n_pieces[item]))
+            members, windows = np.repeat(alike, n_pieces[alike]), np.array([piece[:size] for piece in pieces])
+            by_size.append(WindowIndex.build(members, windows, piece_edits[members], settings.target_recall))
+            left[alike] = False
         return cls(item_ids, vocabulary, items, edits, by_size)
 
     def matches(self, texts: pa.StringArray) -> pa.ListArray:
@@ -100,6 +108,8 @@ class BenchmarkIndex:
         verified = []
         for (text, item), starts in sorted(self._candidates(words, bounds).items()):
             wanted, reach = self.items[item], 2 * len(self.items[item])
+            if bounds[text + 1] - bounds[text] < len(wanted) - self.allowed_edits[item]:
+                continue
             edits = min(
                 edits_within(wanted, words[max(first - reach, bounds[text]) : min(last + reach, bounds[text + 1])])
                 for first, last in _clusters(starts, gap=2 * reach)

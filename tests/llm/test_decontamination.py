@@ -57,6 +57,20 @@ def test_matches_are_true_and_nearly_all_of_those_that_brute_force_finds():
     assert all(part.recall >= Settings().target_recall for part in index.by_size)
 
 
+def test_long_items_are_found_whole_wherever_their_edits_lie():
+    prose = Prose()
+    items = [prose.words(length) for length in (65, 130, 400)]
+    index = BenchmarkIndex.build(pa.array(range(4)), pa.array([*map(" ".join, items), prose.text(50_000)]), Settings())
+    for number, item in enumerate(items):
+        allowed = len(item) // 5
+        scattered = [prose.words(9) + edited(prose, item, allowed) + prose.words(9) for _ in range(5)]
+        leaks = [item, item[allowed:], item[:-allowed], *scattered]
+        fragments = [item[allowed + 1 :], item[: len(item) // 2] + prose.words(len(item))]
+        found = index.matches(pa.array(map(" ".join, leaks + fragments))).to_pylist()
+        expected = [[{"item_id": number, "n_words": len(item), "edits": plain_edits(item, text)}] for text in leaks]
+        assert found == [*expected, [], []]
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 700])
 def test_leaks_are_found_anywhere_and_in_any_number_of_blocks(spark, block_bytes):
     prose = Prose()
