@@ -36,6 +36,10 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._location)
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for scratch folders that this run has made."""
+        self._system.delete(self._location, True)
+
     def read_text(self) -> str:
         with closing(self._system.open(self._location)) as file:
             return file.readAllBytes().decode()

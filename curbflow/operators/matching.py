@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.nearest import TILE, filed_offers, filed_seekers, nearest_offers, usable_pairs
-from curbflow.scratch import materialize
+from curbflow.scratch import Succession, materialize, temporary_tables
 
 LANE_WIDTH = 64
 
@@ -18,13 +18,14 @@ def maximal_matching(edges: DataFrame) -> DataFrame:
     In each pass every seeker proposes along one edge and every offer takes one proposal. Choosing
     by hash spreads the proposals, so few passes are needed, and makes the result repeatable.
     """
-    edges = materialize(edges)
+    open_edges = Succession()
+    edges = open_edges.store(edges)
     chosen = [edges.limit(0)]
     while not edges.isEmpty():
         luck = F.xxhash64("seeker", "offer", F.lit(len(chosen)))
         proposals = edges.groupBy("seeker").agg(F.min_by("offer", luck).alias("offer"))
         accepted = materialize(proposals.groupBy("offer").agg(F.min_by("seeker", luck).alias("seeker")))
-        edges = materialize(edges.join(accepted, "seeker", "left_anti").join(accepted, "offer", "left_anti"))
+        edges = open_edges.store(edges.join(accepted, "seeker", "left_anti").join(accepted, "offer", "left_anti"))
         chosen.append(accepted)
     return reduce(DataFrame.unionByName, chosen)
 
@@ -40,16 +41,18 @@ def match_nearby(
     possible pair is overlooked.
     """
     matched, nearest = [], None
+    free_offers, free_seekers, searches = Succession(), Succession(), Succession()
     for attempt in itertools.count():
         pairs, are_all = _pairs_in_lanes(*_in_tiles(seekers, offers, radius, slot_secs), lane_width, attempt)
         pairs = usable_pairs(pairs, radius).select("seeker", "offer")
         matched.append(maximal_matching(pairs if nearest is None else pairs.union(nearest)))
         if are_all:
             return reduce(DataFrame.unionByName, matched)
-        offers = materialize(offers.join(matched[-1], "offer", "left_anti"))
+        offers = free_offers.store(offers.join(matched[-1], "offer", "left_anti"))
         seekers = seekers.join(matched[-1], "seeker", "left_anti")
-        nearest = materialize(nearest_offers(seekers, offers, radius, slot_secs).select("seeker", "offer"))
-        seekers = materialize(seekers.join(nearest, "seeker", "left_semi"))
+        with temporary_tables():
+            nearest = searches.store(nearest_offers(seekers, offers, radius, slot_secs).select("seeker", "offer"))
+        seekers = free_seekers.store(seekers.join(nearest, "seeker", "left_semi"))
 
 
 def _in_tiles(seekers: DataFrame, offers: DataFrame, radius: float, slot_secs: int) -> tuple[DataFrame, DataFrame]:

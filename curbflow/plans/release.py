@@ -16,7 +16,7 @@ from curbflow.functions.text import is_well_formed_id
 from curbflow.functions.times import DAY, HOUR
 from curbflow.operators.joins import lacking_key
 from curbflow.operators.rides import placed, timed, with_canonical_ids
-from curbflow.scratch import job_folder, materialize
+from curbflow.scratch import Succession, job_folder, materialize
 from curbflow.sinks.tables import publish_table
 from curbflow.sources.tables import read_rides
 
@@ -36,9 +36,9 @@ def anonymous_trip_counts(rides: DataFrame, least_drivers: int = LEAST_DRIVERS)
         "pickup_cell AS pickup_area", "dropoff_cell AS dropoff_area", "pickup_s AS period_s", "licenseid", "1 AS rides"
     )
     ride_count = F.sum("rides").alias("rides")
-    levels = []
+    levels, unreleased = [], Succession()
     for level, coarser in _levels().items():
-        rest = materialize(rest.withColumns(coarser).groupBy(*_GROUP, "licenseid").agg(ride_count))
+        rest = unreleased.store(rest.withColumns(coarser).groupBy(*_GROUP, "licenseid").agg(ride_count))
         groups = rest.groupBy(*_GROUP).agg(ride_count, F.count("licenseid").alias("drivers"))
         safe = materialize(groups.where(F.col("drivers") >= least_drivers))
         levels.append(safe.withColumn("level", F.lit(level)))

@@ -1,19 +1,22 @@
 """Intermediate results that survive the loss of any executor.
 
 They live in the shared folder named by `spark.checkpoint.dir`, inside a sub-folder that this
-application makes for itself and that is removed when the application ends.
+application makes for itself and that is removed when the application ends. Loops and pipelines free
+their tables sooner, with `Succession` and `temporary_tables`.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.folders import Folder
 
 _run_folders: dict[str, str] = {}
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +53,40 @@ def job_folder(spark: SparkSession, folder: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table, whose readers get true sizes and column pruning."""
-    path = scratch_path(rows.sparkSession, "rows")
+    stored, folder = _store(rows)
+    if removals := _removals.get():
+        removals.callback(folder.remove)
+    return stored
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove what `materialize` stores within the block when it ends. Keep its result in a `Succession`."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+class Succession:
+    """Stored tables of which each takes the place of the one before, so a loop needs room for two at most."""
+
+    def __init__(self):
+        self._latest: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The table before may be read by `rows`, and is removed once they are written."""
+        stored, folder = _store(rows)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, Folder]:
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ from urllib.parse import urlsplit
 
 import pytest
 from pyspark import SparkContext
+from pyspark.errors import AnalysisException
 
-from curbflow.scratch import cut_lineage, job_folder, materialize, shared_folder
+from curbflow.scratch import Succession, cut_lineage, job_folder, materialize, shared_folder, temporary_tables
+
+
+def is_stored(table) -> bool:
+    return all(Path(urlsplit(file).path).exists() for file in table.inputFiles())
 
 
 def test_tables_and_job_folders_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
@@ -25,6 +30,18 @@ def test_loop_state_is_checkpointed_to_files(spark):
     assert set(checkpoints.glob("rdd-*")) - before and state.count() == 3
 
 
+def test_a_loop_keeps_its_input_and_newest_state_and_frees_the_rest(spark):
+    states, aids, versions = Succession(), [], [materialize(spark.range(3))]
+    for _ in range(2):
+        with temporary_tables():
+            aids.append(materialize(versions[-1].selectExpr("id + 1 AS id")))
+            versions.append(states.store(aids[-1]))
+    with pytest.raises(AnalysisException):
+        states.store(versions[-1].select("id", "id"))
+    assert [*map(is_stored, versions)] == [True, False, True] and not any(map(is_stored, aids))
+    assert sorted(materialize(versions[-1]).collect()) == [(2,), (3,), (4,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda context: None)
