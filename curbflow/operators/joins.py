@@ -30,14 +30,18 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, "left_anti")
 
 
+def large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that may need salt with their `count`, stored as `sizes` for several joins of the same rows."""
+    return _large(rows.groupBy(*keys).count(), keys)
+
+
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """An inner join of distinct rows, any number of which may share a key, with rows that are few per key.
 
     The rows of the busiest keys are dealt over several tasks by hash, and each of those tasks gets a copy
     of the key's few partners. Pass `sizes`, the keys with their `count`, if it is already known.
     """
-    sizes = many.groupBy(*keys).count() if sizes is None else sizes
-    large = cut_lineage(sizes.where(F.col("count") > ROWS_PER_SALT).select(*keys, "count"))
+    large = large_keys(many, keys) if sizes is None else _large(sizes, keys)
     their_rows = large.agg(F.sum("count")).first()[0]
     if not their_rows:
         return many.join(few, list(keys))
@@ -51,3 +55,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], sizes: Dat
     dealt = salted(many, F.pmod(F.xxhash64(*many.columns), salts))
     copied = salted(few, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def _large(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return cut_lineage(sizes.where(F.col("count") > ROWS_PER_SALT).select(*keys, "count"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to, slots_covering
 from curbflow.functions.geo import metres_between, metres_east, metres_north
-from curbflow.operators.joins import salted_join
+from curbflow.operators.joins import large_keys, salted_join
 from curbflow.operators.top import top_rows
 from curbflow.scratch import materialize
 
@@ -58,12 +58,13 @@ def nearest_offers(
         if crowded.isEmpty():
             candidates.append(_best_per_tile(search, offers, TILE, radius))
             break
-        candidates.append(_best_per_tile(search, offers.join(crowded, TILE, "left_anti"), TILE, radius))
+        visits = large_keys(search, TILE)
+        candidates.append(_best_per_tile(search, offers.join(crowded, TILE, "left_anti"), TILE, radius, visits))
         offers = offers.join(crowded, TILE, "left_semi")
         if side == _SIDES[0]:
             offers = _lowest_of_two_owners(offers, ["slot", "lon", "lat", "from_s", "until_s"])
         offers = materialize(offers)
-        search = materialize(_tighten(salted_join(search, _summarise(offers, slot_secs), TILE)))
+        search = materialize(_tighten(salted_join(search, _summarise(offers, slot_secs), TILE, visits)))
     else:
         candidates.append(_best_per_tile(search, _by_second(offers, slot_secs), [*TILE, "at_s"], radius))
 
@@ -92,14 +93,16 @@ def usable_pairs(pairs: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _best_per_tile(search: DataFrame, offers: DataFrame, tile: list[str], radius: float) -> DataFrame:
+def _best_per_tile(
+    search: DataFrame, offers: DataFrame, tile: list[str], radius: float, visits: DataFrame | None = None
+) -> DataFrame:
     """Compare seekers with the few offers of the tiles that they visit, and keep the best of each visit.
 
     Distance and rank are packed into one number: the least struct would need a sort of all the pairs.
     """
     ranked = offers.withColumn("rank", F.row_number().over(Window.partitionBy(*tile).orderBy("offer")))
     merit = F.floor(F.col("metres") / radius * _DISTANCE_STEPS) * (2**62 // _DISTANCE_STEPS) + F.col("rank")
-    pairs = usable_pairs(salted_join(search, ranked, tile), radius).withColumn("merit", merit)
+    pairs = usable_pairs(salted_join(search, ranked, tile, visits), radius).withColumn("merit", merit)
     return pairs.groupBy("seeker", *tile).agg(*(F.min_by(name, "merit").alias(name) for name in _CHOICE)).drop(*tile)
 
 
