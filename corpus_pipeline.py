@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbflow.llm import bpe, decontamination, quality, simhash, toxicity
 from curbflow.llm.corpus import read_corpus, tokenizer_file
 from curbflow.llm.queries import WORD_VOCABULARY, toxicity_model
-from curbflow.scratch import materialize
+from curbflow.scratch import Succession, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet to the shared checkpoint folder."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to the folder's documents, writing each result as Parquet to the shared checkpoint folder.
+
+    Once a result is written, the one before and the stage's own working tables are removed.
+    """
+    docs, results = read_corpus(spark, sf_dir), Succession()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs

@@ -3,9 +3,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from curbflow.folders import Folder
 from curbflow.llm.__main__ import main
 from curbflow.llm.corpus import read_corpus
-from curbflow.scratch import materialize
+from curbflow.scratch import materialize, scratch_path
 from tests.llm.texts import ODD_TEXTS, Prose, documents, with_clashing_columns
 
 
@@ -32,9 +33,12 @@ def test_a_stage_takes_an_empty_table(spark, small_data, stage):
     assert stage(spark, read_corpus(spark, small_data).limit(0), small_data).collect() == []
 
 
-def test_the_whole_run_keeps_most_documents_once(spark, small_data):
+def test_the_whole_run_keeps_most_documents_once_and_leaves_one_table(spark, small_data):
+    scratch = Folder(spark, scratch_path(spark, "any").rpartition("/")[0])
+    earlier = set(scratch.names())
     ids = [row.doc_id for row in corpus_pipeline.run(spark, small_data).collect()]
     assert len(ids) == len(set(ids)) and 0.5 < len(ids) / read_corpus(spark, small_data).count() < 0.9
+    assert len(set(scratch.names()) - earlier) == 1
 
 
 def test_the_command_line_writes_a_jobs_result(spark, small_data, tmp_path):
