@@ -26,7 +26,7 @@ from curbflow.llm.batches import as_lists, map_texts, plain_words
 from curbflow.llm.cgk import FOREIGN_WORD, WindowIndex, gram_hashes
 from curbflow.llm.corpus import text_of
 from curbflow.operators.ordered import OrderedGroups, sum_before
-from curbflow.scratch import materialize
+from curbflow.scratch import Succession, materialize
 
 # Items whose lengths are within this factor share a window size, that of the shortest.
 _SIZE_STEP = 1.2
@@ -67,9 +67,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows in which `find_leaks` finds no item, with all their columns."""
+    passes = Succession()
     for matches, is_last in _searches(benchmark, settings):
         clean = docs.where(F.size(matches) == 0)
-        docs = clean if is_last else materialize(clean)
+        docs = clean if is_last else passes.store(clean)
     return docs
 
 
