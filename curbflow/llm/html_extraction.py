@@ -10,8 +10,8 @@ Repeats cannot reveal what occurs once, such as reader comments or the menu of a
 that the markup itself declares to be furniture are removed as well.
 
 A large host is dealt at random into shards of bounded size, each of which shows its template on its own. The
-shards also exchange a hash of every long block, so a block is known as a repeat even if its only twin is in another
-shard. Runs that are only part of a block, and the shares of pages and slots, are counted within the shard.
+shards also exchange a hash of every run, so a run is known as a repeat even if its only twin is in another
+shard. The shares of pages and slots are counted within the shard.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from curbflow.llm.batches import as_lists, distinct_words, flatten, offsets, owners, text_slices
 from curbflow.llm.corpus import text_of
 from curbflow.llm.html_blocks import DECLARED, FURNITURE, HEADLINE, IN_ARTICLE, IN_CELL, text_blocks
-from curbflow.llm.suffix_array import pages_sharing
+from curbflow.llm.suffix_array import most_around, pages_sharing, run_hashes
 from curbflow.scratch import materialize
 
 _REPEAT_WEIGHT, _HEADLINE_WEIGHT = 0.01, 6
@@ -35,7 +35,7 @@ _REPEAT_WEIGHT, _HEADLINE_WEIGHT = 0.01, 6
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK_FIELDS = {"text": pa.string(), "slot": pa.int64(), "scope": pa.int32(), "joint": pa.int32(), "flags": pa.int8()}
 _BLOCK_COLUMNS = "text array<string>, slot array<bigint>, scope array<int>, joint array<int>, flags array<tinyint>"
-_SIGHTINGS = "block bigint, version_min bigint, version_max bigint, host string, shard bigint"
+_SIGHTINGS = "run bigint, version_min bigint, version_max bigint, host string, shard bigint"
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
     large_hosts = materialize(pages.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1"))
 
     def extract(shard: pa.Table, repeated: pa.Table) -> pa.Table:
-        return _Shard(shard, settings).main_texts(repeated["block"].to_numpy())
+        return _Shard(shard, settings).main_texts(repeated["run"].to_numpy())
 
     identity = pages.select("page_id", "url").schema.toNullable().toDDL()
     shards = (
@@ -79,16 +79,16 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
         .groupBy("host", "shard")
     )
     return (
-        shards.cogroup(_repeated_blocks(shards, settings))
+        shards.cogroup(_repeated_runs(shards, settings))
         .applyInArrow(extract, f"{identity}, text string, repeated_chars bigint, other_chars bigint")
         .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated_chars", "other_chars")
     )
 
 
-def _repeated_blocks(shards: GroupedData, settings: Settings) -> GroupedData:
-    """For each shard of a divided host, every `block` of its own that two distinct pages of the host have.
+def _repeated_runs(shards: GroupedData, settings: Settings) -> GroupedData:
+    """For each shard of a divided host, every `run` of its own that two distinct pages of the host have.
 
-    This reads the shuffle of the pages again, and a block that is on every page sends one row per shard.
+    This reads the shuffle of the pages again, and a run that is on every page sends one row per shard.
     """
 
     def list_blocks(shard: pa.Table) -> pa.Table:
@@ -96,8 +96,8 @@ def _repeated_blocks(shards: GroupedData, settings: Settings) -> GroupedData:
         return _Shard(shard, settings).sightings() if is_divided else pa.table({})
 
     sightings = shards.applyInArrow(list_blocks, _SIGHTINGS)
-    versions = sightings.groupBy("block").agg((F.min("version_min") < F.max("version_max")).alias("differ"))
-    return sightings.join(versions.where("differ"), "block", "left_semi").groupBy("host", "shard")
+    versions = sightings.groupBy("run").agg((F.min("version_min") < F.max("version_max")).alias("differ"))
+    return sightings.join(versions.where("differ"), "run", "left_semi").groupBy("host", "shard")
 
 
 def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,20 +126,27 @@ class _Shard:
         )
         self._slot, self._page = np.unique(slot, return_inverse=True)[1], owners(self._bounds)
         self._flags = flags if settings.trust_markup else flags & (HEADLINE | IN_CELL)
-        _, self._words, self._word_bounds = distinct_words(self._texts)
+        vocabulary, self._words, self._word_bounds = distinct_words(self._texts)
         self._n_words = np.diff(self._word_bounds)
         self._versions = self._joined(self._flags & FURNITURE == 0)
 
-        # A block that needs its two marks to be a run repeats only in the same slot.
-        self._is_long = self._n_words + 2 >= settings.min_run
+        # A block's words stand between two marks of its slot, and a page ends with a token of its own.
+        ends_page = np.diff(self._page, append=-1) != 0
+        bounds = offsets(self._n_words + 2 + ends_page)
+        self._block, ends = owners(bounds), bounds[1:][ends_page] - 1
+        self._places = np.arange(len(self._words)) + np.repeat(bounds[:-1] + 1 - self._word_bounds[:-1], self._n_words)
+        self._tokens, hashes = len(self._words) + self._slot[self._block], slot[self._block]
+        self._tokens[self._places], self._tokens[ends] = self._words, len(hashes) + self._page[ends_page]
         host = xxhash.xxh32_intdigest(pages["host"][0].as_py().encode())
-        self._keys = _hashes(self._texts, host + slot * (self._n_words < settings.min_run))
+        hashes[self._places] = _hashes(vocabulary, np.full(len(vocabulary), host))[self._words]
+        self._keys = run_hashes(hashes, settings.min_run)
+        self._is_whole = ~most_around((self._tokens >= len(hashes))[::-1], settings.min_run)[::-1]
 
     def sightings(self) -> pa.Table:
-        """Each distinct long block, with the least and greatest hash of a page that has it. Copies hash alike."""
-        version = _hashes(self._versions, np.zeros(len(self._pages), np.int64))[self._page]
-        blocks = pa.table({"block": self._keys, "version": version}).filter(self._is_long)
-        seen = blocks.group_by("block", use_threads=False).aggregate([("version", "min"), ("version", "max")])
+        """Each distinct run, with the least and greatest hash of a page that has it. Copies hash alike."""
+        version = _hashes(self._versions, np.zeros(len(self._pages), np.int64))[self._page[self._block]]
+        runs = pa.table({"run": self._keys, "version": version}).filter(self._is_whole)
+        seen = runs.group_by("run", use_threads=False).aggregate([("version", "min"), ("version", "max")])
         for name in ("host", "shard"):
             seen = seen.append_column(name, pa.repeat(self._pages[name][0], len(seen)))
         return seen
@@ -165,7 +172,8 @@ class _Shard:
         settings, slot = self._settings, self._slot
         versions = self._versions.dictionary_encode()
         version = versions.indices.to_numpy()[self._page]
-        sharing = np.maximum(self._pages_sharing(version), np.repeat(1 + has_twin, self._n_words))
+        sharing = pages_sharing(self._tokens, version[self._block], settings.min_run)
+        sharing = np.maximum(sharing, 1 + most_around(has_twin, settings.min_run))[self._places]
 
         def covered_words(least_pages: float) -> np.ndarray:
             return np.diff(offsets(sharing >= least_pages)[self._word_bounds])
@@ -182,17 +190,6 @@ class _Shard:
             is_boilerplate &= ~declared
         return 2 * repeated > self._n_words, is_boilerplate
 
-    def _pages_sharing(self, version: np.ndarray) -> np.ndarray:
-        """Per word, the most distinct pages that share a run around it. A block's words stand between two marks."""
-        ends_page = np.diff(self._page, append=-1) != 0
-        bounds = offsets(self._n_words + 2 + ends_page)
-        block = owners(bounds)
-        tokens = len(self._words) + self._slot[block]
-        word_places = np.arange(len(self._words)) + np.repeat(bounds[:-1] + 1 - self._word_bounds[:-1], self._n_words)
-        tokens[word_places] = self._words
-        tokens[bounds[1:][ends_page] - 1] = len(tokens) + self._page[ends_page]
-        return pages_sharing(tokens, version[block], self._settings.min_run)[word_places]
-
     def _slot_weights(self, is_left: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
         """Per block, the unique text in its slot. Repeats weigh a little, so that a host of copies has articles too.
 

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes' starts in the order of their first `depth` tokens, and where that beginning changes.
@@ -26,13 +28,32 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> np.nda
     Suffixes that begin with the same run are neighbours in the array, and a longer repeat is a chain of such runs.
     Each page must end with a token that occurs nowhere else.
     """
+    run, _, n_pages = distinct_runs(tokens, pages, min_run)
+    return most_around(n_pages[run], min_run)
+
+
+def distinct_runs(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the run that begins at each token, and per run one of its starts and its distinct pages."""
     order, is_new = sort_suffixes(tokens, min_run)
-    run = np.cumsum(is_new) - 1
-    sightings = np.sort(run << 32 | pages[order])
-    n_pages = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] >> 32)
-    from_here = np.empty(len(tokens), np.int32)
-    from_here[order] = n_pages[run]
+    run = np.empty(len(tokens), np.int64)
+    run[order] = np.cumsum(is_new) - 1
+    sightings = np.sort(run << 32 | pages)
+    return run, order[is_new], np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] >> 32)
+
+
+def most_around(from_here: np.ndarray, min_run: int) -> np.ndarray:
+    """Given a value for the run that begins at each token, the greatest of the runs that cover each token."""
     most = from_here.copy()
     for back in range(1, min_run):
         np.maximum(most[back:], from_here[:-back], out=most[back:])
     return most
+
+
+def run_hashes(token_hashes: np.ndarray, min_run: int) -> np.ndarray:
+    """A 64-bit hash of the run that begins at each token, by which separate streams can compare their runs."""
+    padded, hashes = np.pad(token_hashes.view(np.uint64), (0, min_run)), np.zeros(len(token_hashes), np.uint64)
+    for step in range(min_run):
+        hashes ^= padded[step : step + len(hashes)]
+        hashes *= _MIXER
+        hashes ^= hashes >> 32
+    return hashes.view(np.int64)

@@ -110,6 +110,15 @@ def test_adverts_on_only_two_pages_each_are_found_across_the_shards_of_a_host(sp
     assert extracted(spark, pages, shard_pages=20) == texts
 
 
+def test_runs_within_blocks_that_differ_are_found_across_the_shards_of_a_host(spark):
+    prose, pages, texts = Prose(), [], []
+    for number, advert in enumerate([prose.text(12) for _ in range(129)] * 2):
+        first, second = prose.text(40), prose.text(50)
+        pages.append((f"https://example.org/{number}", f"<div><p>{first}<h5>{advert} {number}</h5><p>{second}</div>"))
+        texts.append(f"{first}\n{second}")
+    assert extracted(spark, pages) == texts
+
+
 def test_copies_and_near_copies_keep_their_article(spark):
     (page,), (text,) = site(LAYOUTS["opaque"], 1)
     assert extracted(spark, [page] * 30) == [text] * 30
