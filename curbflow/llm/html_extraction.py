@@ -9,33 +9,41 @@ articles quote stays in them.
 Repeats cannot reveal what occurs once, such as reader comments or the menu of a host's only page. So the blocks
 that the markup itself declares to be furniture are removed as well.
 
-A large host is dealt at random into shards of bounded size, each of which shows its template on its own. The
-shards also exchange a hash of every run, so a run is known as a repeat even if its only twin is in another
-shard. The shares of pages and slots are counted within the shard.
+A large host is dealt into shards of bounded size, which changes no result: the shards add up the pages of every
+run, by its 64-bit hash, and then the words and weights of every slot. Pages with the same text outside their
+furniture are copies of one version, and share a shard. A version with too many copies for that has a shard of its
+own, cut into pieces. So each count is the greatest among the pieces of a shard, summed over the shards.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+import zstandard
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import as_lists, distinct_words, flatten, offsets, owners, text_slices
+from curbflow.llm.batches import as_lists, distinct_words, flatten, map_texts, offsets, owners, text_slices
 from curbflow.llm.corpus import text_of
-from curbflow.llm.html_blocks import DECLARED, FURNITURE, HEADLINE, IN_ARTICLE, IN_CELL, text_blocks
-from curbflow.llm.suffix_array import most_around, pages_sharing, run_hashes
+from curbflow.llm.html_blocks import DECLARED, FURNITURE, HEADLINE, IN_ARTICLE, IN_CELL, Block, text_blocks
+from curbflow.llm.suffix_array import distinct_runs, most_around, pages_sharing, run_hashes
 from curbflow.scratch import materialize
 
 _REPEAT_WEIGHT, _HEADLINE_WEIGHT = 0.01, 6
 
+# Weights are added as whole numbers, so that a tie does not depend on the order of the pages.
+_WEIGHT_UNIT = 1e-6
+
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCK_FIELDS = {"text": pa.string(), "slot": pa.int64(), "scope": pa.int32(), "joint": pa.int32(), "flags": pa.int8()}
-_BLOCK_COLUMNS = "text array<string>, slot array<bigint>, scope array<int>, joint array<int>, flags array<tinyint>"
-_SIGHTINGS = "run bigint, version_min bigint, version_max bigint, host string, shard bigint"
+_LAYOUT_FIELDS = {"slot": pa.int64(), "scope": pa.int32(), "joint": pa.int32(), "flags": pa.int8()}
+_LAYOUT = "version bigint, slot array<bigint>, scope array<int>, joint array<int>, flags array<tinyint>"
+_COVERAGE = "words array<int>, repeated array<int>, is_everywhere array<boolean>"
+_KEYS = ["host", "shard", "piece"]
+_KEY_COLUMNS = "host string, shard bigint, piece bigint"
 
 
 @dataclass(frozen=True)
@@ -64,142 +72,321 @@ def extract_main_text(pages: DataFrame, settings: Settings = Settings()) -> Data
     """
     host = F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host")
     pages = pages.select("page_id", "url", host, text_of("html").alias("html"))
-    load = F.greatest(F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes)
-    # Stored, so that Spark knows its size: it broadcasts a small table, and splits the busy keys of a larger join.
-    large_hosts = materialize(pages.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1"))
+    identity = pages.select("page_id", "url").schema.toNullable().toDDL()
+    cut = partial(_cut_into_blocks, settings=settings)
+    blocks = pages.mapInArrow(cut, f"{identity}, host string, text binary, {_LAYOUT}")
+    shards = _dealt(blocks, _versions(pages, settings))
+    outlines = _outlines(shards, settings)
 
-    def extract(shard: pa.Table, repeated: pa.Table) -> pa.Table:
-        return _Shard(shard, settings).main_texts(repeated["run"].to_numpy())
+    def judge(outline: pa.Table, slots: pa.Table) -> pa.Table:
+        return _Outline(outline, settings).verdicts(slots)
 
-    identity = pages.select("page_id", "url").schema.toNullable().toDDL()
-    shards = (
-        pages.mapInArrow(_cut_into_blocks, f"{identity}, host string, {_BLOCK_COLUMNS}")
-        .join(large_hosts, "host", "left")
-        .withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))))
-        .groupBy("host", "shard")
+    verdicts = outlines.cogroup(_weighed_slots(outlines, settings)).applyInArrow(
+        judge, f"{_KEY_COLUMNS}, content bigint, is_boilerplate array<boolean>, is_kept array<boolean>"
     )
     return (
-        shards.cogroup(_repeated_runs(shards, settings))
-        .applyInArrow(extract, f"{identity}, text string, repeated_chars bigint, other_chars bigint")
+        shards.cogroup(verdicts.groupBy(*_KEYS))
+        .applyInArrow(_main_texts, f"{identity}, text string, repeated_chars bigint, other_chars bigint")
         .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated_chars", "other_chars")
     )
 
 
-def _repeated_runs(shards: GroupedData, settings: Settings) -> GroupedData:
-    """For each shard of a divided host, every `run` of its own that two distinct pages of the host have.
+def _versions(pages: DataFrame, settings: Settings) -> DataFrame:
+    """Per `host` and `version`: its `copies`, and as `load` how many shards they fill.
+
+    The pages are parsed an extra time for this, which spares a stored copy of their text.
+    """
+
+    def identify(markup: pa.StringArray) -> pa.Array:
+        return pa.array([_version(text_blocks(page), settings) for page in markup.to_pylist()], pa.int64())
+
+    version = map_texts("html", "bigint", lambda: identify).alias("version")
+    sizes = pages.select("host", version, F.octet_length("html").alias("bytes"))
+    load = F.greatest(F.count("*") / settings.shard_pages, F.sum("bytes") / settings.shard_bytes)
+    return materialize(sizes.groupBy("host", "version").agg(F.count("*").alias("copies"), load.alias("load")))
+
+
+def _dealt(blocks: DataFrame, versions: DataFrame) -> GroupedData:
+    """The pages by shard and piece. Those of a divided host carry its `n_versions` and the `buckets` of its runs."""
+    is_crowd = (F.col("load") > 1) & (F.col("copies") > 1)
+    hosts = versions.groupBy("host").agg(
+        F.count("*").alias("n_versions"),
+        F.ceil(F.sum("load")).alias("buckets"),
+        F.ceil(F.sum(F.when(~is_crowd, F.col("load")))).alias("shards"),
+    )
+    # Stored, so that Spark knows their size: it broadcasts a small table, and splits the busy keys of a larger join.
+    large_hosts = materialize(hosts.where("buckets > 1"))
+    crowds = materialize(versions.where(is_crowd).select("host", "version", F.ceil("load").alias("pieces")))
+    shared_shard = F.pmod("version", F.coalesce("shards", F.lit(1)))
+    places = {
+        "shard": F.when(F.col("pieces").isNull(), shared_shard).otherwise(F.col("version")),
+        "piece": F.pmod(F.xxhash64("page_id", "url", "content"), F.coalesce("pieces", F.lit(1))),
+    }
+    return (
+        blocks.withColumn("content", F.xxhash64("text", *_LAYOUT_FIELDS))
+        .join(large_hosts, "host", "left")
+        .join(crowds, ["host", "version"], "left")
+        .withColumns(places)
+        .drop("shards", "pieces")
+        .groupBy(*_KEYS)
+    )
+
+
+def _outlines(shards: GroupedData, settings: Settings) -> GroupedData:
+    """The pages without their text, but with how much of each block the runs on other pages of the host cover.
 
-    This reads the shuffle of the pages again, and a run that is on every page sends one row per shard.
+    A shard sends each of its distinct runs once, in one packet per range of hashes, and gets their counts back.
     """
 
-    def list_blocks(shard: pa.Table) -> pa.Table:
-        is_divided = shard["shards"][0].is_valid
-        return _Shard(shard, settings).sightings() if is_divided else pa.table({})
+    def list_runs(pages: pa.Table) -> pa.Table:
+        return _Text(pages, settings).packets() if pages["buckets"][0].is_valid else pa.table({})
+
+    def outline(pages: pa.Table, replies: pa.Table) -> pa.Table:
+        return _Text(pages, settings).outline(replies)
+
+    reply = f"{_KEY_COLUMNS}, bucket bigint, pages binary"
+    packets = shards.applyInArrow(list_runs, f"{reply}, runs binary")
+    replies = packets.groupBy("host", "bucket").applyInArrow(_count_pages, reply).groupBy(*_KEYS)
+    columns = f"{_KEY_COLUMNS}, content bigint, {_LAYOUT}, {_COVERAGE}"
+    return shards.cogroup(replies).applyInArrow(outline, columns).groupBy(*_KEYS)
+
+
+def _weighed_slots(outlines: GroupedData, settings: Settings) -> GroupedData:
+    """Each shard's slots, judged by the whole host: `is_template`, `spares_articles` and `weight`."""
+
+    def count(outline: pa.Table) -> pa.Table:
+        return _Outline(outline, settings).slot_counts()
 
-    sightings = shards.applyInArrow(list_blocks, _SIGHTINGS)
-    versions = sightings.groupBy("run").agg((F.min("version_min") < F.max("version_max")).alias("differ"))
-    return sightings.join(versions.where("differ"), "run", "left_semi").groupBy("host", "shard")
+    def weigh(outline: pa.Table, slots: pa.Table) -> pa.Table:
+        return _Outline(outline, settings).slot_weights(slots)
+
+    counts = ["pages", "words", "repeated", "declared", "declared_everywhere"]
+    columns = ", ".join(f"{name} bigint" for name in ["slot", *counts])
+    slots = _host_totals(outlines.applyInArrow(count, f"{_KEY_COLUMNS}, {columns}"), counts)
+    holds_repeats = F.col("repeated") >= settings.template_share * F.col("words")
+    slots = slots.withColumn("is_template", holds_repeats & (F.col("pages") >= settings.min_pages))
+
+    # Declared articles that consist mostly of repeats are near copies of each other, not a template.
+    removed = F.when(F.col("is_template"), F.col("declared")).otherwise(F.col("declared_everywhere"))
+    spares = (2 * F.sum(removed) > F.sum("declared")).alias("spares_articles")
+    hosts = slots.where("is_first").groupBy("host").agg(spares)
+    judged = slots.select(*_KEYS, "slot", "is_template").join(hosts, "host").groupBy(*_KEYS)
+
+    columns = f"{_KEY_COLUMNS}, slot bigint, weight bigint, is_template boolean, spares_articles boolean"
+    return _host_totals(outlines.cogroup(judged).applyInArrow(weigh, columns), ["weight"]).groupBy(*_KEYS)
+
+
+def _host_totals(slots: DataFrame, counts: list[str]) -> DataFrame:
+    """Replace a piece's `counts` of each slot by those of its host. `is_first` marks one row per host and slot."""
+    in_host = Window.partitionBy("host", "slot")
+    in_shard = Window.partitionBy("host", "slot", "shard")
+    leads_shard = F.row_number().over(in_shard.orderBy("piece")) == 1
+    return (
+        slots.withColumn("is_first", F.row_number().over(in_host.orderBy("shard", "piece")) == 1)
+        .withColumns({name: F.when(leads_shard, F.max(name).over(in_shard)).cast("decimal(20)") for name in counts})
+        .withColumns({name: F.sum(name).over(in_host).cast("double") for name in counts})
+    )
 
 
-def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _version(blocks: list[Block], settings: Settings) -> int:
+    text = "\n".join(block.text for block in blocks if not (settings.trust_markup and block.flags & FURNITURE))
+    return xxhash.xxh64_intdigest(text.encode()) - 2**63
+
+
+def _cut_into_blocks(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
+    """A page's `text` has one line per block, and is compressed for the shuffle."""
+    compress = zstandard.ZstdCompressor().compress
     for batch in batches:
         for rows in text_slices(batch["html"]):
             pages, cut = list(map(text_blocks, batch["html"][rows].to_pylist())), batch[rows].drop_columns("html")
-            for name, kind in _BLOCK_FIELDS.items():
+            texts = [compress("\n".join(block.text for block in blocks).encode()) for blocks in pages]
+            cut = cut.append_column("text", pa.array(texts, pa.binary()))
+            cut = cut.append_column("version", pa.array([_version(blocks, settings) for blocks in pages], pa.int64()))
+            for name, kind in _LAYOUT_FIELDS.items():
                 values = [[getattr(block, name) for block in blocks] for blocks in pages]
                 cut = cut.append_column(name, pa.array(values, pa.list_(kind)))
             yield cut
 
 
-def _hashes(texts: pa.StringArray, seeds: np.ndarray) -> np.ndarray:
-    hashes = map(xxhash.xxh64_intdigest, texts.cast(pa.binary()).to_pylist(), seeds.tolist())
-    return np.fromiter(hashes, np.uint64).view(np.int64)
+def _block_texts(pages: pa.Table) -> tuple[pa.StringArray, np.ndarray]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = pa.array([decompress(text) or None for text in pages["text"].to_pylist()], pa.string())
+    return flatten(pc.split_pattern(texts, "\n"))
 
 
-class _Shard:
-    """Some pages of one host, as arrays with one element per block."""
+def _per_block(pages: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pages[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in names]
+
+
+def _with_lists(pages: pa.Table, bounds: np.ndarray, **per_block: np.ndarray) -> pa.Table:
+    for name, values in per_block.items():
+        pages = pages.append_column(name, as_lists(bounds, pa.array(values)))
+    return pages
+
+
+def _packed(numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(numbers, firsts)[1:]], pa.binary())
+
+
+def _unpacked(packets: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packets.to_pylist()), kind)
+
+
+def _addressed(rows: pa.Table, pages: pa.Table) -> pa.Table:
+    for name in _KEYS:
+        rows = rows.append_column(name, pa.repeat(pages[name][0], len(rows)))
+    return rows
+
+
+def _count_pages(packets: pa.Table) -> pa.Table:
+    """Answer each packet of one bucket with the number of versions on the host that have each of its runs."""
+    packets = packets.sort_by("shard")
+    runs, pages = _unpacked(packets["runs"], np.uint64), _unpacked(packets["pages"], np.uint32)
+    bounds = offsets(pc.binary_length(packets["runs"]).to_numpy() // runs.itemsize)
+    order = np.argsort(runs, kind="stable")
+    runs, shard = runs[order], packets["shard"].to_numpy()[owners(bounds)[order]]
+    is_new = np.append(True, runs[1:] != runs[:-1])
+    firsts = np.flatnonzero(is_new | np.append(True, shard[1:] != shard[:-1]))
+    totals = np.add.reduceat(np.maximum.reduceat(pages[order], firsts), np.flatnonzero(is_new[firsts]))
+    answers = np.empty_like(pages)
+    answers[order] = totals[np.cumsum(is_new) - 1]
+    return packets.select([*_KEYS, "bucket"]).append_column("pages", _packed(answers, bounds[:-1]))
+
+
+def _main_texts(pages: pa.Table, verdicts: pa.Table) -> pa.Table:
+    """Both tables have a row per page, and pages with the same `content` have the same verdicts."""
+    pages = pages.sort_by("content")
+    texts, bounds = _block_texts(pages)
+    is_boilerplate, is_kept = _per_block(verdicts.sort_by("content"), "is_boilerplate", "is_kept")
+    kept = pc.binary_join(as_lists(offsets(is_kept)[bounds], texts.filter(is_kept)), "\n")
+    chars = pc.utf8_length(texts).to_numpy()
+    removed = {"repeated_chars": is_boilerplate, "other_chars": ~is_boilerplate & ~is_kept}
+    result = pages.select(["page_id", "url"]).append_column("text", kept)
+    for name, blocks in removed.items():
+        result = result.append_column(name, [np.diff(offsets(chars * blocks)[bounds])])
+    return result
+
+
+class _Text:
+    """Some pages of one host as a stream of tokens. A block's words stand between two marks of its slot."""
 
     def __init__(self, pages: pa.Table, settings: Settings):
         self._pages, self._settings = pages, settings
-        self._texts, self._bounds = flatten(pages["text"].combine_chunks())
-        slot, self._scope, self._joint, flags = (
-            pc.list_flatten(pages[name]).to_numpy() for name in ("slot", "scope", "joint", "flags")
-        )
-        self._slot, self._page = np.unique(slot, return_inverse=True)[1], owners(self._bounds)
-        self._flags = flags if settings.trust_markup else flags & (HEADLINE | IN_CELL)
-        vocabulary, self._words, self._word_bounds = distinct_words(self._texts)
-        self._n_words = np.diff(self._word_bounds)
-        self._versions = self._joined(self._flags & FURNITURE == 0)
-
-        # A block's words stand between two marks of its slot, and a page ends with a token of its own.
-        ends_page = np.diff(self._page, append=-1) != 0
-        bounds = offsets(self._n_words + 2 + ends_page)
-        self._block, ends = owners(bounds), bounds[1:][ends_page] - 1
-        self._places = np.arange(len(self._words)) + np.repeat(bounds[:-1] + 1 - self._word_bounds[:-1], self._n_words)
-        self._tokens, hashes = len(self._words) + self._slot[self._block], slot[self._block]
-        self._tokens[self._places], self._tokens[ends] = self._words, len(hashes) + self._page[ends_page]
-        host = xxhash.xxh32_intdigest(pages["host"][0].as_py().encode())
-        hashes[self._places] = _hashes(vocabulary, np.full(len(vocabulary), host))[self._words]
-        self._keys = run_hashes(hashes, settings.min_run)
-        self._is_whole = ~most_around((self._tokens >= len(hashes))[::-1], settings.min_run)[::-1]
-
-    def sightings(self) -> pa.Table:
-        """Each distinct run, with the least and greatest hash of a page that has it. Copies hash alike."""
-        version = _hashes(self._versions, np.zeros(len(self._pages), np.int64))[self._page[self._block]]
-        runs = pa.table({"run": self._keys, "version": version}).filter(self._is_whole)
-        seen = runs.group_by("run", use_threads=False).aggregate([("version", "min"), ("version", "max")])
-        for name in ("host", "shard"):
-            seen = seen.append_column(name, pa.repeat(self._pages[name][0], len(seen)))
-        return seen
-
-    def main_texts(self, repeated_keys: np.ndarray) -> pa.Table:
-        is_repeat, is_boilerplate = self._repeats(np.isin(self._keys, repeated_keys))
-        is_left = ~is_boilerplate & (self._flags & FURNITURE == 0)
-        weight = self._slot_weights(is_left, is_repeat)
-        is_kept = np.zeros_like(is_left)
-        for first, end in zip(self._bounds[:-1].tolist(), self._bounds[1:].tolist()):
-            if (left := first + np.flatnonzero(is_left[first:end])).size:
-                is_kept[self._article(left, weight, is_repeat)] = True
-
-        chars = pc.utf8_length(self._texts).to_numpy()
-        removed = {"repeated_chars": is_boilerplate, "other_chars": ~is_boilerplate & ~is_kept}
-        result = self._pages.select(["page_id", "url"]).append_column("text", self._joined(is_kept))
-        for name, blocks in removed.items():
-            result = result.append_column(name, [np.diff(offsets(chars * blocks)[self._bounds])])
-        return result
-
-    def _repeats(self, has_twin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The blocks that runs on another page mostly cover, and those that are boilerplate."""
-        settings, slot = self._settings, self._slot
-        versions = self._versions.dictionary_encode()
-        version = versions.indices.to_numpy()[self._page]
-        sharing = pages_sharing(self._tokens, version[self._block], settings.min_run)
-        sharing = np.maximum(sharing, 1 + most_around(has_twin, settings.min_run))[self._places]
+        texts, self._bounds = _block_texts(pages)
+        self._vocabulary, self._words, self._word_bounds = distinct_words(texts)
+        (slot,), page, n_words = _per_block(pages, "slot"), owners(self._bounds), np.diff(self._word_bounds)
+        ends_page = np.diff(page, append=-1) != 0
+        bounds = offsets(n_words + 2 + ends_page)
+        block, self._ends = owners(bounds), bounds[1:][ends_page] - 1
+        self._word_places = np.arange(len(self._words)) + np.repeat(bounds[:-1] + 1 - self._word_bounds[:-1], n_words)
+        self._tokens = len(self._words) + np.unique(slot, return_inverse=True)[1][block]
+        self._tokens[self._word_places] = self._words
+        self._tokens[self._ends] = len(self._tokens) + page[ends_page]
+        versions, version = np.unique(pages["version"].to_numpy(), return_inverse=True)
+        self._slot, self._version = slot[block], version[page][block]
+        self._n_versions = pages["n_versions"][0].as_py() or len(versions)
+
+    def packets(self) -> pa.Table:
+        """Per `bucket`, the ascending hashes of the `runs` in it and their distinct `pages` here."""
+        _, n_pages, sent, hashes = self._runs()
+        buckets, firsts = np.unique((hashes >> 32) * self._pages["buckets"][0].as_py() >> 32, return_index=True)
+        packed = {"pages": _packed(n_pages[sent].astype(np.uint32), firsts), "runs": _packed(hashes, firsts)}
+        return _addressed(pa.table({"bucket": buckets.astype(np.int64), **packed}), self._pages)
+
+    def outline(self, replies: pa.Table) -> pa.Table:
+        """Per block: its `words`, those that are `repeated` on another page, and whether most pages have most."""
+        settings, n_words = self._settings, np.diff(self._word_bounds).astype(np.int32)
+        sharing = self._pages_sharing(replies)[self._word_places]
 
         def covered_words(least_pages: float) -> np.ndarray:
-            return np.diff(offsets(sharing >= least_pages)[self._word_bounds])
+            return np.diff(offsets(sharing >= least_pages)[self._word_bounds]).astype(np.int32)
+
+        everywhere = covered_words(max(settings.min_pages, settings.template_share * self._n_versions))
+        is_everywhere = everywhere >= settings.template_share * n_words
+        layout = self._pages.select([*_KEYS, "content", "version", *_LAYOUT_FIELDS])
+        return _with_lists(layout, self._bounds, words=n_words, repeated=covered_words(2), is_everywhere=is_everywhere)
+
+    def _pages_sharing(self, replies: pa.Table) -> np.ndarray:
+        """Per token, the most distinct pages of the host that share a run around it."""
+        if not len(replies):
+            return pages_sharing(self._tokens, self._version, self._settings.min_run)
+        run, n_pages, sent, _ = self._runs()
+        n_pages[sent] = _unpacked(replies.sort_by("bucket")["pages"], np.uint32)
+        return most_around(n_pages[run], self._settings.min_run)
+
+    def _runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's run and each run's pages; then the runs that lie within a page, by hash, and their hashes."""
+        min_run = self._settings.min_run
+        run, starts, n_pages = distinct_runs(self._tokens, self._version, min_run)
+        word_hashes = map(xxhash.xxh64_intdigest, self._vocabulary.cast(pa.binary()).to_pylist())
+        token_hashes = self._slot.astype(np.uint64)
+        token_hashes[self._word_places] = np.fromiter(word_hashes, np.uint64)[self._words]
+        page_end = np.repeat(self._ends, np.diff(self._ends, prepend=-1))
+        within = np.flatnonzero(starts + min_run <= page_end[starts])
+        hashes = run_hashes(token_hashes, min_run)[starts[within]]
+        order = np.argsort(hashes)
+        return run, n_pages, within[order], hashes[order]
+
+
+class _Outline:
+    """Some pages of one host, as arrays with one element per block."""
 
-        repeated = covered_words(2)
-        everywhere = covered_words(max(settings.min_pages, settings.template_share * len(versions.dictionary)))
-        holds_repeats = np.bincount(slot, repeated) >= settings.template_share * np.bincount(slot, self._n_words)
-        is_common = np.bincount(np.unique(slot << 32 | version) >> 32) >= settings.min_pages
-        is_boilerplate = (everywhere >= settings.template_share * self._n_words) | (holds_repeats & is_common)[slot]
+    def __init__(self, pages: pa.Table, settings: Settings):
+        self._pages, self._bounds = pages, flatten(pages["slot"].combine_chunks())[1]
+        slot, self._scope, self._joint, flags = _per_block(pages, *_LAYOUT_FIELDS)
+        self._n_words, self._repeated, self._is_everywhere = _per_block(pages, "words", "repeated", "is_everywhere")
+        self._slots, self._slot = np.unique(slot, return_inverse=True)
+        self._flags = flags if settings.trust_markup else flags & (HEADLINE | IN_CELL)
+        self._page, self._is_repeat = owners(self._bounds), 2 * self._repeated > self._n_words
 
-        # Declared articles that consist mostly of repeats are near copies of each other, not a template.
-        declared = self._flags & (IN_ARTICLE | FURNITURE) == IN_ARTICLE
-        if 2 * self._n_words[declared & is_boilerplate].sum() > self._n_words[declared].sum():
-            is_boilerplate &= ~declared
-        return 2 * repeated > self._n_words, is_boilerplate
+    def slot_counts(self) -> pa.Table:
+        declared = self._n_words * (self._flags & (IN_ARTICLE | FURNITURE) == IN_ARTICLE)
+        in_articles = {"declared": declared, "declared_everywhere": declared * self._is_everywhere}
+        return self._sums(words=self._n_words, repeated=self._repeated, **in_articles)
 
-    def _slot_weights(self, is_left: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
-        """Per block, the unique text in its slot. Repeats weigh a little, so that a host of copies has articles too.
+    def slot_weights(self, slots: pa.Table) -> pa.Table:
+        """The slots with their unique text. Repeats weigh a little, so that a host of copies has articles too.
 
         Text weighs more the more of it shares one container, which comments seldom do, and most under a headline.
         """
-        words = self._n_words * is_left * np.where(is_repeat, _REPEAT_WEIGHT, 1)
+        slots = slots.sort_by("slot")
+        _, is_left = self._boilerplate(slots)
+        words = self._n_words * is_left * np.where(self._is_repeat, _REPEAT_WEIGHT, 1)
         container = np.cumsum(self._joint < np.maximum(self._scope, np.roll(self._scope, 1))) + self._page
         has_headline = np.bincount(container, is_left & (self._flags & HEADLINE > 0)) > 0
         prominence = np.sqrt(np.bincount(container, words)) * np.where(has_headline, _HEADLINE_WEIGHT, 1)
-        return np.bincount(self._slot, words * prominence[container])[self._slot]
+        weights = self._sums(weight=words * prominence[container] / _WEIGHT_UNIT)
+        return slots.append_column("weight", weights["weight"])
+
+    def verdicts(self, slots: pa.Table) -> pa.Table:
+        slots = slots.sort_by("slot")
+        is_boilerplate, is_left = self._boilerplate(slots)
+        weight, is_kept = slots["weight"].to_numpy()[self._slot], np.zeros_like(is_left)
+        for first, end in zip(self._bounds[:-1].tolist(), self._bounds[1:].tolist()):
+            if (left := first + np.flatnonzero(is_left[first:end])).size:
+                is_kept[self._article(left, weight, self._is_repeat)] = True
+        pages = self._pages.select([*_KEYS, "content"])
+        return _with_lists(pages, self._bounds, is_boilerplate=is_boilerplate, is_kept=is_kept)
+
+    def _boilerplate(self, slots: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks that are boilerplate, and those that are neither that nor furniture."""
+        is_template, spares = (slots[name].to_numpy()[self._slot] for name in ("is_template", "spares_articles"))
+        is_spared = spares & (self._flags & (IN_ARTICLE | FURNITURE) == IN_ARTICLE)
+        is_boilerplate = (self._is_everywhere | is_template) & ~is_spared
+        return is_boilerplate, ~is_boilerplate & (self._flags & FURNITURE == 0)
+
+    def _sums(self, **per_block: np.ndarray) -> pa.Table:
+        """Per `slot` in order, its distinct `pages` and each value's whole sum. Of copies, the greatest counts."""
+        version = np.unique(self._pages["version"].to_numpy(), return_inverse=True)[1]
+        on_pages, on_page = np.unique(self._slot * len(version) + self._page, return_inverse=True)
+        slot, page = np.divmod(on_pages, len(version))
+        in_versions, in_version = np.unique(slot << 32 | version[page], return_inverse=True)
+        sums = {"slot": self._slots, "pages": np.bincount(in_versions >> 32)}
+        for name, values in per_block.items():
+            most = np.zeros(len(in_versions), np.int64)
+            np.maximum.at(most, in_version, np.rint(np.bincount(on_page, values)).astype(np.int64))
+            sums[name] = np.diff(offsets(most)[offsets(sums["pages"])])
+        return _addressed(pa.table(sums), self._pages)
 
     def _article(self, left: np.ndarray, weight: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
         """Of the blocks left on a page, those in the element around its weightiest slot, and their headline.
@@ -218,6 +405,3 @@ class _Shard:
         article = article[first : last + 1]
         headlines = left[(self._flags[left] & HEADLINE > 0) & (left <= article[-1])]
         return np.append(article, headlines[-1:])
-
-    def _joined(self, chosen: np.ndarray) -> pa.StringArray:
-        return pc.binary_join(as_lists(offsets(chosen)[self._bounds], self._texts.filter(chosen)), "\n")

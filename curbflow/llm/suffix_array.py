@@ -51,9 +51,9 @@ def most_around(from_here: np.ndarray, min_run: int) -> np.ndarray:
 
 def run_hashes(token_hashes: np.ndarray, min_run: int) -> np.ndarray:
     """A 64-bit hash of the run that begins at each token, by which separate streams can compare their runs."""
-    padded, hashes = np.pad(token_hashes.view(np.uint64), (0, min_run)), np.zeros(len(token_hashes), np.uint64)
+    padded, hashes = np.pad(token_hashes, (0, min_run)), np.zeros(len(token_hashes), np.uint64)
     for step in range(min_run):
         hashes ^= padded[step : step + len(hashes)]
         hashes *= _MIXER
         hashes ^= hashes >> 32
-    return hashes.view(np.int64)
+    return hashes

@@ -119,6 +119,21 @@ def test_runs_within_blocks_that_differ_are_found_across_the_shards_of_a_host(sp
     assert extracted(spark, pages) == texts
 
 
+def test_many_copies_of_one_page_do_not_hide_the_template_of_the_others(spark):
+    pages, texts = site("<div><h1>{title}</h1><p>{notice}<h5>{advert}</h5>{body}</div>", 12)
+    assert extracted(spark, pages + pages[:1] * 400, shard_pages=10) == texts + texts[:1] * 400
+
+
+def test_the_size_of_the_shards_changes_no_result(spark):
+    pages = [page for count, layout in enumerate(LAYOUTS.values(), 4) for page in site(layout, count)[0]]
+    url, first = pages[0]
+    pages += [(url, f"{first}<footer>{'seen ' * number}</footer>") for number in range(12)]
+    pages += [(url, markup) for markup in (None, "", "", "a", "<nav>x</nav>")]
+    rows = spark.createDataFrame([(number, *page) for number, page in enumerate(pages)], PAGES)
+    whole, divided = (sorted(extract_main_text(rows, Settings(shard_pages=size)).collect()) for size in (1000, 2))
+    assert divided == whole and any(row.repeated_chars for row in whole)
+
+
 def test_copies_and_near_copies_keep_their_article(spark):
     (page,), (text,) = site(LAYOUTS["opaque"], 1)
     assert extracted(spark, [page] * 30) == [text] * 30
