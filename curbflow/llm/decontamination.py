@@ -7,6 +7,9 @@ the bound for one index is searched in blocks, one pass each.
 
 The walks over a long item and its edited copy drift too far apart to share a signature. Such an item is indexed
 in pieces, of which one has at most its share of the edits, and is still verified as a whole.
+
+An item of too few words for a window is looked for exactly, by its characters. So is one that begins or ends in a
+script without spaces, such as Thai, where a copy may be joined to the letters around it.
 """
 
 from collections import defaultdict
@@ -19,12 +22,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.batches import as_lists, map_texts, plain_words
 from curbflow.llm.cgk import FOREIGN_WORD, WindowIndex, gram_hashes
 from curbflow.llm.corpus import text_of
+from curbflow.llm.phrases import PhraseIndex
 from curbflow.operators.ordered import OrderedGroups, sum_before
 from curbflow.scratch import Succession, materialize
 
@@ -33,6 +38,7 @@ _SIZE_STEP = 1.2
 _LONGEST_WINDOW = 64
 _PIECE_WORDS = 24
 _ITEM_OVERHEAD_BYTES = 128
+_UNSPACED = regex.compile(r"[\p{Line_Break=Complex_Context}\p{Balinese}\p{Javanese}\p{Yi}]")
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,8 @@ class Settings:
     """A match may differ from its item by `max_edit_share` of the item's words, rounded down.
 
     Exact copies are always found, and those with the most edits allowed with probability `target_recall`.
-    Items of fewer than `min_words` words, at least three, occur by chance and are no evidence of a leak.
+    Items of fewer than `min_words` words, at least three, must match exactly. If their words also have fewer than
+    `min_chars` characters in all, they occur by chance and are no evidence of a leak.
     One index holds `block_bytes` of items, and one more.
     """
 
@@ -48,6 +55,7 @@ class Settings:
     target_recall: float = 0.99
     min_words: int = 5
     block_bytes: int = 8 * 2**20
+    min_chars: int = 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -76,13 +84,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The items' ids, their words as numbers from `vocabulary`, their allowed edits, and an index per window size."""
+    """The items' ids, their words as numbers from `vocabulary`, their allowed edits, and an index per window size.
+
+    `phrases` holds the items that are looked for by their characters, if there are any.
+    """
 
     item_ids: pa.Array
     vocabulary: pa.StringArray
     items: list[np.ndarray]
     allowed_edits: np.ndarray
     by_size: list[WindowIndex]
+    phrases: PhraseIndex | None
 
     @classmethod
     def build(cls, item_ids: pa.Array, texts: pa.StringArray, settings: Settings) -> "BenchmarkIndex":
@@ -93,6 +105,7 @@ class BenchmarkIndex:
         n_pieces = np.where(lengths > _LONGEST_WINDOW, -(-lengths // _PIECE_WORDS), 1)
         sizes, piece_edits = lengths // n_pieces, edits // n_pieces
         by_size, left = [], lengths >= max(settings.min_words, 3)
+        phrases = _phrase_index(_spelled(vocabulary, codes, bounds), left, settings)
         while left.any():
             size = sizes[left].min()
             alike = np.flatnonzero(left & (sizes <= size * _SIZE_STEP)).astype(np.int32)
@@ -100,13 +113,13 @@ class BenchmarkIndex:
             members, windows = np.repeat(alike, n_pieces[alike]), np.array([piece[:size] for piece in pieces])
             by_size.append(WindowIndex.build(members, windows, piece_edits[members], settings.target_recall))
             left[alike] = False
-        return cls(item_ids, vocabulary, items, edits, by_size)
+        return cls(item_ids, vocabulary, items, edits, by_size, phrases)
 
     def matches(self, texts: pa.StringArray) -> pa.ListArray:
         """For each text, the items that it contains."""
         distinct, codes, bounds = plain_words(texts)
         words = (pc.index_in(distinct, self.vocabulary).fill_null(-1).to_numpy() + FOREIGN_WORD + 1)[codes]
-        verified = []
+        fewest_edits = {}
         for (text, item), starts in sorted(self._candidates(words, bounds).items()):
             wanted, reach = self.items[item], 2 * len(self.items[item])
             if bounds[text + 1] - bounds[text] < len(wanted) - self.allowed_edits[item]:
@@ -116,7 +129,11 @@ class BenchmarkIndex:
                 for first, last in _clusters(starts, gap=2 * reach)
             )
             if edits <= self.allowed_edits[item]:
-                verified.append((text, item, len(wanted), edits))
+                fewest_edits[text, item] = edits
+        if self.phrases:
+            spelled = [f" {text} ".encode() for text in _spelled(distinct, codes, bounds)]
+            fewest_edits |= dict.fromkeys(self.phrases.search(spelled), 0)
+        verified = [(text, item, len(self.items[item]), edits) for (text, item), edits in sorted(fewest_edits.items())]
         text, item, n_words, edits = np.array(verified, np.int32).reshape(-1, 4).T
         found = pa.StructArray.from_arrays([self.item_ids.take(item), n_words, edits], ["item_id", "n_words", "edits"])
         return as_lists(np.searchsorted(text, np.arange(len(bounds))), found)
@@ -148,6 +165,21 @@ def edits_within(item: np.ndarray, words: np.ndarray) -> int:
     return int((row + columns).min())
 
 
+def _spelled(vocabulary: pa.StringArray, codes: np.ndarray, bounds: np.ndarray) -> list[str]:
+    return pc.binary_join(as_lists(bounds, vocabulary.take(codes)), " ").to_pylist()
+
+
+def _phrase_index(items: list[str], has_window: np.ndarray, settings: Settings) -> PhraseIndex | None:
+    """A phrase must begin and end with a word of the text, except in a script without spaces."""
+    phrases = {}
+    for number, item in enumerate(items):
+        if item and len(item) - item.count(" ") >= settings.min_chars:
+            before, after = ("" if _UNSPACED.match(edge) else " " for edge in (item[0], item[-1]))
+            if not (has_window[number] and before and after):
+                phrases[number] = f"{before}{item}{after}".encode()
+    return PhraseIndex(phrases) if phrases else None
+
+
 def _clusters(starts: list[int], gap: int) -> Iterator[tuple[int, int]]:
     """The first and last of each group of ascending starts that no wider gap divides."""
     first = starts[0]

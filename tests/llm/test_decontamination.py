@@ -88,6 +88,18 @@ def test_leaks_are_found_anywhere_and_in_any_number_of_blocks(spark, block_bytes
     assert sorted(drop_contaminated(docs, benchmark, settings).collect()) == docs.collect()[4:]
 
 
+def test_items_of_few_words_are_found_exactly_unless_they_have_few_characters(spark):
+    # The items and texts are made up for this test.
+    short, thai = "photosynthesis requires chlorophyll", "แมวสีดำนอนหลับอยู่ใต้ต้นไม้ใหญ่หน้าบ้าน"
+    benchmark = spark.createDataFrame([(1, short), (2, thai), (3, "of the"), (4, short.title())], ITEMS)
+    leaky = ["Photosynthesis,  REQUIRES chlorophyll!", f"วันนี้{thai}ของเรา", f"so {short} and {short} too"]
+    clean = [f"{short}s", f"a{short}", "photosynthesis requires", "chlorophyll", "one of the two", thai[:-1], None]
+    docs = documents(spark, leaky + clean).coalesce(1)
+    expected = [(0, 1, 3, 0), (0, 4, 3, 0), (1, 2, 1, 0), (2, 1, 3, 0), (2, 4, 3, 0)]
+    assert sorted(find_leaks(docs, benchmark).collect()) == expected
+    assert [row.text for row in drop_contaminated(docs, benchmark).collect()] == clean
+
+
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
     docs, benchmark = documents(spark, ["a b c d e f", None]), spark.createDataFrame([(1, "a b c d e f")], ITEMS)
     assert find_leaks(docs.limit(0), benchmark).collect() == find_leaks(docs, benchmark.limit(0)).collect() == []
