@@ -4,6 +4,10 @@ Every text is measured once. Those that pass the two base rules feed a quantile
 source and signal. Each sketch gives a fence around its median, and the fences are joined back to judge
 the texts. So a source of code may have more symbols than one of news, and German longer words than
 English, while a source without junk loses nothing, as it would to a cut at a fixed percentile.
+
+Symbols, duplicate lines and repeated words are mostly absent, so their quartiles say little. Within the fence from
+the quartiles they have a second one, from an upper quantile of the texts inside the first. A text may pass it by
+as much as chance explains at its length: the square root of its lines or words, in events.
 """
 
 from collections.abc import Callable
@@ -28,6 +32,7 @@ MAX_REPEAT_PERCENT = 50
 # A fence is so many spreads from the median, which is four standard deviations of a normal distribution.
 FENCE_SPREADS = 6.0
 MIN_GROUP_SIZE = 50
+UPPER_QUANTILE = 0.95
 
 # Fences for more groups than this are joined by a shuffle.
 MOST_BROADCAST_GROUPS = 100_000
@@ -35,25 +40,36 @@ MOST_BROADCAST_GROUPS = 100_000
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two measures. `least_spread` keeps the fence open in a group whose texts are all alike."""
+    """A ratio of two measures. `least_spread` keeps the fence open in a group whose texts are all alike.
+
+    A signal that counts rare events has an `event_size`: what one event adds to the numerator.
+    """
 
     numerator: str
     denominator: str
     least_spread: float
     may_be_too_low: bool = False
+    event_size: int | None = None
 
     def value(self) -> Column:
         return F.try_divide(self.numerator, self.denominator)
 
+    def is_within(self, fence: Column) -> Column:
+        high = fence["high"]
+        if self.event_size:
+            high = F.least(high, fence["usual"] + F.try_divide(F.lit(self.event_size), F.sqrt(self.denominator)))
+        return self.value().between(fence["low"], high)
+
+
+_RUN_WORDS = 3
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.4, may_be_too_low=True),
-    "symbols": Signal("n_symbols", "n_words", 0.015),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.09),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.075),
+    "symbols": Signal("n_symbols", "n_words", 0.015, event_size=1),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.09, event_size=1),
+    "repeated_words": Signal("n_repeat_words", "n_words", 0.075, event_size=_RUN_WORDS),
 }
 
-_RUN_WORDS = 3
 _LOW_HALF = 2**32 - 1
 
 
@@ -114,11 +130,16 @@ def fit_fences(measured: DataFrame, spreads: float = FENCE_SPREADS, min_group_si
     sketches = quantile_sketch.sketch(observed, ["group", "signal"], "value").withColumn("scope", _scopes())
 
     keys = ["scope", "signal"]
-    quartiles = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, q1=0.25, q2=0.5, q3=0.75)
+    merged = materialize(quantile_sketch.merge(sketches, keys))
+    quartiles = quantile_sketch.quantiles(merged, keys, q1=0.25, q2=0.5, q3=0.75)
+    outer = quartiles.where((F.col("count") >= min_group_size) | (F.size("scope") == 0))
+    outer = outer.select(*keys, "q2", *_limits(spreads))
+    inside = merged.join(outer, keys).where(quantile_sketch.bucket_value() <= F.col("high"))
     by_scope = (
-        quartiles.where((F.col("count") >= min_group_size) | (F.size("scope") == 0))
+        quantile_sketch.quantiles(inside, outer.columns, upper=UPPER_QUANTILE)
+        .withColumn("usual", F.col("q2") + spreads * (F.col("upper") - F.col("q2")))
         .groupBy("scope")
-        .agg(F.struct(*(_fence(name, signal, spreads) for name, signal in SIGNALS.items())).alias("fences"))
+        .agg(F.struct(*map(_fence, SIGNALS)).alias("fences"))
     )
     offers = measured.select("group").distinct().withColumn("scope", _scopes()).join(by_scope, "scope", "left")
     narrowest = F.max_by("fences", F.when(F.col("fences").isNotNull(), F.size("scope")))
@@ -135,10 +156,7 @@ def _judged(docs: DataFrame, carried: Column, spreads: float, min_group_size: in
         fenced = measured.join(F.broadcast(fences), "group")
     else:
         fenced = salted_join(measured, fences, ["group"])
-    beyond = {
-        name: ~signal.value().between(F.col(f"fences.{name}.low"), F.col(f"fences.{name}.high"))
-        for name, signal in SIGNALS.items()
-    }
+    beyond = {name: ~signal.is_within(F.col("fences")[name]) for name, signal in SIGNALS.items()}
     outliers = names_that_apply(beyond)
     verdict = {"kept": ~F.col("base_failed") & (F.size(outliers) == 0), "outliers": outliers}
     return fenced.withColumns(verdict).drop("group", "fences")
@@ -150,13 +168,18 @@ def _scopes() -> Column:
     return F.explode(F.array(F.array(), F.array(lang), F.array(lang, source)))
 
 
-def _fence(name: str, signal: Signal, spreads: float) -> Column:
+def _limits(spreads: float) -> list[Column]:
     """The spread is the distance to the nearer quartile, which junk on the other side cannot stretch."""
-    median = F.col("q2")
-    reach = spreads * F.greatest(F.least(median - F.col("q1"), F.col("q3") - median), F.lit(signal.least_spread))
-    limits = {"low": median - reach if signal.may_be_too_low else F.lit(0.0), "high": median + reach}
-    is_signal = F.col("signal") == name
-    return F.struct(*(F.max(F.when(is_signal, limit)).alias(side) for side, limit in limits.items())).alias(name)
+    median, named = F.col("q2"), F.col("signal")
+    least_spread = F.coalesce(*(F.when(named == name, signal.least_spread) for name, signal in SIGNALS.items()))
+    may_be_too_low = named.isin([name for name, signal in SIGNALS.items() if signal.may_be_too_low])
+    reach = spreads * F.greatest(F.least(median - F.col("q1"), F.col("q3") - median), least_spread)
+    return [F.when(may_be_too_low, median - reach).otherwise(0.0).alias("low"), (median + reach).alias("high")]
+
+
+def _fence(name: str) -> Column:
+    limits = (F.max(F.when(F.col("signal") == name, F.col(limit))).alias(limit) for limit in ("low", "high", "usual"))
+    return F.struct(*limits).alias(name)
 
 
 def _run(words: Column, start: Column) -> list[Column]:

@@ -7,7 +7,7 @@ reduced within each task, and the sketches of separate loads can be stored and m
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -29,11 +29,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def bucket_value() -> Column:
+    """The value that stands for all those in a row's `bucket`."""
+    middle = SMALLEST * F.pow(_GROWTH, "bucket") * 2 / (_GROWTH + 1)
+    return F.when(F.col("bucket") > 0, middle).otherwise(0.0)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Per sketch, its `count` of values and for each named share the least value that so many do not exceed."""
     whole = Window.partitionBy(*keys)
     reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = SMALLEST * F.pow(_GROWTH, "bucket") * 2 / (_GROWTH + 1)
-    value = F.when(F.col("bucket") > 0, middle).otherwise(0.0)
+    value = bucket_value()
     found = (F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items())
     return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("count").alias("count"), *found)

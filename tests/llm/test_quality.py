@@ -52,6 +52,19 @@ def test_fences_follow_the_group_and_fall_back_for_small_ones(spark, monkeypatch
     assert kept.columns == docs.columns and [counts[group] for group in groups] == [120, 50, 1, 50, 1, 100, 1]
 
 
+def test_duplicate_lines_are_judged_by_how_many_the_source_usually_has(spark):
+    prose = Prose()
+
+    def lined(duplicates: int) -> str:
+        return "\n".join(f"{prose.text(12)}\nok" if at <= duplicates else prose.text(12) for at in range(20))
+
+    duplicates = {"news": [0] * 60 + [1, 19], "lyrics": [0] * 50 + [6] * 10 + [1, 19]}
+    rows = [(count, lined(count), "en", source) for source, counts in duplicates.items() for count in counts]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    dropped = docs.exceptAll(quality.drop_low_quality(docs)).collect()
+    assert [(row.doc_id, row.source) for row in dropped] == [(19, "news")]
+
+
 def test_tables_without_a_passable_text(spark):
     assert quality.judge_quality(documents(spark, [])).collect() == []
     judged = quality.judge_quality(documents(spark, [None, None], [1, 1])).select("doc_id", "base_failed", "kept")
