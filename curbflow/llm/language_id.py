@@ -2,8 +2,11 @@
 
 Each language's dictionary holds the words of sample text, which zstandard uses as raw content. A text is
 compressed in pieces, so that all of it is measured against the dictionary and not against its own beginning.
+For the same reason its words are grouped by how often they occur, and each group's length counts that often. So
+every occurrence counts, and none is compressed against another.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,11 +44,14 @@ class LanguageModel:
         measures = [compressed_lengths(dictionary, **_SEARCH) for dictionary in self.dictionaries.values()]
         # A lone language is measured against compression without a dictionary.
         rivals = [compressed_lengths(b"", **_SEARCH)] * max(0, 2 - len(measures))
+        # What even an empty piece costs counts once per text, or many small groups would narrow the margin.
+        (frame,) = compressed_lengths(b"", **_SEARCH)(_pieces([]))
 
         def guess(texts: pa.StringArray) -> pa.Array:
-            pieces = [_pieces(text) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
-            flat, firsts = [piece for own in pieces for piece in own], offsets(list(map(len, pieces)))[:-1]
-            lengths = np.array([np.add.reduceat(measure(flat), firsts) for measure in measures + rivals])
+            pieces = [_counted_pieces(text) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
+            flat, times = zip(*(piece for own in pieces for piece in own))
+            costs = np.array([measure(flat) - frame for measure in measures + rivals]) * times
+            lengths = frame + np.add.reduceat(costs, offsets(list(map(len, pieces)))[:-1], axis=1)
             shortest, second = np.sort(lengths, axis=0)[:2]
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = np.where(has_letter, lengths[: max(len(measures), 1)].argmin(axis=0), -1)
@@ -85,17 +91,25 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_margin: float =
     )
 
 
-def _distinct_words(text: bytes) -> bytes:
-    """Repeats would compress alike under any dictionary, and ASCII digits and punctuation tell no language."""
-    return b" ".join(dict.fromkeys(text.translate(_LETTERS_ONLY).split()))
+def _words(text: bytes) -> list[bytes]:
+    """ASCII digits and punctuation tell no language."""
+    return text.translate(_LETTERS_ONLY).split()
 
 
-def _pieces(text: bytes) -> list[bytes]:
+def _counted_pieces(text: bytes) -> list[tuple[bytes, int]]:
+    """At least one piece, each with the number of times that every word in it occurs."""
+    by_count = {1: []}
+    for word, count in Counter(_words(text)).items():
+        by_count.setdefault(count, []).append(word)
+    return [(piece, count) for count, words in by_count.items() for piece in _pieces(words)]
+
+
+def _pieces(words: list[bytes]) -> list[bytes]:
     """The padding makes zstandard compress even a single word."""
-    words = _distinct_words(text)
-    padded = b" %b " % words + bytes(24)
-    return [padded[start : start + PIECE_BYTES] for start in range(0, len(words) + 1, PIECE_BYTES)]
+    joined = b" ".join(words)
+    padded = b" %b " % joined + bytes(24)
+    return [padded[start : start + PIECE_BYTES] for start in range(0, len(joined) + 1, PIECE_BYTES)]
 
 
 def _dictionary(passages: list[str]) -> bytes:
-    return _distinct_words(" ".join(passages).lower().encode())[:DICTIONARY_BYTES]
+    return b" ".join(dict.fromkeys(_words(" ".join(passages).lower().encode())))[:DICTIONARY_BYTES]

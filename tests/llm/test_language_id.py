@@ -25,6 +25,16 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, model):
     assert [0.5 < row.score < 1 for row in found] == [True, True, True, False] and found[3].best_language != "und"
 
 
+def test_a_mixed_text_is_in_the_language_of_most_of_its_words_however_few_are_distinct(spark, model):
+    soft, hard = Prose(SOFT, 3), Prose(HARD, 3)
+    texts = [
+        " ".join(most.random.choices(most.vocabulary[:60], k=5000) + rest.words(600))
+        for most, rest in [(soft, hard), (hard, soft)]
+    ]
+    found = sorted(identify_language(documents(spark, texts), model).collect())
+    assert [row.language for row in found] == ["soft", "hard"]
+
+
 def test_texts_without_a_letter_null_ids_repeats_and_empty_tables(spark, model):
     docs = documents(spark, [None, "", "12 + 3 ²", "12 + 3 ²"], [None, 1, 2, 2])
     assert identify_language(docs, model).collect() == [(doc_id, "und", "und", 0, 0) for doc_id in (None, 1, 2, 2)]
