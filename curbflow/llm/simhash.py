@@ -32,6 +32,10 @@ BUCKET_SIZE = 256
 # The half that each level of the index takes. After the last, a bucket leaves 8 bits open: 256 entries at most.
 _HALF_WIDTHS = (32, 16, 8)
 
+# Spark sizes a join's sides by their files, in which a fingerprint takes eight bytes however many probes it makes.
+# Left to itself, it would gather millions of rows on the driver to broadcast them.
+_SHUFFLED = "merge"
+
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -45,7 +49,8 @@ def group_near_duplicates(
     """
     prints = _fingerprinted(docs, shingle_words)
     leaders = _leaders(prints, max_distance)
-    labelled = salted_join(prints, leaders.select("fingerprint", "leader"), ["fingerprint"], sizes=leaders)
+    labels = leaders.select("fingerprint", "leader")
+    labelled = salted_join(prints, labels, ["fingerprint"], sizes=leaders, strategy=_SHUFFLED)
     return labelled.select("identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -87,7 +92,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucke
         most = bucket_size if width > _HALF_WIDTHS[-1] else float("inf")
         crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > most))
         table = entries.join(crowded, "bucket", "left_anti").groupBy("bucket")
-        found.append(probes.join(table.agg(F.collect_list("fingerprint").alias("entries")), "bucket"))
+        found.append(probes.hint(_SHUFFLED).join(table.agg(F.collect_list("fingerprint").alias("entries")), "bucket"))
         if crowded.isEmpty():
             break
         entries, probes = (rows.join(crowded, "bucket", "left_semi") for rows in (entries, probes))
@@ -114,10 +119,10 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min("identity").alias("identity"))
     distinct = materialize(distinct)
     components = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
-    members = distinct.join(components, "fingerprint", "left")
+    members = distinct.join(components.hint(_SHUFFLED), "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     groups = members.groupBy("component").agg(F.min("identity").alias("leader"))
-    return materialize(salted_join(members, groups, ["component"]).drop("component"))
+    return materialize(salted_join(members, groups, ["component"], strategy=_SHUFFLED).drop("component"))
 
 
 def _by_halves(rows: DataFrame, width: int, radius: int, downwards: bool = False) -> DataFrame:

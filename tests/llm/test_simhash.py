@@ -61,6 +61,16 @@ def test_crowded_buckets_lose_no_link_and_list_no_pairs(spark, distance, bucket_
     assert len(edges) < 3 * len(prints)
 
 
+def test_neither_probes_nor_labels_are_gathered_on_the_driver(spark, tmp_path):
+    spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text", "xxhash64(id) AS fingerprint").write.parquet(
+        path := str(tmp_path / "documents")
+    )
+    for operator in (simhash.link_fingerprints, simhash.group_near_duplicates):
+        result = operator(spark.read.parquet(path))
+        result.collect()
+        assert not re.search("BroadcastHashJoin.*Inner", result._jdf.queryExecution().executedPlan().toString())
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c, d = (Prose(seed=seed).text() for seed in range(4))
     ids, texts = [5, 5, None, 7, None, None, 9, 9, 3, 2], [a, a, a, a.upper(), b, b, c, d, None, ""]
