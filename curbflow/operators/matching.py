@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.operators.nearest import TILE, filed_offers, filed_seekers, nearest_offers, usable_pairs
+from curbflow.operators.nearest import filed_offers, filed_seekers, nearest_offers, usable_pairs
 from curbflow.scratch import Succession, materialize, temporary_tables
 
 LANE_WIDTH = 64
 
+TILE = ["slot", "tile_x", "tile_y"]
+
 
 def maximal_matching(edges: DataFrame) -> DataFrame:
     """Choose among the pairs (`seeker`, `offer`) so that no member is used twice and no pair can be added.

@@ -1,40 +1,37 @@
 """The nearest available partner in space and time, found exactly without listing all pairs.
 
-Offers are filed by time slot and square tile. A seeker is compared only with the offers of sparse
-tiles. A crowded tile is looked at through its summary instead: one available offer from it shortens
-the seeker's reach, and the search goes on in those of its sixteen sub-tiles that are still within
-reach. The work per seeker therefore stays small however dense the offers get.
+Seekers and offers are shuffled once, by region. There, offers are filed by time slot and tile. A seeker is
+compared only with the offers of sparse tiles. A crowded tile is looked at through its summary instead: one
+available offer from it shortens the seeker's reach, and the search goes on in those of its quarters that are
+still within reach. The work per seeker therefore stays small however dense the offers get.
 
 Seekers have `seeker`, `seeker_owner`, `at_s`, `seeker_lon` and `seeker_lat`. Offers have `offer`,
 `owner`, `from_s`, `until_s` (inclusive), `lon` and `lat`.
 """
 
-from functools import reduce
+import sys
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to, slots_covering
-from curbflow.functions.geo import metres_between, metres_east, metres_north
-from curbflow.operators.joins import large_keys, salted_join
-from curbflow.operators.top import top_rows
+from curbflow.functions.geo import METRES_PER_LAT, METRES_PER_LON, metres_between, metres_east, metres_north
+from curbflow.operators.regions import Axis, Members, search_regions, within_ranges
 from curbflow.scratch import materialize
 
-SPARSE_TILE_OFFERS = 256
+# Executors get this module's code with the task, so they need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TILE = ["slot", "tile_x", "tile_y"]
+SPARSE_TILE_OFFERS = 16
 
-# Tile sides in metres. The last is finer than FLOAT coordinates, so such a tile holds a single point.
-_SIDES = (1024.0, 256.0, 64.0, 16.0, 4.0, 1.0, 0.25)
+# In metres. Keeps rounding from ruling out a region that is exactly at an offer's reach.
+SLACK = 1e-6
 
-# Keeps rounding from ruling out a tile that is exactly at the seeker's reach.
-_SLACK = 1e-6
-
-# Distances are ranked in so many steps of the radius, far finer than those between FLOAT points can differ.
-_DISTANCE_STEPS = 2**46
-
-_CHOICE = ["metres", "offer", "from_s"]
-_BOUNDS = ["min_x", "max_x", "min_y", "max_y"]
+_REGION_SLOTS, _REGION_RADII = 6, 8
+_PAIRS_AT_ONCE = 2**20
 
 
 def nearest_offers(
@@ -45,31 +42,30 @@ def nearest_offers(
     Offers are open for about `slot_secs`. Returns `seeker`, `metres`, `offer` and `from_s` for the
     seekers that have one; ties go to the lowest offer.
     """
-    search = filed_seekers(seekers, slot_secs).withColumns(
-        {"reach": F.lit(radius + _SLACK), **dict.fromkeys(_BOUNDS, F.lit(None).cast("double"))}
+
+    def search(block: pa.Table, seekers: Members, offers: Members) -> pa.Table:
+        served, chosen, metres = nearest_in_block(seekers, offers, radius, slot_secs, sparse)
+        seeker, offer = (block["member"].take(rows) for rows in (seekers.row[served], offers.row[chosen]))
+        return pa.table({"seeker": seeker, "metres": metres, "offer": offer, "from_s": offers.from_s[chosen]})
+
+    rows = as_members(seekers, materialize(offers))
+    axes = [Axis(F.col("from_s"), F.col("from_s"), F.col("until_s"), _REGION_SLOTS * slot_secs)]
+    for metres in (metres_east("lon"), metres_north("lat")):
+        axes.append(Axis(metres, metres - radius - SLACK, metres + radius + SLACK, _REGION_RADII * radius + 1))
+    id_type = dict(rows.dtypes)["member"]
+    found = search_regions(rows, axes, search, f"seeker {id_type}, metres double, offer {id_type}, from_s bigint")
+    nearest = F.min(F.struct("metres", "offer", "from_s")).alias("nearest")
+    return found.groupBy("seeker").agg(nearest).select("seeker", "nearest.*")
+
+
+def as_members(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Both sides as the rows of regions, without those that can have no partner. A seeker is open for one second."""
+    sides = (
+        seekers.selectExpr("seeker", "seeker_owner", "bigint(at_s)", "at_s", "seeker_lon", "seeker_lat", "true"),
+        offers.selectExpr("offer", "owner", "from_s", "bigint(until_s)", "lon", "lat", "false"),
     )
-    offers = filed_offers(materialize(offers.where("from_s <= until_s")), slot_secs)
-
-    candidates = []
-    for side in _SIDES:
-        search = _visit_tiles(search, side)
-        offers = offers.withColumns({f"tile_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
-        crowded = materialize(offers.groupBy(*TILE).count().where(F.col("count") > sparse).drop("count"))
-        if crowded.isEmpty():
-            candidates.append(_best_per_tile(search, offers, TILE, radius))
-            break
-        visits = large_keys(search, TILE)
-        candidates.append(_best_per_tile(search, offers.join(crowded, TILE, "left_anti"), TILE, radius, visits))
-        offers = offers.join(crowded, TILE, "left_semi")
-        if side == _SIDES[0]:
-            offers = _lowest_of_two_owners(offers, ["slot", "lon", "lat", "from_s", "until_s"])
-        offers = materialize(offers)
-        search = materialize(_tighten(salted_join(search, _summarise(offers, slot_secs), TILE, visits)))
-    else:
-        candidates.append(_best_per_tile(search, _by_second(offers, slot_secs), [*TILE, "at_s"], radius))
-
-    nearest = F.min(F.struct(*_CHOICE)).alias("nearest")
-    return reduce(DataFrame.union, candidates).groupBy("seeker").agg(nearest).select("seeker", "nearest.*")
+    seekers, offers = (side.toDF("member", "owner", "from_s", "until_s", "lon", "lat", "is_seeker") for side in sides)
+    return seekers.union(offers).dropna().where("from_s <= until_s").withColumn("is_offer", ~F.col("is_seeker"))
 
 
 def filed_seekers(seekers: DataFrame, slot_secs: int) -> DataFrame:
@@ -93,76 +89,107 @@ def usable_pairs(pairs: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _best_per_tile(
-    search: DataFrame, offers: DataFrame, tile: list[str], radius: float, visits: DataFrame | None = None
-) -> DataFrame:
-    """Compare seekers with the few offers of the tiles that they visit, and keep the best of each visit.
-
-    Distance and rank are packed into one number: the least struct would need a sort of all the pairs.
-    """
-    ranked = offers.withColumn("rank", F.row_number().over(Window.partitionBy(*tile).orderBy("offer")))
-    merit = F.floor(F.col("metres") / radius * _DISTANCE_STEPS) * (2**62 // _DISTANCE_STEPS) + F.col("rank")
-    pairs = usable_pairs(salted_join(search, ranked, tile, visits), radius).withColumn("merit", merit)
-    return pairs.groupBy("seeker", *tile).agg(*(F.min_by(name, "merit").alias(name) for name in _CHOICE)).drop(*tile)
-
-
-def _visit_tiles(search: DataFrame, side: float) -> DataFrame:
-    """One row per tile that is within the seeker's reach and the bounds of the offers last seen."""
-    for axis in "xy":
-        position, reach, tile = F.col(f"seeker_{axis}"), F.col("reach"), F.col(f"tile_{axis}")
-        first = F.floor(F.greatest(f"min_{axis}", position - reach) / side)
-        last = F.floor(F.least(f"max_{axis}", position + reach) / side)
-        search = search.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
-        search = search.withColumns({f"min_{axis}": tile * side, f"max_{axis}": (tile + 1) * side})
-    return search.where(_bounds_in_reach()).drop(*_BOUNDS)
-
-
-def _bounds_in_reach() -> Column:
-    east, north = (F.expr(f"greatest(min_{axis} - seeker_{axis}, seeker_{axis} - max_{axis}, 0)") for axis in "xy")
-    return east * east + north * north <= F.col("reach") * F.col("reach")
-
-
-def _lowest_of_two_owners(offers: DataFrame, alike: list[str]) -> DataFrame:
-    """Among offers that are equally good, only the lowest of the first two owners can ever be chosen."""
-    per_owner = top_rows(offers, [*alike, "owner"], ["offer"], 1)
-    return top_rows(per_owner, alike, ["offer"], 2).drop("place")
-
-
-def _by_second(offers: DataFrame, slot_secs: int) -> DataFrame:
-    """For single points with many offers: the two that can be chosen at each second, `at_s`."""
-    seconds = F.sequence(F.greatest("from_s", "slot"), F.least("until_s", F.col("slot") + slot_secs - 1))
-    return _lowest_of_two_owners(offers.withColumn("at_s", F.explode(seconds)), ["lon", "lat", "at_s"])
-
-
-def _summarise(offers: DataFrame, slot_secs: int) -> DataFrame:
-    """Per tile: where its offers lie, when they are open, and the two that cover most of the slot."""
-    offer = F.struct("from_s", "until_s", "lon", "lat", "owner")
-    open_at_start = F.col("from_s") <= F.col("slot")
-    open_at_end = F.col("until_s") >= F.col("slot") + slot_secs - 1
-    is_brief = ~open_at_start & ~open_at_end
-    return offers.groupBy(*TILE).agg(
-        *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
-        *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
-        F.max_by(offer, F.when(open_at_start, F.struct("until_s", "offer"))).alias("early"),
-        F.min_by(offer, F.when(open_at_end, F.struct("from_s", "offer"))).alias("late"),
-        F.min(F.when(is_brief, F.col("from_s"))).alias("brief_from_s"),
-        F.max(F.when(is_brief, F.col("until_s"))).alias("brief_until_s"),
-        F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("sole_owner"),
-    )
-
-
-def _tighten(visits: DataFrame) -> DataFrame:
-    """Shorten each seeker's reach to an offer it is sure to have, and leave the tiles that cannot match it."""
-
-    def metres_if_usable(offer: str) -> Column:
-        usable = F.expr(f"at_s BETWEEN {offer}.from_s AND {offer}.until_s AND {offer}.owner != seeker_owner")
-        return F.when(usable, metres_between("seeker_lon", "seeker_lat", f"{offer}.lon", f"{offer}.lat") + _SLACK)
-
-    reach = F.least("reach", metres_if_usable("early"), metres_if_usable("late"))
-    return (
-        visits.where("at_s <= early.until_s OR at_s >= late.from_s OR at_s BETWEEN brief_from_s AND brief_until_s")
-        .where("NOT sole_owner <=> seeker_owner")
-        .withColumn("reach", F.min(reach).over(Window.partitionBy("seeker")))
-        .where(_bounds_in_reach())
-        .drop("early", "late", "brief_from_s", "brief_until_s", "sole_owner")
-    )
+def usable_in_block(
+    seekers: Members, offers: Members, seeker: np.ndarray, offer: np.ndarray, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `usable_pairs`, for pairs of indices and a `reach` per seeker."""
+    at_s = seekers.from_s[seeker]
+    is_open = (offers.from_s[offer] <= at_s) & (at_s <= offers.until_s[offer])
+    seeker, offer = seeker[is_open], offer[is_open]
+    metres = _metres(seekers.lon[seeker], seekers.lat[seeker], offers.lon[offer], offers.lat[offer])
+    usable = np.flatnonzero((metres <= reach[seeker]) & (seekers.owner[seeker] != offers.owner[offer]))
+    return seeker[usable], offer[usable], metres[usable]
+
+
+def nearest_in_block(
+    seekers: Members, offers: Members, radius: float, slot_secs: int, sparse: int = SPARSE_TILE_OFFERS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The indices of the seekers that an offer of their region can serve, of the nearest such, and the distances."""
+    reach, best = np.full(len(seekers), float(radius)), np.full(len(seekers), len(offers))
+
+    def compare(seeker: np.ndarray, offer: np.ndarray) -> None:
+        seeker, offer, metres = usable_in_block(seekers, offers, seeker, offer, reach)
+        best[seeker[metres < reach[seeker]]] = len(offers)
+        np.minimum.at(reach, seeker, metres)
+        np.minimum.at(best, seeker, np.where(metres == reach[seeker], offer, len(offers)))
+
+    pending = [_by_slot(seekers, offers, slot_secs)]
+    while pending:
+        seeker, tile, filed, bounds = pending.pop()
+        if (half := len(seeker) // 2) * sparse > _PAIRS_AT_ONCE:
+            pending += [(seeker[part], tile[part], filed, bounds) for part in (slice(half), slice(half, None))]
+            continue
+        few = np.diff(bounds)[tile] <= max(sparse, 1)
+        visit, place = within_ranges(bounds[tile[few]], bounds[tile[few] + 1])
+        compare(seeker[few][visit], filed[place])
+        if few.all():
+            continue
+        seeker, (crowded, tile) = seeker[~few], np.unique(tile[~few], return_inverse=True)
+        tiles = _Tiles(offers, filed, bounds[crowded], bounds[crowded + 1])
+        compare(seeker, lowest := tiles.lowest[tile])
+        least = tiles.least_metres(seekers, seeker, tile)
+        may_win = (least < reach[seeker]) | ((least == reach[seeker]) & (lowest < best[seeker]))
+        pending.append(tiles.quartered(seeker[may_win], tile[may_win], seekers, reach))
+    served = np.flatnonzero(best < len(offers))
+    return served, best[served], reach[served]
+
+
+def _metres(lon_a: np.ndarray, lat_a: np.ndarray, lon_b: np.ndarray, lat_b: np.ndarray) -> np.ndarray:
+    east = np.subtract(lon_a, lon_b, dtype=float) * METRES_PER_LON
+    north = np.subtract(lat_a, lat_b, dtype=float) * METRES_PER_LAT
+    return np.sqrt(east * east + north * north)
+
+
+def _by_slot(seekers: Members, offers: Members, slot_secs: int) -> tuple[np.ndarray, ...]:
+    """A tile per region and slot: the seekers, the tile of each, the offers by tile and time, and the tiles' bounds."""
+    by_time, regions = np.argsort(offers.from_s), max(side.region.max(initial=0) for side in (seekers, offers)) + 1
+    place, slot = within_ranges(offers.from_s[by_time] // slot_secs, offers.until_s[by_time] // slot_secs + 1)
+    tiles, tile = np.unique(seekers.from_s // slot_secs * regions + seekers.region, return_inverse=True)
+    keys = slot * regions + offers.region[by_time[place]]
+    order = np.argsort(keys, kind="stable")
+    order = order[np.isin(keys[order], tiles)]
+    seeker = np.argsort(tile)
+    return seeker, tile[seeker], by_time[place[order]], np.append(np.searchsorted(keys[order], tiles), len(order))
+
+
+class _Tiles:
+    """Ranges of filed offers, each with its `lowest` offer and the extent of its places, times and owners."""
+
+    def __init__(self, offers: Members, filed: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self._tile, place = within_ranges(starts, ends)
+        self._offers, self._filed, self._sizes = offers, filed[place], ends - starts
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self.lowest = np.minimum.reduceat(self._filed, self._starts)
+        self._low, self._high = (
+            {name: extreme.reduceat(getattr(offers, name)[self._filed], self._starts) for name in names}
+            for extreme, names in (
+                (np.minimum, ("lon", "lat", "owner", "from_s")),
+                (np.maximum, ("lon", "lat", "owner", "until_s")),
+            )
+        )
+
+    def least_metres(self, seekers: Members, seeker: np.ndarray, tile: np.ndarray) -> np.ndarray:
+        """No offer of the tile that is open and another owner's is nearer to the seeker than this."""
+        low, high = ({name: values[tile] for name, values in ends.items()} for ends in (self._low, self._high))
+        lon, lat, at_s = seekers.lon[seeker], seekers.lat[seeker], seekers.from_s[seeker]
+        metres = _metres(lon, lat, lon.clip(low["lon"], high["lon"]), lat.clip(low["lat"], high["lat"]))
+        is_own = (low["owner"] == high["owner"]) & (low["owner"] == seekers.owner[seeker])
+        return np.where(is_own | (at_s < low["from_s"]) | (at_s > high["until_s"]), np.inf, metres)
+
+    def quartered(
+        self, seeker: np.ndarray, tile: np.ndarray, seekers: Members, reach: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Like `_by_slot`, for the quarters of the visited tiles that are in reach. A single point is cut by time."""
+        own, quarter, is_point = self._tile, 0, True
+        for name in ("lon", "lat"):
+            low, extent = self._low[name][own], (self._high[name] - self._low[name])[own]
+            quarter = 2 * quarter + (getattr(self._offers, name)[self._filed] - low > extent / 2)
+            is_point &= extent == 0
+        keys = 4 * own + np.where(is_point, 4 * (np.arange(len(own)) - self._starts[own]) // self._sizes[own], quarter)
+        sizes = np.bincount(keys, minlength=4 * len(self._sizes))
+        filed, bounds = self._filed[np.argsort(keys, kind="stable")], np.append(0, np.cumsum(sizes[sizes > 0]))
+        firsts = np.append(0, np.cumsum(sizes > 0))[::4]
+        visit, tile = within_ranges(firsts[tile], firsts[tile + 1])
+        seeker, quarters = seeker[visit], _Tiles(self._offers, filed, bounds[:-1], bounds[1:])
+        in_reach = quarters.least_metres(seekers, seeker, tile) <= reach[seeker]
+        return seeker[in_reach], tile[in_reach], filed, bounds

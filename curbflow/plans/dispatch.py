@@ -21,11 +21,13 @@ LEAST_TURN_SECS, MOST_TURN_SECS, TURN_METRES = 60, 900, 400
 
 def nearest_vacancies(rides: DataFrame) -> DataFrame:
     """Each pick-up in the city, with the nearest drop-off of another taxi that was still free, or nulls."""
-    used = timed(rides).where("medallion IS NOT NULL")
-    used = materialize(used.select("msg_offset", "medallion", "pickup_s", "dropoff_s", *PICKUP_POINT, *DROPOFF_POINT))
+    # A taxi's number is far shorter to shuffle than its medallion. Stored, so that every task sees the same one.
+    taxis = materialize(rides.select("medallion").distinct().withColumn("taxi", F.monotonically_increasing_id()))
+    used = timed(rides).join(taxis, "medallion")
+    used = materialize(used.select("msg_offset", "taxi", "pickup_s", "dropoff_s", *PICKUP_POINT, *DROPOFF_POINT))
     pickups = used.where(in_box(*PICKUP_POINT)).selectExpr(
         "msg_offset AS seeker",
-        "medallion AS seeker_owner",
+        "taxi AS seeker_owner",
         "pickup_s AS at_s",
         "pickuplon AS seeker_lon",
         "pickuplat AS seeker_lat",
@@ -37,24 +39,24 @@ def nearest_vacancies(rides: DataFrame) -> DataFrame:
 
 
 def _vacancies(rides: DataFrame) -> DataFrame:
-    """Each drop-off in the city as an offer, which ends early if its medallion starts another ride.
+    """Each drop-off in the city as an offer, which ends early if its taxi starts another ride.
 
     Timelines are read backwards, and drop-offs first within a second, so that the last pick-up seen
     is the first one strictly after the drop-off.
     """
     is_pickup = F.col("is_pickup") == 1
     events = rides.selectExpr(
-        "medallion",
+        "taxi",
         "msg_offset",
         "stack(2, -dropoff_s, 0, dropofflon, dropofflat, -pickup_s, 1, NULL, NULL) AS (back_s, is_pickup, lon, lat)",
     ).where(is_pickup | in_box("lon", "lat"))
     freed_s, hired_s = -F.col("back_s"), -F.col("next_back_s")
     return (
-        OrderedGroups(events, ["medallion"], ["back_s", "is_pickup", "msg_offset"])
+        OrderedGroups(events, ["taxi"], ["back_s", "is_pickup", "msg_offset"])
         .annotate(next_back_s=max_before(F.when(is_pickup, F.col("back_s"))))
         .where(~is_pickup)
         .withColumns({"from_s": freed_s, "until_s": F.least(freed_s + VACANT_SECS, hired_s - 1)})
-        .selectExpr("msg_offset AS offer", "medallion AS owner", "from_s", "until_s", "lon", "lat")
+        .selectExpr("msg_offset AS offer", "taxi AS owner", "from_s", "until_s", "lon", "lat")
     )
 
 
