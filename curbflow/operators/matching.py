@@ -1,18 +1,44 @@
 """Maximal matchings: pairing off two sides until no possible pair has both its members free."""
 
 import itertools
-from functools import reduce
+import sys
+from functools import partial, reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.operators.nearest import filed_offers, filed_seekers, nearest_offers, usable_pairs
+from curbflow.functions.geo import METRES_PER_LAT, METRES_PER_LON, metres_east, metres_north
+from curbflow.operators.nearest import (
+    SLACK,
+    as_members,
+    filed_offers,
+    filed_seekers,
+    nearest_in_block,
+    nearest_offers,
+    usable_in_block,
+    usable_pairs,
+)
+from curbflow.operators.regions import Members, crowded_regions, map_regions, within_ranges
 from curbflow.scratch import Succession, materialize, temporary_tables
 
+# Executors get this module's code with the task, so they need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANE_WIDTH = 64
 
 TILE = ["slot", "tile_x", "tile_y"]
 
+# A region is so many reaches long, and each grid is shifted by a quarter of that. Along each of the three axes,
+# a row is then near a border in one grid at most, and so in some grid near none.
+_REGION_REACHES, _GRIDS = 10, 4
+
+# In a region, a pass tries so many offers per seeker on average at most. Every few passes have an exact search.
+_TRIES_PER_SEEKER, _PASSES_PER_SEARCH = 8, 5
+
 
 def maximal_matching(edges: DataFrame) -> DataFrame:
     """Choose among the pairs (`seeker`, `offer`) so that no member is used twice and no pair can be added.
@@ -37,7 +63,8 @@ def match_nearby(
 ) -> DataFrame:
     """A maximal matching of seekers with offers that are open and in reach, as for `nearest_offers`.
 
-    Where many of both meet, they are dealt into lanes and paired only within a lane, which keeps the
+    If many of both meet anywhere, they are first paired off within regions, where no pair is shuffled or stored.
+    Crowds that remain are dealt into lanes and paired only within a lane, which keeps the
     number of pairs linear. Those left over try again in fewer lanes, after an exact search has
     dismissed the seekers that no free offer can serve. The last attempt needs no lanes, so no
     possible pair is overlooked.
@@ -46,6 +73,9 @@ def match_nearby(
     free_offers, free_seekers, searches = Succession(), Succession(), Succession()
     for attempt in itertools.count():
         pairs, are_all = _pairs_in_lanes(*_in_tiles(seekers, offers, radius, slot_secs), lane_width, attempt)
+        if attempt == 0 and not are_all:
+            matched, seekers, offers = _match_in_regions(seekers, offers, radius, slot_secs)
+            continue
         pairs = usable_pairs(pairs, radius).select("seeker", "offer")
         matched.append(maximal_matching(pairs if nearest is None else pairs.union(nearest)))
         if are_all:
@@ -57,6 +87,114 @@ def match_nearby(
         seekers = free_seekers.store(seekers.join(nearest, "seeker", "left_semi"))
 
 
+def _match_in_regions(
+    seekers: DataFrame, offers: DataFrame, radius: float, slot_secs: int
+) -> tuple[list[DataFrame], DataFrame, DataFrame]:
+    """The pairs chosen in each of several grids of regions, and the free seekers and offers that may yet have one.
+
+    A row that stays free is settled if all that it can reach was in its region. A crowded region is dealt into
+    parts, in which rows pair off but none is settled.
+    """
+    rows, matched = as_members(seekers, offers), []
+    longest = rows.agg(F.max(F.col("until_s") - F.col("from_s"))).first()[0] or 0
+    reaches = [
+        ((F.col("from_s") + F.col("until_s")) / 2, max(longest, slot_secs) / 2),
+        *((metres, radius + SLACK) for metres in (metres_east("lon"), metres_north("lat"))),
+    ]
+    pair_off = partial(_pair_off, columns=rows.columns, radius=radius, slot_secs=slot_secs, longest=longest)
+    schema = f"{rows.schema.toNullable().toDDL()}, partner {dict(rows.dtypes)['member']}"
+    for grid in range(_GRIDS):
+        before, own, after = (
+            F.array(*(F.floor((at / reach + step) / _REGION_REACHES + grid / _GRIDS) for at, reach in reaches))
+            for step in (-1 - SLACK, 0, 1 + SLACK)
+        )
+        rows = rows.withColumn("region", F.xxhash64(own))
+        part = F.pmod(F.xxhash64("member", "is_seeker", F.lit(grid)), F.col("parts"))
+        dealt = {"region": F.xxhash64("region", part), "sees_all": F.col("parts").isNull() & (before == after)}
+        rows = rows.join(crowded_regions(rows), "region", "left").withColumns(dealt).drop("parts")
+        rows = materialize(map_regions(rows, pair_off, schema))
+        matched.append(rows.where("partner IS NOT NULL").selectExpr("member AS seeker", "partner AS offer"))
+        rows = rows.where("partner IS NULL").drop("partner")
+    seekers = rows.where("is_seeker").selectExpr(
+        "member AS seeker", "owner AS seeker_owner", "from_s AS at_s", "lon AS seeker_lon", "lat AS seeker_lat"
+    )
+    offers = rows.where("is_offer").selectExpr("member AS offer", "owner", "from_s", "until_s", "lon", "lat")
+    return matched, seekers, offers
+
+
+def _pair_off(
+    block: pa.Table, seekers: Members, offers: Members, columns: list[str], radius: float, slot_secs: int, longest: int
+) -> pa.Table:
+    """A maximal matching in each region: the ids of seekers with their `partner`, and the rows that are unsettled.
+
+    In each pass, a free seeker tries the next free offers around it, and the usable pairs are matched. An exact
+    search now and then spares those that no free offer can serve from trying them all.
+    """
+    offers, seeker, start, end = _offers_around(seekers, offers, radius, longest)
+    partner, reach = np.full(len(seekers), -1), np.full(len(seekers), radius)
+    is_waiting, is_free = np.ones(len(seekers), bool), np.ones(len(offers), bool)
+    seeker_luck, offer_luck = (pd.util.hash_array(side.member) | 1 for side in (seekers, offers))
+    most_tries = _TRIES_PER_SEEKER * np.bincount(seekers.region)
+    for passes in itertools.count(1):
+        free, free_before = np.flatnonzero(is_free), np.append(0, np.cumsum(is_free))
+        if passes % _PASSES_PER_SEARCH == 0:
+            waiting = np.unique(seeker[is_waiting[seeker]])
+            served, *_ = nearest_in_block(seekers[waiting], offers[free], radius, slot_secs)
+            is_waiting[np.delete(waiting, served)] = False
+        is_left = is_waiting[seeker] & (free_before[start] < free_before[end])
+        if not is_left.any():
+            break
+        seeker, first, end = seeker[is_left], free_before[start[is_left]], end[is_left]
+        region = seekers.region[seeker]
+        tries = (most_tries[region] // np.bincount(region)[region]).clip(1, passes**2)
+        last = np.minimum(first + tries, free_before[end])
+        tried, place = within_ranges(first, last)
+        start = free[last - 1] + 1
+        asks, asked, _ = usable_in_block(seekers, offers, seeker[tried], free[place], reach)
+        pairs = np.lexsort((asked, asks, seeker_luck[asks] * offer_luck[asked]))
+        while len(pairs):
+            proposals = np.sort(np.unique(asks[pairs], return_index=True)[1])
+            accepted = pairs[proposals[np.unique(asked[pairs[proposals]], return_index=True)[1]]]
+            partner[asks[accepted]] = offers.row[asked[accepted]]
+            is_waiting[asks[accepted]] = is_free[asked[accepted]] = False
+            pairs = pairs[is_waiting[asks[pairs]] & is_free[asked[pairs]]]
+
+    ids, left = block["member"], np.append(seekers.row[partner < 0], offers.row[is_free])
+    links = pa.table({"member": ids.take(seekers.row[partner >= 0]), "partner": ids.take(partner[partner >= 0])})
+    unsettled = block.select(columns).take(left[~block["sees_all"].to_numpy()[left]])
+    return pa.concat_tables([unsettled, links], promote_options="default")
+
+
+def _offers_around(
+    seekers: Members, offers: Members, radius: float, longest: int
+) -> tuple[Members, np.ndarray, np.ndarray, np.ndarray]:
+    """The offers by tile and time, and as seeker, start and end the ranges of them that cover each seeker's reach.
+
+    Each range is cut in two at a place chosen by hash, so that a crowd does not begin with the same offer.
+    """
+
+    def tile(side: Members, east: float = 0, north: float = 0) -> np.ndarray:
+        x, y = (
+            np.floor(degrees.astype(float) * metres / (2 * radius + 1) + step).astype(np.int64) % 2**20
+            for degrees, metres, step in ((side.lon, METRES_PER_LON, east), (side.lat, METRES_PER_LAT, north))
+        )
+        return side.region << 40 | x << 20 | y
+
+    tiles, in_tile = np.unique(tile(offers), return_inverse=True)
+    times, at_time = np.unique(offers.from_s, return_inverse=True)
+    keys = in_tile * len(times) + at_time
+    order = np.argsort(keys, kind="stable")
+    visits = np.concatenate([tile(seekers, *steps) for steps in itertools.product((-0.5, 0.5), repeat=2)])
+    visited = pd.Index(tiles).get_indexer(visits)
+    seeker, visited = np.tile(np.arange(len(seekers)), 4)[visited >= 0], visited[visited >= 0]
+    start, end = (
+        np.searchsorted(keys[order], visited * len(times) + np.searchsorted(times, seekers.from_s + secs)[seeker])
+        for secs in (-longest, 1)
+    )
+    cut = start + (pd.util.hash_array(seekers.member) >> 1).astype(np.int64)[seeker] % np.maximum(end - start, 1)
+    return offers[order], np.tile(seeker, 2), np.append(cut, start), np.append(end, cut)
+
+
 def _in_tiles(seekers: DataFrame, offers: DataFrame, radius: float, slot_secs: int) -> tuple[DataFrame, DataFrame]:
     """Each offer in its tile, and each seeker in the four nearest tiles, which cover its reach."""
     side = 2 * radius + 1
