@@ -1,34 +1,46 @@
 """Rides that could have shared a taxi.
 
-A crowd leaving a venue makes every ride a partner of almost every other, so its pairs must never be
-listed. Copies are first reduced to one departure per route, second and driver. Then:
+A crowd leaving a venue makes every ride a partner of almost every other, so its pairs must never be listed.
 
-* A route with many departures in an hour gets one timeline of the departures on the routes near it,
-  with an entry per second. Counts and closest partners are read off it with windows.
-* The few departures of any other route and hour are compared with those near them directly.
+* Most rides are shuffled once, by the region of their pick-up. There each is compared with the sorted times of
+  every route near it, by binary search.
+* A route with too many rides in an hour for that gets one timeline of the departures on the routes near it,
+  with an entry per second. Counts and closest partners are read off it with windows. Copies are first reduced
+  to one departure per route, second and driver.
 
-At most 625 routes are near another, so either way the work per departure has a fixed bound.
+At most 625 routes are near another, so either way the work per ride has a fixed bound.
 """
 
+import sys
+from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to, quotient, slots_covering
-from curbflow.functions.geo import ROWS, grid_column, grid_row
+from curbflow.functions.geo import COLUMNS, ROWS, grid_column, grid_row
 from curbflow.functions.times import HOUR
 from curbflow.operators.joins import salted_join
+from curbflow.operators.regions import Axis, Members, search_regions, within_ranges
 from curbflow.operators.rides import ROUTE, placed, timed
 from curbflow.operators.top import top_rows
 from curbflow.scratch import materialize
 from curbflow.sources.tables import read_rides
 
+# Executors get this module's code with the task, so they need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Partners start at most so many seconds apart, from and to cells at most so many columns and rows apart.
 SHARE_SECS, SHARE_CELLS = 600, 2
 
-FEW_DEPARTURES = 8
+# A timeline stores a copy of every departure near it, which pays only for a route with more rides in an hour.
+FEW_DEPARTURES = 10_000
 
 # Comparing so many pairs costs about as much as shuffling one row.
 _PAIRS_PER_ROW = 500
@@ -36,6 +48,12 @@ _PAIRS_PER_ROW = 500
 _TILE_CELLS = 8
 _TILES_PER_AXIS = (ROWS + SHARE_CELLS) // _TILE_CELLS + 1
 
+_REGION_SECS, _REGION_CELLS = 2 * HOUR, 32
+
+# A route is packed as four digits of this base, which leaves a margin beyond the last row and column.
+_BASE = 512
+_STEPS = range(-SHARE_CELLS, SHARE_CELLS + 1)
+
 _TIMELINE = [*ROUTE, "hour_s"]
 _DEPARTURE = [*ROUTE, "pickup_s", "licenseid"]
 
@@ -46,20 +64,41 @@ def sharing_partners(rides: DataFrame, few: int = FEW_DEPARTURES) -> DataFrame:
     Partners are rides of other drivers that left from and to nearby cells at about the same time.
     Rides without a partner have no row.
     """
-    rides = timed(placed(rides), "pickup").where("licenseid IS NOT NULL").select("msg_offset", *_DEPARTURE)
+    rides = timed(placed(rides), "pickup").where("licenseid IS NOT NULL")
+    rides = materialize(rides.select("msg_offset", *_DEPARTURE, F.monotonically_increasing_id().alias("ride")))
+    rides = rides.withColumn("hour_s", floor_to("pickup_s", HOUR))
+    busy = _busy_routes(rides, few)
+    partners = _compare_directly(rides.join(busy.withColumn("is_busy", F.lit(True)), _TIMELINE, "left"))
+    if busy.isEmpty():
+        return partners
     departures = materialize(
-        rides.groupBy(*_DEPARTURE)
+        _around(busy, rides)
+        .groupBy(*_DEPARTURE, "hour_s")
         .agg(F.count("*").alias("rides"), F.min("msg_offset").alias("first_offset"))
-        .withColumn("hour_s", floor_to("pickup_s", HOUR))
     )
-    busy = materialize(departures.groupBy(*_TIMELINE).count().where(F.col("count") > few).drop("count"))
-    partners = _compare_directly(departures.join(busy, _TIMELINE, "left_anti"), departures)
-    if not busy.isEmpty():
-        partners = partners.unionByName(_read_timelines(materialize(_timelines(busy, departures))))
+    read_off = _read_timelines(materialize(_timelines(busy, departures)))
     copies = departures.withColumnRenamed("rides", "count")
-    return salted_join(rides, partners, _DEPARTURE, sizes=copies).select(
-        "msg_offset", "partners", F.col("best.first_offset").alias("best_partner"), "best.gap_secs"
-    )
+    crowds = salted_join(rides.join(busy, _TIMELINE, "left_semi"), read_off, _DEPARTURE, sizes=copies)
+    return partners.union(crowds.select("msg_offset", "partners", "best.first_offset", "best.gap_secs"))
+
+
+def _busy_routes(rides: DataFrame, few: int) -> DataFrame:
+    """The routes and hours with more than `few` rides. Cells are far fewer, so they are counted first."""
+    for keys in (["pickup_cell", "hour_s"], _TIMELINE):
+        busy = materialize(rides.groupBy(*keys).count().where(F.col("count") > few).drop("count"))
+        rides = rides.join(busy, keys, "left_semi")
+    return busy
+
+
+def _around(homes: DataFrame, rides: DataFrame) -> DataFrame:
+    """The rides that start near where some of these routes does and end near where some does, around its hour."""
+    steps = F.lit([south * COLUMNS + east for south, east in product(_STEPS, repeat=2)])
+    hours = slots_covering(F.col("hour_s") - SHARE_SECS, F.col("hour_s") + HOUR - 1 + SHARE_SECS, HOUR)
+    homes = homes.withColumn("hour_s", F.explode(hours)).withColumn("step", F.explode(steps))
+    for cell in ROUTE:
+        near = materialize(homes.select((F.col(cell) + F.col("step")).alias(cell), "hour_s").distinct())
+        rides = rides.join(near, near.columns, "left_semi")
+    return rides
 
 
 def _with_departures_nearby(homes: DataFrame, departures: DataFrame) -> DataFrame:
@@ -88,16 +127,82 @@ def _with_departures_nearby(homes: DataFrame, departures: DataFrame) -> DataFram
     return salted_join(theirs, homes, ["bucket"], sizes).where(reduce(and_, near))
 
 
-def _compare_directly(homes: DataFrame, departures: DataFrame) -> DataFrame:
-    gap = F.abs(F.col("pickup_s") - F.col("their_pickup_s"))
-    partner = _partner(F.col("their_pickup_s"), F.col("their_first_offset"))
-    return (
-        _with_departures_nearby(homes, departures)
-        .where((gap <= SHARE_SECS) & (F.col("licenseid") != F.col("their_licenseid")))
-        .groupBy("first_offset", *_DEPARTURE)
-        .agg(F.sum("their_rides").alias("partners"), F.min(partner).alias("best"))
-        .drop("first_offset")
-    )
+def _compare_directly(rides: DataFrame) -> DataFrame:
+    """The partners, among all rides, of those whose route is not busy."""
+
+    def add_up(found: DataFrame) -> DataFrame:
+        best = F.min(F.struct("gap_secs", "best_partner")).alias("best")
+        totals = found.groupBy("ride", "msg_offset").agg(F.sum("partners").alias("partners"), best)
+        return totals.select("ride", "msg_offset", "partners", "best.*")
+
+    roles = ["is_busy IS NULL AS is_seeker", "true AS is_offer"]
+    rows = rides.selectExpr("ride", "msg_offset AS member", "licenseid AS owner", *ROUTE, "pickup_s", *roles)
+    reaches = [
+        (F.col("pickup_s"), SHARE_SECS, _REGION_SECS),
+        *((axis("pickup_cell"), SHARE_CELLS, _REGION_CELLS) for axis in (grid_column, grid_row)),
+    ]
+    axes = [Axis(at, at - reach, at + reach, side) for at, reach, side in reaches]
+    id_type = dict(rows.dtypes)["member"]
+    schema = f"ride bigint, msg_offset {id_type}, partners bigint, best_partner {id_type}, gap_secs bigint"
+    return search_regions(rows, axes, _partners_in_block, schema, add_up).drop("ride")
+
+
+def _partners_in_block(block: pa.Table, homes: Members, others: Members) -> pa.Table:
+    """On each nearby route, a ride's partners are all rides within sharing time less those of its own driver."""
+    routes, on_route = np.unique(_packed_routes(others), return_inverse=True)
+    times, at_time = np.unique(others.pickup_s, return_inverse=True)
+    since, now, until = (np.searchsorted(times, homes.pickup_s + secs) for secs in (-SHARE_SECS, 0, SHARE_SECS + 1))
+    size = len(block)
+    keys, own_keys = on_route * size + at_time, np.sort((on_route * size + others.owner) * size + at_time)
+
+    # Read forwards and backwards in time, but always from the lowest offset within a second.
+    forwards, backwards = (others[np.argsort(sign * keys, kind="stable")] for sign in (1, -1))
+    sides = [(side, _next_of_another(side.owner)) for side in (forwards, backwards)]
+    keys = np.sort(keys)
+    partners, best = np.zeros(len(homes), np.int64), np.full(len(homes), (SHARE_SECS + 1) * size)
+    for home, route in _nearby_routes(_packed_routes(homes), homes.pickup_s, routes):
+        first, end = (np.searchsorted(keys, route * size + bound[home]) for bound in (since, until))
+        in_time = np.flatnonzero(first < end)
+        home, route, first, end = home[in_time], route[in_time], first[in_time], end[in_time]
+        driver, middle = homes.owner[home], np.searchsorted(keys, route * size + now[home])
+        own = [np.searchsorted(own_keys, (route * size + driver) * size + bound[home]) for bound in (since, until)]
+        partners[home] += end - first - (own[1] - own[0])
+        stretches = [(middle, end), (len(keys) - middle, len(keys) - first)]
+        for (side, next_of_another), (start, stop) in zip(sides, stretches):
+            is_own = side.owner.take(start, mode="clip") == driver
+            closest = np.where(is_own, next_of_another.take(start, mode="clip"), start)
+            served, closest = home[closest < stop], closest[closest < stop]
+            gap = np.abs(side.pickup_s[closest] - homes.pickup_s[served])
+            best[served] = np.minimum(best[served], gap * size + side.row[closest])
+    homes, (gap, row) = homes[partners > 0], np.divmod(best[partners > 0], size)
+    found = [homes.ride, block["member"].take(homes.row), partners[partners > 0], block["member"].take(row), gap]
+    return pa.table(found, ["ride", "msg_offset", "partners", "best_partner", "gap_secs"])
+
+
+def _packed_routes(rides: Members) -> np.ndarray:
+    digits = [*np.divmod(rides.pickup_cell, COLUMNS), *np.divmod(rides.dropoff_cell, COLUMNS)]
+    return reduce(lambda packed, digit: packed * _BASE + digit, digits, rides.region)
+
+
+def _nearby_routes(own: np.ndarray, at_s: np.ndarray, routes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indices of rides and of the sorted `routes` near their `own`, in batches that hold no ride twice."""
+    order = np.lexsort((at_s, own))
+    distinct, starts, sizes = np.unique(own[order], return_index=True, return_counts=True)
+    routes = np.append(routes, np.iinfo(np.int64).max)
+    for steps in product(_STEPS, repeat=3):
+        middle = distinct + reduce(lambda packed, step: (packed + step) * _BASE, steps, 0)
+        home, route = np.arange(len(distinct)), np.searchsorted(routes, middle - SHARE_CELLS)
+        while (is_near := routes[route] <= middle[home] + SHARE_CELLS).any():
+            home, route = home[is_near], route[is_near]
+            pair, place = within_ranges(starts[home], starts[home] + sizes[home])
+            yield order[place], route[pair]
+            route += 1
+
+
+def _next_of_another(owners: np.ndarray) -> np.ndarray:
+    """For each place, the next one that has another owner, or else the end."""
+    ends = np.flatnonzero(np.diff(owners, append=-1)) + 1
+    return np.repeat(ends, np.diff(ends, prepend=0))
 
 
 def _timelines(homes: DataFrame, departures: DataFrame) -> DataFrame:
