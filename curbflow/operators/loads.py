@@ -32,13 +32,22 @@ class LoadedTable:
 
     Contributions are stored per load, and the table records how many rows each load had. A load that is new or
     has grown is read whole and replaces its contribution, and only the days that it touches are merged again.
+    If both the contributions and the merged rows come `in_time_order`, they are written without another shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, by_day: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        by_day: str,
+        merge: Callable[[DataFrame], DataFrame],
+        in_time_order: bool = False,
     ):
-        self.table, self.merge = Table(spark, path, schema, by_day), merge
-        self.contributions = Table(spark, f"{path}_by_load", f"{schema}, load_date date", "load_date", sort_by=by_day)
+        self.table, self.merge = Table(spark, path, schema, by_day, in_time_order=in_time_order), merge
+        self.contributions = Table(
+            spark, f"{path}_by_load", f"{schema}, load_date date", "load_date", by_day, in_time_order=in_time_order
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -12,23 +12,40 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.numbers import finite
 from curbflow.functions.times import is_valid_time, utc_date
+from curbflow.operators.joins import ROWS_PER_SALT
 from curbflow.operators.loads import LoadedTable, of_loads
 from curbflow.operators.rides import timed
 from curbflow.schemas import RIDE, RIDE_COLUMNS, column_ddl
 from curbflow.scratch import job_folder
 from curbflow.sinks.tables import Table
-from curbflow.sources.tables import TABLES, read_rides
+from curbflow.sources.tables import TABLES, read_rides, sortable_splits
 
 CURRENT_RIDES = f"msg_offset bigint, {column_ddl(RIDE)}, deliveries bigint, pickup_date date"
 DAILY_TOTALS = "medallion string, dropoff_date date, rides bigint, sum_total double, loads int, last_load date"
 
+_RIDE_KEY = ["pickup_date", "licenseid", "medallion", "pickuptime"]
+_KEY_BUCKETS = 4096
+
 
 def latest_deliveries(versions: DataFrame) -> DataFrame:
-    """One row per ride: the version with the highest offset, and the `deliveries` of all its versions."""
-    key = ["licenseid", "medallion", "pickuptime", "pickup_date"]
-    latest = F.max(F.struct("msg_offset", *(name for name in RIDE_COLUMNS if name not in key)))
-    merged = versions.groupBy(*key).agg(latest.alias("latest"), F.sum("deliveries").alias("deliveries"))
-    return merged.select(*key, "latest.*", "deliveries")
+    """One row per ride: the version with the highest offset, and the `deliveries` of all its versions.
+
+    Nearly every ride has a single version, so rows are shuffled as they are, into ranges of few dates that can be
+    written at once. Only where a ride may have very many are they merged before, so that no task gets them all.
+    """
+    bucket = F.pmod(F.xxhash64(*_RIDE_KEY), F.lit(_KEY_BUCKETS))
+    sizes = dict(versions.groupBy(bucket).count().collect())
+    most = 2 * sum(sizes.values()) / _KEY_BUCKETS + ROWS_PER_SALT
+    if crowded := [number for number, size in sizes.items() if size > most]:
+        merged = _merged(versions.where(bucket.isin(crowded)))
+        versions = versions.where(~bucket.isin(crowded)).select(merged.columns).union(merged)
+    return _merged(versions.repartitionByRange(*_RIDE_KEY))
+
+
+def _merged(versions: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("msg_offset", *(name for name in RIDE_COLUMNS if name not in _RIDE_KEY)))
+    merged = versions.groupBy(*_RIDE_KEY).agg(latest.alias("latest"), F.sum("deliveries").alias("deliveries"))
+    return merged.select(*_RIDE_KEY, "latest.*", "deliveries")
 
 
 def totals_per_load(deliveries: DataFrame) -> DataFrame:
@@ -60,7 +77,8 @@ def merge_ride_corrections(
     All versions of a ride share a pick-up date, so a load only has to look at the dates it brings.
     """
     folder = job_folder(spark, folder)
-    table = LoadedTable(spark, f"{folder}/current_rides", CURRENT_RIDES, "pickup_date", latest_deliveries)
+    path = f"{folder}/current_rides"
+    table = LoadedTable(spark, path, CURRENT_RIDES, "pickup_date", latest_deliveries, in_time_order=True)
     quarantine = Table(spark, f"{folder}/quarantine", f"{TABLES['taxi_rides']}, load_date date", by_day="load_date")
 
     rides = read_rides(spark, data_dir)
@@ -70,7 +88,8 @@ def merge_ride_corrections(
     quarantine.replace(deliveries.where(~(has_ids & is_valid_time("pickuptime"))))
 
     keyed = timed(deliveries.where(has_ids), "pickup")
-    table.apply(pending, keyed.withColumns({"pickup_date": utc_date("pickup_s"), "deliveries": F.lit(1)}))
+    with sortable_splits(spark):
+        table.apply(pending, keyed.withColumns({"pickup_date": utc_date("pickup_s"), "deliveries": F.lit(1)}))
     return table.read().drop("pickup_date")
 
 
