@@ -7,7 +7,8 @@ English, while a source without junk loses nothing, as it would to a cut at a fi
 
 Symbols, duplicate lines and repeated words are mostly absent, so their quartiles say little. Within the fence from
 the quartiles they have a second one, from an upper quantile of the texts inside the first. A text may pass it by
-as much as chance explains at its length: the square root of its lines or words, in events.
+as much as chance explains at its length: the square root of its lines or words, in events. A long text may also
+repeat more words, because each of its runs has more others to coincide with.
 """
 
 from collections.abc import Callable
@@ -42,7 +43,8 @@ MOST_BROADCAST_GROUPS = 100_000
 class Signal:
     """A ratio of two measures. `least_spread` keeps the fence open in a group whose texts are all alike.
 
-    A signal that counts rare events has an `event_size`: what one event adds to the numerator.
+    A signal that counts rare events has an `event_size`: what one event adds to the numerator. If an event is
+    a likeness of two parts of a text, `coincidence` is the chance that any two are alike in ordinary prose.
     """
 
     numerator: str
@@ -50,6 +52,7 @@ class Signal:
     least_spread: float
     may_be_too_low: bool = False
     event_size: int | None = None
+    coincidence: float = 0.0
 
     def value(self) -> Column:
         return F.try_divide(self.numerator, self.denominator)
@@ -57,7 +60,9 @@ class Signal:
     def is_within(self, fence: Column) -> Column:
         high = fence["high"]
         if self.event_size:
-            high = F.least(high, fence["usual"] + F.try_divide(F.lit(self.event_size), F.sqrt(self.denominator)))
+            by_chance = F.try_divide(F.lit(self.event_size), F.sqrt(self.denominator))
+            by_coincidence = self.event_size * self.coincidence * F.col(self.denominator)
+            high = F.least(high, fence["usual"] + by_chance + by_coincidence)
         return self.value().between(fence["low"], high)
 
 
@@ -67,7 +72,7 @@ SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.4, may_be_too_low=True),
     "symbols": Signal("n_symbols", "n_words", 0.015, event_size=1),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.09, event_size=1),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.075, event_size=_RUN_WORDS),
+    "repeated_words": Signal("n_repeat_words", "n_words", 0.075, event_size=_RUN_WORDS, coincidence=1e-5),
 }
 
 _LOW_HALF = 2**32 - 1

@@ -65,6 +65,14 @@ def test_duplicate_lines_are_judged_by_how_many_the_source_usually_has(spark):
     assert [(row.doc_id, row.source) for row in dropped] == [(19, "news")]
 
 
+def test_a_long_text_may_repeat_words_by_coincidence_but_a_short_one_may_not(spark):
+    prose = Prose()
+    refrain = prose.text(35)
+    texts = [prose.text(20_000), f"{refrain} {prose.text(130)} {refrain}", *(prose.text(200) for _ in range(60))]
+    dropped = quality.judge_quality(documents(spark, texts)).where("NOT kept").select("doc_id", "outliers")
+    assert dropped.collect() == [(1, ["repeated_words"])]
+
+
 def test_tables_without_a_passable_text(spark):
     assert quality.judge_quality(documents(spark, [])).collect() == []
     judged = quality.judge_quality(documents(spark, [None, None], [1, 1])).select("doc_id", "base_failed", "kept")
