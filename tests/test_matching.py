@@ -7,7 +7,8 @@ from tests.test_nearest import dense_scene
 from tests.test_operators import OFFERS, SEEKERS, assert_maximal_matching, crowded_scene, possible_pairs
 
 
-def test_a_crowd_is_matched_without_shuffling_its_pairs(spark):
+def test_a_crowd_is_matched_without_shuffling_its_pairs(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffled_bytes(spark, lambda: match_nearby(*dense_scene(spark, 4000), 400, 600)) < 4000 * 150
 
 

@@ -23,7 +23,8 @@ def dense_scene(spark, size: int):
     )
 
 
-def test_dense_offers_are_not_shuffled_again_for_each_finer_tile(spark):
+def test_dense_offers_are_not_shuffled_again_for_each_finer_tile(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffled_bytes(spark, lambda: nearest_offers(*dense_scene(spark, 4000), 500, 600)) < 4000 * 200
 
 
