@@ -1,5 +1,7 @@
 """Repeated runs in a stream of tokens, found with a suffix array."""
 
+from functools import reduce
+
 import numpy as np
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -28,17 +30,16 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> np.nda
     Suffixes that begin with the same run are neighbours in the array, and a longer repeat is a chain of such runs.
     Each page must end with a token that occurs nowhere else.
     """
-    run, _, n_pages = distinct_runs(tokens, pages, min_run)
-    return most_around(n_pages[run], min_run)
-
-
-def distinct_runs(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of the run that begins at each token, and per run one of its starts and its distinct pages."""
     order, is_new = sort_suffixes(tokens, min_run)
     run = np.empty(len(tokens), np.int64)
     run[order] = np.cumsum(is_new) - 1
+    return most_around(distinct_pages(run, pages)[run], min_run)
+
+
+def distinct_pages(run: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """Given the number of the run and of the page for each occurrence, the distinct pages of every run."""
     sightings = np.sort(run << 32 | pages)
-    return run, order[is_new], np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] >> 32)
+    return np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] >> 32)
 
 
 def most_around(from_here: np.ndarray, min_run: int) -> np.ndarray:
@@ -57,3 +58,18 @@ def run_hashes(token_hashes: np.ndarray, min_run: int) -> np.ndarray:
         hashes *= _MIXER
         hashes ^= hashes >> 32
     return hashes
+
+
+def anchor_length(min_run: int) -> int:
+    """Every run holds an anchor of this length: the one from its least token towards its farther end."""
+    return min_run // 2 + 1
+
+
+def begins_anchor(token_hashes: np.ndarray, length: int) -> np.ndarray:
+    """Whether an anchor begins at each token: a phrase of `length` tokens that has its least one at either end.
+
+    That depends on the phrase alone, so streams that share a run share all the anchors in it.
+    """
+    padded = np.pad(token_hashes, (0, length))
+    phrase = [padded[step : step + len(token_hashes)] for step in range(length)]
+    return np.minimum(phrase[0], phrase[-1]) == reduce(np.minimum, phrase)

@@ -12,8 +12,9 @@ from curbflow.llm import queries
 from curbflow.llm.corpus import read_corpus
 from curbflow.llm.html_blocks import text_blocks
 from curbflow.llm.html_extraction import Settings, extract_main_text
-from curbflow.llm.suffix_array import pages_sharing, sort_suffixes
+from curbflow.llm.suffix_array import anchor_length, begins_anchor, pages_sharing, sort_suffixes
 from tests.llm.texts import Prose, with_clashing_columns
+from tests.shuffles import shuffled_bytes
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -72,6 +73,15 @@ def test_shared_runs_equal_a_comparison_of_all_substrings(pages, min_run):
     assert [runs[at] for at in sort_suffixes(np.array(tokens, int), min_run)[0]] == sorted(runs)
 
 
+@given(st.lists(st.integers(0, 5), max_size=40), st.integers(1, 12))
+def test_every_run_holds_an_anchor_whatever_stands_around_it(tokens, min_run):
+    tokens, length = np.array(tokens, np.uint64), anchor_length(min_run)
+    in_stream, n_places = begins_anchor(tokens, length).tolist(), min_run - length + 1
+    for at in range(len(tokens) - min_run + 1):
+        alone = begins_anchor(tokens[at : at + min_run], length)[:n_places].tolist()
+        assert any(alone) and alone == in_stream[at : at + n_places]
+
+
 @pytest.mark.parametrize(
     "page, texts",
     [
@@ -119,6 +129,27 @@ def test_runs_within_blocks_that_differ_are_found_across_the_shards_of_a_host(sp
     assert extracted(spark, pages) == texts
 
 
+def test_every_run_of_the_least_length_is_found_across_the_shards_of_a_host(spark):
+    """Eight of ten words are just the share that makes a template, so one missed run would leave all adverts in."""
+    prose, pages, texts = Prose(), [], []
+    for length in (7, 8):
+        for number in range(120):
+            run = " ".join(f"offer{number % 60}-{place}" for place in range(length))
+            first, advert, second = prose.text(40), f"from{number} {run} to{number}", prose.text(50)
+            pages.append((f"https://{length}.example/{number}", f"<div><p>{first}<h5>{advert}</h5><p>{second}</div>"))
+            texts.append("\n".join([first, second] if length == 8 else [first, advert, second]))
+    assert extracted(spark, pages, shard_bytes=1500) == texts
+
+
+def test_dividing_a_host_adds_little_to_the_shuffle_of_its_text(spark):
+    prose = Prose()
+    rows = [(number, f"https://example.org/{number}", f"<p>{prose.text(2000)}") for number in range(100)]
+    pages = spark.createDataFrame(rows, PAGES)
+    whole = shuffled_bytes(spark, lambda: extract_main_text(pages))
+    divided = shuffled_bytes(spark, lambda: extract_main_text(pages, Settings(shard_pages=10)))
+    assert divided < 1.5 * whole
+
+
 def test_many_copies_of_one_page_do_not_hide_the_template_of_the_others(spark):
     pages, texts = site("<div><h1>{title}</h1><p>{notice}<h5>{advert}</h5>{body}</div>", 12)
     assert extracted(spark, pages + pages[:1] * 400, shard_pages=10) == texts + texts[:1] * 400
