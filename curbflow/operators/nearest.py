nearest_vacant_taxi: stop rereading rides for what is already known

Symptom: nearest_vacant_taxi read about eleven rows for every ride in its input.
Evidence: On 2 million rides, four full passes over the stored rides only counted them, looked for busy taxis, summarised those taxis, and joined the pick-ups back to their results.
Fix: Each step now hands on what it has seen. The pass that numbers the taxis also counts their rides, so only busy taxis are read again. The search returns unserved pick-ups itself and does not store and reread its short list of crowded regions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1208 s, shuffle 3.10 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.53 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 13193 -> 9157 s, shuffle 23.58 -> 22.92 GB, spill 0.00 -> 0.00 GB, read 26.57 -> 16.32 GB, longest task 106 -> 79 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 1515 -> 1248 s, shuffle 3.03 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.52 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,8 +13,9 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to, slots_covering
@@ -35,27 +36,44 @@ _PAIRS_AT_ONCE = 2**20
 
 
 def nearest_offers(
-    seekers: DataFrame, offers: DataFrame, radius: float, slot_secs: int, sparse: int = SPARSE_TILE_OFFERS
+    seekers: DataFrame,
+    offers: DataFrame,
+    radius: float,
+    slot_secs: int,
+    sparse: int = SPARSE_TILE_OFFERS,
+    keep_unserved: bool = False,
 ) -> DataFrame:
     """For each seeker, the nearest offer of another owner that is open at its time and within `radius`.
 
     Offers are open for about `slot_secs`. Returns `seeker`, `metres`, `offer` and `from_s` for the
-    seekers that have one; ties go to the lowest offer.
+    seekers that have one; ties go to the lowest offer. With `keep_unserved`, every row of `seekers` that lacks
+    no value comes back, with its `at_s` and with nulls if it has no offer, which saves joining them again.
     """
 
     def search(block: pa.Table, seekers: Members, offers: Members) -> pa.Table:
         served, chosen, metres = nearest_in_block(seekers, offers, radius, slot_secs, sparse)
-        seeker, offer = (block["member"].take(rows) for rows in (seekers.row[served], offers.row[chosen]))
-        return pa.table({"seeker": seeker, "metres": metres, "offer": offer, "from_s": offers.from_s[chosen]})
+        seeker, offer = (block["member"].take(rows) for rows in (seekers.row, offers.row[chosen]))
+        found = pa.table({"metres": metres, "offer": offer, "from_s": offers.from_s[chosen]})
+        per_seeker = found.take(pc.index_in(np.arange(len(seekers)), pa.array(served)))
+        return per_seeker.append_column("seeker", seeker).append_column("at_s", pa.array(seekers.from_s))
+
+    def merge(found: DataFrame, seekers: DataFrame) -> DataFrame:
+        """However many results a seeker has, just one row carries its `at_s`."""
+        own = seekers.selectExpr("member AS seeker", "from_s AS at_s")
+        return found.where("offer IS NOT NULL").drop("at_s").unionByName(own, allowMissingColumns=True)
 
     rows = as_members(seekers, materialize(offers))
     axes = [Axis(F.col("from_s"), F.col("from_s"), F.col("until_s"), _REGION_SLOTS * slot_secs)]
     for metres in (metres_east("lon"), metres_north("lat")):
         axes.append(Axis(metres, metres - radius - SLACK, metres + radius + SLACK, _REGION_RADII * radius + 1))
     id_type = dict(rows.dtypes)["member"]
-    found = search_regions(rows, axes, search, f"seeker {id_type}, metres double, offer {id_type}, from_s bigint")
-    nearest = F.min(F.struct("metres", "offer", "from_s")).alias("nearest")
-    return found.groupBy("seeker").agg(nearest).select("seeker", "nearest.*")
+    schema = f"metres double, offer {id_type}, from_s bigint, seeker {id_type}, at_s bigint"
+    found, is_served = search_regions(rows, axes, search, schema, merge), F.col("offer").isNotNull()
+    nearest = F.min(F.when(is_served, F.struct("metres", "offer", "from_s")))
+    if keep_unserved:
+        found = found.withColumn("nearest", nearest.over(Window.partitionBy("seeker")))
+        return found.where("at_s IS NOT NULL").select("seeker", "at_s", "nearest.*")
+    return found.where(is_served).groupBy("seeker").agg(nearest.alias("nearest")).select("seeker", "nearest.*")
 
 
 def as_members(seekers: DataFrame, offers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import ColumnOrName, once
@@ -109,7 +109,8 @@ class OrderedGroups:
     the order with a unique column, or name columns of any type as `tie_break`.
 
     Making this object counts and samples `rows`, which should therefore be stored or cached. Give any
-    row-by-row steps as `prepare`, and they are run on the sample alone.
+    row-by-row steps as `prepare`, and they are run on the sample alone. Pass `sizes`, the keys with about
+    their `count` in `rows`, if it is already known: nothing is counted then, and only large groups are sampled.
     """
 
     def __init__(
@@ -119,12 +120,14 @@ class OrderedGroups:
         order: Sequence[str],
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         tie_break: Sequence[str] = (),
+        sizes: DataFrame | None = None,
     ):
         self.rows, self.keys, self.order = prepare(rows), list(keys), [*order, *tie_break]
         group = F.xxhash64(*keys) if keys else F.lit(0)
-        positions = prepare(_sample(rows)).select(group.alias("_group"), *order)
+        total, may_be_large = (rows.count(), F.lit(True)) if sizes is None else _large_groups(sizes, keys)
+        positions = prepare(_sample(rows.where(may_be_large), total)).select(group.alias("_group"), *order)
         self.cuts = _choose_cuts(positions.collect())
-        self._is_cut = group.isin(sorted({cut["_group"] for cut in self.cuts}))
+        self._is_cut = may_be_large & group.isin(sorted({cut["_group"] for cut in self.cuts}))
         self._position = F.struct(group.alias("_group"), *order)
         # One JSON literal, which Spark folds into an array, is far quicker to build than one per value.
         cuts_json = json.dumps([cut.asDict() for cut in self.cuts])
@@ -173,10 +176,25 @@ class OrderedGroups:
         )
 
 
-def _sample(rows: DataFrame) -> DataFrame:
+def _stretches(rows: DataFrame) -> int:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(STRETCHES_PER_TASK * tasks, MOST_CUTS) * SAMPLES_PER_STRETCH
-    return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    return min(STRETCHES_PER_TASK * tasks, MOST_CUTS)
+
+
+def _large_groups(sizes: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """The number of all rows, and a filter that reaches a Parquet scan and keeps every group longer than a stretch."""
+    stretches, seen = _stretches(sizes), Observation()
+    largest = sizes.observe(seen, F.sum("count").alias("total")).orderBy(F.desc("count")).take(stretches)
+    total, may_be_large = seen.get["total"] if largest else 0, F.lit(True)
+    for key in keys:
+        values = [group[key] for group in largest if group["count"] * stretches > total]
+        may_be_large &= F.col(key).isin(values) | (F.col(key).isNull() & F.lit(None in values))
+    return total, may_be_large
+
+
+def _sample(rows: DataFrame, total: int) -> DataFrame:
+    wanted = _stretches(rows) * SAMPLES_PER_STRETCH
+    return rows.sample(fraction=min(1.0, wanted / max(total, 1)), seed=0)
 
 
 def _choose_cuts(sampled_positions: list[Row]) -> list[Row]:

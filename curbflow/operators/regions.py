@@ -62,12 +62,13 @@ def search_regions(
     axes: Sequence[Axis],
     search: Search,
     schema: str,
-    merge: Callable[[DataFrame], DataFrame] = lambda found: found,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] = lambda found, _: found,
 ) -> DataFrame:
     """Let `search` see each seeker in one region with each offer that can serve it, exactly once.
 
     A crowded region is cut into smaller ones. If one is crowded still, both its sides are dealt into parts that
-    meet two at a time. Only there does a seeker get several results, which `merge` combines.
+    meet two at a time. Only there does a seeker get several results, which `merge` combines. It is given
+    these results, and the rows of those seekers.
     """
     rows, found = rows.withColumn("region", F.lit(0)), []
     for divisor in _DIVISORS:
@@ -78,14 +79,16 @@ def search_regions(
             break
         rows = materialize(rows.join(crowded, "region", "left_semi"))
     else:
-        found.append(merge(map_regions(_in_parts(rows.join(crowded, "region")), search, schema)))
+        by_part = map_regions(_in_parts(rows.join(crowded, "region")), search, schema)
+        found.append(merge(by_part, rows.where("is_seeker")))
     return reduce(DataFrame.unionByName, found)
 
 
 def crowded_regions(rows: DataFrame) -> DataFrame:
     """The few regions that are too large for a task, with the number of `parts` that would fit."""
     sizes = rows.groupBy("region").agg(F.ceil(F.count("*") / REGION_ROWS).alias("parts"))
-    return F.broadcast(materialize(sizes.where("parts > 1")))
+    # Usually there are none, and Spark leaves out a join with an empty local table.
+    return F.broadcast(rows.sparkSession.createDataFrame(sizes.where("parts > 1").toArrow()))
 
 
 def map_regions(rows: DataFrame, search: Search, schema: str) -> DataFrame:

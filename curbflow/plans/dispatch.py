@@ -22,7 +22,7 @@ LEAST_TURN_SECS, MOST_TURN_SECS, TURN_METRES = 60, 900, 400
 def nearest_vacancies(rides: DataFrame) -> DataFrame:
     """Each pick-up in the city, with the nearest drop-off of another taxi that was still free, or nulls."""
     # A taxi's number is far shorter to shuffle than its medallion. Stored, so that every task sees the same one.
-    taxis = materialize(rides.select("medallion").distinct().withColumn("taxi", F.monotonically_increasing_id()))
+    taxis = materialize(rides.groupBy("medallion").count().withColumn("taxi", F.monotonically_increasing_id()))
     used = timed(rides).join(taxis, "medallion")
     used = materialize(used.select("msg_offset", "taxi", "pickup_s", "dropoff_s", *PICKUP_POINT, *DROPOFF_POINT))
     pickups = used.where(in_box(*PICKUP_POINT)).selectExpr(
@@ -32,13 +32,15 @@ def nearest_vacancies(rides: DataFrame) -> DataFrame:
         "pickuplon AS seeker_lon",
         "pickuplat AS seeker_lat",
     )
-    nearest = nearest_offers(pickups, _vacancies(used), VACANT_METRES, VACANT_SECS)
-    return pickups.join(nearest, "seeker", "left").selectExpr(
+    nearest = nearest_offers(pickups, _vacancies(used, taxis), VACANT_METRES, VACANT_SECS, keep_unserved=True)
+    # The search leaves out pick-ups without an offset. Where there are none, only Parquet's statistics are read.
+    unnumbered = pickups.where("seeker IS NULL").select("seeker")
+    return nearest.unionByName(unnumbered, allowMissingColumns=True).selectExpr(
         "seeker AS msg_offset", "offer AS vacant_offset", "metres", "at_s - from_s AS free_secs"
     )
 
 
-def _vacancies(rides: DataFrame) -> DataFrame:
+def _vacancies(rides: DataFrame, taxis: DataFrame) -> DataFrame:
     """Each drop-off in the city as an offer, which ends early if its taxi starts another ride.
 
     Timelines are read backwards, and drop-offs first within a second, so that the last pick-up seen
@@ -50,9 +52,10 @@ def _vacancies(rides: DataFrame) -> DataFrame:
         "msg_offset",
         "stack(2, -dropoff_s, 0, dropofflon, dropofflat, -pickup_s, 1, NULL, NULL) AS (back_s, is_pickup, lon, lat)",
     ).where(is_pickup | in_box("lon", "lat"))
+    sizes = taxis.where("medallion IS NOT NULL").selectExpr("taxi", "2 * count AS count")
     freed_s, hired_s = -F.col("back_s"), -F.col("next_back_s")
     return (
-        OrderedGroups(events, ["taxi"], ["back_s", "is_pickup", "msg_offset"])
+        OrderedGroups(events, ["taxi"], ["back_s", "is_pickup", "msg_offset"], sizes=sizes)
         .annotate(next_back_s=max_before(F.when(is_pickup, F.col("back_s"))))
         .where(~is_pickup)
         .withColumns({"from_s": freed_s, "until_s": F.least(freed_s + VACANT_SECS, hired_s - 1)})

@@ -130,7 +130,7 @@ def _with_departures_nearby(homes: DataFrame, departures: DataFrame) -> DataFram
 def _compare_directly(rides: DataFrame) -> DataFrame:
     """The partners, among all rides, of those whose route is not busy."""
 
-    def add_up(found: DataFrame) -> DataFrame:
+    def add_up(found: DataFrame, _: DataFrame) -> DataFrame:
         best = F.min(F.struct("gap_secs", "best_partner")).alias("best")
         totals = found.groupBy("ride", "msg_offset").agg(F.sum("partners").alias("partners"), best)
         return totals.select("ride", "msg_offset", "partners", "best.*")

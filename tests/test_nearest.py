@@ -1,7 +1,16 @@
 """The search for the nearest offer where offers are dense."""
 
+from collections import Counter
+
+import pytest
+
+from curbflow.definitions import plain_sql
 from curbflow.operators import regions
 from curbflow.operators.nearest import nearest_offers
+from curbflow.plans.dispatch import nearest_vacant_taxi
+from tests import samples
+from tests.comparing import assert_same_rows, run_plain_sql
+from tests.reads import reads_per_stage
 from tests.shuffles import shuffled_bytes
 from tests.test_operators import OFFERS, SEEKERS, crowded_scene, possible_pairs
 
@@ -34,3 +43,39 @@ def test_regions_too_large_for_a_task_lose_no_offer(spark, monkeypatch):
     expected = {pair[0]: pair for pair in sorted(possible_pairs(seekers, offers, 400), reverse=True)}
     frames = spark.createDataFrame(seekers, SEEKERS), spark.createDataFrame(offers, OFFERS)
     assert sorted(map(tuple, nearest_offers(*frames, 400, 100).collect())) == sorted(expected.values())
+
+
+def test_rides_are_not_read_again_to_count_them_or_to_add_the_unserved(spark, tmp_path):
+    rides = [samples.ride(n, 10 * n, medallion=f"taxi-{n % 100}") for n in range(3000)]
+    data_dir = samples.write_tables(tmp_path, taxi_rides=rides)
+    reads = reads_per_stage(spark, lambda: nearest_vacant_taxi(spark, data_dir).toArrow())
+    assert len(rides) < sum(reads) < 7.5 * len(rides)
+
+
+def test_every_pickup_of_a_crowded_region_comes_back_once(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_ROWS", 40)
+    expected = run_plain_sql(plain_sql(nearest_vacant_taxi), odd_data)
+    assert_same_rows(nearest_vacant_taxi(spark, odd_data).toArrow(), expected)
+
+
+@pytest.mark.parametrize("region_rows", [regions.REGION_ROWS, 2])
+def test_pickups_with_missing_or_repeated_ids_keep_their_rows(spark, tmp_path, monkeypatch, region_rows):
+    monkeypatch.setattr(regions, "REGION_ROWS", region_rows)
+    at_dropoff = {"pickuplon": -73.97, "pickuplat": 40.76}
+    rides = [
+        samples.ride(1),
+        *[samples.ride(2, 610, medallion="resent", **at_dropoff)] * 2,
+        samples.ride(3, 620, medallion="near", **at_dropoff),
+        samples.ride(3, 630, medallion="far"),
+        samples.ride(4, 640, medallion=None, **at_dropoff),
+        samples.ride(5, 650, medallion="untimed", dropofftime=None, **at_dropoff),
+        *[samples.ride(None, 660, medallion="unnumbered", **at_dropoff)] * 2,
+    ]
+    result = nearest_vacant_taxi(spark, samples.write_tables(tmp_path, taxi_rides=rides))
+    assert Counter(map(tuple, result.collect())) == {
+        (1, None, None, None): 1,
+        (2, 1, 0.0, 10): 2,
+        (3, 1, 0.0, 20): 1,
+        (3, 1, 0.0, 30): 1,
+        (None, None, None, None): 2,
+    }

@@ -19,6 +19,7 @@ from curbflow.operators.quantiles import percentile, rank_values
 from curbflow.operators.ranges import MOST_RANGES, Ranges
 from curbflow.operators.spells import merge_spells
 from tests.comparing import assert_same_rows
+from tests.reads import reads_per_stage
 
 SEEKERS = "seeker bigint, seeker_owner int, at_s bigint, seeker_lon float, seeker_lat float"
 OFFERS = "offer bigint, owner int, from_s bigint, until_s bigint, lon float, lat float"
@@ -59,6 +60,22 @@ def test_ordered_groups_spread_a_hot_key_over_the_tasks(spark, settings):
     assert max(row.rows for row in per_task.collect()) < 30000 / 10
 
 
+def test_ordered_groups_of_known_sizes_read_only_the_large_ones_again(spark, tmp_path):
+    is_large = F.expr("key IS NULL OR key = 'hot'")
+    skewed_rows(spark).withColumn("is_large", is_large).write.parquet(f"{tmp_path}/rows", partitionBy="is_large")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    sizes, results = spark.createDataFrame(rows.groupBy("key").count().toArrow()), []
+
+    def annotate(**known) -> None:
+        groups = OrderedGroups(rows, ["key"], ["t", "id"], **known)
+        assert len({cut["_group"] for cut in groups.cuts}) == 2 and len(groups.cuts) > 15
+        results.append(groups.annotate(a=sum_before("v"), b=following("v")).toArrow())
+
+    assert sorted(reads_per_stage(spark, lambda: annotate(sizes=sizes))) == [20000, 20000, 30000]
+    annotate()
+    assert_same_rows(*results)
+
+
 def test_ordered_groups_stay_quick_with_as_many_cuts_as_a_large_cluster_needs(spark, monkeypatch):
     monkeypatch.setattr(ordered, "STRETCHES_PER_TASK", ordered.MOST_CUTS)
     monkeypatch.setattr(ordered, "SAMPLES_PER_STRETCH", 1)
