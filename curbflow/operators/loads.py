merge_ride_corrections: find touched days and busy rides in one pass

Symptom: merge_ride_corrections read back the deliveries it had just stored four times.
Evidence: On 2 million rides, two of those scans each read 1,976,056 rows for bookkeeping alone: one listed the days that each load touches, the other looked for rides with very many deliveries.
Fix: One aggregation with grouping sets now answers both questions for the new loads and hands its counts to the merge. Only rows from earlier loads are still counted separately.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 887 s, shuffle 2.54 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.66 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 185 -> 109 MB; at 6 GB of input CPU 3891 -> 2576 s, shuffle 15.25 -> 16.02 GB, spill 0.00 -> 0.00 GB, read 24.46 -> 24.71 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 218 -> 109 MB; with hot keys, at 1 GB of input CPU 976 -> 505 s, shuffle 2.41 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.66 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 185 -> 109 MB.

@@ -1,8 +1,9 @@
 """Keeping a table current from daily loads. A load is all that arrived on one UTC date."""
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from datetime import date
-from itertools import groupby
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ class LoadedTable:
     Contributions are stored per load, and the table records how many rows each load had. A load that is new or
     has grown is read whole and replaces its contribution, and only the days that it touches are merged again.
     If both the contributions and the merged rows come `in_time_order`, they are written without another shuffle.
+    Given a `bucket`, an expression with a bounded number of values, `merge` also gets the number of its rows in each.
     """
 
     def __init__(
@@ -41,9 +43,11 @@ class LoadedTable:
         path: str,
         schema: str,
         by_day: str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[..., DataFrame],
         in_time_order: bool = False,
+        bucket: Column | None = None,
     ):
+        self.bucket = bucket
         self.table, self.merge = Table(spark, path, schema, by_day, in_time_order=in_time_order), merge
         self.contributions = Table(
             spark, f"{path}_by_load", f"{schema}, load_date date", "load_date", by_day, in_time_order=in_time_order
@@ -77,14 +81,31 @@ class LoadedTable:
             return
         by_day = self.table.by_day
         self.contributions.replace(contributions, days=pending)
-        days_of = dict(self.contributions.read(pending).groupBy("load_date").agg(F.collect_set(by_day)).collect())
+        days_of, sizes = self._days_and_sizes(self.contributions.read(pending))
         touched = {str(day) for days in days_of.values() for day in days}
         record = self._record() | {
             str(load): {"rows": rows, "days": sorted(map(str, days_of.get(load, [])))} for load, rows in pending.items()
         }
         involved = [date.fromisoformat(day) for day, load in record.items() if touched.intersection(load["days"])]
         parts = self.contributions.read(involved).where(F.col(by_day).isin([*map(date.fromisoformat, touched)]))
-        self.table.replace(self.merge(parts), loads=record)
+        if self.bucket is None:
+            merged = self.merge(parts)
+        else:
+            earlier = parts.where(F.col("load_date").isin([load for load in involved if load not in pending]))
+            merged = self.merge(parts, sizes + bucket_sizes(earlier, self.bucket))
+        self.table.replace(merged, loads=record)
+
+    def _days_and_sizes(self, contributions: DataFrame) -> tuple[dict[date, list[date]], Counter]:
+        """From one pass, the days that each load touches and the number of rows in each bucket."""
+        groupings = [["load_date", self.table.by_day], ["_bucket"]]
+        rows = contributions.withColumn("_bucket", F.lit(0) if self.bucket is None else self.bucket)
+        days_of, sizes = defaultdict(list), Counter()
+        for load, day, bucket, size in rows.groupingSets(groupings, *chain(*groupings)).count().collect():
+            if load is None:
+                sizes[bucket] = size
+            elif day is not None:
+                days_of[load].append(day)
+        return days_of, sizes
 
     def _record(self) -> dict[str, dict]:
         return self.table.notes().get("loads", {})
@@ -95,5 +116,10 @@ def of_loads(deliveries: DataFrame, loads: Collection[date]) -> DataFrame:
     return deliveries.where(arrived_on(loads)).withColumn("load_date", arrival_date())
 
 
+def bucket_sizes(rows: DataFrame, bucket: Column) -> Counter:
+    """The number of rows for each value of `bucket`."""
+    return Counter(dict(rows.groupBy(bucket).count().collect()))
+
+
 def _sizes(deliveries: DataFrame) -> dict[date, int]:
     return dict(deliveries.groupBy(arrival_date()).count().collect())

@@ -4,16 +4,16 @@ Given the same `folder`, each job carries on where it stopped: loads already app
 they have grown since, and the order in which loads come makes no difference.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.numbers import finite
 from curbflow.functions.times import is_valid_time, utc_date
 from curbflow.operators.joins import ROWS_PER_SALT
-from curbflow.operators.loads import LoadedTable, of_loads
+from curbflow.operators.loads import LoadedTable, bucket_sizes, of_loads
 from curbflow.operators.rides import timed
 from curbflow.schemas import RIDE, RIDE_COLUMNS, column_ddl
 from curbflow.scratch import job_folder
@@ -27,14 +27,15 @@ _RIDE_KEY = ["pickup_date", "licenseid", "medallion", "pickuptime"]
 _KEY_BUCKETS = 4096
 
 
-def latest_deliveries(versions: DataFrame) -> DataFrame:
+def latest_deliveries(versions: DataFrame, sizes: Mapping[int, int] | None = None) -> DataFrame:
     """One row per ride: the version with the highest offset, and the `deliveries` of all its versions.
 
     Nearly every ride has a single version, so rows are shuffled as they are, into ranges of few dates that can be
     written at once. Only where a ride may have very many are they merged before, so that no task gets them all.
+    Pass `sizes`, the number of versions in each bucket of keys, if it is already known.
     """
-    bucket = F.pmod(F.xxhash64(*_RIDE_KEY), F.lit(_KEY_BUCKETS))
-    sizes = dict(versions.groupBy(bucket).count().collect())
+    bucket = _key_bucket()
+    sizes = bucket_sizes(versions, bucket) if sizes is None else sizes
     most = 2 * sum(sizes.values()) / _KEY_BUCKETS + ROWS_PER_SALT
     if crowded := [number for number, size in sizes.items() if size > most]:
         merged = _merged(versions.where(bucket.isin(crowded)))
@@ -42,6 +43,10 @@ def latest_deliveries(versions: DataFrame) -> DataFrame:
     return _merged(versions.repartitionByRange(*_RIDE_KEY))
 
 
+def _key_bucket() -> Column:
+    return F.pmod(F.xxhash64(*_RIDE_KEY), F.lit(_KEY_BUCKETS))
+
+
 def _merged(versions: DataFrame) -> DataFrame:
     latest = F.max(F.struct("msg_offset", *(name for name in RIDE_COLUMNS if name not in _RIDE_KEY)))
     merged = versions.groupBy(*_RIDE_KEY).agg(latest.alias("latest"), F.sum("deliveries").alias("deliveries"))
@@ -78,7 +83,9 @@ def merge_ride_corrections(
     """
     folder = job_folder(spark, folder)
     path = f"{folder}/current_rides"
-    table = LoadedTable(spark, path, CURRENT_RIDES, "pickup_date", latest_deliveries, in_time_order=True)
+    table = LoadedTable(
+        spark, path, CURRENT_RIDES, "pickup_date", latest_deliveries, in_time_order=True, bucket=_key_bucket()
+    )
     quarantine = Table(spark, f"{folder}/quarantine", f"{TABLES['taxi_rides']}, load_date date", by_day="load_date")
 
     rides = read_rides(spark, data_dir)

@@ -1,10 +1,16 @@
 """What merging corrections costs."""
 
+from datetime import date, datetime
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
 from curbflow.plans import daily_loads
+from curbflow.sinks.tables import Table
 from curbflow.sources.tables import read_rides
 from tests import samples
+from tests.reads import reads_per_stage
 from tests.shuffles import shuffled_bytes
 
 
@@ -22,3 +28,42 @@ def test_a_ride_with_very_many_deliveries_is_merged_before_the_shuffle(spark, tm
     versions = spark.range(30_000).crossJoin(F.broadcast(ride)).withColumns(resent)
     assert shuffled_bytes(spark, lambda: daily_loads.latest_deliveries(versions)) < 30_000
     assert daily_loads.latest_deliveries(versions).select("msg_offset", "deliveries").collect() == [(29_999, 30_000)]
+
+
+def test_one_pass_finds_both_the_days_and_the_crowded_rides_of_new_loads(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, taxi_rides=[samples.ride(n, 60 * n) for n in range(5000)])
+    reads = reads_per_stage(spark, lambda: daily_loads.merge_ride_corrections(spark, data_dir))
+    assert 5000 < sum(reads) <= 6 * 5000
+
+
+def test_very_many_deliveries_of_a_ride_are_noticed_in_a_new_load_and_in_an_earlier_one(spark, tmp_path):
+    rides = [*map(samples.ride, range(30_000)), samples.ride(30_000, arrived_at=datetime(2024, 3, 20))]
+    data_dir = samples.write_tables(tmp_path, taxi_rides=rides)
+    for load, so_far in ((date(2024, 3, 9), 30_000), (date(2024, 3, 20), 30_001)):
+        merge = partial(daily_loads.merge_ride_corrections, spark, data_dir, str(tmp_path / "job"), [load])
+        assert shuffled_bytes(spark, merge) < 30_000
+        assert merge().select("msg_offset", "deliveries").collect() == [(so_far - 1, so_far)]
+
+
+def test_repeated_and_missing_offsets_and_unlikely_dates_are_merged(spark, tmp_path):
+    rides = [
+        *[samples.ride(1)] * 2,
+        samples.ride(None),
+        samples.ride(2, pickuptime="1500-01-01 12:00:00"),
+        samples.ride(3, pickuptime="9999-12-31 23:59:59"),
+        samples.ride(4, licenseid=None),
+    ]
+    merged = daily_loads.merge_ride_corrections(spark, samples.write_tables(tmp_path, taxi_rides=rides))
+    assert sorted(merged.select("msg_offset", "deliveries").collect()) == [(1, 3), (2, 1), (3, 1)]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(daily_loads.merge_ride_corrections, "current_rides"), (daily_loads.refresh_daily_taxi_totals, "daily_totals")],
+)
+def test_a_load_without_a_usable_ride_is_recorded_and_touches_no_day(spark, tmp_path, job, table):
+    data_dir = samples.write_tables(tmp_path, taxi_rides=[samples.ride(1, medallion=None, dropofftime="soon")])
+    assert job(spark, data_dir, str(tmp_path)).isEmpty()
+    assert Table(spark, str(tmp_path / table), "medallion string").notes() == {
+        "loads": {"2024-03-09": {"rows": 1, "days": []}}
+    }
