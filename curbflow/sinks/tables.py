@@ -114,9 +114,11 @@ class Table:
         """The rows of one of the latest writes."""
         return self._scan(self._manifest.read()["labels"][label])
 
-    def append(self, rows: DataFrame, label: str, **notes) -> None:
+    def append(self, rows: DataFrame, label: str, late_notes: Callable[[], dict] = dict, **notes) -> None:
+        """`late_notes` gives those notes that are known only once files are written; they are committed together."""
         if not self.has_written(label):
-            self._commit([], self._write(rows), 0, label, notes)
+            folders = self._write(rows)
+            self._commit([], folders, 0, label, notes | late_notes() if folders else notes)
         tier = 0
         while due := self._due_for_merging(tier):
             tier += 1

@@ -9,7 +9,7 @@ in a table. Batches must follow each other in offset order, and one that does no
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.columns import floor_to
@@ -33,10 +33,18 @@ class OutOfOrder(RuntimeError):
     """A micro-batch holds an offset that is not above all those handled before."""
 
 
-def next_position(table: Table, batch: DataFrame) -> dict:
-    """The note to store in a job's table with a micro-batch, after checking that it follows the last one."""
+def offset_span() -> list[Column]:
+    """The aggregates that tell where in the stream a micro-batch lies."""
+    return [F.min("msg_offset"), F.max("msg_offset")]
+
+
+def next_position(table: Table, batch: DataFrame | Observation) -> dict:
+    """The note to store in a job's table with a micro-batch, after checking that it follows the last one.
+
+    Given an observation of the batch's `offset_span` instead of its rows, this reads nothing.
+    """
     handled = table.notes().get("highest_offset")
-    lowest, highest = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    lowest, highest = batch.get.values() if isinstance(batch, Observation) else batch.agg(*offset_span()).first()
     if None not in (handled, lowest) and lowest <= handled:
         raise OutOfOrder(
             f"offset {lowest} came after offset {handled}; feed files in offset order,"

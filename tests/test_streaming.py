@@ -27,6 +27,7 @@ from curbflow.streaming.watermarked import WatermarkedWindows
 from tests import samples
 from tests.comparing import assert_same_rows, run_plain_sql
 from tests.feeds import Feed
+from tests.reads import reads_per_stage
 
 RIDES = ["taxi_rides"]
 
@@ -174,6 +175,30 @@ def test_copies_are_told_by_value_and_the_first_is_kept_unchanged(spark, tmp_pat
     assert kept == {0: "-0.0", 2: "None", 3: "0.0"}
 
 
+def test_deduplication_passes_over_a_batch_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, first_copies.RideDeduplication)
+    feed.deliver([samples.ride(n, n % 100) for n in range(300)])
+    assert reads_per_stage(spark, feed.run) == [300]
+
+
+def test_deduplication_keeps_its_position_through_empty_batches_and_dropped_copies(spark, tmp_path):
+    feed = Feed(spark, tmp_path, first_copies.RideDeduplication)
+    untimed = {"medallion": None, "pickuptime": None, "dropofftime": None}
+    for rides, kept, position in (
+        ([], [], None),
+        ([samples.ride(1), samples.ride(1), samples.ride(1, 60), samples.ride(2)], [1, 1], 2),
+        ([], [1, 1], 2),
+        ([samples.ride(3)], [1, 1], 3),
+        ([samples.ride(None, **untimed)], [1, 1, None], 3),
+        ([samples.ride(4, **untimed)], [1, 1, None], 4),
+    ):
+        assert Counter(row["msg_offset"] for row in feed.after(*rides)) == Counter(kept)
+        assert feed.job().rides.notes().get("highest_offset") == position
+    with pytest.raises(StreamingQueryException, match="offset 4 came after offset 4"):
+        feed.after(samples.ride(4, 120))
+    assert feed.job().rides.superseded() == []
+
+
 def test_only_changed_counts_are_printed(spark, tmp_path, capsys):
     def counts(session, folder):
         return aggregates.MedallionCounts(session, folder, sinks=[Console()])
