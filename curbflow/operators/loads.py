merge_ride_corrections: size merge tasks from known day counts

Symptom: merge_ride_corrections read all stored deliveries twice in a row to shuffle them once.
Evidence: On 2 million rides, the range shuffle first scanned 1,976,056 rows only to sample its bounds, although the pass before it had counted the rows of every day.
Fix: Those day counts now set the bounds, and a ride's hash places it within its day. A task gets about 150,000 rows at most, so the number of tasks grows with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 887 s, shuffle 2.54 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.66 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 185 -> 109 MB; at 6 GB of input CPU 3891 -> 2576 s, shuffle 15.25 -> 16.02 GB, spill 0.00 -> 0.00 GB, read 24.46 -> 24.71 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 218 -> 109 MB; with hot keys, at 1 GB of input CPU 976 -> 505 s, shuffle 2.41 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.66 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 185 -> 109 MB.

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from datetime import date
 from itertools import chain, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,23 @@ def arrived_on(dates: Collection[date]) -> Column:
     return F.expr(" OR ".join(ranges) or "false")
 
 
+class Sizes(NamedTuple):
+    """How many of some rows belong to each day, and how many to each bucket."""
+
+    days: Counter
+    buckets: Counter
+
+    def plus(self, other: "Sizes") -> "Sizes":
+        return Sizes(self.days + other.days, self.buckets + other.buckets)
+
+
 class LoadedTable:
     """A table, divided by the DATE column `by_day`, that `merge` makes from what each load contributes.
 
     Contributions are stored per load, and the table records how many rows each load had. A load that is new or
     has grown is read whole and replaces its contribution, and only the days that it touches are merged again.
     If both the contributions and the merged rows come `in_time_order`, they are written without another shuffle.
-    Given a `bucket`, an expression with a bounded number of values, `merge` also gets the number of its rows in each.
+    Given a `bucket`, an expression with a bounded number of values, `merge` also gets the `Sizes` of its rows.
     """
 
     def __init__(
@@ -92,19 +103,20 @@ class LoadedTable:
             merged = self.merge(parts)
         else:
             earlier = parts.where(F.col("load_date").isin([load for load in involved if load not in pending]))
-            merged = self.merge(parts, sizes + bucket_sizes(earlier, self.bucket))
+            merged = self.merge(parts, sizes.plus(bucket_sizes(earlier, self.bucket, by_day)))
         self.table.replace(merged, loads=record)
 
-    def _days_and_sizes(self, contributions: DataFrame) -> tuple[dict[date, list[date]], Counter]:
-        """From one pass, the days that each load touches and the number of rows in each bucket."""
+    def _days_and_sizes(self, contributions: DataFrame) -> tuple[dict[date, list[date]], Sizes]:
+        """From one pass, the days that each load touches and the number of rows in each day and bucket."""
         groupings = [["load_date", self.table.by_day], ["_bucket"]]
         rows = contributions.withColumn("_bucket", F.lit(0) if self.bucket is None else self.bucket)
-        days_of, sizes = defaultdict(list), Counter()
+        days_of, sizes = defaultdict(list), Sizes(Counter(), Counter())
         for load, day, bucket, size in rows.groupingSets(groupings, *chain(*groupings)).count().collect():
             if load is None:
-                sizes[bucket] = size
+                sizes.buckets[bucket] = size
             elif day is not None:
                 days_of[load].append(day)
+                sizes.days[day] += size
         return days_of, sizes
 
     def _record(self) -> dict[str, dict]:
@@ -116,9 +128,16 @@ def of_loads(deliveries: DataFrame, loads: Collection[date]) -> DataFrame:
     return deliveries.where(arrived_on(loads)).withColumn("load_date", arrival_date())
 
 
-def bucket_sizes(rows: DataFrame, bucket: Column) -> Counter:
-    """The number of rows for each value of `bucket`."""
-    return Counter(dict(rows.groupBy(bucket).count().collect()))
+def bucket_sizes(rows: DataFrame, bucket: Column, by_day: str) -> Sizes:
+    """From one pass, the number of rows for each day and for each value of `bucket`, which is never null."""
+    counts = rows.withColumn("_bucket", bucket).groupingSets([[by_day], ["_bucket"]], by_day, "_bucket").count()
+    sizes = Sizes(Counter(), Counter())
+    for day, number, size in counts.collect():
+        if number is None:
+            sizes.days[day] = size
+        else:
+            sizes.buckets[number] = size
+    return sizes
 
 
 def _sizes(deliveries: DataFrame) -> dict[date, int]:

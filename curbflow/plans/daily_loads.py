@@ -4,16 +4,19 @@ Given the same `folder`, each job carries on where it stopped: loads already app
 they have grown since, and the order in which loads come makes no difference.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.columns import quotient
 from curbflow.functions.numbers import finite
 from curbflow.functions.times import is_valid_time, utc_date
 from curbflow.operators.joins import ROWS_PER_SALT
-from curbflow.operators.loads import LoadedTable, bucket_sizes, of_loads
+from curbflow.operators.loads import LoadedTable, Sizes, bucket_sizes, of_loads
 from curbflow.operators.rides import timed
 from curbflow.schemas import RIDE, RIDE_COLUMNS, column_ddl
 from curbflow.scratch import job_folder
@@ -26,30 +29,55 @@ DAILY_TOTALS = "medallion string, dropoff_date date, rides bigint, sum_total dou
 _RIDE_KEY = ["pickup_date", "licenseid", "medallion", "pickuptime"]
 _KEY_BUCKETS = 4096
 
+# A task merges enough versions to be worth a file, and no more than it can sort in a few dozen megabytes.
+_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 10_000, 150_000
 
-def latest_deliveries(versions: DataFrame, sizes: Mapping[int, int] | None = None) -> DataFrame:
+
+def latest_deliveries(versions: DataFrame, sizes: Sizes | None = None) -> DataFrame:
     """One row per ride: the version with the highest offset, and the `deliveries` of all its versions.
 
     Nearly every ride has a single version, so rows are shuffled as they are, into ranges of few dates that can be
     written at once. Only where a ride may have very many are they merged before, so that no task gets them all.
-    Pass `sizes`, the number of versions in each bucket of keys, if it is already known.
+    Pass `sizes`, the number of versions on each date and in each bucket of keys, if it is already known.
     """
     bucket = _key_bucket()
-    sizes = bucket_sizes(versions, bucket) if sizes is None else sizes
-    most = 2 * sum(sizes.values()) / _KEY_BUCKETS + ROWS_PER_SALT
-    if crowded := [number for number, size in sizes.items() if size > most]:
+    sizes = bucket_sizes(versions, bucket, "pickup_date") if sizes is None else sizes
+    most = 2 * sum(sizes.buckets.values()) / _KEY_BUCKETS + ROWS_PER_SALT
+    if crowded := [number for number, size in sizes.buckets.items() if size > most]:
         merged = _merged(versions.where(bucket.isin(crowded)))
         versions = versions.where(~bucket.isin(crowded)).select(merged.columns).union(merged)
-    return _merged(versions.repartitionByRange(*_RIDE_KEY))
+    return _merged(_spread_by_date(versions, sizes.days), "_task")
+
+
+def _spread_by_date(versions: DataFrame, sizes: Mapping[date | None, int]) -> DataFrame:
+    """Shuffle the versions into even shares of few dates each, numbered as `_task`.
+
+    The dates are laid end to end, each as long as it has rows, and a ride's hash picks its place within its date.
+    `repartitionByRange` would read all versions once more to find such bounds.
+    """
+    total, days = max(sum(sizes.values()), 1), sorted(filter(None, sizes))
+    per_core = ceil(total / versions.sparkSession.sparkContext.defaultParallelism)
+    share = min(max(per_core, _LEAST_TASK_ROWS), _MOST_TASK_ROWS)
+
+    def of_own_date(numbers: Iterable[int]) -> Column:
+        entries = ", ".join(f"DATE'{day}', {number}L" for day, number in zip(days, numbers))
+        return F.expr(f"map({entries})").cast("map<date, bigint>")[F.col("pickup_date")]
+
+    lengths = [sizes[day] for day in days]
+    place = of_own_date(accumulate(lengths, initial=0)) + F.pmod(F.xxhash64(*_RIDE_KEY), of_own_date(lengths))
+    versions = versions.withColumn("_task", F.zeroifnull(quotient(place, share)).cast("int"))
+    return versions.repartitionById(ceil(total / share), "_task")
 
 
 def _key_bucket() -> Column:
     return F.pmod(F.xxhash64(*_RIDE_KEY), F.lit(_KEY_BUCKETS))
 
 
-def _merged(versions: DataFrame) -> DataFrame:
+def _merged(versions: DataFrame, *shuffled_by: str) -> DataFrame:
+    """Name the columns that the versions are already `shuffled_by`, so that they are not shuffled again."""
     latest = F.max(F.struct("msg_offset", *(name for name in RIDE_COLUMNS if name not in _RIDE_KEY)))
-    merged = versions.groupBy(*_RIDE_KEY).agg(latest.alias("latest"), F.sum("deliveries").alias("deliveries"))
+    rides = versions.groupBy(*_RIDE_KEY, *shuffled_by)
+    merged = rides.agg(latest.alias("latest"), F.sum("deliveries").alias("deliveries"))
     return merged.select(*_RIDE_KEY, "latest.*", "deliveries")
 
 

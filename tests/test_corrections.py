@@ -1,5 +1,6 @@
 """What merging corrections costs."""
 
+from collections import Counter
 from datetime import date, datetime
 from functools import partial
 
@@ -36,6 +37,33 @@ def test_one_pass_finds_both_the_days_and_the_crowded_rides_of_new_loads(spark,
     assert 5000 < sum(reads) <= 6 * 5000
 
 
+def test_stored_deliveries_are_not_read_again_to_find_the_bounds_of_tasks(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, taxi_rides=[samples.ride(n, 60 * n) for n in range(5000)])
+    reads = reads_per_stage(spark, lambda: daily_loads.merge_ride_corrections(spark, data_dir))
+    assert 5000 < sum(reads) <= 5 * 5000
+
+
+def test_a_busy_date_is_spread_over_tasks_and_a_quiet_one_stays_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily_loads, "_MOST_TASK_ROWS", 500)
+    rides = [samples.ride(n, 7200 + n if n < 3000 else 600 * n) for n in range(5000)]
+    rides = read_rides(spark, samples.write_tables(tmp_path, taxi_rides=rides))
+    versions = rides.withColumns({"pickup_date": F.to_date("pickuptime"), "deliveries": F.lit(1)})
+    placed = daily_loads.latest_deliveries(versions).select(F.spark_partition_id(), "pickup_date").collect()
+    assert len(placed) == 5000 and max(Counter(task for task, _ in placed).values()) < 600
+    *quiet, busy = sorted(Counter(day for _, day in set(placed)).values())
+    assert max(quiet) <= 2 and busy == 6
+
+
+def test_versions_with_missing_key_fields_or_dates_that_calendars_skip_are_merged(spark, tmp_path):
+    odd = [{"pickuptime": None}, {"medallion": None}, *({"pickuptime": f"1582-10-{day} 12:00:00"} for day in (10, 20))]
+    rides = [samples.ride(n, **changes) for n, changes in enumerate(odd * 2)]
+    rides = read_rides(spark, samples.write_tables(tmp_path, taxi_rides=rides))
+    versions = rides.withColumns({"pickup_date": F.to_date("pickuptime"), "deliveries": F.lit(1)})
+    merged = daily_loads.latest_deliveries(versions).select("msg_offset", "deliveries")
+    assert sorted(merged.collect()) == [(4, 2), (5, 2), (6, 2), (7, 2)]
+    assert daily_loads.latest_deliveries(versions.where("msg_offset < 0")).collect() == []
+
+
 def test_very_many_deliveries_of_a_ride_are_noticed_in_a_new_load_and_in_an_earlier_one(spark, tmp_path):
     rides = [*map(samples.ride, range(30_000)), samples.ride(30_000, arrived_at=datetime(2024, 3, 20))]
     data_dir = samples.write_tables(tmp_path, taxi_rides=rides)
