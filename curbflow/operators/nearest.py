nearest_vacant_taxi: size regions from one scan of the rides

Symptom: nearest_vacant_taxi read all pick-ups and all vacancies twice before searching them.
Evidence: On 2 million rides, one stage read 3,886,940 rows in two scans only to learn which regions are too crowded for a task.
Fix: Regions are now counted from both ends of each stored ride in one scan, as if no vacancy ended early. That can only overstate a region, so tasks stay bounded and results do not depend on it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1208 s, shuffle 3.10 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.53 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 13193 -> 9157 s, shuffle 23.58 -> 22.92 GB, spill 0.00 -> 0.00 GB, read 26.57 -> 16.32 GB, longest task 106 -> 79 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 1515 -> 1248 s, shuffle 3.03 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.52 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -42,12 +42,14 @@ def nearest_offers(
     slot_secs: int,
     sparse: int = SPARSE_TILE_OFFERS,
     keep_unserved: bool = False,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """For each seeker, the nearest offer of another owner that is open at its time and within `radius`.
 
     Offers are open for about `slot_secs`. Returns `seeker`, `metres`, `offer` and `from_s` for the
     seekers that have one; ties go to the lowest offer. With `keep_unserved`, every row of `seekers` that lacks
     no value comes back, with its `at_s` and with nulls if it has no offer, which saves joining them again.
+    An `outline` of both sides, as for `search_regions`, saves reading them to find the crowded regions.
     """
 
     def search(block: pa.Table, seekers: Members, offers: Members) -> pa.Table:
@@ -68,7 +70,7 @@ def nearest_offers(
         axes.append(Axis(metres, metres - radius - SLACK, metres + radius + SLACK, _REGION_RADII * radius + 1))
     id_type = dict(rows.dtypes)["member"]
     schema = f"metres double, offer {id_type}, from_s bigint, seeker {id_type}, at_s bigint"
-    found, is_served = search_regions(rows, axes, search, schema, merge), F.col("offer").isNotNull()
+    found, is_served = search_regions(rows, axes, search, schema, merge, outline), F.col("offer").isNotNull()
     nearest = F.min(F.when(is_served, F.struct("metres", "offer", "from_s")))
     if keep_unserved:
         found = found.withColumn("nearest", nearest.over(Window.partitionBy("seeker")))

@@ -63,21 +63,26 @@ def search_regions(
     search: Search,
     schema: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame] = lambda found, _: found,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Let `search` see each seeker in one region with each offer that can serve it, exactly once.
 
     A crowded region is cut into smaller ones. If one is crowded still, both its sides are dealt into parts that
     meet two at a time. Only there does a seeker get several results, which `merge` combines. It is given
     these results, and the rows of those seekers.
+
+    An `outline`, which has just the flags and the axes' columns and is cheaper to read, is counted in place of `rows`
+    to find the regions to cut. It may overstate them, as only the balance of the work depends on it.
     """
     rows, found = rows.withColumn("region", F.lit(0)), []
+    counted = rows if outline is None else outline.withColumn("region", F.lit(0))
     for divisor in _DIVISORS:
         rows = _filed(rows, axes, divisor)
-        crowded = crowded_regions(rows)
+        crowded = crowded_regions(_filed(counted, axes, divisor))
         found.append(map_regions(rows.join(crowded, "region", "left_anti"), search, schema))
         if crowded.isEmpty():
             break
-        rows = materialize(rows.join(crowded, "region", "left_semi"))
+        rows = counted = materialize(rows.join(crowded, "region", "left_semi"))
     else:
         by_part = map_regions(_in_parts(rows.join(crowded, "region")), search, schema)
         found.append(merge(by_part, rows.where("is_seeker")))

@@ -32,7 +32,9 @@ def nearest_vacancies(rides: DataFrame) -> DataFrame:
         "pickuplon AS seeker_lon",
         "pickuplat AS seeker_lat",
     )
-    nearest = nearest_offers(pickups, _vacancies(used, taxis), VACANT_METRES, VACANT_SECS, keep_unserved=True)
+    nearest = nearest_offers(
+        pickups, _vacancies(used, taxis), VACANT_METRES, VACANT_SECS, keep_unserved=True, outline=_outline(used)
+    )
     # The search leaves out pick-ups without an offset. Where there are none, only Parquet's statistics are read.
     unnumbered = pickups.where("seeker IS NULL").select("seeker")
     return nearest.unionByName(unnumbered, allowMissingColumns=True).selectExpr(
@@ -40,6 +42,14 @@ def nearest_vacancies(rides: DataFrame) -> DataFrame:
     )
 
 
+def _outline(rides: DataFrame) -> DataFrame:
+    """From one scan, the times and places of all pick-ups and vacancies, as if no vacancy ended early."""
+    pickup = "pickup_s, pickup_s, pickuplon, pickuplat, true"
+    vacancy = f"dropoff_s, dropoff_s + {VACANT_SECS}, dropofflon, dropofflat, false"
+    ends = rides.selectExpr(f"stack(2, {pickup}, {vacancy}) AS (from_s, until_s, lon, lat, is_seeker)")
+    return ends.where(in_box("lon", "lat")).withColumn("is_offer", ~F.col("is_seeker"))
+
+
 def _vacancies(rides: DataFrame, taxis: DataFrame) -> DataFrame:
     """Each drop-off in the city as an offer, which ends early if its taxi starts another ride.
 

@@ -52,6 +52,28 @@ def test_rides_are_not_read_again_to_count_them_or_to_add_the_unserved(spark, tm
     assert len(rides) < sum(reads) < 7.5 * len(rides)
 
 
+def test_one_scan_of_the_rides_sizes_the_regions(spark, tmp_path):
+    rides = [samples.ride(n, 10 * n, medallion=f"taxi-{n % 100}") for n in range(3000)]
+    data_dir = samples.write_tables(tmp_path, taxi_rides=rides)
+    reads = reads_per_stage(spark, lambda: nearest_vacant_taxi(spark, data_dir).toArrow())
+    assert len(rides) < sum(reads) < 6.5 * len(rides)
+
+
+def test_a_region_that_only_pickups_and_vacancies_together_crowd_is_cut(spark, tmp_path, monkeypatch):
+    searched, map_regions = [], regions.map_regions
+    monkeypatch.setattr(regions, "REGION_ROWS", 150)
+    monkeypatch.setattr(regions, "map_regions", lambda rows, *how: searched.append(rows) or map_regions(rows, *how))
+    at_dropoff = {"pickuplon": -73.97, "pickuplat": 40.76}
+    rides = [samples.ride(n, 60, 0, medallion=f"taxi-{n}", **at_dropoff) for n in range(100)]
+    result = nearest_vacant_taxi(spark, samples.write_tables(tmp_path, taxi_rides=rides))
+    assert sorted(map(tuple, result.collect())) == [(n, int(n == 0), 0.0, 0) for n in range(100)]
+    assert max(size for rows in searched for _, size in rows.groupBy("region").count().collect()) <= 150
+
+
+def test_no_rides_give_no_pickups(spark, empty_data):
+    assert nearest_vacant_taxi(spark, empty_data).collect() == []
+
+
 def test_every_pickup_of_a_crowded_region_comes_back_once(spark, odd_data, monkeypatch):
     monkeypatch.setattr(regions, "REGION_ROWS", 40)
     expected = run_plain_sql(plain_sql(nearest_vacant_taxi), odd_data)
